@@ -1,0 +1,34 @@
+"""The few file-system calls that Spark's readers and writers do not offer, on any Hadoop file system."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on whichever file system its path names."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._as_path(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        """Whether anything is at the path."""
+        return self._files.exists(self._path)
+
+    def create(self) -> None:
+        """Make the folder and its parents, unless they exist."""
+        self._files.mkdirs(self._path)
+
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def partitions(self, column: str) -> list[int]:
+        """The values of the integer partition folders ``<column>=<value>`` directly inside, in ascending order."""
+        found = self._files.globStatus(self._as_path(self._path, f"{column}=*")) or []
+        return sorted(int(status.getPath().getName().partition("=")[2]) for status in found)
+
+    def move_to(self, target: str) -> None:
+        """Rename the folder; the target's parent must exist."""
+        if not self._files.rename(self._path, self._as_path(target)):
+            raise OSError(f"could not move {self._path.toString()} to {target}")
