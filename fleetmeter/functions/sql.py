@@ -53,3 +53,9 @@ def named(**expressions: str) -> list[Column]:
 def assign(frame: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace one column per keyword."""
     return frame.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
+
+
+def computed_once(frame: DataFrame, /, **expressions: str) -> DataFrame:
+    """Add costly columns through a generator, which Catalyst, unlike a projection, never copies into a filter."""
+    fields = ", ".join(f"{expression} AS `{name}`" for name, expression in expressions.items())
+    return frame.selectExpr("*", f"inline(array(struct({fields})))")

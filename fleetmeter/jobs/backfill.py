@@ -1,8 +1,9 @@
 """Build the usage tables for a past time range from raw telemetry, merging into what is stored."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.functions.naming import AWS, GCF, SELF_HOSTED
+from fleetmeter.functions.times import ALL_TIME, TimeRange
 from fleetmeter.operators.grid import MINUTES, Grid
 from fleetmeter.operators.merge import keep_greatest
 from fleetmeter.plans import aws, gcf
@@ -10,10 +11,31 @@ from fleetmeter.plans.measures import measure
 from fleetmeter.plans.recipes import FUNCTION_RECIPES, SYSTEM_RECIPES
 from fleetmeter.plans.scraped import system_usage
 from fleetmeter.plans.usage import WHOLE_HISTORY, self_hosted_usage
-from fleetmeter.session import cut_lineage
+from fleetmeter.session import cut_lineage, run_together
 from fleetmeter.sinks.usage_table import UsageTable
+from fleetmeter.sinks.warehouse import Warehouse
 from fleetmeter.sources.cloudwatch import scan_lambda_logs
 from fleetmeter.sources.clusters import on_platform
+from fleetmeter.sources.tables import read_table
+
+
+def backfill_all_clusters(spark: SparkSession, data_dir: str, warehouse: Warehouse, span: TimeRange = ALL_TIME) -> None:
+    """Run every platform's backfill for a time range, for instance to close a gap that polling left."""
+    samples, observations, logs, points, configs = (
+        read_table(spark, data_dir, name)
+        for name in ("metric_samples", "lambda_observations", "lambda_log_payloads", "gcf_points", "cluster_configs")
+    )
+
+    def fill_functions_table() -> None:
+        for platform in SELF_HOSTED:
+            backfill_function_usage(samples, configs, platform, warehouse.functions, Grid(span=span))
+        backfill_lambda_usage(observations, logs, configs, warehouse.functions, span)
+        backfill_gcf_usage(points, configs, warehouse.functions, span)
+
+    def fill_infrastructure_table() -> None:
+        backfill_system_usage(samples, configs, warehouse.infrastructure, Grid(span=span))
+
+    run_together(spark, fill_functions_table, fill_infrastructure_table)
 
 
 def backfill_function_usage(
@@ -21,29 +43,31 @@ def backfill_function_usage(
 ) -> None:
     """Write the function rows of a self-hosted platform for every step in ``grid.span``."""
     measures = measure(on_platform(samples, configs, platform), FUNCTION_RECIPES[platform], grid)
-    table.upsert(self_hosted_usage(measures, platform, WHOLE_HISTORY))
+    table.upsert(self_hosted_usage(measures, platform, WHOLE_HISTORY), grid.span)
 
 
 def backfill_system_usage(samples: DataFrame, configs: DataFrame, table: UsageTable, grid: Grid = MINUTES) -> DataFrame:
     """Write the greatest node's infrastructure row for every step in ``grid.span``; return the rows of all nodes."""
     measures = measure(on_platform(samples, configs, *SELF_HOSTED), SYSTEM_RECIPES, grid)
-    return _store_greatest_place(system_usage(measures, WHOLE_HISTORY), table)
+    return _store_greatest_place(system_usage(measures, WHOLE_HISTORY), table, grid.span)
 
 
 def backfill_lambda_usage(
-    observations: DataFrame, log_responses: DataFrame, configs: DataFrame, table: UsageTable
+    observations: DataFrame, log_responses: DataFrame, configs: DataFrame, table: UsageTable, span: TimeRange = ALL_TIME
 ) -> None:
     """Write the function rows of AWS clusters from raw observations and landed log responses."""
     reports = scan_lambda_logs(on_platform(log_responses, configs, AWS))
-    table.upsert(aws.observed_usage(on_platform(observations, configs, AWS), reports))
+    table.upsert(aws.observed_usage(on_platform(observations, configs, AWS), reports, span), span)
 
 
-def backfill_gcf_usage(points: DataFrame, configs: DataFrame, table: UsageTable) -> DataFrame:
+def backfill_gcf_usage(
+    points: DataFrame, configs: DataFrame, table: UsageTable, span: TimeRange = ALL_TIME
+) -> DataFrame:
     """Write the greatest region's row for each GCF function and minute; return the rows of all regions."""
-    return _store_greatest_place(gcf.observed_usage(on_platform(points, configs, GCF)), table)
+    return _store_greatest_place(gcf.observed_usage(on_platform(points, configs, GCF), span), table, span)
 
 
-def _store_greatest_place(rows: DataFrame, table: UsageTable) -> DataFrame:
+def _store_greatest_place(rows: DataFrame, table: UsageTable, span: TimeRange) -> DataFrame:
     rows = cut_lineage(rows)
-    table.upsert(keep_greatest(rows, table.layout.key, [table.layout.place]))
+    table.upsert(keep_greatest(rows, table.layout.key, [table.layout.place]), span)
     return rows

@@ -6,9 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmeter.functions.naming import PLATFORMS, SELF_HOSTED
+from fleetmeter.functions.naming import SELF_HOSTED
 from fleetmeter.functions.sql import named
-from fleetmeter.functions.times import ALL_TIME, TimeRange
+from fleetmeter.functions.times import ALL_TIME, DAY, TimeRange
 from fleetmeter.operators.merge import latest_values
 from fleetmeter.plans.polled import PLATFORM_SOURCES, function_rows, system_rows
 from fleetmeter.plans.usage import SYSTEM_CATEGORY
@@ -35,8 +35,8 @@ def collect_all_clusters(
     unassigned = unassigned_clusters(responses, configs)
     run_together(
         spark,
-        lambda: _merge_polls(function_rows(responses, configs), warehouse.functions),
-        lambda: _merge_polls(system_rows(responses, configs), warehouse.infrastructure),
+        lambda: _merge_polls(function_rows(responses, configs), warehouse.functions, span),
+        lambda: _merge_polls(system_rows(responses, configs), warehouse.infrastructure, span),
         lambda: warehouse.quarantine.screen(responses),
         lambda: _warn_about(unassigned),
     )
@@ -51,7 +51,7 @@ def collect_function_usage(
     responses = landed_responses(spark, data_dir, PLATFORM_SOURCES[platform], span)
     run_together(
         spark,
-        lambda: _merge_polls(function_rows(responses, configs, [platform]), warehouse.functions),
+        lambda: _merge_polls(function_rows(responses, configs, [platform]), warehouse.functions, span),
         lambda: warehouse.quarantine.screen(on_platform(responses, configs, platform)),
     )
 
@@ -62,7 +62,7 @@ def collect_system_usage(spark: SparkSession, data_dir: str, warehouse: Warehous
     responses = landed_responses(spark, data_dir, ["range_payloads"], span).where(f"category = '{SYSTEM_CATEGORY}'")
     run_together(
         spark,
-        lambda: _merge_polls(system_rows(responses, configs), warehouse.infrastructure),
+        lambda: _merge_polls(system_rows(responses, configs), warehouse.infrastructure, span),
         lambda: warehouse.quarantine.screen(on_platform(responses, configs, *SELF_HOSTED)),
     )
 
@@ -79,9 +79,9 @@ def landed_responses(
     return nearby.join(polls, list(POLL), "left_semi")
 
 
-def _merge_polls(rows: DataFrame, table: UsageTable) -> None:
+def _merge_polls(rows: DataFrame, table: UsageTable, polled: TimeRange) -> None:
     """Store one row per point, with the latest poll's value in each field."""
-    table.upsert(latest_values(rows, table.layout.key, "poll_id"))
+    table.upsert(latest_values(rows, table.layout.key, "poll_id"), polled.widened(DAY, DAY))
 
 
 def _warn_about(unassigned: DataFrame) -> None:

@@ -6,6 +6,7 @@ squared surprises add up to the Mahalanobis distance. Fitting is an aggregate an
 function's history is ever held in one task.
 """
 
+from collections.abc import Iterable
 from itertools import combinations
 from statistics import NormalDist
 
@@ -23,7 +24,7 @@ SIGNALS = {
     "cpu": "ln(pods_cpu_sum)",
     "memory": "ln(pods_mem_sum_bytes)",
     "latency": "ln(average_execution_time)",
-    "errors": "log1p(coalesce(error_500_invocations + error_502_invocations, error_500_invocations, error_502_invocations))",
+    "errors": "log1p(coalesce(error_500_invocations + zeroifnull(error_502_invocations), error_502_invocations))",
 }
 
 # The cluster's load explains a function's behaviour but is not part of it.
@@ -116,5 +117,5 @@ def load_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(latest_version(spark, folder))
 
 
-def _sum(terms) -> str:
+def _sum(terms: Iterable[str]) -> str:
     return "(" + (" + ".join(terms) or "0") + ")"

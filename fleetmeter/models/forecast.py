@@ -32,13 +32,15 @@ def forecast_examples(functions: DataFrame) -> DataFrame:
     counts = functions.selectExpr("cluster_name", "function_name", "ts", "success_invocations AS actual").dropna()
     series, time = ["cluster_name", "function_name", "slice"], "unix_micros(ts)"
     previous = f"lag(actual) {over(series, time)}"
-    pulls = {
-        name: f"coalesce(avg(actual) {over(series, time, f'RANGE BETWEEN {micros(seconds)} PRECEDING AND 1L PRECEDING')}"
-        f" - {previous}, 0D)"
-        for name, seconds in _TRAILING_SECONDS.items()
-    }
     pause = seconds_between(f"lag(ts) {over(series, time)}", "ts")
-    rows = assign(with_history(counts, max(_TRAILING_SECONDS.values()), 2 * HOUR), previous=previous, pause=pause, **pulls)
+
+    def pull(seconds: float) -> str:
+        trailing = over(series, time, f"RANGE BETWEEN {micros(seconds)} PRECEDING AND 1L PRECEDING")
+        return f"coalesce(avg(actual) {trailing} - {previous}, 0D)"
+
+    sliced = with_history(counts, max(_TRAILING_SECONDS.values()), slice_seconds=2 * HOUR)
+    pulls = {name: pull(seconds) for name, seconds in _TRAILING_SECONDS.items()}
+    rows = assign(sliced, previous=previous, pause=pause, **pulls)
     return rows.where(f"NOT is_copy AND pause <= {_LONGEST_PAUSE_SECONDS}").drop("slice", "is_copy", "pause")
 
 
@@ -63,7 +65,7 @@ def train_forecast(functions: DataFrame, test_after: datetime, folder: str) -> D
         )
         .first()
     )
-    log.info("forecast: RMSE %s against %s for no change, on %d test rows", error.rmse, error.rmse_of_previous, error.test_rows)
+    log.info("forecast on %d test rows: RMSE %s, against %s for repeating the previous count", *error)
     save_parameters(functions.sparkSession, folder, {"model": asdict(model), "error": error.asDict()})
     return forecasts.select("cluster_name", "function_name", "ts", "data_role", "actual", "previous", "forecast")
 

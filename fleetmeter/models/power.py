@@ -22,9 +22,9 @@ _IS_HELD_OUT = f"pmod(unix_micros(ts), {micros(5 * MINUTE)}) < {micros(MINUTE)}"
 
 def power_examples(system: DataFrame, features: Sequence[str] = CPU_FEATURES) -> DataFrame:
     """The infrastructure points that have all features, with ``measured`` amperes and a ``data_role``."""
-    rows = system.dropna(subset=features).selectExpr("cluster_name", "ts", *features, "avg_power_consumption AS measured")
+    rows = system.selectExpr("cluster_name", "ts", *features, "avg_power_consumption AS measured")
     role = f"CASE WHEN measured IS NULL THEN 'unmetered' WHEN {_IS_HELD_OUT} THEN 'test' ELSE 'train' END"
-    return assign(rows, data_role=role)
+    return assign(rows.dropna(subset=features), data_role=role)
 
 
 def estimate_power(examples: DataFrame, model: LinearModel | None) -> DataFrame:

@@ -3,18 +3,21 @@
 *Measures* are long: one row per point, with a ``field`` that names the metric. A single conditional aggregate
 does the work of a chain of joins, however many fields there are.
 
-Whether a field was collected at all is judged within a *scope*, such as a poll or a cluster. Scopes are
-summarised by an aggregate and joined back, so that a very large one never lands in one task.
+Whether a field was collected at all is judged within a *scope*, such as a poll or a cluster. A scope that
+spans time is summarised by an aggregate and joined back, so that a very large one never lands in one task. A
+scope of a single step has one row per function or node, and a window is enough.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from fleetmeter.functions.numbers import NAN
-from fleetmeter.functions.sql import assign, literal, named, one_of
+from fleetmeter.functions.sql import assign, literal, named, one_of, switch
+from fleetmeter.operators.joins import with_group_totals
+from fleetmeter.operators.ordered import over
 
 
 @dataclass(frozen=True)
@@ -56,14 +59,18 @@ def align_outer(
     ``valueless`` is what a column reads if it has points but none of them has a value. Keywords add further
     aggregates.
     """
-
-    def cell(column: Rollup) -> str:
-        if valueless is None:
-            return column.aggregate
-        return f"coalesce({column.aggregate}, IF(bool_or(field = {literal(column.source)}), {valueless}, NULL))"
-
-    used = measures.where(one_of("field", (column.source for column in columns.values())))
-    return used.groupBy(*keys).agg(*named(**{name: cell(column) for name, column in columns.items()}, **extra))
+    sources = list(dict.fromkeys(column.source for column in columns.values()))
+    groups = measures.where(one_of("field", sources)).groupBy(*keys)
+    aggregates = {**{name: column.aggregate for name, column in columns.items()}, **extra}
+    if valueless is None:
+        return groups.agg(*named(**aggregates))
+    bits = {source: f"{1 << position}L" for position, source in enumerate(sources)}
+    rows = groups.agg(*named(**aggregates, with_points=f"bit_or({switch('field', bits)})"))
+    marked = (
+        f"IF(with_points & {bits[column.source]} = 0, NULL, coalesce({name}, {valueless})) AS {name}"
+        for name, column in columns.items()
+    )
+    return rows.selectExpr(*keys, *marked, *extra)
 
 
 def align_zero_filled(
@@ -76,7 +83,7 @@ def align_zero_filled(
     rows = _with_collected(align_outer(measures, keys, columns, valueless="0D"), columns, scope)
     # Naming ``collected`` holds the filter above the join, so that both sides still share one shuffle.
     rows = rows.where(f"({keep}) OR collected = 0")
-    filled = {name: f"coalesce({name}, IF(getbit(collected, {i}) = 1, 0D, NULL))" for i, name in enumerate(columns)}
+    filled = {name: f"coalesce({name}, IF(collected & {1 << i}L = 0, NULL, 0D))" for i, name in enumerate(columns)}
     return rows.select(*keys, *named(**filled))
 
 
@@ -111,6 +118,9 @@ def _present(fields: Iterable[str]) -> str:
     return "(" + " + ".join(f"IF({field} IS NULL, 0L, {1 << i}L)" for i, field in enumerate(fields)) + ")"
 
 
-def _with_collected(rows: DataFrame, fields: Iterable[str], scope: Sequence[str]) -> DataFrame:
+def _with_collected(rows: DataFrame, fields: Collection[str], scope: Sequence[str]) -> DataFrame:
+    collected = f"bit_or({_present(fields)})"
+    if "ts" in scope:
+        return assign(rows, collected=f"{collected} {over(scope)}")
     # Both sides of the join need every column of ``rows``, so Spark computes their shuffle only once.
-    return rows.join(rows.groupBy(*scope).agg(*named(collected=f"bit_or({_present(fields)})")), list(scope))
+    return with_group_totals(rows, scope, [key for key in rows.columns if key not in fields], collected=collected)

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fleetmeter.functions.sql import named
+from fleetmeter.operators.joins import with_group_totals
 from fleetmeter.session import cut_lineage
 
 
@@ -29,8 +30,7 @@ def _both_ways(links: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 
 def _with_least_neighbour(links: DataFrame, scope: Sequence[str]) -> DataFrame:
-    keys = [*scope, "vertex"]
-    return links.join(links.groupBy(*keys).agg(*named(hub="least(vertex, min(other))")), keys)
+    return with_group_totals(links, [*scope, "vertex"], ["other"], hub="least(vertex, min(other))")
 
 
 def _large_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -103,8 +103,6 @@ def gather_blocks(assigned: DataFrame, **extra: str) -> DataFrame:
     return hashed.groupBy("key_hash", *keys).agg(*named(samples=GATHER_SAMPLES, **extra)).drop("key_hash")
 
 
-def open_blocks(blocks: DataFrame) -> DataFrame:
-    """Make gathered blocks ready for use: ``labels`` is a map again and ``samples`` has one value per time."""
-    return blocks.selectExpr(
-        "* EXCEPT (label_set, samples)", "map_from_entries(label_set) AS labels", f"{ONE_SAMPLE_PER_TIME} AS samples"
-    )
+def with_labels(rows: DataFrame) -> DataFrame:
+    """Turn ``label_set`` back into the map ``labels``."""
+    return rows.selectExpr("* EXCEPT (label_set)", "map_from_entries(label_set) AS labels")

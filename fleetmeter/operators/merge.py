@@ -42,18 +42,17 @@ def surviving_writes(writes: DataFrame, layout: UsageLayout) -> DataFrame:
 
     The result merges with any other writes, earlier or later, exactly as the whole log would.
     """
-    origins = [f"named_struct('write_seq', {text}.write_seq, 'place', {text}.place)" for text in layout.texts]
-    origins += [f"named_struct('write_seq', {field}.write_seq, 'place', {field}.place)" for field in layout.fields]
-    distinct = f"array_distinct(filter(array({', '.join(origins)}), origin -> origin.write_seq IS NOT NULL))"
-    rows = _winners(writes, layout).selectExpr("*", f"explode_outer({distinct}) AS origin")
+    origins = ", ".join(f"struct({column}.write_seq, {column}.place)" for column in (*layout.texts, *layout.fields))
+    distinct = f"array_distinct(filter(array({origins}), origin -> origin.write_seq IS NOT NULL))"
     values = (
         f"IF({column}.write_seq = origin.write_seq AND {column}.place <=> origin.place, {column}.value, NULL) "
         f"AS {column}"
         for column in ("measurement_category", *layout.fields)
     )
-    return rows.selectExpr(
-        "coalesce(origin.write_seq, 0L) AS write_seq", *layout.key, f"origin.place AS {layout.place}", *values
-    )
+    row = f"struct(coalesce(origin.write_seq, 0L) AS write_seq, origin.place AS {layout.place}, {', '.join(values)})"
+    # A point without any value has no origin, but keeps a row.
+    rows = f"transform(coalesce(nullif({distinct}, array()), array(NULL)), origin -> {row})"
+    return _winners(writes, layout).selectExpr(*layout.key, f"inline({rows})")
 
 
 def _winners(writes: DataFrame, layout: UsageLayout) -> DataFrame:

@@ -109,7 +109,8 @@ def episodes(
     runs = _join_neighbours(pieces, slice_keys, max_pause)
     # Only the first and last run of a slice can continue in another; they meet in a slice of their own.
     at_edge = f"run = 1 OR run = max(run) {over(slice_keys)}"
-    whole = _join_neighbours(assign(runs, slice=f"IF({at_edge}, NULL, slice)", adjacent="run = 1"), slice_keys, max_pause)
+    regrouped = assign(runs, slice=f"IF({at_edge}, NULL, slice)", adjacent="run = 1")
+    whole = _join_neighbours(regrouped, slice_keys, max_pause)
     return whole.where("high").select(*keys, "started_at", "ended_at", "point_count", "peak")
 
 

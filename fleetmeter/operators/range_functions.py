@@ -6,7 +6,7 @@ count, and of several deliveries for one series and time the greatest. A *vector
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -14,25 +14,24 @@ from fleetmeter.functions.labels import LABEL_SET, series_key
 from fleetmeter.functions.numbers import MICROS_PER_SECOND, is_finite
 from fleetmeter.functions.sql import assign, named, switch
 from fleetmeter.functions.times import floor_micros, micros
-from fleetmeter.operators.grid import MINUTES, Grid, assign_blocks, gather_blocks, open_blocks
+from fleetmeter.operators.grid import MINUTES, ONE_SAMPLE_PER_TIME, Grid, assign_blocks, gather_blocks, with_labels
 
 SAMPLE_COLUMNS = ("cluster_name", "metric", "labels", "ts", "value")
 
-_FIRST = "get(points, 0)"
-_LAST = "try_element_at(points, -1)"
-_BEFORE_LAST = "try_element_at(points, -2)"
-
 
 @dataclass(frozen=True)
 class RangeFunction:
-    """How one value is derived from the samples before an evaluation time, as SQL over ``step`` and ``points``.
+    """How one value follows from the ``points`` before an evaluation time ``step``, as SQL.
+
+    A point is a struct of the time ``t`` in epoch microseconds and the value ``v``.
 
     Attributes:
         history: The most seconds that the function looks back.
         reach: Microseconds that it looks back for the current series.
-        value: The result.
+        value: The result, over ``step``, the ``oldest``, ``previous`` and ``newest`` point, ``n`` and ``lost``.
         needed: Number of points below which there is no result.
-        points: What ``value`` sees, given the samples within reach.
+        points: What the function sees, given the samples within reach.
+        lost: What a counter lost in resets between the points, if the function cares.
     """
 
     history: float
@@ -40,11 +39,12 @@ class RangeFunction:
     value: str
     needed: str = "2"
     points: str = "points"
+    lost: str = "0D"
 
 
 def reading(grid: Grid) -> RangeFunction:
     """The latest sample within the lookback."""
-    return RangeFunction(grid.lookback, micros(grid.lookback), f"{_LAST}.v", needed="1")
+    return RangeFunction(grid.lookback, micros(grid.lookback), "newest.v", needed="1")
 
 
 def increase(grid: Grid) -> RangeFunction:
@@ -53,33 +53,29 @@ def increase(grid: Grid) -> RangeFunction:
     An edge that is a tenth further away than the usual distance between samples means that the series began
     or ended inside the range, so it is extended by half that distance only. It is never extended below zero.
     """
-    span = f"({_LAST}.t - {_FIRST}.t)"
-    intervals = "(size(points) - 1)"
+    span, growth = "(newest.t - oldest.t)", "(newest.v - oldest.v + lost)"
 
     def extension(edge: str) -> str:
-        return f"IF(10 * ({edge}) * {intervals} >= 11 * {span}, {span} / {intervals} / 2, {edge})"
-
-    to_zero = f"IF(growth > 0 AND {_FIRST}.v >= 0, {span} * {_FIRST}.v / growth, NULL)"
-    head = f"least({extension(f'{_FIRST}.t - step + {micros(grid.range)}')}, {to_zero})"
-    tail = extension(f"step - {_LAST}.t")
-    lost_in_resets = "transform(points, (point, i) -> IF(point.v > get(points, i + 1).v, point.v, 0D))"
-    value = (
-        f"aggregate({lost_in_resets}, {_LAST}.v - {_FIRST}.v, (growth, lost) -> growth + lost, "
-        f"growth -> growth * (({span} + {head} + {tail}) / {span}))"
-    )
-    return RangeFunction(grid.range, micros(grid.range), value)
+        return f"IF(10 * ({edge}) * (n - 1) >= 11 * {span}, {span} / (n - 1) / 2, {edge})"
+
+    to_zero = f"IF({growth} > 0 AND oldest.v >= 0, {span} * oldest.v / {growth}, NULL)"
+    head = f"least({extension(f'oldest.t - step + {micros(grid.range)}')}, {to_zero})"
+    value = f"{growth} * (({span} + {head} + {extension('step - newest.t')}) / {span})"
+    falls = "filter(points.v, (v, i) -> v > get(points, i + 1).v)"
+    lost = f"IF(points.v = sort_array(points.v), 0D, aggregate({falls}, 0D, (total, v) -> total + v))"
+    return RangeFunction(grid.range, micros(grid.range), value, lost=lost)
 
 
 def rate(grid: Grid) -> RangeFunction:
     """The increase per second."""
-    return RangeFunction(grid.range, micros(grid.range), f"{increase(grid).value} / {grid.range}D")
+    function = increase(grid)
+    return replace(function, value=f"{function.value} / {grid.range}D")
 
 
 def last_slope(grid: Grid) -> RangeFunction:
     """The growth per second between the last two samples in the range. A fall is read as a reset to zero."""
-    growth = f"IF({_LAST}.v < {_BEFORE_LAST}.v, {_LAST}.v, {_LAST}.v - {_BEFORE_LAST}.v)"
-    seconds = f"(({_LAST}.t - {_BEFORE_LAST}.t) / {MICROS_PER_SECOND}D)"
-    return RangeFunction(grid.range, micros(grid.range), f"{growth} / {seconds}")
+    growth = "IF(newest.v < previous.v, newest.v, newest.v - previous.v)"
+    return RangeFunction(grid.range, micros(grid.range), f"{growth} / ((newest.t - previous.t) / {MICROS_PER_SECOND}D)")
 
 
 def last_resampled_change(grid: Grid) -> RangeFunction:
@@ -89,42 +85,51 @@ def last_resampled_change(grid: Grid) -> RangeFunction:
     latest = f"try_element_at(filter(points, point -> point.t <= t AND point.t > t - {micros(grid.lookback)}), -1)"
     history = grid.range + grid.lookback
     readings = f"array_compact(transform({times}, t -> {latest}))"
-    return RangeFunction(history, micros(history), f"{_LAST}.v - {_BEFORE_LAST}.v", points=readings)
+    return RangeFunction(history, micros(history), "newest.v - previous.v", points=readings)
 
 
 def chosen_by(column: str, functions: Mapping[str, RangeFunction]) -> RangeFunction:
     """One function that applies to each series whichever of ``functions`` its ``column`` names."""
     parts = {
         part: switch(column, {name: getattr(function, part) for name, function in functions.items()})
-        for part in ("reach", "value", "needed", "points")
+        for part in ("reach", "value", "needed", "points", "lost")
     }
     return RangeFunction(max(function.history for function in functions.values()), **parts)
 
 
 def evaluate_blocks(blocks: DataFrame, grid: Grid, function: RangeFunction) -> DataFrame:
-    """Replace ``block`` and ``samples`` of opened blocks by ``ts`` and ``value``, one row per step with a result."""
+    """Replace ``block`` and ``samples`` of gathered blocks by ``ts`` and ``value``, one row per step with a result."""
     first = grid.first_step_from("greatest(block, samples[0].t)")
     last = grid.last_step_before(f"block + {micros(grid.block_seconds)}")
     visible = "filter(samples, sample -> sample.t <= step AND sample.t > step - reach)"
     windows = f"transform(sequence({first}, {last}, {micros(grid.step)}), step -> struct(step, {visible}))"
-    steps = assign(blocks, reach=function.reach).selectExpr(
+    steps = assign(blocks, samples=ONE_SAMPLE_PER_TIME, reach=function.reach).selectExpr(
         "* EXCEPT (block, samples, reach)", f"inline({windows}) AS (step, points)"
     )
+    summary = {
+        "n": "size(points)",
+        "oldest": "get(points, 0)",
+        "previous": "try_element_at(points, -2)",
+        "newest": "try_element_at(points, -1)",
+        "lost": function.lost,
+    }
     enough = assign(steps, points=function.points).where(f"size(points) >= {function.needed}")
-    return enough.selectExpr("* EXCEPT (step, points)", "timestamp_micros(step) AS ts", f"{function.value} AS value")
+    return assign(enough, **summary).selectExpr(
+        f"* EXCEPT (step, points, {', '.join(summary)})", "timestamp_micros(step) AS ts", f"{function.value} AS value"
+    )
 
 
 def evaluate(samples: DataFrame, grid: Grid, function: RangeFunction) -> DataFrame:
     """Apply a range function to every series at every step, in a single shuffle."""
     needed = samples.where(grid.span.widened(before=function.history).holds("ts")).select(*SAMPLE_COLUMNS)
-    blocks = open_blocks(gather_blocks(assign_blocks(needed, grid, function.reach)))
-    return evaluate_blocks(assign(blocks, series_key=series_key()), grid, function)
+    blocks = gather_blocks(assign_blocks(needed, grid, function.reach))
+    return evaluate_blocks(with_labels(assign(blocks, series_key=series_key("label_set"))), grid, function)
 
 
 def sample_at_steps(samples: DataFrame, grid: Grid = MINUTES) -> DataFrame:
     """Read every series at each step. The vector also holds ``sample_ts``, the time of the sample read."""
-    whole_sample = RangeFunction(grid.lookback, micros(grid.lookback), _LAST, needed="1")
-    return assign(evaluate(samples, grid, whole_sample), sample_ts="timestamp_micros(value.t)", value="value.v")
+    vector = evaluate(samples, grid, replace(reading(grid), value="newest"))
+    return assign(vector, sample_ts="timestamp_micros(value.t)", value="value.v")
 
 
 def counter_increase(samples: DataFrame, grid: Grid = MINUTES) -> DataFrame:
@@ -151,10 +156,4 @@ def latest_samples(samples: DataFrame) -> DataFrame:
     """The newest sample of every series, however old."""
     series = assign(samples.where(is_finite("value")), label_set=LABEL_SET)
     newest = series.groupBy("cluster_name", "metric", "label_set").agg(*named(sample="max(struct(ts, value))"))
-    return newest.selectExpr(
-        "cluster_name",
-        "metric",
-        "map_from_entries(label_set) AS labels",
-        f"{series_key('label_set')} AS series_key",
-        "sample.*",
-    )
+    return with_labels(newest).selectExpr("* EXCEPT (sample)", f"{series_key()} AS series_key", "sample.*")

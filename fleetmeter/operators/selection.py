@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from fleetmeter.functions.labels import matches_whole
 from fleetmeter.functions.sql import all_of, any_of, literal
-from fleetmeter.functions.times import ALL_TIME, TimeRange, from_micros
+from fleetmeter.functions.times import ALL_TIME, TimeRange, bucket_start, from_micros
 
 TagSelection = Mapping[str, Sequence[str]]
 
@@ -25,6 +25,11 @@ def select_points(points: DataFrame, span: TimeRange = ALL_TIME, tags: TagSelect
     return points.where(all_of([span.holds("ts"), *matched]))
 
 
+def select_periods(rows: DataFrame, span: TimeRange, seconds: float) -> DataFrame:
+    """All rows of the epoch-aligned periods that start in the time range."""
+    return rows.where(all_of([span.widened(after=seconds).holds("ts"), span.holds(bucket_start("ts", seconds))]))
+
+
 def time_extent(*tables: DataFrame) -> TimeRange:
     """From the least to the greatest ``ts`` of the tables; the epoch alone if they are empty. Runs a job."""
     times = reduce(DataFrame.union, (table.select("ts") for table in tables))

@@ -21,11 +21,13 @@ class Combination:
         value: Aggregate over the ``value``, ``metric`` and histogram ``bound`` of a group's series.
         group: Text, computed from ``labels``, that is equal for the series of one group.
         complete: Aggregate that says whether the group has everything it needs to give a row.
+        partners: Further metrics whose series belong in the group.
     """
 
     value: str
     group: str = "''"
     complete: str = "true"
+    partners: tuple[str, ...] = ()
 
 
 MEAN_OF_SERIES = Combination("avg(value)")
@@ -47,7 +49,7 @@ def divided_by(metric: str, formula: str = "{ratio}") -> Combination:
     """
     dividend, divisor = (f"max(value) FILTER (WHERE metric {sign} {literal(metric)})" for sign in ("!=", "="))
     value = formula.format(ratio=f"try_divide({dividend}, {divisor})")
-    return Combination(value, series_key(), complete="count(*) = 2")
+    return Combination(value, series_key(), complete="count(*) = 2", partners=(metric,))
 
 
 def quantile(share: float) -> Combination:

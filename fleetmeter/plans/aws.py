@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from fleetmeter.functions.naming import AWS
 from fleetmeter.functions.numbers import BYTES_PER_GIGABYTE, MILLIS_PER_SECOND, is_finite, magnitude_band
 from fleetmeter.functions.sql import assign, named, one_of
-from fleetmeter.functions.times import HOUR, MINUTE, bucket_start, utc_date
+from fleetmeter.functions.times import ALL_TIME, HOUR, MINUTE, TimeRange, bucket_start, utc_date
 from fleetmeter.operators.align import align_inner, align_outer, keep_complete, rollup_mean, rollup_sum
+from fleetmeter.operators.joins import join_summary
 from fleetmeter.operators.ordered import over, running_total
+from fleetmeter.operators.selection import select_periods
 from fleetmeter.plans.usage import WHOLE_HISTORY, finalize_usage
 from fleetmeter.sources.cloudwatch import REPORT_VALUES
 from fleetmeter.sources.responses import POLL
@@ -53,8 +55,9 @@ def period_statistics(observations: DataFrame, period: float = MINUTE) -> DataFr
 
 def resample_mean(reports: DataFrame, scope: Sequence[str] = WHOLE_HISTORY, period: float = MINUTE) -> DataFrame:
     """Mean billed time, memory used and memory size per function and period, where all three exist."""
-    periods = assign(reports, ts=bucket_start("ts", period)).groupBy(*scope, "function_name", "ts")
-    return periods.agg(*named(**{value: f"avg({value})" for value in REPORT_VALUES})).dropna(subset=REPORT_VALUES)
+    timed = assign(reports, ts=bucket_start("ts", period)).where("ts IS NOT NULL")
+    means = named(**{value: f"avg({value})" for value in REPORT_VALUES})
+    return timed.groupBy(*scope, "function_name", "ts").agg(*means).dropna(subset=REPORT_VALUES)
 
 
 def logs_for_active_functions(log_means: DataFrame, metrics: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -65,10 +68,8 @@ def logs_for_active_functions(log_means: DataFrame, metrics: DataFrame, scope: S
 def enrich_with_logs(metrics: DataFrame, log_means: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Keep the metrics rows that have log means and add those. A scope without any usable logs keeps all rows."""
     keys = [*scope, "function_name", "ts"]
-    keyed = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-    metrics, log_means = metrics.where(keyed), log_means.where(keyed)
     logged = logs_for_active_functions(log_means, metrics, scope).selectExpr(*scope, "true AS logged").distinct()
-    rows = metrics.join(log_means, keys, "left").join(logged, list(scope), "left")
+    rows = join_summary(metrics.join(log_means, keys, "left"), logged, scope, ["function_name", "ts"], "left")
     return rows.where("billed_duration IS NOT NULL OR logged IS NULL").drop("logged")
 
 
@@ -78,8 +79,11 @@ def polled_usage(points: DataFrame, reports: DataFrame) -> DataFrame:
     return _usage(metrics, resample_mean(reports, POLL), POLL)
 
 
-def observed_usage(observations: DataFrame, reports: DataFrame, period: float = MINUTE) -> DataFrame:
-    """The function rows of a whole history, from raw observations and decoded log reports."""
+def observed_usage(
+    observations: DataFrame, reports: DataFrame, span: TimeRange = ALL_TIME, period: float = MINUTE
+) -> DataFrame:
+    """The function rows of the periods that start in ``span``, from raw observations and decoded log reports."""
+    observations, reports = (select_periods(rows, span, period) for rows in (observations, reports))
     statistics = period_statistics(distinct_observations(observations), period)
     metrics = keep_complete(statistics, METRIC_FIELDS, WHOLE_HISTORY)
     return _usage(metrics, resample_mean(distinct_reports(reports), period=period), WHOLE_HISTORY)

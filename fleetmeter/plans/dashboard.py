@@ -10,7 +10,7 @@ from fleetmeter.functions.times import ALL_TIME, HOUR, TimeRange, bucket_start
 from fleetmeter.operators.align import concat_common_columns
 from fleetmeter.operators.buckets import bucket_means, fill_null_buckets
 from fleetmeter.operators.merge import keep_greatest
-from fleetmeter.operators.ordered import episodes
+from fleetmeter.operators.ordered import episodes, over
 from fleetmeter.operators.selection import TagSelection, select_points
 from fleetmeter.schemas import UsageLayout
 
@@ -82,11 +82,13 @@ def resource_panels(system: DataFrame, view: View) -> DataFrame:
 
 
 def refresh(system: DataFrame, view: View) -> DataFrame:
-    """Everything the infrastructure dashboard shows, as ``panel``, ``cluster_name``, ``field``, ``bucket``, ``value``."""
+    """Everything the infrastructure dashboard shows: a ``value`` per ``panel``, cluster, ``field`` and bucket."""
     panels = {**dict.fromkeys(CPU_MODES, "cpu"), **RESOURCE_PANELS}
-    charts = assign(_field_series(system, list(panels), view), panel=_translated(panels))
-    gauges = assign(cpu_gauge(system, view), panel="'gauge'", field=literal(GAUGE_FIELD))
-    return concat_common_columns([charts, gauges]).select("panel", "cluster_name", "field", "bucket", "value")
+    last_valued = f"max(IF(value IS NULL, NULL, bucket)) {over(['cluster_name', 'field'])}"
+    series = assign(_field_series(system, list(panels), view), last_valued=last_valued)
+    gauge = f"IF(field = '{GAUGE_FIELD}' AND bucket = last_valued, 'gauge', NULL)"
+    shown_in = f"explode(array_compact(array({_translated(panels)}, {gauge}))) AS panel"
+    return series.selectExpr(shown_in, "cluster_name", "field", "bucket", "value")
 
 
 def tag_values(tables: Sequence[DataFrame], tags: Sequence[str], span: TimeRange) -> DataFrame:

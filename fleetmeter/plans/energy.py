@@ -9,11 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fleetmeter.functions.numbers import NAN
-from fleetmeter.functions.sql import assign, named
+from fleetmeter.functions.sql import all_of, assign, named
 from fleetmeter.operators.align import align_outer, rollup_mean, rollup_sum
+from fleetmeter.operators.ordered import over
 
 FUNCTION_CPU = "function_cpu_per_node"
-ENERGY_FIELDS = (FUNCTION_CPU, "node_busy_cpu", "node_energy")
+_INPUTS = {
+    "function_cpu": rollup_sum(FUNCTION_CPU),
+    "node_busy_cpu": rollup_sum("node_busy_cpu"),
+    "node_energy": rollup_mean("node_energy"),
+}
+ENERGY_FIELDS = tuple(column.source for column in _INPUTS.values())
 
 
 def join_node_context(measures: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -21,15 +27,14 @@ def join_node_context(measures: DataFrame, scope: Sequence[str]) -> DataFrame:
 
     ``attributed_energy`` is the function's part of the charge, null if the node was not busy at all.
     """
-    keys = list(dict.fromkeys([*scope, "node", "ts"]))
-    functions = align_outer(measures, [*keys, "raw_name"], {"function_cpu": rollup_sum(FUNCTION_CPU)})
-    totals = {"node_busy_cpu": rollup_sum("node_busy_cpu"), "node_energy": rollup_mean("node_energy")}
-    nodes = align_outer(measures, keys, totals, valueless=NAN)
-    metered = assign(
-        nodes.where("node_busy_cpu IS NOT NULL AND node_energy IS NOT NULL"), node_energy="nanvl(node_energy, NULL)"
-    )
-    share = "try_divide(function_cpu, node_busy_cpu)"
-    return assign(functions.join(metered, keys), attributed_energy=f"{share} * node_energy")
+    node_step = list(dict.fromkeys([*scope, "node", "ts"]))
+    owned = assign(measures, raw_name=f"IF(field = '{FUNCTION_CPU}', raw_name, NULL)")
+    rows = align_outer(owned, [*node_step, "raw_name"], _INPUTS, valueless=NAN)
+    # A window holds the node's own row and one for each function on it, and the input is read only once.
+    beside = assign(rows, **{name: f"max({name}) {over(node_step)}" for name in ("node_busy_cpu", "node_energy")})
+    measured = beside.where(all_of(f"{name} IS NOT NULL" for name in _INPUTS))
+    charge = "nanvl(node_energy, NULL)"
+    return assign(measured, node_energy=charge, attributed_energy=f"try_divide(function_cpu, node_busy_cpu) * {charge}")
 
 
 def function_energy(measures: DataFrame, scope: Sequence[str]) -> DataFrame:

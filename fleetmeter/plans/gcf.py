@@ -8,8 +8,10 @@ from fleetmeter.functions.labels import LABEL_SET, label, series_key
 from fleetmeter.functions.naming import GCF
 from fleetmeter.functions.numbers import NANOS_PER_SECOND, parse_number, weighted_mean
 from fleetmeter.functions.sql import assign, named
-from fleetmeter.functions.times import MINUTE, bucket_start, micros
+from fleetmeter.functions.times import ALL_TIME, MINUTE, TimeRange, bucket_start, micros
 from fleetmeter.operators.align import Rollup, align_inner, rollup, rollup_sum
+from fleetmeter.operators.grid import with_labels
+from fleetmeter.operators.selection import select_periods
 from fleetmeter.plans.usage import WHOLE_HISTORY, finalize_usage
 from fleetmeter.sources.responses import POLL
 
@@ -59,18 +61,24 @@ def align_sum(points: DataFrame, period: float = MINUTE) -> DataFrame:
 
 def polled_usage(points: DataFrame) -> DataFrame:
     """The function rows of each poll from its decoded points. A function in several regions keeps the greatest."""
-    return finalize_usage(_complete_rows(points.where(_HAS_OWNER), POLL, MINUTE), GCF, POLL, prefer=["region"])
+    measures = _timed_by_start(points.where(_HAS_OWNER), MINUTE)
+    return finalize_usage(_complete_rows(measures, POLL), GCF, POLL, prefer=["region"])
 
 
-def observed_usage(points: DataFrame, period: float = MINUTE) -> DataFrame:
-    """The function rows of a whole history from raw points, one per function, region and period."""
-    labelled = assign(distinct_points(points), labels="map_from_entries(label_set)")
-    measures = assign(labelled, field="metric", ts=bucket_start("ts", period), memory=parse_number(label("memory")))
-    return finalize_usage(_complete_rows(measures, WHOLE_HISTORY, period), GCF, [*WHOLE_HISTORY, "region"])
+def observed_usage(points: DataFrame, span: TimeRange = ALL_TIME, period: float = MINUTE) -> DataFrame:
+    """The function rows of the periods that start in ``span``, from raw points: one per function and region."""
+    nearby = points.where(span.widened(after=2 * period).holds("ts"))
+    labelled = assign(with_labels(distinct_points(nearby)), field="metric", memory=parse_number(label("memory")))
+    measures = assign(select_periods(_timed_by_start(labelled, period), span, period), ts=bucket_start("ts", period))
+    return finalize_usage(_complete_rows(measures, WHOLE_HISTORY), GCF, [*WHOLE_HISTORY, "region"])
 
 
-def _complete_rows(measures: DataFrame, scope: Sequence[str], period: float) -> DataFrame:
-    # The instance gauge is stamped with the end of its period, the other metrics with the start.
+def _timed_by_start(points: DataFrame, period: float) -> DataFrame:
+    """The instance gauge is stamped with the end of its period, the other metrics with the start."""
     started = f"IF(field = 'active_instances', timestamp_micros(unix_micros(ts) - {micros(period)}), ts)"
-    shifted = assign(measures, ts=started, raw_name="function_name")
-    return align_inner(shifted, [*scope, "raw_name", "region", "ts"], _COLUMNS, scope)
+    return assign(points, ts=started)
+
+
+def _complete_rows(measures: DataFrame, scope: Sequence[str]) -> DataFrame:
+    owned = measures.withColumnRenamed("function_name", "raw_name")
+    return align_inner(owned, [*scope, "raw_name", "region", "ts"], _COLUMNS, scope)

@@ -1,7 +1,8 @@
 """Run any number of recipes over raw samples in one scan and two shuffles.
 
-Each sample is tagged with the recipes that want it, gathered into blocks, evaluated by its recipe's range
-function and combined with related series. Streams gather their blocks in state and share the other stages.
+Samples are gathered into blocks once, whichever recipes want them. Each block is then matched with its recipes,
+evaluated by their range functions and combined with related series, so labels are read per block and not per
+sample. Streams gather their blocks in state and share the other stages.
 """
 
 from collections import defaultdict
@@ -9,10 +10,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from fleetmeter.functions.sql import assign, literal, one_of, switch
+from fleetmeter.functions.sql import all_of, any_of, assign, literal, one_of, switch
+from fleetmeter.functions.times import micros
 from fleetmeter.operators import range_functions, vectors
-from fleetmeter.operators.grid import MINUTES, Grid, assign_blocks, gather_blocks, open_blocks
-from fleetmeter.operators.range_functions import SAMPLE_COLUMNS, RangeFunction, evaluate_blocks
+from fleetmeter.operators.grid import MINUTES, Grid, assign_blocks, gather_blocks, with_labels
+from fleetmeter.operators.range_functions import SAMPLE_COLUMNS, evaluate_blocks
 from fleetmeter.plans.recipes import Recipe
 
 
@@ -21,46 +23,54 @@ def measure(samples: DataFrame, recipes: Sequence[Recipe], grid: Grid = MINUTES)
 
     Recipes that depend on the platform need samples that went through ``sources.clusters.on_platform``.
     """
-    return measure_blocks(gather_blocks(recipe_samples(samples, recipes, grid)), recipes, grid)
+    return measure_blocks(gather_blocks(wanted_samples(samples, recipes, grid)), recipes, grid)
 
 
-def recipe_samples(samples: DataFrame, recipes: Sequence[Recipe], grid: Grid, carry: Sequence[str] = ()) -> DataFrame:
-    """One row for each sample, ``recipe`` that selects it and block that sees it, keeping the ``carry`` columns."""
-    if len({recipe.name for recipe in recipes}) != len(recipes):
-        raise ValueError("recipes that run together need distinct names")
-    function = _range_function(recipes, grid)
-    takers = defaultdict(list)
-    for recipe in recipes:
-        for metric in recipe.metrics:
-            takers[metric].append(f"IF({recipe.where}, {literal(recipe.name)}, NULL)")
-    wanted_by = switch("metric", {metric: f"array({', '.join(names)})" for metric, names in takers.items()})
-    context = [column for column in samples.columns if column in ("platform", *carry)]
-    tagged = (
-        samples.where(one_of("metric", takers))
-        .where(grid.span.widened(before=function.history).holds("ts"))
-        .selectExpr(*SAMPLE_COLUMNS, *context, f"explode({wanted_by}) AS recipe")
-        .where("recipe IS NOT NULL")
-    )
-    return assign_blocks(tagged, grid, function.reach)
+def wanted_samples(samples: DataFrame, recipes: Sequence[Recipe], grid: Grid, carry: Sequence[str] = ()) -> DataFrame:
+    """The samples in the scope of any recipe, assigned to their blocks and keeping the ``carry`` columns."""
+    readers = _by_metric(recipes)
+    scopes = {metric: any_of({all_of(r.scope): None for r in reading}) for metric, reading in readers.items()}
+    history = {metric: max(r.function(grid).history for r in reading) for metric, reading in readers.items()}
+    in_span = grid.span.widened(before=max(history.values())).holds("ts")
+    wanted = samples.where(all_of([one_of("metric", readers), in_span, switch("metric", scopes)]))
+    context = [column for column in samples.columns if column in ("platform", "metered", *carry)]
+    reach = switch("metric", {metric: micros(seconds) for metric, seconds in history.items()})
+    return assign_blocks(wanted.select(*SAMPLE_COLUMNS, *context), grid, reach)
 
 
 def measure_blocks(blocks: DataFrame, recipes: Sequence[Recipe], grid: Grid) -> DataFrame:
-    """Turn the gathered blocks of ``recipe_samples`` into measures. Labels are read once per block."""
+    """Turn the gathered blocks of ``wanted_samples`` into measures."""
+    if len({recipe.name for recipe in recipes}) != len(recipes):
+        raise ValueError("recipes that run together need distinct names")
 
     def per_recipe(part: Callable[[Recipe], str]) -> str:
         return switch("recipe", {recipe.name: part(recipe) for recipe in recipes})
 
+    function = range_functions.chosen_by("recipe", {recipe.name: recipe.function(grid) for recipe in recipes})
     combination = vectors.chosen_by("recipe", {recipe.name: recipe.combination for recipe in recipes})
+    matched = with_labels(blocks).selectExpr("*", f"explode({_matching_names(recipes)}) AS recipe")
     owned = assign(
-        open_blocks(blocks),
+        matched,
         raw_name=per_recipe(lambda recipe: recipe.raw_name),
         node=per_recipe(lambda recipe: recipe.node),
         field=per_recipe(lambda recipe: literal(recipe.field)),
     )
-    vector = evaluate_blocks(vectors.with_groups(owned, combination), grid, _range_function(recipes, grid))
+    vector = evaluate_blocks(vectors.with_groups(owned, combination), grid, function)
     groups = vectors.combine_groups(vector, ["cluster_name", "recipe", "field", "raw_name", "node"], combination)
     return groups.select("cluster_name", "raw_name", "node", "ts", "field", "value")
 
 
-def _range_function(recipes: Sequence[Recipe], grid: Grid) -> RangeFunction:
-    return range_functions.chosen_by("recipe", {recipe.name: recipe.function(grid) for recipe in recipes})
+def _by_metric(recipes: Sequence[Recipe]) -> dict[str, list[Recipe]]:
+    readers = defaultdict(list)
+    for recipe in recipes:
+        for metric in recipe.metrics:
+            readers[metric].append(recipe)
+    return readers
+
+
+def _matching_names(recipes: Sequence[Recipe]) -> str:
+    def candidates(reading: list[Recipe]) -> str:
+        names = (f"IF({all_of([*r.scope, *r.matchers])}, {literal(r.name)}, NULL)" for r in reading)
+        return f"array({', '.join(names)})"
+
+    return f"array_compact({switch('metric', {m: candidates(reading) for m, reading in _by_metric(recipes).items()})})"

@@ -6,6 +6,7 @@ from fleetmeter.functions.labels import label, label_differs
 from fleetmeter.functions.naming import SELF_HOSTED
 from fleetmeter.functions.sql import assign, named
 from fleetmeter.operators.components import connected_components
+from fleetmeter.operators.joins import with_group_totals
 from fleetmeter.operators.selection import select_series
 from fleetmeter.plans.recipes import FUNCTION_POD, POD_INFO, POD_OWNER
 from fleetmeter.session import cut_lineage
@@ -25,14 +26,14 @@ def colocation_groups(placed: DataFrame) -> DataFrame:
     A group is named after its least function. Each node ties its functions to the least of them, its *anchor*,
     which connects them without listing pairs.
     """
-    anchors = placed.groupBy("cluster_name", "node").agg(*named(anchor="min(raw_name)"))
-    ties = cut_lineage(placed.join(anchors, ["cluster_name", "node"]))
+    placed = cut_lineage(placed)
+    ties = cut_lineage(with_group_totals(placed, ["cluster_name", "node"], ["raw_name"], anchor="min(raw_name)"))
     roots = connected_components(ties.selectExpr("cluster_name", "raw_name AS a", "anchor AS b"), ["cluster_name"])
     functions = ties.groupBy("cluster_name", "raw_name").agg(*named(anchored_nodes="count_if(raw_name = anchor)"))
     members = assign(
         functions.join(roots.withColumnRenamed("vertex", "raw_name"), ["cluster_name", "raw_name"], "left"),
         group_name="coalesce(root, raw_name)",
     )
-    group = ["cluster_name", "group_name"]
-    sizes = members.groupBy(*group).agg(*named(group_functions="count(*)", group_nodes="sum(anchored_nodes)"))
-    return members.join(sizes, group).select("cluster_name", "raw_name", "group_name", "group_functions", "group_nodes")
+    sizes = {"group_functions": "count(*)", "group_nodes": "sum(anchored_nodes)"}
+    sized = with_group_totals(members, ["cluster_name", "group_name"], ["raw_name"], **sizes)
+    return sized.select("cluster_name", "raw_name", "group_name", *sizes)

@@ -5,6 +5,7 @@ To collect another metric, add a ``Recipe`` here or pass your own to ``plans.mea
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 from fleetmeter.functions.labels import label_contains, label_differs, label_equals
 from fleetmeter.functions.naming import (
@@ -16,16 +17,9 @@ from fleetmeter.functions.naming import (
     function_from_labels,
     function_from_pod,
 )
-from fleetmeter.functions.sql import all_of, switch
+from fleetmeter.functions.sql import switch
 from fleetmeter.operators.grid import Grid
-from fleetmeter.operators.range_functions import (
-    RangeFunction,
-    increase,
-    last_resampled_change,
-    last_slope,
-    rate,
-    reading,
-)
+from fleetmeter.operators.range_functions import RangeFunction, increase, last_resampled_change, last_slope, reading
 from fleetmeter.operators.vectors import (
     GREATEST_OF_SERIES,
     MEAN_OF_SERIES,
@@ -42,34 +36,39 @@ from fleetmeter.operators.vectors import (
 class Recipe:
     """How one field is computed from raw samples.
 
+    Conditions and names are SQL over ``labels`` and the cluster's ``platform`` and ``metered``.
+
     Attributes:
         name: Unique among the recipes that run together.
         field: The measure it produces.
-        metrics: The metrics it reads.
+        metric: The metric it reads.
         function: What is evaluated for each series and step.
         combination: How the series of one function or node are combined. If that leaves several groups, such
             as pods, the usage table shows their mean.
-        where: Which series count, as SQL over ``labels`` and the cluster's ``platform`` and ``metered``.
+        scope: Conditions checked on every sample before the shuffle; they should be cheap and rule out a lot.
+        matchers: Further conditions, checked once per block.
         raw_name: The function that a series belongs to, if any.
         node: The node that a series belongs to, if it matters.
     """
 
     name: str
     field: str
-    metrics: tuple[str, ...]
+    metric: str
     function: Callable[[Grid], RangeFunction]
     combination: Combination = MEAN_OF_SERIES
-    where: str = "true"
+    scope: tuple[str, ...] = ()
+    matchers: tuple[str, ...] = ()
     raw_name: str = "string(NULL)"
     node: str = "string(NULL)"
 
-    def only(self, *conditions: str) -> "Recipe":
-        """The same recipe for the series that also meet these conditions."""
-        return replace(self, where=all_of([self.where, *conditions]))
+    @property
+    def metrics(self) -> tuple[str, ...]:
+        """Its own metric and any that its combination pairs it with."""
+        return (self.metric, *self.combination.partners)
 
-    def per(self, divisor: str, formula: str = "{ratio}") -> "Recipe":
-        """The same recipe with each series divided by its partner in the metric ``divisor``."""
-        return replace(self, metrics=(*self.metrics, divisor), combination=divided_by(divisor, formula))
+    def within(self, *scope: str) -> "Recipe":
+        """The same recipe in a narrower scope."""
+        return replace(self, scope=(*self.scope, *scope))
 
 
 def _by_platform(openfaas: str = "true", openwhisk: str = "true") -> str:
@@ -84,8 +83,7 @@ POD_OWNER = switch("platform", {platform: function_from_pod(platform) for platfo
 FUNCTION_POD = _by_platform(label_contains("namespace", "openfaas-fn"), label_contains("pod", "guest"))
 _ACTION_CONTAINER = _by_platform(openwhisk=label_contains("container", "user-action"))
 _NAMED_CONTAINER = _by_platform(openfaas=label_differs("container", ""))
-_CADVISOR = all_of([label_equals("job", "kubelet"), label_equals("metrics_path", "/metrics/cadvisor")])
-_CPU_RESOURCE = label_equals("resource", "cpu")
+_CADVISOR = (label_equals("job", "kubelet"), label_equals("metrics_path", "/metrics/cadvisor"))
 
 # Metrics that several recipes or reports read.
 POD_INFO = "kube_pod_info"
@@ -95,42 +93,32 @@ NODE_CPU = "node_cpu_seconds_total"
 NODE_CORES = "machine_cpu_cores"
 NODE_MEMORY_TOTAL = "node_memory_MemTotal_bytes"
 NODE_CHARGE = "powerexporter_power_consumption_ampere_seconds_total"
-GATEWAY_CALLS = "gateway_function_invocation_total"
 GATEWAY_SECONDS = "gateway_functions_seconds_sum"
 GATEWAY_TIMED_CALLS = "gateway_functions_seconds_count"
-ACTION_RUNS = "openwhisk_action_duration_seconds_count"
-
-
-def _gateway(name: str, field: str, metric: str, function: Callable, combination=MEAN_OF_SERIES) -> Recipe:
-    return Recipe(name, field, (metric,), function, combination, ON_OPENFAAS, function_from_labels(OPENFAAS))
-
-
-def _action(name: str, field: str, metric: str, function: Callable) -> Recipe:
-    return Recipe(name, field, (metric,), function, where=ON_OPENWHISK, raw_name=function_from_labels(OPENWHISK))
-
-
-def _pod(name: str, field: str, metric: str, function: Callable, combination: Combination | None = None) -> Recipe:
-    return Recipe(name, field, (metric,), function, combination or sum_by("pod", "node"), FUNCTION_POD, POD_OWNER)
-
-
-def _pod_traffic(name: str, field: str, metric: str) -> Recipe:
-    return _pod(name, field, metric, last_slope).only(_CADVISOR)
-
-
-def _node_rate(name: str, field: str, metric: str) -> Recipe:
-    return Recipe(name, field, (metric,), last_slope)
-
-
+GATEWAY_BUCKETS = "gateway_functions_seconds_bucket"
+
+_gateway = partial(Recipe, scope=(ON_OPENFAAS,), raw_name=function_from_labels(OPENFAAS))
+_gateway_calls = partial(_gateway, metric="gateway_function_invocation_total", function=increase)
+_action = partial(Recipe, scope=(ON_OPENWHISK,), raw_name=function_from_labels(OPENWHISK))
+_action_time = partial(_action, function=increase, combination=divided_by("openwhisk_action_duration_seconds_count"))
+_pod = partial(Recipe, combination=sum_by("pod", "node"), scope=(FUNCTION_POD,), raw_name=POD_OWNER)
+_pod_cpu_setting = partial(_pod, function=reading, matchers=(_ACTION_CONTAINER, label_equals("resource", "cpu")))
+_pod_traffic = partial(_pod, function=last_slope, matchers=_CADVISOR)
+_container_traffic = partial(_pod_traffic, matchers=(*_CADVISOR, _ACTION_CONTAINER, _NAMED_CONTAINER))
+_node_rate = partial(Recipe, function=last_slope)
+
+# Ratios and quantiles of increases equal those of rates, as the range cancels out.
+_PER_CALL = divided_by(GATEWAY_TIMED_CALLS)
 GATEWAY_MEAN_LATENCY = (
-    _gateway("gateway_mean_latency", "average_execution_time", GATEWAY_SECONDS, rate).per(GATEWAY_TIMED_CALLS),
+    _gateway("gateway_mean_latency", "average_execution_time", GATEWAY_SECONDS, increase, _PER_CALL),
 )
 GATEWAY_P90_LATENCY = (
-    _gateway("gateway_p90_latency", "percentile_90_exec_time", "gateway_functions_seconds_bucket", rate, quantile(0.9)),
+    _gateway("gateway_p90_latency", "percentile_90_exec_time", GATEWAY_BUCKETS, increase, quantile(0.9)),
 )
 GATEWAY_INVOCATIONS = (
-    _gateway("gateway_successes", "success_invocations", GATEWAY_CALLS, increase).only(label_equals("code", "200")),
-    _gateway("gateway_errors_500", "error_500_invocations", GATEWAY_CALLS, increase).only(label_equals("code", "500")),
-    _gateway("gateway_errors_502", "error_502_invocations", GATEWAY_CALLS, increase).only(label_equals("code", "502")),
+    _gateway_calls("gateway_successes", "success_invocations", matchers=(label_equals("code", "200"),)),
+    _gateway_calls("gateway_errors_500", "error_500_invocations", matchers=(label_equals("code", "500"),)),
+    _gateway_calls("gateway_errors_502", "error_502_invocations", matchers=(label_equals("code", "502"),)),
 )
 
 ACTION_ACTIVITY = (
@@ -138,45 +126,42 @@ ACTION_ACTIVITY = (
     _action("action_cold_starts", "cold_starts", "openwhisk_action_coldStarts_total", increase),
     _action("action_memory_limit", "pod_mem_limits", "openwhisk_action_memory", reading),
 )
-ACTION_TIMINGS = tuple(
-    _action(name, field, metric, rate).per(ACTION_RUNS)
-    for name, field, metric in (
-        ("action_mean_duration", "average_execution_time", "openwhisk_action_duration_seconds_sum"),
-        ("action_init_time", "init_time", "openwhisk_action_initTime_seconds_sum"),
-        ("action_wait_time", "wait_time", "openwhisk_action_waitTime_seconds_sum"),
-    )
-)
-
-POD_REPLICAS = (_pod("pod_replicas", "replicas", POD_INFO, reading, NUMBER_OF_SERIES),)
-POD_CPU_AND_MEMORY = tuple(
-    _pod(name, field, metric, reading).only(_ACTION_CONTAINER, condition)
-    for name, field, metric, condition in (
-        ("pod_cpu_usage", "pods_cpu_sum", POD_CPU, "true"),
-        ("pod_cpu_requests", "pods_cpu_requests", "kube_pod_container_resource_requests", _CPU_RESOURCE),
-        ("pod_cpu_limits", "pods_cpu_limits", "kube_pod_container_resource_limits", _CPU_RESOURCE),
-        (
-            "pod_memory",
-            "pods_mem_sum_bytes",
-            "node_namespace_pod_container:container_memory_working_set_bytes",
-            _NAMED_CONTAINER,
-        ),
-    )
+ACTION_TIMINGS = (
+    _action_time("action_mean_duration", "average_execution_time", "openwhisk_action_duration_seconds_sum"),
+    _action_time("action_init_time", "init_time", "openwhisk_action_initTime_seconds_sum"),
+    _action_time("action_wait_time", "wait_time", "openwhisk_action_waitTime_seconds_sum"),
+)
+
+POD_REPLICAS = (_pod("pod_replicas", "replicas", POD_INFO, reading, combination=NUMBER_OF_SERIES),)
+POD_CPU_AND_MEMORY = (
+    _pod("pod_cpu_usage", "pods_cpu_sum", POD_CPU, reading, matchers=(_ACTION_CONTAINER,)),
+    _pod_cpu_setting("pod_cpu_requests", "pods_cpu_requests", "kube_pod_container_resource_requests"),
+    _pod_cpu_setting("pod_cpu_limits", "pods_cpu_limits", "kube_pod_container_resource_limits"),
+    _pod(
+        "pod_memory",
+        "pods_mem_sum_bytes",
+        "node_namespace_pod_container:container_memory_working_set_bytes",
+        reading,
+        matchers=(_ACTION_CONTAINER, _NAMED_CONTAINER),
+    ),
 )
 POD_FILE_DESCRIPTORS = (
-    _pod("pod_file_descriptors", "pods_file_descp_sum", "container_file_descriptors", last_slope, MEAN_OF_SERIES).only(
-        _ACTION_CONTAINER
+    _pod(
+        "pod_file_descriptors",
+        "pods_file_descp_sum",
+        "container_file_descriptors",
+        last_slope,
+        combination=MEAN_OF_SERIES,
+        matchers=(_ACTION_CONTAINER,),
     ),
 )
 POD_DISK_OPERATIONS = (
     _pod_traffic("pod_read_iops", "pods_iops_reads_sum", "container_fs_reads_total"),
     _pod_traffic("pod_write_iops", "pods_iops_writes_sum", "container_fs_writes_total"),
 )
-POD_DISK_BYTES = tuple(
-    _pod_traffic(name, field, metric).only(_ACTION_CONTAINER, _NAMED_CONTAINER)
-    for name, field, metric in (
-        ("pod_fs_read", "pods_fs_read_bytes", "container_fs_reads_bytes_total"),
-        ("pod_fs_write", "pods_fs_write_bytes", "container_fs_writes_bytes_total"),
-    )
+POD_DISK_BYTES = (
+    _container_traffic("pod_fs_read", "pods_fs_read_bytes", "container_fs_reads_bytes_total"),
+    _container_traffic("pod_fs_write", "pods_fs_write_bytes", "container_fs_writes_bytes_total"),
 )
 POD_NETWORK = (
     _pod_traffic("pod_network_transmit", "pods_network_transmit_bytes", POD_TRANSMITTED),
@@ -184,20 +169,24 @@ POD_NETWORK = (
 )
 
 NODE_CPU_MODES = tuple(
-    _node_rate(f"node_cpu_{mode}", f"avg_cpu_{mode}", NODE_CPU).only(label_equals("mode", mode))
+    _node_rate(f"node_cpu_{mode}", f"avg_cpu_{mode}", NODE_CPU, matchers=(label_equals("mode", mode),))
     for mode in ("system", "user", "iowait", "idle")
 )
 NODE_MEMORY = (
     Recipe(
         "node_memory_total",
         "total_avg_mem_per_node",
-        (NODE_MEMORY_TOTAL,),
+        NODE_MEMORY_TOTAL,
         reading,
         GREATEST_OF_SERIES,
         node=EXPORTER_NODE,
     ),
-    Recipe("node_memory_percent", "avg_memory_usage_percent", ("node_memory_MemAvailable_bytes",), reading).per(
-        NODE_MEMORY_TOTAL, "(1 - {ratio}) * 100"
+    Recipe(
+        "node_memory_percent",
+        "avg_memory_usage_percent",
+        "node_memory_MemAvailable_bytes",
+        reading,
+        divided_by(NODE_MEMORY_TOTAL, "(1 - {ratio}) * 100"),
     ),
 )
 NODE_NETWORK = (_node_rate("node_network_transmit", "network_bytes_transmitted", POD_TRANSMITTED),)
@@ -208,24 +197,24 @@ NODE_DISK_OPERATIONS = (
     _node_rate("node_disk_write_iops", "disk_write_iops", "node_disk_writes_completed_total"),
 )
 NODE_POWER = (
-    _node_rate("node_power", "avg_power_consumption", NODE_CHARGE).only(ON_OPENFAAS),
-    _node_rate("node_current", "avg_current_usage", "powerexporter_current_ampere").only(ON_OPENFAAS),
+    _node_rate("node_power", "avg_power_consumption", NODE_CHARGE).within(ON_OPENFAAS),
+    _node_rate("node_current", "avg_current_usage", "powerexporter_current_ampere").within(ON_OPENFAAS),
 )
 
 # The three inputs from which ``plans.energy`` attributes a node's charge to functions.
-ENERGY_INPUTS = tuple(
-    replace(recipe, node=node).only(ON_OPENFAAS, "metered")
-    for recipe, node in (
-        (_pod("function_cpu_per_node", "function_cpu_per_node", POD_CPU, reading, SUM_OF_SERIES), POD_NODE),
-        (
-            Recipe("node_busy_cpu", "node_busy_cpu", (NODE_CPU,), last_slope, SUM_OF_SERIES).only(
-                label_differs("mode", "idle")
-            ),
-            EXPORTER_NODE,
-        ),
-        (Recipe("node_energy", "node_energy", (NODE_CHARGE,), last_resampled_change), EXPORTER_NODE),
-    )
+_FUNCTION_CPU = _pod(
+    "function_cpu_per_node", "function_cpu_per_node", POD_CPU, reading, combination=SUM_OF_SERIES, node=POD_NODE
+)
+_BUSY_CPU = _node_rate(
+    "node_busy_cpu",
+    "node_busy_cpu",
+    NODE_CPU,
+    combination=SUM_OF_SERIES,
+    matchers=(label_differs("mode", "idle"),),
+    node=EXPORTER_NODE,
 )
+_CHARGE = Recipe("node_energy", "node_energy", NODE_CHARGE, last_resampled_change, node=EXPORTER_NODE)
+ENERGY_INPUTS = tuple(recipe.within(ON_OPENFAAS, "metered") for recipe in (_FUNCTION_CPU, _BUSY_CPU, _CHARGE))
 
 _POD_BASICS = (*POD_REPLICAS, *POD_CPU_AND_MEMORY, *POD_FILE_DESCRIPTORS, *POD_DISK_BYTES, *POD_NETWORK)
 
@@ -236,7 +225,7 @@ FUNCTION_RECIPES = {
         *GATEWAY_P90_LATENCY,
         *GATEWAY_INVOCATIONS,
         *_POD_BASICS,
-        *(recipe.only("metered") for recipe in POD_DISK_OPERATIONS),
+        *(recipe.within("metered") for recipe in POD_DISK_OPERATIONS),
         *ENERGY_INPUTS,
     ),
     OPENWHISK: (*ACTION_ACTIVITY, *ACTION_TIMINGS, *_POD_BASICS, *POD_DISK_OPERATIONS),

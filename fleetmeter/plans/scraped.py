@@ -17,7 +17,7 @@ from fleetmeter.functions.naming import (
 from fleetmeter.functions.numbers import NAN
 from fleetmeter.functions.sql import assign, literal, one_of, switch
 from fleetmeter.operators.align import align_outer, keep_complete
-from fleetmeter.operators.grid import MINUTES, Grid
+from fleetmeter.operators.grid import MINUTES, Grid, with_labels
 from fleetmeter.operators.ordered import over
 from fleetmeter.operators.range_functions import latest_samples
 from fleetmeter.operators.selection import select_series
@@ -93,17 +93,12 @@ def resolve_function_names(samples: DataFrame, configs: DataFrame) -> DataFrame:
     """The raw and the stored name of the function behind every pod-level or platform series that has one."""
     relevant = samples.where(f"{IS_POD_METRIC} OR {IS_PLATFORM_METRIC}")
     series = relevant.selectExpr("cluster_name", "metric", f"{LABEL_SET} AS label_set").distinct()
-    labelled = assign(on_platform(series, configs, *SELF_HOSTED), labels="map_from_entries(label_set)")
+    labelled = with_labels(on_platform(series, configs, *SELF_HOSTED))
     from_labels = switch("platform", {name: function_from_labels(name) for name in SELF_HOSTED})
     normalized = switch("platform", {name: normalize_function_name("raw_name", name) for name in SELF_HOSTED})
     owned = assign(labelled, raw_name=f"IF({IS_POD_METRIC}, {recipes.POD_OWNER}, {from_labels})").where(IS_ATTRIBUTED)
-    return owned.selectExpr(
-        "cluster_name",
-        "metric",
-        f"{series_key('label_set')} AS series_key",
-        "raw_name",
-        f"{normalized} AS function_name",
-    )
+    key = f"{series_key()} AS series_key"
+    return owned.selectExpr("cluster_name", "metric", key, "raw_name", f"{normalized} AS function_name")
 
 
 def _spread_over_nodes(rows: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from fleetmeter.plans.usage import PLATFORM_FIELDS, platform_columns
 from fleetmeter.schemas import FUNCTIONS
 from fleetmeter.session import scratch_folder
 from fleetmeter.sinks.usage_table import UsageTable
+from fleetmeter.sinks.warehouse import Warehouse
 from fleetmeter.sources.cloudwatch import scan_lambda_logs
 from fleetmeter.sources.tables import read_table
 
@@ -59,5 +60,12 @@ def backfill_gcf_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("cluster_name", "function_name", "region", "ts", "measurement_category", *PLATFORM_FIELDS[GCF])
 
 
+def backfill_all_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One functions table for the whole history of the cloud and the self-hosted platforms together."""
+    warehouse = Warehouse.under(spark, scratch_folder(spark, "warehouse"))
+    backfill.backfill_all_clusters(spark, data_dir, warehouse)
+    return warehouse.functions.read()
+
+
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_lambda_logs(read_table(spark, data_dir, "lambda_log_payloads"))

@@ -1,5 +1,6 @@
 """DuckDB definitions of the queries in ``cloud``."""
 
+from fleetmeter.queries.metrics_sql import BACKFILL_OPENFAAS_USAGE, BACKFILL_OPENWHISK_USAGE
 from fleetmeter.queries.polls_sql import LOG_REPORTS
 from fleetmeter.queries.shared_sql import (
     AWS_CLUSTER,
@@ -10,6 +11,7 @@ from fleetmeter.queries.shared_sql import (
     LOG_VALUES,
     distribution_mean,
     each,
+    functions_table,
     key_of,
     number,
 )
@@ -24,7 +26,7 @@ FROM gcf_points WHERE function_name IS NOT NULL AND region IS NOT NULL"""
 
 
 def _reports(where: str = "true") -> str:
-    return f"SELECT DISTINCT cluster_name, function_name, ts, {', '.join(LOG_VALUES)} FROM ({LOG_REPORTS}) WHERE {where}"
+    return f"SELECT DISTINCT * EXCLUDE (response_id, record_pos, poll_id, polled_at) FROM ({LOG_REPORTS}) WHERE {where}"
 
 
 def log_minutes(where: str) -> str:
@@ -51,7 +53,9 @@ WITH minutes AS (
     SELECT cluster_name, metric, function_name, date_trunc('minute', ts) AS ts, {_STATISTIC} AS value
     FROM ({_OBSERVATIONS}) GROUP BY 1, 2, 3, 4
 ),
-overall AS (SELECT cluster_name, metric, function_name, {_STATISTIC} AS range_value FROM ({_OBSERVATIONS}) GROUP BY 1, 2, 3)
+overall AS (
+    SELECT cluster_name, metric, function_name, {_STATISTIC} AS range_value FROM ({_OBSERVATIONS}) GROUP BY 1, 2, 3
+)
 SELECT *,
        dense_rank() OVER (PARTITION BY cluster_name, metric ORDER BY round(range_value, 6) DESC, function_name)
            AS function_rank,
@@ -103,3 +107,10 @@ kept AS (
 )
 SELECT * EXCLUDE (raw_name) FROM kept
 QUALIFY raw_name = max(raw_name) OVER (PARTITION BY cluster_name, function_name, region, ts)"""
+
+_GREATEST_REGION = f"""
+FROM ({BACKFILL_GCF_USAGE}) QUALIFY region = max(region) OVER (PARTITION BY cluster_name, function_name, ts)"""
+
+BACKFILL_ALL_CLUSTERS = functions_table(
+    BACKFILL_OPENFAAS_USAGE, BACKFILL_OPENWHISK_USAGE, BACKFILL_LAMBDA_USAGE, _GREATEST_REGION
+)

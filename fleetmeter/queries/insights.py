@@ -10,9 +10,9 @@ from fleetmeter.models.power import train_power_model
 from fleetmeter.models.workloads import train_workload_classes
 from fleetmeter.operators.selection import time_extent
 from fleetmeter.plans import reports
-from fleetmeter.queries.stored import function_points, system_points
 from fleetmeter.session import scratch_folder
 from fleetmeter.sources.tables import read_table
+from fleetmeter.sources.writes import function_points, system_points
 
 
 def per_invocation_fill(spark: SparkSession, data_dir: str) -> DataFrame:

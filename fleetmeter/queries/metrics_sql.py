@@ -43,7 +43,8 @@ def _action(metric: str) -> str:
 
 
 def _per_name(vector: str, name: str, value: str = "avg(value)") -> str:
-    return f"SELECT cluster_name, raw_name, ts, {value} AS value FROM (SELECT *, {name} AS raw_name FROM ({vector})) GROUP BY ALL"
+    owned = f"SELECT *, {name} AS raw_name FROM ({vector})"
+    return f"SELECT cluster_name, raw_name, ts, {value} AS value FROM ({owned}) GROUP BY ALL"
 
 
 def _per_pod(vector: str) -> str:
@@ -135,7 +136,7 @@ _OPENFAAS_FIELDS = {
     "success_invocations": _gateway_calls(200),
     "error_500_invocations": _gateway_calls(500),
     "error_502_invocations": _gateway_calls(502),
-    "pods_power_usage_sum": f"SELECT cluster_name, raw_name, ts, pods_power_usage_sum AS value FROM ({FUNCTION_ENERGY})",
+    "pods_power_usage_sum": f"SELECT * EXCLUDE (nodes) RENAME (pods_power_usage_sum AS value) FROM ({FUNCTION_ENERGY})",
 }
 _OPENWHISK_FIELDS = {
     **_POD_FIELDS,
@@ -240,7 +241,8 @@ def system_usage(scope: str) -> str:
     shared = [field for field in fields if field != "total_avg_mem_per_node"]
     return f"""
     WITH cells AS (
-        SELECT *, count(DISTINCT field) OVER (PARTITION BY {scope}) AS collected FROM ({cells}) WHERE {SELF_HOSTED_CLUSTER}
+        SELECT *, count(DISTINCT field) OVER (PARTITION BY {scope}) AS collected
+        FROM ({cells}) WHERE {SELF_HOSTED_CLUSTER}
     ),
     kept AS (
         SELECT cluster_name, ts, {each("max(value) FILTER (field = '@') AS @", shared)}

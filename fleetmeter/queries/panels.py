@@ -6,9 +6,9 @@ from fleetmeter.functions.times import MINUTE, TimeRange
 from fleetmeter.operators.selection import time_extent
 from fleetmeter.plans import dashboard
 from fleetmeter.plans.dashboard import DEFAULT_RANGE_SECONDS, View
-from fleetmeter.queries.stored import function_points, system_points
 from fleetmeter.schemas import FUNCTIONS
 from fleetmeter.sources.tables import read_table
+from fleetmeter.sources.writes import function_points, system_points
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

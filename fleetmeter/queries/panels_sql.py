@@ -25,7 +25,7 @@ def _filled(points: str, tags: str, fields: list[str], seconds: int, table: str,
 
 
 def _by_field(fields: list[str]) -> str:
-    return f"SELECT cluster_name, ts, field, value FROM ({SYSTEM_POINTS}) UNPIVOT (value FOR field IN ({', '.join(fields)}))"
+    return f"FROM ({SYSTEM_POINTS}) UNPIVOT (value FOR field IN ({', '.join(fields)}))"
 
 
 def _function_field(field: str) -> str:
@@ -60,8 +60,8 @@ FUNCTION_CPU_PANEL = _filled(_function_field("pods_cpu_sum"), "cluster_name", ["
 RESOURCE_PANELS = _filled(SYSTEM_POINTS, "cluster_name", _RESOURCES, 300, "system_writes")
 
 CPU_MODE_PANEL = f"""
-SELECT cluster_name, upper(field[9]) || field[10:] AS mode, bucket, 'CPU-' || mode || '-' || cluster_name AS series_name,
-       value
+SELECT cluster_name, upper(field[9]) || field[10:] AS mode, bucket,
+       'CPU-' || mode || '-' || cluster_name AS series_name, value
 FROM ({_filled(_by_field(_MODES), "cluster_name, field", ["value"], 300, "system_writes")})"""
 
 

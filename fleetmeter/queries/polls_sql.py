@@ -19,6 +19,7 @@ from fleetmeter.queries.shared_sql import (
     OPENWHISK_CLUSTER,
     SELF_HOSTED_CLUSTER,
     each,
+    functions_table,
     key_of,
     number,
 )
@@ -245,22 +246,22 @@ kept AS (
 ),
 winners AS (
     FROM kept
-    QUALIFY row_number() OVER (PARTITION BY cluster_name, poll_id, name, ts ORDER BY region DESC, function_name DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY cluster_name, poll_id, name, ts
+                               ORDER BY region DESC, function_name DESC) = 1
 )
 SELECT cluster_name, name AS function_name, ts, {each(_LATEST, ["region"])}, 'function_usage' AS measurement_category,
        {each(_LATEST, PLATFORM_FIELDS[GCF])}
 FROM winners GROUP BY ALL"""
 
-_PLATFORM_TABLES = (OPENFAAS_FUNCTION_USAGE, OPENWHISK_FUNCTION_USAGE, LAMBDA_FUNCTION_USAGE, GCF_FUNCTION_USAGE)
-
-POLLED_FUNCTION_USAGE = f"""
-SELECT {", ".join(FUNCTIONS.types)}
-FROM ({" UNION ALL BY NAME ".join(f"FROM ({table})" for table in _PLATFORM_TABLES)})"""
+POLLED_FUNCTION_USAGE = functions_table(
+    OPENFAAS_FUNCTION_USAGE, OPENWHISK_FUNCTION_USAGE, LAMBDA_FUNCTION_USAGE, GCF_FUNCTION_USAGE
+)
 
 COLLECT_ALL_CLUSTERS = f"""
 SELECT cluster_name, function_name, ts, {each("coalesce(new.@, old.@) AS @", [*FUNCTIONS.texts, *FUNCTIONS.fields])}
 FROM ({FUNCTION_POINTS}) AS old FULL JOIN ({POLLED_FUNCTION_USAGE}) AS new USING (cluster_name, function_name, ts)"""
 
+_CLASSES = ("failed", "malformed", "empty_results", "usable")
 _CLASSIFIED = " UNION ALL ".join(
     f"""SELECT '{source}' AS source, cluster_name, poll_id, response_id, polled_at,
                CASE WHEN status IS DISTINCT FROM 200 THEN 'failed'
@@ -273,7 +274,7 @@ _CLASSIFIED = " UNION ALL ".join(
 POLL_HEALTH = f"""
 SELECT source, cluster_name, count(DISTINCT poll_id) AS polls, count(DISTINCT response_id) AS responses,
        count(*) - count(DISTINCT response_id) AS repeats,
-       {each("count(DISTINCT response_id) FILTER (class = '@') AS @", ["failed", "malformed", "empty_results", "usable"])},
+       {each("count(DISTINCT response_id) FILTER (class = '@') AS @", _CLASSES)},
        max(polled_at) FILTER (class = 'usable') AS last_usable_at
 FROM ({_CLASSIFIED}) GROUP BY ALL"""
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetmeter.functions.labels import label_differs, label_equals, label_matches, series_key
 from fleetmeter.functions.naming import IS_COUNTER, IS_POD_METRIC
 from fleetmeter.functions.numbers import finite
+from fleetmeter.functions.sql import assign
 from fleetmeter.functions.times import TimeRange
 from fleetmeter.jobs import ingest
 from fleetmeter.operators import range_functions, selection, vectors
@@ -36,7 +37,7 @@ def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     span = TimeRange.trailing(selection.time_extent(samples).end, POLL_WINDOW_SECONDS)
     selected = selection.select_series(samples, "container_fs_writes_bytes_total", matchers, span)
-    return selected.selectExpr("cluster_name", "metric", f"{series_key()} AS series_key", "ts", f"{finite('value')} AS value")
+    return assign(selected, series_key=series_key(), value=finite("value")).select(*_SERIES_STEP, "value")
 
 
 def sample_at_steps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ _SERIES = "cluster_name, metric, series_key"
 
 def _samples(where: str) -> str:
     return f"""
-    SELECT cluster_name, metric, {key_of()} AS series_key, epoch_us(ts) AS t, any_value(labels) AS labels, max(value) AS v
+    SELECT cluster_name, metric, {key_of()} AS series_key, epoch_us(ts) AS t,
+           any_value(labels) AS labels, max(value) AS v
     FROM metric_samples WHERE isfinite(value) AND {where} GROUP BY ALL"""
 
 
@@ -24,7 +25,8 @@ def readings(where: str, every: int = 60) -> str:
     return f"""
     SELECT {_SERIES}, make_timestamptz(step) AS ts, any_value(labels) AS labels,
            make_timestamptz(max(t)) AS sample_ts, arg_max(v, t) AS value
-    FROM (SELECT *, unnest(range({_ceiling("t", every)}, t + 300000000, {every}000000)) AS step FROM ({_samples(where)}))
+    FROM (SELECT *, unnest(range({_ceiling("t", every)}, t + 300000000, {every}000000)) AS step
+          FROM ({_samples(where)}))
     GROUP BY ALL"""
 
 
@@ -84,7 +86,8 @@ def quantiles(where: str) -> str:
     histogram = f"PARTITION BY {_SERIES}, ts"
     return f"""
     WITH buckets AS (
-        SELECT cluster_name, metric, {key_of("list_filter(map_entries(labels), lambda p: p.key != 'le')")} AS series_key, ts,
+        SELECT cluster_name, metric, ts,
+               {key_of("list_filter(map_entries(labels), lambda p: p.key != 'le')")} AS series_key,
                CASE labels['le'] WHEN '+Inf' THEN 'inf'::DOUBLE ELSE {number("labels['le']")} END AS le,
                any_value(labels) AS labels, sum(value / 60) AS rate
         FROM ({increases(where)}) GROUP BY ALL

@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable
 
+from fleetmeter.schemas import FUNCTIONS
+
 
 def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
     """The template once per name, with ``@`` standing for the name."""
@@ -29,6 +31,12 @@ def clusters(condition: str) -> str:
     return f"cluster_name IN (SELECT cluster_name FROM cluster_configs WHERE {condition})"
 
 
+def functions_table(*platform_tables: str) -> str:
+    """The rows of several platforms in the columns of the functions table."""
+    stacked = " UNION ALL BY NAME ".join(f"FROM ({table})" for table in platform_tables)
+    return f"SELECT {', '.join(FUNCTIONS.types)} FROM ({stacked})"
+
+
 def on_time(query: str, table: str) -> str:
     """The query over only those rows of a table that arrived within five minutes."""
     kept = f"(SELECT * FROM {table} WHERE received_at <= ts + INTERVAL 300 SECOND)"

@@ -3,21 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.jobs import maintain
-from fleetmeter.operators.merge import upsert_points
 from fleetmeter.schemas import FUNCTIONS, INFRASTRUCTURE, UsageLayout
 from fleetmeter.session import scratch_folder
 from fleetmeter.sinks.usage_table import UsageTable
 from fleetmeter.sources.tables import read_table
-
-
-def function_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points of the functions table, merged from the write log in ``data_dir``."""
-    return upsert_points(read_table(spark, data_dir, "function_writes"), FUNCTIONS)
-
-
-def system_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points of the infrastructure table, merged from the write log in ``data_dir``."""
-    return upsert_points(read_table(spark, data_dir, "system_writes"), INFRASTRUCTURE)
+from fleetmeter.sources.writes import function_points, system_points
 
 
 def store_function_writes(spark: SparkSession, data_dir: str) -> DataFrame:

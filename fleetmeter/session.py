@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     # Responses and sample blocks compress so well that a small shuffle can hide a lot of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "512k",
+    # One batch of the collection loop generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -5,8 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from fleetmeter.functions.labels import double_quoted
-from fleetmeter.functions.numbers import finite
-from fleetmeter.functions.sql import literal
+from fleetmeter.functions.sql import computed_once, literal
 from fleetmeter.schemas import UsageLayout
 from fleetmeter.sinks.tables import replacing_partitions
 
@@ -20,21 +19,22 @@ def field_key(column: str) -> str:
 
 
 def encode_lines(points: DataFrame, layout: UsageLayout) -> DataFrame:
-    """One ``line`` per point with any field, beside its parts ``line_head``, ``field_keys`` and ``epoch_ms``."""
+    """One ``line`` per merged point with any field, beside its parts ``line_head``, ``field_keys`` and ``epoch_ms``."""
     tags = (f"concat('{tag}=', {_tag_value(tag)})" for tag in layout.tags)
     values = {field_key(text): _on_one_line(double_quoted(text)) for text in layout.texts}
-    values.update({field_key(field): finite(field) for field in layout.fields})
+    values.update({field_key(field): field for field in layout.fields})
     keys = sorted(values)
-    parts = points.selectExpr(
-        f"{_comma_joined([literal(layout.measurement), *tags])} AS line_head",
+    pairs = ", ".join(f"concat('{key}=', string({values[key]}))" for key in keys)
+    head = f"concat_ws(',', {literal(layout.measurement)}, {', '.join(tags)})"
+    parts = computed_once(points, line_head=head, pairs=f"array_compact(array({pairs}))")
+    return parts.where("size(pairs) > 0").selectExpr(
+        "line_head",
         "ts",
         f"{literal(layout.measurement)} AS measurement",
         "unix_millis(ts) AS epoch_ms",
-        f"{_comma_joined(f'IF({values[key]} IS NULL, NULL, {literal(key)})' for key in keys)} AS field_keys",
-        f"{_comma_joined(f'concat({literal(key + '=')}, string({values[key]}))' for key in keys)} AS field_set",
+        "concat_ws(',', transform(pairs, pair -> substring_index(pair, '=', 1))) AS field_keys",
+        "concat_ws(' ', line_head, concat_ws(',', pairs), string(unix_millis(ts))) AS line",
     )
-    line = "concat_ws(' ', line_head, field_set, string(epoch_ms)) AS line"
-    return parts.where("field_keys != ''").selectExpr("* EXCEPT (field_set)", line)
 
 
 def write_lines(lines: DataFrame, folder: str, measurements: Iterable[str]) -> None:
@@ -49,10 +49,6 @@ def write_lines(lines: DataFrame, folder: str, measurements: Iterable[str]) -> N
     replacing_partitions(lines.select("measurement", "line").union(comments), "measurement").text(folder)
 
 
-def _comma_joined(parts: Iterable[str]) -> str:
-    return f"concat_ws(',', {', '.join(parts)})"
-
-
 def _on_one_line(text: str) -> str:
     return rf"replace({text}, '\n', '\\n')"
 

@@ -46,20 +46,23 @@ class UsageTable:
         """Add rows that carry their own ``write_seq``. They may lack any column but that and the key."""
         self._log.append(assign(self._conformed(writes), revision=f"{revision}L"))
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Add rows as one write that is later than everything stored: their non-null values win."""
-        self.append(assign(rows, write_seq=f"{self.next_write_seq()}L"))
+    def upsert(self, rows: DataFrame, span: TimeRange = ALL_TIME) -> None:
+        """Add rows as one write that is later than everything stored: their non-null values win.
+
+        If all rows lie in ``span``, saying so spares a look at the rest of the table.
+        """
+        self.append(assign(rows, write_seq=f"{self.next_write_seq(span)}L"))
 
     def restate(self, writes: DataFrame, revision: int) -> None:
         """Void all rows of the listed writes (``cluster_name``, ``write_seq``) from before ``revision``."""
         listed = writes.selectExpr("cluster_name", "write_seq", f"{revision}L").toDF(*_RESTATEMENT_TYPES)
         listed.hint("rebalance").write.mode("append").parquet(self._restatements)
 
-    def next_write_seq(self) -> int:
-        """A ``write_seq`` above all stored ones."""
+    def next_write_seq(self, span: TimeRange = ALL_TIME) -> int:
+        """A ``write_seq`` above that of every stored row in the time range."""
         if not Folder(self.spark, self.path).exists():
             return 0
-        return self._log.read().selectExpr("coalesce(max(write_seq) + 1, 0L)").first()[0]
+        return self._log.read(span).selectExpr("coalesce(max(write_seq) + 1, 0L)").first()[0]
 
     def compact_into(self, target: "UsageTable", span: TimeRange = ALL_TIME) -> None:
         """Copy only the values that still count into another table, which then reads the same with fewer rows."""

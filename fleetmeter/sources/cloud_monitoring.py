@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from fleetmeter.functions.numbers import parse_number
+from fleetmeter.functions.sql import computed_once
 from fleetmeter.functions.times import bucket_start, parse_instant
 from fleetmeter.sources.responses import documents, without_repeats
 
@@ -30,7 +31,7 @@ def scan_gcf_series(responses: DataFrame) -> DataFrame:
         "series.points",
     )
     points = labelled.selectExpr("* EXCEPT (points)", "posexplode(points) AS (point_pos, point)")
-    timed = points.selectExpr("*", f"explode(array({parse_instant('point.`interval`.start_time')})) AS started")
+    timed = computed_once(points, started=parse_instant("point.`interval`.start_time"))
     return timed.where("started IS NOT NULL").selectExpr(
         "* EXCEPT (point, started)",
         f"{bucket_start('started', 1)} AS ts",

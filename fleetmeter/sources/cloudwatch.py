@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from fleetmeter.functions.numbers import parse_number
+from fleetmeter.functions.sql import computed_once
 from fleetmeter.functions.times import parse_instant
 from fleetmeter.sources.responses import documents, without_repeats
 
@@ -33,13 +34,19 @@ def scan_lambda_metrics(responses: DataFrame) -> DataFrame:
         "field",
         "posexplode(document.MetricDataResults) AS (series_pos, series)",
     )
-    points = series.where("series.Label IS NOT NULL").selectExpr(
+    paired = "arrays_zip(series.Timestamps, coalesce(series.Values, array()))"
+    texts = series.selectExpr(
         "* EXCEPT (series)",
-        "substring_index(series.Label, ' ', -1) AS function_name",
-        "posexplode(zip_with(series.Timestamps, coalesce(series.Values, array()), (time, number) -> "
-        f"named_struct('ts', {parse_instant('time')}, 'value', {parse_number('number')}))) AS (point_pos, point)",
+        "series.Label AS label",
+        f"posexplode(CAST({paired} AS array<struct<time: string, number: string>>)) AS (point_pos, text)",
     )
-    return points.selectExpr("* EXCEPT (point)", "point.*").where("ts IS NOT NULL")
+    points = computed_once(
+        texts,
+        function_name="substring_index(label, ' ', -1)",
+        ts=parse_instant("text.time"),
+        value=parse_number("text.number"),
+    )
+    return points.where("function_name IS NOT NULL AND ts IS NOT NULL").drop("label", "text")
 
 
 def scan_lambda_logs(responses: DataFrame) -> DataFrame:
@@ -67,9 +74,7 @@ def log_reports(responses: DataFrame) -> DataFrame:
         f"reverse(transform(pairs.field, name -> CASE {target} END)) AS targets",
         "reverse(pairs.value) AS texts",
     )
-    values = []
-    for column in REPORT_FIELDS:
-        parse = parse_number if column in REPORT_VALUES else parse_instant
-        values += [f"'{column}'", parse(f"get(texts, int(array_position(targets, '{column}')) - 1)")]
-    reports = newest_first.selectExpr("* EXCEPT (targets, texts)", f"inline(array(named_struct({', '.join(values)})))")
-    return reports.where("ts IS NOT NULL AND billed_duration != 0")
+    texts = {column: f"get(texts, int(array_position(targets, '{column}')) - 1)" for column in REPORT_FIELDS}
+    numbers = {column: parse_number(texts[column]) for column in REPORT_VALUES}
+    reports = computed_once(newest_first, ts=parse_instant(texts["ts"]), **numbers)
+    return reports.where("ts IS NOT NULL AND billed_duration != 0").drop("targets", "texts")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from fleetmeter.functions.labels import series_key
 from fleetmeter.functions.numbers import parse_number
-from fleetmeter.functions.sql import assign
+from fleetmeter.functions.sql import assign, computed_once
 from fleetmeter.functions.times import parse_epoch_seconds
 from fleetmeter.sources.responses import documents, without_repeats
 
@@ -24,8 +24,8 @@ def range_series(responses: DataFrame, **per_response: str) -> DataFrame:
 def series_points(series: DataFrame) -> DataFrame:
     """Unfold ``pairs`` into ``point_pos``, ``ts`` and ``value``. A point needs a time but may lack a value."""
     pairs = series.selectExpr("* EXCEPT (pairs)", "posexplode(pairs) AS (point_pos, pair)")
-    point = f"named_struct('ts', {parse_epoch_seconds('get(pair, 0)')}, 'value', {parse_number('get(pair, 1)')})"
-    return pairs.selectExpr("* EXCEPT (pair)", f"inline(array({point}))").where("ts IS NOT NULL")
+    points = computed_once(pairs, ts=parse_epoch_seconds("get(pair, 0)"), value=parse_number("get(pair, 1)"))
+    return points.where("ts IS NOT NULL").drop("pair")
 
 
 def scan_range_payloads(responses: DataFrame) -> DataFrame:

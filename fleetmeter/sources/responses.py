@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from fleetmeter.functions.sql import assign, literal, switch
+from fleetmeter.functions.sql import assign, computed_once, literal, switch
 
 POLL = ("cluster_name", "poll_id")
 
@@ -74,11 +74,9 @@ def with_document(responses: DataFrame, schema: str) -> DataFrame:
     """
     framed = """concat('{"documents":[', body, '],"whole":true}')"""
     frame_schema = f"documents array<{schema}>, whole boolean, corrupt string"
-    # Catalyst copies a projection into later filters, but never a generator, so the body is parsed once.
-    parsed = responses.selectExpr("*", f"inline(array(from_json({framed}, '{frame_schema}', {_STRICT_JSON})))")
-    return parsed.selectExpr(
-        *responses.columns, "IF(whole AND corrupt IS NULL AND size(documents) = 1, get(documents, 0), NULL) AS document"
-    )
+    parsed = computed_once(responses, frame=f"from_json({framed}, '{frame_schema}', {_STRICT_JSON})")
+    valid = "frame.whole AND frame.corrupt IS NULL AND size(frame.documents) = 1"
+    return parsed.selectExpr("* EXCEPT (frame)", f"IF({valid}, get(frame.documents, 0), NULL) AS document")
 
 
 def without_repeats(responses: DataFrame) -> DataFrame:

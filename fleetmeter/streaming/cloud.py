@@ -64,7 +64,8 @@ def start_lambda_log_join(
     """Write each finished period of an AWS function that has both metrics and log means.
 
     Both streams share one watermark, that of the slower, so the two sides of a period close in the same batch
-    and are joined there. Unusable responses pass straight through to the quarantine.
+    and are joined there. After a restart it moves on once each side has had a row or the clock is advanced.
+    Unusable responses pass straight through to the quarantine.
     """
     reports = distinct_until_closed(log_reports(log_responses), aws.REPORT, period, options, arrival="polled_at")
     sides = {
@@ -77,7 +78,9 @@ def start_lambda_log_join(
         part = {name: batch.where(f"side = '{name}'") for name in sides}
         metrics = aws.period_statistics(part["observation"], period)
         joined = metrics.join(aws.resample_mean(part["report"], period=period), list(aws.FUNCTION_PERIOD))
-        run_together(batch.sparkSession, lambda: table.write(joined, batch_id), lambda: quarantine.add(part["rejected"]))
+        run_together(
+            batch.sparkSession, lambda: table.write(joined, batch_id), lambda: quarantine.add(part["rejected"])
+        )
 
     stacked = union_platforms(assign(rows, side=f"'{name}'") for name, rows in sides.items())
     return for_each_closed_batch(stacked, options, store)

@@ -11,8 +11,16 @@ from fleetmeter.functions.naming import SELF_HOSTED
 from fleetmeter.functions.sql import assign, named
 from fleetmeter.functions.times import MINUTE, bucket_start, micros, seconds_between
 from fleetmeter.jobs.ingest import RAW_SAMPLE_TYPES
-from fleetmeter.operators.grid import GATHER_SAMPLES, MINUTES, Grid, assign_blocks, block_keys, open_blocks
-from fleetmeter.plans.measures import measure_blocks, recipe_samples
+from fleetmeter.operators.grid import (
+    GATHER_SAMPLES,
+    MINUTES,
+    ONE_SAMPLE_PER_TIME,
+    Grid,
+    assign_blocks,
+    block_keys,
+    with_labels,
+)
+from fleetmeter.plans.measures import measure_blocks, wanted_samples
 from fleetmeter.plans.recipes import FUNCTION_RECIPES, SYSTEM_RECIPES, Recipe
 from fleetmeter.plans.scraped import system_usage
 from fleetmeter.plans.usage import EACH_STEP, self_hosted_usage
@@ -67,9 +75,10 @@ def start_deduplication(samples: DataFrame, table: DatedTable, options: StreamOp
     """Write each sample exactly once, with the greatest finite value among its on-time deliveries."""
     on_time = samples.where(is_on_time(options)).select(*RAW_SAMPLE_TYPES)
     minutes = assign_blocks(on_time, Grid(steps_per_block=1), micros(MINUTE))
-    closed = assign(open_blocks(_closed_blocks(minutes, options)), series_key=series_key())
-    unique = assign(closed.selectExpr("*", "inline(samples)"), ts="timestamp_micros(t)", value="v")
-    return launch(table.dated(unique).writeStream.partitionBy("date").format("parquet").option("path", table.path), options)
+    closed = assign(with_labels(_closed_blocks(minutes, options)), series_key=series_key())
+    unique = assign(closed.selectExpr("*", f"inline({ONE_SAMPLE_PER_TIME})"), ts="timestamp_micros(t)", value="v")
+    writer = table.dated(unique).writeStream.format("parquet").partitionBy("date").option("path", table.path)
+    return launch(writer, options)
 
 
 class LatenessLedger:
@@ -114,7 +123,7 @@ def _start_usage(
     grid: Grid,
 ) -> StreamingQuery:
     grid = replace(grid, steps_per_block=1)
-    assigned = recipe_samples(samples.where(is_on_time(options)), recipes, grid, carry=["received_at"])
+    assigned = wanted_samples(samples.where(is_on_time(options)), recipes, grid, carry=["received_at"])
     write_seq = table.next_write_seq()
 
     def store(blocks: DataFrame, _batch_id: int) -> None:

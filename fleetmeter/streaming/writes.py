@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetmeter.functions.numbers import is_finite
-from fleetmeter.functions.sql import assign, named
+from fleetmeter.functions.sql import assign
 from fleetmeter.functions.times import MINUTE, bucket_start
+from fleetmeter.operators.joins import with_group_totals
 from fleetmeter.operators.merge import keep_greatest
 from fleetmeter.plans.dashboard import CPU_RED_LINE, GAUGE_FIELD, View, cpu_gauge
 from fleetmeter.schemas import INFRASTRUCTURE
@@ -56,8 +57,7 @@ def start_cpu_gauge(
     def refresh(batch: DataFrame, batch_id: int) -> None:
         candidates = batch.select(*_POINT_TYPES).union(board.points.latest(before=batch_id))
         bucketed = assign(candidates, bucket=bucket_start("ts", bucket_seconds))
-        newest = bucketed.groupBy("cluster_name").agg(*named(bucket="max(bucket)"))
-        current = bucketed.join(newest, ["cluster_name", "bucket"], "left_semi")
+        current = with_group_totals(bucketed, ["cluster_name"], ["ts"], newest="max(bucket)").where("bucket = newest")
         board.points.write(keep_greatest(current, INFRASTRUCTURE.key, ["write_seq", "node", GAUGE_FIELD]), batch_id)
         gauges = cpu_gauge(board.points.latest(), View(bucket_seconds=bucket_seconds), threshold)
         board.gauges.write(gauges, batch_id)
