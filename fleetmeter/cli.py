@@ -6,24 +6,28 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from fleetmeter.functions.naming import SELF_HOSTED
 from fleetmeter.functions.times import HOUR, MINUTE, TimeRange
 from fleetmeter.jobs import maintain
 from fleetmeter.jobs.backfill import backfill_all_clusters
 from fleetmeter.jobs.collect import collect_all_clusters
 from fleetmeter.jobs.ingest import SampleStore, ingest_samples
+from fleetmeter.models.anomalies import train_anomaly_profiles
+from fleetmeter.models.forecast import train_forecast
+from fleetmeter.models.power import train_power_model
+from fleetmeter.models.workloads import train_workload_classes
 from fleetmeter.operators.selection import time_extent
-from fleetmeter.plans.dashboard import DEFAULT_RANGE_SECONDS, View, refresh
+from fleetmeter.plans import reports
+from fleetmeter.plans.dashboard import DEFAULT_RANGE_SECONDS, View, memory_episodes, refresh
 from fleetmeter.queries.catalog import QUERIES
 from fleetmeter.session import build_session
 from fleetmeter.sinks.warehouse import Warehouse
 from fleetmeter.sources.responses import POLL_PERIOD_SECONDS
-from fleetmeter.sources.tables import read_table, stream_table
-from fleetmeter.streaming.collection import start_collection
+from fleetmeter.sources.tables import Landing, read_table
+from fleetmeter.streaming.clock import advance_clock
+from fleetmeter.streaming.feeds import FEEDS
+from fleetmeter.streaming.replay import replay
 from fleetmeter.streaming.runtime import StreamOptions, request_stop, run_until_stopped
-from fleetmeter.streaming.samples import start_function_usage, start_system_usage
 
 
 def collect(spark: SparkSession, args: Namespace) -> None:
@@ -32,19 +36,10 @@ def collect(spark: SparkSession, args: Namespace) -> None:
 
 
 def start(spark: SparkSession, args: Namespace) -> None:
-    """Keep the usage tables current as files land, until told to stop."""
-    warehouse = Warehouse.under(spark, args.warehouse)
-    options = StreamOptions(args.checkpoint, None if args.once else args.period)
-
-    def launch() -> StreamingQuery:
-        if args.feed == "polls":
-            return start_collection(spark, args.input, warehouse, options)
-        inputs = stream_table(spark, args.input, "metric_samples"), read_table(spark, args.input, "cluster_configs")
-        if args.feed == "nodes":
-            return start_system_usage(*inputs, warehouse.infrastructure, options)
-        return start_function_usage(*inputs, args.feed.upper(), warehouse.functions, options)
-
-    run_until_stopped(spark, args.checkpoint, launch)
+    """Run a stream as files land, until told to stop. The default one keeps the usage tables current from polls."""
+    feed, options = FEEDS[args.feed], StreamOptions(args.checkpoint, None if args.once else args.period)
+    output = feed.output(spark, args.warehouse)
+    run_until_stopped(spark, args.checkpoint, lambda: feed.start(Landing(spark, args.input), output, options))
 
 
 def stop(spark: SparkSession, args: Namespace) -> None:
@@ -52,6 +47,16 @@ def stop(spark: SparkSession, args: Namespace) -> None:
     request_stop(spark, args.checkpoint)
 
 
+def heartbeat(spark: SparkSession, args: Namespace) -> None:
+    """Let a stream whose input has gone quiet finish the minutes that it is holding open."""
+    advance_clock(spark, StreamOptions(args.checkpoint), args.until)
+
+
+def rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Replay stored tables through a stream into a new warehouse folder."""
+    replay(spark, args.input, FEEDS[args.feed], args.warehouse)
+
+
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Compute the usage tables for a time range from raw telemetry."""
     backfill_all_clusters(spark, args.input, Warehouse.under(spark, args.warehouse), _span(args))
@@ -99,27 +104,54 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
     _deliver(refresh(table.read(span), view), args)
 
 
+def report(spark: SparkSession, args: Namespace) -> None:
+    """Compute a report from the usage tables."""
+    compute, *tables = _REPORTS[args.report]
+    _deliver(compute(*_points(spark, args, tables)), args)
+
+
+def train(spark: SparkSession, args: Namespace) -> None:
+    """Fit a model on the usage tables, save it and apply it to their points."""
+    fit, *tables = _MODELS[args.model]
+    _deliver(fit(*_points(spark, args, tables), args.output), args)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made queries."""
     _deliver(QUERIES[args.name](spark, args.input), args)
 
 
+# Each report and model, with the warehouse tables it reads.
+_REPORTS = {
+    "error-rates": (reports.error_rates, "functions"),
+    "cpu-sizing": (reports.cpu_rightsizing, "functions"),
+    "energy": (reports.energy_per_invocation, "functions"),
+    "cold-starts": (reports.cold_start_impact, "functions"),
+    "latency-under-load": (reports.latency_under_load, "functions", "infrastructure"),
+    "power-lines": (reports.power_lines, "infrastructure"),
+    "memory-episodes": (memory_episodes, "infrastructure"),
+}
+_MODELS = {
+    "workloads": (train_workload_classes, "functions"),
+    "power": (train_power_model, "infrastructure"),
+    "forecast": (train_forecast, "functions"),
+    "anomalies": (train_anomaly_profiles, "functions", "infrastructure"),
+}
 _ARGUMENTS = {
+    "report": {"choices": list(_REPORTS)},
+    "model": {"choices": list(_MODELS)},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "--input": {"required": True, "help": "folder of the input tables"},
     "--warehouse": {"required": True, "help": "folder of the usage tables and the quarantine"},
     "--output": {"required": True, "help": "folder to write to"},
     "--save": {"help": "new folder for the whole result as Parquet; without it the first rows are printed"},
     "--checkpoint": {"required": True, "help": "the stream's own folder on shared storage"},
-    "--feed": {
-        "choices": ["polls", *map(str.lower, SELF_HOSTED), "nodes"],
-        "default": "polls",
-        "help": "poll responses of all platforms, or the raw samples of one platform's functions or of all nodes",
-    },
+    "--feed": {"choices": list(FEEDS), "default": "polls", "help": "which stream to run"},
     "--period": {"type": float, "default": POLL_PERIOD_SECONDS, "help": "seconds between batches"},
     "--once": {"action": "store_true", "help": "handle what has landed, then end"},
     "--start": {"type": datetime.fromisoformat, "help": "first time included, ISO 8601; UTC unless it names a zone"},
     "--end": {"type": datetime.fromisoformat, "help": "last time included"},
+    "--until": {"type": datetime.fromisoformat, "required": True, "help": "time up to which all input has been read"},
     "--first-day": {"type": date.fromisoformat, "help": "first UTC date to rebuild"},
     "--last-day": {"type": date.fromisoformat, "help": "last UTC date to rebuild"},
     "--bucket": {"type": float, "default": MINUTE, "help": "bucket width in seconds"},
@@ -129,6 +161,8 @@ _COMMANDS = {
     collect: ("--input", "--warehouse", "--start", "--end"),
     start: ("--input", "--warehouse", "--checkpoint", "--feed", "--period", "--once"),
     stop: ("--checkpoint",),
+    heartbeat: ("--checkpoint", "--until"),
+    rebuild: ("--input", "--warehouse", "--feed"),
     backfill: ("--input", "--warehouse", "--start", "--end"),
     load: ("--input", "--warehouse"),
     ingest: ("--input", "--output", "--first-day", "--last-day"),
@@ -136,6 +170,8 @@ _COMMANDS = {
     rollup: ("--warehouse", "--output", "--start", "--end"),
     export: ("--warehouse", "--output", "--start", "--end"),
     dashboard: ("--warehouse", "--start", "--end", "--bucket", "--cluster", "--save"),
+    report: ("report", "--warehouse", "--start", "--end", "--save"),
+    train: ("model", "--warehouse", "--output", "--start", "--end", "--save"),
     query: ("name", "--input", "--save"),
 }
 
@@ -165,6 +201,11 @@ def _span(args: Namespace) -> TimeRange:
     return TimeRange(args.start, args.end)
 
 
+def _points(spark: SparkSession, args: Namespace, tables: Sequence[str]) -> list[DataFrame]:
+    warehouse = Warehouse.under(spark, args.warehouse)
+    return [getattr(warehouse, table).read(_span(args)) for table in tables]
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)

@@ -32,7 +32,8 @@ _JUDGED = tuple(signal for signal in SIGNALS if signal != "cluster_load")
 _FUNCTION = ["cluster_name", "function_name"]
 _FEWEST_POINTS = 20
 # A signal that never moved may still wobble by about this many logarithmic units without being a surprise.
-_LEAST_SPREAD = 0.05
+# Errors get more room, as one stray failure is no incident.
+_LEAST_SPREADS = {**dict.fromkeys(SIGNALS, 0.05), "errors": 0.3}
 # However well the other signals predict one, this share of its variance is taken as its own.
 _LEAST_OWN_VARIANCE = 0.02
 
@@ -51,7 +52,7 @@ def fit_profiles(points: DataFrame) -> DataFrame:
     moments = {}
     for signal in SIGNALS:
         moments[f"mean_{signal}"] = f"IF(count({signal}) >= {_FEWEST_POINTS}, avg({signal}), NULL)"
-        moments[f"spread_{signal}"] = f"hypot(stddev_pop({signal}), {_LEAST_SPREAD})"
+        moments[f"spread_{signal}"] = f"hypot(stddev_pop({signal}), {_LEAST_SPREADS[signal]})"
     for a, b in combinations(SIGNALS, 2):
         moments[f"{b}_on_{a}"] = f"covar_pop({a}, {b}) * count({a} + {b}) / (count({a} + {b}) + {len(SIGNALS)})"
     profiles = points.groupBy(*_FUNCTION).agg(*named(**moments))

@@ -7,7 +7,7 @@ forecast from its second point on.
 
 import logging
 from dataclasses import asdict
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,7 @@ from fleetmeter.functions.times import HOUR, MINUTE, micros, seconds_between, to
 from fleetmeter.models.linear import LinearModel, fit_linear
 from fleetmeter.models.store import load_parameters, save_parameters
 from fleetmeter.operators.ordered import over, with_history
+from fleetmeter.operators.selection import time_extent
 from fleetmeter.session import cut_lineage
 
 log = logging.getLogger(__name__)
@@ -49,8 +50,12 @@ def forecast(examples: DataFrame, model: LinearModel) -> DataFrame:
     return assign(examples, forecast=f"greatest(previous + {model.prediction}, 0D)").drop(*_TRAILING_SECONDS)
 
 
-def train_forecast(functions: DataFrame, test_after: datetime, folder: str) -> DataFrame:
-    """Fit on the points up to ``test_after``, save the model with its error on the later ones, and forecast all."""
+def train_forecast(functions: DataFrame, folder: str, test_after: datetime | None = None) -> DataFrame:
+    """Fit on the points up to ``test_after``, save the model with its error on the later ones, and forecast all.
+
+    By default the last hour is held out.
+    """
+    test_after = test_after or time_extent(functions).end - timedelta(hours=1)
     role = f"IF(unix_micros(ts) > {to_micros(test_after)}L, 'test', 'train')"
     examples = cut_lineage(assign(forecast_examples(functions), data_role=role))
     training = assign(examples.where("data_role = 'train'"), change="actual - previous")

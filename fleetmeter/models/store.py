@@ -4,8 +4,8 @@ import json
 
 from pyspark.sql import SparkSession
 
+from fleetmeter.folders import Folder
 from fleetmeter.functions.sql import literal
-from fleetmeter.sinks.folders import Folder
 
 
 def new_version(spark: SparkSession, folder: str) -> str:

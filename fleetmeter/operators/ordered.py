@@ -1,7 +1,7 @@
 """Order-dependent operators that never put all rows of one key into one task.
 
 Each cuts a key's rows into slices, works inside the slices with window functions, and links them through a
-summary of one or two rows per slice. The results are exact.
+summary of one or two rows per slice. The results are exact. Keys and times must not be null.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,16 +11,15 @@ from pyspark.sql import DataFrame
 from fleetmeter.functions.sql import assign, named
 from fleetmeter.functions.times import HOUR, floor_micros, micros, seconds_between
 
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+ROWS_SO_FAR = "ROWS UNBOUNDED PRECEDING"
+
 
 def over(partition: Sequence[str], order: str = "", frame: str = "") -> str:
     """The ``OVER`` clause of a window function."""
     return f"OVER (PARTITION BY {', '.join(partition)} {order and 'ORDER BY ' + order} {frame})"
 
 
-EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-ROWS_SO_FAR = "ROWS UNBOUNDED PRECEDING"
-
-
 def with_previous(
     rows: DataFrame, keys: Sequence[str], columns: Mapping[str, str], slice_seconds: float = HOUR
 ) -> DataFrame:
@@ -28,7 +27,7 @@ def with_previous(
 
     A key must have at most one row per ``ts``.
     """
-    sliced = assign(rows.dropna(subset=[*keys, "ts"]), slice=_slice_of("ts", slice_seconds))
+    sliced = assign(rows, slice=_slice_of("ts", slice_seconds))
     slice_keys = [*keys, "slice"]
     closing = {name: f"max_by({column}, ts) FILTER (WHERE {column} IS NOT NULL)" for name, column in columns.items()}
     inherited = {name: f"last({name}, true) {over(keys, 'slice', EARLIER_ROWS)}" for name in columns}
@@ -48,7 +47,7 @@ def forward_fill(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
 def running_total(rows: DataFrame, keys: Sequence[str], order: str, band: str, weight: str = "1L") -> DataFrame:
     """Add ``running_total``, the sum of ``weight`` up to each row in ``order``, and the key's ``grand_total``.
 
-    ``band`` slices the rows; it must not be null and must never fall along ``order``.
+    ``band`` slices the rows; it must never fall along ``order``, and null counts as zero.
     """
     banded = assign(rows, band=f"coalesce({band}, 0L)")
     band_keys = [*keys, "band"]

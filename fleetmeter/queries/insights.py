@@ -69,7 +69,7 @@ def estimate_unmetered_power(spark: SparkSession, data_dir: str) -> DataFrame:
 def invocation_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-step forecast of every function's invocations, with the last hour held out."""
     test_after = time_extent(read_table(spark, data_dir, "function_writes")).end - timedelta(hours=1)
-    return train_forecast(function_points(spark, data_dir), test_after, scratch_folder(spark, "forecast-model"))
+    return train_forecast(function_points(spark, data_dir), scratch_folder(spark, "forecast-model"), test_after)
 
 
 def usage_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,118 +1,71 @@
 """Each streaming job run over stored tables in their order of arrival, returning its final output."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from fleetmeter.functions.naming import OPENFAAS, OPENWHISK
 from fleetmeter.plans.scraped import SYSTEM_ROW_COLUMNS
 from fleetmeter.plans.usage import platform_columns
-from fleetmeter.schemas import FUNCTIONS, INFRASTRUCTURE
 from fleetmeter.session import scratch_folder
-from fleetmeter.sinks.usage_table import UsageTable
-from fleetmeter.sinks.warehouse import Quarantine, Warehouse
-from fleetmeter.sources.responses import USAGE_SOURCES
-from fleetmeter.sources.tables import read_table, stream_table
-from fleetmeter.streaming import cloud, samples, writes
-from fleetmeter.streaming.collection import start_collection
+from fleetmeter.streaming import feeds
 from fleetmeter.streaming.replay import replay
-from fleetmeter.streaming.runtime import StreamOptions
 
 
 def continuous_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The functions table after the collection loop has seen the responses of all platforms."""
-    warehouse = Warehouse.under(spark, scratch_folder(spark, "warehouse"))
-
-    def start(landing_dir: str, options: StreamOptions) -> StreamingQuery:
-        return start_collection(spark, landing_dir, warehouse, options, config_dir=data_dir)
-
-    replay(spark, data_dir, USAGE_SOURCES, start)
-    return warehouse.functions.read()
+    return _replayed(spark, data_dir, feeds.POLLS).functions.read()
 
 
 def stream_openfaas_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The OpenFaaS functions table kept from the stream of raw samples."""
-    return _streamed_functions(spark, data_dir, OPENFAAS)
+    return _replayed(spark, data_dir, feeds.OPENFAAS_USAGE).read().select(*platform_columns(OPENFAAS))
 
 
 def stream_openwhisk_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The OpenWhisk functions table kept from the stream of raw samples."""
-    return _streamed_functions(spark, data_dir, OPENWHISK)
+    return _replayed(spark, data_dir, feeds.OPENWHISK_USAGE).read().select(*platform_columns(OPENWHISK))
 
 
 def stream_system_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-node rows written to the infrastructure table from the stream of raw samples."""
-    table = UsageTable(spark, scratch_folder(spark, "infrastructure"), INFRASTRUCTURE)
-    configs = read_table(spark, data_dir, "cluster_configs")
-    _run(spark, data_dir, ["metric_samples"], samples.start_system_usage, configs, table)
-    return table.writes().select(*SYSTEM_ROW_COLUMNS).dropDuplicates([*INFRASTRUCTURE.key, "node"])
+    rows = _replayed(spark, data_dir, feeds.SYSTEM_USAGE).writes().select(*SYSTEM_ROW_COLUMNS)
+    return rows.dropDuplicates(["cluster_name", "node", "ts"])
 
 
 def stream_dedup_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every on-time sample once."""
-    table = samples.unique_sample_table(spark, scratch_folder(spark, "unique-samples"))
-    _run(spark, data_dir, ["metric_samples"], samples.start_deduplication, table)
-    return table.read().select("cluster_name", "metric", "series_key", "ts", "value")
+    samples = _replayed(spark, data_dir, feeds.UNIQUE_SAMPLES).read()
+    return samples.select("cluster_name", "metric", "series_key", "ts", "value")
 
 
 def stream_late_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many samples of each cluster and minute came on time and too late."""
-    ledger = samples.LatenessLedger(spark, scratch_folder(spark, "lateness"))
-    _run(spark, data_dir, ["metric_samples"], samples.start_lateness_ledger, ledger)
-    return ledger.totals()
+    return _replayed(spark, data_dir, feeds.LATENESS).totals()
 
 
 def stream_lambda_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute statistics of each AWS function from its on-time observations."""
-    table = cloud.lambda_minutes_table(spark, scratch_folder(spark, "lambda-minutes"))
-    _run(spark, data_dir, ["lambda_observations"], cloud.start_lambda_minutes, table)
-    return table.read()
+    return _replayed(spark, data_dir, feeds.LAMBDA_MINUTES).read()
 
 
 def stream_gcf_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each GCF series aligned to minutes from its on-time points."""
-    table = cloud.gcf_minutes_table(spark, scratch_folder(spark, "gcf-minutes"))
-    _run(spark, data_dir, ["gcf_points"], cloud.start_gcf_minutes, table)
-    return table.read()
+    return _replayed(spark, data_dir, feeds.GCF_MINUTES).read()
 
 
 def stream_lambda_log_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes of each AWS function that have both on-time metrics and on-time logs."""
-    table = cloud.lambda_minutes_table(spark, scratch_folder(spark, "lambda-minutes"), with_logs=True)
-    quarantine = Quarantine(spark, scratch_folder(spark, "quarantine"))
-    sources = ["lambda_observations", "lambda_log_payloads"]
-    _run(spark, data_dir, sources, cloud.start_lambda_log_join, table, quarantine)
-    return table.read()
+    return _replayed(spark, data_dir, feeds.LAMBDA_LOGS).minutes.read()
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The functions table kept from the stream of agents' writes."""
-    table = UsageTable(spark, scratch_folder(spark, "functions"), FUNCTIONS)
-    _run(spark, data_dir, ["function_writes"], writes.start_upsert, table)
-    return table.read()
+    return _replayed(spark, data_dir, feeds.FUNCTION_WRITES).read()
 
 
 def stream_cpu_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cluster's live CPU gauge after the last infrastructure write."""
-    board = writes.GaugeBoard(spark, scratch_folder(spark, "gauges"))
-    _run(spark, data_dir, ["system_writes"], writes.start_cpu_gauge, board)
-    return board.current()
-
-
-def _streamed_functions(spark: SparkSession, data_dir: str, platform: str) -> DataFrame:
-    table = UsageTable(spark, scratch_folder(spark, "functions"), FUNCTIONS)
-    configs = read_table(spark, data_dir, "cluster_configs")
-    _run(spark, data_dir, ["metric_samples"], samples.start_function_usage, configs, platform, table)
-    return table.read().select(*platform_columns(platform))
-
-
-def _run(
-    spark: SparkSession, data_dir: str, sources: list[str], job: Callable[..., StreamingQuery], *settings: object
-) -> None:
-    """Replay the sources through a job that takes their streams, then its own settings, then the options."""
+    return _replayed(spark, data_dir, feeds.CPU_GAUGE).current()
 
-    def start(landing_dir: str, options: StreamOptions) -> StreamingQuery:
-        return job(*(stream_table(spark, landing_dir, source) for source in sources), *settings, options)
 
-    replay(spark, data_dir, sources, start)
+def _replayed[Output](spark: SparkSession, data_dir: str, feed: feeds.Feed[Output]) -> Output:
+    return replay(spark, data_dir, feed, scratch_folder(spark, "warehouse"))

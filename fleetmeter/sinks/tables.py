@@ -4,10 +4,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from fleetmeter.folders import Folder
 from fleetmeter.functions.sql import assign
 from fleetmeter.functions.times import ALL_TIME, TimeRange, utc_date
 from fleetmeter.schemas import ddl
-from fleetmeter.sinks.folders import Folder
 
 
 def replacing_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:

@@ -9,11 +9,11 @@ repetition, so a job that stopped at any moment is simply run again.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmeter.folders import Folder
 from fleetmeter.functions.sql import assign, literal
 from fleetmeter.functions.times import ALL_TIME, TimeRange
 from fleetmeter.operators.merge import surviving_writes, upsert_points
 from fleetmeter.schemas import UsageLayout
-from fleetmeter.sinks.folders import Folder
 from fleetmeter.sinks.tables import DatedTable, read_parquet
 
 _RESTATEMENT_TYPES = {"restated_cluster": "string", "restated_seq": "bigint", "valid_revision": "bigint"}

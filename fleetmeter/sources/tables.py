@@ -1,5 +1,7 @@
 """Read the input tables, which lie side by side in one folder as ``<name>.parquet``."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.schemas import INPUT_SCHEMAS
@@ -15,9 +17,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that land anywhere below an input table's folder, as a stream with the declared schema."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("recursiveFileLookup", "true")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(data_dir, name))
+@dataclass(frozen=True)
+class Landing:
+    """An input folder in which files keep arriving.
+
+    Attributes:
+        config_dir: The folder that holds the cluster registry, if it is another one.
+        files_per_batch: How many files of each table a batch takes at most; the rest wait for the next.
+    """
+
+    spark: SparkSession
+    folder: str
+    config_dir: str | None = None
+    files_per_batch: int | None = None
+
+    def stream(self, name: str) -> DataFrame:
+        """The files that land anywhere below a table's folder, as a stream with the declared schema."""
+        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name]).option("recursiveFileLookup", "true")
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(table_path(self.folder, name))
+
+    def configs(self) -> DataFrame:
+        """The cluster registry as it is now."""
+        return read_table(self.spark, self.config_dir or self.folder, "cluster_configs")

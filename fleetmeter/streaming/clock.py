@@ -11,10 +11,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmeter.folders import Folder
 from fleetmeter.functions.numbers import MICROS_PER_SECOND
 from fleetmeter.functions.sql import assign, named
 from fleetmeter.functions.times import MINUTE, ceil_micros, floor_micros, micros, to_micros
-from fleetmeter.sinks.folders import Folder
 from fleetmeter.streaming.runtime import StreamOptions
 
 END_OF_TIME = datetime.max.replace(tzinfo=UTC)

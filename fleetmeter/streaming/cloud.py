@@ -15,13 +15,26 @@ from fleetmeter.sources.responses import rejected_responses, stack_responses
 from fleetmeter.streaming.clock import distinct_until_closed
 from fleetmeter.streaming.runtime import StreamOptions, for_each_closed_batch
 
-_FUNCTION_PERIOD_TYPES = {"cluster_name": "string", "function_name": "string", "ts": "timestamp"}
+_LAMBDA_MINUTE_TYPES = {
+    "cluster_name": "string",
+    "function_name": "string",
+    "ts": "timestamp",
+    **dict.fromkeys(aws.METRIC_FIELDS, "double"),
+}
 
 
-def lambda_minutes_table(spark: SparkSession, path: str, with_logs: bool = False) -> BatchTable:
-    """The table that ``start_lambda_minutes`` fills or, ``with_logs``, ``start_lambda_log_join``."""
-    fields = (*aws.METRIC_FIELDS, *(REPORT_VALUES if with_logs else ()))
-    return BatchTable(spark, path, {**_FUNCTION_PERIOD_TYPES, **dict.fromkeys(fields, "double")})
+class LogJoinTables:
+    """What ``start_lambda_log_join`` fills: the joined ``minutes`` and a ``quarantine`` for log responses."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        types = {**_LAMBDA_MINUTE_TYPES, **dict.fromkeys(REPORT_VALUES, "double")}
+        self.minutes = BatchTable(spark, f"{root}/minutes", types)
+        self.quarantine = Quarantine(spark, f"{root}/quarantine")
+
+
+def lambda_minutes_table(spark: SparkSession, path: str) -> BatchTable:
+    """The table that ``start_lambda_minutes`` fills."""
+    return BatchTable(spark, path, _LAMBDA_MINUTE_TYPES)
 
 
 def gcf_minutes_table(spark: SparkSession, path: str) -> BatchTable:
@@ -56,8 +69,7 @@ def start_gcf_minutes(
 def start_lambda_log_join(
     observations: DataFrame,
     log_responses: DataFrame,
-    table: BatchTable,
-    quarantine: Quarantine,
+    tables: LogJoinTables,
     options: StreamOptions,
     period: float = MINUTE,
 ) -> StreamingQuery:
@@ -79,7 +91,9 @@ def start_lambda_log_join(
         metrics = aws.period_statistics(part["observation"], period)
         joined = metrics.join(aws.resample_mean(part["report"], period=period), list(aws.FUNCTION_PERIOD))
         run_together(
-            batch.sparkSession, lambda: table.write(joined, batch_id), lambda: quarantine.add(part["rejected"])
+            batch.sparkSession,
+            lambda: tables.minutes.write(joined, batch_id),
+            lambda: tables.quarantine.add(part["rejected"]),
         )
 
     stacked = union_platforms(assign(rows, side=f"'{name}'") for name, rows in sides.items())

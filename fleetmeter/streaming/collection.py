@@ -5,20 +5,18 @@ batch is therefore archived. When a later one adds to a poll, the poll is assemb
 its earlier rows are restated. Nothing is held in memory between batches and no response is ever too late.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetmeter.folders import Folder
 from fleetmeter.functions.sql import assign
 from fleetmeter.plans.polled import function_rows, system_rows
 from fleetmeter.schemas import ddl
 from fleetmeter.session import cut_lineage, run_together
-from fleetmeter.sinks.folders import Folder
 from fleetmeter.sinks.usage_table import UsageTable
 from fleetmeter.sinks.warehouse import Warehouse
 from fleetmeter.sources.responses import POLL, STACKED_TYPES, stack_responses
-from fleetmeter.sources.tables import read_table, stream_table
+from fleetmeter.sources.tables import Landing
 from fleetmeter.streaming.runtime import StreamOptions, for_each_batch
 
 
@@ -47,23 +45,17 @@ class ResponseArchive:
         return None if parts.isEmpty() else parts.select(*STACKED_TYPES)
 
 
-def start_collection(
-    spark: SparkSession,
-    landing_dir: str,
-    warehouse: Warehouse,
-    options: StreamOptions,
-    config_dir: str | None = None,
-    files_per_batch: int | None = None,
-) -> StreamingQuery:
-    """Start or resume collecting the responses that land in the four response tables of ``landing_dir``.
+def start_collection(landing: Landing, warehouse: Warehouse, options: StreamOptions) -> StreamingQuery:
+    """Start or resume collecting the responses of all platforms, by default every 30 seconds.
 
-    The cluster registry is read anew for each batch, from ``config_dir`` or else the landing folder. End the
-    loop with the query's ``stop``, or from another process with ``streaming.runtime.request_stop``.
+    The cluster registry is read anew for each batch. End the loop with the query's ``stop``, or from another
+    process with ``streaming.runtime.request_stop``.
     """
+    spark = landing.spark
     archive = ResponseArchive(spark, f"{options.checkpoint}/responses")
 
     def collect(batch: DataFrame, batch_id: int) -> None:
-        configs = read_table(spark, config_dir or landing_dir, "cluster_configs")
+        configs = landing.configs()
         first_poll, last_poll = batch.selectExpr("min(poll_id)", "max(poll_id)").first()
         earlier = archive.earlier_parts(batch, batch_id, first_poll)
         polls = batch if earlier is None else batch.union(earlier)
@@ -75,8 +67,7 @@ def start_collection(
             lambda: archive.add(batch, batch_id, last_poll),
         )
 
-    responses = stack_responses(partial(stream_table, spark, landing_dir, files_per_batch=files_per_batch))
-    return for_each_batch(responses, options, collect)
+    return for_each_batch(stack_responses(landing.stream), options, collect)
 
 
 def _store_polls(rows: DataFrame, reopened: DataFrame | None, table: UsageTable, revision: int) -> None:

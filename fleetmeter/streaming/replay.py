@@ -1,51 +1,57 @@
 """Feed stored tables to a streaming job in their order of arrival, to rebuild its output or try new settings."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
+from fleetmeter.folders import Folder
 from fleetmeter.functions.sql import assign
 from fleetmeter.functions.times import to_micros
 from fleetmeter.operators.selection import time_extent
 from fleetmeter.schemas import ARRIVAL_COLUMNS
-from fleetmeter.session import run_together, scratch_folder
-from fleetmeter.sinks.folders import Folder
-from fleetmeter.sources.tables import read_table, table_path
+from fleetmeter.session import run_together
+from fleetmeter.sources.tables import Landing, read_table, table_path
 from fleetmeter.streaming.clock import END_OF_TIME, advance_clock
+from fleetmeter.streaming.feeds import Feed
 from fleetmeter.streaming.runtime import StreamOptions
 
-StreamStarter = Callable[[str, StreamOptions], StreamingQuery]
-
 # Compressed input per core and slice, which bounds the state that one batch can build up.
 _SLICE_BYTES_PER_CORE = 16 * 1024 * 1024
 _FEWEST_SLICES = 2
 
 
-def replay(
-    spark: SparkSession, data_dir: str, tables: Sequence[str], start: StreamStarter, slices: int | None = None
-) -> None:
-    """Cut the tables into slices of arrival time and land one after the other, then drain the stream.
+def replay[Output](
+    spark: SparkSession, data_dir: str, feed: Feed[Output], warehouse_dir: str, slices: int | None = None
+) -> Output:
+    """Run a feed over stored tables into a new warehouse folder, and return its output.
 
-    ``start(landing_dir, options)`` is called once per slice and resumes from its checkpoint each time. By
-    default the number of slices grows with the size of the tables.
+    The tables are cut into slices of arrival time, more of them the larger they are. After each slice has
+    landed the stream resumes from its checkpoint and catches up; with the last one it is drained.
     """
-    root = scratch_folder(spark, "replay")
-    staging, landing = f"{root}/staging", f"{root}/landing"
-    options = StreamOptions(f"{root}/checkpoint", period_seconds=None, disorder_seconds=0)
-    slices = slices or _slices_for(spark, data_dir, tables)
-    _stage(spark, data_dir, tables, staging, slices)
-    for number in range(slices):
-        for name in tables:
-            Folder(spark, table_path(landing, name)).create()
-            piece = Folder(spark, f"{table_path(staging, name)}/slice={number}")
-            if piece.exists():
-                piece.move_to(f"{table_path(landing, name)}/{number:06d}")
-        if number == slices - 1:
-            advance_clock(spark, options, END_OF_TIME)
-        start(landing, options).awaitTermination()
+    if Folder(spark, warehouse_dir).exists():
+        raise FileExistsError(f"{warehouse_dir} exists, and a replay's batches must not mix with another stream's")
+    output = feed.output(spark, warehouse_dir)
+    slices = slices or _slices_for(spark, data_dir, feed.sources)
+    with Folder.temporary(spark, "replay") as root:
+        staging, landing = f"{root}/staging", Landing(spark, f"{root}/landing", config_dir=data_dir)
+        options = StreamOptions(f"{root}/checkpoint", period_seconds=None, disorder_seconds=0)
+        _stage(spark, data_dir, feed.sources, staging, slices)
+        for number in range(slices):
+            for name in feed.sources:
+                _land(spark, f"{table_path(staging, name)}/slice={number}", table_path(landing.folder, name), number)
+            if number == slices - 1:
+                advance_clock(spark, options, END_OF_TIME)
+            feed.start(landing, output, options).awaitTermination()
+    return output
+
+
+def _land(spark: SparkSession, staged: str, table: str, number: int) -> None:
+    Folder(spark, table).create()
+    piece = Folder(spark, staged)
+    if piece.exists():
+        piece.move_to(f"{table}/{number:06d}")
 
 
 def _slices_for(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> int:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fleetmeter.sinks.folders import Folder
+from fleetmeter.folders import Folder
 from fleetmeter.sources.responses import POLL_PERIOD_SECONDS, POLL_WINDOW_SECONDS
 
 BatchHandler = Callable[[DataFrame, int], None]

@@ -33,14 +33,27 @@ def test_load_compact_show_roll_up_and_export(spark, tmp_path, run):
     assert "replicas=2.0 1704067200000" in "".join(file.read_text() for file in tmp_path.glob("lines/*/part-*"))
 
 
-def test_a_stream_can_run_once(spark, tmp_path, run):
-    memory = series("node_memory_MemTotal_bytes", {60: 8, 430: 8}, instance="n")
+def test_a_stream_runs_once_up_to_a_heartbeat_and_a_rebuild_spares_its_output(spark, tmp_path, run):
+    memory = series("node_memory_MemTotal_bytes", {60: 8}, instance="n")
     land(tmp_path / "in", cluster_configs=CLUSTERS, metric_samples=memory)
-    run("start --feed nodes --once --input @in --warehouse @live --checkpoint @checkpoint")
+    run("heartbeat --checkpoint @checkpoint --until 2024-01-01T00:07:10")
+    run("start --feed system-usage --once --input @in --warehouse @live --checkpoint @checkpoint")
+    with pytest.raises(FileExistsError):
+        run("rebuild --feed system-usage --input @in --warehouse @live")
     table = Warehouse.under(spark, str(tmp_path / "live")).infrastructure
     assert values(table.read(), "ts", "node") == [(60, "n")]
 
 
+def test_reports_and_models_read_the_warehouse(spark, tmp_path, run):
+    points = [write(1, t, success_invocations=3, error_500_invocations=t) for t in (0, 1)]
+    land(tmp_path / "in", function_writes=points, system_writes=[])
+    run("load --input @in --warehouse @live")
+    run("report error-rates --warehouse @live --start 2024-01-01T00:00:01 --save @errors")
+    run("train forecast --warehouse @live --output @model --save @forecasts")
+    assert values(spark.read.parquet(str(tmp_path / "errors")), "error_rate") == [(0.25,)]
+    assert values(spark.read.parquet(str(tmp_path / "forecasts")), "data_role", "forecast") == [("test", 3)]
+
+
 def test_queries_are_run_by_name(tmp_path, run, capsys):
     land(tmp_path / "in", system_writes=[write(1, 60, avg_cpu_user=0.5)])
     run("query cpu_gauge --input @in")

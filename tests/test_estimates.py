@@ -145,9 +145,9 @@ def test_a_held_out_count_changes_only_later_forecasts(spark, tmp_path):
         writes = [write(1, 60 * minute, success_invocations=n) for minute, n in enumerate(series_of_counts)]
         return frame(spark, "function_writes", writes)
 
-    before = values(forecast.train_forecast(points(counts), at(60 * 100), str(tmp_path)), "ts", "forecast")
+    before = values(forecast.train_forecast(points(counts), str(tmp_path), at(60 * 100)), "ts", "forecast")
     changed = points([*counts[:119], 5000, *counts[120:]])
-    after = values(forecast.train_forecast(changed, at(60 * 100), str(tmp_path)), "ts", "forecast")
+    after = values(forecast.train_forecast(changed, str(tmp_path), at(60 * 100)), "ts", "forecast")
     assert [time / 60 for (time, a), (_, b) in zip(before, after) if a != b] == list(range(120, 140))
     saved = forecast.load_forecast_model(spark, str(tmp_path))
     assert values(forecast.forecast(forecast.forecast_examples(changed), saved), "ts", "forecast") == after

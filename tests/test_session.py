@@ -1,9 +1,11 @@
 """Where intermediate results go."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
+from fleetmeter.folders import Folder
 from fleetmeter.session import scratch_folder
 
 
@@ -25,3 +27,12 @@ def test_scratch_folders_are_fresh_and_lie_in_the_configured_shared_folder():
 def test_a_cluster_never_falls_back_on_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(session("yarn", None), "job")
+
+
+def test_a_temporary_folder_goes_away_but_the_shared_one_stays(spark):
+    with Folder.temporary(spark, "test") as path:
+        for name in ("batch=10", "batch=9", "batch=-1", "batch=x", "other_batch=3"):
+            Folder(spark, f"{path}/batch=7/{name}").create()
+        assert Folder(spark, f"{path}/batch=7").partitions("batch") == [-1, 9, 10]
+    assert not Folder(spark, path).exists()
+    assert Folder(spark, str(Path(path).parent)).exists()

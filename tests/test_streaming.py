@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from fleetmeter.functions.naming import OPENWHISK
 from fleetmeter.sinks.warehouse import Warehouse
 from fleetmeter.sources.responses import USAGE_SOURCES
-from fleetmeter.sources.tables import stream_table
+from fleetmeter.sources.tables import Landing
 from fleetmeter.streaming import cloud, samples, writes
 from fleetmeter.streaming.clock import END_OF_TIME, advance_clock
 from fleetmeter.streaming.collection import start_collection
@@ -36,15 +36,16 @@ class Rig:
     """A landing folder and a checkpoint. Each ``run`` starts a job anew and lets it catch up."""
 
     def __init__(self, spark, folder):
-        self.spark, self.landing, self.output = spark, folder / "landing", str(folder / "output")
+        self.folder, self.output = folder / "landing", str(folder / "output")
+        self.landing = Landing(spark, str(self.folder))
         self.options = StreamOptions(str(folder / "checkpoint"), period_seconds=None, disorder_seconds=0)
         self.warehouse = Warehouse.under(spark, str(folder / "warehouse"))
 
     def stream(self, table):
-        return stream_table(self.spark, str(self.landing), table)
+        return self.landing.stream(table)
 
     def run(self, start, **tables):
-        land(self.landing, **tables)
+        land(self.folder, **tables)
         query = start()
         query.awaitTermination()
         return query
@@ -125,19 +126,19 @@ def test_a_batch_that_failed_after_writing_counts_once(spark, rig, monkeypatch):
 
 
 def test_the_log_join_waits_for_the_slower_side_and_quarantines_bad_responses(spark, rig):
-    table, quarantine = cloud.lambda_minutes_table(spark, rig.output, with_logs=True), rig.warehouse.quarantine
+    tables = cloud.LogJoinTables(spark, rig.output)
 
     def start():
         streams = rig.stream("lambda_observations"), rig.stream("lambda_log_payloads")
-        return cloud.start_lambda_log_join(*streams, table, quarantine, rig.options)
+        return cloud.start_lambda_log_join(*streams, tables, rig.options)
 
     calls = [observation(1, "f", "Duration", 5, 500), observation(2, "f", "Duration", 5000, 1)]
     rig.run(start, lambda_observations=calls, lambda_log_payloads=[])
     logs = [log_response(1, "f", log_line(5, 100)), log_response(2, "f", log_line(5, 100), log_line(50, 400))]
     logs += [response("aws", 3, "<html>", function_name="f"), log_response(20, "f", log_line(6, 9), log_line(599, 1))]
     rig.run(start, lambda_log_payloads=logs, lambda_observations=[observation(3, "f", "Duration", 5001, 1)])
-    assert values(table.read(), "ts", "average_execution_time", "billed_duration") == [(0, 0.5, 250)]
-    assert values(quarantine.read(), "poll_id", "reason") == [(3, "malformed")]
+    assert values(tables.minutes.read(), "ts", "average_execution_time", "billed_duration") == [(0, 0.5, 250)]
+    assert values(tables.quarantine.read(), "poll_id", "reason") == [(3, "malformed")]
 
 
 def test_late_rows_are_kept_aside_and_counted_once_after_a_failure(spark, rig, monkeypatch):
@@ -170,9 +171,9 @@ def test_the_gauge_follows_revisions_of_its_latest_minute_only(spark, rig):
 
 def test_a_response_that_lands_late_can_take_back_rows_of_its_poll(spark, rig):
     def start():
-        return start_collection(spark, str(rig.landing), rig.warehouse, rig.options)
+        return start_collection(rig.landing, rig.warehouse, rig.options)
 
-    land(rig.landing, cluster_configs=CLUSTERS, **dict.fromkeys(USAGE_SOURCES, []))
+    land(rig.folder, cluster_configs=CLUSTERS, **dict.fromkeys(USAGE_SOURCES, []))
     older = system_response("faas", 1, "avg_cpu_user", ({}, {0: 0.1}))
     partial = system_response("faas", 2, "avg_cpu_user", ({}, {0: 0.2, 60: 0.2, 120: 0.2}))
     rig.run(start, range_payloads=[older, partial, system_response("faas", 9000, "avg_cpu_user", status=500)])
@@ -186,7 +187,7 @@ def test_a_response_that_lands_late_can_take_back_rows_of_its_poll(spark, rig):
 
 def test_a_periodic_stream_runs_until_it_is_asked_to_stop(spark, rig):
     table, options = rig.warehouse.functions, replace(rig.options, period_seconds=0.5)
-    land(rig.landing, function_writes=[write(2, 0, replicas=1)])
+    land(rig.folder, function_writes=[write(2, 0, replicas=1)])
     request_stop(spark, options.checkpoint)
 
     def start():
@@ -202,7 +203,7 @@ def test_a_periodic_stream_runs_until_it_is_asked_to_stop(spark, rig):
         running = pool.submit(run_until_stopped, spark, options.checkpoint, start)
         try:
             wait_for([(1, None)])
-            land(rig.landing, function_writes=[write(1, 0, replicas=9, wait_time=3)])
+            land(rig.folder, function_writes=[write(1, 0, replicas=9, wait_time=3)])
             wait_for([(1, 3)])
         finally:
             request_stop(spark, options.checkpoint)
