@@ -16,9 +16,8 @@ from fleetmeter.models.anomalies import train_anomaly_profiles
 from fleetmeter.models.forecast import train_forecast
 from fleetmeter.models.power import train_power_model
 from fleetmeter.models.workloads import train_workload_classes
-from fleetmeter.operators.selection import time_extent
 from fleetmeter.plans import reports
-from fleetmeter.plans.dashboard import DEFAULT_RANGE_SECONDS, View, memory_episodes, refresh
+from fleetmeter.plans.dashboard import DEFAULT_RANGE_SECONDS, View, memory_episodes, refresh, refresh_functions
 from fleetmeter.queries.catalog import QUERIES
 from fleetmeter.session import build_session
 from fleetmeter.sinks.warehouse import Warehouse
@@ -82,6 +81,13 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     source.infrastructure.compact_into(target.infrastructure, _span(args))
 
 
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Write both usage tables as plain Parquet with one row per point, for other tools to read."""
+    warehouse = Warehouse.under(spark, args.warehouse)
+    for table in (warehouse.functions, warehouse.infrastructure):
+        maintain.publish_points(table, f"{args.output}/{table.layout.measurement}", args.first_day, args.last_day)
+
+
 def rollup(spark: SparkSession, args: Namespace) -> None:
     """Downsample the functions table to hourly statistics."""
     points = Warehouse.under(spark, args.warehouse).functions.read(_span(args).widened(HOUR, HOUR))
@@ -96,12 +102,14 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Answer all panels of the infrastructure dashboard, by default for the table's last hour."""
-    table = Warehouse.under(spark, args.warehouse).infrastructure
-    end = args.end or time_extent(table.writes()).end
+    """Answer all panels of a dashboard, by default the infrastructure one for the table's last hour."""
+    warehouse = Warehouse.under(spark, args.warehouse)
+    table, answer = (warehouse.functions, refresh_functions) if args.function else (warehouse.infrastructure, refresh)
+    end = args.end or table.newest_time()
     span = TimeRange(args.start, end) if args.start else TimeRange.trailing(end, DEFAULT_RANGE_SECONDS)
-    view = View(span, args.bucket, {"cluster_name": args.cluster} if args.cluster else {})
-    _deliver(refresh(table.read(span), view), args)
+    picked = {"cluster_name": args.cluster, "function_name": args.function}
+    view = View(span, args.bucket, {tag: patterns for tag, patterns in picked.items() if patterns})
+    _deliver(answer(table.read(span), view), args)
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
@@ -156,6 +164,7 @@ _ARGUMENTS = {
     "--last-day": {"type": date.fromisoformat, "help": "last UTC date to rebuild"},
     "--bucket": {"type": float, "default": MINUTE, "help": "bucket width in seconds"},
     "--cluster": {"action": "append", "help": "pattern for whole cluster names; may be repeated"},
+    "--function": {"action": "append", "help": "likewise for function names; selects the functions dashboard"},
 }
 _COMMANDS = {
     collect: ("--input", "--warehouse", "--start", "--end"),
@@ -167,9 +176,10 @@ _COMMANDS = {
     load: ("--input", "--warehouse"),
     ingest: ("--input", "--output", "--first-day", "--last-day"),
     compact: ("--warehouse", "--output", "--start", "--end"),
+    publish: ("--warehouse", "--output", "--first-day", "--last-day"),
     rollup: ("--warehouse", "--output", "--start", "--end"),
     export: ("--warehouse", "--output", "--start", "--end"),
-    dashboard: ("--warehouse", "--start", "--end", "--bucket", "--cluster", "--save"),
+    dashboard: ("--warehouse", "--start", "--end", "--bucket", "--cluster", "--function", "--save"),
     report: ("report", "--warehouse", "--start", "--end", "--save"),
     train: ("model", "--warehouse", "--output", "--start", "--end", "--save"),
     query: ("name", "--input", "--save"),

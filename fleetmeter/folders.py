@@ -1,7 +1,7 @@
 """The few file-system calls that Spark's readers and writers do not offer, on any Hadoop file system."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -41,14 +41,14 @@ class Folder:
         """The bytes of all files at or below the path."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def partitions(self, column: str) -> list[int]:
-        """The values of the integer partition folders ``<column>=<value>`` directly inside, in ascending order."""
+    def partitions[Value](self, column: str, parse: Callable[[str], Value] = int) -> list[Value]:
+        """The numbers or dates of the folders ``<column>=<value>`` directly inside, in ascending order."""
         if not self.exists():
             return []
         # Fetched as one text: a long-running stream has too many partitions for a call to the JVM each.
         children = self._hadoop.FileUtil.stat2Paths(self._files.listStatus(self._path))
         listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(children)
-        return sorted(map(int, re.findall(rf"/{column}=(-?\d+)[,}}]", listing)))
+        return sorted(map(parse, re.findall(rf"/{column}=([\d-]+)[,}}]", listing)))
 
     def move_to(self, target: str) -> None:
         """Rename the folder; the target's parent must exist."""

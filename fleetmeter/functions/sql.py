@@ -13,9 +13,14 @@ def literal(text: str) -> str:
     return "'" + re.sub(r"([\\'{])", r"\\\1", text) + "'"
 
 
+def unique(*names: str) -> list[str]:
+    """The names in their order, each once."""
+    return list(dict.fromkeys(names))
+
+
 def one_of(text: str, values: Iterable[str]) -> str:
     """True if ``text`` equals one of the values."""
-    listed = ", ".join(map(literal, dict.fromkeys(values)))
+    listed = ", ".join(map(literal, unique(*values)))
     return f"{text} IN ({listed})" if listed else "false"
 
 
@@ -56,6 +61,6 @@ def assign(frame: DataFrame, /, **expressions: str) -> DataFrame:
 
 
 def computed_once(frame: DataFrame, /, **expressions: str) -> DataFrame:
-    """Add costly columns through a generator, which Catalyst, unlike a projection, never copies into a filter."""
+    """Add columns through a generator. Catalyst neither copies them into later filters nor moves those below it."""
     fields = ", ".join(f"{expression} AS `{name}`" for name, expression in expressions.items())
     return frame.selectExpr("*", f"inline(array(struct({fields})))")

@@ -1,7 +1,7 @@
 """Time arithmetic on epoch microseconds, so that nothing depends on the session's time zone."""
 
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from fleetmeter.functions.numbers import MICROS_PER_SECOND
 from fleetmeter.functions.sql import all_of
@@ -33,14 +33,14 @@ def micros(seconds: float) -> str:
     return f"{round(seconds * MICROS_PER_SECOND)}L"
 
 
-def floor_micros(time: str, seconds: float, origin: float = 0) -> str:
-    """The last multiple of ``seconds`` after ``origin`` that is not later than ``time`` (in microseconds)."""
-    return f"({time} - pmod({time} - {micros(origin)}, {micros(seconds)}))"
+def floor_micros(moment: str, seconds: float, origin: float = 0) -> str:
+    """The last multiple of ``seconds`` after ``origin`` that is not later than ``moment`` (in microseconds)."""
+    return f"({moment} - pmod({moment} - {micros(origin)}, {micros(seconds)}))"
 
 
-def ceil_micros(time: str, seconds: float, origin: float = 0) -> str:
-    """The first multiple of ``seconds`` after ``origin`` that is not earlier than ``time`` (in microseconds)."""
-    return f"({time} + pmod({micros(origin)} - ({time}), {micros(seconds)}))"
+def ceil_micros(moment: str, seconds: float, origin: float = 0) -> str:
+    """The first multiple of ``seconds`` after ``origin`` that is not earlier than ``moment`` (in microseconds)."""
+    return f"({moment} + pmod({micros(origin)} - ({moment}), {micros(seconds)}))"
 
 
 def bucket_start(timestamp: str, seconds: float) -> str:
@@ -91,6 +91,11 @@ class TimeRange:
         """The given number of seconds up to ``end``."""
         return cls(end - timedelta(seconds=seconds), end)
 
+    @classmethod
+    def of_days(cls, first: date | None, last: date | None) -> "TimeRange":
+        """All of the UTC dates from ``first`` to ``last``."""
+        return cls(first and datetime.combine(first, time.min, UTC), last and datetime.combine(last, time.max, UTC))
+
     def widened(self, before: float = 0, after: float = 0) -> "TimeRange":
         """The range extended by some seconds on either side."""
         return TimeRange(
@@ -99,15 +104,13 @@ class TimeRange:
 
     def holds(self, timestamp: str) -> str:
         """A predicate on a timestamp that Parquet can evaluate from its statistics."""
-        return all_of(f"{timestamp} {sign} {bound}" for sign, bound in self._bounds())
-
-    def touches(self, date: str) -> str:
-        """A predicate on a UTC date, for pruning partitions."""
-        return all_of(f"{date} {sign} {utc_date(bound)}" for sign, bound in self._bounds())
-
-    def _bounds(self) -> list[tuple[str, str]]:
         ends = {">=": self.start, "<=": self.end}
-        return [(sign, f"timestamp_micros({to_micros(end)}L)") for sign, end in ends.items() if end]
+        return all_of(f"{timestamp} {sign} timestamp_micros({to_micros(end)}L)" for sign, end in ends.items() if end)
+
+    def touches(self, day: date) -> bool:
+        """Whether any moment of a UTC date is in the range."""
+        first, last = (end and from_micros(to_micros(end)).date() for end in (self.start, self.end))
+        return (first or day) <= day <= (last or day)
 
 
 ALL_TIME = TimeRange()

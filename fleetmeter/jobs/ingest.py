@@ -1,6 +1,6 @@
 """Load raw scrapes into a clean sample table."""
 
-from datetime import UTC, date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,10 +53,7 @@ def ingest_samples(
     scrapes: DataFrame, store: SampleStore, first_day: date | None = None, last_day: date | None = None
 ) -> None:
     """Rebuild the store's UTC dates from the scrapes: all that occur, or those between the two days."""
-    span = TimeRange(
-        first_day and datetime.combine(first_day, time.min, UTC), last_day and datetime.combine(last_day, time.max, UTC)
-    )
-    scrapes = scrapes.where(span.holds("ts"))
+    scrapes = scrapes.where(TimeRange.of_days(first_day, last_day).holds("ts"))
     run_together(
         scrapes.sparkSession,
         lambda: store.samples.replace_dates(clean_samples(scrapes)),

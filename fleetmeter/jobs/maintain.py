@@ -1,7 +1,7 @@
-"""Jobs on the usage tables themselves: load writes, downsample and export."""
+"""Jobs on the usage tables themselves: load writes, publish, downsample and export."""
 
 from collections.abc import Mapping
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +31,12 @@ def store_writes(writes: DataFrame, table: UsageTable) -> None:
         table.append(writes.drop("written_at"))
 
 
+def publish_points(table: UsageTable, path: str, first_day: date | None = None, last_day: date | None = None) -> None:
+    """Rewrite whole dates of a plain Parquet copy with one row per point, for tools that cannot merge on read."""
+    copy = DatedTable(table.spark, path, table.layout.types, order=table.layout.key)
+    copy.replace_dates(table.read(TimeRange.of_days(first_day, last_day)))
+
+
 def hourly_table(spark: SparkSession, path: str) -> DatedTable:
     """The table that ``roll_up_hours`` maintains."""
     return DatedTable(spark, path, _HOURLY_TYPES, time="bucket")

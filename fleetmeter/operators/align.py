@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from fleetmeter.functions.numbers import NAN
-from fleetmeter.functions.sql import assign, literal, named, one_of, switch
+from fleetmeter.functions.sql import assign, literal, named, one_of, switch, unique
 from fleetmeter.operators.joins import with_group_totals
 from fleetmeter.operators.ordered import over
 
@@ -59,7 +59,7 @@ def align_outer(
     ``valueless`` is what a column reads if it has points but none of them has a value. Keywords add further
     aggregates.
     """
-    sources = list(dict.fromkeys(column.source for column in columns.values()))
+    sources = unique(*(column.source for column in columns.values()))
     groups = measures.where(one_of("field", sources)).groupBy(*keys)
     aggregates = {**{name: column.aggregate for name, column in columns.items()}, **extra}
     if valueless is None:
@@ -74,15 +74,10 @@ def align_outer(
 
 
 def align_zero_filled(
-    measures: DataFrame, keys: Sequence[str], columns: Mapping[str, Rollup], scope: Sequence[str], keep: str = "true"
+    measures: DataFrame, keys: Sequence[str], columns: Mapping[str, Rollup], scope: Sequence[str]
 ) -> DataFrame:
-    """Like ``align_outer``, but gaps read zero. Only a column with no point in the whole scope stays null.
-
-    Rows that fail ``keep`` are left out after they have counted for their scope.
-    """
+    """Like ``align_outer``, but gaps read zero. Only a column with no point in the whole scope stays null."""
     rows = _with_collected(align_outer(measures, keys, columns, valueless="0D"), columns, scope)
-    # Naming ``collected`` holds the filter above the join, so that both sides still share one shuffle.
-    rows = rows.where(f"({keep}) OR collected = 0")
     filled = {name: f"coalesce({name}, IF(collected & {1 << i}L = 0, NULL, 0D))" for i, name in enumerate(columns)}
     return rows.select(*keys, *named(**filled))
 

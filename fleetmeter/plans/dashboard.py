@@ -12,7 +12,7 @@ from fleetmeter.operators.buckets import bucket_means, fill_null_buckets
 from fleetmeter.operators.merge import keep_greatest
 from fleetmeter.operators.ordered import episodes, over
 from fleetmeter.operators.selection import TagSelection, select_points
-from fleetmeter.schemas import UsageLayout
+from fleetmeter.schemas import FUNCTIONS, UsageLayout
 
 DEFAULT_RANGE_SECONDS = HOUR
 
@@ -29,6 +29,17 @@ RESOURCE_PANELS = {
     "avg_power_consumption": "power",
 }
 GAUGE_FIELD = "avg_cpu_user"
+FUNCTION_PANELS = {
+    "success_invocations": "invocations",
+    "error_500_invocations": "errors",
+    "error_502_invocations": "errors",
+    "average_execution_time": "latency",
+    "percentile_90_exec_time": "latency",
+    "cold_starts": "cold_starts",
+    "replicas": "replicas",
+    "pods_cpu_sum": "cpu",
+    "pods_mem_sum_bytes": "memory",
+}
 
 
 @dataclass(frozen=True)
@@ -91,6 +102,12 @@ def refresh(system: DataFrame, view: View) -> DataFrame:
     return series.selectExpr(shown_in, "cluster_name", "field", "bucket", "value")
 
 
+def refresh_functions(functions: DataFrame, view: View) -> DataFrame:
+    """Everything the functions dashboard shows: a ``value`` per ``panel``, function, ``field`` and bucket."""
+    series = _field_series(functions, list(FUNCTION_PANELS), view, FUNCTIONS.tags)
+    return series.selectExpr(f"{_translated(FUNCTION_PANELS)} AS panel", *FUNCTIONS.tags, "field", "bucket", "value")
+
+
 def tag_values(tables: Sequence[DataFrame], tags: Sequence[str], span: TimeRange) -> DataFrame:
     """The pick lists: every non-empty ``tag_value`` of each ``tag_key`` with a row in range in any of the tables."""
     pairs = [
@@ -115,9 +132,9 @@ def memory_episodes(system: DataFrame, threshold: float = MEMORY_RED_LINE, max_p
     return episodes(system, ["cluster_name"], "avg_memory_usage_percent", threshold, max_pause)
 
 
-def _field_series(system: DataFrame, fields: list[str], view: View) -> DataFrame:
-    means = view.means(system, fields, ["cluster_name"]).unpivot(["cluster_name", "bucket"], fields, "field", "value")
-    return view.with_gaps(means.where("value IS NOT NULL"), ["cluster_name", "field"])
+def _field_series(points: DataFrame, fields: list[str], view: View, by: Sequence[str] = ("cluster_name",)) -> DataFrame:
+    means = view.means(points, fields, by).unpivot([*by, "bucket"], fields, "field", "value")
+    return view.with_gaps(means.where("value IS NOT NULL"), [*by, "field"])
 
 
 def _translated(names: dict[str, str]) -> str:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fleetmeter.functions.numbers import NAN
-from fleetmeter.functions.sql import all_of, assign, named
+from fleetmeter.functions.sql import all_of, assign, named, unique
 from fleetmeter.operators.align import align_outer, rollup_mean, rollup_sum
 from fleetmeter.operators.ordered import over
 
@@ -27,7 +27,7 @@ def join_node_context(measures: DataFrame, scope: Sequence[str]) -> DataFrame:
 
     ``attributed_energy`` is the function's part of the charge, null if the node was not busy at all.
     """
-    node_step = list(dict.fromkeys([*scope, "node", "ts"]))
+    node_step = unique(*scope, "node", "ts")
     owned = assign(measures, raw_name=f"IF(field = '{FUNCTION_CPU}', raw_name, NULL)")
     rows = align_outer(owned, [*node_step, "raw_name"], _INPUTS, valueless=NAN)
     # A window holds the node's own row and one for each function on it, and the input is read only once.
@@ -46,7 +46,5 @@ def function_energy(measures: DataFrame, scope: Sequence[str]) -> DataFrame:
 def energy_measures(measures: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The charge per function and node as measures of the field ``pods_power_usage_sum``."""
     return join_node_context(measures, scope).selectExpr(
-        *dict.fromkeys([*scope, "raw_name", "node", "ts"]),
-        "'pods_power_usage_sum' AS field",
-        "attributed_energy AS value",
+        *unique(*scope, "raw_name", "node", "ts"), "'pods_power_usage_sum' AS field", "attributed_energy AS value"
     )

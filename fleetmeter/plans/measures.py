@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from fleetmeter.functions.sql import all_of, any_of, assign, literal, one_of, switch
+from fleetmeter.functions.sql import all_of, any_of, assign, literal, one_of, switch, unique
 from fleetmeter.functions.times import micros
 from fleetmeter.operators import range_functions, vectors
 from fleetmeter.operators.grid import MINUTES, Grid, assign_blocks, gather_blocks, with_labels
@@ -29,7 +29,7 @@ def measure(samples: DataFrame, recipes: Sequence[Recipe], grid: Grid = MINUTES)
 def wanted_samples(samples: DataFrame, recipes: Sequence[Recipe], grid: Grid, carry: Sequence[str] = ()) -> DataFrame:
     """The samples in the scope of any recipe, assigned to their blocks and keeping the ``carry`` columns."""
     readers = _by_metric(recipes)
-    scopes = {metric: any_of({all_of(r.scope): None for r in reading}) for metric, reading in readers.items()}
+    scopes = {metric: any_of(unique(*(all_of(r.scope) for r in reading))) for metric, reading in readers.items()}
     history = {metric: max(r.function(grid).history for r in reading) for metric, reading in readers.items()}
     in_span = grid.span.widened(before=max(history.values())).holds("ts")
     wanted = samples.where(all_of([one_of("metric", readers), in_span, switch("metric", scopes)]))

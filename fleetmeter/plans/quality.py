@@ -1,4 +1,4 @@
-"""Audits of the telemetry itself: failed polls, outages, broken series and runaway labels."""
+"""Audits of the telemetry itself: failed polls, outages, late revisions, broken series and runaway labels."""
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +9,7 @@ from fleetmeter.functions.sql import assign, named
 from fleetmeter.functions.times import floor_micros, micros, seconds_between
 from fleetmeter.operators.grid import MINUTES, ONE_SAMPLE_PER_TIME, SAMPLE, Grid, gather_blocks
 from fleetmeter.operators.ordered import EARLIER_ROWS, over, with_previous
+from fleetmeter.schemas import UsageLayout
 from fleetmeter.sources.responses import POLL_PERIOD_SECONDS, POLL_WINDOW_SECONDS, with_outcome
 
 
@@ -49,6 +50,29 @@ def collection_gaps(
     return assign(pauses.where(f"gap_seconds > {tolerated}"), lost_seconds=f"greatest(gap_seconds - {recovered}, 0D)")
 
 
+def revision_lag(writes: DataFrame, layout: UsageLayout) -> DataFrame:
+    """Per cluster and field, how often later writes revise a point and how long its final value takes to arrive.
+
+    A point has settled with the first arrival of the value that wins the merge. The longest such wait is how
+    far back polls must read, and how long a dashboard's newest values can still change.
+    """
+    origin = [*layout.key, "write_seq", "written_at", layout.place]
+    values = writes.unpivot(origin, list(layout.fields), "field", "value").where(is_finite("value"))
+    versions = values.groupBy(*layout.key, "field", "value").agg(
+        *named(precedence=f"max(struct(write_seq, {layout.place}))", arrived_at="min(written_at)")
+    )
+    wait = seconds_between("ts", "max_by(arrived_at, struct(precedence, value))")
+    points = versions.groupBy(*layout.key, "field").agg(*named(versions="count(*)", wait=wait))
+    return points.groupBy("cluster_name", "field").agg(
+        *named(
+            point_count="count(*)",
+            revised_points="count_if(versions > 1)",
+            mean_settle_seconds="avg(wait)",
+            max_settle_seconds="max(wait)",
+        )
+    )
+
+
 def series_health(samples: DataFrame, grid: Grid = MINUTES) -> DataFrame:
     """Per cluster and metric, count bad values, conflicting deliveries, counter resets and scrape gaps.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from fleetmeter.functions.naming import AWS, GCF, IS_ATTRIBUTED, OPENFAAS, OPENWHISK, normalize_function_name
 from fleetmeter.functions.numbers import BYTES_PER_MEBIBYTE
-from fleetmeter.functions.sql import assign, literal
+from fleetmeter.functions.sql import assign, computed_once, literal, unique
 from fleetmeter.operators.align import Rollup, align_zero_filled, rollup_mean, rollup_sum
 from fleetmeter.operators.merge import keep_greatest
 from fleetmeter.plans.energy import energy_measures
@@ -105,9 +105,14 @@ def self_hosted_usage(measures: DataFrame, platform: str, scope: Sequence[str])
     if platform == OPENFAAS:
         energy = energy_measures(measures, scope)
         measures = measures.select(*energy.columns).union(energy)
-    keys = list(dict.fromkeys([*scope, "raw_name", "ts"]))
-    rows = align_zero_filled(measures, keys, rollups(PLATFORM_FIELDS[platform]), scope, keep=IS_ATTRIBUTED)
-    return finalize_usage(rows, platform, scope)
+    rows = align_zero_filled(measures, unique(*scope, "raw_name", "ts"), rollups(PLATFORM_FIELDS[platform]), scope)
+    return finalize_usage(drop_unattributed(rows), platform, scope)
+
+
+def drop_unattributed(rows: DataFrame) -> DataFrame:
+    """Leave out the rows that belong to no function."""
+    # Pushed down, this filter would reach only one of the two readers of the aligned rows and double their work.
+    return computed_once(rows, attributed=IS_ATTRIBUTED).where("attributed").drop("attributed")
 
 
 def finalize_usage(rows: DataFrame, platform: str, scope: Sequence[str], prefer: Sequence[str] = ()) -> DataFrame:
@@ -119,5 +124,5 @@ def finalize_usage(rows: DataFrame, platform: str, scope: Sequence[str], prefer:
     rows = assign(rows, function_name=normalize_function_name("raw_name", platform))
     # OpenWhisk's raw names are normalised already, so they cannot collide.
     if platform != OPENWHISK:
-        rows = keep_greatest(rows, list(dict.fromkeys([*scope, "function_name", "ts"])), [*prefer, "raw_name"])
+        rows = keep_greatest(rows, unique(*scope, "function_name", "ts"), [*prefer, "raw_name"])
     return assign(rows, measurement_category=literal(CATEGORIES[platform])).drop("raw_name")

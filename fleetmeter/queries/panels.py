@@ -17,6 +17,12 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.refresh(system_points(spark, data_dir), View(last_hour, MINUTE))
 
 
+def function_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All panels of the functions dashboard over the last hour, by minute, for every function."""
+    last_hour = TimeRange.trailing(_history(spark, data_dir, "function_writes").end, DEFAULT_RANGE_SECONDS)
+    return dashboard.refresh_functions(function_points(spark, data_dir), View(last_hour, MINUTE))
+
+
 def function_bucket_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each function's mean execution time per five minutes on the edge and cloud clusters."""
     view = View(tags={"cluster_name": ["edge-.*", "cloud-.*"]})

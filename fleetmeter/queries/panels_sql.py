@@ -1,5 +1,6 @@
 """DuckDB definitions of the queries in ``panels``."""
 
+from fleetmeter.plans.dashboard import FUNCTION_PANELS
 from fleetmeter.queries.shared_sql import bucket, each
 from fleetmeter.queries.stored_sql import FUNCTION_POINTS, SYSTEM_POINTS
 
@@ -24,8 +25,8 @@ def _filled(points: str, tags: str, fields: list[str], seconds: int, table: str,
     LEFT JOIN means USING ({tags}, bucket)"""
 
 
-def _by_field(fields: list[str]) -> str:
-    return f"FROM ({SYSTEM_POINTS}) UNPIVOT (value FOR field IN ({', '.join(fields)}))"
+def _by_field(fields: list[str], points: str = SYSTEM_POINTS) -> str:
+    return f"FROM ({points}) UNPIVOT (value FOR field IN ({', '.join(fields)}))"
 
 
 def _function_field(field: str) -> str:
@@ -45,6 +46,14 @@ UNION ALL
 SELECT 'gauge', cluster_name, field, max(bucket), arg_max(value, bucket)
 FROM charts WHERE field = 'avg_cpu_user' AND value IS NOT NULL GROUP BY ALL"""
 
+_FUNCTIONS_LAST_HOUR = f"""
+{_by_field(list(FUNCTION_PANELS), FUNCTION_POINTS)} WHERE ts >= (SELECT {_HOUR_AGO} FROM function_writes)"""
+_FUNCTION_SERIES = "cluster_name, function_name, field"
+
+FUNCTION_DASHBOARD_REFRESH = f"""
+SELECT MAP {FUNCTION_PANELS}[field] AS panel, *
+FROM ({_filled(_FUNCTIONS_LAST_HOUR, _FUNCTION_SERIES, ["value"], 60, "function_writes", _HOUR_AGO)})"""
+
 FUNCTION_BUCKET_MEANS = f"""
 SELECT function_name, {bucket("ts", 300)} AS bucket, avg(average_execution_time) AS value, count(*) AS point_count
 FROM ({FUNCTION_POINTS})

@@ -1,8 +1,9 @@
-"""Queries that load, compact, downsample and export the agents' earlier writes."""
+"""Queries that load, audit, compact, downsample and export the agents' earlier writes."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.jobs import maintain
+from fleetmeter.plans import quality
 from fleetmeter.schemas import FUNCTIONS, INFRASTRUCTURE, UsageLayout
 from fleetmeter.session import scratch_folder
 from fleetmeter.sinks.usage_table import UsageTable
@@ -40,6 +41,11 @@ def hourly_usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def revision_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the function fields of each cluster are revised, and how long they take to settle."""
+    return quality.revision_lag(read_table(spark, data_dir, "function_writes"), FUNCTIONS)
+
+
 def _stored(spark: SparkSession, data_dir: str, source: str, layout: UsageLayout) -> UsageTable:
     table = UsageTable(spark, scratch_folder(spark, layout.measurement), layout)
     maintain.store_writes(read_table(spark, data_dir, source), table)

@@ -19,3 +19,17 @@ SELECT cluster_name, function_name, {bucket("ts", 3600)} AS bucket, field, count
        sum(value) AS total, min(value) AS minimum, max(value) AS maximum, avg(value) AS mean
 FROM ({FUNCTION_POINTS}) UNPIVOT (value FOR field IN ({", ".join(FUNCTIONS.fields)}))
 GROUP BY ALL"""
+
+_AS_ROWS = f"UNPIVOT (value FOR field IN ({', '.join(FUNCTIONS.fields)}))"
+
+REVISION_LAG = f"""
+WITH points AS (
+    SELECT cluster_name, function_name, ts, field, count(DISTINCT written.value) AS versions,
+           min(epoch_us(written_at) - epoch_us(ts)) FILTER (written.value = merged.value) / 1e6 AS wait
+    FROM (FROM function_writes {_AS_ROWS}) AS written
+    JOIN (FROM ({FUNCTION_POINTS}) {_AS_ROWS}) AS merged USING (cluster_name, function_name, ts, field)
+    WHERE isfinite(written.value) GROUP BY ALL
+)
+SELECT cluster_name, field, count(*) AS point_count, count(*) FILTER (versions > 1) AS revised_points,
+       avg(wait) AS mean_settle_seconds, max(wait) AS max_settle_seconds
+FROM points GROUP BY ALL"""

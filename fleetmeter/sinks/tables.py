@@ -1,6 +1,7 @@
 """Parquet tables with a declared schema, partitioned by date or by the stream batch that wrote them."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -36,9 +37,19 @@ class DatedTable:
         self.spark, self.path, self.types, self.time, self.order = spark, path, dict(types), time, order
 
     def read(self, span: TimeRange = ALL_TIME) -> DataFrame:
-        """The rows in a time range; other dates are not opened."""
-        stored = read_parquet(self.spark, self.path, {**self.types, "date": "date"})
-        return stored.where(f"{span.touches('date')} AND {span.holds(self.time)}").select(*self.types)
+        """The rows in a time range. The files of other dates are not even listed."""
+        # Of a table that a stream's file sink writes, only its own log knows which files count.
+        if span == ALL_TIME or Folder(self.spark, f"{self.path}/_spark_metadata").exists():
+            rows = read_parquet(self.spark, self.path, self.types)
+        elif folders := [f"{self.path}/date={day}" for day in self.dates() if span.touches(day)]:
+            rows = self.spark.read.schema(ddl(self.types)).parquet(*folders)
+        else:
+            rows = no_rows(self.spark, self.types)
+        return rows.where(span.holds(self.time)).selectExpr(*self.types)
+
+    def dates(self) -> list[date]:
+        """The dates that have rows, in ascending order."""
+        return Folder(self.spark, self.path).partitions("date", date.fromisoformat)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, in few files of even size. Without rows no data file is written."""

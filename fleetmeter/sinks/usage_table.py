@@ -6,6 +6,8 @@ its ``write_seq``, and reading merges the rows of a point field by field. The me
 repetition, so a job that stopped at any moment is simply run again.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from fleetmeter.folders import Folder
 from fleetmeter.functions.sql import assign, literal
 from fleetmeter.functions.times import ALL_TIME, TimeRange
 from fleetmeter.operators.merge import surviving_writes, upsert_points
+from fleetmeter.operators.selection import time_extent
 from fleetmeter.schemas import UsageLayout
 from fleetmeter.sinks.tables import DatedTable, read_parquet
 
@@ -58,6 +61,11 @@ class UsageTable:
         listed = writes.selectExpr("cluster_name", "write_seq", f"{revision}L").toDF(*_RESTATEMENT_TYPES)
         listed.hint("rebalance").write.mode("append").parquet(self._restatements)
 
+    def newest_time(self) -> datetime:
+        """The greatest ``ts``, found by reading the last date only; the epoch if the table is empty."""
+        last_day = max(self._log.dates(), default=None)
+        return time_extent(self._log.read(TimeRange.of_days(last_day, None))).end
+
     def next_write_seq(self, span: TimeRange = ALL_TIME) -> int:
         """A ``write_seq`` above that of every stored row in the time range."""
         if not Folder(self.spark, self.path).exists():

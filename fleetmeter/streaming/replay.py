@@ -18,7 +18,7 @@ from fleetmeter.streaming.feeds import Feed
 from fleetmeter.streaming.runtime import StreamOptions
 
 # Compressed input per core and slice, which bounds the state that one batch can build up.
-_SLICE_BYTES_PER_CORE = 16 * 1024 * 1024
+_SLICE_BYTES_PER_CORE = 8 * 1024 * 1024
 _FEWEST_SLICES = 2
 
 

@@ -18,18 +18,21 @@ def run(spark, tmp_path):
     return run_command
 
 
-def test_load_compact_show_roll_up_and_export(spark, tmp_path, run):
+def test_load_compact_show_publish_roll_up_and_export(spark, tmp_path, run):
     system = [write(1, 60, cluster, avg_cpu_user=0.5) for cluster in ("faas", "whisk")]
     land(tmp_path / "in", function_writes=[write(1, 0, replicas=1), write(2, 0, replicas=2)], system_writes=system)
     run("load --input @in --warehouse @live")
     run("compact --warehouse @live --output @archive")
     run("dashboard --warehouse @archive --start 2024-01-01T00:00:00 --cluster fa.* --save @panels")
+    for _ in range(2):
+        run("publish --warehouse @live --output @plain --first-day 2024-01-01")
     run("rollup --warehouse @archive --output @hourly")
     run("export --warehouse @archive --output @lines")
 
     panels = values(spark.read.parquet(str(tmp_path / "panels")), "panel", "cluster_name", "bucket", "value")
     assert panels == [("cpu", "faas", 0, None), ("cpu", "faas", 60, 0.5), ("gauge", "faas", 60, 0.5)]
     assert values(spark.read.parquet(str(tmp_path / "hourly")), "field", "total") == [("replicas", 2)]
+    assert values(spark.read.parquet(str(tmp_path / "plain" / "functions_usage_table")), "replicas") == [(2,)]
     assert "replicas=2.0 1704067200000" in "".join(file.read_text() for file in tmp_path.glob("lines/*/part-*"))
 
 

@@ -7,6 +7,7 @@ import pytest
 from fleetmeter.functions.naming import AWS, GCF, OPENFAAS, OPENWHISK
 from fleetmeter.functions.times import TimeRange
 from fleetmeter.jobs.collect import landed_responses
+from fleetmeter.operators.joins import with_group_totals
 from fleetmeter.plans import dashboard, polled
 from fleetmeter.plans.measures import measure
 from fleetmeter.plans.recipes import FUNCTION_RECIPES
@@ -17,7 +18,7 @@ from fleetmeter.sinks.usage_table import UsageTable
 from fleetmeter.sources.clusters import on_platform
 from fleetmeter.sources.responses import USAGE_SOURCES
 from fleetmeter.sources.tables import read_table
-from tests.builders import at, frame, write
+from tests.builders import at, frame, values, write
 
 
 def executed_plan(result) -> str:
@@ -79,7 +80,21 @@ def test_ordered_work_reads_each_table_once(spark, data_dir, query, column, tabl
 
 def test_a_panel_reads_only_its_dates_and_fields(spark, tmp_path):
     table = UsageTable(spark, str(tmp_path), INFRASTRUCTURE)
-    table.append(frame(spark, "system_writes", [write(1, 0, avg_cpu_user=1)]).drop("written_at"))
-    plan = executed_plan(dashboard.cpu_gauge(table.read(TimeRange(at(0), at(60))), dashboard.View()))
-    assert re.search(r"PartitionFilters: \[[^\]]*date#\d+ >= 2024-01-01", plan)
+    writes = [write(1, seconds, avg_cpu_user=1) for seconds in (-1, 0, 86_400)]
+    table.append(frame(spark, "system_writes", writes).drop("written_at"))
+    gauge = dashboard.cpu_gauge(table.read(TimeRange(at(0), at(86_399))), dashboard.View())
+    assert [file.split("/")[-2] for file in gauge.inputFiles()] == ["date=2024-01-01"]
+    plan = executed_plan(gauge)
     assert (scans(plan, "avg_cpu_user"), scans(plan, "avg_cpu_idle")) == (1, 0)
+
+
+def test_a_hot_group_spreads_over_tasks_when_its_summary_is_too_large_to_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    rows = session.range(9_000).selectExpr("id", "IF(id < 3000, 0, id) AS key")
+    hot = with_group_totals(rows, ["key"], ["id"], size="count(*)").selectExpr("*", "spark_partition_id() AS task")
+    shares = values(hot.where("key = 0").groupBy("size", "task").count(), "size", "count")
+    assert sum(count for _, count in shares) == 3_000
+    assert all(size == 3_000 and count < 1_000 for size, count in shares)
