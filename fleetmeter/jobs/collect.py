@@ -16,7 +16,7 @@ from fleetmeter.session import run_together
 from fleetmeter.sinks.usage_table import UsageTable
 from fleetmeter.sinks.warehouse import Warehouse
 from fleetmeter.sources.clusters import on_platform, unassigned_clusters
-from fleetmeter.sources.responses import POLL, POLL_WINDOW_SECONDS, USAGE_SOURCES, stack_responses
+from fleetmeter.sources.responses import POLL_WINDOW_SECONDS, USAGE_SOURCES, of_same_polls, stack_responses
 from fleetmeter.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -74,9 +74,8 @@ def landed_responses(
     responses = stack_responses(partial(read_table, spark, data_dir), sources)
     if span == ALL_TIME:
         return responses
-    polls = responses.where(span.holds("polled_at")).select(*POLL).distinct()
     nearby = responses.where(span.widened(POLL_WINDOW_SECONDS, POLL_WINDOW_SECONDS).holds("polled_at"))
-    return nearby.join(polls, list(POLL), "left_semi")
+    return of_same_polls(nearby, responses.where(span.holds("polled_at")))
 
 
 def _merge_polls(rows: DataFrame, table: UsageTable, polled: TimeRange) -> None:

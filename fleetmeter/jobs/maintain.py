@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.functions.sql import assign
 from fleetmeter.functions.times import ALL_TIME, DAY, HOUR, TimeRange, from_micros, micros, to_micros
-from fleetmeter.operators.align import concat_common_columns
+from fleetmeter.operators.joins import union_all
 from fleetmeter.plans.dashboard import downsample
 from fleetmeter.schemas import FUNCTIONS, UsageLayout
 from fleetmeter.session import cut_lineage
@@ -54,7 +54,7 @@ def roll_up_hours(functions: DataFrame, table: DatedTable, span: TimeRange = ALL
 
 def export_line_protocol(tables: Mapping[UsageLayout, DataFrame], folder: str) -> DataFrame:
     """Replace the export in ``folder`` by the given merged points, and return the lines with their parts."""
-    lines = cut_lineage(concat_common_columns([encode_lines(points, layout) for layout, points in tables.items()]))
+    lines = cut_lineage(union_all(encode_lines(points, layout) for layout, points in tables.items()))
     write_lines(lines, folder, (layout.measurement for layout in tables))
     return lines
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.functions.sql import assign, named
 from fleetmeter.models.store import latest_version, new_version
+from fleetmeter.operators.joins import join_summary
 from fleetmeter.plans.reports import with_cluster_load
 from fleetmeter.session import cut_lineage
 
@@ -75,7 +76,7 @@ def score(points: DataFrame, profiles: DataFrame, false_alarm_rate: float = 1e-4
     The score is on the scale of a standard normal, whatever the number of signals. It is null, and the point
     no anomaly, if no signal could be judged.
     """
-    rows = points.join(profiles, _FUNCTION, "left")
+    rows = join_summary(points, profiles, _FUNCTION, ["ts"], "left")
     names = list(SIGNALS)
     for position, signal in enumerate(names):
         expected = _sum(f"coalesce({signal}_on_{c} * surprise_{c}, 0D)" for c in names[:position])

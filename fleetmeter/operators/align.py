@@ -10,7 +10,6 @@ scope of a single step has one row per function or node, and a window is enough.
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -98,17 +97,6 @@ def keep_complete(rows: DataFrame, fields: Sequence[str], scope: Sequence[str])
     return assign(complete, **{field: f"nanvl({field}, NULL)" for field in fields}).drop("collected")
 
 
-def union_platforms(tables: Iterable[DataFrame]) -> DataFrame:
-    """Stack tables with different fields; a field that a table lacks is null in its rows."""
-    return reduce(lambda stacked, table: stacked.unionByName(table, allowMissingColumns=True), tables)
-
-
-def concat_common_columns(tables: Sequence[DataFrame]) -> DataFrame:
-    """Stack tables, keeping only the columns that all of them have."""
-    common = [column for column in tables[0].columns if all(column in table.columns for table in tables)]
-    return reduce(DataFrame.union, (table.select(*common) for table in tables))
-
-
 def _present(fields: Iterable[str]) -> str:
     return "(" + " + ".join(f"IF({field} IS NULL, 0L, {1 << i}L)" for i, field in enumerate(fields)) + ")"
 

@@ -1,6 +1,7 @@
-"""Join rows back to a summary of their group, however large the group is."""
+"""Joins and unions that stay correct and balanced however their inputs are skewed or partitioned."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -26,3 +27,20 @@ def join_summary(
 def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **aggregates: str) -> DataFrame:
     """Add aggregates of each row's group, as a window would, but without bringing the group into one task."""
     return join_summary(rows, rows.groupBy(*keys).agg(*named(**aggregates)), keys, spread_by)
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables by column name; a column that a table lacks is null in its rows."""
+    *others, last = tables
+    if not others:
+        return last
+    # When all inputs are partitioned alike, Spark 4.1 can skip the next shuffle without having aligned their
+    # partitions, which splits groups. Passing one input through a generator hides its partitioning.
+    opaque = last.selectExpr("inline(array(struct(*)))")
+    return reduce(lambda stacked, table: stacked.unionByName(table, allowMissingColumns=True), [*others, opaque])
+
+
+def union_common_columns(tables: Sequence[DataFrame]) -> DataFrame:
+    """Stack tables, keeping only the columns that all of them have."""
+    common = [column for column in tables[0].columns if all(column in table.columns for table in tables)]
+    return union_all(table.select(*common) for table in tables)

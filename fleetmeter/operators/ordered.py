@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from fleetmeter.functions.sql import assign, named
 from fleetmeter.functions.times import HOUR, floor_micros, micros, seconds_between
+from fleetmeter.operators.joins import union_all
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 ROWS_SO_FAR = "ROWS UNBOUNDED PRECEDING"
@@ -80,7 +81,7 @@ def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tolerance
     payload = [column for column in right.columns if column not in (*keys, "ts")]
     offers = right.selectExpr(*keys, "ts", f"struct(ts, {', '.join(payload)}) AS offer")
     requests = assign(left, slice=_slice_of("ts", tolerance))
-    both = requests.unionByName(with_history(offers, tolerance, tolerance), allowMissingColumns=True)
+    both = union_all([requests, with_history(offers, tolerance, tolerance)])
     matched = assign(both, match=f"last(offer, true) {over([*keys, 'slice'], 'ts, offer IS NULL', ROWS_SO_FAR)}")
     recent = f"{seconds_between('match.ts', 'ts')} < {tolerance}"
     found = (f"IF({recent}, match.{column}, NULL) AS {column}" for column in payload)

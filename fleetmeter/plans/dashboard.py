@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from fleetmeter.functions.sql import assign, literal, named, switch
 from fleetmeter.functions.times import ALL_TIME, HOUR, TimeRange, bucket_start
-from fleetmeter.operators.align import concat_common_columns
 from fleetmeter.operators.buckets import bucket_means, fill_null_buckets
+from fleetmeter.operators.joins import union_all
 from fleetmeter.operators.merge import keep_greatest
 from fleetmeter.operators.ordered import episodes, over
 from fleetmeter.operators.selection import TagSelection, select_points
@@ -115,7 +115,7 @@ def tag_values(tables: Sequence[DataFrame], tags: Sequence[str], span: TimeRange
         for table in tables
         if set(tags) & set(table.columns)
     ]
-    return concat_common_columns(pairs).where("tag_value != ''").distinct()
+    return union_all(pairs).where("tag_value != ''").distinct()
 
 
 def downsample(points: DataFrame, layout: UsageLayout, bucket_seconds: float = HOUR) -> DataFrame:

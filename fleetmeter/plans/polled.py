@@ -24,7 +24,8 @@ from fleetmeter.functions.naming import (
 )
 from fleetmeter.functions.numbers import NAN
 from fleetmeter.functions.sql import assign, literal, one_of
-from fleetmeter.operators.align import Rollup, align_outer, keep_complete, rollup, union_platforms
+from fleetmeter.operators.align import Rollup, align_outer, keep_complete, rollup
+from fleetmeter.operators.joins import union_all
 from fleetmeter.plans import aws, gcf
 from fleetmeter.plans.energy import ENERGY_FIELDS, FUNCTION_CPU, function_energy
 from fleetmeter.plans.recipes import NODE_POWER, ON_OPENFAAS, POD_DISK_OPERATIONS
@@ -52,7 +53,7 @@ _TOTAL_MEMORY = "total_avg_mem_per_node"
 
 def function_rows(responses: DataFrame, configs: DataFrame, platforms: Sequence[str] = PLATFORMS) -> DataFrame:
     """One row per poll, function and time, each cluster's computed by the rules of its configured platform."""
-    return union_platforms(_platform_rows(on_platform(responses, configs, name), name) for name in platforms)
+    return union_all(_platform_rows(on_platform(responses, configs, name), name) for name in platforms)
 
 
 def system_rows(responses: DataFrame, configs: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from fleetmeter.functions.naming import AWS, GCF, IS_ATTRIBUTED, OPENFAAS, OPENW
 from fleetmeter.functions.numbers import BYTES_PER_MEBIBYTE
 from fleetmeter.functions.sql import assign, computed_once, literal, unique
 from fleetmeter.operators.align import Rollup, align_zero_filled, rollup_mean, rollup_sum
+from fleetmeter.operators.joins import union_common_columns
 from fleetmeter.operators.merge import keep_greatest
 from fleetmeter.plans.energy import energy_measures
 
@@ -103,8 +104,7 @@ def self_hosted_usage(measures: DataFrame, platform: str, scope: Sequence[str])
     Series that belong to no function give no row, but they do show that a field was collected.
     """
     if platform == OPENFAAS:
-        energy = energy_measures(measures, scope)
-        measures = measures.select(*energy.columns).union(energy)
+        measures = union_common_columns([measures, energy_measures(measures, scope)])
     rows = align_zero_filled(measures, unique(*scope, "raw_name", "ts"), rollups(PLATFORM_FIELDS[platform]), scope)
     return finalize_usage(drop_unattributed(rows), platform, scope)
 

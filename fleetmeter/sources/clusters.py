@@ -1,21 +1,32 @@
-"""The cluster registry: which platform a cluster runs and whether it collects power readings.
+"""The cluster registry: which platform a cluster runs and whether it collects power readings."""
 
-No join here forces a broadcast. Spark broadcasts the registry while its size is below
-``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise.
-"""
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from fleetmeter.folders import Folder
 from fleetmeter.functions.naming import PLATFORMS
 from fleetmeter.functions.sql import named, one_of
+from fleetmeter.operators.joins import join_summary
+
+# A registry within these limits, which leave room for some hundred thousand clusters, is broadcast.
+_MOST_BROADCAST_BYTES = 4 * 1024 * 1024
+_MOST_BROADCAST_FILES = 32
 
 
 def on_platform(rows: DataFrame, configs: DataFrame, *platforms: str) -> DataFrame:
-    """Keep the rows of clusters on the given platforms, adding ``platform`` and the flag ``metered``."""
+    """Keep the timed rows or responses of clusters on the given platforms, adding ``platform`` and ``metered``.
+
+    A registry that is not known to be small is joined with a salt. A plain join would leave the rows partitioned
+    by cluster, and Spark would then run the whole job for the largest cluster in one task.
+    """
     clusters = configs.where(one_of("cluster_type", platforms)).selectExpr(
         "cluster_name", "cluster_type AS platform", "power_collection <=> 'True' AS metered"
     )
-    return rows.join(clusters, "cluster_name")
+    if _is_small(configs):
+        return rows.join(F.broadcast(clusters), "cluster_name")
+    return join_summary(rows, clusters, ["cluster_name"], ["ts" if "ts" in rows.columns else "response_id"])
 
 
 def unassigned_clusters(responses: DataFrame, configs: DataFrame) -> DataFrame:
@@ -32,3 +43,10 @@ def unassigned_clusters(responses: DataFrame, configs: DataFrame) -> DataFrame:
             "last_polled_at",
         )
     )
+
+
+def _is_small(configs: DataFrame) -> bool:
+    files = configs.inputFiles()
+    if not 0 < len(files) <= _MOST_BROADCAST_FILES:
+        return False
+    return sum(Folder(configs.sparkSession, unquote(file)).size() for file in files) <= _MOST_BROADCAST_BYTES

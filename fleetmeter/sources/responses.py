@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from fleetmeter.functions.sql import assign, computed_once, literal, switch
+from fleetmeter.operators.joins import join_summary
 
 POLL = ("cluster_name", "poll_id")
 
@@ -66,6 +67,11 @@ def of_source(responses: DataFrame, source: str) -> DataFrame:
     return responses.where(f"source = {literal(source)}")
 
 
+def of_same_polls(responses: DataFrame, others: DataFrame) -> DataFrame:
+    """The responses whose poll also has one among ``others``."""
+    return join_summary(responses, others.select(*POLL).distinct(), POLL, ["response_id"], "left_semi")
+
+
 def with_document(responses: DataFrame, schema: str) -> DataFrame:
     """Add ``document``: the body read against ``schema``, or null unless all of it is valid JSON.
 

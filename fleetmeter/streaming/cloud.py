@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetmeter.functions.sql import assign
 from fleetmeter.functions.times import MINUTE
-from fleetmeter.operators.align import union_platforms
+from fleetmeter.operators.joins import union_all
 from fleetmeter.plans import aws, gcf
 from fleetmeter.session import run_together
 from fleetmeter.sinks.tables import BatchTable
@@ -96,7 +96,7 @@ def start_lambda_log_join(
             lambda: tables.quarantine.add(part["rejected"]),
         )
 
-    stacked = union_platforms(assign(rows, side=f"'{name}'") for name, rows in sides.items())
+    stacked = union_all(assign(rows, side=f"'{name}'") for name, rows in sides.items())
     return for_each_closed_batch(stacked, options, store)
 
 

@@ -15,7 +15,7 @@ from fleetmeter.schemas import ddl
 from fleetmeter.session import cut_lineage, run_together
 from fleetmeter.sinks.usage_table import UsageTable
 from fleetmeter.sinks.warehouse import Warehouse
-from fleetmeter.sources.responses import POLL, STACKED_TYPES, stack_responses
+from fleetmeter.sources.responses import STACKED_TYPES, of_same_polls, stack_responses
 from fleetmeter.sources.tables import Landing
 from fleetmeter.streaming.runtime import StreamOptions, for_each_batch
 
@@ -41,7 +41,7 @@ class ResponseArchive:
         reader = self.spark.read.schema(ddl({**STACKED_TYPES, "batch": "bigint"}))
         filed = reader.parquet(*(f"{self.path}/last_poll={n}" for n in shelves))
         candidates = filed.where(f"batch < {batch_id} AND poll_id >= {first_poll}L")
-        parts = cut_lineage(candidates.join(responses.select(*POLL).distinct(), list(POLL), "left_semi"))
+        parts = cut_lineage(of_same_polls(candidates, responses))
         return None if parts.isEmpty() else parts.select(*STACKED_TYPES)
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from fleetmeter.functions.numbers import magnitude_band
 from fleetmeter.functions.times import TimeRange
-from fleetmeter.operators import align, ordered
+from fleetmeter.operators import align, joins, ordered
 from fleetmeter.operators.buckets import bucket_means, fill_null_buckets
 from fleetmeter.operators.components import connected_components
 from fleetmeter.operators.merge import keep_greatest, latest_values, surviving_writes, upsert_points
@@ -42,8 +42,8 @@ def test_inner_alignment_skips_absent_fields_and_counts_points_without_value(mea
 
 def test_stacking_keeps_all_or_only_common_columns(spark):
     tables = [frame(spark, "a int, b int", [(1, 2)]), frame(spark, "c int, a int", [(3, 1)])]
-    assert values(align.union_platforms(tables)) == [(1, None, 3), (1, 2, None)]
-    assert values(align.concat_common_columns(tables)) == [(1,), (1,)]
+    assert values(joins.union_all(tables)) == [(1, None, 3), (1, 2, None)]
+    assert values(joins.union_common_columns(tables)) == [(1,), (1,)]
 
 
 def test_rows_win_whole_or_column_by_column(spark):

@@ -11,14 +11,15 @@ from fleetmeter.operators.joins import with_group_totals
 from fleetmeter.plans import dashboard, polled
 from fleetmeter.plans.measures import measure
 from fleetmeter.plans.recipes import FUNCTION_RECIPES
-from fleetmeter.plans.usage import WHOLE_HISTORY, self_hosted_usage
-from fleetmeter.queries import cloud, insights, metrics, panels, polls, series
+from fleetmeter.plans.usage import WHOLE_HISTORY, platform_columns, self_hosted_usage
+from fleetmeter.queries import cloud, insights, metrics, metrics_sql, panels, polls, series
 from fleetmeter.schemas import INFRASTRUCTURE
 from fleetmeter.sinks.usage_table import UsageTable
 from fleetmeter.sources.clusters import on_platform
 from fleetmeter.sources.responses import USAGE_SOURCES
 from fleetmeter.sources.tables import read_table
 from tests.builders import at, frame, values, write
+from tests.compare import assert_same_rows, run_sql
 
 
 def executed_plan(result) -> str:
@@ -54,6 +55,20 @@ def test_a_whole_usage_table_scans_the_samples_once(spark, tiny_data_dir):
     assert plan.count("Generate inline(transform(sequence") == 2
 
 
+@pytest.mark.parametrize("partitioned_by_cluster", [False, True])
+def test_results_hold_without_any_broadcast_and_on_partitioned_input(spark, tiny_data_dir, partitioned_by_cluster):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    samples, configs = (read_table(session, tiny_data_dir, name) for name in ("metric_samples", "cluster_configs"))
+    if partitioned_by_cluster:
+        samples = samples.repartition(8, "cluster_name")
+    else:
+        configs = session.createDataFrame(configs.toArrow())
+    measures = measure(on_platform(samples, configs, OPENFAAS), FUNCTION_RECIPES[OPENFAAS])
+    rows = self_hosted_usage(measures, OPENFAAS, WHOLE_HISTORY).select(*platform_columns(OPENFAAS))
+    assert_same_rows(rows.toArrow(), run_sql(tiny_data_dir, metrics_sql.BACKFILL_OPENFAAS_USAGE))
+
+
 @pytest.mark.parametrize(("platform", "inputs"), [(OPENFAAS, 2), (OPENWHISK, 1), (AWS, 2), (GCF, 1)])
 def test_each_kind_of_response_is_parsed_once(spark, data_dir, platform, inputs):
     responses = landed_responses(spark, data_dir, USAGE_SOURCES)
