@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmeter.functions.naming import AWS, GCF, SELF_HOSTED
+from fleetmeter.functions.naming import AWS, GCF, OPENFAAS, OPENWHISK, SELF_HOSTED
 from fleetmeter.functions.times import ALL_TIME, TimeRange
 from fleetmeter.operators.grid import MINUTES, Grid
 from fleetmeter.operators.merge import keep_greatest
@@ -25,17 +25,15 @@ def backfill_all_clusters(spark: SparkSession, data_dir: str, warehouse: Warehou
         read_table(spark, data_dir, name)
         for name in ("metric_samples", "lambda_observations", "lambda_log_payloads", "gcf_points", "cluster_configs")
     )
-
-    def fill_functions_table() -> None:
-        for platform in SELF_HOSTED:
-            backfill_function_usage(samples, configs, platform, warehouse.functions, Grid(span=span))
-        backfill_lambda_usage(observations, logs, configs, warehouse.functions, span)
-        backfill_gcf_usage(points, configs, warehouse.functions, span)
-
-    def fill_infrastructure_table() -> None:
-        backfill_system_usage(samples, configs, warehouse.infrastructure, Grid(span=span))
-
-    run_together(spark, fill_functions_table, fill_infrastructure_table)
+    functions, grid = warehouse.functions, Grid(span=span)
+    run_together(
+        spark,
+        lambda: backfill_function_usage(samples, configs, OPENFAAS, functions, grid),
+        lambda: backfill_function_usage(samples, configs, OPENWHISK, functions, grid),
+        lambda: backfill_lambda_usage(observations, logs, configs, functions, span),
+        lambda: backfill_gcf_usage(points, configs, functions, span),
+        lambda: backfill_system_usage(samples, configs, warehouse.infrastructure, grid),
+    )
 
 
 def backfill_function_usage(

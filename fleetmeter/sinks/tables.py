@@ -1,5 +1,6 @@
 """Parquet tables with a declared schema, partitioned by date or by the stream batch that wrote them."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -16,6 +17,14 @@ def replacing_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns)
 
 
+def appending(rows: DataFrame, *columns: str) -> DataFrameWriter:
+    """A writer that adds a new, uniquely named subfolder to each partition for which it has rows.
+
+    Plain appends to one path share a temporary folder and can destroy each other's files. These can run at once.
+    """
+    return replacing_partitions(assign(rows, part=f"'p{uuid.uuid4().hex}'"), *columns, "part")
+
+
 def read_parquet(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """The table at ``path``, or no rows if nothing was written yet."""
     if Folder(spark, path).exists():
@@ -42,7 +51,7 @@ class DatedTable:
         if span == ALL_TIME or Folder(self.spark, f"{self.path}/_spark_metadata").exists():
             rows = read_parquet(self.spark, self.path, self.types)
         elif folders := [f"{self.path}/date={day}" for day in self.dates() if span.touches(day)]:
-            rows = self.spark.read.schema(ddl(self.types)).parquet(*folders)
+            rows = self.spark.read.schema(ddl(self.types)).option("basePath", self.path).parquet(*folders)
         else:
             rows = no_rows(self.spark, self.types)
         return rows.where(span.holds(self.time)).selectExpr(*self.types)
@@ -54,7 +63,7 @@ class DatedTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows, in few files of even size. Without rows no data file is written."""
         balanced = self.dated(rows).hint("rebalance", "date")
-        self._sorted(balanced).write.mode("append").partitionBy("date").parquet(self.path)
+        appending(self._sorted(balanced), "date").parquet(self.path)
 
     def replace_dates(self, rows: DataFrame) -> None:
         """Make the rows the whole content of every date they touch."""

@@ -17,7 +17,7 @@ from fleetmeter.functions.times import ALL_TIME, TimeRange
 from fleetmeter.operators.merge import surviving_writes, upsert_points
 from fleetmeter.operators.selection import time_extent
 from fleetmeter.schemas import UsageLayout
-from fleetmeter.sinks.tables import DatedTable, read_parquet
+from fleetmeter.sinks.tables import DatedTable, appending, read_parquet
 
 _RESTATEMENT_TYPES = {"restated_cluster": "string", "restated_seq": "bigint", "valid_revision": "bigint"}
 
@@ -27,7 +27,7 @@ class SchemaMismatch(ValueError):
 
 
 class UsageTable:
-    """A usage table at ``path``. One job at a time may write to it; any number may read."""
+    """A usage table at ``path``. Any number of jobs may read it and write to it at the same time."""
 
     def __init__(self, spark: SparkSession, path: str, layout: UsageLayout) -> None:
         self.spark, self.path, self.layout = spark, path, layout
@@ -59,7 +59,7 @@ class UsageTable:
     def restate(self, writes: DataFrame, revision: int) -> None:
         """Void all rows of the listed writes (``cluster_name``, ``write_seq``) from before ``revision``."""
         listed = writes.selectExpr("cluster_name", "write_seq", f"{revision}L").toDF(*_RESTATEMENT_TYPES)
-        listed.hint("rebalance").write.mode("append").parquet(self._restatements)
+        appending(listed.hint("rebalance")).parquet(self._restatements)
 
     def newest_time(self) -> datetime:
         """The greatest ``ts``, found by reading the last date only; the epoch if the table is empty."""

@@ -11,7 +11,8 @@ from fleetmeter.models.linear import fit_linear
 from fleetmeter.models.store import load_parameters
 from fleetmeter.plans import aws, quality
 from fleetmeter.queries import cloud, cloud_sql, insights, insights_sql, series, series_sql
-from tests.builders import at, frame, values, write
+from tests.builders import INF, NAN, at, frame, observation, values, write
+from tests.builders import series as samples_of
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -31,6 +32,21 @@ def test_cardinality_holds_for_a_runaway_label_and_counts_the_empty_value(spark)
     assert request[1:] == pytest.approx((100_000, 100_000), rel=0.05)
 
 
+def test_reordered_and_valueless_copies_add_rows_but_no_series(spark):
+    copies = samples_of("m", {0: 1, 1: None}, a="1", b="2") + samples_of("m", {0: NAN}, b="2", a="1")
+    rows = frame(spark, "metric_samples", copies + samples_of("other", {0: 1}, a="1 ") + samples_of("bare", {0: 1}))
+    assert values(quality.label_cardinality(rows).drop("cluster_name")) == [("a", 4, 2, 2), ("b", 3, 1, 1)]
+
+
+def test_percentiles_skip_repeated_nameless_and_non_finite_durations(spark):
+    usable = [observation(n, "f", "Duration", n, value) for n, value in enumerate((1, 2, 30))]
+    odd = [observation(9, "f", "Duration", 0, value) for value in (NAN, INF, None)]
+    odd += [observation(2, "f", "Duration", 2, 30, delay) for delay in (5, 900)]
+    odd += [observation(8, None, "Duration", 0, 99), observation(7, "f", "Invocations", 0, 99)]
+    percentiles = aws.duration_percentiles(frame(spark, "lambda_observations", usable + odd))
+    assert values(percentiles) == [("aws", "f", 0, 3, 2, 30, 30)]
+
+
 def assert_within_half_a_percent_of_rank(durations: list, count: int, *percentiles: float) -> None:
     assert count == len(durations)
     for share, estimate in zip((0.5, 0.9, 0.99), percentiles, strict=True):

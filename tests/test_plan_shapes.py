@@ -98,7 +98,7 @@ def test_a_panel_reads_only_its_dates_and_fields(spark, tmp_path):
     writes = [write(1, seconds, avg_cpu_user=1) for seconds in (-1, 0, 86_400)]
     table.append(frame(spark, "system_writes", writes).drop("written_at"))
     gauge = dashboard.cpu_gauge(table.read(TimeRange(at(0), at(86_399))), dashboard.View())
-    assert [file.split("/")[-2] for file in gauge.inputFiles()] == ["date=2024-01-01"]
+    assert [file.split("/")[-3] for file in gauge.inputFiles()] == ["date=2024-01-01"]
     plan = executed_plan(gauge)
     assert (scans(plan, "avg_cpu_user"), scans(plan, "avg_cpu_idle")) == (1, 0)
 

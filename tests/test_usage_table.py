@@ -1,13 +1,16 @@
 """The stored usage tables."""
 
 from datetime import timedelta
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from fleetmeter.functions.sql import assign
 from fleetmeter.functions.times import TimeRange
 from fleetmeter.jobs.maintain import store_writes
 from fleetmeter.schemas import FUNCTIONS
+from fleetmeter.session import run_together
 from fleetmeter.sinks.usage_table import SchemaMismatch, UsageTable
 from tests.builders import at, frame, values, write
 
@@ -34,6 +37,15 @@ def test_upserted_rows_beat_everything_stored_but_erase_nothing(spark, table):
     assert values(table.read(), "replicas", "wait_time", "measurement_category") == [(1, 2, "usage")]
 
 
+def test_jobs_can_write_at_the_same_time_and_files_are_sorted_by_key(spark, table, tmp_path):
+    batches = [writes(spark, *(write(1, -t, function=str(job)) for t in range(1, 51))) for job in range(6)]
+    run_together(spark, *(partial(table.append, batch) for batch in batches))
+    assert table.read().count() == 300
+    for file in tmp_path.rglob("*.parquet"):
+        times = pq.read_table(file)["ts"].to_pylist()
+        assert times == sorted(times)
+
+
 def test_empty_writes_leave_no_trace(spark, table, tmp_path):
     store_writes(writes(spark), table)
     assert list(tmp_path.iterdir()) == []
