@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmeter.functions.naming import SELF_HOSTED
+from fleetmeter.functions.naming import PLATFORMS, SELF_HOSTED
 from fleetmeter.functions.sql import named
 from fleetmeter.functions.times import ALL_TIME, DAY, TimeRange
 from fleetmeter.operators.merge import latest_values
@@ -33,9 +33,13 @@ def collect_all_clusters(
     configs = read_table(spark, data_dir, "cluster_configs")
     responses = landed_responses(spark, data_dir, USAGE_SOURCES, span)
     unassigned = unassigned_clusters(responses, configs)
+
+    def collect_platform(platform: str) -> None:
+        _merge_polls(function_rows(responses, configs, [platform]), warehouse.functions, span)
+
     run_together(
         spark,
-        lambda: _merge_polls(function_rows(responses, configs), warehouse.functions, span),
+        *(partial(collect_platform, platform) for platform in PLATFORMS),
         lambda: _merge_polls(system_rows(responses, configs), warehouse.infrastructure, span),
         lambda: warehouse.quarantine.screen(responses),
         lambda: _warn_about(unassigned),

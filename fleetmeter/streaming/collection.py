@@ -61,17 +61,19 @@ def start_collection(landing: Landing, warehouse: Warehouse, options: StreamOpti
         polls = batch if earlier is None else batch.union(earlier)
         run_together(
             spark,
-            lambda: _store_polls(function_rows(polls, configs), earlier, warehouse.functions, batch_id),
-            lambda: _store_polls(system_rows(polls, configs), earlier, warehouse.infrastructure, batch_id),
+            lambda: _store_polls(function_rows(polls, configs), warehouse.functions, batch_id),
+            lambda: _store_polls(system_rows(polls, configs), warehouse.infrastructure, batch_id),
             lambda: warehouse.quarantine.screen(batch),
             lambda: archive.add(batch, batch_id, last_poll),
         )
+        if earlier is not None:
+            reopened = earlier.selectExpr("cluster_name", "poll_id AS write_seq").distinct()
+            for table in (warehouse.functions, warehouse.infrastructure):
+                table.restate(reopened, batch_id)
 
     return for_each_batch(stack_responses(landing.stream), options, collect)
 
 
-def _store_polls(rows: DataFrame, reopened: DataFrame | None, table: UsageTable, revision: int) -> None:
+def _store_polls(rows: DataFrame, table: UsageTable, revision: int) -> None:
     """Store each poll as one write, so that later polls win whichever order they land in."""
     table.append(rows.withColumnRenamed("poll_id", "write_seq"), revision)
-    if reopened is not None:
-        table.restate(reopened.selectExpr("cluster_name", "poll_id AS write_seq").distinct(), revision)
