@@ -21,7 +21,7 @@ from fleetmeter.plans.dashboard import DEFAULT_RANGE_SECONDS, View, memory_episo
 from fleetmeter.queries.catalog import QUERIES
 from fleetmeter.session import build_session
 from fleetmeter.sinks.warehouse import Warehouse
-from fleetmeter.sources.responses import POLL_PERIOD_SECONDS
+from fleetmeter.sources.responses import POLL_PERIOD_SECONDS, POLL_WINDOW_SECONDS
 from fleetmeter.sources.tables import Landing, read_table
 from fleetmeter.streaming.clock import advance_clock
 from fleetmeter.streaming.feeds import FEEDS
@@ -36,9 +36,9 @@ def collect(spark: SparkSession, args: Namespace) -> None:
 
 def start(spark: SparkSession, args: Namespace) -> None:
     """Run a stream as files land, until told to stop. The default one keeps the usage tables current from polls."""
-    feed, options = FEEDS[args.feed], StreamOptions(args.checkpoint, None if args.once else args.period)
-    output = feed.output(spark, args.warehouse)
-    run_until_stopped(spark, args.checkpoint, lambda: feed.start(Landing(spark, args.input), output, options))
+    feed, landing = FEEDS[args.feed], Landing(spark, args.input, files_per_batch=args.files_per_batch)
+    options = StreamOptions(args.checkpoint, None if args.once else args.period, args.horizon)
+    run_until_stopped(spark, args.checkpoint, lambda: feed.start(landing, feed.output(spark, args.warehouse), options))
 
 
 def stop(spark: SparkSession, args: Namespace) -> None:
@@ -156,6 +156,8 @@ _ARGUMENTS = {
     "--checkpoint": {"required": True, "help": "the stream's own folder on shared storage"},
     "--feed": {"choices": list(FEEDS), "default": "polls", "help": "which stream to run"},
     "--period": {"type": float, "default": POLL_PERIOD_SECONDS, "help": "seconds between batches"},
+    "--horizon": {"type": float, "default": POLL_WINDOW_SECONDS, "help": "seconds that raw telemetry may be late"},
+    "--files-per-batch": {"type": int, "help": "files of each table that one batch takes; the rest wait"},
     "--once": {"action": "store_true", "help": "handle what has landed, then end"},
     "--start": {"type": datetime.fromisoformat, "help": "first time included, ISO 8601; UTC unless it names a zone"},
     "--end": {"type": datetime.fromisoformat, "help": "last time included"},
@@ -168,7 +170,7 @@ _ARGUMENTS = {
 }
 _COMMANDS = {
     collect: ("--input", "--warehouse", "--start", "--end"),
-    start: ("--input", "--warehouse", "--checkpoint", "--feed", "--period", "--once"),
+    start: ("--input", "--warehouse", "--checkpoint", "--feed", "--period", "--horizon", "--files-per-batch", "--once"),
     stop: ("--checkpoint",),
     heartbeat: ("--checkpoint", "--until"),
     rebuild: ("--input", "--warehouse", "--feed"),

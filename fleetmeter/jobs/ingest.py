@@ -8,18 +8,10 @@ from fleetmeter.functions.labels import LABEL_SET, series_key
 from fleetmeter.functions.numbers import is_finite
 from fleetmeter.functions.sql import assign, named
 from fleetmeter.functions.times import TimeRange
+from fleetmeter.schemas import RAW_SAMPLE_TYPES
 from fleetmeter.session import run_together
 from fleetmeter.sinks.tables import DatedTable
 
-RAW_SAMPLE_TYPES = {
-    "cluster_name": "string",
-    "metric": "string",
-    "labels": "map<string,string>",
-    "ts": "timestamp",
-    "value": "double",
-    "received_at": "timestamp",
-}
-
 
 class SampleStore:
     """The table of clean ``samples``, which every sample operator can read, and the ``rejected`` rows.

@@ -105,12 +105,18 @@ def _responses(request_columns: str) -> str:
     )
 
 
+RAW_SAMPLE_TYPES = {
+    "cluster_name": "string",
+    "metric": "string",
+    "labels": "map<string,string>",
+    "ts": "timestamp",
+    "value": "double",
+    "received_at": "timestamp",
+}
+
 INPUT_SCHEMAS = {
     "cluster_configs": "cluster_name string, cluster_type string, power_collection string, cluster_region string",
-    "metric_samples": (
-        "cluster_name string, metric string, labels map<string,string>, ts timestamp, value double, "
-        "received_at timestamp"
-    ),
+    "metric_samples": ddl(RAW_SAMPLE_TYPES),
     "range_payloads": _responses("category string, field string"),
     "instant_payloads": _responses("category string, field string"),
     "lambda_metric_payloads": _responses("field string"),

@@ -38,7 +38,10 @@ def no_rows(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
 
 
 class DatedTable:
-    """A table partitioned by the UTC ``date`` of its ``time`` column, with files sorted by ``order``."""
+    """A table partitioned by the UTC ``date`` of its ``time`` column, with files sorted by ``order``.
+
+    A table is either appended to or has its dates replaced, not both.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, types: Mapping[str, str], time: str = "ts", order: Sequence[str] = ()
@@ -78,7 +81,10 @@ class DatedTable:
 
 
 class BatchTable:
-    """A table with one partition per stream batch, so that a batch which runs twice replaces its own rows."""
+    """A table with one partition per stream batch, so that a batch which runs twice replaces its own rows.
+
+    Batches are numbered by their checkpoint, so a stream with a new checkpoint needs a new table.
+    """
 
     def __init__(self, spark: SparkSession, path: str, types: Mapping[str, str]) -> None:
         self.spark, self.path, self.types = spark, path, dict(types)

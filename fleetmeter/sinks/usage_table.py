@@ -45,9 +45,12 @@ class UsageTable:
         restatements = read_parquet(self.spark, self._restatements, _RESTATEMENT_TYPES)
         return self._log.read(span).join(restatements, replaced, "left_anti").drop("revision")
 
-    def append(self, writes: DataFrame, revision: int = 0) -> None:
-        """Add rows that carry their own ``write_seq``. They may lack any column but that and the key."""
-        self._log.append(assign(self._conformed(writes), revision=f"{revision}L"))
+    def append(self, writes: DataFrame, revision: int | None = None) -> None:
+        """Add rows that carry their own ``write_seq``. They may lack any column but that and the key.
+
+        Only rows that are given a ``revision`` can be restated later.
+        """
+        self._log.append(self._conformed(writes).withColumn("revision", F.lit(revision).cast("bigint")))
 
     def upsert(self, rows: DataFrame, span: TimeRange = ALL_TIME) -> None:
         """Add rows as one write that is later than everything stored: their non-null values win.

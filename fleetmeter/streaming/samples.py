@@ -10,7 +10,6 @@ from fleetmeter.functions.labels import series_key
 from fleetmeter.functions.naming import SELF_HOSTED
 from fleetmeter.functions.sql import assign, named
 from fleetmeter.functions.times import MINUTE, bucket_start, micros, seconds_between
-from fleetmeter.jobs.ingest import RAW_SAMPLE_TYPES
 from fleetmeter.operators.grid import (
     GATHER_SAMPLES,
     MINUTES,
@@ -24,6 +23,7 @@ from fleetmeter.plans.measures import measure_blocks, wanted_samples
 from fleetmeter.plans.recipes import FUNCTION_RECIPES, SYSTEM_RECIPES, Recipe
 from fleetmeter.plans.scraped import system_usage
 from fleetmeter.plans.usage import EACH_STEP, self_hosted_usage
+from fleetmeter.schemas import RAW_SAMPLE_TYPES
 from fleetmeter.session import run_together
 from fleetmeter.sinks.tables import BatchTable, DatedTable
 from fleetmeter.sinks.usage_table import UsageTable

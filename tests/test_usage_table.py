@@ -63,10 +63,13 @@ def test_rows_that_do_not_fit_are_refused(spark, table):
 
 
 def test_a_restated_write_uncovers_the_one_before_it(spark, table):
-    table.append(writes(spark, write(1, 0, replicas=1), write(2, 0, replicas=2), write(2, 0, "other", replicas=7)))
+    polls = write(1, 0, replicas=1), write(2, 0, replicas=2), write(2, 0, "other", replicas=7)
+    table.append(writes(spark, *polls), revision=0)
+    table.append(writes(spark, write(2, 120, replicas=4)))
     table.append(writes(spark, write(2, 60, replicas=3)), revision=1)
     table.restate(writes(spark, write(2, 0)), revision=1)
-    assert values(table.read(), "cluster_name", "ts", "replicas") == [("faas", 0, 1), ("faas", 60, 3), ("other", 0, 7)]
+    stored = values(table.read(), "cluster_name", "ts", "replicas")
+    assert stored == [("faas", 0, 1), ("faas", 60, 3), ("faas", 120, 4), ("other", 0, 7)]
 
 
 def test_compaction_copies_what_counts_in_its_range(spark, table, tmp_path):
