@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.functions.naming import AWS, GCF, OPENFAAS, OPENWHISK, SELF_HOSTED
-from fleetmeter.functions.times import ALL_TIME, TimeRange
+from fleetmeter.functions.times import ALL_TIME, DAY, TimeRange
 from fleetmeter.operators.grid import MINUTES, Grid
 from fleetmeter.operators.merge import keep_greatest
 from fleetmeter.plans import aws, gcf
@@ -54,7 +54,9 @@ def backfill_lambda_usage(
     observations: DataFrame, log_responses: DataFrame, configs: DataFrame, table: UsageTable, span: TimeRange = ALL_TIME
 ) -> None:
     """Write the function rows of AWS clusters from raw observations and landed log responses."""
-    reports = scan_lambda_logs(on_platform(log_responses, configs, AWS))
+    # A poll returns only recent lines, so bodies polled days away from the range need no parsing.
+    nearby = log_responses.where(span.widened(DAY, DAY).holds("polled_at"))
+    reports = scan_lambda_logs(on_platform(nearby, configs, AWS))
     table.upsert(aws.observed_usage(on_platform(observations, configs, AWS), reports, span), span)
 
 

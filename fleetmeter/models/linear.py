@@ -48,4 +48,9 @@ def fit_linear(
     normal = moments[:, :-1] / np.outer(scale, scale) + ridge * np.eye(len(features))
     weights = np.linalg.lstsq(normal, moments[:, -1] / scale, rcond=1e-12)[0] / scale
     offset = means[-1] - float(weights @ means[:-1]) if intercept else 0.0
-    return LinearModel(offset, dict(zip(features, weights.tolist())))
+    return LinearModel(_repeatable(offset), dict(zip(features, map(_repeatable, weights))))
+
+
+def _repeatable(coefficient: float) -> float:
+    """Drop the last digits, which depend on the order in which tasks finish, so that a refit gives the same model."""
+    return float(f"{coefficient:.10g}")

@@ -47,7 +47,7 @@ def fit_centres(vectors: DataFrame, classes: int = 4, seed: int = 0) -> Centres:
     """Centres that each are the mean of the vectors nearest to them; fewer only if distinct vectors run out."""
     if vectors.isEmpty():
         return []
-    search = KMeans(featuresCol="vector", k=classes, seed=seed, tol=0.0, maxIter=_MOST_PASSES)
+    search = KMeans(featuresCol="vector", k=classes, seed=seed, tol=_SETTLED_WITHIN, maxIter=_MOST_PASSES)
     found = search.fit(vectors.select(array_to_vector(F.expr(_VECTOR)).alias("vector"))).clusterCenters()
     return settle(vectors, sorted(centre.tolist() for centre in found), classes)
 
