@@ -46,28 +46,14 @@ def behaviour(functions: DataFrame, system: DataFrame) -> DataFrame:
 
 
 def fit_profiles(points: DataFrame) -> DataFrame:
-    """One row per function: each signal's mean and spread, and the Cholesky factor of their correlations.
+    """One profile per function. Runs a job.
 
-    A signal with too few points has no mean and is never judged. Correlations from few points are shrunk.
+    Signals that are missing at different times can have correlations that do not fit together, which would
+    make every point look surprising. So a profile also records how large its surprises usually are.
     """
-    moments = {}
-    for signal in SIGNALS:
-        moments[f"mean_{signal}"] = f"IF(count({signal}) >= {_FEWEST_POINTS}, avg({signal}), NULL)"
-        moments[f"spread_{signal}"] = f"hypot(stddev_pop({signal}), {_LEAST_SPREADS[signal]})"
-    for a, b in combinations(SIGNALS, 2):
-        moments[f"{b}_on_{a}"] = f"covar_pop({a}, {b}) * count({a} + {b}) / (count({a} + {b}) + {len(SIGNALS)})"
-    profiles = points.groupBy(*_FUNCTION).agg(*named(**moments))
-    names = list(SIGNALS)
-    for position, a in enumerate(names):
-        earlier = names[:position]
-        own = f"sqrt(greatest(1 - {_sum(f'pow({a}_on_{c}, 2)' for c in earlier)}, {_LEAST_OWN_VARIANCE}))"
-        loadings = {
-            f"{b}_on_{a}": f"coalesce(({b}_on_{a} / spread_{a} / spread_{b}"
-            f" - {_sum(f'{a}_on_{c} * {b}_on_{c}' for c in earlier)}) / {own}, 0D)"
-            for b in names[position + 1 :]
-        }
-        profiles = assign(profiles, **{f"own_{a}": own}, **loadings)
-    return profiles
+    factors = cut_lineage(_factorise(points))
+    usual = {f"usual_{signal}": f"greatest(sqrt(avg(pow(surprise_{signal}, 2))), 1D)" for signal in _JUDGED}
+    return factors.join(_with_surprises(points, factors).groupBy(*_FUNCTION).agg(*named(**usual)), _FUNCTION)
 
 
 def score(points: DataFrame, profiles: DataFrame, false_alarm_rate: float = 1e-4) -> DataFrame:
@@ -76,12 +62,8 @@ def score(points: DataFrame, profiles: DataFrame, false_alarm_rate: float = 1e-4
     The score is on the scale of a standard normal, whatever the number of signals. It is null, and the point
     no anomaly, if no signal could be judged.
     """
-    rows = join_summary(points, profiles, _FUNCTION, ["ts"], "left")
-    names = list(SIGNALS)
-    for position, signal in enumerate(names):
-        expected = _sum(f"coalesce({signal}_on_{c} * surprise_{c}, 0D)" for c in names[:position])
-        surprise = f"(({signal} - mean_{signal}) / spread_{signal} - {expected}) / own_{signal}"
-        rows = assign(rows, **{f"surprise_{signal}": surprise})
+    calibrated = {f"surprise_{signal}": f"surprise_{signal} / usual_{signal}" for signal in _JUDGED}
+    rows = assign(_with_surprises(points, profiles), **calibrated)
     ranked = (f"struct(abs(surprise_{s}) AS size, '{s}' AS signal, surprise_{s} AS deviation)" for s in _JUDGED)
     totals = assign(
         rows,
@@ -119,5 +101,41 @@ def load_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(latest_version(spark, folder))
 
 
+def _factorise(points: DataFrame) -> DataFrame:
+    """One row per function: each signal's mean and spread, and the Cholesky factor of their correlations.
+
+    A signal with too few points has no mean and is never judged. Correlations from few points are shrunk.
+    """
+    moments = {}
+    for signal in SIGNALS:
+        moments[f"mean_{signal}"] = f"IF(count({signal}) >= {_FEWEST_POINTS}, avg({signal}), NULL)"
+        moments[f"spread_{signal}"] = f"hypot(stddev_pop({signal}), {_LEAST_SPREADS[signal]})"
+    for a, b in combinations(SIGNALS, 2):
+        moments[f"{b}_on_{a}"] = f"covar_pop({a}, {b}) * count({a} + {b}) / (count({a} + {b}) + {len(SIGNALS)})"
+    profiles = points.groupBy(*_FUNCTION).agg(*named(**moments))
+    names = list(SIGNALS)
+    for position, a in enumerate(names):
+        earlier = names[:position]
+        own = f"sqrt(greatest(1 - {_sum(f'pow({a}_on_{c}, 2)' for c in earlier)}, {_LEAST_OWN_VARIANCE}))"
+        loadings = {
+            f"{b}_on_{a}": f"coalesce(({b}_on_{a} / spread_{a} / spread_{b}"
+            f" - {_sum(f'{a}_on_{c} * {b}_on_{c}' for c in earlier)}) / {own}, 0D)"
+            for b in names[position + 1 :]
+        }
+        profiles = assign(profiles, **{f"own_{a}": own}, **loadings)
+    return profiles
+
+
+def _with_surprises(points: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add, in standard deviations, how far each signal lies from what the earlier ones predict."""
+    rows = join_summary(points, profiles, _FUNCTION, ["ts"], "left")
+    names = list(SIGNALS)
+    for position, signal in enumerate(names):
+        expected = _sum(f"coalesce({signal}_on_{c} * surprise_{c}, 0D)" for c in names[:position])
+        surprise = f"(({signal} - mean_{signal}) / spread_{signal} - {expected}) / own_{signal}"
+        rows = assign(rows, **{f"surprise_{signal}": surprise})
+    return rows
+
+
 def _sum(terms: Iterable[str]) -> str:
     return "(" + (" + ".join(terms) or "0") + ")"

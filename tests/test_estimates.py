@@ -190,6 +190,21 @@ def test_anomalies_are_departures_from_a_functions_own_joint_behaviour(spark, tm
     assert [row[1] for row in rows if row[4] is None] == ["empty", "new"]
 
 
+def test_signals_that_are_missing_in_patterns_raise_no_flood_of_alarms(spark, tmp_path):
+    draw = random.Random(4)
+
+    def point(minute):
+        # Memory is reported in every other minute, and only in those does traffic swing widely.
+        reported = minute % 2 == 0
+        calls = draw.lognormvariate(8, 2 if reported else 0.1)
+        memory = calls * draw.lognormvariate(0, 1) if reported else None
+        return write(1, 60 * minute, success_invocations=calls, pods_mem_sum_bytes=memory)
+
+    functions = frame(spark, "function_writes", [point(minute) for minute in range(600)])
+    scored = anomalies.train_anomaly_profiles(functions, frame(spark, "system_writes", []), str(tmp_path))
+    assert scored.where("is_anomaly").count() <= 6
+
+
 def test_most_points_of_the_shared_tables_are_scored_and_few_are_anomalies(spark, data_dir):
     scored = insights.usage_anomalies(spark, data_dir).toPandas()
     assert not scored.duplicated(["cluster_name", "function_name", "ts"]).any()
