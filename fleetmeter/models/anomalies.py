@@ -90,9 +90,8 @@ def train_anomaly_profiles(functions: DataFrame, system: DataFrame, folder: str)
     """
     spark = functions.sparkSession
     points = cut_lineage(behaviour(functions, system))
-    ordinary = score(points, cut_lineage(fit_profiles(points)), false_alarm_rate=1e-3)
-    trimmed = assign(ordinary, **{signal: f"IF(is_anomaly, NULL, {signal})" for signal in SIGNALS})
-    fit_profiles(trimmed).write.parquet(new_version(spark, folder))
+    screened = score(points, fit_profiles(points), false_alarm_rate=1e-3).select(*points.columns, "is_anomaly")
+    fit_profiles(cut_lineage(screened).where("NOT is_anomaly")).write.parquet(new_version(spark, folder))
     return score(points, load_profiles(spark, folder)).drop(*SIGNALS)
 
 
