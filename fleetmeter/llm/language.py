@@ -1,27 +1,31 @@
 """Language identification by compression.
 
-Each language is a zstandard raw-content dictionary of its own text. A document is encoded once with every
+Each language is a zstandard raw-content dictionary of its own words. A document is encoded once with every
 dictionary and belongs to the language that makes it smallest. If the runner-up comes too close, it is rejected.
 """
 
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched, filterfalse
 
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmeter.llm.batches import map_rows, text_function
+from fleetmeter.functions.sql import named
+from fleetmeter.llm.batches import map_groups, map_rows, text_function
 from fleetmeter.llm.tables import TEXT, id_and_text
 from fleetmeter.llm.words import plain_words
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.005
 
-_EXCERPTS = 256
 _EXCERPT_CHARS = 1024
-# A long text soon predicts itself better than any dictionary does, so it is encoded in independent frames.
-_FRAME_BYTES = 1024
+# A text soon predicts itself better than any dictionary does. It is therefore encoded in independent frames, each
+# of which holds a word only once.
+_FRAME_WORDS = 256
 # zstandard stores input that shrinks too little as it is, which would make all languages tie on a short text.
 _PADDING = bytes(64)
 
@@ -33,29 +37,34 @@ class LanguageModel:
     dictionaries: dict[str, bytes]
 
 
-def fit_language_model(docs: DataFrame, dictionary_bytes: int = 96 << 10, max_languages: int = 256) -> LanguageModel:
-    """Build a dictionary for each ``lang`` from its documents' ``text``.
+def fit_language_model(
+    docs: DataFrame, excerpts: int = 1024, dictionary_bytes: int = 64 << 10, max_languages: int = 256
+) -> LanguageModel:
+    """Build a dictionary for each ``lang`` from the commonest words of its documents' ``text``.
 
-    The sample is bounded: per language, one excerpt of 1,024 characters from each of at most 256 distinct texts,
-    drawn by hash. Rows without a language or without a letter teach nothing. More than ``max_languages``
+    The sample is bounded: per language, 1,024 characters from the middle of each of at most ``excerpts`` distinct
+    texts, drawn by hash. Rows without a language or without a letter teach nothing. More than ``max_languages``
     languages raise ``ValueError``, which also bounds the model that the tasks receive.
     """
-    excerpts = docs.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'").selectExpr(
+
+    def dictionary(key: tuple[str], drawn: list[tuple[str, int]]) -> list[tuple]:
+        counts = Counter(word for excerpt, _ in drawn for word in set(_words(excerpt)))
+        # Matches near the end of a dictionary are the cheapest, so the commonest words go last.
+        content = b" ".join([b"", *sorted(counts, key=lambda word: (counts[word], word)), b""])
+        return [(*key, content[-dictionary_bytes:], sum(documents for _, documents in drawn))]
+
+    known = docs.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'").selectExpr(
         "CAST(lang AS string) AS lang",
         "xxhash64(text) AS draw",
         f"substring({TEXT}, greatest(1, (length(text) - {_EXCERPT_CHARS}) DIV 2), {_EXCERPT_CHARS}) AS excerpt",
     )
-    slots = excerpts.groupBy("lang", F.pmod("draw", F.lit(_EXCERPTS)).alias("slot"))
-    drawn = slots.agg(F.min_by("excerpt", "draw"), F.count("*")).limit(max_languages * _EXCERPTS + 1).collect()
-
-    content, documents = {}, {}
-    for lang, _, excerpt, count in sorted(drawn):
-        content.setdefault(lang, []).append(_letters(excerpt))
-        documents[lang] = documents.get(lang, 0) + count
-    if len(content) > max_languages:
+    slots = known.groupBy("lang", F.pmod("draw", F.lit(excerpts)).alias("slot"))
+    sample = slots.agg(*named(excerpt="min_by(excerpt, draw)", documents="count(*)")).drop("slot")
+    built = map_groups(sample, ["lang"], dictionary, "lang string, content binary, documents bigint")
+    languages = built.orderBy(F.desc("documents"), "lang").limit(max_languages + 1).collect()
+    if len(languages) > max_languages:
         raise ValueError(f"the documents name more than {max_languages} languages")
-    by_frequency = sorted(content, key=lambda lang: (-documents[lang], lang))
-    return LanguageModel({lang: b"".join(content[lang])[:dictionary_bytes] for lang in by_frequency})
+    return LanguageModel({row.lang: bytes(row.content) for row in languages})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float = MIN_MARGIN) -> DataFrame:
@@ -78,9 +87,9 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_margin: float =
     return docs.where(~rejected(F.expr(TEXT)))
 
 
-def _letters(text: str) -> bytes:
-    """The text without case, digits and punctuation, none of which tell languages apart reliably."""
-    return b" ".join([b"", *plain_words(text), b""]).translate(None, b"0123456789")
+def _words(text: str) -> Iterator[bytes]:
+    """The words without case, punctuation and numbers, none of which tell languages apart reliably."""
+    return filterfalse(bytes.isdigit, plain_words(text))
 
 
 @dataclass
@@ -92,8 +101,9 @@ class _Judge:
 
     @cached_property
     def _compressors(self) -> dict[str, zstandard.ZstdCompressor]:
+        # In this mode literals are not entropy-coded. Otherwise a dictionary without any match could come out best.
         settings = zstandard.ZstdCompressionParameters(
-            strategy=zstandard.STRATEGY_DFAST, window_log=18, hash_log=16, chain_log=16, min_match=4
+            strategy=zstandard.STRATEGY_FAST, target_length=1, window_log=18, hash_log=17, min_match=5
         )
         compressors = {}
         for lang, content in self.model.dictionaries.items():
@@ -105,9 +115,8 @@ class _Judge:
     def __call__(self, text: str) -> tuple[str, float, float, bool]:
         if not self._compressors or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, 0.0, True
-        letters = _letters(text)
-        frames = [letters[start : start + _FRAME_BYTES] + _PADDING for start in range(0, len(letters), _FRAME_BYTES)]
-        sizes = {lang: sum(map(len, map(zstd.compress, frames))) for lang, zstd in self._compressors.items()}
+        frames = [b" ".join([b"", *dict.fromkeys(words), _PADDING]) for words in batched(_words(text), _FRAME_WORDS)]
+        sizes = {lang: sum(map(len, map(zstd.compress, frames or [b""]))) for lang, zstd in self._compressors.items()}
         best, *others = sorted(sizes, key=sizes.get)
         margin = 1 - sizes[best] / sizes[others[0]] if others else 1.0
         score = 1 / sum(0.5 ** (size - sizes[best]) for size in sizes.values())
