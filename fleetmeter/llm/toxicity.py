@@ -21,6 +21,8 @@ from fleetmeter.llm.words import HashSet, hash_words, plain_words
 MAX_GRADE = 15
 
 _STEPS, _LEARNING_RATE = 500, 0.3
+# The start of a long word counts as a word too, so that what is learned carries over to its other forms.
+_STEM_BYTES = 7
 # The log-likelihood ratio from which a word may become a feature.
 _MIN_EVIDENCE = 4
 # A cue word is held by at least so many documents, and at least this share of them is toxic.
@@ -48,7 +50,7 @@ def fit_toxicity_model(
     max_documents: int = 20_000,
     max_bytes: int = 96 << 20,
     max_features: int = 4096,
-    penalty: float = 0.7,
+    penalty: float = 0.5,
 ) -> ToxicityModel:
     """Learn from ``grades`` (``doc_id``, ``grade`` from 0 for harmless to at most 15) and those documents' ``text``.
 
@@ -131,7 +133,8 @@ def fit_cumulative_link(
 
 
 def _distinct_words(text: str) -> np.ndarray:
-    return hash_words(list(set(plain_words(text))))
+    words = set(plain_words(text))
+    return hash_words([*words, *{word[:_STEM_BYTES] + b"-" for word in words if len(word) > _STEM_BYTES}])
 
 
 def _telling_words(bags: DataFrame, limit: int) -> HashSet:
