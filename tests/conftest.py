@@ -31,10 +31,22 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir():
     """The shared tables at a size where every kind of dirt occurs."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _shared_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_data_dir():
     """The smallest shared tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _shared_tables("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_data_dir():
+    """The largest shared tables, for models that need many labels."""
+    return _shared_tables("sf0.1")
+
+
+def _shared_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
