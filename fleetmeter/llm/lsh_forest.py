@@ -13,7 +13,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from fleetmeter.functions.sql import named
 from fleetmeter.llm.batches import cells, map_blocks
+from fleetmeter.llm.words import ODD_MULTIPLIER
+from fleetmeter.operators.joins import with_group_totals
 
 _SYMBOL_BYTES = 2
 _HASHED_AT_ONCE = 512
@@ -54,24 +57,24 @@ class Forest:
             np.minimum(least, permuted.min(axis=0), out=least)
         return least.astype(np.uint16).tobytes()
 
-    def may_be_similar(self, one: bytes, other: bytes) -> bool:
-        """Whether two signatures agree to within six standard deviations of the threshold."""
+    def plausibility(self, one: bytes, other: bytes) -> float:
+        """How many more values two signatures share than six standard deviations below the threshold."""
         agreeing = np.count_nonzero(np.frombuffer(one, np.uint16) == np.frombuffer(other, np.uint16))
         share, count = self.percent / 100, len(one) // _SYMBOL_BYTES
-        return agreeing >= count * share - 6 * math.sqrt(count * share * (1 - share))
+        return agreeing - count * share + 6 * math.sqrt(count * share * (1 - share))
 
     def neighbours(self, sets: DataFrame) -> DataFrame:
         """Distinct candidates ``a`` < ``b`` among ``sets`` (``doc_id``, ``n_shingles``, ``signature``).
 
-        A document in a crowded region also gets a row with a null ``b``. Two documents of compatible sizes that share
-        a prefix of ``min_depth`` in any tree are either a candidate or both have such a row.
+        A document also gets a row with a null ``b`` for each crowded ``region`` that it lies in. Two documents of
+        compatible sizes that share a prefix of ``min_depth`` in any tree are a candidate or share such a region.
         """
         width = _SYMBOL_BYTES * self.depth
         label = f"unhex(lpad(hex(tree), {2 * _SYMBOL_BYTES}, '0')) || substring(signature, tree * {width} + 1, {width})"
         trees = sets.selectExpr("*", f"explode(sequence(0, {self.trees - 1})) AS tree")
         entries = trees.selectExpr(f"{label} AS label", "doc_id", "n_shingles")
         ordered = entries.repartitionByRange("label", "doc_id").sortWithinPartitions("label", "doc_id")
-        return map_blocks(ordered, self._walk, "a bigint, b bigint", self.block_rows).distinct()
+        return map_blocks(ordered, self._walk, "a bigint, b bigint, region bigint", self.block_rows).distinct()
 
     @cached_property
     def _multipliers(self) -> np.ndarray:
@@ -100,4 +103,18 @@ class Forest:
             left, right = left[~crowded[left]], right[~crowded[left]] + 1
             left, right = left[shallow[left] == shallow[right]], right[shallow[left] == shallow[right]]
         a, b = np.concatenate([*pairs, [ids[crowded], ids[crowded]]], axis=1)
-        return [a, pa.array(b, mask=a == b)]
+        prefixes = labels[crowded, : self.min_depth + 1] * np.full(self.min_depth + 1, ODD_MULTIPLIER).cumprod()
+        region = np.pad(prefixes.sum(axis=1).view(np.int64), (len(a) - len(prefixes), 0))
+        return [a, pa.array(b, mask=a == b), pa.array(region, mask=a != b)]
+
+
+def hubs(neighbours: DataFrame) -> DataFrame:
+    """For each ``doc_id`` in a crowded region, the most typical document of its regions as its ``partner``.
+
+    Copies of one original resemble it more than each other, and it lies in a crowded region of the most trees.
+    """
+    members = neighbours.where("region IS NOT NULL").selectExpr(
+        "region", "a AS doc_id", "count(*) OVER (PARTITION BY a) AS trees"
+    )
+    with_hub = with_group_totals(members, ["region"], ["doc_id"], hub="max((trees, doc_id))")
+    return with_hub.groupBy("doc_id").agg(*named(partner="max(hub).doc_id"))

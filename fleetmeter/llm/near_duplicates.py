@@ -1,8 +1,8 @@
 """Group documents whose word shingles are nearly the same.
 
 1. Documents with equal shingle sets are folded into one, and the distinct sets get MinHash signatures.
-2. An LSH forest proposes neighbours. A few per document are confirmed on the full sets, which already connects
-   nearly all of a group of copies, however large, with linear work.
+2. An LSH forest proposes neighbours. Each document is first compared, on the full sets, with its likeliest one and
+   with the hub of its crowded regions. That connects nearly all of a group of copies, however large, in linear work.
 3. The other proposals are confirmed if their ends are still apart. In crowded regions the forest does not propose
    every pair, so an exact prefix filter searches those documents for links between different groups.
 """
@@ -17,7 +17,7 @@ from xxhash import xxh3_128_digest
 from fleetmeter.functions.sql import named
 from fleetmeter.llm.batches import map_rows
 from fleetmeter.llm.clusters import link_groups
-from fleetmeter.llm.lsh_forest import Forest
+from fleetmeter.llm.lsh_forest import Forest, hubs
 from fleetmeter.llm.prefix_filter import pairs_across_groups
 from fleetmeter.llm.staging import Save, broadcast_if_small, keep, workspace
 from fleetmeter.llm.tables import DOC_ID, TEXT_BYTES
@@ -90,37 +90,37 @@ def _shingles(text: bytes, width: int) -> set[tuple[bytes, ...]]:
 def _similar_groups(sets: DataFrame, texts: DataFrame, width: int, forest: Forest, save: Save) -> DataFrame:
     """The ``root`` of each distinct set's document, as ``vertex``, unless it is a root itself."""
 
-    def similar(one: bytes, other: bytes) -> bool:
+    def surplus(one: bytes, other: bytes) -> float:
         first, second = _shingles(one, width), _shingles(other, width)
         common = len(first & second)
-        return 100 * common >= forest.percent * (len(first) + len(second) - common)
+        return 100 * common - forest.percent * (len(first) + len(second) - common)
 
     def tokens(doc_id: int, root: int, text: bytes) -> list[tuple]:
         return [(doc_id, root, _shingle_hashes(text, width).view(np.int64))]
 
     signatures = sets.select("doc_id", "signature")
     proposals = save(forest.neighbours(sets))
-    crowded = proposals.where("b IS NULL").selectExpr("a AS doc_id")
-    candidates = save(_passing(proposals.where("b IS NOT NULL"), signatures, forest.may_be_similar))
+    crowded = save(hubs(proposals))
+    candidates = save(_passing(proposals.where("b IS NOT NULL"), signatures, forest.plausibility))
 
-    ends = candidates.selectExpr("explode(array(a, b)) AS doc_id", "struct(xxhash64(a, b) AS draw, a, b) AS pair")
-    involved = broadcast_if_small(union_all([ends.select("doc_id"), crowded]))
-    versions = texts.join(involved, "doc_id", "semi").groupBy("doc_id")
+    ends = candidates.selectExpr("stack(2, a, b, b, a) AS (doc_id, partner)", "score")
+    likeliest = ends.groupBy("doc_id").agg(F.max_by("partner", "score").alias("partner"))
+    partners = save(union_all([likeliest, crowded]))
+    versions = texts.join(broadcast_if_small(partners.select("doc_id")), "doc_id", "semi").groupBy("doc_id")
     fetched = save(versions.agg(F.max_by("text", "version").alias("text")))
 
-    drawn = ends.groupBy("doc_id").agg(F.array(F.min("pair"), F.max("pair")).alias("pairs"))
-    tried = save(drawn.selectExpr("inline(pairs)").select("a", "b").distinct())
-    groups = link_groups(save(_passing(tried, fetched, similar)))
+    tried = partners.selectExpr("least(doc_id, partner) AS a", "greatest(doc_id, partner) AS b").where("a != b")
+    groups = link_groups(save(_passing(tried.distinct(), fetched, surplus)))
 
     rooted = fetched.join(crowded, "doc_id", "semi").join(groups, F.expr("doc_id = vertex"), "left")
     members = rooted.selectExpr("doc_id", "coalesce(root, doc_id) AS root", "text")
     crowded_sets = save(map_rows(members, tokens, "doc_id bigint, root bigint, tokens array<bigint>"))
     apart = _with_both(candidates, groups, "left").where("coalesce(of_a, a) != coalesce(of_b, b)").select("a", "b")
     remaining = union_all([apart, pairs_across_groups(crowded_sets, forest.percent, save)]).distinct()
-    untried = save(_passing(remaining.join(tried, ["a", "b"], "anti"), signatures, forest.may_be_similar))
+    untried = save(_passing(remaining.join(tried, ["a", "b"], "anti"), signatures, forest.plausibility))
     if untried.isEmpty():
         return groups
-    return link_groups(union_all([groups.toDF("a", "b"), save(_passing(untried, fetched, similar))]))
+    return link_groups(union_all([groups.toDF("a", "b"), save(_passing(untried, fetched, surplus))]))
 
 
 def _with_both(pairs: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
@@ -128,7 +128,8 @@ def _with_both(pairs: DataFrame, values: DataFrame, how: str = "inner") -> DataF
     return pairs.join(values.toDF("a", "of_a"), "a", how).join(values.toDF("b", "of_b"), "b", how)
 
 
-def _passing(pairs: DataFrame, values: DataFrame, test: Callable[[bytes, bytes], bool]) -> DataFrame:
-    """The pairs whose two values pass the test."""
+def _passing(pairs: DataFrame, values: DataFrame, measure: Callable[[bytes, bytes], float]) -> DataFrame:
+    """The pairs whose two values measure zero or more, with that ``score``."""
     both = _with_both(pairs, values).select("a", "b", "of_a", "of_b")
-    return map_rows(both, lambda a, b, one, other: [(a, b)] if test(one, other) else [], "a bigint, b bigint")
+    scored = map_rows(both, lambda a, b, one, other: [(a, b, measure(one, other))], "a bigint, b bigint, score double")
+    return scored.where("score >= 0")

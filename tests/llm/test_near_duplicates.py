@@ -7,7 +7,7 @@ import numpy as np
 
 from fleetmeter.llm import queries, queries_sql
 from fleetmeter.llm.clusters import link_groups
-from fleetmeter.llm.lsh_forest import Forest
+from fleetmeter.llm.lsh_forest import Forest, hubs
 from fleetmeter.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from fleetmeter.llm.prefix_filter import pairs_across_groups
 from fleetmeter.llm.staging import workspace
@@ -61,15 +61,16 @@ def test_signatures_agree_as_often_as_the_sets_overlap():
     agreeing = np.array([np.frombuffer(one, np.uint16) == np.frombuffer(other, np.uint16) for one, other in pairs])
     assert abs(agreeing.mean() - 0.8) < 0.01
     assert agreeing.reshape(200, Forest().trees, -1)[:, :, : Forest().min_depth].all(axis=2).any(axis=1).all()
-    assert all(Forest().may_be_similar(*pair) for pair in pairs)
+    assert all(Forest().plausibility(*pair) >= 0 for pair in pairs)
 
 
-def test_a_large_group_gets_few_candidates_and_is_marked_as_crowded(spark):
-    forest, hashes = Forest(), np.random.default_rng(2).integers(1 << 63, size=1500, dtype=np.uint64)
-    rows = [(n, 501, forest.signature(np.append(hashes[:500], hashes[500 + n]))) for n in range(1000)]
-    found = values(forest.neighbours(frame(spark, "doc_id bigint, n_shingles bigint, signature binary", rows)))
-    assert sum(b is None for _, b in found) == 1000
-    assert len(found) < 1000 * forest.trees
+def test_a_large_group_gets_few_candidates_and_its_original_as_the_hub(spark):
+    forest, hashes = Forest(), np.random.default_rng(2).integers(1 << 63, size=(1000, 500), dtype=np.uint64)
+    copies = np.where(hashes % 14 == 0, hashes, hashes[77])
+    rows = [(n, 500, forest.signature(copy)) for n, copy in enumerate(copies)]
+    found = forest.neighbours(frame(spark, "doc_id bigint, n_shingles bigint, signature binary", rows))
+    assert found.where("b IS NOT NULL").count() < 1000 * forest.trees
+    assert values(hubs(found)) == [(n, 77) for n in range(1000)]
 
 
 def test_the_prefix_filter_misses_no_pair_and_pairs_no_group_with_itself(spark):
