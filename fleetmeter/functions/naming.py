@@ -34,6 +34,9 @@ IS_COUNTER = any_of(f"endswith(metric, '{suffix}')" for suffix in COUNTER_SUFFIX
 IS_ATTRIBUTED = f"raw_name != '{UNATTRIBUTED}'"
 
 # Pods say which node they run on; node exporters give their own address instead.
+# Every label that the rules below read.
+NAMING_LABELS = ("pod", "node", "instance", "function_name", "faas_function", "container", "action")
+
 POD_NODE = label("node", DEFAULT_NODE)
 EXPORTER_NODE = label("instance", DEFAULT_NODE)
 

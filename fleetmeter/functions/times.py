@@ -11,16 +11,19 @@ HOUR = 3_600
 DAY = 86_400
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+MICROSECOND = timedelta(microseconds=1)
 
 _DATE_AND_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+# Also without separators, without minutes or seconds, or with a decimal comma.
+_ANY_SPELLING = rf"^(\d{{4}})-?(\d\d)-?(\d\d)[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?({_ZONE})?$"
 _GREATEST_EPOCH_SECONDS = "9e12"
 
 
 def to_micros(moment: datetime) -> int:
     """Epoch microseconds of a moment; one without a zone is taken as UTC."""
     zoned = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-    return (zoned - EPOCH) // timedelta(microseconds=1)
+    return (zoned - EPOCH) // MICROSECOND
 
 
 def from_micros(epoch_micros: int) -> datetime:
@@ -28,6 +31,11 @@ def from_micros(epoch_micros: int) -> datetime:
     return EPOCH + timedelta(microseconds=epoch_micros)
 
 
+def floor_time(moment: datetime, seconds: float) -> datetime:
+    """The start of the epoch-aligned bucket that holds a moment."""
+    return from_micros(to_micros(moment) - to_micros(moment) % round(seconds * MICROS_PER_SECOND))
+
+
 def micros(seconds: float) -> str:
     """A duration as a bigint literal in microseconds."""
     return f"{round(seconds * MICROS_PER_SECOND)}L"
@@ -62,9 +70,12 @@ def seconds_between(earlier: str, later: str) -> str:
 
 def parse_instant(text: str) -> str:
     """Read an ISO 8601 date and time, as UTC if it names no zone. Anything else is null."""
+    parts = f"regexp_replace({text}, r'{_ANY_SPELLING}', '$1-$2-$3T$4:$5:$6.$70$8')"
+    respelled = rf"regexp_replace(regexp_replace({parts}, ':(?=[:.])', ':00'), r'\.\d+$', '$0Z')"
     zoned = (
         f"CASE WHEN {text} RLIKE r'{_DATE_AND_TIME}{_ZONE}$' THEN {text} "
-        f"WHEN {text} RLIKE r'{_DATE_AND_TIME}$' THEN concat({text}, 'Z') END"
+        f"WHEN {text} RLIKE r'{_DATE_AND_TIME}$' THEN concat({text}, 'Z') "
+        f"WHEN {text} RLIKE r'{_ANY_SPELLING}' THEN {respelled} END"
     )
     return f"try_cast({zoned} AS timestamp_ltz)"
 
@@ -96,6 +107,16 @@ class TimeRange:
         """All of the UTC dates from ``first`` to ``last``."""
         return cls(first and datetime.combine(first, time.min, UTC), last and datetime.combine(last, time.max, UTC))
 
+    @classmethod
+    def of_bucket(cls, start: datetime, seconds: float) -> "TimeRange":
+        """The given number of seconds from ``start``, without the moment at which the next bucket starts."""
+        return cls(start, start + (timedelta(seconds=seconds) - MICROSECOND))
+
+    def whole(self, seconds: float) -> "TimeRange":
+        """All of the epoch-aligned buckets that the range touches."""
+        end = self.end and TimeRange.of_bucket(floor_time(self.end, seconds), seconds).end
+        return TimeRange(self.start and floor_time(self.start, seconds), end)
+
     def widened(self, before: float = 0, after: float = 0) -> "TimeRange":
         """The range extended by some seconds on either side."""
         return TimeRange(
@@ -107,10 +128,8 @@ class TimeRange:
         ends = {">=": self.start, "<=": self.end}
         return all_of(f"{timestamp} {sign} timestamp_micros({to_micros(end)}L)" for sign, end in ends.items() if end)
 
-    def touches(self, day: date) -> bool:
-        """Whether any moment of a UTC date is in the range."""
-        first, last = (end and from_micros(to_micros(end)).date() for end in (self.start, self.end))
-        return (first or day) <= day <= (last or day)
+    def __contains__(self, moment: datetime) -> bool:
+        return to_micros(self.start or moment) <= to_micros(moment) <= to_micros(self.end or moment)
 
 
 ALL_TIME = TimeRange()

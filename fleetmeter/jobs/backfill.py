@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.functions.naming import AWS, GCF, OPENFAAS, OPENWHISK, SELF_HOSTED
-from fleetmeter.functions.times import ALL_TIME, DAY, TimeRange
+from fleetmeter.functions.times import ALL_TIME, MINUTE, TimeRange, floor_micros
 from fleetmeter.operators.grid import MINUTES, Grid
 from fleetmeter.operators.merge import keep_greatest
 from fleetmeter.plans import aws, gcf
@@ -19,21 +19,17 @@ from fleetmeter.sources.clusters import on_platform
 from fleetmeter.sources.tables import read_table
 
 
-def backfill_all_clusters(spark: SparkSession, data_dir: str, warehouse: Warehouse, span: TimeRange = ALL_TIME) -> None:
-    """Run every platform's backfill for a time range, for instance to close a gap that polling left."""
-    samples, observations, logs, points, configs = (
-        read_table(spark, data_dir, name)
-        for name in ("metric_samples", "lambda_observations", "lambda_log_payloads", "gcf_points", "cluster_configs")
-    )
-    functions, grid = warehouse.functions, Grid(span=span)
-    run_together(
-        spark,
-        lambda: backfill_function_usage(samples, configs, OPENFAAS, functions, grid),
-        lambda: backfill_function_usage(samples, configs, OPENWHISK, functions, grid),
-        lambda: backfill_lambda_usage(observations, logs, configs, functions, span),
-        lambda: backfill_gcf_usage(points, configs, functions, span),
-        lambda: backfill_system_usage(samples, configs, warehouse.infrastructure, grid),
-    )
+def backfill_all_clusters(spark: SparkSession, data_dir: str, warehouse: Warehouse, grid: Grid = MINUTES) -> None:
+    """Run every platform's backfill for the steps in ``grid.span``. The new values win over stored ones."""
+    _backfill(spark, data_dir, warehouse.functions, warehouse.infrastructure, grid)
+
+
+def repair_gaps(spark: SparkSession, data_dir: str, warehouse: Warehouse, grid: Grid = MINUTES) -> None:
+    """Add the backfilled rows of only those steps in which polling stored no point of the function or cluster.
+
+    No stored point changes, not even its nulls, so running this again adds nothing.
+    """
+    _backfill(spark, data_dir, _Gaps(warehouse.functions, grid), _Gaps(warehouse.infrastructure, grid), grid)
 
 
 def backfill_function_usage(
@@ -41,33 +37,69 @@ def backfill_function_usage(
 ) -> None:
     """Write the function rows of a self-hosted platform for every step in ``grid.span``."""
     measures = measure(on_platform(samples, configs, platform), FUNCTION_RECIPES[platform], grid)
-    table.upsert(self_hosted_usage(measures, platform, WHOLE_HISTORY), grid.span)
+    table.upsert(self_hosted_usage(measures, platform, WHOLE_HISTORY))
 
 
 def backfill_system_usage(samples: DataFrame, configs: DataFrame, table: UsageTable, grid: Grid = MINUTES) -> DataFrame:
     """Write the greatest node's infrastructure row for every step in ``grid.span``; return the rows of all nodes."""
     measures = measure(on_platform(samples, configs, *SELF_HOSTED), SYSTEM_RECIPES, grid)
-    return _store_greatest_place(system_usage(measures, WHOLE_HISTORY), table, grid.span)
+    return _store_greatest_place(system_usage(measures, WHOLE_HISTORY), table)
 
 
 def backfill_lambda_usage(
-    observations: DataFrame, log_responses: DataFrame, configs: DataFrame, table: UsageTable, span: TimeRange = ALL_TIME
+    observations: DataFrame,
+    log_responses: DataFrame,
+    configs: DataFrame,
+    table: UsageTable,
+    span: TimeRange = ALL_TIME,
+    period: float = MINUTE,
 ) -> None:
-    """Write the function rows of AWS clusters from raw observations and landed log responses."""
-    # A poll returns only recent lines, so bodies polled days away from the range need no parsing.
-    nearby = log_responses.where(span.widened(DAY, DAY).holds("polled_at"))
-    reports = scan_lambda_logs(on_platform(nearby, configs, AWS))
-    table.upsert(aws.observed_usage(on_platform(observations, configs, AWS), reports, span), span)
+    """Write the function rows of AWS clusters from raw observations and landed log responses.
+
+    A log line counts by its own time, however much later it was polled.
+    """
+    reports = on_platform(scan_lambda_logs(log_responses), configs, AWS)
+    table.upsert(aws.observed_usage(on_platform(observations, configs, AWS), reports, span, period))
 
 
 def backfill_gcf_usage(
-    points: DataFrame, configs: DataFrame, table: UsageTable, span: TimeRange = ALL_TIME
+    points: DataFrame, configs: DataFrame, table: UsageTable, span: TimeRange = ALL_TIME, period: float = MINUTE
 ) -> DataFrame:
-    """Write the greatest region's row for each GCF function and minute; return the rows of all regions."""
-    return _store_greatest_place(gcf.observed_usage(on_platform(points, configs, GCF), span), table, span)
+    """Write the greatest region's row for each GCF function and period; return the rows of all regions."""
+    return _store_greatest_place(gcf.observed_usage(on_platform(points, configs, GCF), span, period), table)
+
+
+class _Gaps(UsageTable):
+    """A table that takes a row only if it has no point of the row's tags from that step up to the next."""
+
+    def __init__(self, table: UsageTable, grid: Grid) -> None:
+        super().__init__(table.spark, table.path, table.layout)
+        step = f"timestamp_micros({floor_micros('unix_micros(ts)', grid.step, grid.origin)}) AS ts"
+        stored = table.read(grid.span.widened(after=grid.step))
+        self._taken = cut_lineage(stored.selectExpr(*table.layout.tags, step))
+
+    def upsert(self, rows: DataFrame) -> None:
+        super().upsert(rows.join(self._taken, list(self.layout.key), "left_anti"))
+
+
+def _backfill(spark: SparkSession, data_dir: str, functions: UsageTable, system: UsageTable, grid: Grid) -> None:
+    if grid.origin % grid.step:
+        raise ValueError("the cloud platforms' periods are aligned to the epoch, and so must the steps be")
+    samples, observations, logs, points, configs = (
+        read_table(spark, data_dir, name)
+        for name in ("metric_samples", "lambda_observations", "lambda_log_payloads", "gcf_points", "cluster_configs")
+    )
+    run_together(
+        spark,
+        lambda: backfill_function_usage(samples, configs, OPENFAAS, functions, grid),
+        lambda: backfill_function_usage(samples, configs, OPENWHISK, functions, grid),
+        lambda: backfill_lambda_usage(observations, logs, configs, functions, grid.span, grid.step),
+        lambda: backfill_gcf_usage(points, configs, functions, grid.span, grid.step),
+        lambda: backfill_system_usage(samples, configs, system, grid),
+    )
 
 
-def _store_greatest_place(rows: DataFrame, table: UsageTable, span: TimeRange) -> DataFrame:
+def _store_greatest_place(rows: DataFrame, table: UsageTable) -> DataFrame:
     rows = cut_lineage(rows)
-    table.upsert(keep_greatest(rows, table.layout.key, [table.layout.place]), span)
+    table.upsert(keep_greatest(rows, table.layout.key, [table.layout.place]))
     return rows

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.functions.naming import PLATFORMS, SELF_HOSTED
 from fleetmeter.functions.sql import named
-from fleetmeter.functions.times import ALL_TIME, DAY, TimeRange
+from fleetmeter.functions.times import ALL_TIME, TimeRange
 from fleetmeter.operators.merge import latest_values
 from fleetmeter.plans.polled import PLATFORM_SOURCES, function_rows, system_rows
 from fleetmeter.plans.usage import SYSTEM_CATEGORY
-from fleetmeter.session import run_together
+from fleetmeter.session import cut_lineage, run_together
 from fleetmeter.sinks.usage_table import UsageTable
 from fleetmeter.sinks.warehouse import Warehouse
-from fleetmeter.sources.clusters import on_platform, unassigned_clusters
-from fleetmeter.sources.responses import POLL_WINDOW_SECONDS, USAGE_SOURCES, of_same_polls, stack_responses
+from fleetmeter.sources.clusters import likely_on_platform, on_platform, unassigned_clusters
+from fleetmeter.sources.formats import USAGE_FORMATS
+from fleetmeter.sources.responses import USAGE_SOURCES, of_same_polls, parse_responses, stack_responses
 from fleetmeter.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -32,16 +33,16 @@ def collect_all_clusters(
     """
     configs = read_table(spark, data_dir, "cluster_configs")
     responses = landed_responses(spark, data_dir, USAGE_SOURCES, span)
-    unassigned = unassigned_clusters(responses, configs)
+    unassigned, parsed = unassigned_clusters(responses, configs), parse_for_usage(responses)
 
     def collect_platform(platform: str) -> None:
-        _merge_polls(function_rows(responses, configs, [platform]), warehouse.functions, span)
+        _merge_polls(function_rows(parsed, configs, [platform]), warehouse.functions)
 
     run_together(
         spark,
         *(partial(collect_platform, platform) for platform in PLATFORMS),
-        lambda: _merge_polls(system_rows(responses, configs), warehouse.infrastructure, span),
-        lambda: warehouse.quarantine.screen(responses),
+        lambda: _merge_polls(system_rows(parsed, configs), warehouse.infrastructure),
+        lambda: warehouse.quarantine.screen(parsed),
         lambda: _warn_about(unassigned),
     )
     return unassigned
@@ -51,40 +52,51 @@ def collect_function_usage(
     spark: SparkSession, data_dir: str, warehouse: Warehouse, platform: str, span: TimeRange = ALL_TIME
 ) -> None:
     """Merge the function rows of one platform's polls into the functions table."""
-    configs = read_table(spark, data_dir, "cluster_configs")
-    responses = landed_responses(spark, data_dir, PLATFORM_SOURCES[platform], span)
+    configs, sources = read_table(spark, data_dir, "cluster_configs"), PLATFORM_SOURCES[platform]
+    responses = landed_responses(spark, data_dir, sources, span)
+    parsed = parse_for_usage(likely_on_platform(responses, configs, platform), sources)
     run_together(
         spark,
-        lambda: _merge_polls(function_rows(responses, configs, [platform]), warehouse.functions, span),
-        lambda: warehouse.quarantine.screen(on_platform(responses, configs, platform)),
+        lambda: _merge_polls(function_rows(parsed, configs, [platform]), warehouse.functions),
+        lambda: warehouse.quarantine.screen(on_platform(parsed, configs, platform)),
     )
 
 
 def collect_system_usage(spark: SparkSession, data_dir: str, warehouse: Warehouse, span: TimeRange = ALL_TIME) -> None:
     """Merge the infrastructure rows of the self-hosted platforms' polls into the infrastructure table."""
-    configs = read_table(spark, data_dir, "cluster_configs")
-    responses = landed_responses(spark, data_dir, ["range_payloads"], span).where(f"category = '{SYSTEM_CATEGORY}'")
+    configs, sources = read_table(spark, data_dir, "cluster_configs"), ["range_payloads"]
+    responses = landed_responses(spark, data_dir, sources, span).where(f"category = '{SYSTEM_CATEGORY}'")
+    parsed = parse_for_usage(likely_on_platform(responses, configs, *SELF_HOSTED), sources)
     run_together(
         spark,
-        lambda: _merge_polls(system_rows(responses, configs), warehouse.infrastructure, span),
-        lambda: warehouse.quarantine.screen(on_platform(responses, configs, *SELF_HOSTED)),
+        lambda: _merge_polls(system_rows(parsed, configs), warehouse.infrastructure),
+        lambda: warehouse.quarantine.screen(on_platform(parsed, configs, *SELF_HOSTED)),
     )
 
 
 def landed_responses(
     spark: SparkSession, data_dir: str, sources: Sequence[str], span: TimeRange = ALL_TIME
 ) -> DataFrame:
-    """The stacked responses of every poll that has one in the time range. A poll on its edge stays whole."""
+    """The stacked responses of every poll that has one in the time range, however far from it the others lie.
+
+    Files are pruned by the least and the greatest id of those polls.
+    """
     responses = stack_responses(partial(read_table, spark, data_dir), sources)
     if span == ALL_TIME:
         return responses
-    nearby = responses.where(span.widened(POLL_WINDOW_SECONDS, POLL_WINDOW_SECONDS).holds("polled_at"))
-    return of_same_polls(nearby, responses.where(span.holds("polled_at")))
+    in_range = responses.where(span.holds("polled_at"))
+    first, last = in_range.selectExpr("min(poll_id)", "max(poll_id)").first()
+    return of_same_polls(responses.where(responses["poll_id"].between(first, last)), in_range)
+
+
+def parse_for_usage(responses: DataFrame, sources: Sequence[str] = USAGE_SOURCES) -> DataFrame:
+    """Parse stacked responses once for both usage tables, all platforms and the quarantine. Runs a job."""
+    return cut_lineage(parse_responses(responses, *(USAGE_FORMATS[source] for source in sources)))
 
 
-def _merge_polls(rows: DataFrame, table: UsageTable, polled: TimeRange) -> None:
+def _merge_polls(rows: DataFrame, table: UsageTable) -> None:
     """Store one row per point, with the latest poll's value in each field."""
-    table.upsert(latest_values(rows, table.layout.key, "poll_id"), polled.widened(DAY, DAY))
+    table.upsert(latest_values(rows, table.layout.key, "poll_id"))
 
 
 def _warn_about(unassigned: DataFrame) -> None:

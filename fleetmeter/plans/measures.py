@@ -57,7 +57,8 @@ def measure_blocks(blocks: DataFrame, recipes: Sequence[Recipe], grid: Grid) ->
     )
     vector = evaluate_blocks(vectors.with_groups(owned, combination), grid, function)
     groups = vectors.combine_groups(vector, ["cluster_name", "recipe", "field", "raw_name", "node"], combination)
-    return groups.select("cluster_name", "raw_name", "node", "ts", "field", "value")
+    # Behind a generator, readers that want different fields still share one evaluation and its small shuffle.
+    return groups.selectExpr("inline(array(struct(cluster_name, raw_name, node, ts, field, value)))")
 
 
 def _by_metric(recipes: Sequence[Recipe]) -> dict[str, list[Recipe]]:

@@ -2,7 +2,7 @@
 
 The monitoring services have evaluated each series already, so what is left is naming, roll-up and lining the
 fields up. Every poll is assembled on its own; polls overlap, and a later one revises an earlier one.
-All functions take responses as ``sources.responses.stack_responses`` returns them.
+All functions take responses as ``sources.responses.stack_responses`` returns them, parsed or not.
 """
 
 from collections.abc import Sequence
@@ -34,7 +34,7 @@ from fleetmeter.schemas import INFRASTRUCTURE
 from fleetmeter.sources.cloud_monitoring import scan_gcf_series
 from fleetmeter.sources.cloudwatch import scan_lambda_logs, scan_lambda_metrics
 from fleetmeter.sources.clusters import on_platform
-from fleetmeter.sources.prometheus import range_series, series_points
+from fleetmeter.sources.prometheus import NAMED_RANGE_BODY, RANGE_BODY, range_series, series_points
 from fleetmeter.sources.responses import POLL, of_source
 
 PLATFORM_SOURCES = {
@@ -59,7 +59,7 @@ def function_rows(responses: DataFrame, configs: DataFrame, platforms: Sequence[
 def system_rows(responses: DataFrame, configs: DataFrame) -> DataFrame:
     """One row per poll and complete time. Fields are means, but total memory is that of the greatest node."""
     requests = _system_responses(responses, configs).where(f"{ON_OPENFAAS} OR NOT {_IS_POWER_FIELD}")
-    points = series_points(assign(range_series(requests), node=EXPORTER_NODE))
+    points = series_points(assign(range_series(requests, NAMED_RANGE_BODY), node=EXPORTER_NODE))
     greatest = rollup(_TOTAL_MEMORY, "max(struct(node, value))").aggregate
     columns = {**rollups(INFRASTRUCTURE.fields), _TOTAL_MEMORY: Rollup(_TOTAL_MEMORY, f"({greatest}).value")}
     rows = align_outer(points, [*POLL, "ts"], columns, valueless=NAN, node=f"({greatest}).node")
@@ -78,7 +78,7 @@ def stack_system_series(responses: DataFrame, configs: DataFrame) -> DataFrame:
     """
     details = ("cpu", "mode")
     shared = {
-        f"all_have_{name}": f"{ON_OPENFAAS} AND forall(document.data.result, s -> s.metric['{name}'] IS NOT NULL)"
+        f"all_have_{name}": f"{ON_OPENFAAS} AND forall({RANGE_BODY.column}, s -> s.labels['{name}'] IS NOT NULL)"
         for name in details
     }
     series = range_series(_system_responses(responses, configs), **shared)
@@ -103,11 +103,11 @@ def _function_measures(responses: DataFrame, platform: str) -> DataFrame:
     if platform == OPENFAAS:
         requests = requests.where(f"metered OR NOT {_NEEDS_METER}")
     series = assign(
-        range_series(requests),
+        range_series(requests, NAMED_RANGE_BODY),
         raw_name=f"IF({_IS_BY_POD}, {function_from_pod(platform)}, {function_from_labels(platform)})",
         node=f"IF({_IS_BY_POD}, {POD_NODE}, {EXPORTER_NODE})",
     )
-    return series_points(series.select(*POLL, "field", "raw_name", "node", "pairs"))
+    return series_points(series.select(*POLL, "field", "raw_name", "node", "times", "numbers"))
 
 
 def _system_responses(responses: DataFrame, configs: DataFrame) -> DataFrame:

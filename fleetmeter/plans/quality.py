@@ -1,5 +1,7 @@
 """Audits of the telemetry itself: failed polls, outages, late revisions, broken series and runaway labels."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from fleetmeter.functions.labels import LABEL_SET
@@ -10,14 +12,20 @@ from fleetmeter.functions.times import floor_micros, micros, seconds_between
 from fleetmeter.operators.grid import MINUTES, ONE_SAMPLE_PER_TIME, SAMPLE, Grid, gather_blocks
 from fleetmeter.operators.ordered import EARLIER_ROWS, over, with_previous
 from fleetmeter.schemas import UsageLayout
-from fleetmeter.sources.responses import POLL_PERIOD_SECONDS, POLL_WINDOW_SECONDS, with_outcome
+from fleetmeter.sources.formats import BODY_FORMATS
+from fleetmeter.sources.responses import POLL_PERIOD_SECONDS, POLL_WINDOW_SECONDS, parse_deliveries
 
 
-def poll_health(responses: DataFrame) -> DataFrame:
-    """Per source and cluster, count the stacked responses by outcome, each once, and the repeats among them."""
-    deliveries = with_outcome(responses).groupBy(
-        "source", "cluster_name", "poll_id", "response_id", "polled_at", "outcome"
+def with_outcome(responses: DataFrame) -> DataFrame:
+    """Stacked responses of any source with their ``outcome`` and ``rejected_body``, but without their content."""
+    return parse_deliveries(responses, *(replace(form, content="false") for form in BODY_FORMATS.values())).drop(
+        *(form.column for form in BODY_FORMATS.values())
     )
+
+
+def poll_health(outcomes: DataFrame) -> DataFrame:
+    """Per source and cluster, count the responses of ``with_outcome``, each once, and the repeats among them."""
+    deliveries = outcomes.groupBy("source", "cluster_name", "poll_id", "response_id", "polled_at", "outcome")
     return (
         deliveries.agg(*named(copies="count(*)"))
         .groupBy("source", "cluster_name")

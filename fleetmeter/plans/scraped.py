@@ -93,7 +93,7 @@ def resolve_function_names(samples: DataFrame, configs: DataFrame) -> DataFrame:
     """The raw and the stored name of the function behind every pod-level or platform series that has one."""
     relevant = samples.where(f"{IS_POD_METRIC} OR {IS_PLATFORM_METRIC}")
     series = relevant.selectExpr("cluster_name", "metric", f"{LABEL_SET} AS label_set").distinct()
-    labelled = with_labels(on_platform(series, configs, *SELF_HOSTED))
+    labelled = with_labels(on_platform(series, configs, *SELF_HOSTED, spread_by=["metric", "label_set"]))
     from_labels = switch("platform", {name: function_from_labels(name) for name in SELF_HOSTED})
     normalized = switch("platform", {name: normalize_function_name("raw_name", name) for name in SELF_HOSTED})
     owned = assign(labelled, raw_name=f"IF({IS_POD_METRIC}, {recipes.POD_OWNER}, {from_labels})").where(IS_ATTRIBUTED)

@@ -8,13 +8,14 @@ from fleetmeter.jobs.collect import landed_responses
 from fleetmeter.jobs.maintain import store_writes
 from fleetmeter.plans import polled, quality
 from fleetmeter.plans.usage import platform_columns
-from fleetmeter.session import run_together, scratch_folder
+from fleetmeter.session import cut_lineage, run_together, scratch_folder
 from fleetmeter.sinks.warehouse import Warehouse
 from fleetmeter.sources import clusters
 from fleetmeter.sources.cloud_monitoring import scan_gcf_series
 from fleetmeter.sources.cloudwatch import REPORT_VALUES, scan_lambda_logs, scan_lambda_metrics
+from fleetmeter.sources.formats import BODY_FORMATS
 from fleetmeter.sources.prometheus import scan_instant_payloads, scan_range_payloads
-from fleetmeter.sources.responses import RESULT_LISTS, USAGE_SOURCES
+from fleetmeter.sources.responses import USAGE_SOURCES, parse_responses
 from fleetmeter.sources.tables import read_table
 
 _POINT_ORIGIN = ("response_id", "series_pos", "point_pos", "poll_id", "cluster_name")
@@ -105,9 +106,9 @@ def polled_function_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses per source, cluster and outcome. The failed and malformed ones are quarantined."""
-    responses = landed_responses(spark, data_dir, list(RESULT_LISTS))
-    _new_warehouse(spark).quarantine.screen(responses)
-    return quality.poll_health(responses)
+    outcomes = cut_lineage(quality.with_outcome(landed_responses(spark, data_dir, list(BODY_FORMATS))))
+    _new_warehouse(spark).quarantine.screen(outcomes)
+    return quality.poll_health(outcomes)
 
 
 def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +134,7 @@ def _collected(spark: SparkSession, data_dir: str, platform: str) -> DataFrame:
 
 
 def _screened(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    """One source's responses, after the unusable ones among them were copied to a quarantine."""
-    responses = landed_responses(spark, data_dir, [source])
-    _new_warehouse(spark).quarantine.screen(responses)
-    return responses
+    """One source's parsed responses, after the unusable ones among them were copied to a quarantine."""
+    parsed = cut_lineage(parse_responses(landed_responses(spark, data_dir, [source]), BODY_FORMATS[source]))
+    _new_warehouse(spark).quarantine.screen(parsed)
+    return parsed

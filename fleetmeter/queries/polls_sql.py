@@ -25,7 +25,16 @@ from fleetmeter.queries.shared_sql import (
 )
 from fleetmeter.queries.stored_sql import FUNCTION_POINTS
 from fleetmeter.schemas import FUNCTIONS, INFRASTRUCTURE
-from fleetmeter.sources.responses import RESULT_LISTS, USAGE_SOURCES
+from fleetmeter.sources.responses import USAGE_SOURCES
+
+# Where the bodies of each source keep their list of results.
+_RESULT_LISTS = {
+    "range_payloads": "data.result",
+    "instant_payloads": "data.result",
+    "lambda_metric_payloads": "MetricDataResults",
+    "lambda_log_payloads": "results",
+    "gcf_payloads": "time_series",
+}
 
 _DOCUMENT = "CASE WHEN json_valid(body) THEN body END"
 _LATEST = "arg_max(@, poll_id) FILTER (@ IS NOT NULL) AS @"
@@ -34,7 +43,7 @@ _LATEST = "arg_max(@, poll_id) FILTER (@ IS NOT NULL) AS @"
 def _entries(table: str, position: str, where: str = "true") -> str:
     return f"""
     SELECT * EXCLUDE (body, list), unnest(list) AS entry, (generate_subscripts(list, 1) - 1)::INT AS {position}
-    FROM (SELECT *, json_extract({_DOCUMENT}, '$.{RESULT_LISTS[table]}[*]') AS list
+    FROM (SELECT *, json_extract({_DOCUMENT}, '$.{_RESULT_LISTS[table]}[*]') AS list
           FROM (SELECT DISTINCT * FROM {table}) WHERE status = 200 AND {where})"""
 
 
@@ -268,7 +277,7 @@ _CLASSIFIED = " UNION ALL ".join(
                     WHEN json_type({_DOCUMENT}, '$.{path}') IS DISTINCT FROM 'ARRAY' THEN 'malformed'
                     WHEN json_array_length({_DOCUMENT}, '$.{path}') = 0 THEN 'empty_results' ELSE 'usable' END AS class
         FROM {source}"""
-    for source, path in RESULT_LISTS.items()
+    for source, path in _RESULT_LISTS.items()
 )
 
 POLL_HEALTH = f"""

@@ -17,9 +17,9 @@ class Quarantine:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = DatedTable(spark, path, {**STACKED_TYPES, "reason": "string"}, time="polled_at")
 
-    def screen(self, responses: DataFrame) -> None:
-        """Store those of the stacked responses that cannot be used."""
-        self.add(rejected_responses(responses))
+    def screen(self, parsed: DataFrame) -> None:
+        """Store those of the parsed, stacked responses that cannot be used."""
+        self.add(rejected_responses(parsed))
 
     def add(self, rejected: DataFrame) -> None:
         """Store responses that have their ``reason`` already."""

@@ -3,39 +3,43 @@
 from pyspark.sql import DataFrame
 
 from fleetmeter.functions.numbers import parse_number
-from fleetmeter.functions.sql import computed_once
 from fleetmeter.functions.times import bucket_start, parse_instant
-from fleetmeter.sources.responses import documents, without_repeats
+from fleetmeter.sources.responses import BodyFormat, parse_responses
 
 _POINT = (
     "struct<interval: struct<start_time: string>, "
     "value: struct<int64_value: string, distribution_value: struct<count: string, mean: string>>>"
 )
-SERIES_BODY = (
-    "struct<time_series: array<struct<"
-    "resource: struct<labels: struct<function_name: string, region: string>>, "
-    "metric: struct<labels: struct<memory: string>>, "
-    f"points: array<{_POINT}>>>>"
+_TYPED_POINT = (
+    f"struct({parse_instant('point.`interval`.start_time')} AS started, "
+    "try_cast(point.value.int64_value AS bigint) AS int_value, "
+    "try_cast(point.value.distribution_value.count AS bigint) AS dist_count, "
+    f"{parse_number('point.value.distribution_value.mean')} AS dist_mean)"
+)
+SERIES_BODY = BodyFormat(
+    "gcf_payloads",
+    "time_series: array<struct<resource: struct<labels: struct<function_name: string, region: string>>, "
+    f"metric: struct<labels: struct<memory: string>>, points: array<{_POINT}>>>",
+    "time_series",
+    "time_series",
+    "transform(document.time_series, series -> struct(series.resource.labels AS owner, "
+    f"{parse_number('series.metric.labels.memory')} AS memory, "
+    f"transform(series.points, point -> {_TYPED_POINT}) AS points))",
 )
 
 
 def scan_gcf_series(responses: DataFrame) -> DataFrame:
     """One row per integer or distribution point, timed by the whole second in which its interval starts."""
-    series = documents(without_repeats(responses), SERIES_BODY).selectExpr(
-        "response_id", "poll_id", "cluster_name", "field", "posexplode(document.time_series) AS (series_pos, series)"
+    series = parse_responses(responses, SERIES_BODY).selectExpr(
+        "response_id", "poll_id", "cluster_name", "field", f"posexplode({SERIES_BODY.column}) AS (series_pos, series)"
     )
-    labelled = series.selectExpr(
-        "* EXCEPT (series)",
-        "series.resource.labels.*",
-        f"{parse_number('series.metric.labels.memory')} AS memory",
-        "series.points",
+    points = series.selectExpr(
+        "* EXCEPT (series)", "series.owner.*", "series.memory", "posexplode(series.points) AS (point_pos, point)"
     )
-    points = labelled.selectExpr("* EXCEPT (points)", "posexplode(points) AS (point_pos, point)")
-    timed = computed_once(points, started=parse_instant("point.`interval`.start_time"))
-    return timed.where("started IS NOT NULL").selectExpr(
-        "* EXCEPT (point, started)",
-        f"{bucket_start('started', 1)} AS ts",
-        "try_cast(point.value.int64_value AS bigint) AS int_value",
-        "try_cast(point.value.distribution_value.count AS bigint) AS dist_count",
-        f"{parse_number('point.value.distribution_value.mean')} AS dist_mean",
+    return points.where("point.started IS NOT NULL").selectExpr(
+        "* EXCEPT (point)",
+        f"{bucket_start('point.started', 1)} AS ts",
+        "point.int_value",
+        "point.dist_count",
+        "point.dist_mean",
     )

@@ -3,14 +3,9 @@
 from pyspark.sql import DataFrame
 
 from fleetmeter.functions.numbers import parse_number
-from fleetmeter.functions.sql import computed_once
+from fleetmeter.functions.sql import bind
 from fleetmeter.functions.times import parse_instant
-from fleetmeter.sources.responses import documents, without_repeats
-
-METRICS_BODY = (
-    "struct<MetricDataResults: array<struct<Label: string, Timestamps: array<string>, Values: array<string>>>>"
-)
-LOGS_BODY = "struct<status: string, results: array<array<struct<field: string, value: string>>>>"
+from fleetmeter.sources.responses import BodyFormat, parse_responses
 
 # The log field behind each column of an invocation report.
 REPORT_FIELDS = {
@@ -22,59 +17,60 @@ REPORT_FIELDS = {
 REPORT_VALUES = ("billed_duration", "pods_mem_sum_bytes", "pods_mem_limits")
 
 
-def scan_lambda_metrics(responses: DataFrame) -> DataFrame:
-    """One row per readable time of each metric series, with the value at the same position.
-
-    A label reads ``<rank> - <function>``, so the function is its last word.
-    """
-    series = documents(without_repeats(responses), METRICS_BODY).selectExpr(
-        "response_id",
-        "poll_id",
-        "cluster_name",
-        "field",
-        "posexplode(document.MetricDataResults) AS (series_pos, series)",
+def _typed_line() -> str:
+    """A pair belongs to the first report field that its name contains, and the last pair for a field wins."""
+    target = " ".join(f"WHEN contains(name, '{field}') THEN '{column}'" for column, field in REPORT_FIELDS.items())
+    texts = (
+        f"try_element_at(pairs, -int(nullif(array_position(targets, '{column}'), 0))).value AS {column}"
+        for column in REPORT_FIELDS
     )
-    paired = "arrays_zip(series.Timestamps, coalesce(series.Values, array()))"
-    texts = series.selectExpr(
-        "* EXCEPT (series)",
-        "series.Label AS label",
-        f"posexplode(CAST({paired} AS array<struct<time: string, number: string>>)) AS (point_pos, text)",
+    newest_first = f"reverse(transform(pairs.field, name -> CASE {target} END))"
+    found = bind("targets", newest_first, f"struct({', '.join(texts)})")
+    numbers = ", ".join(f"{parse_number(f'text.{column}')} AS {column}" for column in REPORT_VALUES)
+    return bind("text", found, f"struct({parse_instant('text.ts')} AS ts, {numbers})")
+
+
+# A label reads ``<rank> - <function>``, so the function is its last word.
+METRICS_BODY = BodyFormat(
+    "lambda_metric_payloads",
+    "MetricDataResults: array<struct<Label: string, Timestamps: array<string>, Values: array<string>>>",
+    "MetricDataResults",
+    "metric_series",
+    "transform(document.MetricDataResults, series -> struct(substring_index(series.Label, ' ', -1) AS function_name, "
+    f"transform(series.Timestamps, text -> {parse_instant('text')}) AS times, "
+    f"transform(series.Values, text -> {parse_number('text')}) AS numbers))",
+)
+LOGS_BODY = BodyFormat(
+    "lambda_log_payloads",
+    "status: string, results: array<array<struct<field: string, value: string>>>",
+    "results",
+    "log_lines",
+    f"IF(document.status <=> 'Running', NULL, transform(document.results, pairs -> {_typed_line()}))",
+)
+
+
+def scan_lambda_metrics(responses: DataFrame) -> DataFrame:
+    """One row per readable time of each metric series, with the value at the same position."""
+    entries = parse_responses(responses, METRICS_BODY).selectExpr(
+        "response_id", "poll_id", "cluster_name", "field", f"posexplode({METRICS_BODY.column}) AS (series_pos, series)"
     )
-    points = computed_once(
-        texts,
-        function_name="substring_index(label, ' ', -1)",
-        ts=parse_instant("text.time"),
-        value=parse_number("text.number"),
+    times = entries.selectExpr(
+        "* EXCEPT (series)", "series.function_name", "series.numbers", "posexplode(series.times) AS (point_pos, ts)"
     )
-    return points.where("function_name IS NOT NULL AND ts IS NOT NULL").drop("label", "text")
+    points = times.where("function_name IS NOT NULL AND ts IS NOT NULL")
+    return points.selectExpr("* EXCEPT (numbers)", "get(numbers, point_pos) AS value")
 
 
 def scan_lambda_logs(responses: DataFrame) -> DataFrame:
     """The invocation reports of each distinct log response."""
-    return log_reports(without_repeats(responses))
+    return log_reports(parse_responses(responses, LOGS_BODY))
 
 
-def log_reports(responses: DataFrame) -> DataFrame:
-    """One row per invocation report in the log responses whose search had finished. Also works on streams.
+def log_reports(parsed: DataFrame) -> DataFrame:
+    """One row per invocation report in the parsed log responses whose search had finished. Also works on streams.
 
-    A pair belongs to the first report field that its name contains, and the last pair for a field wins. Lines
-    without a time or without billed time are not reports.
+    Lines without a time or without billed time are not reports.
     """
-    records = documents(responses, LOGS_BODY).selectExpr(
-        "response_id",
-        "poll_id",
-        "cluster_name",
-        "function_name",
-        "polled_at",
-        "posexplode(IF(document.status <=> 'Running', NULL, document.results)) AS (record_pos, pairs)",
-    )
-    target = " ".join(f"WHEN contains(name, '{field}') THEN '{column}'" for column, field in REPORT_FIELDS.items())
-    newest_first = records.selectExpr(
-        "* EXCEPT (pairs)",
-        f"reverse(transform(pairs.field, name -> CASE {target} END)) AS targets",
-        "reverse(pairs.value) AS texts",
-    )
-    texts = {column: f"get(texts, int(array_position(targets, '{column}')) - 1)" for column in REPORT_FIELDS}
-    numbers = {column: parse_number(texts[column]) for column in REPORT_VALUES}
-    reports = computed_once(newest_first, ts=parse_instant(texts["ts"]), **numbers)
-    return reports.where("ts IS NOT NULL AND billed_duration != 0").drop("targets", "texts")
+    origin = ("response_id", "poll_id", "cluster_name", "function_name", "polled_at")
+    lines = parsed.selectExpr(*origin, f"posexplode({LOGS_BODY.column}) AS (record_pos, line)")
+    return lines.select(*origin, "record_pos", "line.*").where("ts IS NOT NULL AND billed_duration != 0")

@@ -1,9 +1,11 @@
 """The cluster registry: which platform a cluster runs and whether it collects power readings."""
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from fleetmeter.folders import Folder
 from fleetmeter.functions.naming import PLATFORMS
@@ -15,18 +17,25 @@ _MOST_BROADCAST_BYTES = 4 * 1024 * 1024
 _MOST_BROADCAST_FILES = 32
 
 
-def on_platform(rows: DataFrame, configs: DataFrame, *platforms: str) -> DataFrame:
-    """Keep the timed rows or responses of clusters on the given platforms, adding ``platform`` and ``metered``.
+def on_platform(rows: DataFrame, configs: DataFrame, *platforms: str, spread_by: Sequence[str] = ()) -> DataFrame:
+    """Keep the rows of clusters on the given platforms, adding ``platform`` and ``metered``.
 
-    A registry that is not known to be small is joined with a salt. A plain join would leave the rows partitioned
-    by cluster, and Spark would then run the whole job for the largest cluster in one task.
+    A registry that is not known to be small is joined with a salt from the ``spread_by`` columns, by default all
+    that hold a single value. A plain join would leave the rows partitioned by cluster, and Spark would then run the
+    whole job for the largest cluster in one task.
     """
     clusters = configs.where(one_of("cluster_type", platforms)).selectExpr(
         "cluster_name", "cluster_type AS platform", "power_collection <=> 'True' AS metered"
     )
     if _is_small(configs):
         return rows.join(F.broadcast(clusters), "cluster_name")
-    return join_summary(rows, clusters, ["cluster_name"], ["ts" if "ts" in rows.columns else "response_id"])
+    single_values = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    return join_summary(rows, clusters, ["cluster_name"], spread_by or single_values)
+
+
+def likely_on_platform(rows: DataFrame, configs: DataFrame, *platforms: str) -> DataFrame:
+    """Drop the rows of other platforms early, if that takes no shuffle. ``on_platform`` must still follow."""
+    return on_platform(rows, configs, *platforms).select(*rows.columns) if _is_small(configs) else rows
 
 
 def unassigned_clusters(responses: DataFrame, configs: DataFrame) -> DataFrame:

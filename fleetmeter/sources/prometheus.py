@@ -3,29 +3,47 @@
 from pyspark.sql import DataFrame
 
 from fleetmeter.functions.labels import series_key
+from fleetmeter.functions.naming import NAMING_LABELS
 from fleetmeter.functions.numbers import parse_number
-from fleetmeter.functions.sql import assign, computed_once
+from fleetmeter.functions.sql import assign, one_of
 from fleetmeter.functions.times import parse_epoch_seconds
-from fleetmeter.sources.responses import documents, without_repeats
+from fleetmeter.sources.responses import BodyFormat, parse_responses
 
-# A point is the pair [epoch seconds, "number"]; both halves are read as text.
-RANGE_BODY = "struct<data: struct<result: array<struct<metric: map<string,string>, values: array<array<string>>>>>>"
-INSTANT_BODY = "struct<data: struct<result: array<struct<metric: map<string,string>, value: array<string>>>>>"
 
+def _format(source: str, column: str, points: str, pairs: str, labels: str = "series.metric") -> BodyFormat:
+    """A point is the pair [epoch seconds, "number"]; both halves are read as text."""
+    times = f"transform({pairs}, pair -> {parse_epoch_seconds('get(pair, 0)')})"
+    values = f"transform({pairs}, pair -> {parse_number('get(pair, 1)')})"
+    return BodyFormat(
+        source,
+        f"data: struct<result: array<struct<metric: map<string,string>, {points}>>>",
+        "data.result",
+        column,
+        f"transform(document.data.result, series -> struct({labels} AS labels, {times} AS times, {values} AS numbers))",
+    )
 
-def range_series(responses: DataFrame, **per_response: str) -> DataFrame:
-    """One row per series of each range response, with ``series_pos``, ``labels`` and its list of ``pairs``.
 
-    Keywords add columns that are computed from the whole ``document``.
+_RANGE = ("range_payloads", "range_series", "values: array<array<string>>", "series.values")
+RANGE_BODY = _format(*_RANGE)
+# Labels make up most of a body, and the usage tables need only a few.
+NAMED_RANGE_BODY = _format(*_RANGE, f"map_filter(series.metric, (name, text) -> {one_of('name', NAMING_LABELS)})")
+INSTANT_BODY = _format("instant_payloads", "instant_series", "value: array<string>", "array(series.value)")
+
+
+def range_series(responses: DataFrame, body: BodyFormat = RANGE_BODY, **per_response: str) -> DataFrame:
+    """One row per series of each response, with ``series_pos``, ``labels`` and its ``times`` and ``numbers``.
+
+    Keywords add columns that are computed from all series of a response, which are in the format's column.
     """
-    return _series(assign(documents(without_repeats(responses), RANGE_BODY), **per_response), "entry.values")
+    parsed = assign(parse_responses(responses, body), **per_response).drop("status", "outcome", "rejected_body")
+    entries = parsed.selectExpr(f"* EXCEPT ({body.column})", f"posexplode({body.column}) AS (series_pos, series)")
+    return entries.selectExpr("* EXCEPT (series)", "series.*")
 
 
 def series_points(series: DataFrame) -> DataFrame:
-    """Unfold ``pairs`` into ``point_pos``, ``ts`` and ``value``. A point needs a time but may lack a value."""
-    pairs = series.selectExpr("* EXCEPT (pairs)", "posexplode(pairs) AS (point_pos, pair)")
-    points = computed_once(pairs, ts=parse_epoch_seconds("get(pair, 0)"), value=parse_number("get(pair, 1)"))
-    return points.where("ts IS NOT NULL").drop("pair")
+    """Unfold series into ``point_pos``, ``ts`` and ``value``. A point needs a time but may lack a value."""
+    times = series.selectExpr("* EXCEPT (times)", "posexplode(times) AS (point_pos, ts)")
+    return times.where("ts IS NOT NULL").selectExpr("* EXCEPT (numbers)", "numbers[point_pos] AS value")
 
 
 def scan_range_payloads(responses: DataFrame) -> DataFrame:
@@ -35,10 +53,4 @@ def scan_range_payloads(responses: DataFrame) -> DataFrame:
 
 def scan_instant_payloads(responses: DataFrame) -> DataFrame:
     """One row per series of each usable instant response, with the time at which it was read."""
-    series = _series(documents(without_repeats(responses), INSTANT_BODY), "array(entry.value)")
-    return series_points(assign(series, series_key=series_key())).drop("point_pos")
-
-
-def _series(parsed: DataFrame, pairs: str) -> DataFrame:
-    entries = parsed.selectExpr("* EXCEPT (document)", "posexplode(document.data.result) AS (series_pos, entry)")
-    return entries.selectExpr("* EXCEPT (entry)", "entry.metric AS labels", f"{pairs} AS pairs")
+    return series_points(assign(range_series(responses, INSTANT_BODY), series_key=series_key())).drop("point_pos")

@@ -1,11 +1,12 @@
 """What all landed responses share: repeats, HTTP status and a JSON body that may be broken."""
 
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from fleetmeter.functions.sql import assign, computed_once, literal, switch
+from fleetmeter.functions.sql import bind, computed_once, literal, switch, unique
 from fleetmeter.operators.joins import join_summary
 
 POLL = ("cluster_name", "poll_id")
@@ -14,14 +15,6 @@ POLL = ("cluster_name", "poll_id")
 POLL_WINDOW_SECONDS = 300
 POLL_PERIOD_SECONDS = 30
 
-# Where the bodies of each source keep their list of results.
-RESULT_LISTS = {
-    "range_payloads": "data.result",
-    "instant_payloads": "data.result",
-    "lambda_metric_payloads": "MetricDataResults",
-    "lambda_log_payloads": "results",
-    "gcf_payloads": "time_series",
-}
 USAGE_SOURCES = ("range_payloads", "lambda_metric_payloads", "lambda_log_payloads", "gcf_payloads")
 
 STACKED_TYPES = {
@@ -37,17 +30,30 @@ STACKED_TYPES = {
     "body": "string",
 }
 
-# Enough schema to count the results of any source while skipping over their content.
-_SKIPPED = "array<struct<unused: string>>"
-_OUTLINE = (
-    f"struct<data: struct<result: {_SKIPPED}>, MetricDataResults: {_SKIPPED}, "
-    f"results: array<{_SKIPPED}>, time_series: {_SKIPPED}>"
-)
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 )
 
 
+@dataclass(frozen=True)
+class BodyFormat:
+    """How the bodies of one source are read.
+
+    Attributes:
+        source: The table that they land in.
+        fields: The top-level keys that matter, with their types.
+        results: The path of the list without which a body is malformed.
+        column: Where ``parse_responses`` puts what a body says.
+        content: That column's typed value, computed from the parsed ``document``.
+    """
+
+    source: str
+    fields: str
+    results: str
+    column: str
+    content: str
+
+
 def stack_responses(read: Callable[[str], DataFrame], sources: Iterable[str] = USAGE_SOURCES) -> DataFrame:
     """The responses of several sources in one frame or stream, with the table's name in ``source``.
 
@@ -72,39 +78,57 @@ def of_same_polls(responses: DataFrame, others: DataFrame) -> DataFrame:
     return join_summary(responses, others.select(*POLL).distinct(), POLL, ["response_id"], "left_semi")
 
 
-def with_document(responses: DataFrame, schema: str) -> DataFrame:
-    """Add ``document``: the body read against ``schema``, or null unless all of it is valid JSON.
+def parse_deliveries(responses: DataFrame, *formats: BodyFormat) -> DataFrame:
+    """Parse every body once, where it is read. Also works on streams.
 
-    ``from_json`` stops at the end of the first value and would overlook anything after it. The body is
-    therefore framed by an object whose last key is only reached if the body ends where it should.
+    ``body`` is replaced by an ``outcome`` (``failed``, ``malformed``, ``empty`` or ``usable``) and by the typed column
+    of each format. Only a failed or malformed response keeps its text, as ``rejected_body``. For several formats the
+    responses must be stacked.
     """
-    framed = """concat('{"documents":[', body, '],"whole":true}')"""
-    frame_schema = f"documents array<{schema}>, whole boolean, corrupt string"
-    parsed = computed_once(responses, frame=f"from_json({framed}, '{frame_schema}', {_STRICT_JSON})")
-    valid = "frame.whole AND frame.corrupt IS NULL AND size(frame.documents) = 1"
-    return parsed.selectExpr("* EXCEPT (frame)", f"IF({valid}, get(frame.documents, 0), NULL) AS document")
-
+    own = {form: f"source = {literal(form.source)}" if len(formats) > 1 else "true" for form in formats}
+    sealed = computed_once(responses, seal="xxhash64(body)")
+    framed = computed_once(sealed, **{form.column: _framed(form, own[form]) for form in formats})
+    documents = {form: _document(form.column) for form in formats}
+    count = switch("source", {form.source: f"array_size({documents[form]}.{form.results})" for form in formats})
+    parsed = [
+        f"CASE WHEN NOT status <=> 200 THEN 'failed' WHEN {count} IS NULL THEN 'malformed' "
+        f"WHEN {count} = 0 THEN 'empty' ELSE 'usable' END AS outcome",
+        f"IF({count} IS NULL, body, NULL) AS rejected_body",
+        *(f"{bind('document', documents[form], form.content)} AS {form.column}" for form in formats),
+    ]
+    header = [column for column in responses.columns if column != "body"]
+    return framed.selectExpr(*header, f"inline(array(struct({', '.join(parsed)})))")
+
+
+def parse_responses(responses: DataFrame, *formats: BodyFormat) -> DataFrame:
+    """Like ``parse_deliveries``, but each response once. Responses that are parsed already pass through.
+
+    Rows that share a ``response_id`` are copies. They are dropped after parsing, so no usable body is shuffled.
+    """
+    if "outcome" in responses.columns:
+        return responses
+    # With the whole header as the key, filters on it still reach the scan.
+    header = [column for column in responses.columns if column != "body"]
+    return parse_deliveries(responses, *formats).dropDuplicates(unique("response_id", *header))
 
-def without_repeats(responses: DataFrame) -> DataFrame:
-    """Each response once. Rows that share a ``response_id`` are copies of each other."""
-    return responses.distinct()
 
+def rejected_responses(parsed: DataFrame) -> DataFrame:
+    """The parsed, stacked responses that failed or are malformed, as they landed and with their ``reason``."""
+    renamed = parsed.withColumnsRenamed({"rejected_body": "body", "outcome": "reason"})
+    return renamed.where("reason IN ('failed', 'malformed')").select(*STACKED_TYPES, "reason")
 
-def documents(responses: DataFrame, schema: str) -> DataFrame:
-    """The successful responses, each with its body replaced by the parsed ``document``."""
-    return with_document(responses.where("status = 200"), schema).drop("status", "body")
 
+def _framed(form: BodyFormat, applies: str) -> str:
+    """Parse a body between two seals.
 
-def with_outcome(responses: DataFrame) -> DataFrame:
-    """Add ``outcome`` to stacked responses: ``failed``, ``malformed``, ``empty`` or ``usable``."""
-    results = switch("source", {source: f"array_size(document.{path})" for source, path in RESULT_LISTS.items()})
-    outcome = (
-        "CASE WHEN NOT status <=> 200 THEN 'failed' "
-        f"WHEN {results} IS NULL THEN 'malformed' WHEN {results} = 0 THEN 'empty' ELSE 'usable' END"
-    )
-    return assign(with_document(responses, _OUTLINE), outcome=outcome).drop("document")
+    ``from_json`` stops at the end of the first value and would overlook anything after it. Both seals end up beside
+    the body only if that is exactly one value, and no body can hold its own hash to forge them.
+    """
+    text = """concat('{"documents":[{"seal":', seal, '},', body, ',{"seal":', seal, '}]}')"""
+    schema = f"documents array<struct<seal: string, {form.fields}>>, corrupt string"
+    return f"from_json(IF(status = 200 AND {applies}, {text}, NULL), '{schema}', {_STRICT_JSON})"
 
 
-def rejected_responses(responses: DataFrame) -> DataFrame:
-    """The stacked responses that failed or are malformed, each with its ``reason``."""
-    return with_outcome(responses).where("outcome IN ('failed', 'malformed')").withColumnRenamed("outcome", "reason")
+def _document(frame: str) -> str:
+    seals = " AND ".join(f"get({frame}.documents, {place}).seal = string(seal)" for place in (0, 2))
+    return f"IF({frame}.corrupt IS NULL AND size({frame}.documents) = 3 AND {seals}, get({frame}.documents, 1), NULL)"

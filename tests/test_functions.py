@@ -76,6 +76,8 @@ def test_only_finite_decimal_text_is_a_number(spark):
 
 def test_instants_are_utc_unless_they_name_a_zone(spark):
     readable = {"2024-01-01T00:01:00Z": 60, "2024-01-01T02:00:00+02:00": 0, "2024-01-01 00:00:05.250": 5.25}
+    readable |= {"2024-01-01T00:01Z": 60, "20240101T000100Z": 60, "2024-01-01T00:00:05,25": 5.25}
+    readable |= {"20240101T02+0100": 3600, "2024-01-01T00:02": 120}
     check(spark, parse_instant("x"), {**readable, **dict.fromkeys(["2024-13-01T00:00:00Z", "2024", "now", None])})
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from fleetmeter.functions.naming import AWS, GCF, OPENFAAS, OPENWHISK
 from fleetmeter.functions.times import TimeRange
-from fleetmeter.jobs.collect import landed_responses
+from fleetmeter.jobs.collect import landed_responses, parse_for_usage
 from fleetmeter.operators.joins import with_group_totals
 from fleetmeter.plans import dashboard, polled
 from fleetmeter.plans.measures import measure
@@ -16,7 +16,7 @@ from fleetmeter.queries import cloud, insights, metrics, metrics_sql, panels, po
 from fleetmeter.schemas import INFRASTRUCTURE
 from fleetmeter.sinks.usage_table import UsageTable
 from fleetmeter.sources.clusters import on_platform
-from fleetmeter.sources.responses import USAGE_SOURCES
+from fleetmeter.sources.responses import USAGE_SOURCES, rejected_responses
 from fleetmeter.sources.tables import read_table
 from tests.builders import at, frame, values, write
 from tests.compare import assert_same_rows, run_sql
@@ -52,7 +52,7 @@ def test_a_whole_usage_table_scans_the_samples_once(spark, tiny_data_dir):
     measures = measure(on_platform(samples, configs, OPENFAAS), FUNCTION_RECIPES[OPENFAAS])
     plan = executed_plan(self_hosted_usage(measures, OPENFAAS, WHOLE_HISTORY))
     assert scans(plan, "labels") == 1
-    assert plan.count("Generate inline(transform(sequence") == 2
+    assert plan.count("Generate inline(transform(sequence") == 1
 
 
 @pytest.mark.parametrize("partitioned_by_cluster", [False, True])
@@ -73,7 +73,17 @@ def test_results_hold_without_any_broadcast_and_on_partitioned_input(spark, tiny
 def test_each_kind_of_response_is_parsed_once(spark, data_dir, platform, inputs):
     responses = landed_responses(spark, data_dir, USAGE_SOURCES)
     rows = polled.function_rows(responses, read_table(spark, data_dir, "cluster_configs"), [platform])
-    assert executed_plan(rows).count("from_json(") == inputs
+    plan = executed_plan(rows)
+    assert plan.count("from_json(") == inputs
+    assert not re.search(r"(Exchange|Aggregate).*body#", plan)
+
+
+def test_a_job_keeps_only_rejected_bodies_and_parses_nothing_again(spark, data_dir):
+    parsed = parse_for_usage(landed_responses(spark, data_dir, USAGE_SOURCES))
+    with_text = parsed.where("rejected_body IS NOT NULL").select("outcome").distinct()
+    assert values(with_text) == [("failed",), ("malformed",)]
+    rows = polled.system_rows(parsed, read_table(spark, data_dir, "cluster_configs"))
+    assert "from_json(" not in executed_plan(rows) + executed_plan(rejected_responses(parsed))
 
 
 @pytest.mark.parametrize(
@@ -98,7 +108,7 @@ def test_a_panel_reads_only_its_dates_and_fields(spark, tmp_path):
     writes = [write(1, seconds, avg_cpu_user=1) for seconds in (-1, 0, 86_400)]
     table.append(frame(spark, "system_writes", writes).drop("written_at"))
     gauge = dashboard.cpu_gauge(table.read(TimeRange(at(0), at(86_399))), dashboard.View())
-    assert [file.split("/")[-3] for file in gauge.inputFiles()] == ["date=2024-01-01"]
+    assert [file.split("/")[-4] for file in gauge.inputFiles()] == ["date=2024-01-01"]
     plan = executed_plan(gauge)
     assert (scans(plan, "avg_cpu_user"), scans(plan, "avg_cpu_idle")) == (1, 0)
 

@@ -2,11 +2,10 @@
 
 import json
 
-from fleetmeter.plans.quality import poll_health
+from fleetmeter.plans.quality import poll_health, with_outcome
 from fleetmeter.sources.cloud_monitoring import scan_gcf_series
 from fleetmeter.sources.cloudwatch import scan_lambda_logs, scan_lambda_metrics
 from fleetmeter.sources.prometheus import scan_instant_payloads, scan_range_payloads
-from fleetmeter.sources.responses import with_outcome
 from tests.builders import frame, log_line, log_response, response, stacked, values
 
 GOOD = '{"data":{"result":[{"metric":{"a":"b"},"values":[[1704067260,"1"]]}]}}'
@@ -20,6 +19,9 @@ MALFORMED = [
     GOOD + "}",
     GOOD + "]}",
     GOOD + " and more",
+    GOOD + '],"x":[1',
+    GOOD + ',{"seal":1}],"x":[1',
+    '{}],"documents":[{},' + GOOD,
     f"{GOOD},{GOOD}",
     GOOD.replace('"', "'"),
     GOOD.replace('"1"', "NaN"),
@@ -41,13 +43,18 @@ def test_only_wholly_valid_bodies_give_rows(spark):
 
 def test_broken_bodies_are_classed_as_malformed(spark):
     outcomes = with_outcome(stacked(spark, range_payloads=list(map(range_row, MALFORMED))))
-    assert values(outcomes.where("outcome != 'malformed'"), "body") == []
+    assert values(outcomes.where("outcome != 'malformed'"), "response_id") == []
+
+
+def test_keys_that_other_sources_use_do_not_spoil_a_body(spark):
+    rows = [range_row(GOOD[:-1] + ',"results":1,"time_series":"x","seal":[1],"corrupt":2}')]
+    assert values(with_outcome(stacked(spark, range_payloads=rows)), "outcome", "rejected_body") == [("usable", None)]
 
 
 def test_health_counts_each_response_in_its_first_class(spark):
     good = range_row(GOOD)
     rows = [good, good, range_row("<html>", status=503), range_row("{"), range_row({"data": {"result": []}})]
-    health = poll_health(stacked(spark, range_payloads=rows))
+    health = poll_health(with_outcome(stacked(spark, range_payloads=rows)))
     assert values(health) == [("range_payloads", "faas", 1, 4, 1, 1, 1, 1, 1, 30)]
 
 
