@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import SparkSession
 
@@ -42,13 +42,27 @@ class Folder:
         return self._files.getContentSummary(self._path).getLength()
 
     def partitions[Value](self, column: str, parse: Callable[[str], Value] = int) -> list[Value]:
-        """The numbers or dates of the folders ``<column>=<value>`` directly inside, in ascending order."""
-        if not self.exists():
-            return []
+        """The values that ``parse`` accepts of the folders ``<column>=<value>`` directly inside, in ascending order."""
+        values = []
+        for name in self.below(f"{column}=*"):
+            with suppress(ValueError):
+                values.append(parse(name.partition("=")[2]))
+        return sorted(values)
+
+    def below(self, pattern: str) -> list[str]:
+        """The relative paths that match a pattern such as ``date=*/hour=*``, in ascending order."""
         # Fetched as one text: a long-running stream has too many partitions for a call to the JVM each.
-        children = self._hadoop.FileUtil.stat2Paths(self._files.listStatus(self._path))
-        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(children)
-        return sorted(map(parse, re.findall(rf"/{column}=([\d-]+)[,}}]", listing)))
+        found = self._hadoop.FileUtil.stat2Paths(self._files.globStatus(self._hadoop.Path(self._path, pattern)))
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(found)
+        return sorted(re.findall(f"/({pattern.replace('*', '[^/,}]+')})[,}}]", listing))
+
+    def text(self, name: str) -> str:
+        """The content of a small file inside."""
+        stream = self._files.open(self._hadoop.Path(self._path, name))
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
 
     def move_to(self, target: str) -> None:
         """Rename the folder; the target's parent must exist."""

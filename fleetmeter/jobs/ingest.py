@@ -3,11 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetmeter.functions.labels import LABEL_SET, series_key
 from fleetmeter.functions.numbers import is_finite
 from fleetmeter.functions.sql import assign, named
-from fleetmeter.functions.times import TimeRange
+from fleetmeter.functions.times import TimeRange, utc_date
 from fleetmeter.schemas import RAW_SAMPLE_TYPES
 from fleetmeter.session import run_together
 from fleetmeter.sinks.tables import DatedTable
@@ -45,9 +46,14 @@ def ingest_samples(
     scrapes: DataFrame, store: SampleStore, first_day: date | None = None, last_day: date | None = None
 ) -> None:
     """Rebuild the store's UTC dates from the scrapes: all that occur, or those between the two days."""
-    scrapes = scrapes.where(TimeRange.of_days(first_day, last_day).holds("ts"))
+    covered = [TimeRange.of_days(first_day, last_day)]
+    scrapes = scrapes.where(covered[0].holds("ts"))
+    if not (first_day and last_day):
+        stored = {*store.samples.dates(covered[0]), *store.rejected.dates(covered[0])}
+        days = scrapes.selectExpr(f"{utc_date('ts')} AS day").where(F.col("day").isin(stored)).distinct()
+        covered = [TimeRange.of_days(day, day) for (day,) in days.collect()]
     run_together(
         scrapes.sparkSession,
-        lambda: store.samples.replace_dates(clean_samples(scrapes)),
-        lambda: store.rejected.replace_dates(rejected_samples(scrapes).hint("rebalance")),
+        lambda: store.samples.replace(clean_samples(scrapes), *covered),
+        lambda: store.rejected.replace(rejected_samples(scrapes).hint("rebalance"), *covered),
     )

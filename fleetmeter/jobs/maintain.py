@@ -1,23 +1,16 @@
-"""Jobs on the usage tables themselves: load writes, publish, downsample and export."""
+"""Jobs on the usage tables themselves: load writes, publish and downsample."""
 
-from collections.abc import Mapping
-from datetime import date, datetime, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmeter.functions.sql import assign
-from fleetmeter.functions.times import ALL_TIME, DAY, HOUR, TimeRange, from_micros, micros, to_micros
-from fleetmeter.operators.joins import union_all
+from fleetmeter.functions.times import ALL_TIME, HOUR, TimeRange
 from fleetmeter.plans.dashboard import downsample
 from fleetmeter.schemas import FUNCTIONS, UsageLayout
-from fleetmeter.session import cut_lineage
-from fleetmeter.sinks.line_protocol import encode_lines, write_lines
-from fleetmeter.sinks.tables import DatedTable, replacing_partitions
+from fleetmeter.sinks.tables import DatedTable
 from fleetmeter.sinks.usage_table import UsageTable
 
 _HOURLY_TYPES = {
-    "cluster_name": "string",
-    "function_name": "string",
     "bucket": "timestamp",
     "field": "string",
     "point_count": "bigint",
@@ -33,31 +26,18 @@ def store_writes(writes: DataFrame, table: UsageTable) -> None:
 
 def publish_points(table: UsageTable, path: str, first_day: date | None = None, last_day: date | None = None) -> None:
     """Rewrite whole dates of a plain Parquet copy with one row per point, for tools that cannot merge on read."""
-    copy = DatedTable(table.spark, path, table.layout.types, order=table.layout.key)
-    copy.replace_dates(table.read(TimeRange.of_days(first_day, last_day)))
+    days = TimeRange.of_days(first_day, last_day)
+    DatedTable(table.spark, path, table.layout.types, order=table.layout.key).replace(table.read(days), days)
 
 
-def hourly_table(spark: SparkSession, path: str) -> DatedTable:
-    """The table that ``roll_up_hours`` maintains."""
-    return DatedTable(spark, path, _HOURLY_TYPES, time="bucket")
+def hourly_table(spark: SparkSession, path: str, layout: UsageLayout = FUNCTIONS) -> DatedTable:
+    """The table that ``roll_up_hours`` maintains for a usage table."""
+    types = {**dict.fromkeys(layout.tags, "string"), **_HOURLY_TYPES}
+    return DatedTable(spark, path, types, time="bucket", order=["field"], hourly=True)
 
 
-def roll_up_hours(functions: DataFrame, table: DatedTable, span: TimeRange = ALL_TIME) -> None:
-    """Recompute the hourly statistics of merged function points for every hour that ``span`` touches."""
-    whole_hours = TimeRange(
-        span.start and _hour_of(span.start), span.end and _hour_of(span.end) + timedelta(hours=1, microseconds=-1)
-    )
-    rows = table.dated(downsample(functions.where(whole_hours.holds("ts")), FUNCTIONS, HOUR))
-    hours = assign(rows, hour=f"int(pmod(unix_micros(bucket), {micros(DAY)}) div {micros(HOUR)})")
-    replacing_partitions(hours.hint("rebalance", "date", "hour"), "date", "hour").parquet(table.path)
-
-
-def export_line_protocol(tables: Mapping[UsageLayout, DataFrame], folder: str) -> DataFrame:
-    """Replace the export in ``folder`` by the given merged points, and return the lines with their parts."""
-    lines = cut_lineage(union_all(encode_lines(points, layout) for layout, points in tables.items()))
-    write_lines(lines, folder, (layout.measurement for layout in tables))
-    return lines
-
-
-def _hour_of(moment: datetime) -> datetime:
-    return from_micros(to_micros(moment)).replace(minute=0, second=0, microsecond=0)
+def roll_up_hours(
+    points: DataFrame, table: DatedTable, span: TimeRange = ALL_TIME, layout: UsageLayout = FUNCTIONS
+) -> None:
+    """Recompute the statistics of merged points for every hour that ``span`` touches, also one that is empty now."""
+    table.replace(downsample(points.where(span.whole(HOUR).holds("ts")), layout, HOUR), span)

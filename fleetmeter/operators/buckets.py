@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from fleetmeter.functions.sql import any_of, assign, named
 from fleetmeter.functions.times import TimeRange, bucket_start, floor_micros, micros, to_micros
 
+# A gap is unfolded in stretches, so that even one of decades never forms a large array.
+_BUCKETS_AT_ONCE = 4096
+
 
 def bucket_means(
     points: DataFrame, fields: Sequence[str], by: Sequence[str], seconds: float, **extra: str
@@ -36,6 +39,9 @@ def fill_null_buckets(means: DataFrame, by: Sequence[str], seconds: float, span:
         covers_from=f"IF(lag(bucket) {along} IS NULL, {first}, {own})",
         covers_to=f"coalesce(lead({own}) {along} - {width}, {last})",
     )
-    slots = covering.selectExpr("*", f"explode(sequence(covers_from, covers_to, {width})) AS slot")
+    stride = f"{_BUCKETS_AT_ONCE} * {width}"
+    stretches = covering.selectExpr("*", f"explode(sequence(covers_from, covers_to, {stride})) AS stretch")
+    stretch_end = f"least(stretch + {stride} - {width}, covers_to)"
+    slots = stretches.selectExpr("*", f"explode(sequence(stretch, {stretch_end}, {width})) AS slot")
     values = (f"IF(slot = {own}, {name}, NULL) AS {name}" for name in means.columns if name not in (*by, "bucket"))
     return slots.selectExpr(*by, "timestamp_micros(slot) AS bucket", *values)

@@ -31,36 +31,56 @@ def upsert_points(writes: DataFrame, layout: UsageLayout) -> DataFrame:
 
     A field takes its finite value with the greatest ``write_seq``, then the greatest place (null lowest), then
     the greatest value; a text takes its non-null value with the greatest ``write_seq``, then the greatest text.
-    As each is a maximum, neither the order of the writes nor repeating one can change the result.
+    If the writes name their ``run``, that comes before ``write_seq``. As each is a maximum, neither the order of the
+    writes nor repeating one can change the result.
     """
     values = (f"{column}.value AS {column}" for column in (*layout.texts, *layout.fields))
     return _winners(writes, layout).selectExpr(*layout.key, *values)
 
 
+def points_so_far(writes: DataFrame, layout: UsageLayout, period: str) -> DataFrame:
+    """For each point and value of the column ``period`` in which it was written, its merged state by then.
+
+    A window holds one row per period in which a point was written.
+    """
+    until_now = f"OVER (PARTITION BY {', '.join(layout.key)} ORDER BY {period})"
+    values = (f"(max({column}) {until_now}).value AS {column}" for column in (*layout.texts, *layout.fields))
+    return _winners(writes, layout, period).selectExpr(period, *layout.key, *values)
+
+
 def surviving_writes(writes: DataFrame, layout: UsageLayout) -> DataFrame:
-    """Shrink a log to the values that still count, each under the ``write_seq`` and place it came with.
+    """Shrink a log to the values that still count, each under the order and place it came with.
 
     The result merges with any other writes, earlier or later, exactly as the whole log would.
     """
-    origins = ", ".join(f"struct({column}.write_seq, {column}.place)" for column in (*layout.texts, *layout.fields))
+    order = _write_order(writes)
+
+    def origin_of(column: str) -> str:
+        return f"struct({', '.join(f'{column}.{part}' for part in (*order, 'place'))})"
+
+    origins = ", ".join(map(origin_of, (*layout.texts, *layout.fields)))
     distinct = f"array_distinct(filter(array({origins}), origin -> origin.write_seq IS NOT NULL))"
     values = (
-        f"IF({column}.write_seq = origin.write_seq AND {column}.place <=> origin.place, {column}.value, NULL) "
-        f"AS {column}"
+        f"IF({origin_of(column)} = origin, {column}.value, NULL) AS {column}"
         for column in ("measurement_category", *layout.fields)
     )
-    row = f"struct(coalesce(origin.write_seq, 0L) AS write_seq, origin.place AS {layout.place}, {', '.join(values)})"
+    numbers = ", ".join(f"coalesce(origin.{part}, 0L) AS {part}" for part in order)
+    row = f"struct({numbers}, origin.place AS {layout.place}, {', '.join(values)})"
     # A point without any value has no origin, but keeps a row.
     rows = f"transform(coalesce(nullif({distinct}, array()), array(NULL)), origin -> {row})"
     return _winners(writes, layout).selectExpr(*layout.key, f"inline({rows})")
 
 
-def _winners(writes: DataFrame, layout: UsageLayout) -> DataFrame:
-    place = f"{layout.place} AS place"
+def _write_order(writes: DataFrame) -> list[str]:
+    return ["run", "write_seq"] if "run" in writes.columns else ["write_seq"]
+
+
+def _winners(writes: DataFrame, layout: UsageLayout, *also_by: str) -> DataFrame:
+    order, place = ", ".join(_write_order(writes)), f"{layout.place} AS place"
     winners = {
-        text: f"max(struct(write_seq, {text} AS value, {place})) FILTER (WHERE {text} IS NOT NULL)"
+        text: f"max(struct({order}, {text} AS value, {place})) FILTER (WHERE {text} IS NOT NULL)"
         for text in layout.texts
     }
     for field in layout.fields:
-        winners[field] = f"max(struct(write_seq, {place}, {field} AS value)) FILTER (WHERE {is_finite(field)})"
-    return writes.groupBy(*layout.key).agg(*named(**winners))
+        winners[field] = f"max(struct({order}, {place}, {field} AS value)) FILTER (WHERE {is_finite(field)})"
+    return writes.groupBy(*layout.key, *also_by).agg(*named(**winners))

@@ -1,14 +1,14 @@
-"""Parquet tables with a declared schema, partitioned by date or by the stream batch that wrote them."""
+"""Parquet tables with a declared schema, partitioned by time or by the stream batch that wrote them."""
 
 import uuid
-from collections.abc import Mapping, Sequence
-from datetime import date
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from fleetmeter.folders import Folder
-from fleetmeter.functions.sql import assign
-from fleetmeter.functions.times import ALL_TIME, TimeRange, utc_date
+from fleetmeter.functions.sql import assign, literal
+from fleetmeter.functions.times import ALL_TIME, DAY, HOUR, TimeRange, micros, utc_date
 from fleetmeter.schemas import ddl
 
 
@@ -17,12 +17,12 @@ def replacing_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns)
 
 
-def appending(rows: DataFrame, *columns: str) -> DataFrameWriter:
-    """A writer that adds a new, uniquely named subfolder to each partition for which it has rows.
+def appending(rows: DataFrame, *columns: str, part: str | None = None) -> DataFrameWriter:
+    """A writer that adds a subfolder, by default uniquely named, to each partition for which it has rows.
 
     Plain appends to one path share a temporary folder and can destroy each other's files. These can run at once.
     """
-    return replacing_partitions(assign(rows, part=f"'p{uuid.uuid4().hex}'"), *columns, "part")
+    return replacing_partitions(assign(rows, part=literal(part or f"p{uuid.uuid4().hex}")), *columns, "part")
 
 
 def read_parquet(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
@@ -38,46 +38,106 @@ def no_rows(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
 
 
 class DatedTable:
-    """A table partitioned by the UTC ``date`` of its ``time`` column, with files sorted by ``order``.
+    """A table partitioned by the UTC ``date`` of its ``time`` column, and by its ``hour`` if ``hourly``.
 
-    A table is either appended to or has its dates replaced, not both.
+    Files are sorted by ``order``. A table is either appended to or has its partitions replaced, not both.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, types: Mapping[str, str], time: str = "ts", order: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        types: Mapping[str, str],
+        time: str = "ts",
+        order: Sequence[str] = (),
+        hourly: bool = False,
     ) -> None:
         self.spark, self.path, self.types, self.time, self.order = spark, path, dict(types), time, order
+        self._hourly, self._levels = hourly, ("date", "hour") if hourly else ("date",)
 
-    def read(self, span: TimeRange = ALL_TIME) -> DataFrame:
-        """The rows in a time range. The files of other dates are not even listed."""
-        # Of a table that a stream's file sink writes, only its own log knows which files count.
-        if span == ALL_TIME or Folder(self.spark, f"{self.path}/_spark_metadata").exists():
+    def read(self, span: TimeRange = ALL_TIME, without: Collection[date] = ()) -> DataFrame:
+        """The rows in a time range, but for some dates. The files of other partitions are not even listed."""
+        if span == ALL_TIME and not without:
             rows = read_parquet(self.spark, self.path, self.types)
-        elif folders := [f"{self.path}/date={day}" for day in self.dates() if span.touches(day)]:
+        elif folders := [f"{self.path}/{name}" for name in self._folders(span, without)]:
             rows = self.spark.read.schema(ddl(self.types)).option("basePath", self.path).parquet(*folders)
         else:
             rows = no_rows(self.spark, self.types)
         return rows.where(span.holds(self.time)).selectExpr(*self.types)
 
-    def dates(self) -> list[date]:
-        """The dates that have rows, in ascending order."""
-        return Folder(self.spark, self.path).partitions("date", date.fromisoformat)
+    def dates(self, span: TimeRange = ALL_TIME) -> list[date]:
+        """The stored dates that a time range touches, in ascending order."""
+        days = filter(None, map(_date_of, Folder(self.spark, self.path).below("date=*")))
+        return [day for day in days if _midnight(day) in span.whole(DAY)]
+
+    def newest_partition(self) -> TimeRange:
+        """From the start of the last partition on."""
+        return TimeRange(max((start for day in self.dates()[-1:] for start in self._partitions(day)), default=None))
+
+    def parts(self, day: date) -> list[str]:
+        """A name for everything that was appended to a date."""
+        return Folder(self.spark, f"{self.path}/date={day}").below("hour=*/part=*" if self._hourly else "part=*")
+
+    def append(self, rows: DataFrame, part: str | None = None) -> None:
+        """Add rows, in few files of even size. Without rows no data file is written.
+
+        Adding the same rows again under the same ``part`` name changes nothing.
+        """
+        balanced = self._dated(rows).hint("rebalance", *self._levels)
+        appending(self._sorted(balanced), *self._levels, part=part).parquet(self.path)
+
+    def replace(self, rows: DataFrame, *covered: TimeRange) -> None:
+        """Make the rows the whole content of their partitions, and empty the other partitions that are ``covered``."""
+        touched = {
+            f"{self.path}/{name}"
+            for span in covered
+            for day in self.dates(span)
+            for start, name in self._partitions(day).items()
+            if start in span.whole(HOUR if self._hourly else DAY)
+        }
+        files = {folder: Folder(self.spark, folder).below("part-*") for folder in touched}
+        dated = self._dated(rows).hint("rebalance", *self._levels) if self._hourly else self._dated(rows)
+        replacing_partitions(self._sorted(dated), *self._levels).parquet(self.path)
+        for folder, earlier in files.items():
+            if Folder(self.spark, folder).below("part-*") == earlier:
+                no_rows(self.spark, self.types).write.mode("overwrite").parquet(folder)
+
+    def _folders(self, span: TimeRange, without: Collection[date]) -> Iterator[str]:
+        for name in Folder(self.spark, self.path).below("date=*"):
+            day = _date_of(name)
+            if day is None:
+                yield name
+            elif day not in without and _midnight(day) in span.whole(DAY):
+                if not self._hourly or (_midnight(day) in span and TimeRange.of_days(day, day).end in span):
+                    yield name
+                else:
+                    yield from (hour for start, hour in self._partitions(day).items() if start in span.whole(HOUR))
+
+    def _partitions(self, day: date) -> dict[datetime, str]:
+        if not self._hourly:
+            return {_midnight(day): f"date={day}"}
+        hours = Folder(self.spark, f"{self.path}/date={day}").partitions("hour")
+        return {_midnight(day).replace(hour=hour): f"date={day}/hour={hour}" for hour in hours}
+
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        hour = f"int(pmod(unix_micros({self.time}), {micros(DAY)}) div {micros(HOUR)})"
+        values = {"date": utc_date(self.time), "hour": hour}
+        return rows.selectExpr(*self.types, *(f"{values[level]} AS {level}" for level in self._levels))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, in few files of even size. Without rows no data file is written."""
-        balanced = self.dated(rows).hint("rebalance", "date")
-        appending(self._sorted(balanced), "date").parquet(self.path)
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self._levels, *self.order)
 
-    def replace_dates(self, rows: DataFrame) -> None:
-        """Make the rows the whole content of every date they touch."""
-        replacing_partitions(self._sorted(self.dated(rows)), "date").parquet(self.path)
 
-    def dated(self, rows: DataFrame) -> DataFrame:
-        """The table's columns of the rows, and their partition."""
-        return rows.selectExpr(*self.types, f"{utc_date(self.time)} AS date")
+def _date_of(folder: str) -> date | None:
+    """None for a date beyond Python's, which a broken clock can produce."""
+    try:
+        return date.fromisoformat(folder.removeprefix("date="))
+    except ValueError:
+        return None
 
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions("date", *self.order)
+
+def _midnight(day: date) -> datetime:
+    return TimeRange.of_days(day, None).start
 
 
 class BatchTable:
@@ -94,12 +154,19 @@ class BatchTable:
         numbered = assign(rows.select(*self.types), batch=f"{batch_id}L")
         replacing_partitions(numbered, "batch").parquet(self.path)
 
+    def write_snapshot(self, rows: DataFrame, batch_id: int) -> None:
+        """Store rows that ``latest`` returns from now on, even if there are none."""
+        self.write(rows, batch_id)
+        Folder(self.spark, f"{self.path}/batch={batch_id}").create()
+
     def read(self) -> DataFrame:
         """The rows of all batches."""
         return read_parquet(self.spark, self.path, {**self.types, "batch": "bigint"}).drop("batch")
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the last batch that wrote any, optionally among those before a given one."""
+        if before and Folder(self.spark, f"{self.path}/batch={before - 1}").exists():
+            return read_parquet(self.spark, f"{self.path}/batch={before - 1}", self.types)
         batches = [n for n in Folder(self.spark, self.path).partitions("batch") if before is None or n < before]
         if not batches:
             return no_rows(self.spark, self.types)

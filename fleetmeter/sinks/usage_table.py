@@ -1,25 +1,35 @@
 """The stored usage tables.
 
 Polls overlap, so most points are written several times. Rewriting a day's files every 30 seconds would not
-scale, and a failure halfway would lose stored data. A table therefore only ever gains files: each row carries
-its ``write_seq``, and reading merges the rows of a point field by field. The merge ignores order and
-repetition, so a job that stopped at any moment is simply run again.
+scale, and a failure halfway would lose stored data. A table therefore only ever gains files, filed by the hour of
+their points, and reading merges the rows of a point field by field. The merge ignores order and repetition, so a job
+that stopped at any moment is simply run again.
+
+Rows are ordered by ``run`` and then by ``write_seq``. Agents' own logs are run 0, and every job takes a greater run
+than those before it, so its values win whatever numbers the others use.
 """
 
-from datetime import datetime
+import hashlib
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.folders import Folder
 from fleetmeter.functions.sql import assign, literal
-from fleetmeter.functions.times import ALL_TIME, TimeRange
+from fleetmeter.functions.times import ALL_TIME, DAY, HOUR, TimeRange, bucket_start
+from fleetmeter.operators.joins import union_all
 from fleetmeter.operators.merge import surviving_writes, upsert_points
 from fleetmeter.operators.selection import time_extent
-from fleetmeter.schemas import UsageLayout
-from fleetmeter.sinks.tables import DatedTable, appending, read_parquet
+from fleetmeter.schemas import UsageLayout, ddl
+from fleetmeter.sinks.tables import DatedTable, replacing_partitions
 
-_RESTATEMENT_TYPES = {"restated_cluster": "string", "restated_seq": "bigint", "valid_revision": "bigint"}
+_RESTATEMENT_TYPES = {
+    "restated_cluster": "string",
+    "restated_seq": "bigint",
+    "restated_hour": "timestamp",
+    "valid_revision": "bigint",
+}
 
 
 class SchemaMismatch(ValueError):
@@ -31,54 +41,91 @@ class UsageTable:
 
     def __init__(self, spark: SparkSession, path: str, layout: UsageLayout) -> None:
         self.spark, self.path, self.layout = spark, path, layout
-        self._write_types = {"write_seq": "bigint", **layout.types}
-        self._log = DatedTable(spark, path, {**self._write_types, "revision": "bigint"}, order=layout.key)
-        self._restatements = f"{path}/_meta/restatements"
+        self._write_types = {"run": "bigint", "write_seq": "bigint", **layout.types}
+        self._log = DatedTable(spark, path, {**self._write_types, "revision": "bigint"}, order=layout.key, hourly=True)
+        self._restatements = DatedTable(
+            spark, f"{path}/_meta/restatements", _RESTATEMENT_TYPES, time="restated_hour", hourly=True
+        )
+        self._compacted = f"{path}/_meta/compacted"
 
     def read(self, span: TimeRange = ALL_TIME) -> DataFrame:
-        """One row per point. Filters on tags and unused fields are pushed below the merge."""
-        return upsert_points(self.writes(span), self.layout)
+        """One row per point. Filters on tags and unused fields are pushed below the merge; compacted dates skip it."""
+        copies = self._current_copies(span)
+        merged = upsert_points(self._writes(span, without=list(copies)), self.layout)
+        if not copies:
+            return merged
+        compacted = self.spark.read.schema(ddl(self.layout.types)).parquet(*copies.values())
+        return union_all([compacted.where(span.holds("ts")), merged])
 
     def writes(self, span: TimeRange = ALL_TIME) -> DataFrame:
         """The stored rows before merging, without those that a restatement has replaced."""
-        replaced = F.expr("cluster_name = restated_cluster AND write_seq = restated_seq AND revision < valid_revision")
-        restatements = read_parquet(self.spark, self._restatements, _RESTATEMENT_TYPES)
-        return self._log.read(span).join(restatements, replaced, "left_anti").drop("revision")
+        return self._writes(span, without=[])
 
     def append(self, writes: DataFrame, revision: int | None = None) -> None:
         """Add rows that carry their own ``write_seq``. They may lack any column but that and the key.
 
         Only rows that are given a ``revision`` can be restated later.
         """
-        self._log.append(self._conformed(writes).withColumn("revision", F.lit(revision).cast("bigint")))
+        ordered = writes if "run" in writes.columns else assign(writes, run="0L")
+        self._log.append(self._conformed(ordered).withColumn("revision", F.lit(revision).cast("bigint")))
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Add rows as a run of their own: their non-null values win over everything stored."""
+        self.append(assign(rows, run=f"{self.new_run()}L", write_seq="0L"))
 
-    def upsert(self, rows: DataFrame, span: TimeRange = ALL_TIME) -> None:
-        """Add rows as one write that is later than everything stored: their non-null values win.
+    def restate(self, writes: DataFrame, revision: int) -> None:
+        """Void what the given rows' writes (``cluster_name``, ``write_seq``) stored before ``revision``.
 
-        If all rows lie in ``span``, saying so spares a look at the rest of the table.
+        This holds in the hours of the rows' ``ts``, so readers of other hours need not look at it.
         """
-        self.append(assign(rows, write_seq=f"{self.next_write_seq(span)}L"))
+        listed = writes.selectExpr("cluster_name", "write_seq", bucket_start("ts", HOUR), f"{revision}L")
+        self._restatements.append(listed.toDF(*_RESTATEMENT_TYPES).distinct())
 
-    def restate(self, writes: DataFrame, revision: int) -> None:
-        """Void all rows of the listed writes (``cluster_name``, ``write_seq``) from before ``revision``."""
-        listed = writes.selectExpr("cluster_name", "write_seq", f"{revision}L").toDF(*_RESTATEMENT_TYPES)
-        appending(listed.hint("rebalance")).parquet(self._restatements)
+    def latest_run(self) -> int:
+        """The greatest number that ``new_run`` has given out. The one after it is free for the collection loop."""
+        return max(Folder(self.spark, f"{self.path}/_meta/runs").partitions("run"), default=0)
+
+    def new_run(self, after: int = 0) -> int:
+        """A number above that of every run so far. No stored row is read."""
+        run = max(self.latest_run(), after) + 2
+        Folder(self.spark, f"{self.path}/_meta/runs/run={run}").create()
+        return run
 
     def newest_time(self) -> datetime:
-        """The greatest ``ts``, found by reading the last date only; the epoch if the table is empty."""
-        last_day = max(self._log.dates(), default=None)
-        return time_extent(self._log.read(TimeRange.of_days(last_day, None))).end
+        """The greatest ``ts``, found by reading the last hour only; the epoch if the table is empty."""
+        return time_extent(self._log.read(self._log.newest_partition())).end
 
-    def next_write_seq(self, span: TimeRange = ALL_TIME) -> int:
-        """A ``write_seq`` above that of every stored row in the time range."""
-        if not Folder(self.spark, self.path).exists():
-            return 0
-        return self._log.read(span).selectExpr("coalesce(max(write_seq) + 1, 0L)").first()[0]
+    def compact(self, span: TimeRange = ALL_TIME) -> None:
+        """Store a merged copy of each date in the range, which readers use until that date is written to again."""
+        current = self._current_copies(span)
+        for day in (day for day in self._log.dates(span) if day not in current):
+            state = literal(self._state_of(day))
+            points = upsert_points(self.writes(TimeRange.of_days(day, day)), self.layout)
+            replacing_partitions(assign(points, state=state), "state").parquet(f"{self._compacted}/date={day}")
 
     def compact_into(self, target: "UsageTable", span: TimeRange = ALL_TIME) -> None:
         """Copy only the values that still count into another table, which then reads the same with fewer rows."""
+        target.new_run(after=self.latest_run())
         target.append(surviving_writes(self.writes(span), self.layout))
 
+    def _writes(self, span: TimeRange, without: list[date]) -> DataFrame:
+        replaced = F.expr(
+            "cluster_name = restated_cluster AND write_seq = restated_seq AND revision < valid_revision "
+            f"AND {bucket_start('ts', HOUR)} = restated_hour"
+        )
+        restatements = self._restatements.read(span.whole(HOUR), without)
+        return self._log.read(span, without).join(restatements, replaced, "left_anti").drop("revision")
+
+    def _state_of(self, day: date) -> str:
+        """A digest of everything written to a date. It names the merged copy, so a stale copy is never found."""
+        return "s" + hashlib.sha256(repr([self._log.parts(day), self._restatements.parts(day)]).encode()).hexdigest()
+
+    def _current_copies(self, span: TimeRange) -> dict[date, str]:
+        days = Folder(self.spark, self._compacted).partitions("date", date.fromisoformat)
+        touched = (day for day in days if TimeRange.of_days(day, None).start in span.whole(DAY))
+        folders = {day: f"{self._compacted}/date={day}/state={self._state_of(day)}" for day in touched}
+        return {day: folder for day, folder in folders.items() if Folder(self.spark, folder).exists()}
+
     def _conformed(self, writes: DataFrame) -> DataFrame:
         given = dict(writes.dtypes)
         required = ("write_seq", *self.layout.key)

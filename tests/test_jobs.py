@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from fleetmeter.functions.naming import OPENWHISK
-from fleetmeter.functions.times import TimeRange
+from fleetmeter.functions.times import ALL_TIME, DAY, TimeRange
 from fleetmeter.jobs import backfill, maintain
 from fleetmeter.jobs.collect import collect_all_clusters, collect_system_usage
 from fleetmeter.jobs.ingest import SampleStore, ingest_samples
@@ -20,6 +20,8 @@ from tests.builders import (
     at,
     frame,
     land,
+    log_line,
+    log_response,
     metric_response,
     observation,
     range_response,
@@ -79,6 +81,47 @@ def test_a_time_range_takes_whole_polls_and_a_poll_without_rows_writes_nothing(s
     assert list((tmp_path / "warehouse").rglob("*.parquet")) == []
 
 
+@pytest.mark.parametrize("span", [ALL_TIME, TimeRange(at(31), at(60))])
+def test_a_response_retried_after_ten_minutes_stays_with_its_poll(spark, warehouse, tmp_path, span):
+    ranges = [
+        system_response("faas", 2, "avg_cpu_user", ({}, {0: 0.2, 60: 0.3})),
+        system_response("faas", 2, "avg_cpu_idle", ({}, {60: 0.7}), polled_at=660),
+    ]
+    data_dir = land(tmp_path / "input", cluster_configs=CLUSTERS, range_payloads=ranges)
+    collect_system_usage(spark, data_dir, warehouse, span)
+    assert values(warehouse.infrastructure.read(), "ts", "avg_cpu_user", "avg_cpu_idle") == [(60, 0.3, 0.7)]
+
+
+def test_a_point_polled_three_days_late_wins_and_a_range_without_polls_changes_nothing(spark, warehouse, tmp_path):
+    late = system_response("faas", 1, "avg_cpu_user", ({}, {0: 0.2}), polled_at=3 * DAY)
+    data_dir = land(tmp_path / "input", cluster_configs=CLUSTERS, range_payloads=[late])
+    maintain.store_writes(frame(spark, "system_writes", [write(99, 0, avg_cpu_user=0.9)]), warehouse.infrastructure)
+    for days, expected in ((2, 0.9), (3, 0.2)):
+        collect_system_usage(spark, data_dir, warehouse, TimeRange(at(days * DAY), at(days * DAY)))
+        assert values(warehouse.infrastructure.read(), "avg_cpu_user") == [(expected,)]
+
+
+@pytest.mark.parametrize("span", [ALL_TIME, TimeRange(at(0), at(60))])
+def test_a_log_line_polled_two_days_late_counts(spark, configs, warehouse, span):
+    calls = frame(spark, "lambda_observations", [observation(1, name, "Invocations", 5, 1) for name in "fg"])
+    logs = [log_response(1, "f", log_line(5, 100)), log_response(2 * DAY // 30, "g", log_line(5, 200))]
+    backfill.backfill_lambda_usage(calls, frame(spark, "lambda_log_payloads", logs), configs, warehouse.functions, span)
+    assert values(warehouse.functions.read(), "function_name", "billed_duration") == [("f", 100), ("g", 200)]
+
+
+def test_a_repair_adds_only_the_steps_without_a_point_and_only_once(spark, warehouse, tmp_path):
+    samples = series("kube_pod_info", {110: 1}, "whisk", pod="w-guest-f")
+    samples += series("node_memory_MemTotal_bytes", {110: 8}, "whisk", instance="n")
+    unused = dict.fromkeys(("lambda_observations", "lambda_log_payloads", "gcf_points"), [])
+    data_dir = land(tmp_path / "input", cluster_configs=CLUSTERS, metric_samples=samples, **unused)
+    maintain.store_writes(frame(spark, "function_writes", [write(1, 239, "whisk")]), warehouse.functions)
+    maintain.store_writes(frame(spark, "system_writes", [write(1, 240, "whisk")]), warehouse.infrastructure)
+    for span in (TimeRange(at(0), at(240)), ALL_TIME):
+        backfill.repair_gaps(spark, data_dir, warehouse, Grid(step=120, span=span))
+    assert values(warehouse.functions.writes(), "ts", "replicas") == [(239, None), (240, 1), (360, 1)]
+    assert values(warehouse.infrastructure.writes(), "ts", "node") == [(120, "n"), (240, None), (360, "n")]
+
+
 def test_a_backfill_reads_samples_from_before_its_range(spark, configs, warehouse):
     samples = frame(spark, "metric_samples", series("kube_pod_info", {10: 1}, "whisk", pod="w-guest-f"))
     grid = Grid(span=TimeRange(at(200), at(900)))
@@ -119,6 +162,9 @@ def test_ingestion_accounts_for_every_row_and_a_rerun_replaces_only_its_days(spa
     assert values(store.samples.read(), "ts", "value", "received_at", "deliveries") == [(-1, 7, 0, 1), (0, 2, 1, 3)]
     reasons = dict(values(store.rejected.read().groupBy("reason").count()))
     assert reasons == {"infinite": 1, "not_a_number": 1, "null_value": 2}
+    ingest_samples(frame(spark, "metric_samples", series("m", {5: 1})), store)
+    assert values(store.samples.read(), "ts") == [(-1,), (5,)]
+    assert store.rejected.read().isEmpty()
 
 
 def test_a_rollup_replaces_the_whole_hours_it_covers_and_no_others(spark, tmp_path):
@@ -130,3 +176,5 @@ def test_a_rollup_replaces_the_whole_hours_it_covers_and_no_others(spark, tmp_pa
     maintain.roll_up_hours(points(1), table)
     maintain.roll_up_hours(points(5), table, TimeRange(at(4000), at(4001)))
     assert values(table.read(), "bucket", "point_count", "total") == [(0, 1, 1), (3600, 2, 10)]
+    maintain.roll_up_hours(points(None), table, TimeRange(at(10), at(10)))
+    assert values(table.read(), "bucket", "point_count", "total") == [(3600, 2, 10)]

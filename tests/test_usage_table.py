@@ -78,3 +78,42 @@ def test_compaction_copies_what_counts_in_its_range(spark, table, tmp_path):
     table.compact_into(target, TimeRange(end=at(0) - timedelta(microseconds=1)))
     assert values(target.writes(), "write_seq", "ts", "replicas") == [(5, -60, 5)]
     assert [folder.name for folder in (tmp_path / "compacted").glob("date=*")] == ["date=2023-12-31"]
+
+
+def test_an_hour_reads_the_same_files_however_many_older_batches_and_restatements_there_are(spark, table):
+    def store(batch: int, seconds: int) -> None:
+        table.append(writes(spark, write(batch, seconds, replicas=batch)), revision=batch)
+        table.restate(writes(spark, write(batch, seconds)), revision=batch)
+
+    last_hour = TimeRange(at(7300), at(10_900))
+    store(9, 9000)
+    files = sorted(table.read(last_hour).inputFiles())
+    for batch, seconds in enumerate((-90_000, -60, 0, 7199)):
+        store(batch, seconds)
+    assert sorted(table.read(last_hour).inputFiles()) == files and len(files) == 2
+    assert table.newest_time() == at(9000)
+
+
+def test_readers_use_a_compacted_date_until_it_changes(spark, table):
+    for seq in range(3):
+        table.append(writes(spark, write(seq, -60, replicas=seq), write(seq, 0, replicas=seq)), revision=0)
+    before, yesterday = values(table.read()), TimeRange(end=at(-1))
+    table.compact(yesterday)
+    assert values(table.read()) == before
+    assert ["/compacted/" in file for file in table.read(yesterday).inputFiles()] == [True]
+    table.restate(writes(spark, write(2, -60)), revision=1)
+    assert values(table.read(), "ts", "replicas") == [(-60, 1), (0, 2)]
+
+
+def test_a_later_job_also_wins_in_a_compacted_copy(spark, table, tmp_path):
+    def point(replicas):
+        return writes(spark, write(0, 0, replicas=replicas)).drop("write_seq")
+
+    target = UsageTable(spark, str(tmp_path / "compacted"), FUNCTIONS)
+    table.upsert(point(9))
+    table.upsert(point(5))
+    table.compact_into(target)
+    target.append(writes(spark, write(10**15, 0, replicas=7)))
+    assert values(target.read(), "replicas") == [(5,)]
+    target.upsert(point(1))
+    assert values(target.read(), "replicas") == [(1,)]
