@@ -67,5 +67,10 @@ def stream_cpu_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, data_dir, feeds.CPU_GAUGE).current()
 
 
+def stream_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All live panels of the infrastructure dashboard after the last infrastructure write."""
+    return _replayed(spark, data_dir, feeds.DASHBOARD).current()
+
+
 def _replayed[Output](spark: SparkSession, data_dir: str, feed: feeds.Feed[Output]) -> Output:
     return replay(spark, data_dir, feed, scratch_folder(spark, "warehouse"))

@@ -2,23 +2,50 @@
 
 A row counts if it arrives within the horizon after its own time, which the row alone decides. A group of rows
 is therefore final once *arrivals* have passed its last time plus the horizon. The watermark follows arrival
-times, not the rows' own: a cluster whose clock runs ahead must not close the minutes of all the others.
+times, not the rows' own: a cluster whose clock runs ahead must not close the minutes of all the others. Every
+arrival moves it, also one that the stream has no use for.
+
+A *straggler* is a row whose file lands after the watermark has passed its arrival. Its minute may be closed already,
+so it is kept in the checkpoint folder, where it shows which time range to backfill.
 """
 
+import json
+import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from fleetmeter.folders import Folder
 from fleetmeter.functions.numbers import MICROS_PER_SECOND
 from fleetmeter.functions.sql import assign, named
 from fleetmeter.functions.times import MINUTE, ceil_micros, floor_micros, micros, to_micros
-from fleetmeter.streaming.runtime import StreamOptions
+from fleetmeter.operators.joins import union_all
+from fleetmeter.schemas import ARRIVAL_COLUMNS, INPUT_SCHEMAS
+from fleetmeter.sinks.tables import BatchTable
+from fleetmeter.streaming.runtime import BatchHandler, StreamOptions, launch
 
 END_OF_TIME = datetime.max.replace(tzinfo=UTC)
 
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """The unfiltered stream of one input table."""
+
+    table: str
+    rows: DataFrame
+
+    @property
+    def time(self) -> str:
+        """The column that says when a row arrived."""
+        return ARRIVAL_COLUMNS[self.table]
+
 
 def is_on_time(options: StreamOptions, arrival: str = "received_at") -> str:
     """True for a row that arrived within the horizon after its ``ts``."""
@@ -36,12 +63,7 @@ def advance_clock(spark: SparkSession, options: StreamOptions, moment: datetime)
 
 
 def aggregate_until_closed(
-    rows: DataFrame,
-    keys: Sequence[str],
-    last_time: str,
-    options: StreamOptions,
-    arrival: str = "received_at",
-    **aggregates: str,
+    rows: DataFrame, keys: Sequence[str], last_time: str, source: Arrivals, options: StreamOptions, **aggregates: str
 ) -> DataFrame:
     """Aggregate on-time rows by ``keys``, emit each group once when it is final, and drop it from the state.
 
@@ -49,9 +71,10 @@ def aggregate_until_closed(
     must follow from the keys. Every row opens a session from its arrival to the group's deadline, so all
     sessions of a group merge into one that ends there.
     """
-    spark = rows.sparkSession
+    spark, arrival = rows.sparkSession, source.time
     Folder(spark, _ticks_folder(options)).create()
     ticks = spark.readStream.text(_ticks_folder(options)).selectExpr(f"timestamp_micros(bigint(value)) AS {arrival}")
+    ticks = ticks.union(source.rows.select(arrival))
     deadline = ceil_micros(f"{last_time} + {micros(options.horizon_seconds)}", MINUTE)
     signals = assign(rows, deadline=deadline).unionByName(ticks, allowMissingColumns=True)
     # A batch may have only rows or only ticks. Behind a generator the state's key has the same schema either way.
@@ -65,12 +88,54 @@ def aggregate_until_closed(
 
 
 def distinct_until_closed(
-    rows: DataFrame, columns: Sequence[str], period: float, options: StreamOptions, arrival: str = "received_at"
+    rows: DataFrame, columns: Sequence[str], period: float, source: Arrivals, options: StreamOptions
 ) -> DataFrame:
     """The distinct ``columns`` of the on-time rows, all rows of one period of ``ts`` emitted in the same batch."""
     period_end = f"{floor_micros('unix_micros(ts)', period)} + {micros(period)}"
-    on_time = rows.where(is_on_time(options, arrival))
-    return aggregate_until_closed(on_time, columns, period_end, options, arrival, copies="count(*)").drop("copies")
+    on_time = rows.where(is_on_time(options, source.time))
+    return aggregate_until_closed(on_time, columns, period_end, source, options, copies="count(*)").drop("copies")
+
+
+def for_each_closed_batch(
+    closed: DataFrame, sources: Sequence[Arrivals], options: StreamOptions, handle: BatchHandler
+) -> StreamingQuery:
+    """Hand every non-empty batch of closed groups to ``handle``, and keep the stragglers of the sources aside."""
+    arrived = (
+        source.rows.selectExpr(f"{source.time} AS arrived_at", f"struct(*) AS {source.table}") for source in sources
+    )
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        behind = f"arrived_at <= timestamp_millis({_watermark_before(spark, options, batch_id)}L)"
+        # Computing the batch in full, and only once, is what saves the stream's state.
+        kept = batch.where(f"closed IS NOT NULL OR {behind}").persist()
+        try:
+            finished, *missed = kept.selectExpr("count(closed)", *(f"count({one.table})" for one in sources)).first()
+            for source, count in zip(sources, missed):
+                if count:
+                    log.warning("%d row(s) of %s landed out of order and were kept aside", count, source.table)
+                    rows = kept.where(f"{source.table} IS NOT NULL").select(f"{source.table}.*")
+                    stragglers(spark, options, source.table).write(rows, batch_id)
+            if finished:
+                handle(kept.where("closed IS NOT NULL").select("closed.*"), batch_id)
+        finally:
+            kept.unpersist()
+
+    return launch(union_all([*arrived, closed.selectExpr("struct(*) AS closed")]), options, split)
+
+
+def stragglers(spark: SparkSession, options: StreamOptions, table: str) -> BatchTable:
+    """The rows of an input table that a stream may have missed because their files landed too far out of order."""
+    types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(INPUT_SCHEMAS[table])}
+    return BatchTable(spark, f"{options.checkpoint}/stragglers/{table}", types)
+
+
+def _watermark_before(spark: SparkSession, options: StreamOptions, batch_id: int) -> int:
+    """The epoch milliseconds up to which Spark drops a batch's rows: the watermark of the batch before it."""
+    if not batch_id:
+        return 0
+    _, metadata, *_ = Folder(spark, f"{options.checkpoint}/query/offsets").text(str(batch_id - 1)).splitlines()
+    return json.loads(metadata)["batchWatermarkMs"]
 
 
 def _ticks_folder(options: StreamOptions) -> str:

@@ -10,10 +10,10 @@ from fleetmeter.plans import aws, gcf
 from fleetmeter.session import run_together
 from fleetmeter.sinks.tables import BatchTable
 from fleetmeter.sinks.warehouse import Quarantine
-from fleetmeter.sources.cloudwatch import REPORT_VALUES, log_reports
-from fleetmeter.sources.responses import rejected_responses, stack_responses
-from fleetmeter.streaming.clock import distinct_until_closed
-from fleetmeter.streaming.runtime import StreamOptions, for_each_closed_batch
+from fleetmeter.sources.cloudwatch import LOGS_BODY, REPORT_VALUES, log_reports
+from fleetmeter.sources.responses import parse_deliveries, rejected_responses, stack_responses
+from fleetmeter.streaming.clock import Arrivals, distinct_until_closed, for_each_closed_batch
+from fleetmeter.streaming.runtime import StreamOptions
 
 _LAMBDA_MINUTE_TYPES = {
     "cluster_name": "string",
@@ -51,7 +51,8 @@ def start_lambda_minutes(
     def store(closed: DataFrame, batch_id: int) -> None:
         table.write(aws.period_statistics(closed, period), batch_id)
 
-    return for_each_closed_batch(_closed_observations(observations, period, options), options, store)
+    source = Arrivals("lambda_observations", observations)
+    return for_each_closed_batch(_closed_observations(source, period, options), [source], options, store)
 
 
 def start_gcf_minutes(
@@ -62,8 +63,9 @@ def start_gcf_minutes(
     def store(closed: DataFrame, batch_id: int) -> None:
         table.write(gcf.align_sum(closed, period), batch_id)
 
-    closed_points = distinct_until_closed(gcf.usable_points(points), gcf.POINT, period, options)
-    return for_each_closed_batch(closed_points, options, store)
+    source = Arrivals("gcf_points", points)
+    closed_points = distinct_until_closed(gcf.usable_points(points), gcf.POINT, period, source, options)
+    return for_each_closed_batch(closed_points, [source], options, store)
 
 
 def start_lambda_log_join(
@@ -76,14 +78,15 @@ def start_lambda_log_join(
     """Write each finished period of an AWS function that has both metrics and log means.
 
     Both streams share one watermark, that of the slower, so the two sides of a period close in the same batch
-    and are joined there. After a restart it moves on once each side has had a row or the clock is advanced.
-    Unusable responses pass straight through to the quarantine.
+    and are joined there. Every log poll moves it, also one that failed or found nothing. After a restart it moves
+    on once each side has had a row or the clock is advanced. Unusable responses go straight to the quarantine.
     """
-    reports = distinct_until_closed(log_reports(log_responses), aws.REPORT, period, options, arrival="polled_at")
+    observed, polled = Arrivals("lambda_observations", observations), Arrivals(LOGS_BODY.source, log_responses)
+    parsed = parse_deliveries(stack_responses(lambda _: log_responses, [LOGS_BODY.source]), LOGS_BODY)
     sides = {
-        "observation": _closed_observations(observations, period, options),
-        "report": reports,
-        "rejected": rejected_responses(stack_responses(lambda _: log_responses, ["lambda_log_payloads"])),
+        "observation": _closed_observations(observed, period, options),
+        "report": distinct_until_closed(log_reports(parsed), aws.REPORT, period, polled, options),
+        "rejected": rejected_responses(parsed),
     }
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -97,8 +100,8 @@ def start_lambda_log_join(
         )
 
     stacked = union_all(assign(rows, side=f"'{name}'") for name, rows in sides.items())
-    return for_each_closed_batch(stacked, options, store)
+    return for_each_closed_batch(stacked, [observed, polled], options, store)
 
 
-def _closed_observations(observations: DataFrame, period: float, options: StreamOptions) -> DataFrame:
-    return distinct_until_closed(aws.usable_observations(observations), aws.OBSERVATION, period, options)
+def _closed_observations(source: Arrivals, period: float, options: StreamOptions) -> DataFrame:
+    return distinct_until_closed(aws.usable_observations(source.rows), aws.OBSERVATION, period, source, options)

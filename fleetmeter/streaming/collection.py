@@ -5,75 +5,56 @@ batch is therefore archived. When a later one adds to a poll, the poll is assemb
 its earlier rows are restated. Nothing is held in memory between batches and no response is ever too late.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetmeter.folders import Folder
 from fleetmeter.functions.sql import assign
+from fleetmeter.jobs.collect import parse_for_usage
+from fleetmeter.operators.joins import union_all
 from fleetmeter.plans.polled import function_rows, system_rows
-from fleetmeter.schemas import ddl
 from fleetmeter.session import cut_lineage, run_together
 from fleetmeter.sinks.usage_table import UsageTable
 from fleetmeter.sinks.warehouse import Warehouse
-from fleetmeter.sources.responses import STACKED_TYPES, of_same_polls, stack_responses
+from fleetmeter.sources.responses import stack_responses
 from fleetmeter.sources.tables import Landing
+from fleetmeter.streaming.archive import PollRuns, ResponseArchive, each_once
 from fleetmeter.streaming.runtime import StreamOptions, for_each_batch
 
 
-class ResponseArchive:
-    """The responses of past batches, filed under the greatest ``poll_id`` of their batch.
-
-    Poll ids rise with time, so a lookup for current polls opens only the last few batches.
-    """
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark, self.path = spark, path
-
-    def add(self, responses: DataFrame, batch_id: int, last_poll: int) -> None:
-        """File one batch. Filing it twice is harmless, as repeated responses count once."""
-        assign(responses, batch=f"{batch_id}L").write.mode("append").parquet(f"{self.path}/last_poll={last_poll}")
-
-    def earlier_parts(self, responses: DataFrame, batch_id: int, first_poll: int) -> DataFrame | None:
-        """What earlier batches hold of the polls in ``responses``, or ``None`` if all of these are new."""
-        shelves = [n for n in Folder(self.spark, self.path).partitions("last_poll") if n >= first_poll]
-        if not shelves:
-            return None
-        reader = self.spark.read.schema(ddl({**STACKED_TYPES, "batch": "bigint"}))
-        filed = reader.parquet(*(f"{self.path}/last_poll={n}" for n in shelves))
-        candidates = filed.where(f"batch < {batch_id} AND poll_id >= {first_poll}L")
-        parts = cut_lineage(of_same_polls(candidates, responses))
-        return None if parts.isEmpty() else parts.select(*STACKED_TYPES)
-
-
 def start_collection(landing: Landing, warehouse: Warehouse, options: StreamOptions) -> StreamingQuery:
     """Start or resume collecting the responses of all platforms, by default every 30 seconds.
 
-    The cluster registry is read anew for each batch. End the loop with the query's ``stop``, or from another
-    process with ``streaming.runtime.request_stop``.
+    Each poll is stored as one write, so that later polls win whichever order they land in. The cluster registry is
+    read anew for each batch. End the loop with the query's ``stop``, or from another process with
+    ``streaming.runtime.request_stop``.
     """
     spark = landing.spark
     archive = ResponseArchive(spark, f"{options.checkpoint}/responses")
+    targets = {warehouse.functions: function_rows, warehouse.infrastructure: system_rows}
 
     def collect(batch: DataFrame, batch_id: int) -> None:
-        configs = landing.configs()
-        first_poll, last_poll = batch.selectExpr("min(poll_id)", "max(poll_id)").first()
-        earlier = archive.earlier_parts(batch, batch_id, first_poll)
-        polls = batch if earlier is None else batch.union(earlier)
+        configs, parsed = landing.configs(), parse_for_usage(batch)
+        first_poll, last_poll = parsed.selectExpr("min(poll_id)", "max(poll_id)").first()
+        earlier = archive.earlier_parts(parsed, batch_id, first_poll)
+        polls = parsed if earlier is None else cut_lineage(each_once(union_all([parsed, earlier])))
+
+        def store(table: UsageTable, rows_of: Callable[[DataFrame, DataFrame], DataFrame], run: str) -> None:
+            table.append(assign(rows_of(polls, configs), run=run).withColumnRenamed("poll_id", "write_seq"), batch_id)
+            if earlier is not None:
+                table.restate(rows_of(earlier, configs).withColumnRenamed("poll_id", "write_seq"), batch_id)
+
+        def run_in(table: UsageTable) -> str:
+            folder = f"{options.checkpoint}/runs/{table.layout.measurement}"
+            return PollRuns(folder, table, archive).from_poll(first_poll)
+
         run_together(
             spark,
-            lambda: _store_polls(function_rows(polls, configs), warehouse.functions, batch_id),
-            lambda: _store_polls(system_rows(polls, configs), warehouse.infrastructure, batch_id),
-            lambda: warehouse.quarantine.screen(batch),
-            lambda: archive.add(batch, batch_id, last_poll),
+            *(partial(store, table, rows_of, run_in(table)) for table, rows_of in targets.items()),
+            lambda: warehouse.quarantine.screen(parsed),
+            lambda: archive.add(parsed, batch_id, first_poll, last_poll),
         )
-        if earlier is not None:
-            reopened = earlier.selectExpr("cluster_name", "poll_id AS write_seq").distinct()
-            for table in (warehouse.functions, warehouse.infrastructure):
-                table.restate(reopened, batch_id)
 
     return for_each_batch(stack_responses(landing.stream), options, collect)
-
-
-def _store_polls(rows: DataFrame, table: UsageTable, revision: int) -> None:
-    """Store each poll as one write, so that later polls win whichever order they land in."""
-    table.append(rows.withColumnRenamed("poll_id", "write_seq"), revision)

@@ -1,7 +1,7 @@
 """Every streaming job wired to its input tables and to its place in a warehouse folder."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetmeter.functions.naming import OPENFAAS, OPENWHISK
 from fleetmeter.sinks.usage_table import UsageTable
 from fleetmeter.sinks.warehouse import Warehouse
-from fleetmeter.sources.responses import USAGE_SOURCES
+from fleetmeter.sources.responses import POLL_PERIOD_SECONDS, USAGE_SOURCES
 from fleetmeter.sources.tables import Landing
 from fleetmeter.streaming import cloud, samples, writes
 from fleetmeter.streaming.collection import start_collection
@@ -25,11 +25,13 @@ class Feed[Output]:
         sources: The input tables it reads as streams.
         output: Opens what it writes, given a session and the warehouse folder.
         start: Starts or resumes it.
+        period_seconds: Its usual time between batches.
     """
 
     sources: tuple[str, ...]
     output: Callable[[SparkSession, str], Output]
     start: Callable[[Landing, Output, StreamOptions], StreamingQuery]
+    period_seconds: float = POLL_PERIOD_SECONDS
 
 
 def _plain[Output](job: Callable, output: Callable[[SparkSession, str], Output], *sources: str) -> Feed[Output]:
@@ -76,6 +78,10 @@ LAMBDA_LOGS = _plain(
 GCF_MINUTES = _plain(cloud.start_gcf_minutes, _below("gcf_minutes", cloud.gcf_minutes_table), "gcf_points")
 FUNCTION_WRITES = _plain(writes.start_upsert, _functions, "function_writes")
 CPU_GAUGE = _plain(writes.start_cpu_gauge, _below("cpu_gauge", writes.GaugeBoard), "system_writes")
+DASHBOARD = replace(
+    _plain(writes.start_dashboard, _below("dashboard", writes.LiveDashboard), "system_writes"),
+    period_seconds=writes.DASHBOARD_PERIOD_SECONDS,
+)
 
 FEEDS = {
     "polls": POLLS,
@@ -89,4 +95,5 @@ FEEDS = {
     "gcf-minutes": GCF_MINUTES,
     "function-writes": FUNCTION_WRITES,
     "cpu-gauge": CPU_GAUGE,
+    "dashboard": DASHBOARD,
 }

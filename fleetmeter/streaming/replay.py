@@ -1,17 +1,14 @@
 """Feed stored tables to a streaming job in their order of arrival, to rebuild its output or try new settings."""
 
 import math
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from fleetmeter.folders import Folder
-from fleetmeter.functions.sql import assign
-from fleetmeter.functions.times import to_micros
-from fleetmeter.operators.selection import time_extent
+from fleetmeter.functions.sql import assign, literal
+from fleetmeter.operators.joins import union_all
 from fleetmeter.schemas import ARRIVAL_COLUMNS
-from fleetmeter.session import run_together
 from fleetmeter.sources.tables import Landing, read_table, table_path
 from fleetmeter.streaming.clock import END_OF_TIME, advance_clock
 from fleetmeter.streaming.feeds import Feed
@@ -27,31 +24,44 @@ def replay[Output](
 ) -> Output:
     """Run a feed over stored tables into a new warehouse folder, and return its output.
 
-    The tables are cut into slices of arrival time, more of them the larger they are. After each slice has
-    landed the stream resumes from its checkpoint and catches up; with the last one it is drained.
+    The tables are range-partitioned by arrival into slices of equally many rows. One streaming query reads them,
+    whatever their number: each batch lets the next slice land, and with the last one the stream is drained.
     """
     if Folder(spark, warehouse_dir).exists():
         raise FileExistsError(f"{warehouse_dir} exists, and a replay's batches must not mix with another stream's")
     output = feed.output(spark, warehouse_dir)
-    slices = slices or _slices_for(spark, data_dir, feed.sources)
     with Folder.temporary(spark, "replay") as root:
         staging, landing = f"{root}/staging", Landing(spark, f"{root}/landing", config_dir=data_dir)
-        options = StreamOptions(f"{root}/checkpoint", period_seconds=None, disorder_seconds=0)
-        _stage(spark, data_dir, feed.sources, staging, slices)
-        for number in range(slices):
-            for name in feed.sources:
-                _land(spark, f"{table_path(staging, name)}/slice={number}", table_path(landing.folder, name), number)
-            if number == slices - 1:
-                advance_clock(spark, options, END_OF_TIME)
-            feed.start(landing, output, options).awaitTermination()
+        _stage(spark, data_dir, feed.sources, staging, slices or _slices_for(spark, data_dir, feed.sources))
+        options = StreamOptions(f"{root}/checkpoint", 0, disorder_seconds=0, after_batch=lambda: next(landings, None))
+        landings = _land_slices(staging, landing, feed.sources, options)
+        next(landings, None)
+        query = feed.start(landing, output, options)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
     return output
 
 
-def _land(spark: SparkSession, staged: str, table: str, number: int) -> None:
-    Folder(spark, table).create()
-    piece = Folder(spark, staged)
-    if piece.exists():
-        piece.move_to(f"{table}/{number:06d}")
+def _land_slices(staging: str, landing: Landing, tables: Sequence[str], options: StreamOptions) -> Iterator[None]:
+    """Let one slice land per step. The one before it is taken away again, so the stream never lists many files."""
+    spark = landing.spark
+    for name in tables:
+        Folder(spark, table_path(landing.folder, name)).create()
+    numbers = Folder(spark, staging).partitions("slice")
+    for number in numbers:
+        moves = {
+            f"{staging}/slice={number}/input={name}": f"{table_path(landing.folder, name)}/{number}"
+            for name in Folder(spark, f"{staging}/slice={number}").partitions("input", str)
+        }
+        for staged, landed in moves.items():
+            Folder(spark, staged).move_to(landed)
+        if number == numbers[-1]:
+            advance_clock(spark, options, END_OF_TIME)
+        yield
+        for staged, landed in moves.items():
+            Folder(spark, landed).move_to(staged)
 
 
 def _slices_for(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> int:
@@ -60,13 +70,10 @@ def _slices_for(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> in
 
 
 def _stage(spark: SparkSession, data_dir: str, tables: Sequence[str], staging: str, slices: int) -> None:
-    stored = {name: read_table(spark, data_dir, name) for name in tables}
-    arrivals = time_extent(*(rows.selectExpr(f"{ARRIVAL_COLUMNS[name]} AS ts") for name, rows in stored.items()))
-    first = to_micros(arrivals.start)
-    width = (to_micros(arrivals.end) - first) // slices + 1
-
-    def write_slices(name: str, rows: DataFrame) -> None:
-        sliced = assign(rows, slice=f"(unix_micros({ARRIVAL_COLUMNS[name]}) - {first}L) div {width}L")
-        sliced.write.partitionBy("slice").parquet(table_path(staging, name))
-
-    run_together(spark, *(partial(write_slices, name, rows) for name, rows in stored.items()))
+    files_per_slice = spark.sparkContext.defaultParallelism
+    rows = union_all(
+        assign(read_table(spark, data_dir, name), input=literal(name), arrival=ARRIVAL_COLUMNS[name]) for name in tables
+    )
+    ordered = rows.repartitionByRange(slices * files_per_slice, "arrival").drop("arrival")
+    sliced = assign(ordered, slice=f"spark_partition_id() div {files_per_slice}")
+    sliced.write.partitionBy("slice", "input").parquet(staging)

@@ -4,11 +4,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetmeter.folders import Folder
 from fleetmeter.sources.responses import POLL_PERIOD_SECONDS, POLL_WINDOW_SECONDS
 
+DISORDER_SECONDS = 60
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -20,45 +22,40 @@ class StreamOptions:
         checkpoint: A folder of this stream's own on shared storage.
         period_seconds: Time between batches. With ``None`` the stream handles what has landed and ends.
         horizon_seconds: A row that arrives more than this long after its own time is too late.
-        disorder_seconds: How far out of arrival order files may land. Results wait this much longer.
+        disorder_seconds: How far out of arrival order files may land. Results wait this much longer, and rows
+            that land later still are kept aside as stragglers.
+        after_batch: Called when a batch has been handled, before the stream looks for more input.
     """
 
     checkpoint: str
     period_seconds: float | None = POLL_PERIOD_SECONDS
     horizon_seconds: float = POLL_WINDOW_SECONDS
-    disorder_seconds: int = 60
+    disorder_seconds: int = DISORDER_SECONDS
+    after_batch: Callable[[], None] | None = None
+
 
+def launch(stream: DataFrame, options: StreamOptions, handle: BatchHandler) -> StreamingQuery:
+    """Hand every batch to ``handle``, which may see one again after a failure."""
 
-def launch(writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:
-    """Start a stream with the options' checkpoint and period."""
-    writer = writer.option("checkpointLocation", f"{options.checkpoint}/query")
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        handle(batch, batch_id)
+        if options.after_batch:
+            options.after_batch()
+
+    writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", f"{options.checkpoint}/query")
     if options.period_seconds is None:
         return writer.trigger(availableNow=True).start()
     return writer.trigger(processingTime=f"{options.period_seconds} seconds").start()
 
 
 def for_each_batch(stream: DataFrame, options: StreamOptions, handle: BatchHandler) -> StreamingQuery:
-    """Hand every non-empty batch of a stateless stream to ``handle``, which may see one again after a failure."""
+    """Like ``launch`` for a stateless stream, whose empty batches need no work."""
 
     def unless_empty(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
             handle(batch, batch_id)
 
-    return launch(stream.writeStream.foreachBatch(unless_empty), options)
-
-
-def for_each_closed_batch(stream: DataFrame, options: StreamOptions, handle: BatchHandler) -> StreamingQuery:
-    """Like ``for_each_batch`` for a stateful stream, whose state is saved by computing the batch in full once."""
-
-    def unless_empty(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if batch.count():
-                handle(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    return launch(stream.writeStream.foreachBatch(unless_empty), options)
+    return launch(stream, options, unless_empty)
 
 
 def request_stop(spark: SparkSession, checkpoint: str) -> None:

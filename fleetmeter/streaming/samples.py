@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -28,8 +29,8 @@ from fleetmeter.session import run_together
 from fleetmeter.sinks.tables import BatchTable, DatedTable
 from fleetmeter.sinks.usage_table import UsageTable
 from fleetmeter.sources.clusters import on_platform
-from fleetmeter.streaming.clock import aggregate_until_closed, is_on_time
-from fleetmeter.streaming.runtime import StreamOptions, for_each_batch, for_each_closed_batch, launch
+from fleetmeter.streaming.clock import Arrivals, aggregate_until_closed, for_each_closed_batch, is_on_time
+from fleetmeter.streaming.runtime import BatchHandler, StreamOptions, for_each_batch
 
 _TALLY_TYPES = {
     "cluster_name": "string",
@@ -53,8 +54,8 @@ def start_function_usage(
     The rows are those of a backfill, except that each step decides on its own which fields were collected.
     """
     selected = on_platform(samples, configs, platform)
-    recipes = FUNCTION_RECIPES[platform]
-    return _start_usage(selected, recipes, lambda m: self_hosted_usage(m, platform, EACH_STEP), table, options, grid)
+    to_rows = partial(self_hosted_usage, platform=platform, scope=EACH_STEP)
+    return _start_usage(samples, selected, FUNCTION_RECIPES[platform], to_rows, table, options, grid)
 
 
 def start_system_usage(
@@ -62,7 +63,7 @@ def start_system_usage(
 ) -> StreamingQuery:
     """Write one infrastructure row per node for each finished step that has any field."""
     selected = on_platform(samples, configs, *SELF_HOSTED)
-    return _start_usage(selected, SYSTEM_RECIPES, lambda m: system_usage(m, EACH_STEP), table, options, grid)
+    return _start_usage(samples, selected, SYSTEM_RECIPES, partial(system_usage, scope=EACH_STEP), table, options, grid)
 
 
 def unique_sample_table(spark: SparkSession, path: str) -> DatedTable:
@@ -75,10 +76,12 @@ def start_deduplication(samples: DataFrame, table: DatedTable, options: StreamOp
     """Write each sample exactly once, with the greatest finite value among its on-time deliveries."""
     on_time = samples.where(is_on_time(options)).select(*RAW_SAMPLE_TYPES)
     minutes = assign_blocks(on_time, Grid(steps_per_block=1), micros(MINUTE))
-    closed = assign(with_labels(_closed_blocks(minutes, options)), series_key=series_key())
-    unique = assign(closed.selectExpr("*", f"inline({ONE_SAMPLE_PER_TIME})"), ts="timestamp_micros(t)", value="v")
-    writer = table.dated(unique).writeStream.format("parquet").partitionBy("date").option("path", table.path)
-    return launch(writer, options)
+
+    def store(blocks: DataFrame, batch_id: int) -> None:
+        unique = assign(with_labels(blocks), series_key=series_key()).selectExpr("*", f"inline({ONE_SAMPLE_PER_TIME})")
+        table.append(assign(unique, ts="timestamp_micros(t)", value="v"), part=f"batch{batch_id}")
+
+    return _for_each_closed_block(samples, minutes, options, store)
 
 
 class LatenessLedger:
@@ -116,6 +119,7 @@ def start_lateness_ledger(samples: DataFrame, ledger: LatenessLedger, options: S
 
 def _start_usage(
     samples: DataFrame,
+    selected: DataFrame,
     recipes: Sequence[Recipe],
     to_rows: Callable[[DataFrame], DataFrame],
     table: UsageTable,
@@ -123,19 +127,22 @@ def _start_usage(
     grid: Grid,
 ) -> StreamingQuery:
     grid = replace(grid, steps_per_block=1)
-    assigned = wanted_samples(samples.where(is_on_time(options)), recipes, grid, carry=["received_at"])
-    write_seq = table.next_write_seq()
+    assigned = wanted_samples(selected.where(is_on_time(options)), recipes, grid, carry=["received_at"])
+    run = table.new_run()
 
     def store(blocks: DataFrame, _batch_id: int) -> None:
-        table.append(assign(to_rows(measure_blocks(blocks, recipes, grid)), write_seq=f"{write_seq}L"))
+        table.append(assign(to_rows(measure_blocks(blocks, recipes, grid)), run=f"{run}L", write_seq="0L"))
 
-    return for_each_closed_batch(_closed_blocks(assigned, options), options, store)
+    return _for_each_closed_block(samples, assigned, options, store)
 
 
-def _closed_blocks(assigned: DataFrame, options: StreamOptions) -> DataFrame:
+def _for_each_closed_block(
+    samples: DataFrame, assigned: DataFrame, options: StreamOptions, handle: BatchHandler
+) -> StreamingQuery:
     """Gather blocks of one step each; ``block`` is that step and so the latest time of any sample in it."""
-    keys = block_keys(assigned.drop("received_at"))
-    return aggregate_until_closed(assigned, keys, "block", options, samples=GATHER_SAMPLES)
+    source, keys = Arrivals("metric_samples", samples), block_keys(assigned.drop("received_at"))
+    blocks = aggregate_until_closed(assigned, keys, "block", source, options, samples=GATHER_SAMPLES)
+    return for_each_closed_batch(blocks, [source], options, handle)
 
 
 def _add_up(tallies: DataFrame) -> DataFrame:

@@ -5,15 +5,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetmeter.functions.numbers import is_finite
 from fleetmeter.functions.sql import assign
-from fleetmeter.functions.times import MINUTE, bucket_start
+from fleetmeter.functions.times import MINUTE, TimeRange, bucket_start
 from fleetmeter.operators.joins import with_group_totals
 from fleetmeter.operators.merge import keep_greatest
-from fleetmeter.plans.dashboard import CPU_RED_LINE, GAUGE_FIELD, View, cpu_gauge
+from fleetmeter.operators.selection import TagSelection
+from fleetmeter.plans.dashboard import CPU_RED_LINE, DEFAULT_RANGE_SECONDS, GAUGE_FIELD, View, cpu_gauge, refresh
 from fleetmeter.schemas import INFRASTRUCTURE
 from fleetmeter.sinks.tables import BatchTable
 from fleetmeter.sinks.usage_table import UsageTable
 from fleetmeter.streaming.runtime import StreamOptions, for_each_batch
 
+DASHBOARD_PERIOD_SECONDS = 10
+
 _POINT_TYPES = {
     "cluster_name": "string",
     "ts": "timestamp",
@@ -22,6 +25,7 @@ _POINT_TYPES = {
     GAUGE_FIELD: "double",
 }
 _GAUGE_TYPES = {"cluster_name": "string", "bucket": "timestamp", "value": "double", "band": "string"}
+_PANEL_TYPES = {**dict.fromkeys(("panel", "cluster_name", "field"), "string"), "bucket": "timestamp", "value": "double"}
 
 
 def start_upsert(writes: DataFrame, table: UsageTable, options: StreamOptions) -> StreamingQuery:
@@ -54,12 +58,46 @@ def start_cpu_gauge(
     that the batch before it left.
     """
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
         candidates = batch.select(*_POINT_TYPES).union(board.points.latest(before=batch_id))
         bucketed = assign(candidates, bucket=bucket_start("ts", bucket_seconds))
         current = with_group_totals(bucketed, ["cluster_name"], ["ts"], newest="max(bucket)").where("bucket = newest")
         board.points.write(keep_greatest(current, INFRASTRUCTURE.key, ["write_seq", "node", GAUGE_FIELD]), batch_id)
-        gauges = cpu_gauge(board.points.latest(), View(bucket_seconds=bucket_seconds), threshold)
+        gauges = cpu_gauge(board.points.latest(before=batch_id + 1), View(bucket_seconds=bucket_seconds), threshold)
         board.gauges.write(gauges, batch_id)
 
-    return for_each_batch(writes.where(is_finite(GAUGE_FIELD)), options, refresh)
+    return for_each_batch(writes.where(is_finite(GAUGE_FIELD)), options, update)
+
+
+class LiveDashboard:
+    """The infrastructure points that have arrived, and the panels that were drawn from them."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.points = UsageTable(spark, f"{root}/points", INFRASTRUCTURE)
+        self.panels = BatchTable(spark, f"{root}/panels", _PANEL_TYPES)
+
+    def current(self) -> DataFrame:
+        """All panels as of the last finished batch."""
+        return self.panels.latest()
+
+
+def start_dashboard(
+    writes: DataFrame,
+    board: LiveDashboard,
+    options: StreamOptions,
+    range_seconds: float = DEFAULT_RANGE_SECONDS,
+    bucket_seconds: float = MINUTE,
+    tags: TagSelection | None = None,
+) -> StreamingQuery:
+    """Redraw every panel of the infrastructure dashboard with each batch, over the range up to the newest point.
+
+    Nothing is held in memory. A batch reads only the hours of the stored points that the range touches, so its cost
+    does not grow with the history.
+    """
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        board.points.append(batch)
+        span = TimeRange.trailing(board.points.newest_time(), range_seconds)
+        board.panels.write_snapshot(refresh(board.points.read(span), View(span, bucket_seconds, tags or {})), batch_id)
+
+    return for_each_batch(writes.drop("written_at"), options, update)

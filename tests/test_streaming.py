@@ -8,12 +8,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetmeter.functions.naming import OPENWHISK
+from fleetmeter.jobs.collect import collect_system_usage
+from fleetmeter.jobs.maintain import store_writes
 from fleetmeter.sinks.warehouse import Warehouse
 from fleetmeter.sources.responses import USAGE_SOURCES
 from fleetmeter.sources.tables import Landing
-from fleetmeter.streaming import cloud, samples, writes
-from fleetmeter.streaming.clock import END_OF_TIME, advance_clock
+from fleetmeter.streaming import cloud, feeds, samples, writes
+from fleetmeter.streaming.archive import ResponseArchive
+from fleetmeter.streaming.clock import END_OF_TIME, advance_clock, stragglers
 from fleetmeter.streaming.collection import start_collection
+from fleetmeter.streaming.replay import replay
 from fleetmeter.streaming.runtime import StreamOptions, request_stop, run_until_stopped
 from tests.builders import (
     CLUSTERS,
@@ -141,6 +145,54 @@ def test_the_log_join_waits_for_the_slower_side_and_quarantines_bad_responses(sp
     assert values(tables.quarantine.read(), "poll_id", "reason") == [(3, "malformed")]
 
 
+def test_log_polls_without_reports_keep_the_state_of_the_join_level(spark, rig):
+    tables, options, sizes = cloud.LogJoinTables(spark, rig.output), replace(rig.options, period_seconds=0), []
+    land(rig.folder, lambda_observations=[], lambda_log_payloads=[log_response(1, "f", log_line(5, 100))])
+    streams = rig.stream("lambda_observations"), rig.stream("lambda_log_payloads")
+    barren = [log_response(120, "f"), {**log_response(240, "f"), "status": 503}, log_response(360, "f", log_line(1, 0))]
+    query = cloud.start_lambda_log_join(*streams, tables, options)
+    try:
+        for hour, poll in enumerate(barren):
+            calls = [observation(t, "f", "Duration", t, 500) for t in range(3600 * hour, 3600 * (hour + 1), 60)]
+            land(rig.folder, lambda_observations=calls, lambda_log_payloads=[poll])
+            query.processAllAvailable()
+            query.processAllAvailable()
+            sizes.append(state_rows(query))
+    finally:
+        query.stop()
+    assert sizes == [sizes[0]] * 3 and sizes[0] < 10
+    assert values(tables.minutes.read(), "ts", "billed_duration") == [(0, 100)]
+
+
+def test_a_row_that_misses_its_closed_minute_is_kept_aside(spark, rig):
+    table = cloud.lambda_minutes_table(spark, rig.output)
+
+    def start():
+        return cloud.start_lambda_minutes(rig.stream("lambda_observations"), table, rig.options)
+
+    unused = observation(2, "f", "Errors", 900, 1)
+    rig.run(start, lambda_observations=[observation(1, "f", "Invocations", 0, 1), unused])
+    rig.run(start, lambda_observations=[observation(n, "f", "Invocations", t, 1) for n, t in ((3, 30), (4, 910))])
+    assert values(table.read(), "ts", "success_invocations") == [(0, 1)]
+    assert values(stragglers(spark, rig.options, "lambda_observations").read(), "invocation_id", "ts") == [(3, 30)]
+
+
+def test_a_replay_is_one_query_over_even_slices_despite_a_stray_arrival_time(spark, rig):
+    queries = []
+
+    def start(*arguments):
+        queries.append(feeds.LAMBDA_MINUTES.start(*arguments))
+        return queries[-1]
+
+    calls = [observation(t, "f", "Invocations", t, 1) for t in (-(10**9), *range(1200))]
+    data_dir = land(rig.folder, lambda_observations=calls)
+    table = replay(spark, data_dir, replace(feeds.LAMBDA_MINUTES, start=start), rig.output, slices=4)
+    assert values(table.read(), "count(*)", "sum(success_invocations)") == [(21, 1201)]
+    (query,) = queries
+    sizes = [progress["numInputRows"] for progress in query.recentProgress if progress["numInputRows"]]
+    assert len(sizes) == 4 and max(sizes) < 1.5 * min(sizes)
+
+
 def test_late_rows_are_kept_aside_and_counted_once_after_a_failure(spark, rig, monkeypatch):
     ledger = samples.LatenessLedger(spark, rig.output)
 
@@ -185,6 +237,59 @@ def test_a_response_that_lands_late_can_take_back_rows_of_its_poll(spark, rig):
     assert values(rig.warehouse.quarantine.read(), "poll_id") == [(9000,)]
 
 
+def test_the_loop_and_batch_jobs_share_one_order_across_restarts(spark, rig):
+    def start():
+        return start_collection(rig.landing, rig.warehouse, rig.options)
+
+    table, batch = rig.warehouse.infrastructure, Warehouse.under(spark, rig.output)
+    for loaded in (table, batch.infrastructure):
+        store_writes(frame(spark, "system_writes", [write(10**15, t, avg_cpu_user=0.9) for t in (0, 600)]), loaded)
+    data_dir = land(rig.folder, cluster_configs=CLUSTERS, **dict.fromkeys(USAGE_SOURCES, []))
+    rig.run(start, range_payloads=[system_response("faas", 5, "avg_cpu_user", ({}, {0: 0.2, 60: 0.2, 120: 0.2}))])
+    collect_system_usage(spark, data_dir, batch)
+    assert values(table.read()) == values(batch.infrastructure.read())
+
+    rebuilt = frame(spark, "system_writes", [write(0, t, avg_cpu_user=0.15) for t in (60, 120)])
+    table.upsert(rebuilt.drop("write_seq", "written_at"))
+    older = system_response("faas", 4, "avg_cpu_user", ({}, {0: 0.8, 60: 0.8}))
+    rig.run(start, range_payloads=[older, system_response("faas", 6, "avg_cpu_user", ({}, {120: 0.1}))])
+    assert values(table.read(), "ts", "avg_cpu_user") == [(0, 0.2), (60, 0.15), (120, 0.1), (600, 0.9)]
+
+
+def test_an_old_poll_opens_only_the_shelf_that_can_hold_it(spark, tmp_path):
+    def polls(*ids):
+        schema = "source string, cluster_name string, response_id bigint, poll_id bigint, rejected_body string"
+        return frame(spark, schema, [("range_payloads", "faas", poll, poll, None) for poll in ids])
+
+    archive = ResponseArchive(spark, str(tmp_path))
+    for batch, first in enumerate((10, 10**6, 10**12)):
+        archive.add(polls(first, first + 1), batch, first, first + 1)
+    for file in tmp_path.rglob("polls=1000000*/*.parquet"):
+        # Made-up damage, which fails the test if a later shelf is read.
+        file.write_text("not Parquet")
+    assert values(archive.earlier_parts(polls(11, 10**13), 3, 11), "poll_id") == [(11,)]
+    assert archive.last_poll() == 10**12 + 1
+
+
+def test_the_live_dashboard_follows_revisions_and_its_moving_range(spark, rig):
+    board = writes.LiveDashboard(spark, rig.output)
+
+    def start():
+        arriving = rig.stream("system_writes")
+        return writes.start_dashboard(arriving, board, rig.options, range_seconds=100, tags={"cluster_name": ["f.*"]})
+
+    def panels_after(*rows):
+        rig.run(start, system_writes=rows)
+        return values(board.current(), "bucket", "value")
+
+    def reads(seq, seconds, value, cluster="faas"):
+        return write(seq, seconds, cluster, disk_read_iops=value)
+
+    assert panels_after(reads(5, 10, 2), reads(5, 50, 4), reads(5, 100, 9, "whisk")) == [(0, 3), (60, None)]
+    assert panels_after(reads(6, 50, 8), reads(4, 50, 1), reads(7, 130, 5)) == [(0, 8), (60, None), (120, 5)]
+    assert panels_after(reads(8, 9000, None)) == []
+
+
 def test_a_periodic_stream_runs_until_it_is_asked_to_stop(spark, rig):
     table, options = rig.warehouse.functions, replace(rig.options, period_seconds=0.5)
     land(rig.folder, function_writes=[write(2, 0, replicas=1)])
