@@ -6,6 +6,7 @@ squared surprises add up to the Mahalanobis distance. Fitting is an aggregate an
 function's history is ever held in one task.
 """
 
+import math
 from collections.abc import Iterable
 from itertools import combinations
 from statistics import NormalDist
@@ -31,7 +32,10 @@ SIGNALS = {
 # The cluster's load explains a function's behaviour but is not part of it.
 _JUDGED = tuple(signal for signal in SIGNALS if signal != "cluster_load")
 _FUNCTION = ["cluster_name", "function_name"]
-_FEWEST_POINTS = 20
+# With this many points, a function's own spread and the fleet's weigh the same. The fleet's then fades fast.
+POOLED_POINTS = 10
+# The distance between the quartiles of a standard normal.
+_QUARTILE_RANGE = 1.349
 # A signal that never moved may still wobble by about this many logarithmic units without being a surprise.
 # Errors get more room, as one stray failure is no incident.
 _LEAST_SPREADS = {**dict.fromkeys(SIGNALS, 0.05), "errors": 0.3}
@@ -45,14 +49,17 @@ def behaviour(functions: DataFrame, system: DataFrame) -> DataFrame:
     return with_cluster_load(own, system).withColumnRenamed(SIGNALS["cluster_load"], "cluster_load")
 
 
-def fit_profiles(points: DataFrame) -> DataFrame:
+def fit_profiles(points: DataFrame, pooled_points: float = POOLED_POINTS) -> DataFrame:
     """One profile per function. Runs a job.
 
     Signals that are missing at different times can have correlations that do not fit together, which would
     make every point look surprising. So a profile also records how large its surprises usually are.
     """
-    factors = cut_lineage(_factorise(points))
-    usual = {f"usual_{signal}": f"greatest(sqrt(avg(pow(surprise_{signal}, 2))), 1D)" for signal in _JUDGED}
+    factors = cut_lineage(_factorise(points, pooled_points))
+    usual = {
+        f"usual_{signal}": f"pow(greatest(sqrt(avg(pow(surprise_{signal}, 2))), 1D), max(trust_{signal}))"
+        for signal in _JUDGED
+    }
     return factors.join(_with_surprises(points, factors).groupBy(*_FUNCTION).agg(*named(**usual)), _FUNCTION)
 
 
@@ -82,7 +89,9 @@ def score(points: DataFrame, profiles: DataFrame, false_alarm_rate: float = 1e-4
     )
 
 
-def train_anomaly_profiles(functions: DataFrame, system: DataFrame, folder: str) -> DataFrame:
+def train_anomaly_profiles(
+    functions: DataFrame, system: DataFrame, folder: str, pooled_points: float = POOLED_POINTS
+) -> DataFrame:
     """Learn and save the profiles, then score every point.
 
     Profiles are fitted twice, the second time without the outliers of the first, so that an incident does not
@@ -90,8 +99,9 @@ def train_anomaly_profiles(functions: DataFrame, system: DataFrame, folder: str)
     """
     spark = functions.sparkSession
     points = cut_lineage(behaviour(functions, system))
-    screened = score(points, fit_profiles(points), false_alarm_rate=1e-3).select(*points.columns, "is_anomaly")
-    fit_profiles(cut_lineage(screened).where("NOT is_anomaly")).write.parquet(new_version(spark, folder))
+    screened = score(points, fit_profiles(points, pooled_points), false_alarm_rate=1e-3)
+    normal = cut_lineage(screened.select(*points.columns, "is_anomaly")).where("NOT is_anomaly")
+    fit_profiles(normal, pooled_points).write.parquet(new_version(spark, folder))
     return score(points, load_profiles(spark, folder)).drop(*SIGNALS)
 
 
@@ -100,18 +110,23 @@ def load_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(latest_version(spark, folder))
 
 
-def _factorise(points: DataFrame) -> DataFrame:
+def _factorise(points: DataFrame, pooled_points: float) -> DataFrame:
     """One row per function: each signal's mean and spread, and the Cholesky factor of their correlations.
 
-    A signal with too few points has no mean and is never judged. Correlations from few points are shrunk.
+    Every history is judged, however short. The fewer points it has, the more its spread is shrunk towards the
+    fleet's median one, taken from quartiles so that no incident widens it, and its correlations towards zero.
     """
     moments = {}
     for signal in SIGNALS:
-        moments[f"mean_{signal}"] = f"IF(count({signal}) >= {_FEWEST_POINTS}, avg({signal}), NULL)"
+        moments[f"mean_{signal}"] = f"avg({signal})"
+        moments[f"trust_{signal}"] = f"1 / (1 + pow(try_divide({pooled_points}D, count({signal})), 2))"
+        moments[f"quartiles_{signal}"] = f"percentile_approx({signal}, array(0.25D, 0.75D))"
         moments[f"spread_{signal}"] = f"hypot(stddev_pop({signal}), {_LEAST_SPREADS[signal]})"
     for a, b in combinations(SIGNALS, 2):
         moments[f"{b}_on_{a}"] = f"covar_pop({a}, {b}) * count({a} + {b}) / (count({a} + {b}) + {len(SIGNALS)})"
-    profiles = points.groupBy(*_FUNCTION).agg(*named(**moments))
+    profiles = cut_lineage(points.groupBy(*_FUNCTION).agg(*named(**moments)))
+    widths = (f"percentile_approx(quartiles_{signal}[1] - quartiles_{signal}[0], 0.5D)" for signal in SIGNALS)
+    pooled = dict(zip(SIGNALS, profiles.selectExpr(*widths).first()))
     names = list(SIGNALS)
     for position, a in enumerate(names):
         earlier = names[:position]
@@ -122,7 +137,12 @@ def _factorise(points: DataFrame) -> DataFrame:
             for b in names[position + 1 :]
         }
         profiles = assign(profiles, **{f"own_{a}": own}, **loadings)
-    return profiles
+    shrunk = {
+        f"spread_{signal}": f"pow(spread_{signal}, trust_{signal})"
+        f" * pow({math.hypot((width or 0) / _QUARTILE_RANGE, _LEAST_SPREADS[signal])}D, 1 - trust_{signal})"
+        for signal, width in pooled.items()
+    }
+    return assign(profiles, **shrunk).drop(*(f"quartiles_{signal}" for signal in SIGNALS))
 
 
 def _with_surprises(points: DataFrame, profiles: DataFrame) -> DataFrame:

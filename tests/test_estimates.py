@@ -187,7 +187,19 @@ def test_anomalies_are_departures_from_a_functions_own_joint_behaviour(spark, tm
     rows = values(scored, "ts", "function_name", "cause", "is_anomaly", "score")
     assert len(rows) == 604
     assert [row[:3] for row in rows if row[3]] == [(60 * 301, "quick", "latency"), (60 * 302, "quick", "cpu")]
-    assert [row[1] for row in rows if row[4] is None] == ["empty", "new"]
+    assert [row[1] for row in rows if row[4] is None] == ["empty"]
+
+
+def test_a_spike_in_a_short_history_is_flagged(spark, tmp_path):
+    draw = random.Random(5)
+
+    def point(minute, latency):
+        signals = {"success_invocations": 100, "pods_cpu_sum": 1, "average_execution_time": latency}
+        return write(1, 60 * minute, **{name: value * draw.lognormvariate(0, 0.1) for name, value in signals.items()})
+
+    functions = frame(spark, "function_writes", [point(minute, 3 if minute == 6 else 0.2) for minute in range(10)])
+    scored = anomalies.train_anomaly_profiles(functions, frame(spark, "system_writes", []), str(tmp_path))
+    assert values(scored.where("is_anomaly"), "ts", "cause") == [(360, "latency")]
 
 
 def test_signals_that_are_missing_in_patterns_raise_no_flood_of_alarms(spark, tmp_path):
