@@ -7,26 +7,30 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmeter.functions.times import HOUR, MINUTE, TimeRange
-from fleetmeter.jobs import maintain
-from fleetmeter.jobs.backfill import backfill_all_clusters
+from fleetmeter.functions.times import DAY, HOUR, MINUTE, TimeRange
+from fleetmeter.jobs import exchange, maintain
+from fleetmeter.jobs.backfill import backfill_all_clusters, repair_gaps
 from fleetmeter.jobs.collect import collect_all_clusters
 from fleetmeter.jobs.ingest import SampleStore, ingest_samples
 from fleetmeter.models.anomalies import train_anomaly_profiles
 from fleetmeter.models.forecast import train_forecast
 from fleetmeter.models.power import train_power_model
 from fleetmeter.models.workloads import train_workload_classes
-from fleetmeter.plans import reports
+from fleetmeter.operators.grid import Grid
+from fleetmeter.plans import long_range, reports
 from fleetmeter.plans.dashboard import DEFAULT_RANGE_SECONDS, View, memory_episodes, refresh, refresh_functions
 from fleetmeter.queries.catalog import QUERIES
+from fleetmeter.schemas import FUNCTIONS, INFRASTRUCTURE, UsageLayout
 from fleetmeter.session import build_session
+from fleetmeter.sinks.tables import DatedTable
+from fleetmeter.sinks.usage_table import UsageTable
 from fleetmeter.sinks.warehouse import Warehouse
 from fleetmeter.sources.responses import POLL_PERIOD_SECONDS, POLL_WINDOW_SECONDS
 from fleetmeter.sources.tables import Landing, read_table
 from fleetmeter.streaming.clock import advance_clock
 from fleetmeter.streaming.feeds import FEEDS
 from fleetmeter.streaming.replay import replay
-from fleetmeter.streaming.runtime import StreamOptions, request_stop, run_until_stopped
+from fleetmeter.streaming.runtime import DISORDER_SECONDS, StreamOptions, request_stop, run_until_stopped
 
 
 def collect(spark: SparkSession, args: Namespace) -> None:
@@ -37,7 +41,7 @@ def collect(spark: SparkSession, args: Namespace) -> None:
 def start(spark: SparkSession, args: Namespace) -> None:
     """Run a stream as files land, until told to stop. The default one keeps the usage tables current from polls."""
     feed, landing = FEEDS[args.feed], Landing(spark, args.input, files_per_batch=args.files_per_batch)
-    options = StreamOptions(args.checkpoint, None if args.once else args.period, args.horizon)
+    options = StreamOptions(args.checkpoint, None if args.once else args.period, args.horizon, args.disorder)
     run_until_stopped(spark, args.checkpoint, lambda: feed.start(landing, feed.output(spark, args.warehouse), options))
 
 
@@ -58,7 +62,12 @@ def rebuild(spark: SparkSession, args: Namespace) -> None:
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Compute the usage tables for a time range from raw telemetry."""
-    backfill_all_clusters(spark, args.input, Warehouse.under(spark, args.warehouse), _span(args))
+    backfill_all_clusters(spark, args.input, Warehouse.under(spark, args.warehouse), _grid(args))
+
+
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Fill the steps that polling missed from raw telemetry, leaving every collected point as it is."""
+    repair_gaps(spark, args.input, Warehouse.under(spark, args.warehouse), _grid(args))
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -75,30 +84,46 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Copy the usage tables into another warehouse without their superseded values."""
-    source, target = (Warehouse.under(spark, root) for root in (args.warehouse, args.output))
-    source.functions.compact_into(target.functions, _span(args))
-    source.infrastructure.compact_into(target.infrastructure, _span(args))
+    """Merge finished dates of the usage tables, so that readers need few files and no merge."""
+    if args.into:
+        target = Warehouse.under(spark, args.into)
+        for table, copy in zip(_tables(spark, args), (target.functions, target.infrastructure)):
+            table.compact_into(copy, _span(args))
+    else:
+        for table in _tables(spark, args):
+            table.compact(_span(args))
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Write both usage tables as plain Parquet with one row per point, for other tools to read."""
-    warehouse = Warehouse.under(spark, args.warehouse)
-    for table in (warehouse.functions, warehouse.infrastructure):
+    for table in _tables(spark, args):
         maintain.publish_points(table, f"{args.output}/{table.layout.measurement}", args.first_day, args.last_day)
 
 
 def rollup(spark: SparkSession, args: Namespace) -> None:
-    """Downsample the functions table to hourly statistics."""
-    points = Warehouse.under(spark, args.warehouse).functions.read(_span(args).widened(HOUR, HOUR))
-    maintain.roll_up_hours(points, maintain.hourly_table(spark, args.output), _span(args))
+    """Downsample both usage tables to hourly statistics."""
+    for table in _tables(spark, args):
+        points = table.read(_span(args).whole(HOUR))
+        maintain.roll_up_hours(points, _hourly(table, args.output), _span(args), table.layout)
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Export both usage tables as line protocol."""
-    warehouse = Warehouse.under(spark, args.warehouse)
-    tables = {table.layout: table.read(_span(args)) for table in (warehouse.functions, warehouse.infrastructure)}
-    maintain.export_line_protocol(tables, args.output)
+    points = (table.read(_span(args)) for table in _tables(spark, args))
+    exchange.export_line_protocol(dict(zip(_layouts(args), points)), args.output)
+
+
+def forward(spark: SparkSession, args: Namespace) -> None:
+    """Add the points that agents wrote since the last run to a line-protocol export, cycle by cycle."""
+    logs = (read_table(spark, args.input, name) for name in ("function_writes", "system_writes"))
+    exchange.export_cycles(dict(zip(_layouts(args), logs)), args.output, args.cycle, args.end)
+
+
+def restore(spark: SparkSession, args: Namespace) -> None:
+    """Load a time-series store's line-protocol dump into the usage tables, setting unreadable lines aside."""
+    tables = [UsageTable(spark, table.path, layout) for table, layout in zip(_tables(spark, args), _layouts(args))]
+    lines = spark.read.text(args.dump, recursiveFileLookup=True)
+    exchange.import_line_protocol(lines, tables, f"{args.warehouse}/rejected_lines")
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
@@ -107,11 +132,21 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
     table, answer = (warehouse.functions, refresh_functions) if args.function else (warehouse.infrastructure, refresh)
     end = args.end or table.newest_time()
     span = TimeRange(args.start, end) if args.start else TimeRange.trailing(end, DEFAULT_RANGE_SECONDS)
-    picked = {"cluster_name": args.cluster, "function_name": args.function}
-    view = View(span, args.bucket, {tag: patterns for tag, patterns in picked.items() if patterns})
+    view = View(span, args.bucket or long_range.bucket_width(span), _tags(args))
     _deliver(answer(table.read(span), view), args)
 
 
+def history(spark: SparkSession, args: Namespace) -> None:
+    """Answer the dashboard over a long range, by default the last week, from the hourly statistics of rollup."""
+    tables, shown = _tables(spark, args), (long_range.FUNCTION_FIELDS, long_range.INFRASTRUCTURE_FIELDS)
+    end = args.end or max(table.newest_time() for table in tables)
+    span = TimeRange(args.start, end) if args.start else TimeRange.trailing(end, 7 * DAY)
+    histories = [
+        long_range.History(fields, table.read, _hourly(table, args.hourly).read) for table, fields in zip(tables, shown)
+    ]
+    _deliver(long_range.long_range_panels(histories, span, args.budget, _tags(args)), args)
+
+
 def report(spark: SparkSession, args: Namespace) -> None:
     """Compute a report from the usage tables."""
     compute, *tables = _REPORTS[args.report]
@@ -155,7 +190,17 @@ _ARGUMENTS = {
     "--save": {"help": "new folder for the whole result as Parquet; without it the first rows are printed"},
     "--checkpoint": {"required": True, "help": "the stream's own folder on shared storage"},
     "--feed": {"choices": list(FEEDS), "default": "polls", "help": "which stream to run"},
-    "--period": {"type": float, "default": POLL_PERIOD_SECONDS, "help": "seconds between batches"},
+    "--period": {"type": float, "help": "seconds between batches; by default 30, and 10 for the dashboard"},
+    "--disorder": {"type": int, "default": DISORDER_SECONDS, "help": "seconds by which files may land out of order"},
+    "--step": {"type": float, "default": MINUTE, "help": "seconds between points"},
+    "--range": {"type": float, "default": MINUTE, "help": "seconds over which rates are taken"},
+    "--cycle": {"type": float, "default": POLL_PERIOD_SECONDS, "help": "seconds of arrivals per exported cycle"},
+    "--dump": {"required": True, "help": "line-protocol text files, with times in milliseconds"},
+    "--hourly": {"required": True, "help": "folder that rollup wrote to"},
+    "--budget": {"type": int, "default": long_range.BUCKET_BUDGET, "help": "how many buckets a series should have"},
+    "--into": {"help": "another warehouse that gets a copy without the superseded values instead"},
+    "--functions-measurement": {"default": FUNCTIONS.measurement, "help": "the functions table's name in the store"},
+    "--infra-measurement": {"default": INFRASTRUCTURE.measurement, "help": "likewise for the infrastructure table"},
     "--horizon": {"type": float, "default": POLL_WINDOW_SECONDS, "help": "seconds that raw telemetry may be late"},
     "--files-per-batch": {"type": int, "help": "files of each table that one batch takes; the rest wait"},
     "--once": {"action": "store_true", "help": "handle what has landed, then end"},
@@ -164,24 +209,30 @@ _ARGUMENTS = {
     "--until": {"type": datetime.fromisoformat, "required": True, "help": "time up to which all input has been read"},
     "--first-day": {"type": date.fromisoformat, "help": "first UTC date to rebuild"},
     "--last-day": {"type": date.fromisoformat, "help": "last UTC date to rebuild"},
-    "--bucket": {"type": float, "default": MINUTE, "help": "bucket width in seconds"},
+    "--bucket": {"type": float, "help": "bucket width in seconds; by default it follows from the range"},
     "--cluster": {"action": "append", "help": "pattern for whole cluster names; may be repeated"},
     "--function": {"action": "append", "help": "likewise for function names; selects the functions dashboard"},
 }
+_STREAM_OPTIONS = ("--period", "--horizon", "--disorder", "--files-per-batch", "--once")
+_MEASUREMENTS = ("--functions-measurement", "--infra-measurement")
 _COMMANDS = {
     collect: ("--input", "--warehouse", "--start", "--end"),
-    start: ("--input", "--warehouse", "--checkpoint", "--feed", "--period", "--horizon", "--files-per-batch", "--once"),
+    start: ("--input", "--warehouse", "--checkpoint", "--feed", *_STREAM_OPTIONS),
     stop: ("--checkpoint",),
     heartbeat: ("--checkpoint", "--until"),
     rebuild: ("--input", "--warehouse", "--feed"),
-    backfill: ("--input", "--warehouse", "--start", "--end"),
+    backfill: ("--input", "--warehouse", "--start", "--end", "--step", "--range"),
+    repair: ("--input", "--warehouse", "--start", "--end", "--step", "--range"),
     load: ("--input", "--warehouse"),
     ingest: ("--input", "--output", "--first-day", "--last-day"),
-    compact: ("--warehouse", "--output", "--start", "--end"),
+    compact: ("--warehouse", "--into", "--start", "--end"),
     publish: ("--warehouse", "--output", "--first-day", "--last-day"),
     rollup: ("--warehouse", "--output", "--start", "--end"),
-    export: ("--warehouse", "--output", "--start", "--end"),
+    export: ("--warehouse", "--output", "--start", "--end", *_MEASUREMENTS),
+    forward: ("--input", "--output", "--cycle", "--end", *_MEASUREMENTS),
+    restore: ("--dump", "--warehouse", *_MEASUREMENTS),
     dashboard: ("--warehouse", "--start", "--end", "--bucket", "--cluster", "--function", "--save"),
+    history: ("--warehouse", "--hourly", "--start", "--end", "--budget", "--cluster", "--function", "--save"),
     report: ("report", "--warehouse", "--start", "--end", "--save"),
     train: ("model", "--warehouse", "--output", "--start", "--end", "--save"),
     query: ("name", "--input", "--save"),
@@ -197,7 +248,10 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
         command.set_defaults(run=run)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
-    return parser.parse_args(argv)
+    args = parser.parse_args(argv)
+    if args.run is start and args.period is None:
+        args.period = FEEDS[args.feed].period_seconds
+    return args
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -213,6 +267,28 @@ def _span(args: Namespace) -> TimeRange:
     return TimeRange(args.start, args.end)
 
 
+def _grid(args: Namespace) -> Grid:
+    return Grid(args.step, args.range, span=_span(args))
+
+
+def _tags(args: Namespace) -> dict[str, list[str]]:
+    picked = {"cluster_name": args.cluster, "function_name": args.function}
+    return {tag: patterns for tag, patterns in picked.items() if patterns}
+
+
+def _layouts(args: Namespace) -> list[UsageLayout]:
+    return [FUNCTIONS.named(args.functions_measurement), INFRASTRUCTURE.named(args.infra_measurement)]
+
+
+def _tables(spark: SparkSession, args: Namespace) -> list[UsageTable]:
+    warehouse = Warehouse.under(spark, args.warehouse)
+    return [warehouse.functions, warehouse.infrastructure]
+
+
+def _hourly(table: UsageTable, root: str) -> DatedTable:
+    return maintain.hourly_table(table.spark, f"{root}/{table.layout.measurement}", table.layout)
+
+
 def _points(spark: SparkSession, args: Namespace, tables: Sequence[str]) -> list[DataFrame]:
     warehouse = Warehouse.under(spark, args.warehouse)
     return [getattr(warehouse, table).read(_span(args)) for table in tables]

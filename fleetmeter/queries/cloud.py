@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.functions.naming import AWS, GCF
-from fleetmeter.jobs import backfill
+from fleetmeter.jobs import backfill, collect
 from fleetmeter.plans import aws, gcf
 from fleetmeter.plans.usage import PLATFORM_FIELDS, platform_columns
 from fleetmeter.schemas import FUNCTIONS
-from fleetmeter.session import scratch_folder
+from fleetmeter.session import cut_lineage, scratch_folder
 from fleetmeter.sinks.usage_table import UsageTable
 from fleetmeter.sinks.warehouse import Warehouse
 from fleetmeter.sources.cloudwatch import scan_lambda_logs
@@ -67,5 +67,14 @@ def backfill_all_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.functions.read()
 
 
+def repair_collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collected functions table with its missing minutes rebuilt from raw telemetry, and each row's ``origin``."""
+    warehouse = Warehouse.under(spark, scratch_folder(spark, "warehouse"))
+    collect.collect_all_clusters(spark, data_dir, warehouse)
+    collected = cut_lineage(warehouse.functions.read().selectExpr(*FUNCTIONS.key, "'collected' AS origin"))
+    backfill.repair_gaps(spark, data_dir, warehouse)
+    return warehouse.functions.read().join(collected, list(FUNCTIONS.key), "left").fillna({"origin": "rebuilt"})
+
+
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_lambda_logs(read_table(spark, data_dir, "lambda_log_payloads"))

@@ -1,7 +1,7 @@
 """DuckDB definitions of the queries in ``cloud``."""
 
 from fleetmeter.queries.metrics_sql import BACKFILL_OPENFAAS_USAGE, BACKFILL_OPENWHISK_USAGE
-from fleetmeter.queries.polls_sql import LOG_REPORTS
+from fleetmeter.queries.polls_sql import LOG_REPORTS, POLLED_FUNCTION_USAGE
 from fleetmeter.queries.shared_sql import (
     AWS_CLUSTER,
     GCF_CLUSTER,
@@ -114,3 +114,13 @@ FROM ({BACKFILL_GCF_USAGE}) QUALIFY region = max(region) OVER (PARTITION BY clus
 BACKFILL_ALL_CLUSTERS = functions_table(
     BACKFILL_OPENFAAS_USAGE, BACKFILL_OPENWHISK_USAGE, BACKFILL_LAMBDA_USAGE, _GREATEST_REGION
 )
+
+REPAIR_COLLECTION_GAPS = f"""
+WITH polled_rows AS MATERIALIZED ({POLLED_FUNCTION_USAGE})
+SELECT *, 'collected' AS origin FROM polled_rows
+UNION ALL
+SELECT *, 'rebuilt' FROM ({BACKFILL_ALL_CLUSTERS}) AS new
+WHERE NOT EXISTS (
+    FROM polled_rows AS old WHERE old.cluster_name = new.cluster_name AND old.function_name = new.function_name
+    AND old.ts >= new.ts AND old.ts < new.ts + INTERVAL 60 SECOND
+)"""

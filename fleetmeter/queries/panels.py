@@ -1,12 +1,18 @@
 """The dashboard's panels and pick lists with their default settings."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmeter.functions.times import MINUTE, TimeRange
+from fleetmeter.functions.times import DAY, MINUTE, TimeRange
+from fleetmeter.jobs.maintain import hourly_table, roll_up_hours
+from fleetmeter.operators.joins import union_all
 from fleetmeter.operators.selection import time_extent
 from fleetmeter.plans import dashboard
 from fleetmeter.plans.dashboard import DEFAULT_RANGE_SECONDS, View
-from fleetmeter.schemas import FUNCTIONS
+from fleetmeter.plans.long_range import FUNCTION_FIELDS, INFRASTRUCTURE_FIELDS, History, long_range_panels
+from fleetmeter.schemas import FUNCTIONS, INFRASTRUCTURE, UsageLayout
+from fleetmeter.session import cut_lineage, run_together, scratch_folder
 from fleetmeter.sources.tables import read_table
 from fleetmeter.sources.writes import function_points, system_points
 
@@ -23,6 +29,28 @@ def function_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.refresh_functions(function_points(spark, data_dir), View(last_hour, MINUTE))
 
 
+def long_range_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard over the last day, week and month, the wider two served from stored hourly statistics."""
+
+    def rolled_up(points: DataFrame, layout: UsageLayout, fields: tuple[str, ...]) -> History:
+        shown = cut_lineage(points.select(*layout.key, *fields))
+        hours = hourly_table(spark, scratch_folder(spark, "hourly"), layout)
+        roll_up_hours(shown, hours, layout=replace(layout, fields=fields))
+        return History(fields, lambda span: shown.where(span.holds("ts")), hours.read)
+
+    *histories, extent = run_together(
+        spark,
+        lambda: rolled_up(system_points(spark, data_dir), INFRASTRUCTURE, INFRASTRUCTURE_FIELDS),
+        lambda: rolled_up(function_points(spark, data_dir), FUNCTIONS, FUNCTION_FIELDS),
+        lambda: time_extent(*(read_table(spark, data_dir, name) for name in ("function_writes", "system_writes"))),
+    )
+    views = {days * DAY: TimeRange.trailing(extent.end, days * DAY) for days in (1, 7, 30)}
+    return union_all(
+        long_range_panels(histories, span).selectExpr(f"{seconds}L AS range_seconds", "*")
+        for seconds, span in views.items()
+    )
+
+
 def function_bucket_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each function's mean execution time per five minutes on the edge and cloud clusters."""
     view = View(tags={"cluster_name": ["edge-.*", "cloud-.*"]})

@@ -102,3 +102,25 @@ WITH marked AS (
 SELECT cluster_name, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS point_count, max(used) AS peak
 FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY cluster_name ORDER BY ts) AS episode FROM marked)
 WHERE used >= 80 GROUP BY cluster_name, episode"""
+
+LONG_RANGE_DASHBOARD = f"""
+WITH points AS (
+    SELECT cluster_name, field, ts, value FROM ({_by_field(_MODES + _RESOURCES)})
+    UNION ALL SELECT cluster_name, field, ts, value FROM ({_by_field(["pods_cpu_sum"], FUNCTION_POINTS)})
+),
+views AS (
+    SELECT range_seconds::BIGINT AS range_seconds, bucket_seconds::BIGINT AS bucket_seconds,
+           to_seconds(bucket_seconds) AS width, newest - to_seconds(range_seconds) AS oldest, newest
+    FROM (VALUES (86400, 300), (604800, 3600), (2592000, 21600)) AS _(range_seconds, bucket_seconds),
+         (SELECT max(ts) AS newest FROM (SELECT ts FROM system_writes UNION ALL SELECT ts FROM function_writes))
+),
+means AS MATERIALIZED (
+    SELECT range_seconds, cluster_name, field, time_bucket(width, ts) AS bucket, avg(value) AS value, count(*) AS n
+    FROM points JOIN views ON ts BETWEEN oldest AND newest GROUP BY ALL
+),
+slots AS (
+    SELECT *, unnest(generate_series(time_bucket(width, oldest), newest, width)) AS bucket
+    FROM (SELECT DISTINCT range_seconds, cluster_name, field FROM means) JOIN views USING (range_seconds)
+)
+SELECT range_seconds, cluster_name, field, bucket, bucket_seconds, value, coalesce(n, 0) AS point_count
+FROM slots LEFT JOIN means USING (range_seconds, cluster_name, field, bucket)"""

@@ -1,8 +1,10 @@
 """Queries that load, audit, compact, downsample and export the agents' earlier writes."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmeter.jobs import maintain
+from fleetmeter.jobs import exchange, maintain
 from fleetmeter.plans import quality
 from fleetmeter.schemas import FUNCTIONS, INFRASTRUCTURE, UsageLayout
 from fleetmeter.session import scratch_folder
@@ -31,7 +33,14 @@ def compact_function_writes(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_line_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of an export of both usage tables."""
     tables = {FUNCTIONS: function_points(spark, data_dir), INFRASTRUCTURE: system_points(spark, data_dir)}
-    return maintain.export_line_protocol(tables, scratch_folder(spark, "export"))
+    return exchange.export_line_protocol(tables, scratch_folder(spark, "export"), reread=True)
+
+
+def incremental_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that an export after every collection cycle sends for both usage tables."""
+    sources = {FUNCTIONS: "function_writes", INFRASTRUCTURE: "system_writes"}
+    logs = {layout: read_table(spark, data_dir, name) for layout, name in sources.items()}
+    return exchange.export_cycles(logs, scratch_folder(spark, "export"), until=datetime.max)
 
 
 def hourly_usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The fields of the two usage tables and the schemas of all input tables."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -16,6 +16,10 @@ class UsageLayout:
     place: str
     fields: tuple[str, ...]
 
+    def named(self, measurement: str) -> "UsageLayout":
+        """The same columns under another measurement name."""
+        return replace(self, measurement=measurement)
+
     @property
     def key(self) -> tuple[str, ...]:
         """The columns that identify a point."""

@@ -1,6 +1,7 @@
 """Usage points as line protocol, the text format that time-series stores such as InfluxDB import."""
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -18,16 +19,25 @@ def field_key(column: str) -> str:
     return column.replace("_", "-") if column.startswith("pod") else _RENAMED_FIELDS.get(column, column)
 
 
-def encode_lines(points: DataFrame, layout: UsageLayout) -> DataFrame:
-    """One ``line`` per merged point with any field, beside its parts ``line_head``, ``field_keys`` and ``epoch_ms``."""
+def escaped_measurement(layout: UsageLayout) -> str:
+    """A table's measurement name as a line spells it."""
+    return re.sub("[, ]", r"\\\g<0>", layout.measurement)
+
+
+def encode_lines(points: DataFrame, layout: UsageLayout, carry: Sequence[str] = ()) -> DataFrame:
+    """One ``line`` per merged point with any field, beside its parts ``line_head``, ``field_keys`` and ``epoch_ms``.
+
+    The ``carry`` columns are kept in front.
+    """
     tags = (f"concat('{tag}=', {_tag_value(tag)})" for tag in layout.tags)
     values = {field_key(text): _on_one_line(double_quoted(text)) for text in layout.texts}
     values.update({field_key(field): field for field in layout.fields})
     keys = sorted(values)
     pairs = ", ".join(f"concat('{key}=', string({values[key]}))" for key in keys)
-    head = f"concat_ws(',', {literal(layout.measurement)}, {', '.join(tags)})"
+    head = f"concat_ws(',', {literal(escaped_measurement(layout))}, {', '.join(tags)})"
     parts = computed_once(points, line_head=head, pairs=f"array_compact(array({pairs}))")
     return parts.where("size(pairs) > 0").selectExpr(
+        *carry,
         "line_head",
         "ts",
         f"{literal(layout.measurement)} AS measurement",

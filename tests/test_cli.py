@@ -22,16 +22,24 @@ def test_load_compact_show_publish_roll_up_and_export(spark, tmp_path, run):
     system = [write(1, 60, cluster, avg_cpu_user=0.5) for cluster in ("faas", "whisk")]
     land(tmp_path / "in", function_writes=[write(1, 0, replicas=1), write(2, 0, replicas=2)], system_writes=system)
     run("load --input @in --warehouse @live")
-    run("compact --warehouse @live --output @archive")
+    run("compact --warehouse @live --into @archive")
+    run("compact --warehouse @live")
     run("dashboard --warehouse @archive --start 2024-01-01T00:00:00 --cluster fa.* --save @panels")
     for _ in range(2):
         run("publish --warehouse @live --output @plain --first-day 2024-01-01")
     run("rollup --warehouse @archive --output @hourly")
+    run("history --warehouse @archive --hourly @hourly --end 2024-01-02T00:00 --cluster faas --save @week")
     run("export --warehouse @archive --output @lines")
+    run("forward --input @in --output @cycles --functions-measurement usage")
+    run("restore --dump @cycles --warehouse @restored --functions-measurement usage")
 
     panels = values(spark.read.parquet(str(tmp_path / "panels")), "panel", "cluster_name", "bucket", "value")
     assert panels == [("cpu", "faas", 0, None), ("cpu", "faas", 60, 0.5), ("gauge", "faas", 60, 0.5)]
-    assert values(spark.read.parquet(str(tmp_path / "hourly")), "field", "total") == [("replicas", 2)]
+    hourly = spark.read.parquet(str(tmp_path / "hourly" / "functions_usage_table"))
+    assert values(hourly, "field", "total") == [("replicas", 2)]
+    week = spark.read.parquet(str(tmp_path / "week"))
+    assert values(week.where("point_count > 0")) == [("faas", "avg_cpu_user", 0, 3600, 0.5, 1)] and week.count() == 169
+    assert values(Warehouse.under(spark, str(tmp_path / "restored")).functions.read(), "replicas") == [(2,)]
     assert values(spark.read.parquet(str(tmp_path / "plain" / "functions_usage_table")), "replicas") == [(2,)]
     assert "replicas=2.0 1704067200000" in "".join(file.read_text() for file in tmp_path.glob("lines/*/part-*"))
 
@@ -67,3 +75,4 @@ def test_queries_are_run_by_name(tmp_path, run, capsys):
 
 def test_streams_poll_every_thirty_seconds_by_default():
     assert parse_arguments("start --input a --warehouse b --checkpoint c".split()).period == 30
+    assert parse_arguments("start --input a --warehouse b --checkpoint c --feed dashboard".split()).period == 10

@@ -1,14 +1,15 @@
-"""The line-protocol export, read back by a parser of its own."""
+"""The line-protocol exports, read back by a parser of their own, and the import."""
 
 import re
 from pathlib import Path
 
 from fleetmeter.functions.times import to_micros
-from fleetmeter.jobs.maintain import export_line_protocol
+from fleetmeter.jobs.exchange import export_cycles, export_line_protocol, import_line_protocol, rejected_lines
 from fleetmeter.operators.merge import upsert_points
 from fleetmeter.queries import stored, stored_sql
 from fleetmeter.schemas import FUNCTIONS, INFRASTRUCTURE
-from tests.builders import NAN, frame, values, write
+from fleetmeter.sinks.usage_table import UsageTable
+from tests.builders import NAN, at, frame, values, write
 from tests.compare import run_sql
 
 LINE = re.compile(r"(?P<head>(?P<measurement>\w+)(?P<tags>(?:\\.|[^ ])*)) (?P<fields>.+) (?P<millis>-?\d+)")
@@ -64,3 +65,64 @@ def test_awkward_text_is_escaped_and_a_rerun_replaces_the_export(spark, tmp_path
     assert exported(folder) == [expected]
     export()
     assert exported(folder) == []
+
+
+def test_each_points_last_cycle_is_its_line_in_the_whole_export(spark, data_dir):
+    cycles = stored.incremental_export(spark, data_dir)
+    last = {(head, ts): line for _, head, ts, line in values(cycles, "cycle_start", "line_head", "ts", "line")}
+    assert sorted(last.values()) == [line for (line,) in values(stored.export_line_protocol(spark, data_dir), "line")]
+    assert cycles.count() > len(last)
+
+
+def test_cycles_carry_the_merged_state_and_later_runs_only_add(spark, tmp_path):
+    arrivals = [(2, 29, {"replicas": 2}), (1, 30, {"replicas": 1, "wait_time": 5}), (3, 200, {"replicas": 3})]
+    rows = [write(seq, 0, written_at=time, measurement_category=None, **fields) for seq, time, fields in arrivals]
+    logs = {FUNCTIONS.named("my usage"): frame(spark, "function_writes", rows * 2)}
+
+    def files_after(until: int, cycles: list[int]) -> dict[Path, str]:
+        assert values(export_cycles(logs, str(tmp_path), until=at(until)), "cycle_start") == [(t,) for t in cycles]
+        return {file: file.read_text() for file in sorted(tmp_path.glob("measurement=my usage/*/part-*"))}
+
+    first = files_after(209, [0, 30])
+    assert files_after(209, []) == first
+    second = files_after(210, [180])
+    assert first.items() < second.items()
+    fields = ["replicas=2.0", "replicas=2.0,wait_time=5.0", "replicas=3.0,wait_time=5.0"]
+    head = r"my\ usage,cluster_name=faas,function_name=f"
+    assert "".join(second.values()).splitlines() == [f"{head} {pairs} 1704067200000" for pairs in fields]
+
+
+def test_an_import_merges_the_readable_lines_and_sets_the_others_aside(spark, tmp_path):
+    # A made-up dump.
+    readable = [
+        r'my\ usage,function_name=f\=1,cluster_name=a\ b\,é\n,host=x '
+        r'region="q\" ,=\\n\n",pods-cpu-sum=1e-7 1704067200001',
+        r"my\ usage,cluster_name=c replicas=2i,500_error_invocations=-1.5,colour=true 1704067200000",
+        r"my\ usage,cluster_name=c replicas=10 1704067200000",
+        r"my\ usage,cluster_name=c replicas=3 1704067200000",
+        'infra_usage_table,cluster_name=c node="n",avg_cpu_user=0.5 1704067260000',
+        "# a comment",
+        "",
+    ]
+    broken = {
+        "infra_usage_table,cluster_name=c": "no_fields",
+        "infra_usage_table,cluster_name=c 1704067200000": "no_fields",
+        "infra_usage_table avg_cpu_user=1": "no_time",
+        "infra_usage_table avg_cpu_user=1 1704067200000000000": "no_time",
+        'infra_usage_table node="open 1': "unreadable",
+        "infra_usage_table avg_cpu_user=NaN 1": "bad_value",
+        "infra_usage_table node=7 1": "bad_value",
+        "infra_usage_table replicas=1 1": "unknown_fields",
+        "weather degrees=1 1": "unknown_measurement",
+    }
+    layouts, quarantine = (FUNCTIONS.named("my usage"), INFRASTRUCTURE), str(tmp_path / "rejected")
+    functions, system = tables = [UsageTable(spark, str(tmp_path / layout.place), layout) for layout in layouts]
+    dump = frame(spark, "text string", [(line,) for line in (*readable, *broken)])
+    for _ in range(2):
+        import_line_protocol(dump, tables, quarantine)
+    assert values(functions.read(), *FUNCTIONS.key, "region", "pods_cpu_sum", "replicas", "error_500_invocations") == [
+        ("a b,é\n", "f=1", 0.001, 'q" ,=\\n\n', 1e-7, None, None),
+        ("c", "", 0, None, None, 10, -1.5),
+    ]
+    assert values(system.read(), "cluster_name", "ts", "node", "avg_cpu_user") == [("c", 60, "n", 0.5)]
+    assert values(rejected_lines(spark, quarantine)) == sorted(broken.items())

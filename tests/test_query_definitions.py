@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from fleetmeter.queries import polls_sql, stored_sql, streams_sql
+from fleetmeter.queries import panels_sql, polls_sql, stored_sql, streams_sql
 from fleetmeter.queries.catalog import QUERIES
 from tests.compare import assert_same_rows, run_sql
 
@@ -15,6 +15,7 @@ NOT_FIXED = {
     "approx_series_cardinality",
     "estimate_unmetered_power",
     "export_line_protocol",
+    "incremental_export",
     "invocation_forecast",
     "usage_anomalies",
     "workload_classes",
@@ -36,6 +37,7 @@ SHARED_DEFINITIONS = {
     "stream_gcf_minutes": streams_sql.ON_TIME_GCF_MINUTES,
     "stream_lambda_log_join": streams_sql.ON_TIME_LAMBDA_MINUTES_WITH_LOGS,
     "stream_cpu_gauge": streams_sql.LIVE_CPU_GAUGE,
+    "stream_dashboard": panels_sql.DASHBOARD_REFRESH,
 }
 
 
