@@ -19,14 +19,14 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """Same columns and the same rows in any order, with doubles equal to nine digits."""
-    assert actual.column_names == expected.column_names
+    """Same columns of the same types and the same rows in any order, with doubles equal to nine digits."""
+    assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in sorted(actual.column_names, key=doubles.__contains__)]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name, _ in order:
-        got, wanted = actual[name], expected[name].cast(actual[name].type)
+        got, wanted = actual[name], expected[name]
         if got.equals(wanted):
             continue
         for position, (a, b) in enumerate(zip(got.to_pylist(), wanted.to_pylist())):
