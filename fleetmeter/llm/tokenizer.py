@@ -4,6 +4,7 @@ import base64
 import os
 import re
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import tiktoken
@@ -13,10 +14,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The encoder overflows its stack or takes quadratic time on an endless word or gap, so those are cut.
 _LONGEST_RUN = 10_000
-_LONG_RUN = re.compile(rf"(?<!\S)\S{{{_LONGEST_RUN},}}|(?<!\s)\s{{{_LONGEST_RUN},}}")
-_SPACE_IN_RUN = re.compile(r" (?<=\s )")
-_REMEMBERED_WORDS = 300_000
-_LONGEST_REMEMBERED = 100
+_LONG_RUN = re.compile(rf"\S{{{_LONGEST_RUN}}}|\s{{{_LONGEST_RUN}}}")
 
 
 class Tokenizer:
@@ -26,7 +24,6 @@ class Tokenizer:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
         self._rank_file = rank_file
         self._encoding = tiktoken.Encoding("corpus", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._word_length = lru_cache(_REMEMBERED_WORDS)(lambda word: len(self._ids(" " + word)))
 
     def __reduce__(self) -> tuple:
         return _shared_tokenizer, (self._rank_file,)
@@ -49,18 +46,15 @@ class Tokenizer:
         return self._encoding.decode(tokens[:-1])
 
     def count(self, text: str) -> int:
-        """The length of ``encode(text)``. A lone space always starts a token, so words can be counted apart."""
-        first, *others = words = text.split(" ")
-        if _SPACE_IN_RUN.search(text) or max(map(len, words)) > _LONGEST_REMEMBERED:
-            return len(self.encode(text))
-        return len(self._ids(first)) + sum(map(self._word_length, others)) + 1
+        """The length of ``encode(text)``."""
+        return len(self._ids(text)) + 1
 
     def _ids(self, text: str) -> list[int]:
-        if len(text) <= _LONGEST_RUN:
-            return self._encoding.encode_ordinary(text)
-        cuts = [cut for run in _LONG_RUN.finditer(text) for cut in range(*run.span(), _LONGEST_RUN)[1:]]
-        parts = (text[start:end] for start, end in zip([0, *cuts], [*cuts, len(text)]))
-        return [token for part in parts for token in self._encoding.encode_ordinary(part)]
+        cuts = [cut for cut in range(_LONGEST_RUN, len(text), _LONGEST_RUN) if _LONG_RUN.match(text, cut)]
+        tokens = []
+        for start, end in pairwise([0, *cuts, len(text)]):
+            tokens += self._encoding.encode_ordinary(text[start:end])
+        return tokens
 
 
 @lru_cache(maxsize=1)
