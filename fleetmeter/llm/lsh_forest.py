@@ -66,16 +66,16 @@ class Forest:
     def neighbours(self, sets: DataFrame) -> DataFrame:
         """Distinct candidates ``a`` < ``b`` among ``sets`` (``doc_id``, ``n_shingles``, ``signature``).
 
-        A document also gets a row with a null ``b`` for each crowded ``region`` that it lies in, where ``company``
-        grows with the number of documents that share each prefix of its label. Two documents of compatible sizes
-        that share a prefix of ``min_depth`` in any tree are a candidate or share such a region.
+        A document also gets a row with a null ``b`` for each crowded ``region`` that it lies in, with its whole
+        label as the ``leaf``. Two documents of compatible sizes that share a prefix of ``min_depth`` in any tree are
+        a candidate or share such a region.
         """
         width = _SYMBOL_BYTES * self.depth
         label = f"unhex(lpad(hex(tree), {2 * _SYMBOL_BYTES}, '0')) || substring(signature, tree * {width} + 1, {width})"
         trees = sets.selectExpr("*", f"explode(sequence(0, {self.trees - 1})) AS tree")
         entries = trees.selectExpr(f"{label} AS label", "doc_id", "n_shingles")
         ordered = entries.repartitionByRange("label", "doc_id").sortWithinPartitions("label", "doc_id")
-        schema = "a bigint, b bigint, region bigint, company double"
+        schema = "a bigint, b bigint, region bigint, leaf bigint"
         return map_blocks(ordered, self._walk, schema, self.block_rows).distinct()
 
     @cached_property
@@ -90,9 +90,8 @@ class Forest:
         def regions(depth: int) -> np.ndarray:
             return np.concatenate([[0], (common < depth).cumsum()])
 
-        sharing = np.array([np.bincount(of)[of] for of in map(regions, range(self.min_depth, self.depth + 1))])
-        overfull = sharing > self.leaf_size
-        region_depth = np.minimum(self.depth, self.min_depth + overfull.sum(axis=0))
+        overfull = [np.bincount(of)[of] > self.leaf_size for of in map(regions, range(self.min_depth, self.depth + 1))]
+        region_depth = np.minimum(self.depth, self.min_depth + np.sum(overfull, axis=0))
         # The first and the last region may go on in another block.
         shallow = regions(self.min_depth)
         crowded = overfull[0] | (shallow == 0) | (shallow == shallow[-1])
@@ -106,19 +105,19 @@ class Forest:
             left, right = left[~crowded[left]], right[~crowded[left]] + 1
             left, right = left[shallow[left] == shallow[right]], right[shallow[left] == shallow[right]]
         a, b = np.concatenate([*pairs, [ids[crowded], ids[crowded]]], axis=1)
-        prefixes = labels[crowded, : self.min_depth + 1] * np.full(self.min_depth + 1, ODD_MULTIPLIER).cumprod()
-        of_crowded = prefixes.sum(axis=1).view(np.int64), np.log(sharing[:, crowded]).sum(axis=0)
-        region, company = (pa.array(np.pad(values, (len(a) - len(values), 0)), mask=a != b) for values in of_crowded)
-        return [a, pa.array(b, mask=a == b), region, company]
+        prefixes = (labels[crowded] * np.full(self.depth + 1, ODD_MULTIPLIER).cumprod()).cumsum(axis=1).view(np.int64)
+        region, leaf = np.pad(prefixes[:, [self.min_depth, self.depth]].T, ((0, 0), (len(a) - len(prefixes), 0)))
+        return [a, pa.array(b, mask=a == b), pa.array(region, mask=a != b), pa.array(leaf, mask=a != b)]
 
 
 def hubs(neighbours: DataFrame) -> DataFrame:
     """For each ``doc_id`` in a crowded region, the most typical document of its regions as its ``partner``.
 
-    Copies of one original resemble it more than each other, and so it has the most company over all trees.
+    Copies of one original resemble it more than each other, and so it has the most company in the leaves of all trees.
     """
-    members = neighbours.where("region IS NOT NULL").selectExpr(
-        "region", "a AS doc_id", "sum(company) OVER (PARTITION BY a) AS company"
+    members = neighbours.where("region IS NOT NULL").selectExpr("region", "leaf", "a AS doc_id")
+    in_company = with_group_totals(members, ["leaf"], ["doc_id"], alike="count(*)").selectExpr(
+        "region", "doc_id", "sum(alike) OVER (PARTITION BY doc_id) AS company"
     )
-    with_hub = with_group_totals(members, ["region"], ["doc_id"], hub="max((company, doc_id))")
+    with_hub = with_group_totals(in_company, ["region"], ["doc_id"], hub="max((company, doc_id))")
     return with_hub.groupBy("doc_id").agg(*named(partner="max(hub).doc_id"))

@@ -18,7 +18,7 @@ from fleetmeter.functions.sql import named
 from fleetmeter.llm.batches import map_rows
 from fleetmeter.llm.clusters import link_groups
 from fleetmeter.llm.lsh_forest import Forest, hubs
-from fleetmeter.llm.prefix_filter import pairs_across_groups
+from fleetmeter.llm.prefix_filter import pairs_across_groups, parity_bitmap
 from fleetmeter.llm.staging import Save, broadcast_if_small, keep, workspace
 from fleetmeter.llm.tables import DOC_ID, TEXT_BYTES
 from fleetmeter.llm.words import hash_ngrams, hash_words, sorted_distinct
@@ -96,7 +96,8 @@ def _similar_groups(sets: DataFrame, texts: DataFrame, width: int, forest: Fores
         return 100 * common - forest.percent * (len(first) + len(second) - common)
 
     def tokens(doc_id: int, root: int, text: bytes) -> list[tuple]:
-        return [(doc_id, root, _shingle_hashes(text, width).view(np.int64))]
+        hashes = _shingle_hashes(text, width).view(np.int64)
+        return [(doc_id, root, hashes, parity_bitmap(hashes))]
 
     signatures = sets.select("doc_id", "signature")
     proposals = save(forest.neighbours(sets))
@@ -114,7 +115,8 @@ def _similar_groups(sets: DataFrame, texts: DataFrame, width: int, forest: Fores
 
     rooted = fetched.join(crowded, "doc_id", "semi").join(groups, F.expr("doc_id = vertex"), "left")
     members = rooted.selectExpr("doc_id", "coalesce(root, doc_id) AS root", "text")
-    crowded_sets = save(map_rows(members, tokens, "doc_id bigint, root bigint, tokens array<bigint>"))
+    schema = "doc_id bigint, root bigint, tokens array<bigint>, bitmap array<bigint>"
+    crowded_sets = save(map_rows(members, tokens, schema))
     apart = _with_both(candidates, groups, "left").where("coalesce(of_a, a) != coalesce(of_b, b)").select("a", "b")
     remaining = union_all([apart, pairs_across_groups(crowded_sets, forest.percent, save)]).distinct()
     untried = save(_passing(remaining.join(tried, ["a", "b"], "anti"), signatures, forest.plausibility))

@@ -4,8 +4,11 @@ With all tokens in one order, two similar sets must share a token near the start
 Similarity Joins for Near Duplicate Detection" (2008). Here the order starts with the tokens that only one group
 holds, which can join nothing, and goes on from rare to common. Sets with enough content of their own therefore
 drop out, and so does a whole group of copies that resembles no other.
+
+Of the pairs that do share such a token, most are ruled out by the bitmap filter of Sandes, Teodoro and Melo (2020).
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +16,17 @@ from fleetmeter.functions.sql import named
 from fleetmeter.llm.staging import Save, broadcast_if_small
 from fleetmeter.operators.joins import join_summary
 
+_BITMAP_WORDS = 16
+
+
+def parity_bitmap(tokens: np.ndarray) -> np.ndarray:
+    """Each token flips one bit, so two sets differ in at least as many tokens as their bitmaps do in bits."""
+    bits = 64 * _BITMAP_WORDS
+    return np.packbits(np.bincount(tokens % bits, minlength=bits) % 2).view(np.int64)
+
 
 def pairs_across_groups(sets: DataFrame, percent: int, save: Save) -> DataFrame:
-    """Pairs ``a`` < ``b`` of ``sets`` (``doc_id``, ``root``, distinct ``tokens``) with different roots.
+    """Pairs ``a`` < ``b`` of ``sets`` (``doc_id``, ``root``, distinct ``tokens``, ``bitmap``) with different roots.
 
     They include, perhaps more than once, every such pair whose Jaccard similarity reaches ``percent``.
     """
@@ -30,15 +41,19 @@ def pairs_across_groups(sets: DataFrame, percent: int, save: Save) -> DataFrame:
     # A token's largest group never meets itself: its sets probe lane 0, in which only the other groups stand.
     by_group = prefixes.groupBy("token", "root").count()
     leaders = by_group.groupBy("token").agg(F.expr("max((count, root)).root AS leader"))
-    marked = save(join_summary(prefixes, leaders, ["token"], ["doc_id"]))
+    led = join_summary(prefixes, leaders, ["token"], ["doc_id"])
+    marked = save(led.join(sets.select("doc_id", "bitmap"), "doc_id"))
+    side = "struct(doc_id, root, size, rest, bitmap)"
     smaller = marked.where(f"{100 + percent} * rest >= {2 * percent} * size").selectExpr(
-        "token", "IF(root = leader, 0, 1) AS lane", "struct(doc_id, root, size, rest) AS x"
+        "token", "IF(root = leader, 0, 1) AS lane", f"{side} AS x"
     )
     larger = marked.selectExpr(
-        "token", "explode(IF(root = leader, array(1), array(0, 1))) AS lane", "struct(doc_id, root, size, rest) AS y"
+        "token", "explode(IF(root = leader, array(1), array(0, 1))) AS lane", f"{side} AS y"
     )
+    differing = " + ".join(f"bit_count(x.bitmap[{word}] ^ y.bitmap[{word}])" for word in range(_BITMAP_WORDS))
     possible = smaller.join(larger, ["token", "lane"]).where(
         "x.root != y.root AND (x.size, x.doc_id) < (y.size, y.doc_id) "
-        f"AND {100 + percent} * least(x.rest, y.rest) >= {percent} * (x.size + y.size)"
+        f"AND {100 + percent} * least(x.rest, y.rest) >= {percent} * (x.size + y.size) "
+        f"AND {100 + percent} * ({differing}) <= {100 - percent} * (x.size + y.size)"
     )
     return possible.selectExpr("least(x.doc_id, y.doc_id) AS a", "greatest(x.doc_id, y.doc_id) AS b")

@@ -9,7 +9,7 @@ from fleetmeter.llm import queries, queries_sql
 from fleetmeter.llm.clusters import link_groups
 from fleetmeter.llm.lsh_forest import Forest, hubs
 from fleetmeter.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from fleetmeter.llm.prefix_filter import pairs_across_groups
+from fleetmeter.llm.prefix_filter import pairs_across_groups, parity_bitmap
 from fleetmeter.llm.staging import workspace
 from tests.builders import frame, values
 from tests.compare import assert_same_rows
@@ -44,8 +44,8 @@ def test_copies_chains_templates_and_odd_texts_equal_brute_force(spark):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     original, other = prose(1, 200), prose(2, 200)
-    rows = [(7, original), (3, original + " more"), (5, other), (5, other), (6, other), (None, other), (8, None), (9, "")]
-    docs = documents(spark, rows)
+    rows = [(7, original), (3, original + " more"), (5, other), (5, other), (6, other)]
+    docs = documents(spark, [*rows, (None, other), (8, None), (9, "")])
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert values(kept, "doc_id", "kept") == [(doc_id, "mine") for doc_id in (None, 3, 5, 8, 9)]
@@ -75,10 +75,10 @@ def test_a_large_group_gets_few_candidates_and_its_original_as_the_hub(spark):
 
 def test_the_prefix_filter_misses_no_pair_and_pairs_no_group_with_itself(spark):
     draw = random.Random(3)
-    sets = {n: set(draw.sample(range(14), draw.randint(4, 13))) for n in range(120)}
-    rows = [(n, 0 if n < 60 else n, sorted(tokens)) for n, tokens in sets.items()]
+    sets = {n: set(draw.sample(range(-700, 700, 100), draw.randint(4, 13))) for n in range(120)}
+    rows = [(n, 0 if n < 60 else n, [*held], parity_bitmap(np.array([*held]))) for n, held in sets.items()]
     with workspace(spark, "test") as save:
-        table = frame(spark, "doc_id bigint, root bigint, tokens array<bigint>", rows)
+        table = frame(spark, "doc_id bigint, root bigint, tokens array<bigint>, bitmap array<bigint>", rows)
         found = set(values(pairs_across_groups(table, 80, save)))
     assert found >= {(a, b) for a, b in similar_pairs(sets) if b >= 60} != set()
     assert all(b >= 60 for _, b in found)
