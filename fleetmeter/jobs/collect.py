@@ -1,7 +1,8 @@
 """Turn landed poll responses into the two usage tables."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,13 @@ from fleetmeter.functions.times import ALL_TIME, TimeRange
 from fleetmeter.operators.merge import latest_values
 from fleetmeter.plans.polled import PLATFORM_SOURCES, function_rows, system_rows
 from fleetmeter.plans.usage import SYSTEM_CATEGORY
-from fleetmeter.session import cut_lineage, run_together
+from fleetmeter.session import run_together
 from fleetmeter.sinks.usage_table import UsageTable
 from fleetmeter.sinks.warehouse import Warehouse
 from fleetmeter.sources.clusters import likely_on_platform, on_platform, unassigned_clusters
 from fleetmeter.sources.formats import USAGE_FORMATS
 from fleetmeter.sources.responses import USAGE_SOURCES, of_same_polls, parse_responses, stack_responses
-from fleetmeter.sources.tables import read_table
+from fleetmeter.sources.tables import read_responses, read_table
 
 log = logging.getLogger(__name__)
 
@@ -32,19 +33,20 @@ def collect_all_clusters(
     ranges in time order. Returns the clusters that no job serves, which are also counted in the log.
     """
     configs = read_table(spark, data_dir, "cluster_configs")
-    responses = landed_responses(spark, data_dir, USAGE_SOURCES, span)
-    unassigned, parsed = unassigned_clusters(responses, configs), parse_for_usage(responses)
+    headers = response_headers(spark, data_dir, USAGE_SOURCES).where(span.holds("polled_at"))
+    unassigned = unassigned_clusters(headers, configs)
 
     def collect_platform(platform: str) -> None:
         _merge_polls(function_rows(parsed, configs, [platform]), warehouse.functions)
 
-    run_together(
-        spark,
-        *(partial(collect_platform, platform) for platform in PLATFORMS),
-        lambda: _merge_polls(system_rows(parsed, configs), warehouse.infrastructure),
-        lambda: warehouse.quarantine.screen(parsed),
-        lambda: _warn_about(unassigned),
-    )
+    with _shared(parse_for_usage(landed_responses(spark, data_dir, USAGE_SOURCES, span))) as parsed:
+        run_together(
+            spark,
+            lambda: warehouse.quarantine.screen(parsed),
+            *(partial(collect_platform, platform) for platform in PLATFORMS),
+            lambda: _merge_polls(system_rows(parsed, configs), warehouse.infrastructure),
+            lambda: _warn_about(unassigned),
+        )
     return unassigned
 
 
@@ -54,24 +56,24 @@ def collect_function_usage(
     """Merge the function rows of one platform's polls into the functions table."""
     configs, sources = read_table(spark, data_dir, "cluster_configs"), PLATFORM_SOURCES[platform]
     responses = landed_responses(spark, data_dir, sources, span)
-    parsed = parse_for_usage(likely_on_platform(responses, configs, platform), sources)
-    run_together(
-        spark,
-        lambda: _merge_polls(function_rows(parsed, configs, [platform]), warehouse.functions),
-        lambda: warehouse.quarantine.screen(on_platform(parsed, configs, platform)),
-    )
+    with _shared(parse_for_usage(likely_on_platform(responses, configs, platform), sources)) as parsed:
+        run_together(
+            spark,
+            lambda: _merge_polls(function_rows(parsed, configs, [platform]), warehouse.functions),
+            lambda: warehouse.quarantine.screen(on_platform(parsed, configs, platform)),
+        )
 
 
 def collect_system_usage(spark: SparkSession, data_dir: str, warehouse: Warehouse, span: TimeRange = ALL_TIME) -> None:
     """Merge the infrastructure rows of the self-hosted platforms' polls into the infrastructure table."""
     configs, sources = read_table(spark, data_dir, "cluster_configs"), ["range_payloads"]
     responses = landed_responses(spark, data_dir, sources, span).where(f"category = '{SYSTEM_CATEGORY}'")
-    parsed = parse_for_usage(likely_on_platform(responses, configs, *SELF_HOSTED), sources)
-    run_together(
-        spark,
-        lambda: _merge_polls(system_rows(parsed, configs), warehouse.infrastructure),
-        lambda: warehouse.quarantine.screen(on_platform(parsed, configs, *SELF_HOSTED)),
-    )
+    with _shared(parse_for_usage(likely_on_platform(responses, configs, *SELF_HOSTED), sources)) as parsed:
+        run_together(
+            spark,
+            lambda: _merge_polls(system_rows(parsed, configs), warehouse.infrastructure),
+            lambda: warehouse.quarantine.screen(on_platform(parsed, configs, *SELF_HOSTED)),
+        )
 
 
 def landed_responses(
@@ -81,17 +83,31 @@ def landed_responses(
 
     Files are pruned by the least and the greatest id of those polls.
     """
-    responses = stack_responses(partial(read_table, spark, data_dir), sources)
+    responses = stack_responses(partial(read_responses, spark, data_dir), sources)
     if span == ALL_TIME:
         return responses
-    in_range = responses.where(span.holds("polled_at"))
+    in_range = response_headers(spark, data_dir, sources).where(span.holds("polled_at"))
     first, last = in_range.selectExpr("min(poll_id)", "max(poll_id)").first()
     return of_same_polls(responses.where(responses["poll_id"].between(first, last)), in_range)
 
 
+def response_headers(spark: SparkSession, data_dir: str, sources: Sequence[str]) -> DataFrame:
+    """All stacked responses without their bodies."""
+    return stack_responses(partial(read_table, spark, data_dir), sources).drop("body")
+
+
 def parse_for_usage(responses: DataFrame, sources: Sequence[str] = USAGE_SOURCES) -> DataFrame:
-    """Parse stacked responses once for both usage tables, all platforms and the quarantine. Runs a job."""
-    return cut_lineage(parse_responses(responses, *(USAGE_FORMATS[source] for source in sources)))
+    """Stacked responses parsed into what both usage tables, all platforms and the quarantine need."""
+    return parse_responses(responses, *(USAGE_FORMATS[source] for source in sources))
+
+
+@contextmanager
+def _shared(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once for several jobs: the first to start fills the cache while the others are still planned."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 def _merge_polls(rows: DataFrame, table: UsageTable) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.functions.naming import AWS, GCF, OPENFAAS, OPENWHISK, POD_NODE
 from fleetmeter.jobs import collect
-from fleetmeter.jobs.collect import landed_responses
+from fleetmeter.jobs.collect import landed_responses, response_headers
 from fleetmeter.jobs.maintain import store_writes
 from fleetmeter.plans import polled, quality
 from fleetmeter.plans.usage import platform_columns
@@ -114,12 +114,12 @@ def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pauses in each cluster's metric polls, and how much of them the next poll could not recover."""
     sources = ["range_payloads", "lambda_metric_payloads", "gcf_payloads"]
-    return quality.collection_gaps(landed_responses(spark, data_dir, sources))
+    return quality.collection_gaps(response_headers(spark, data_dir, sources))
 
 
 def unassigned_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusters that collection skips, because they are not registered or have an unknown type."""
-    responses = landed_responses(spark, data_dir, USAGE_SOURCES)
+    responses = response_headers(spark, data_dir, USAGE_SOURCES)
     return clusters.unassigned_clusters(responses, read_table(spark, data_dir, "cluster_configs"))
 
 

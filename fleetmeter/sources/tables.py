@@ -1,11 +1,17 @@
 """Read the input tables, which lie side by side in one folder as ``<name>.parquet``."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetmeter.folders import Folder
 from fleetmeter.schemas import INPUT_SCHEMAS
 
+_BYTES_PER_TASK = 128 * 1024 * 1024
+_LEAST_BYTES_PER_SHARE = 32 * 1024
+_MOST_SHARES = 8
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies: one Parquet file, or a folder of them."""
@@ -17,6 +23,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_responses(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of responses, in enough tasks to parse it on all cores without a shuffle.
+
+    Bodies compress so well that one small file can hold a lot of work. Several tasks then read it and each keeps
+    its share. A table that fills the cores anyway is read once.
+    """
+    table, size = read_table(spark, data_dir, name), Folder(spark, table_path(data_dir, name)).size()
+    tasks = max(1, len(table.inputFiles()), size // _BYTES_PER_TASK)
+    shares = min(_MOST_SHARES, spark.sparkContext.defaultParallelism // tasks, size // _LEAST_BYTES_PER_SHARE)
+    if shares < 2:
+        return table
+    return reduce(DataFrame.union, (table.where(f"pmod(hash(response_id), {shares}) = {n}") for n in range(shares)))
+
+
 @dataclass(frozen=True)
 class Landing:
     """An input folder in which files keep arriving.

@@ -36,7 +36,7 @@ def start_collection(landing: Landing, warehouse: Warehouse, options: StreamOpti
     targets = {warehouse.functions: function_rows, warehouse.infrastructure: system_rows}
 
     def collect(batch: DataFrame, batch_id: int) -> None:
-        configs, parsed = landing.configs(), parse_for_usage(batch)
+        configs, parsed = landing.configs(), cut_lineage(parse_for_usage(batch))
         first_poll, last_poll = parsed.selectExpr("min(poll_id)", "max(poll_id)").first()
         earlier = archive.earlier_parts(parsed, batch_id, first_poll)
         polls = parsed if earlier is None else cut_lineage(each_once(union_all([parsed, earlier])))

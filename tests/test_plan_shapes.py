@@ -14,6 +14,7 @@ from fleetmeter.plans.recipes import FUNCTION_RECIPES
 from fleetmeter.plans.usage import WHOLE_HISTORY, platform_columns, self_hosted_usage
 from fleetmeter.queries import cloud, insights, metrics, metrics_sql, panels, polls, series
 from fleetmeter.schemas import INFRASTRUCTURE
+from fleetmeter.session import cut_lineage
 from fleetmeter.sinks.usage_table import UsageTable
 from fleetmeter.sources.clusters import on_platform
 from fleetmeter.sources.responses import USAGE_SOURCES, rejected_responses
@@ -79,7 +80,7 @@ def test_each_kind_of_response_is_parsed_once(spark, data_dir, platform, inputs)
 
 
 def test_a_job_keeps_only_rejected_bodies_and_parses_nothing_again(spark, data_dir):
-    parsed = parse_for_usage(landed_responses(spark, data_dir, USAGE_SOURCES))
+    parsed = cut_lineage(parse_for_usage(landed_responses(spark, data_dir, USAGE_SOURCES)))
     with_text = parsed.where("rejected_body IS NOT NULL").select("outcome").distinct()
     assert values(with_text) == [("failed",), ("malformed",)]
     rows = polled.system_rows(parsed, read_table(spark, data_dir, "cluster_configs"))
