@@ -1,8 +1,7 @@
 """Turn landed poll responses into the two usage tables."""
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from fleetmeter.functions.times import ALL_TIME, TimeRange
 from fleetmeter.operators.merge import latest_values
 from fleetmeter.plans.polled import PLATFORM_SOURCES, function_rows, system_rows
 from fleetmeter.plans.usage import SYSTEM_CATEGORY
-from fleetmeter.session import run_together
+from fleetmeter.session import cut_lineage, run_together
 from fleetmeter.sinks.usage_table import UsageTable
 from fleetmeter.sinks.warehouse import Warehouse
 from fleetmeter.sources.clusters import likely_on_platform, on_platform, unassigned_clusters
@@ -39,14 +38,14 @@ def collect_all_clusters(
     def collect_platform(platform: str) -> None:
         _merge_polls(function_rows(parsed, configs, [platform]), warehouse.functions)
 
-    with _shared(parse_for_usage(landed_responses(spark, data_dir, USAGE_SOURCES, span))) as parsed:
-        run_together(
-            spark,
-            lambda: warehouse.quarantine.screen(parsed),
-            *(partial(collect_platform, platform) for platform in PLATFORMS),
-            lambda: _merge_polls(system_rows(parsed, configs), warehouse.infrastructure),
-            lambda: _warn_about(unassigned),
-        )
+    parsed = parse_for_usage(landed_responses(spark, data_dir, USAGE_SOURCES, span))
+    run_together(
+        spark,
+        lambda: warehouse.quarantine.screen(parsed),
+        *(partial(collect_platform, platform) for platform in PLATFORMS),
+        lambda: _merge_polls(system_rows(parsed, configs), warehouse.infrastructure),
+        lambda: _warn_about(unassigned),
+    )
     return unassigned
 
 
@@ -56,24 +55,24 @@ def collect_function_usage(
     """Merge the function rows of one platform's polls into the functions table."""
     configs, sources = read_table(spark, data_dir, "cluster_configs"), PLATFORM_SOURCES[platform]
     responses = landed_responses(spark, data_dir, sources, span)
-    with _shared(parse_for_usage(likely_on_platform(responses, configs, platform), sources)) as parsed:
-        run_together(
-            spark,
-            lambda: _merge_polls(function_rows(parsed, configs, [platform]), warehouse.functions),
-            lambda: warehouse.quarantine.screen(on_platform(parsed, configs, platform)),
-        )
+    parsed = parse_for_usage(likely_on_platform(responses, configs, platform), sources)
+    run_together(
+        spark,
+        lambda: _merge_polls(function_rows(parsed, configs, [platform]), warehouse.functions),
+        lambda: warehouse.quarantine.screen(on_platform(parsed, configs, platform)),
+    )
 
 
 def collect_system_usage(spark: SparkSession, data_dir: str, warehouse: Warehouse, span: TimeRange = ALL_TIME) -> None:
     """Merge the infrastructure rows of the self-hosted platforms' polls into the infrastructure table."""
     configs, sources = read_table(spark, data_dir, "cluster_configs"), ["range_payloads"]
     responses = landed_responses(spark, data_dir, sources, span).where(f"category = '{SYSTEM_CATEGORY}'")
-    with _shared(parse_for_usage(likely_on_platform(responses, configs, *SELF_HOSTED), sources)) as parsed:
-        run_together(
-            spark,
-            lambda: _merge_polls(system_rows(parsed, configs), warehouse.infrastructure),
-            lambda: warehouse.quarantine.screen(on_platform(parsed, configs, *SELF_HOSTED)),
-        )
+    parsed = parse_for_usage(likely_on_platform(responses, configs, *SELF_HOSTED), sources)
+    run_together(
+        spark,
+        lambda: _merge_polls(system_rows(parsed, configs), warehouse.infrastructure),
+        lambda: warehouse.quarantine.screen(on_platform(parsed, configs, *SELF_HOSTED)),
+    )
 
 
 def landed_responses(
@@ -97,17 +96,8 @@ def response_headers(spark: SparkSession, data_dir: str, sources: Sequence[str])
 
 
 def parse_for_usage(responses: DataFrame, sources: Sequence[str] = USAGE_SOURCES) -> DataFrame:
-    """Stacked responses parsed into what both usage tables, all platforms and the quarantine need."""
-    return parse_responses(responses, *(USAGE_FORMATS[source] for source in sources))
-
-
-@contextmanager
-def _shared(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows once for several jobs: the first to start fills the cache while the others are still planned."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    """Parse stacked responses once for both usage tables, all platforms and the quarantine. Runs a job."""
+    return cut_lineage(parse_responses(responses, *(USAGE_FORMATS[source] for source in sources)))
 
 
 def _merge_polls(rows: DataFrame, table: UsageTable) -> None:

@@ -18,6 +18,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # One batch of the collection loop generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, generated code is compiled once more for the tasks.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording where each column was made costs several calls to the JVM, and the tables have many columns.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
