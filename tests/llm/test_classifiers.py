@@ -140,7 +140,8 @@ def test_expected_severity_rises_with_the_grade(spark, cue_steps):
     unseen = documents(spark, [(n, f"{prose(900, 20_000, 'qwxyz')} {text.upper()}!") for n, text in enumerate(insults)])
     scored = values(score_toxicity(unseen, model), "doc_id", "toxic", "grade", "round(severity)")
     assert scored == [(n, n > 0, n, n) for n in range(4)]
-    assert values(score_toxicity(documents(spark, ODD_ROWS), model), "doc_id", "toxic") == [(n, False) for n, _ in ODD_ROWS]
+    odd = score_toxicity(documents(spark, ODD_ROWS), model)
+    assert values(odd, "doc_id", "toxic") == [(n, False) for n, _ in ODD_ROWS]
 
 
 def test_held_out_toxic_documents_are_caught_and_clean_ones_are_not(spark, large_data_dir):

@@ -1,5 +1,8 @@
 """The stages from raw documents to packed sequences. The credential is made up for the test."""
 
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 
 import corpus_pipeline
@@ -50,3 +53,11 @@ def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     write_benchmark(spark, tmp_path, [])
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert "bin_id" in packed.columns and packed.isEmpty()
+
+
+def test_the_readme_example_runs(spark, tiny_data_dir, tmp_path):
+    readme = Path(corpus_pipeline.__file__).parent / "fleetmeter" / "llm" / "README.md"
+    (example,) = re.findall(r"```python\n(.*?)```", readme.read_text(), re.DOTALL)
+    output = str(tmp_path / "sequences")
+    exec(example.replace("/data/corpus", tiny_data_dir).replace("/data/sequences", output), {"spark": spark})
+    assert values(spark.read.parquet(output), "max(size(tokens))") == [(2048,)]

@@ -56,7 +56,8 @@ def test_mapped_and_joined_rules_equal_trying_every_rule(spark, max_index_bytes)
         _, verdict, rule = max(fitting, default=(0, "block", None))
         expected.append((n, host, path, rule, verdict))
     ignored = [("allow", None, "/"), ("allow", "", ""), (None, "a", "/"), ("maybe", "a", "/"), ("allow", "a", ".b")]
-    result = judge_urls(pages(spark, enumerate([*urls, None])), rules(spark, listed + ignored), "block", max_index_bytes)
+    crawl = pages(spark, enumerate([*urls, None]))
+    result = judge_urls(crawl, rules(spark, listed + ignored), "block", max_index_bytes)
     assert values(result) == [*expected, (400, "", "", None, "block")]
 
 
