@@ -3,8 +3,13 @@
 Equal vectors are folded into one. The others are retrieved through a pivot-permutation index, whose lists are the
 shuffle keys, and candidates are verified by their exact cosine. A task returns only a count and one spanning link per
 vector, never the pairs themselves.
+
+A large group of near copies makes long lists. Its vectors within half the threshold angle of their mean direction
+all link with each other, so they form a *clique* whose links are counted without being compared. What else a long
+list holds is compared in tiles of bounded size.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -14,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.functions.sql import named
-from fleetmeter.llm.batches import cells, map_blocks, map_groups
+from fleetmeter.llm.batches import cells, map_blocks, map_groups, map_rows
 from fleetmeter.llm.clusters import least_reachable, link_groups
 from fleetmeter.llm.pivot_index import PivotIndex, unit_vectors
 from fleetmeter.llm.staging import Save, broadcast_if_small, keep, workspace
-from fleetmeter.operators.joins import join_summary
+from fleetmeter.operators.joins import join_summary, union_all, with_group_totals
 
 MIN_COSINE = 0.93
 
@@ -26,6 +31,8 @@ _USABLE = (
     "label IS NOT NULL AND exists(embedding, x -> x != 0) "
     "AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))"
 )
+_LIST = ["space", "pivot"]
+_ROUNDING = 1e-9
 _DESCRIBED_AT_ONCE = 4096
 _POSTINGS_PER_TASK = 100_000
 
@@ -64,7 +71,7 @@ def embedding_duplicate_groups(
 
 
 def _links(points: DataFrame, min_cosine: float, index: PivotIndex, save: Save) -> DataFrame:
-    """For each tile of a list and each ``vertex`` linked in it: its ``links`` there and the least one ``reached``."""
+    """For each clique or tile and each ``vertex`` linked in it: its ``links`` there and the least one ``reached``."""
     count = points.count()
 
     def describe(block: pa.RecordBatch) -> list:
@@ -75,20 +82,64 @@ def _links(points: DataFrame, min_cosine: float, index: PivotIndex, save: Save)
     schema = ", ".join(f"{name} {kind}" for name, kind in [*plain.dtypes, ("permutation", "array<int>")])
     described = save(map_blocks(plain, describe, schema, _DESCRIBED_AT_ONCE))
 
-    postings = described.withColumn("pivot", F.explode("permutation"))
-    sizes = postings.groupBy("space", "pivot").agg(F.expr(f"int(ceil(count(*) / {index.block_size})) AS blocks"))
-    long_lists = save(sizes.where("blocks > 1"))
-    (repeated,) = long_lists.selectExpr(f"coalesce(sum(bigint(blocks) * blocks), 0) * {index.block_size}").first()
-    blocked = postings.join(broadcast_if_small(long_lists), ["space", "pivot"], "left").selectExpr(
-        "* EXCEPT (blocks)",
-        "int(pmod(xxhash64(vertex), coalesce(blocks, 1))) AS block",
-        "explode(sequence(0, coalesce(blocks, 1) - 1)) AS partner",
-    )
-    tiles = blocked.selectExpr("least(block, partner) AS low", "greatest(block, partner) AS high", "* EXCEPT (partner)")
-    compare = partial(_compare_tile, index, min_cosine)
+    cliques = _cliques(described, min_cosine, index.block_size, save)
+    members = described.join(cliques.select("vertex", "clique"), "vertex", "left")
+    tiles, repeated = _tiles(members.withColumn("pivot", F.explode("permutation")), index.block_size, save)
     tasks = (count * index.nearest + repeated) // _POSTINGS_PER_TASK
     schema = "vertex bigint, links bigint, reached bigint"
-    return map_groups(tiles, ["space", "pivot", "low", "high"], compare, schema, tasks)
+    compared = map_groups(tiles, [*_LIST, "low", "high"], partial(_compare_tile, index, min_cosine), schema, tasks)
+    return union_all([compared, cliques.withColumnRenamed("clique", "reached")])
+
+
+def _cliques(described: DataFrame, min_cosine: float, block_size: int, save: Save) -> DataFrame:
+    """Each ``vertex`` close to the mean of those with the same longest list, its ``links`` and its ``clique``."""
+
+    def with_direction(vertex: int, copies: int, space: int, pivot: int, vector: np.ndarray) -> list[tuple]:
+        return [(vertex, copies, space, pivot, unit_vectors([vector])[0])]
+
+    def dot(one: str, other: str) -> str:
+        return f"aggregate(zip_with({one}, {other}, (x, y) -> x * y), 0D, (total, term) -> total + term)"
+
+    postings = described.selectExpr("space", "vertex", "explode(permutation) AS pivot")
+    long_lists = save(postings.groupBy(*_LIST).count().where(f"count > {block_size}"))
+    if long_lists.isEmpty():
+        return described.selectExpr("vertex", "copies AS links", "vertex AS clique").limit(0)
+    listed = postings.join(broadcast_if_small(long_lists), _LIST)
+    homes = listed.groupBy("vertex").agg(*named(pivot="max((count, pivot)).pivot"))
+    schema = "vertex bigint, copies bigint, space bigint, pivot int, unit array<double>"
+    crowded = described.join(homes, "vertex").select("vertex", "copies", *_LIST, "embedding")
+    crowds = save(map_rows(crowded, with_direction, schema))
+
+    axes = crowds.select(*_LIST, F.posexplode("unit")).groupBy(*_LIST, "pos").agg(*named(total="sum(col)"))
+    centres = save(axes.groupBy(*_LIST).agg(*named(centre="array_sort(collect_list((pos, total))).total")))
+    cosine = f"try_divide({dot('unit', 'centre')}, sqrt({dot('centre', 'centre')}))"
+    half_angle = math.sqrt((1 + min_cosine) / 2) + _ROUNDING
+    close = join_summary(crowds, centres, _LIST, ["vertex"]).where(f"{cosine} >= {half_angle}D")
+    inside = save(close.drop("unit", "centre"))
+    totals = with_group_totals(inside, _LIST, ["vertex"], total="sum(copies)", clique="min(vertex)")
+    return save(totals.selectExpr("vertex", "total - copies AS links", "clique"))
+
+
+def _tiles(postings: DataFrame, block_size: int, save: Save) -> tuple[DataFrame, int]:
+    """Send each posting to the pairs of blocks of its list that it takes part in, and say about how many that adds.
+
+    The ``inner`` blocks hold a list's largest clique and are paired only with the ``outer`` ones, which hold the rest.
+    """
+    largest = "max(IF(clique IS NULL, NULL, (count, clique)))"
+    sizes = postings.groupBy(*_LIST, "clique").count().groupBy(*_LIST)
+    lists = sizes.agg(*named(size="sum(count)", inside=f"coalesce({largest}.count, 0)", leader=f"{largest}.clique"))
+    blocks = f"ceil(inside / {block_size}) AS inner", f"ceil((size - inside) / {block_size}) AS outer"
+    long_lists = save(lists.where(f"size > {block_size}").selectExpr(*_LIST, "leader", *blocks))
+    (repeated,) = long_lists.selectExpr(f"coalesce(sum(outer * (outer + 2 * inner)), 0) * {block_size}").first()
+    placed = postings.join(broadcast_if_small(long_lists), _LIST, "left").fillna({"inner": 0, "outer": 1})
+    blocked = placed.selectExpr(
+        "*",
+        "IF(clique = leader, outer + pmod(xxhash64(vertex), inner), pmod(xxhash64(vertex), outer)) AS block",
+        "explode(sequence(0, nullif(outer + IF(clique = leader, 0, inner), 0) - 1)) AS partner",
+    )
+    ends = "least(block, partner) AS low", "greatest(block, partner) AS high"
+    posting = "vertex", "copies", "embedding", "permutation", "coalesce(clique, vertex) AS clique", "block"
+    return blocked.selectExpr(*_LIST, *ends, *posting), repeated
 
 
 def _compare_tile(index: PivotIndex, min_cosine: float, key: tuple, rows: list[tuple]) -> Iterator[tuple]:
@@ -96,13 +147,13 @@ def _compare_tile(index: PivotIndex, min_cosine: float, key: tuple, rows: list[t
     if len(rows) < 2:
         return
     _, pivot, low, high = key
-    vertices, copies, vectors, permutations, blocks = map(np.array, zip(*rows))
+    vertices, copies, vectors, permutations, cliques, blocks = map(np.array, zip(*rows))
     units = unit_vectors(vectors)
     pairs = []
     for query_block, member_block in {(low, high), (high, low)}:
         (queries,), (members,) = (blocks == query_block).nonzero(), (blocks == member_block).nonzero()
         retrieved = index.candidates(pivot, permutations[queries], permutations[members])
-        retrieved &= vertices[queries, None] < vertices[members]
+        retrieved &= (vertices[queries, None] < vertices[members]) & (cliques[queries, None] != cliques[members])
         asking, asked = retrieved.any(axis=1), retrieved.any(axis=0)
         queries, members, retrieved = queries[asking], members[asked], retrieved[asking][:, asked]
         left, right = (retrieved & (units[queries] @ units[members].T >= min_cosine)).nonzero()

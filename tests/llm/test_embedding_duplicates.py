@@ -25,16 +25,18 @@ def turned(vectors: np.ndarray, cosine: float, random: np.random.Generator) -> n
 def test_the_index_recalls_pairs_right_at_the_threshold(vectors):
     random, index = np.random.default_rng(1), PivotIndex()
     originals = unit_vectors(random.normal(size=(1000, 64)))
-    sides = (index.permutations(side, index.pivot_count(vectors)) for side in (originals, turned(originals, 0.93, random)))
+    copies = turned(originals, 0.93, random)
+    sides = (index.permutations(side, index.pivot_count(vectors)) for side in (originals, copies))
     assert np.mean([len(set(one) & set(other)) >= index.min_shared for one, other in zip(*sides)]) > 0.97
 
 
-def test_a_dominant_group_is_compared_in_tiles_and_every_link_counts_once(spark):
+def test_every_link_of_a_dominant_group_and_its_fringe_counts_once(spark):
     random = np.random.default_rng(2)
     spread = unit_vectors(random.normal(size=(200, 32)))
     crowd = turned(np.repeat(spread[:1], 150, axis=0), 0.995, random)
     vectors = np.concatenate([spread, crowd, crowd[:20], turned(spread[1:50], 0.99, random)])
-    vectors = np.concatenate([vectors, turned(spread[50:100], 0.9299, random)])
+    fringe = turned(np.repeat(spread[:1], 90, axis=0), 0.965, random)
+    vectors = np.concatenate([vectors, fringe, turned(spread[50:100], 0.9299, random)])
     linked = (vectors @ vectors.T >= 0.93) & ~np.eye(len(vectors), dtype=bool)
     roots = least_linked(range(len(vectors)), zip(*linked.nonzero()))
     rows = frame(spark, SCHEMA, [(n, vector.tolist(), 1) for n, vector in enumerate(vectors)])
@@ -43,10 +45,20 @@ def test_a_dominant_group_is_compared_in_tiles_and_every_link_counts_once(spark)
     assert result == [(n, linked[n].sum(), roots[n], n == roots[n]) for n in roots]
 
 
+def test_a_tight_group_is_linked_without_comparing_its_pairs(spark):
+    random = np.random.default_rng(4)
+    crowd = turned(np.repeat(unit_vectors(random.normal(size=(1, 32))), 3000, axis=0), 0.999, random)
+    rows = frame(spark, SCHEMA, [(n, vector.tolist(), 1) for n, vector in enumerate(crowd)])
+    retrieves_nothing = PivotIndex(min_shared=99)
+    result = embedding_duplicate_groups(rows, index=retrieves_nothing)
+    assert values(result.groupBy("n_links", "component_id").count()) == [(2999, 0, 3000)]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0, 0, 0], [1, None, 2], [1, NAN, 2], [1, INF, 2]] * 2
     rows = [(n, vector, 1) for n, vector in enumerate(unusable)]
-    rows += [(20, [1, 2, 3], None), (21, [1, 2, 3], None), (22, [1, 2, 3], 2), (23, [1, 2, 3, 0], 1), (24, [-1, -2, -3], 1)]
+    rows += [(20, [1, 2, 3], None), (21, [1, 2, 3], None), (22, [1, 2, 3], 2)]
+    rows += [(23, [1, 2, 3, 0], 1), (24, [-1, -2, -3], 1)]
     alone = [(n, 0, n, True) for n, *_ in rows]
     rows += [(30, [1, 2, 3], 1), (30, [1, 2, 3], 1), (None, [1, 2, 3], 1)]
     rows += [(31, [1e200, 2e200, 3e200], 1), (32, [1e-200, 2e-200, 3e-200], 1)]
