@@ -73,7 +73,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float
     ``margin`` is the share of the runner-up's bytes that the best language saves, and a document is ``rejected``
     below ``min_margin``. ``score`` is the best language's weight when every extra byte halves a language's weight.
     A tie goes to the commoner language. A text that is null or has no letter, or any text if the model is empty,
-    is ``und`` with score 0, and rejected. Texts of any length are encoded whole. No other column is read.
+    is ``und`` with score 0, and rejected. Texts of any length are encoded whole. No other column is read, and an
+    empty table gives no rows.
     """
     judge = _Judge(model, min_margin)
     schema = "doc_id bigint, lang_pred string, score double, margin double, rejected boolean"
