@@ -102,6 +102,7 @@ CALLS = {"success_invocations": 100, "error_500_invocations": 6, "error_502_invo
 CPU_AND_MEMORY = {"pods_cpu_sum": 0.25, "pods_cpu_requests": 0.5, "pods_cpu_limits": 1, "pods_mem_sum_bytes": 100}
 DISK = {"pods_iops_reads_sum": 4, "pods_iops_writes_sum": 6, "pods_fs_read_bytes": 2 * MEBIBYTE}
 NETWORK = {"pods_network_transmit_bytes": 8, "pods_network_receive_bytes": 10}
+CPU_SHARES = {"avg_cpu_system": 0.1, "avg_cpu_user": 0.25, "avg_cpu_iowait": 0.05, "avg_cpu_idle": 0.5}
 OPENFAAS_ROW = {
     "cluster_name": "faas",
     "function_name": "myfn",
@@ -128,7 +129,7 @@ FIRST_MINUTE = {
         WHISK | DISK | {"pods_fs_read_mega_bytes": 2, "pods_fs_write_bytes": 4 * MEBIBYTE},
     ],
     "pod_network": [FAAS | NETWORK, WHISK | NETWORK],
-    "node_cpu_modes": [NODES | {"avg_cpu_system": 0.1, "avg_cpu_user": 0.25, "avg_cpu_iowait": 0.05, "avg_cpu_idle": 0.5}],
+    "node_cpu_modes": [NODES | CPU_SHARES],
     "node_memory": [NODES | {"node": "n", "total_avg_mem_per_node": 80, "avg_memory_usage_percent": 75}],
     "node_power": [NODES | {"avg_power_consumption": 3, "avg_current_usage": 0.5}],
     "function_node_energy": [

@@ -43,6 +43,15 @@ def test_gcf_polls_merge_series_keep_the_greatest_region_and_revise_each_other(q
     assert rows == [("gcf", "myfn", 0, "west", "function_usage", 4, 2.5, 256, 40, 5, 600)]
 
 
+def test_the_gcf_stream_merges_the_distinct_on_time_points_of_a_minute(query):
+    def point(seconds, count, mean, delay=1):
+        return "gcf", "f", "west", "execution_times", {"memory": "128"}, seconds, None, count, mean, seconds + delay
+
+    points = [point(0, 1, 4), point(0, 1, 4, delay=300), point(59, 3, 2), point(30, 9, 9, delay=301), point(60, 5, 7)]
+    minutes = query("stream_gcf_minutes", gcf_points=points)
+    assert values(minutes, "ts", "dist_count", "dist_mean") == [(0, 4, 2.5), (60, 5, 7)]
+
+
 def test_stacked_series_keep_a_label_only_if_all_of_an_openfaas_response_have_it(query):
     results = ({"instance": "n", "cpu": "0", "mode": "user"}, {0: 1}), ({"mode": "idle"}, {0: 2})
     polls = [system_response(cluster, 1, "avg_cpu_user", *results) for cluster in ("faas", "whisk")]
