@@ -18,8 +18,8 @@ def is_finite(number: str) -> str:
 
 
 def finite(number: str) -> str:
-    """The number, or null if it is NaN or infinite."""
-    return f"IF({is_finite(number)}, {number}, NULL)"
+    """The number, or null if it is NaN or infinite. It is evaluated once: only a finite one is its own remainder."""
+    return f"nanvl(({number}) % {INFINITY}, NULL)"
 
 
 def parse_number(text: str) -> str:

@@ -12,7 +12,8 @@ from fleetmeter.sources.responses import BodyFormat, parse_responses
 
 def _format(source: str, column: str, points: str, pairs: str, labels: str = "series.metric") -> BodyFormat:
     """A point is the pair [epoch seconds, "number"]; both halves are read as text."""
-    times = f"transform({pairs}, pair -> {parse_epoch_seconds('get(pair, 0)')})"
+    seconds = f"transform({pairs}, pair -> try_cast(get(pair, 0) AS double))"
+    times = f"transform({seconds}, second -> {parse_epoch_seconds('second')})"
     values = f"transform({pairs}, pair -> {parse_number('get(pair, 1)')})"
     return BodyFormat(
         source,
