@@ -1,10 +1,11 @@
 """Turn landed poll responses into the two usage tables."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetmeter.functions.naming import PLATFORMS, SELF_HOSTED
 from fleetmeter.functions.sql import named
@@ -34,7 +35,7 @@ def collect_all_clusters(
     configs = read_table(spark, data_dir, "cluster_configs")
     headers = response_headers(spark, data_dir, USAGE_SOURCES).where(span.holds("polled_at"))
     unassigned = unassigned_clusters(headers, configs)
-    parsed = parse_for_usage(landed_responses(spark, data_dir, USAGE_SOURCES, span))
+    parsed = cut_lineage(parsed_polls(spark, data_dir, USAGE_SOURCES, span))
 
     def collect_platform(platform: str) -> None:
         _merge_polls(function_rows(parsed, configs, [platform]), warehouse.functions)
@@ -53,9 +54,12 @@ def collect_function_usage(
     spark: SparkSession, data_dir: str, warehouse: Warehouse, platform: str, span: TimeRange = ALL_TIME
 ) -> None:
     """Merge the function rows of one platform's polls into the functions table."""
-    configs, sources = read_table(spark, data_dir, "cluster_configs"), PLATFORM_SOURCES[platform]
-    responses = landed_responses(spark, data_dir, sources, span)
-    parsed = parse_for_usage(likely_on_platform(responses, configs, platform), sources)
+    configs = read_table(spark, data_dir, "cluster_configs")
+
+    def wanted(responses: DataFrame) -> DataFrame:
+        return likely_on_platform(responses, configs, platform)
+
+    parsed = cut_lineage(parsed_polls(spark, data_dir, PLATFORM_SOURCES[platform], span, wanted))
     run_together(
         spark,
         lambda: _merge_polls(function_rows(parsed, configs, [platform]), warehouse.functions),
@@ -65,9 +69,12 @@ def collect_function_usage(
 
 def collect_system_usage(spark: SparkSession, data_dir: str, warehouse: Warehouse, span: TimeRange = ALL_TIME) -> None:
     """Merge the infrastructure rows of the self-hosted platforms' polls into the infrastructure table."""
-    configs, sources = read_table(spark, data_dir, "cluster_configs"), ["range_payloads"]
-    responses = landed_responses(spark, data_dir, sources, span).where(f"category = '{SYSTEM_CATEGORY}'")
-    parsed = parse_for_usage(likely_on_platform(responses, configs, *SELF_HOSTED), sources)
+    configs = read_table(spark, data_dir, "cluster_configs")
+
+    def wanted(responses: DataFrame) -> DataFrame:
+        return likely_on_platform(responses.where(f"category = '{SYSTEM_CATEGORY}'"), configs, *SELF_HOSTED)
+
+    parsed = cut_lineage(parsed_polls(spark, data_dir, ["range_payloads"], span, wanted))
     run_together(
         spark,
         lambda: _merge_polls(system_rows(parsed, configs), warehouse.infrastructure),
@@ -75,19 +82,29 @@ def collect_system_usage(spark: SparkSession, data_dir: str, warehouse: Warehous
     )
 
 
-def landed_responses(
-    spark: SparkSession, data_dir: str, sources: Sequence[str], span: TimeRange = ALL_TIME
+def landed_responses(spark: SparkSession, data_dir: str, sources: Sequence[str]) -> DataFrame:
+    """All responses of some sources, stacked."""
+    return stack_responses(partial(read_responses, spark, data_dir), sources)
+
+
+def parsed_polls(
+    spark: SparkSession,
+    data_dir: str,
+    sources: Sequence[str],
+    span: TimeRange,
+    wanted: Callable[[DataFrame], DataFrame] = lambda responses: responses,
 ) -> DataFrame:
-    """The stacked responses of every poll that has one in the time range, however far from it the others lie.
+    """The ``wanted`` responses of every poll that has one in the time range, however far from it the others lie.
 
-    Files are pruned by the least and the greatest id of those polls.
+    Files are pruned by the least and the greatest id of those polls. The exact choice is a join, and follows the
+    parse so that it shuffles no usable body.
     """
-    responses = stack_responses(partial(read_responses, spark, data_dir), sources)
+    responses, formats = wanted(landed_responses(spark, data_dir, sources)), [USAGE_FORMATS[name] for name in sources]
     if span == ALL_TIME:
-        return responses
+        return parse_responses(responses, *formats)
     in_range = response_headers(spark, data_dir, sources).where(span.holds("polled_at"))
     first, last = in_range.selectExpr("min(poll_id)", "max(poll_id)").first()
-    return of_same_polls(responses.where(responses["poll_id"].between(first, last)), in_range)
+    return of_same_polls(parse_responses(responses.where(F.col("poll_id").between(first, last)), *formats), in_range)
 
 
 def response_headers(spark: SparkSession, data_dir: str, sources: Sequence[str]) -> DataFrame:
@@ -95,9 +112,9 @@ def response_headers(spark: SparkSession, data_dir: str, sources: Sequence[str])
     return stack_responses(partial(read_table, spark, data_dir), sources).drop("body")
 
 
-def parse_for_usage(responses: DataFrame, sources: Sequence[str] = USAGE_SOURCES) -> DataFrame:
+def parse_for_usage(responses: DataFrame) -> DataFrame:
     """Parse stacked responses once for both usage tables, all platforms and the quarantine. Runs a job."""
-    return cut_lineage(parse_responses(responses, *(USAGE_FORMATS[source] for source in sources)))
+    return cut_lineage(parse_responses(responses, *(USAGE_FORMATS[name] for name in USAGE_SOURCES)))
 
 
 def _merge_polls(rows: DataFrame, table: UsageTable) -> None:

@@ -4,8 +4,8 @@
 does the work of a chain of joins, however many fields there are.
 
 Whether a field was collected at all is judged within a *scope*, such as a poll or a cluster. A scope that
-spans time is summarised by an aggregate and joined back, so that a very large one never lands in one task. A
-scope of a single step has one row per function or node, and a window is enough.
+grows with time is summarised by an aggregate and joined back, so that a very large one never lands in one task. A
+single step or poll has only a few rows per function or node, and a window is enough.
 """
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
@@ -103,7 +103,7 @@ def _present(fields: Iterable[str]) -> str:
 
 def _with_collected(rows: DataFrame, fields: Collection[str], scope: Sequence[str]) -> DataFrame:
     collected = f"bit_or({_present(fields)})"
-    if "ts" in scope:
+    if "ts" in scope or "poll_id" in scope:
         return assign(rows, collected=f"{collected} {over(scope)}")
     # Both sides of the join need every column of ``rows``, so Spark computes their shuffle only once.
     return with_group_totals(rows, scope, [key for key in rows.columns if key not in fields], collected=collected)

@@ -5,16 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fleetmeter.functions.naming import AWS
-from fleetmeter.functions.numbers import BYTES_PER_GIGABYTE, MILLIS_PER_SECOND, is_finite, magnitude_band
-from fleetmeter.functions.sql import assign, named, one_of
+from fleetmeter.functions.numbers import BYTES_PER_GIGABYTE, MILLIS_PER_SECOND, NAN, is_finite, magnitude_band
+from fleetmeter.functions.sql import all_of, any_of, assign, named, one_of
 from fleetmeter.functions.times import ALL_TIME, HOUR, MINUTE, TimeRange, bucket_start, utc_date
-from fleetmeter.operators.align import align_inner, align_outer, keep_complete, rollup_mean, rollup_sum
-from fleetmeter.operators.joins import join_summary
+from fleetmeter.operators.align import align_outer, keep_complete, rollup_mean, rollup_sum
+from fleetmeter.operators.joins import join_summary, union_all
 from fleetmeter.operators.ordered import over, running_total
 from fleetmeter.operators.selection import select_periods
 from fleetmeter.plans.usage import WHOLE_HISTORY, finalize_usage
 from fleetmeter.sources.cloudwatch import REPORT_VALUES
-from fleetmeter.sources.responses import POLL
+from fleetmeter.sources.responses import POLL, by_poll
 
 OBSERVATION = ("invocation_id", "cluster_name", "function_name", "metric", "ts", "value")
 REPORT = ("cluster_name", "function_name", "ts", *REPORT_VALUES)
@@ -53,11 +53,11 @@ def period_statistics(observations: DataFrame, period: float = MINUTE) -> DataFr
     return align_outer(measures, FUNCTION_PERIOD, _FROM_OBSERVED)
 
 
-def resample_mean(reports: DataFrame, scope: Sequence[str] = WHOLE_HISTORY, period: float = MINUTE) -> DataFrame:
+def resample_mean(reports: DataFrame, period: float = MINUTE) -> DataFrame:
     """Mean billed time, memory used and memory size per function and period, where all three exist."""
     timed = assign(reports, ts=bucket_start("ts", period)).where("ts IS NOT NULL")
     means = named(**{value: f"avg({value})" for value in REPORT_VALUES})
-    return timed.groupBy(*scope, "function_name", "ts").agg(*means).dropna(subset=REPORT_VALUES)
+    return timed.groupBy(*FUNCTION_PERIOD).agg(*means).dropna(subset=REPORT_VALUES)
 
 
 def logs_for_active_functions(log_means: DataFrame, metrics: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -74,9 +74,33 @@ def enrich_with_logs(metrics: DataFrame, log_means: DataFrame, scope: Sequence[s
 
 
 def polled_usage(points: DataFrame, reports: DataFrame) -> DataFrame:
-    """The function rows of each poll, from its decoded metric points and log reports."""
-    metrics = align_inner(points, [*POLL, "function_name", "ts"], _FROM_POLLED, POLL)
-    return _usage(metrics, resample_mean(reports, POLL), POLL)
+    """The function rows of each poll, from its decoded metric points and log reports.
+
+    The rule is that of ``enrich_with_logs``. A poll is small, so both sides are stacked and meet in one shuffle.
+    """
+    keys = [*POLL, "function_name", "ts"]
+    pairs = ", ".join(f"'{name}', {name}" for name in REPORT_VALUES)
+    timed = assign(reports, ts=bucket_start("ts", MINUTE))
+    logged = timed.selectExpr(*keys, f"stack({len(REPORT_VALUES)}, {pairs}) AS (field, value)")
+    measured = points.where(one_of("field", _METRICS)).select(*logged.columns)
+    columns = {**_FROM_POLLED, **{name: rollup_mean(name) for name in REPORT_VALUES}}
+    rows = align_outer(by_poll(union_all([measured, logged])), keys, columns, valueless=NAN)
+
+    present = [f"{field} IS NOT NULL" for field in METRIC_FIELDS]
+    complete = all_of(f"{has} OR NOT any({has}) {over(POLL)}" for has in present)
+    rows = assign(
+        rows,
+        has_metrics=f"{any_of(present)} AND {complete}",
+        has_logs=all_of(f"nanvl({name}, NULL) IS NOT NULL" for name in REPORT_VALUES),
+    )
+    rows = assign(rows, active=f"any(has_metrics) {over([*POLL, 'function_name'])}")
+    rows = assign(rows, needs_logs=f"any(active AND has_logs) {over(POLL)}")
+    kept = rows.where("has_metrics AND (has_logs OR NOT needs_logs)").selectExpr(
+        *keys,
+        *(f"nanvl({field}, NULL) AS {field}" for field in METRIC_FIELDS),
+        *(f"IF(has_logs, {name}, NULL) AS {name}" for name in REPORT_VALUES),
+    )
+    return _usage(kept, POLL)
 
 
 def observed_usage(
@@ -86,7 +110,8 @@ def observed_usage(
     observations, reports = (select_periods(rows, span, period) for rows in (observations, reports))
     statistics = period_statistics(distinct_observations(observations), period)
     metrics = keep_complete(statistics, METRIC_FIELDS, WHOLE_HISTORY)
-    return _usage(metrics, resample_mean(distinct_reports(reports), period=period), WHOLE_HISTORY)
+    log_means = resample_mean(distinct_reports(reports), period=period)
+    return _usage(enrich_with_logs(metrics, log_means, WHOLE_HISTORY), WHOLE_HISTORY)
 
 
 def ranked_series(observations: DataFrame, period: float = MINUTE) -> DataFrame:
@@ -139,6 +164,5 @@ def duration_percentiles(observations: DataFrame, bucket_seconds: float = HOUR,
     return sketched.selectExpr("* EXCEPT (found)", "found[0] AS p50", "found[1] AS p90", "found[2] AS p99")
 
 
-def _usage(metrics: DataFrame, log_means: DataFrame, scope: Sequence[str]) -> DataFrame:
-    rows = enrich_with_logs(metrics, log_means, scope)
+def _usage(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
     return finalize_usage(rows.withColumnRenamed("function_name", "raw_name"), AWS, scope)

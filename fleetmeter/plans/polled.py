@@ -1,7 +1,8 @@
 """Usage rows from landed responses, poll by poll.
 
 The monitoring services have evaluated each series already, so what is left is naming, roll-up and lining the
-fields up. Every poll is assembled on its own; polls overlap, and a later one revises an earlier one.
+fields up. Every poll is assembled on its own; polls overlap, and a later one revises an earlier one. Series are
+shuffled by poll while their points are still packed in arrays, and unfolded only where they are rolled up.
 All functions take responses as ``sources.responses.stack_responses`` returns them, parsed or not.
 """
 
@@ -25,17 +26,17 @@ from fleetmeter.functions.naming import (
 from fleetmeter.functions.numbers import NAN
 from fleetmeter.functions.sql import assign, literal, one_of
 from fleetmeter.operators.align import Rollup, align_outer, keep_complete, rollup
-from fleetmeter.operators.joins import union_all
+from fleetmeter.operators.joins import union_all, union_common_columns
 from fleetmeter.plans import aws, gcf
-from fleetmeter.plans.energy import ENERGY_FIELDS, FUNCTION_CPU, function_energy
+from fleetmeter.plans.energy import ENERGY_FIELDS, FUNCTION_CPU, energy_measures, function_energy
 from fleetmeter.plans.recipes import NODE_POWER, ON_OPENFAAS, POD_DISK_OPERATIONS
-from fleetmeter.plans.usage import SYSTEM_CATEGORY, rollups, self_hosted_usage
+from fleetmeter.plans.usage import SYSTEM_CATEGORY, rolled_up_usage, rollups
 from fleetmeter.schemas import INFRASTRUCTURE
-from fleetmeter.sources.cloud_monitoring import scan_gcf_series
+from fleetmeter.sources.cloud_monitoring import SERIES_BODY, scan_gcf_series
 from fleetmeter.sources.cloudwatch import scan_lambda_logs, scan_lambda_metrics
 from fleetmeter.sources.clusters import on_platform
 from fleetmeter.sources.prometheus import NAMED_RANGE_BODY, RANGE_BODY, range_series, series_points
-from fleetmeter.sources.responses import POLL, of_source
+from fleetmeter.sources.responses import POLL, by_poll, of_source, parse_responses
 
 PLATFORM_SOURCES = {
     OPENFAAS: ("range_payloads",),
@@ -59,7 +60,7 @@ def function_rows(responses: DataFrame, configs: DataFrame, platforms: Sequence[
 def system_rows(responses: DataFrame, configs: DataFrame) -> DataFrame:
     """One row per poll and complete time. Fields are means, but total memory is that of the greatest node."""
     requests = _system_responses(responses, configs).where(f"{ON_OPENFAAS} OR NOT {_IS_POWER_FIELD}")
-    points = series_points(assign(range_series(requests, NAMED_RANGE_BODY), node=EXPORTER_NODE))
+    points = _points(assign(range_series(requests, NAMED_RANGE_BODY), node=EXPORTER_NODE))
     greatest = rollup(_TOTAL_MEMORY, "max(struct(node, value))").aggregate
     columns = {**rollups(INFRASTRUCTURE.fields), _TOTAL_MEMORY: Rollup(_TOTAL_MEMORY, f"({greatest}).value")}
     rows = align_outer(points, [*POLL, "ts"], columns, valueless=NAN, node=f"({greatest}).node")
@@ -68,7 +69,7 @@ def system_rows(responses: DataFrame, configs: DataFrame) -> DataFrame:
 
 def polled_function_energy(responses: DataFrame, configs: DataFrame) -> DataFrame:
     """The charge attributed to each function per poll and time, on the OpenFaaS clusters that collect power."""
-    return function_energy(_function_measures(on_platform(responses, configs, OPENFAAS), OPENFAAS), POLL)
+    return function_energy(_points(_function_series(on_platform(responses, configs, OPENFAAS), OPENFAAS)), POLL)
 
 
 def stack_system_series(responses: DataFrame, configs: DataFrame) -> DataFrame:
@@ -93,12 +94,21 @@ def _platform_rows(responses: DataFrame, platform: str) -> DataFrame:
         metrics, logs = (of_source(responses, source) for source in PLATFORM_SOURCES[AWS])
         return aws.polled_usage(scan_lambda_metrics(metrics), scan_lambda_logs(logs))
     if platform == GCF:
-        return gcf.polled_usage(scan_gcf_series(of_source(responses, "gcf_payloads")))
-    return self_hosted_usage(_function_measures(responses, platform), platform, POLL)
+        parsed = parse_responses(of_source(responses, SERIES_BODY.source), SERIES_BODY)
+        return gcf.polled_usage(scan_gcf_series(by_poll(parsed)))
+    series = _function_series(responses, platform)
+    if platform == OPENFAAS:
+        charges = assign(energy_measures(_points(series), POLL), times="array(ts)", numbers="array(value)")
+        series = union_common_columns([series, charges])
+    return rolled_up_usage(_points(series), platform, POLL)
+
+
+def _points(series: DataFrame) -> DataFrame:
+    return series_points(by_poll(series))
 
 
-def _function_measures(responses: DataFrame, platform: str) -> DataFrame:
-    """Named points of one self-hosted platform. A later filter on ``field`` applies before any body is parsed."""
+def _function_series(responses: DataFrame, platform: str) -> DataFrame:
+    """Named series of one self-hosted platform. A later filter on ``field`` applies before any body is parsed."""
     requests = of_source(responses, "range_payloads").where(f"category = 'function_usage' OR {_IS_ENERGY_INPUT}")
     if platform == OPENFAAS:
         requests = requests.where(f"metered OR NOT {_NEEDS_METER}")
@@ -107,7 +117,7 @@ def _function_measures(responses: DataFrame, platform: str) -> DataFrame:
         raw_name=f"IF({_IS_BY_POD}, {function_from_pod(platform)}, {function_from_labels(platform)})",
         node=f"IF({_IS_BY_POD}, {POD_NODE}, {EXPORTER_NODE})",
     )
-    return series_points(series.select(*POLL, "field", "raw_name", "node", "times", "numbers"))
+    return series.select(*POLL, "field", "raw_name", "node", "times", "numbers")
 
 
 def _system_responses(responses: DataFrame, configs: DataFrame) -> DataFrame:

@@ -99,12 +99,17 @@ def platform_columns(platform: str) -> list[str]:
 
 
 def self_hosted_usage(measures: DataFrame, platform: str, scope: Sequence[str]) -> DataFrame:
+    """The ``rolled_up_usage`` of a self-hosted platform, after attributing its nodes' charge if it measures that."""
+    if platform == OPENFAAS:
+        measures = union_common_columns([measures, energy_measures(measures, scope)])
+    return rolled_up_usage(measures, platform, scope)
+
+
+def rolled_up_usage(measures: DataFrame, platform: str, scope: Sequence[str]) -> DataFrame:
     """The function rows of a self-hosted platform: one per scope, function and step, with gaps read as zero.
 
     Series that belong to no function give no row, but they do show that a field was collected.
     """
-    if platform == OPENFAAS:
-        measures = union_common_columns([measures, energy_measures(measures, scope)])
     rows = align_zero_filled(measures, unique(*scope, "raw_name", "ts"), rollups(PLATFORM_FIELDS[platform]), scope)
     return finalize_usage(drop_unattributed(rows), platform, scope)
 

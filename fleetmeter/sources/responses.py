@@ -78,6 +78,15 @@ def of_same_polls(responses: DataFrame, others: DataFrame) -> DataFrame:
     return join_summary(responses, others.select(*POLL).distinct(), POLL, ["response_id"], "left_semi")
 
 
+def by_poll(rows: DataFrame) -> DataFrame:
+    """Bring the rows of each poll together, so that nothing which is grouped within a poll shuffles again.
+
+    Copies must be gone by now. What is left of a poll is one agent's requests for five minutes of one cluster, which
+    does not grow with the table, and the polls of a dominant cluster spread over all tasks.
+    """
+    return rows.repartition(*POLL)
+
+
 def parse_deliveries(responses: DataFrame, *formats: BodyFormat) -> DataFrame:
     """Parse every body once, where it is read. Also works on streams.
 

@@ -5,8 +5,8 @@ import re
 import pytest
 
 from fleetmeter.functions.naming import AWS, GCF, OPENFAAS, OPENWHISK
-from fleetmeter.functions.times import TimeRange
-from fleetmeter.jobs.collect import landed_responses, parse_for_usage
+from fleetmeter.functions.times import EPOCH, TimeRange
+from fleetmeter.jobs.collect import landed_responses, parse_for_usage, parsed_polls
 from fleetmeter.operators.joins import with_group_totals
 from fleetmeter.plans import dashboard, polled
 from fleetmeter.plans.measures import measure
@@ -86,6 +86,23 @@ def test_a_job_keeps_only_rejected_bodies_and_parses_nothing_again(spark, data_d
     assert "from_json(" not in executed_plan(rows) + executed_plan(rejected_responses(parsed))
 
 
+def test_polls_are_assembled_in_one_shuffle_and_their_energy_in_another(spark, tiny_data_dir):
+    parsed = parse_for_usage(landed_responses(spark, tiny_data_dir, USAGE_SOURCES))
+    configs = read_table(spark, tiny_data_dir, "cluster_configs")
+    results = {name: polled.function_rows(parsed, configs, [name]) for name in (OPENFAAS, OPENWHISK, AWS, GCF)}
+    results["system"] = polled.system_rows(parsed, configs)
+    shuffles = {name: executed_plan(rows).count("Exchange hashpartitioning") for name, rows in results.items()}
+    assert shuffles == {OPENFAAS: 2, OPENWHISK: 1, AWS: 1, GCF: 1, "system": 1}
+
+
+def test_choosing_the_polls_of_a_time_range_shuffles_no_usable_body(spark, tiny_data_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = executed_plan(parsed_polls(session, tiny_data_dir, ["range_payloads"], TimeRange(EPOCH)))
+    assert plan.index("LeftSemi") < plan.index("from_json(")
+    assert plan.count("from_json(") == 1
+
+
 @pytest.mark.parametrize(
     ("query", "column", "tables"),
     [

@@ -135,6 +135,17 @@ def test_lambda_rows_need_logs_only_in_polls_that_have_logs_of_an_active_functio
     ]
 
 
+def test_only_a_complete_metrics_row_makes_a_functions_logs_count(spark, configs):
+    durations = {"f": {0: 500, 60: 500}, "g": {0: 250}}
+    metrics = [metric_response(poll, "Duration", durations) for poll in (1, 2)]
+    metrics.append(metric_response(1, "Invocations", {"g": {0: 3}}))
+    metrics.append(metric_response(2, "Invocations", {"f": {60: 1}, "g": {0: 3}}))
+    logs = [log_response(poll, "f", log_line(5, 100)) for poll in (1, 2)]
+    responses = stacked(spark, lambda_metric_payloads=metrics, lambda_log_payloads=logs)
+    rows = polled.function_rows(responses, configs, [AWS])
+    assert values(rows, "poll_id", "function_name", "success_invocations", "billed_duration") == [(1, "g", 3, None)]
+
+
 def test_functions_rank_by_all_their_observations_and_ties_by_name(spark):
     calls = [("b", 0, 1), ("b", 1, 1), ("b", 60, 7), ("a", 0, 3), ("c", 0, 3.5)]
     rows = [observation(n, function, "Duration", t, value) for n, (function, t, value) in enumerate(calls)]
