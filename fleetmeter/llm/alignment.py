@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-MATCH, MISMATCH, GAP = 2, -1, -1
+MATCH, MISMATCH, GAP, MOVE = 2, -1, -1, -2
 
 
 class Alignment(NamedTuple):
@@ -34,3 +34,21 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> Alignment:
     end = int(np.argmax(best // width))
     score, start = divmod(int(best[end]), width)
     return Alignment(score, start, end)
+
+
+def align_in_any_order(item: np.ndarray, passage: np.ndarray, min_score: int) -> Alignment:
+    """Add up the local alignments of at least ``min_score``, best first. Each after the first costs a ``MOVE``.
+
+    Aligned words are blanked on both sides, so a phrase counts once however often it recurs. The span covers all parts.
+    """
+    _, numbers = np.unique(np.concatenate([item, passage]), return_inverse=True)
+    item, passage = numbers[: len(item)], numbers[len(item) :]
+    parts = []
+    while (part := smith_waterman(item, passage)).score >= max(1, min_score):
+        within_item = smith_waterman(passage[part.start : part.end], item)
+        item[within_item.start : within_item.end], passage[part.start : part.end] = -1, -2
+        parts.append(part)
+    if not parts:
+        return Alignment(0, 0, 0)
+    scores, starts, ends = zip(*parts)
+    return Alignment(sum(scores) + MOVE * (len(parts) - 1), min(starts), max(ends))

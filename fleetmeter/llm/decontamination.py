@@ -1,8 +1,10 @@
 """Find test items in training documents, also where they were edited or paraphrased.
 
 1. The corpus is scanned to count the documents that hold each n-gram of the benchmark. The rare ones are seeds.
+   N-grams with a gap in the middle are included, as they survive edits that leave no long run of words intact.
 2. A second scan joins every document to the seeds. Seeds of one item on nearby diagonals mark a passage.
-3. Smith-Waterman alignment scores that passage against the item.
+3. Smith-Waterman alignment scores that passage against the item. If only a clause matches, the item's other
+   clauses are aligned around it in any order.
 
 Both scans are map-side hash joins, so no text is shuffled. A benchmark too large for one broadcast is dealt into
 shards, which are searched one after the other. Words are compared without case and punctuation.
@@ -17,11 +19,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmeter.llm.alignment import MATCH, smith_waterman
+from fleetmeter.llm.alignment import MATCH, align_in_any_order, smith_waterman
 from fleetmeter.llm.batches import map_rows
 from fleetmeter.llm.staging import broadcast_if_small, keep
 from fleetmeter.llm.tables import DOC_ID, TEXT, row_key, same_row
-from fleetmeter.llm.words import HashSet, hash_ngrams, hash_words, plain_words, sorted_distinct
+from fleetmeter.llm.words import HashSet, hash_gapped_ngrams, hash_ngrams, hash_words, plain_words, sorted_distinct
 
 _LEAK_SCHEMA = (
     "doc_id bigint, row_id bigint, row_hash bigint, item_id bigint, "
@@ -34,7 +36,7 @@ class LeakSearch:
     """How leaks are found and judged.
 
     Attributes:
-        seed_words: The length of a seed.
+        seed_words: The length of a seed. A gapped seed has one word less on each side of its gap.
         common_share: An n-gram is common if more than this share of the documents, and more than ten, hold it.
         spare_share: The most of its n-grams that an item gives up as common, commonest first. An item that has
             leaked into much of the corpus therefore still has seeds.
@@ -43,6 +45,8 @@ class LeakSearch:
         min_similarity: The share of an item's perfect score that makes a leak.
         min_words: A score worth fewer matching words is no leak, unless a shorter item matches whole.
         sure_words: A score worth this many matching words is a leak, however long the item.
+        clause_words: A score worth this many matching words is a clause, which may have moved.
+        reordered_similarity: The share of an item's perfect score that moved clauses must reach together.
         shard_bytes: How much benchmark text is indexed and broadcast at a time.
     """
 
@@ -54,8 +58,15 @@ class LeakSearch:
     min_similarity: float = 0.4
     min_words: int = 8
     sure_words: int = 13
+    clause_words: int = 5
+    reordered_similarity: float = 0.5
     shard_bytes: int = 4 << 20
 
+    def seeds(self, word_hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of a text's plain and gapped n-grams, and the word at which each starts."""
+        kinds = hash_ngrams(word_hashes, self.seed_words), hash_gapped_ngrams(word_hashes, max(1, self.seed_words - 1))
+        return np.concatenate(kinds), np.concatenate([np.arange(len(hashes)) for hashes in kinds])
+
     def passing_score(self, item_words: int) -> float:
         """The alignment score from which an item of this length counts as leaked."""
         return MATCH * min(item_words, self.sure_words, max(self.min_words, self.min_similarity * item_words))
@@ -115,7 +126,7 @@ class _ItemIndex:
         self.search = search
         self.item_ids = [item_id for item_id, _ in items]
         self.item_words = [hash_words(plain_words(text)) for _, text in items]
-        firsts = [np.unique(hash_ngrams(words, search.seed_words), return_index=True) for words in self.item_words]
+        firsts = [_first_of_each(*search.seeds(words)) for words in self.item_words]
         hashes = np.concatenate([np.empty(0, np.uint64), *(ngrams for ngrams, _ in firsts)])
         self.ngrams = HashSet(hashes)
         self.ngram_counts = np.array([len(ngrams) for ngrams, _ in firsts], int)
@@ -126,7 +137,7 @@ class _ItemIndex:
 
     def ngrams_in(self, text: str) -> np.ndarray:
         """The numbers of the benchmark's n-grams that a text holds."""
-        ngrams = hash_ngrams(hash_words(plain_words(text)), self.search.seed_words)
+        ngrams, _ = self.search.seeds(hash_words(plain_words(text)))
         return sorted_distinct(self.ngrams.find(ngrams)[1])
 
     def give_up(self, common: dict[int, int]) -> None:
@@ -146,24 +157,40 @@ class _ItemIndex:
         """Item id, score, similarity, first word, end word and text of each passage that aligns well enough."""
         words = plain_words(text)
         hashes = hash_words(words)
-        aligned = set()
+        aligned, clauses = set(), set()
         for item, start, end in self._passages(hashes):
             score, first, last = smith_waterman(self.item_words[item], hashes[start:end])
             if score >= self.search.passing_score(len(self.item_words[item])):
                 aligned.add((item, score, start + first, start + last))
-        for item, score, first, last in sorted(aligned):
+            elif score >= MATCH * self.search.clause_words:
+                clauses.add((item, start + first, start + last))
+        for item, score, first, last in sorted(aligned.union(self._reordered(hashes, clauses))):
             similarity = score / (MATCH * len(self.item_words[item]))
             yield self.item_ids[item], score, similarity, first, last, b" ".join(words[first:last]).decode()
 
+    def _reordered(self, word_hashes: np.ndarray, clauses: set[tuple[int, int, int]]) -> Iterator[tuple]:
+        """Item, score and span of each stretch around a matching clause that holds enough of the item in any order."""
+        search, searched_until = self.search, {}
+        for item, first, last in sorted(clauses):
+            if last <= searched_until.get(item, 0):
+                continue
+            words = self.item_words[item]
+            start, end = max(0, first - len(words) - search.drift), last + len(words) + search.drift
+            found = align_in_any_order(words, word_hashes[start:end], MATCH * search.clause_words)
+            searched_until[item] = start + found.end
+            if found.score >= max(search.passing_score(len(words)), MATCH * search.reordered_similarity * len(words)):
+                yield item, found.score, start + found.start, start + found.end
+
     def _passages(self, word_hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Each item and stretch of words that enough seeds tie together."""
-        positions, ngrams = self.ngrams.find(hash_ngrams(word_hashes, self.search.seed_words))
-        if not len(positions):
+        hashes, starts = self.search.seeds(word_hashes)
+        hits, ngrams = self.ngrams.find(hashes)
+        if not len(hits):
             return
         first_posting = self.posted_ngram.searchsorted(ngrams)
         counts = self.posted_ngram.searchsorted(ngrams, "right") - first_posting
         postings = np.repeat(first_posting, counts) + _counting_up(counts)
-        diagonals = np.repeat(positions, counts) - self.posted_position[postings]
+        diagonals = np.repeat(starts[hits], counts) - self.posted_position[postings]
         drift, chains = self.search.drift, []
         for item, diagonal in sorted(zip(self.posted_item[postings].tolist(), diagonals.tolist())):
             if chains and chains[-1][0] == item and diagonal - chains[-1][1][-1] <= drift:
@@ -195,6 +222,11 @@ def _search_shard(texts: DataFrame, items: DataFrame, search: LeakSearch, common
     return found
 
 
+def _first_of_each(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, firsts = np.unique(hashes, return_index=True)
+    return distinct, starts[firsts]
+
+
 def _counting_up(lengths: np.ndarray) -> np.ndarray:
     """``0 .. length - 1`` for each length, one after the other."""
     return np.arange(lengths.sum()) - np.repeat(lengths.cumsum() - lengths, lengths)

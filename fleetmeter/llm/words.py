@@ -37,6 +37,12 @@ def hash_ngrams(word_hashes: np.ndarray, n: int) -> np.ndarray:
     return hashes
 
 
+def hash_gapped_ngrams(word_hashes: np.ndarray, side: int) -> np.ndarray:
+    """One hash for every two runs of ``side`` words with a single word between them, which does not count."""
+    runs, distance = hash_ngrams(word_hashes, side), side + 1
+    return runs[:-distance] * np.uint64(pow(int(ODD_MULTIPLIER), distance, 1 << 64)) + runs[distance:]
+
+
 def sorted_distinct(hashes: np.ndarray) -> np.ndarray:
     """What ``np.unique`` returns, with less overhead for arrays as short as a document's."""
     ordered = np.sort(hashes)

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fleetmeter.llm import queries
-from fleetmeter.llm.alignment import GAP, MATCH, MISMATCH, smith_waterman
+from fleetmeter.llm.alignment import GAP, MATCH, MISMATCH, MOVE, align_in_any_order, smith_waterman
 from fleetmeter.llm.decontamination import LeakSearch, drop_contaminated, find_leaks, flag_contaminated
 from fleetmeter.llm.words import plain_words
 from tests.builders import frame, values
@@ -35,6 +35,14 @@ def test_alignment_reaches_the_textbook_score_within_its_span(item, passage):
     assert score == textbook_score(item, passage) == textbook_score(item, passage[start:end])
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(WORDS, WORDS)
+def test_moved_clauses_add_to_the_best_alignment_but_no_word_counts_twice(item, passage):
+    best, total = textbook_score(item, passage), align_in_any_order(np.array(item), np.array(passage), 4).score
+    shared = sum(min(item.count(word), passage.count(word)) for word in set(item))
+    assert best <= total <= MATCH * shared if best >= 4 else total == 0
+
+
 def test_words_ignore_case_width_and_punctuation_in_any_script():
     words = [word.decode() for word in plain_words("“Straße”—ＡＢＣ, x_1 漢字 Привет!")]
     assert words == ["strasse", "abc", "x", "1", "漢", "字", "привет"]
@@ -60,6 +68,22 @@ def test_verbatim_and_edited_copies_are_found_and_chance_overlap_is_not(spark):
     assert rows[-1] == (10, False, 0, None, 0, None, None)
 
 
+def test_paraphrases_need_neither_three_intact_words_nor_the_order_of_their_clauses(spark):
+    words = ITEM.split()
+    clauses = [" ".join(words[start : start + 5]) for start in range(0, 40, 5)]
+    texts = [
+        " ".join("other" if place % 3 == 2 else word for place, word in enumerate(words)),
+        " ".join([prose(2, 100), *reversed(clauses), prose(3, 100)]),
+        " ".join([clauses[4], clauses[0]] * 30),
+        f" {prose(4, 100)} ".join(clauses),
+    ]
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, [(1, ITEM)]))
+    assert values(found, "doc_id", "alignment_score", "first_word", "end_word") == [
+        (0, 27 * MATCH + 13 * MISMATCH, 0, 40),
+        (1, 40 * MATCH + 7 * MOVE, 100, 140),
+    ]
+
+
 def test_an_item_that_leaked_everywhere_is_still_found_in_any_shard(spark):
     items = [(n, prose(n, 40)) for n in range(1, 6)]
     rows = [(n, f"{prose(100 + n, 20)} {edited(ITEM, 0.2, 3)}") for n in range(60)] + [(60, f"{items[3][1]} {ITEM}")]
