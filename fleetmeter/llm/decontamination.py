@@ -62,10 +62,14 @@ class LeakSearch:
     reordered_similarity: float = 0.5
     shard_bytes: int = 4 << 20
 
-    def seeds(self, word_hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of a text's plain and gapped n-grams, and the word at which each starts."""
-        kinds = hash_ngrams(word_hashes, self.seed_words), hash_gapped_ngrams(word_hashes, max(1, self.seed_words - 1))
-        return np.concatenate(kinds), np.concatenate([np.arange(len(hashes)) for hashes in kinds])
+    def seeds(self, word_hashes: np.ndarray) -> np.ndarray:
+        """The hashes of a text's plain n-grams, and then those of its gapped ones."""
+        gapped = hash_gapped_ngrams(word_hashes, max(1, self.seed_words - 1))
+        return np.concatenate([hash_ngrams(word_hashes, self.seed_words), gapped])
+
+    def seed_starts(self, places: np.ndarray, words: int) -> np.ndarray:
+        """The first word of the n-grams at some places among the ``seeds`` of a text of so many words."""
+        return places % max(1, words - self.seed_words + 1)
 
     def passing_score(self, item_words: int) -> float:
         """The alignment score from which an item of this length counts as leaked."""
@@ -126,10 +130,11 @@ class _ItemIndex:
         self.search = search
         self.item_ids = [item_id for item_id, _ in items]
         self.item_words = [hash_words(plain_words(text)) for _, text in items]
-        firsts = [_first_of_each(*search.seeds(words)) for words in self.item_words]
+        firsts = [_first_seeds(words, search) for words in self.item_words]
         hashes = np.concatenate([np.empty(0, np.uint64), *(ngrams for ngrams, _ in firsts)])
         self.ngrams = HashSet(hashes)
         self.ngram_counts = np.array([len(ngrams) for ngrams, _ in firsts], int)
+        self.fewest_seeds = self.ngram_counts[self.ngram_counts > 0].min(initial=search.min_seeds)
         order = np.argsort(hashes, kind="stable")
         self.posted_ngram = self.ngrams.hashes.searchsorted(hashes[order])
         self.posted_item = np.repeat(np.arange(len(items)), self.ngram_counts)[order]
@@ -137,7 +142,7 @@ class _ItemIndex:
 
     def ngrams_in(self, text: str) -> np.ndarray:
         """The numbers of the benchmark's n-grams that a text holds."""
-        ngrams, _ = self.search.seeds(hash_words(plain_words(text)))
+        ngrams = self.search.seeds(hash_words(plain_words(text)))
         return sorted_distinct(self.ngrams.find(ngrams)[1])
 
     def give_up(self, common: dict[int, int]) -> None:
@@ -183,14 +188,14 @@ class _ItemIndex:
 
     def _passages(self, word_hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Each item and stretch of words that enough seeds tie together."""
-        hashes, starts = self.search.seeds(word_hashes)
-        hits, ngrams = self.ngrams.find(hashes)
-        if not len(hits):
+        hits, ngrams = self.ngrams.find(self.search.seeds(word_hashes))
+        if len(hits) < self.fewest_seeds:
             return
+        positions = self.search.seed_starts(hits, len(word_hashes))
         first_posting = self.posted_ngram.searchsorted(ngrams)
         counts = self.posted_ngram.searchsorted(ngrams, "right") - first_posting
         postings = np.repeat(first_posting, counts) + _counting_up(counts)
-        diagonals = np.repeat(starts[hits], counts) - self.posted_position[postings]
+        diagonals = np.repeat(positions, counts) - self.posted_position[postings]
         drift, chains = self.search.drift, []
         for item, diagonal in sorted(zip(self.posted_item[postings].tolist(), diagonals.tolist())):
             if chains and chains[-1][0] == item and diagonal - chains[-1][1][-1] <= drift:
@@ -222,9 +227,9 @@ def _search_shard(texts: DataFrame, items: DataFrame, search: LeakSearch, common
     return found
 
 
-def _first_of_each(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, firsts = np.unique(hashes, return_index=True)
-    return distinct, starts[firsts]
+def _first_seeds(words: np.ndarray, search: LeakSearch) -> tuple[np.ndarray, np.ndarray]:
+    distinct, firsts = np.unique(search.seeds(words), return_index=True)
+    return distinct, search.seed_starts(firsts, len(words))
 
 
 def _counting_up(lengths: np.ndarray) -> np.ndarray:

@@ -9,6 +9,7 @@ from xxhash import xxh3_64_intdigest
 
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+_MIN_FLAG_BITS = 20
 _FOLD_ASCII = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 _BEYOND_LATIN_LETTERS = re.compile(r"[\x80-\xbf\xd7\xf7\U00000180-\U0010ffff]")
 _UNSPACED_LETTER_OR_MARK = regex.compile(r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])|[^\w\x00-\x7f]")
@@ -56,7 +57,7 @@ class HashSet:
 
     def __init__(self, hashes: np.ndarray) -> None:
         self.hashes = sorted_distinct(hashes)
-        bits = len(self.hashes).bit_length() + 4
+        bits = max(_MIN_FLAG_BITS, len(self.hashes).bit_length() + 4)
         self._shift = np.uint64(64 - bits)
         self._possible = np.zeros(1 << bits, bool)
         self._possible[self.hashes >> self._shift] = True
@@ -66,7 +67,8 @@ class HashSet:
 
     def find(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of the probes that are members, and their places in ``hashes``."""
-        (positions,) = self._possible[probes >> self._shift].nonzero()
-        places = np.minimum(self.hashes.searchsorted(probes[positions]), len(self.hashes) - 1)
-        found = self.hashes[places] == probes[positions]
+        (positions,) = self._possible.take((probes >> self._shift).view(np.int64)).nonzero()
+        likely = probes[positions]
+        places = self.hashes.searchsorted(likely)
+        found = self.hashes.take(places, mode="clip") == likely
         return positions[found], places[found]
