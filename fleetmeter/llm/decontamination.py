@@ -1,12 +1,13 @@
 """Find test items in training documents, also where they were edited or paraphrased.
 
-1. The corpus is scanned to count the documents that hold each n-gram of the benchmark. The rare ones are seeds.
-   N-grams with a gap in the middle are included, as they survive edits that leave no long run of words intact.
-2. A second scan joins every document to the seeds. Seeds of one item on nearby diagonals mark a passage.
+1. Every n-gram of the benchmark is a seed, however many documents hold it, since a widely copied leak makes its own
+   n-grams common. N-grams with a gap in the middle are included, as they survive edits that leave no long run intact.
+2. A scan joins every document to the seeds. Seeds of one item on nearby diagonals mark a passage. It is passed over
+   if too few of the item's words are near it for any alignment to pass, which keeps stock phrases cheap.
 3. Smith-Waterman alignment scores that passage against the item. If only a clause matches, the item's other
    clauses are aligned around it in any order.
 
-Both scans are map-side hash joins, so no text is shuffled. A benchmark too large for one broadcast is dealt into
+The scan is a map-side hash join, so no text is shuffled. A benchmark too large for one broadcast is dealt into
 shards, which are searched one after the other. Words are compared without case and punctuation.
 """
 
@@ -23,7 +24,7 @@ from fleetmeter.llm.alignment import MATCH, align_in_any_order, smith_waterman
 from fleetmeter.llm.batches import map_rows
 from fleetmeter.llm.staging import broadcast_if_small, keep
 from fleetmeter.llm.tables import DOC_ID, TEXT, row_key, same_row
-from fleetmeter.llm.words import HashSet, hash_gapped_ngrams, hash_ngrams, hash_words, plain_words, sorted_distinct
+from fleetmeter.llm.words import HashSet, hash_gapped_ngrams, hash_ngrams, hash_words, plain_words
 
 _LEAK_SCHEMA = (
     "doc_id bigint, row_id bigint, row_hash bigint, item_id bigint, "
@@ -37,9 +38,6 @@ class LeakSearch:
 
     Attributes:
         seed_words: The length of a seed. A gapped seed has one word less on each side of its gap.
-        common_share: An n-gram is common if more than this share of the documents, and more than ten, hold it.
-        spare_share: The most of its n-grams that an item gives up as common, commonest first. An item that has
-            leaked into much of the corpus therefore still has seeds.
         min_seeds: How many seeds mark a passage.
         drift: How many inserted or deleted words may lie between two seeds of a passage.
         min_similarity: The share of an item's perfect score that makes a leak.
@@ -51,8 +49,6 @@ class LeakSearch:
     """
 
     seed_words: int = 3
-    common_share: float = 0.001
-    spare_share: float = 0.2
     min_seeds: int = 2
     drift: int = 12
     min_similarity: float = 0.4
@@ -75,6 +71,10 @@ class LeakSearch:
         """The alignment score from which an item of this length counts as leaked."""
         return MATCH * min(item_words, self.sure_words, max(self.min_words, self.min_similarity * item_words))
 
+    def reordered_passing_score(self, item_words: int) -> float:
+        """The score from which the moved clauses of an item of this length count as a leak."""
+        return max(self.passing_score(item_words), MATCH * self.reordered_similarity * item_words)
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """One row per passage of ``docs`` (``doc_id``, ``text``) that copies an item (``item_id``, ``text``).
@@ -88,9 +88,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     items = benchmark.selectExpr("CAST(item_id AS bigint) AS item_id", f"{TEXT} AS text").distinct()
     (size,) = items.selectExpr("coalesce(sum(octet_length(text) + 8), 0)").first()
     shards = max(1, math.ceil(size / search.shard_bytes))
-    common_above = max(10, search.common_share * docs.count())
     found = (
-        _search_shard(texts, items.where(f"pmod(xxhash64(item_id, text), {shards}) = {shard}"), search, common_above)
+        _search_shard(texts, items.where(f"pmod(xxhash64(item_id, text), {shards}) = {shard}"), search)
         for shard in range(shards)
     )
     return reduce(DataFrame.unionByName, found)
@@ -140,30 +139,14 @@ class _ItemIndex:
         self.posted_item = np.repeat(np.arange(len(items)), self.ngram_counts)[order]
         self.posted_position = np.concatenate([np.empty(0, int), *(positions for _, positions in firsts)])[order]
 
-    def ngrams_in(self, text: str) -> np.ndarray:
-        """The numbers of the benchmark's n-grams that a text holds."""
-        ngrams = self.search.seeds(hash_words(plain_words(text)))
-        return sorted_distinct(self.ngrams.find(ngrams)[1])
-
-    def give_up(self, common: dict[int, int]) -> None:
-        """Stop using the common n-grams, given with their document counts, as far as each item can spare them."""
-        documents = np.zeros(len(self.ngrams), int)
-        documents[list(common)] = list(common.values())
-        posted_documents = documents[self.posted_ngram]
-        rank = np.empty(len(posted_documents), int)
-        rank[np.lexsort((-posted_documents, self.posted_item))] = _counting_up(self.ngram_counts)
-        spare = (self.search.spare_share * self.ngram_counts).astype(int)
-        seeds = (posted_documents == 0) | (rank >= spare[self.posted_item])
-        self.posted_ngram = self.posted_ngram[seeds]
-        self.posted_item = self.posted_item[seeds]
-        self.posted_position = self.posted_position[seeds]
-
     def leaks_in(self, text: str) -> Iterator[tuple]:
         """Item id, score, similarity, first word, end word and text of each passage that aligns well enough."""
         words = plain_words(text)
         hashes = hash_words(words)
         aligned, clauses = set(), set()
         for item, start, end in self._passages(hashes):
+            if not self._could_pass(item, hashes, start, end):
+                continue
             score, first, last = smith_waterman(self.item_words[item], hashes[start:end])
             if score >= self.search.passing_score(len(self.item_words[item])):
                 aligned.add((item, score, start + first, start + last))
@@ -173,6 +156,18 @@ class _ItemIndex:
             similarity = score / (MATCH * len(self.item_words[item]))
             yield self.item_ids[item], score, similarity, first, last, b" ".join(words[first:last]).decode()
 
+    def _could_pass(self, item: int, word_hashes: np.ndarray, start: int, end: int) -> bool:
+        """Whether a stretch, or the reach of clauses moved around it, would pass if every shared word matched."""
+        search, words = self.search, self.item_words[item].tolist()
+
+        def ceiling(reach: int) -> int:
+            nearby = set(word_hashes[max(0, start - reach) : end + reach].tolist())
+            return MATCH * sum(word in nearby for word in words)
+
+        if ceiling(0) >= search.passing_score(len(words)):
+            return True
+        return ceiling(len(words) + search.drift) >= search.reordered_passing_score(len(words))
+
     def _reordered(self, word_hashes: np.ndarray, clauses: set[tuple[int, int, int]]) -> Iterator[tuple]:
         """Item, score and span of each stretch around a matching clause that holds enough of the item in any order."""
         search, searched_until = self.search, {}
@@ -183,7 +178,7 @@ class _ItemIndex:
             start, end = max(0, first - len(words) - search.drift), last + len(words) + search.drift
             found = align_in_any_order(words, word_hashes[start:end], MATCH * search.clause_words)
             searched_until[item] = start + found.end
-            if found.score >= max(search.passing_score(len(words)), MATCH * search.reordered_similarity * len(words)):
+            if found.score >= search.reordered_passing_score(len(words)):
                 yield item, found.score, start + found.start, start + found.end
 
     def _passages(self, word_hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -207,17 +202,8 @@ class _ItemIndex:
                 yield item, max(0, chain[0] - drift), chain[-1] + len(self.item_words[item]) + drift
 
 
-def _search_shard(texts: DataFrame, items: DataFrame, search: LeakSearch, common_above: float) -> DataFrame:
-    context = texts.sparkSession.sparkContext
-    index = _ItemIndex(items.collect(), search)
-
-    everything = context.broadcast(index)
-    held = map_rows(texts.select("text"), lambda text: [(everything.value.ngrams_in(text),)], "ngrams array<bigint>")
-    counts = held.select(F.explode("ngrams").alias("ngram")).groupBy("ngram").count()
-    index.give_up(dict(counts.where(F.col("count") > common_above).collect()))
-    everything.destroy()
-
-    seeds = context.broadcast(index)
+def _search_shard(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
+    seeds = texts.sparkSession.sparkContext.broadcast(_ItemIndex(items.collect(), search))
 
     def leaks(doc_id: int, row_id: int, row_hash: int, text: str) -> Iterator[tuple]:
         return ((doc_id, row_id, row_hash, *leak) for leak in seeds.value.leaks_in(text))

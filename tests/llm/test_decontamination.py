@@ -1,10 +1,11 @@
 """Alignment against the textbook recurrence, and planted leaks."""
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetmeter.llm import queries
+from fleetmeter.llm import decontamination, queries
 from fleetmeter.llm.alignment import GAP, MATCH, MISMATCH, MOVE, align_in_any_order, smith_waterman
 from fleetmeter.llm.decontamination import LeakSearch, drop_contaminated, find_leaks, flag_contaminated
 from fleetmeter.llm.words import plain_words
@@ -91,6 +92,35 @@ def test_an_item_that_leaked_everywhere_is_still_found_in_any_shard(spark):
     assert values(found, "doc_id", "item_id") == [*((n, 1) for n in range(61)), (60, 4)]
 
 
+@pytest.mark.parametrize("copies", [1, 11, 100])
+def test_edited_and_partial_leaks_are_flagged_alike_however_many_documents_hold_them(spark, copies):
+    # The edits are made up for the test. The last one leaves only two seeds, the fewest that mark a passage.
+    first, second, third = ITEM.split(), prose(2, 100).split(), prose(3, 40).split()
+    leaks = [
+        ["other" if place % 3 == 2 else word for place, word in enumerate(first)],
+        second[30:43],
+        ["other" if place > 3 and place % 2 == 0 else word for place, word in enumerate(third)],
+    ]
+    rows = [(n, f"{prose(100 + n, 20)} {' '.join(leaks[n % 3]) if n < 3 * copies else ''}") for n in range(300)]
+    items = benchmark(spark, enumerate(map(" ".join, (first, second, third))))
+    flagged = flag_contaminated(documents(spark, rows), items).where("contaminated")
+    best = [(0, 41 / 80, 20, 60), (1, 26 / 200, 20, 33), (2, 26 / 80, 20, 60)]
+    assert values(flagged) == [(n, True, 1, *best[n % 3]) for n in range(3 * copies)]
+
+
+def test_a_phrase_that_many_items_share_is_aligned_only_where_a_leak_is_possible(monkeypatch):
+    phrase, aligned = prose(2, 6), []
+
+    def recording(item, passage):
+        aligned.append(item)
+        return smith_waterman(item, passage)
+
+    monkeypatch.setattr(decontamination, "smith_waterman", recording)
+    index = decontamination._ItemIndex([(n, f"{phrase} {prose(100 + n, 34)}") for n in range(50)], LeakSearch())
+    assert [leak[:2] for leak in index.leaks_in(f"{prose(3, 50)} {phrase} {prose(107, 34)}")] == [(7, 40 * MATCH)]
+    assert len(aligned) == 1
+
+
 def test_only_leaking_rows_are_dropped_whatever_their_ids(spark):
     docs = documents(spark, [(1, ITEM), (1, "fine"), (None, ITEM), (None, None), (2, "twice"), (2, "twice")])
     with nothing_broadcast(spark):
