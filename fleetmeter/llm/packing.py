@@ -30,12 +30,14 @@ def pack_documents(
     capacity: int = CAPACITY,
     cluster_column: str | None = None,
     shard_pieces: int = 4096,
+    copies_apart: bool = False,
 ) -> DataFrame:
     """Place every token of ``docs`` (``doc_id``, ``text``, ``source``) in a bin of ``capacity`` tokens.
 
     Returns one row per piece: ``doc_id``, ``text_hash``, ``source``, ``cluster``, the ``piece`` number, its
     ``n_tokens``, its ``bin_id`` and its ``bin_offset``. Clusters come from ``cluster_column``, for example a
     near-duplicate group; without one, texts that differ only in white space and the case of A-Z form a cluster.
+    With ``copies_apart``, such texts share no bin even if ``cluster_column`` puts them in different clusters.
 
     Every document ends in an end-of-text token, so a null or empty text takes one token. A null source or cluster
     conflicts with nothing, and a null id is packed like any other. Rows equal in id, text, source and cluster are
@@ -45,19 +47,20 @@ def pack_documents(
 
     def measure(doc_id: int, text_hash: int, source: str, cluster: str, text: str) -> list[tuple]:
         if cluster_column is None:
-            cluster = xxh3_64_hexdigest(text.encode().lower().translate(None, b" \t\n\v\f\r"))
-        return [(doc_id, text_hash, source, cluster, tokenizer.count(text))]
+            cluster = _copy_digest(text)
+        copy = _copy_digest(text) if copies_apart else None
+        return [(copy, doc_id, text_hash, source, cluster, tokenizer.count(text))]
 
     def pack(key: tuple[int], pieces: list[tuple]) -> Iterator[tuple]:
         pieces.sort(key=lambda piece: piece[0])
-        *_, sources, clusters, _, sizes = zip(*pieces)
-        for (_, *piece), (number, offset) in zip(pieces, best_fit(sizes, sources, clusters, capacity)):
+        _, copies, *_, sources, clusters, _, sizes = zip(*pieces)
+        for (_, _, *piece), (number, offset) in zip(pieces, best_fit(sizes, sources, clusters, capacity, copies)):
             yield *piece, (key[0] << 32) + number, offset
 
     cluster = F.lit(None) if cluster_column is None else docs[cluster_column]
     columns = F.expr(DOC_ID), F.xxhash64("text"), F.col("source").cast("string"), cluster.cast("string"), F.expr(TEXT)
     texts = docs.select(*columns).toDF("doc_id", "text_hash", "source", "cluster", "text")
-    lengths = map_rows(texts, measure, f"{_DOCUMENT}, length bigint").distinct()
+    lengths = map_rows(texts, measure, f"copy string, {_DOCUMENT}, length bigint").distinct()
     cut = lengths.selectExpr("*", f"explode(sequence(0, int((length - 1) DIV {capacity}))) AS piece")
     sized = cut.selectExpr("* EXCEPT (length)", f"int(least({capacity}, length - piece * {capacity}L)) AS n_tokens")
     pieces = keep(sized, "pieces")
@@ -120,14 +123,21 @@ class _OpenBins:
 
 
 def best_fit(
-    sizes: Sequence[int], sources: Sequence[Hashable], clusters: Sequence[Hashable], capacity: int
+    sizes: Sequence[int],
+    sources: Sequence[Hashable],
+    clusters: Sequence[Hashable],
+    capacity: int,
+    copies: Sequence[Hashable] = (),
 ) -> list[tuple[int, int]]:
     """The bin number and offset of each piece of one shard.
 
     The commonest source goes first: its pieces need a bin each anyway, and the others can then fill those bins.
-    The others follow from large to small.
+    The others follow from large to small. ``copies`` is a second clustering, which is kept apart like the first.
     """
     source_bits, cluster_bits = _bits(sources), _bits(clusters)
+    taken = max(cluster_bits, default=0).bit_length()
+    for piece, bit in enumerate(_bits(copies)):
+        cluster_bits[piece] |= bit << taken
     bins, opened, places = _OpenBins(), 0, [(0, 0)] * len(sizes)
     for piece in sorted(range(len(sizes)), key=lambda piece: (source_bits[piece] != 1, -sizes[piece])):
         leading = source_bits[piece] == 1
@@ -143,6 +153,10 @@ def best_fit(
     return places
 
 
+def _copy_digest(text: str) -> str:
+    return xxh3_64_hexdigest(text.encode().lower().translate(None, b" \t\n\v\f\r"))
+
+
 def _bits(values: Sequence[Hashable]) -> list[int]:
     """A bit of its own for each value that repeats, the lowest for the commonest. Other values cannot conflict."""
     repeated = [value for value, count in Counter(values).most_common() if count > 1 and value is not None]

@@ -11,6 +11,7 @@ from fleetmeter.llm.packing import pack_documents
 from fleetmeter.llm.quality import fit_quality_model, score_quality
 from fleetmeter.llm.repeats import remove_repeats
 from fleetmeter.llm.secret_scan import PATTERN_KINDS, scan_secrets
+from fleetmeter.llm.staging import broadcast_if_small
 from fleetmeter.llm.tables import read_corpus_table
 from fleetmeter.llm.tokenizer import Tokenizer
 from fleetmeter.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -39,8 +40,16 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every document, or of each piece of a long one, in sequences of 2,048 tokens."""
-    return pack_documents(_documents(spark, data_dir), Tokenizer.load())
+    """The place of every document, or of each piece of a long one, in sequences of 2,048 tokens.
+
+    No sequence holds two documents of one source, two copies, or two of a group of ``near_duplicate_documents``.
+    """
+    docs = _documents(spark, data_dir).selectExpr("doc_id", "text", "source", "xxhash64(text) AS text_id")
+    # Texts are grouped under their hash, so that rows with a null or repeated id get their group too.
+    groups = near_duplicate_groups(docs.selectExpr("text_id AS doc_id", "text"), shingle_words=2)
+    linked = broadcast_if_small(groups.where("NOT kept").selectExpr("doc_id AS text_id", "component_id"))
+    grouped = docs.join(linked, "text_id", "left").selectExpr("*", "coalesce(component_id, text_id) AS cluster")
+    return pack_documents(grouped, Tokenizer.load(), cluster_column="cluster", copies_apart=True)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -81,6 +82,18 @@ def test_an_empty_table_gives_no_rows(spark, tokenizer):
     assert pack_documents(frame(spark, SCHEMA, []), tokenizer).isEmpty()
 
 
+def test_the_query_keeps_near_and_exact_copies_apart_whatever_their_ids(spark, tokenizer, tmp_path):
+    # The copies are made up for the test: five differ in their last word, and two in case and white space.
+    near = [(doc_id, f"{prose(1, 60)} end{n}", f"near{n}") for n, doc_id in enumerate([1, 2, 2, None, None])]
+    exact = [(3, prose(2, 20), "copy0"), (4, prose(2, 20).upper().replace(" ", ""), "copy1")]
+    rows = [*near, *exact, (1, prose(3, 20), "else0"), (5, None, "null0")]
+    pq.write_table(frame(spark, SCHEMA, rows).toArrow(), tmp_path / "documents.parquet")
+    placed = values(queries.sequence_packing(spark, str(tmp_path)), "source", "n_tokens", "bin_id")
+    assert [row[:2] for row in placed] == sorted((source, tokenizer.count(text or "")) for _, text, source in rows)
+    assert len({(source[:-1], bin_id) for source, _, bin_id in placed}) == len(rows)
+    assert len({bin_id for *_, bin_id in placed}) == len(near)
+
+
 def test_the_query_fills_its_sequences(spark, data_dir):
     fills = queries.sequence_packing(spark, data_dir).groupBy("bin_id").sum("n_tokens").toDF("bin_id", "fill")
     ((mean, most),) = values(fills, "avg(fill)", "max(fill)")
