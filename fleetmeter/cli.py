@@ -3,12 +3,13 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.functions.times import DAY, HOUR, MINUTE, TimeRange
-from fleetmeter.jobs import exchange, maintain
+from fleetmeter.jobs import exchange, maintain, retention
 from fleetmeter.jobs.backfill import backfill_all_clusters, repair_gaps
 from fleetmeter.jobs.collect import collect_all_clusters
 from fleetmeter.jobs.ingest import SampleStore, ingest_samples
@@ -25,12 +26,21 @@ from fleetmeter.session import build_session
 from fleetmeter.sinks.tables import DatedTable
 from fleetmeter.sinks.usage_table import UsageTable
 from fleetmeter.sinks.warehouse import Warehouse
+from fleetmeter.sources.line_protocol import read_dump
 from fleetmeter.sources.responses import POLL_PERIOD_SECONDS, POLL_WINDOW_SECONDS
-from fleetmeter.sources.tables import Landing, read_table
+from fleetmeter.sources.tables import Landing, Registry, read_table
 from fleetmeter.streaming.clock import advance_clock
+from fleetmeter.streaming.collection import response_archive
 from fleetmeter.streaming.feeds import FEEDS
+from fleetmeter.streaming.forwarding import BY_CYCLE, BY_POLL, Export, start_cycle_export, start_poll_forwarding
 from fleetmeter.streaming.replay import replay
-from fleetmeter.streaming.runtime import DISORDER_SECONDS, StreamOptions, request_stop, run_until_stopped
+from fleetmeter.streaming.runtime import (
+    DISORDER_SECONDS,
+    RETENTION_SECONDS,
+    StreamOptions,
+    request_stop,
+    run_until_stopped,
+)
 
 
 def collect(spark: SparkSession, args: Namespace) -> None:
@@ -41,7 +51,7 @@ def collect(spark: SparkSession, args: Namespace) -> None:
 def start(spark: SparkSession, args: Namespace) -> None:
     """Run a stream as files land, until told to stop. The default one keeps the usage tables current from polls."""
     feed, landing = FEEDS[args.feed], Landing(spark, args.input, files_per_batch=args.files_per_batch)
-    options = StreamOptions(args.checkpoint, None if args.once else args.period, args.horizon, args.disorder)
+    options = StreamOptions(args.checkpoint, _period(args), args.horizon, args.disorder, args.keep_polls * DAY)
     run_until_stopped(spark, args.checkpoint, lambda: feed.start(landing, feed.output(spark, args.warehouse), options))
 
 
@@ -55,6 +65,11 @@ def heartbeat(spark: SparkSession, args: Namespace) -> None:
     advance_clock(spark, StreamOptions(args.checkpoint), args.until)
 
 
+def register(spark: SparkSession, args: Namespace) -> None:
+    """Replace the cluster registry from a time on, by default from now. Running streams follow without a restart."""
+    Registry(spark, args.input).publish(spark.read.parquet(args.configs), args.start or datetime.now(UTC))
+
+
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Replay stored tables through a stream into a new warehouse folder."""
     replay(spark, args.input, FEEDS[args.feed], args.warehouse)
@@ -94,6 +109,20 @@ def compact(spark: SparkSession, args: Namespace) -> None:
             table.compact(_span(args))
 
 
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Take the points beyond a retention period out of the usage tables, keeping their hourly statistics."""
+    retention.expire_points(_tables(spark, args), args.keep_days * DAY, now=datetime.now(UTC))
+
+
+def leftovers(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of earlier runs that nothing reads any more, in an order in which they can be deleted."""
+    warehouse = Warehouse.under(spark, args.warehouse)
+    archives = (response_archive(spark, checkpoint) for checkpoint in args.stream or ())
+    for store in (warehouse.functions, warehouse.infrastructure, warehouse.quarantine, *archives):
+        for folder in store.leftovers():
+            print(folder)
+
+
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Write both usage tables as plain Parquet with one row per point, for other tools to read."""
     for table in _tables(spark, args):
@@ -103,8 +132,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 def rollup(spark: SparkSession, args: Namespace) -> None:
     """Downsample both usage tables to hourly statistics."""
     for table in _tables(spark, args):
-        points = table.read(_span(args).whole(HOUR))
-        maintain.roll_up_hours(points, _hourly(table, args.output), _span(args), table.layout)
+        maintain.roll_up_table(table, _hourly(table, args.output), _span(args))
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -114,16 +142,19 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 
 def forward(spark: SparkSession, args: Namespace) -> None:
-    """Add the points that agents wrote since the last run to a line-protocol export, cycle by cycle."""
-    logs = (read_table(spark, args.input, name) for name in ("function_writes", "system_writes"))
-    exchange.export_cycles(dict(zip(_layouts(args), logs)), args.output, args.cycle, args.end)
+    """Add the agents' writes, or the rows of every poll, to a line-protocol export as their files land."""
+    by_cycle = partial(start_cycle_export, cycle_seconds=args.cycle)
+    job, order = (start_poll_forwarding, BY_POLL) if args.polls else (by_cycle, BY_CYCLE)
+    landing = Landing(spark, args.input, files_per_batch=args.files_per_batch)
+    target = Export(spark, args.output, order, _layouts(args))
+    options = StreamOptions(args.checkpoint, _period(args), retention_seconds=args.keep_polls * DAY)
+    run_until_stopped(spark, args.checkpoint, lambda: job(landing, target, options))
 
 
 def restore(spark: SparkSession, args: Namespace) -> None:
     """Load a time-series store's line-protocol dump into the usage tables, setting unreadable lines aside."""
     tables = [UsageTable(spark, table.path, layout) for table, layout in zip(_tables(spark, args), _layouts(args))]
-    lines = spark.read.text(args.dump, recursiveFileLookup=True)
-    exchange.import_line_protocol(lines, tables, f"{args.warehouse}/rejected_lines")
+    exchange.import_line_protocol(read_dump(spark, args.dump), tables, f"{args.warehouse}/rejected_lines")
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
@@ -195,6 +226,11 @@ _ARGUMENTS = {
     "--step": {"type": float, "default": MINUTE, "help": "seconds between points"},
     "--range": {"type": float, "default": MINUTE, "help": "seconds over which rates are taken"},
     "--cycle": {"type": float, "default": POLL_PERIOD_SECONDS, "help": "seconds of arrivals per exported cycle"},
+    "--polls": {"action": "store_true", "help": "send the rows of landed polls instead of the agents' writes"},
+    "--keep-polls": {"type": float, "default": RETENTION_SECONDS / DAY, "help": "days that a response may be late"},
+    "--keep-days": {"type": float, "required": True, "help": "days for which points stay"},
+    "--stream": {"action": "append", "help": "checkpoint of a stream of polls to look at too; may be repeated"},
+    "--configs": {"required": True, "help": "Parquet table of all clusters, with the columns of cluster_configs"},
     "--dump": {"required": True, "help": "line-protocol text files, with times in milliseconds"},
     "--hourly": {"required": True, "help": "folder that rollup wrote to"},
     "--budget": {"type": int, "default": long_range.BUCKET_BUDGET, "help": "how many buckets a series should have"},
@@ -213,23 +249,26 @@ _ARGUMENTS = {
     "--cluster": {"action": "append", "help": "pattern for whole cluster names; may be repeated"},
     "--function": {"action": "append", "help": "likewise for function names; selects the functions dashboard"},
 }
-_STREAM_OPTIONS = ("--period", "--horizon", "--disorder", "--files-per-batch", "--once")
+_STREAM_OPTIONS = ("--checkpoint", "--period", "--keep-polls", "--files-per-batch", "--once")
 _MEASUREMENTS = ("--functions-measurement", "--infra-measurement")
 _COMMANDS = {
     collect: ("--input", "--warehouse", "--start", "--end"),
-    start: ("--input", "--warehouse", "--checkpoint", "--feed", *_STREAM_OPTIONS),
+    start: ("--input", "--warehouse", "--feed", "--horizon", "--disorder", *_STREAM_OPTIONS),
     stop: ("--checkpoint",),
     heartbeat: ("--checkpoint", "--until"),
+    register: ("--input", "--configs", "--start"),
     rebuild: ("--input", "--warehouse", "--feed"),
     backfill: ("--input", "--warehouse", "--start", "--end", "--step", "--range"),
     repair: ("--input", "--warehouse", "--start", "--end", "--step", "--range"),
     load: ("--input", "--warehouse"),
     ingest: ("--input", "--output", "--first-day", "--last-day"),
     compact: ("--warehouse", "--into", "--start", "--end"),
+    expire: ("--warehouse", "--keep-days"),
+    leftovers: ("--warehouse", "--stream"),
     publish: ("--warehouse", "--output", "--first-day", "--last-day"),
     rollup: ("--warehouse", "--output", "--start", "--end"),
     export: ("--warehouse", "--output", "--start", "--end", *_MEASUREMENTS),
-    forward: ("--input", "--output", "--cycle", "--end", *_MEASUREMENTS),
+    forward: ("--input", "--output", "--polls", "--cycle", *_STREAM_OPTIONS, *_MEASUREMENTS),
     restore: ("--dump", "--warehouse", *_MEASUREMENTS),
     dashboard: ("--warehouse", "--start", "--end", "--bucket", "--cluster", "--function", "--save"),
     history: ("--warehouse", "--hourly", "--start", "--end", "--budget", "--cluster", "--function", "--save"),
@@ -249,8 +288,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
     args = parser.parse_args(argv)
-    if args.run is start and args.period is None:
-        args.period = FEEDS[args.feed].period_seconds
+    if args.run in (start, forward) and args.period is None:
+        args.period = FEEDS[args.feed].period_seconds if args.run is start else args.cycle
     return args
 
 
@@ -267,6 +306,10 @@ def _span(args: Namespace) -> TimeRange:
     return TimeRange(args.start, args.end)
 
 
+def _period(args: Namespace) -> float | None:
+    return None if args.once else args.period
+
+
 def _grid(args: Namespace) -> Grid:
     return Grid(args.step, args.range, span=_span(args))
 

@@ -1,33 +1,53 @@
-"""The few file-system calls that Spark's readers and writers do not offer, on any Hadoop file system."""
+"""The few file-system calls that Spark's readers and writers do not offer, on any Hadoop file system.
+
+The library removes a folder only if the running program made it, which the folder's name proves.
+"""
 
 import re
+import time
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.session import scratch_folder
 
+_THIS_RUN = uuid.uuid4().hex[-16:]
+# A reader that lists a mark's folder while it rises must still find the value from before.
+_KEPT_MARKS = 4
+
+
+def own_name() -> str:
+    """A new name. A folder that has it anywhere in its own name counts as made by this run of the program."""
+    return f"p{_THIS_RUN}{uuid.uuid4().hex[-16:]}"
+
+
+def is_own(path: str) -> bool:
+    """Whether this run of the program made the folder."""
+    return _THIS_RUN in path.rpartition("/")[2]
+
 
 class Folder:
     """A folder on whichever file system its path names."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm, self._hadoop = spark._jvm, spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path(path)
+        self._jvm, self._is_own = spark._jvm, is_own(path)
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @classmethod
     @contextmanager
     def temporary(cls, spark: SparkSession, purpose: str) -> Iterator[str]:
         """Make a new, uniquely named folder on shared storage, yield its path and remove it again."""
-        path = scratch_folder(spark, purpose)
+        path = scratch_folder(spark, f"{purpose}-{own_name()}")
         folder = cls(spark, path)
         folder.create()
         try:
             yield path
         finally:
-            folder._files.delete(folder._path, True)
+            folder.remove_if_own()
 
     def exists(self) -> bool:
         """Whether anything is at the path."""
@@ -37,10 +57,24 @@ class Folder:
         """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
 
+    def remove_if_own(self) -> None:
+        """Remove the folder with its content if this run made it, and leave it alone otherwise."""
+        if self._is_own and not self._files.delete(self._path, True) and self.exists():
+            raise OSError(f"could not remove {self._path.toString()}")
+
     def size(self) -> int:
         """The bytes of all files at or below the path."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def files_and_size(self) -> tuple[int, int]:
+        """The number of files at or below the path, and their bytes."""
+        summary = self._files.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
+    def age_seconds(self) -> float:
+        """How long ago the folder last changed."""
+        return max(0.0, time.time() - self._files.getFileStatus(self._path).getModificationTime() / 1000)
+
     def partitions[Value](self, column: str, parse: Callable[[str], Value] = int) -> list[Value]:
         """The values that ``parse`` accepts of the folders ``<column>=<value>`` directly inside, in ascending order."""
         values = []
@@ -52,19 +86,62 @@ class Folder:
     def below(self, pattern: str) -> list[str]:
         """The relative paths that match a pattern such as ``date=*/hour=*``, in ascending order."""
         # Fetched as one text: a long-running stream has too many partitions for a call to the JVM each.
-        found = self._hadoop.FileUtil.stat2Paths(self._files.globStatus(self._hadoop.Path(self._path, pattern)))
-        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(found)
+        matches = self._files.globStatus(self._new_path(self._path, pattern))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         return sorted(re.findall(f"/({pattern.replace('*', '[^/,}]+')})[,}}]", listing))
 
-    def text(self, name: str) -> str:
-        """The content of a small file inside."""
-        stream = self._files.open(self._hadoop.Path(self._path, name))
-        try:
-            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-
     def move_to(self, target: str) -> None:
         """Rename the folder; the target's parent must exist."""
-        if not self._files.rename(self._path, self._hadoop.Path(target)):
+        if not self._files.rename(self._path, self._new_path(target)):
             raise OSError(f"could not move {self._path.toString()} to {target}")
+
+
+class NumberedFolders:
+    """Subfolders that are named by some integers, which one listing therefore reads without opening any file."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path
+
+    def add(self, *numbers: int) -> None:
+        """Record some numbers as an empty subfolder."""
+        Folder(self.spark, self._new_path(numbers)).create()
+
+    def write(self, rows: DataFrame, *numbers: int) -> None:
+        """Store rows as Parquet in a subfolder, which appears only when it is complete."""
+        unfinished = f"{self.path}/_{own_name()}"
+        rows.write.parquet(unfinished)
+        Folder(self.spark, unfinished).move_to(self._new_path(numbers))
+
+    def entries(self) -> list[tuple[tuple[int, ...], str]]:
+        """The numbers and path of every subfolder, in ascending order."""
+
+        def entry(name: str) -> tuple[tuple[int, ...], str]:
+            return tuple(map(int, name.rpartition("_")[0].split("_"))), f"{self.path}/at={name}"
+
+        return Folder(self.spark, self.path).partitions("at", entry)
+
+    def keep_last(self, count: int) -> None:
+        """Remove those subfolders before the last ``count`` that this run made."""
+        for path in filter(is_own, (path for _, path in self.entries()[:-count])):
+            Folder(self.spark, path).remove_if_own()
+
+    def _new_path(self, numbers: tuple[int, ...]) -> str:
+        return f"{self.path}/at={'_'.join(map(str, numbers))}_{own_name()}"
+
+
+class HighWaterMark:
+    """A number on shared storage that only rises, however many jobs raise it at once."""
+
+    def __init__(self, spark: SparkSession, path: str, initial: int) -> None:
+        self._marks, self._initial = NumberedFolders(spark, path), initial
+
+    def value(self) -> int:
+        """The greatest number that the mark was raised to."""
+        return max((number for (number,), _ in self._marks.entries()), default=self._initial)
+
+    def raise_to(self, number: int) -> None:
+        """Make the mark at least ``number``."""
+        if number > self.value():
+            self._marks.add(number)
+            self._marks.keep_last(_KEPT_MARKS)

@@ -6,6 +6,7 @@ MILLIS_PER_SECOND = 1_000
 MICROS_PER_SECOND = 1_000_000
 NANOS_PER_SECOND = 1_000_000_000
 
+LEAST_BIGINT = -(1 << 63)
 INFINITY = "double('Infinity')"
 NAN = "double('NaN')"
 

@@ -18,6 +18,8 @@ _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 # Also without separators, without minutes or seconds, or with a decimal comma.
 _ANY_SPELLING = rf"^(\d{{4}})-?(\d\d)-?(\d\d)[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?({_ZONE})?$"
 _GREATEST_EPOCH_SECONDS = "9e12"
+# Epoch microseconds from about the year 70 to 9890, well inside what Python can calculate with.
+_CALENDAR_MICROS = range(-60 * 10**15, 250 * 10**15)
 
 
 def to_micros(moment: datetime) -> int:
@@ -102,6 +104,11 @@ class TimeRange:
         """The given number of seconds up to ``end``."""
         return cls(end - timedelta(seconds=seconds), end)
 
+    @classmethod
+    def covering(cls, least_micros: int, greatest_micros: int) -> "TimeRange":
+        """From one time to another. An end that a broken clock has put beyond the calendar stays open."""
+        return cls(*(from_micros(end) if end in _CALENDAR_MICROS else None for end in (least_micros, greatest_micros)))
+
     @classmethod
     def of_days(cls, first: date | None, last: date | None) -> "TimeRange":
         """All of the UTC dates from ``first`` to ``last``."""
@@ -128,6 +135,11 @@ class TimeRange:
         ends = {">=": self.start, "<=": self.end}
         return all_of(f"{timestamp} {sign} timestamp_micros({to_micros(end)}L)" for sign, end in ends.items() if end)
 
+    def overlaps(self, other: "TimeRange") -> bool:
+        """Whether two ranges share a moment."""
+        ends = (self.start, other.end), (other.start, self.end)
+        return all(to_micros(start) <= to_micros(end) for start, end in ends if start and end)
+
     def __contains__(self, moment: datetime) -> bool:
         return to_micros(self.start or moment) <= to_micros(moment) <= to_micros(self.end or moment)
 

@@ -1,5 +1,7 @@
 """Build the usage tables for a past time range from raw telemetry, merging into what is stored."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.functions.naming import AWS, GCF, OPENFAAS, OPENWHISK, SELF_HOSTED
@@ -10,18 +12,18 @@ from fleetmeter.plans import aws, gcf
 from fleetmeter.plans.measures import measure
 from fleetmeter.plans.recipes import FUNCTION_RECIPES, SYSTEM_RECIPES
 from fleetmeter.plans.scraped import system_usage
-from fleetmeter.plans.usage import WHOLE_HISTORY, self_hosted_usage
+from fleetmeter.plans.usage import WHOLE_HISTORY, aligned_usage, completed_usage
 from fleetmeter.session import cut_lineage, run_together
 from fleetmeter.sinks.usage_table import UsageTable
 from fleetmeter.sinks.warehouse import Warehouse
 from fleetmeter.sources.cloudwatch import scan_lambda_logs
 from fleetmeter.sources.clusters import on_platform
-from fleetmeter.sources.tables import read_table
+from fleetmeter.sources.tables import Registry, read_table
 
 
 def backfill_all_clusters(spark: SparkSession, data_dir: str, warehouse: Warehouse, grid: Grid = MINUTES) -> None:
     """Run every platform's backfill for the steps in ``grid.span``. The new values win over stored ones."""
-    _backfill(spark, data_dir, warehouse.functions, warehouse.infrastructure, grid)
+    _backfill(spark, data_dir, warehouse, grid)
 
 
 def repair_gaps(spark: SparkSession, data_dir: str, warehouse: Warehouse, grid: Grid = MINUTES) -> None:
@@ -29,7 +31,8 @@ def repair_gaps(spark: SparkSession, data_dir: str, warehouse: Warehouse, grid:
 
     No stored point changes, not even its nulls, so running this again adds nothing.
     """
-    _backfill(spark, data_dir, _Gaps(warehouse.functions, grid), _Gaps(warehouse.infrastructure, grid), grid)
+    functions, infrastructure = _Gaps(warehouse.functions, grid), _Gaps(warehouse.infrastructure, grid)
+    _backfill(spark, data_dir, replace(warehouse, functions=functions, infrastructure=infrastructure), grid)
 
 
 def backfill_function_usage(
@@ -37,7 +40,9 @@ def backfill_function_usage(
 ) -> None:
     """Write the function rows of a self-hosted platform for every step in ``grid.span``."""
     measures = measure(on_platform(samples, configs, platform), FUNCTION_RECIPES[platform], grid)
-    table.upsert(self_hosted_usage(measures, platform, WHOLE_HISTORY))
+    # No larger than the result, and read twice: for its values, and for which fields each cluster has at all.
+    aligned = cut_lineage(aligned_usage(measures, platform, WHOLE_HISTORY))
+    table.upsert(completed_usage(aligned, platform, WHOLE_HISTORY), merged=True)
 
 
 def backfill_system_usage(samples: DataFrame, configs: DataFrame, table: UsageTable, grid: Grid = MINUTES) -> DataFrame:
@@ -56,10 +61,11 @@ def backfill_lambda_usage(
 ) -> None:
     """Write the function rows of AWS clusters from raw observations and landed log responses.
 
-    A log line counts by its own time, however much later it was polled.
+    A log line counts by its own time, however much later it was polled. ``LogIndex.covering`` picks the responses
+    that can matter to a time range.
     """
     reports = on_platform(scan_lambda_logs(log_responses), configs, AWS)
-    table.upsert(aws.observed_usage(on_platform(observations, configs, AWS), reports, span, period))
+    table.upsert(aws.observed_usage(on_platform(observations, configs, AWS), reports, span, period), merged=True)
 
 
 def backfill_gcf_usage(
@@ -78,22 +84,26 @@ class _Gaps(UsageTable):
         stored = table.read(grid.span.widened(after=grid.step))
         self._taken = cut_lineage(stored.selectExpr(*table.layout.tags, step))
 
-    def upsert(self, rows: DataFrame) -> None:
-        super().upsert(rows.join(self._taken, list(self.layout.key), "left_anti"))
+    def upsert(self, rows: DataFrame, merged: bool = False) -> None:
+        super().upsert(rows.join(self._taken, list(self.layout.key), "left_anti"), merged)
 
 
-def _backfill(spark: SparkSession, data_dir: str, functions: UsageTable, system: UsageTable, grid: Grid) -> None:
+def _backfill(spark: SparkSession, data_dir: str, warehouse: Warehouse, grid: Grid) -> None:
     if grid.origin % grid.step:
         raise ValueError("the cloud platforms' periods are aligned to the epoch, and so must the steps be")
-    samples, observations, logs, points, configs = (
-        read_table(spark, data_dir, name)
-        for name in ("metric_samples", "lambda_observations", "lambda_log_payloads", "gcf_points", "cluster_configs")
-    )
+    inputs = ("metric_samples", "lambda_observations", "lambda_log_payloads", "gcf_points")
+    samples, observations, logs, points = (read_table(spark, data_dir, name) for name in inputs)
+    configs, functions, system = Registry(spark, data_dir).current(), warehouse.functions, warehouse.infrastructure
+
+    def backfill_lambda() -> None:
+        in_reach = warehouse.log_index.covering(logs, grid.span.widened(after=grid.step))
+        backfill_lambda_usage(observations, in_reach, configs, functions, grid.span, grid.step)
+
     run_together(
         spark,
         lambda: backfill_function_usage(samples, configs, OPENFAAS, functions, grid),
         lambda: backfill_function_usage(samples, configs, OPENWHISK, functions, grid),
-        lambda: backfill_lambda_usage(observations, logs, configs, functions, grid.span, grid.step),
+        backfill_lambda,
         lambda: backfill_gcf_usage(points, configs, functions, grid.span, grid.step),
         lambda: backfill_system_usage(samples, configs, system, grid),
     )
@@ -101,5 +111,5 @@ def _backfill(spark: SparkSession, data_dir: str, functions: UsageTable, system:
 
 def _store_greatest_place(rows: DataFrame, table: UsageTable) -> DataFrame:
     rows = cut_lineage(rows)
-    table.upsert(keep_greatest(rows, table.layout.key, [table.layout.place]))
+    table.upsert(keep_greatest(rows, table.layout.key, [table.layout.place]), merged=True)
     return rows

@@ -1,4 +1,8 @@
-"""Turn landed poll responses into the two usage tables."""
+"""Turn landed poll responses into the two usage tables.
+
+Every job scans each of its tables once and parses each body once. Only typed values cross the shuffle by poll, in
+which repeated responses are dropped too.
+"""
 
 import logging
 from collections.abc import Callable, Sequence
@@ -7,22 +11,28 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmeter.folders import Folder
 from fleetmeter.functions.naming import PLATFORMS, SELF_HOSTED
-from fleetmeter.functions.sql import named
+from fleetmeter.functions.sql import assign, named
 from fleetmeter.functions.times import ALL_TIME, TimeRange
 from fleetmeter.operators.merge import latest_values
-from fleetmeter.plans.polled import PLATFORM_SOURCES, function_rows, system_rows
+from fleetmeter.plans.polled import IS_INFRASTRUCTURE, PLATFORM_SOURCES, function_rows, system_rows
 from fleetmeter.plans.usage import SYSTEM_CATEGORY
 from fleetmeter.session import cut_lineage, run_together
 from fleetmeter.sinks.usage_table import UsageTable
-from fleetmeter.sinks.warehouse import Warehouse
-from fleetmeter.sources.clusters import likely_on_platform, on_platform, unassigned_clusters
+from fleetmeter.sinks.warehouse import Quarantine, Warehouse
+from fleetmeter.sources.clusters import likely_on_platform, on_platform, unassigned_clusters, with_platform
 from fleetmeter.sources.formats import USAGE_FORMATS
-from fleetmeter.sources.responses import USAGE_SOURCES, of_same_polls, parse_responses, stack_responses
-from fleetmeter.sources.tables import read_responses, read_table
+from fleetmeter.sources.responses import IS_REJECTED, USAGE_SOURCES, of_same_polls, parse_deliveries, stack_responses
+from fleetmeter.sources.tables import Registry, read_table, spread_for_parsing
 
 log = logging.getLogger(__name__)
 
+type Selection = Callable[[DataFrame], DataFrame]
+
+# Who reads a parsed response: the quarantine, the infrastructure job, or the function job of its platform.
+_READER = f"CASE WHEN {IS_REJECTED} THEN 'quarantine' WHEN {IS_INFRASTRUCTURE} THEN 'infrastructure' ELSE platform END"
+
 
 def collect_all_clusters(
     spark: SparkSession, data_dir: str, warehouse: Warehouse, span: TimeRange = ALL_TIME
@@ -31,60 +41,69 @@ def collect_all_clusters(
 
     ``span`` limits the run to the polls made in it. New values win over stored ones, so work through several
     ranges in time order. Returns the clusters that no job serves, which are also counted in the log.
+
+    The parsed responses go to a temporary table with a partition for each job, so no job reads another's.
     """
-    configs = read_table(spark, data_dir, "cluster_configs")
-    headers = response_headers(spark, data_dir, USAGE_SOURCES).where(span.holds("polled_at"))
-    unassigned = unassigned_clusters(headers, configs)
-    parsed = cut_lineage(parsed_polls(spark, data_dir, USAGE_SOURCES, span))
+    configs = Registry(spark, data_dir).current()
+
+    def report_unassigned() -> DataFrame:
+        headers = response_headers(spark, data_dir, USAGE_SOURCES).where(span.holds("polled_at"))
+        unassigned = unassigned_clusters(headers, configs)
+        _warn_about(unassigned)
+        return unassigned
 
-    def collect_platform(platform: str) -> None:
+    def collect_functions(platform: str, parsed: DataFrame) -> None:
         _merge_polls(function_rows(parsed, configs, [platform]), warehouse.functions)
 
-    run_together(
-        spark,
-        lambda: warehouse.quarantine.screen(parsed),
-        *(partial(collect_platform, platform) for platform in PLATFORMS),
-        lambda: _merge_polls(system_rows(parsed, configs), warehouse.infrastructure),
-        lambda: _warn_about(unassigned),
-    )
-    return unassigned
+    readers = {
+        **{platform: partial(collect_functions, platform) for platform in PLATFORMS},
+        "infrastructure": lambda parsed: _merge_polls(system_rows(parsed, configs), warehouse.infrastructure),
+        "quarantine": warehouse.quarantine.screen,
+    }
+
+    def collect() -> None:
+        parsed = with_platform(parsed_polls(spark, data_dir, USAGE_SOURCES, span), configs)
+        with Folder.temporary(spark, "parsed") as root:
+            assign(parsed, reader=_READER).where("reader IS NOT NULL").write.partitionBy("reader").parquet(f"{root}/t")
+
+            def read(name: str) -> None:
+                if Folder(spark, partition := f"{root}/t/reader={name}").exists():
+                    readers[name](spark.read.schema(parsed.schema).parquet(partition))
+
+            run_together(spark, *(partial(read, name) for name in readers))
+
+    return run_together(spark, report_unassigned, collect)[0]
 
 
 def collect_function_usage(
     spark: SparkSession, data_dir: str, warehouse: Warehouse, platform: str, span: TimeRange = ALL_TIME
 ) -> None:
     """Merge the function rows of one platform's polls into the functions table."""
-    configs = read_table(spark, data_dir, "cluster_configs")
+    configs = Registry(spark, data_dir).current()
 
     def wanted(responses: DataFrame) -> DataFrame:
-        return likely_on_platform(responses, configs, platform)
+        return likely_on_platform(responses.where(f"NOT {IS_INFRASTRUCTURE}"), configs, platform)
 
-    parsed = cut_lineage(parsed_polls(spark, data_dir, PLATFORM_SOURCES[platform], span, wanted))
-    run_together(
-        spark,
-        lambda: _merge_polls(function_rows(parsed, configs, [platform]), warehouse.functions),
-        lambda: warehouse.quarantine.screen(on_platform(parsed, configs, platform)),
-    )
+    parsed = on_platform(parsed_polls(spark, data_dir, PLATFORM_SOURCES[platform], span, wanted), configs, platform)
+    _collect(parsed, partial(function_rows, parsed, configs, [platform]), warehouse.functions, warehouse.quarantine)
 
 
 def collect_system_usage(spark: SparkSession, data_dir: str, warehouse: Warehouse, span: TimeRange = ALL_TIME) -> None:
     """Merge the infrastructure rows of the self-hosted platforms' polls into the infrastructure table."""
-    configs = read_table(spark, data_dir, "cluster_configs")
+    configs = Registry(spark, data_dir).current()
 
     def wanted(responses: DataFrame) -> DataFrame:
         return likely_on_platform(responses.where(f"category = '{SYSTEM_CATEGORY}'"), configs, *SELF_HOSTED)
 
-    parsed = cut_lineage(parsed_polls(spark, data_dir, ["range_payloads"], span, wanted))
-    run_together(
-        spark,
-        lambda: _merge_polls(system_rows(parsed, configs), warehouse.infrastructure),
-        lambda: warehouse.quarantine.screen(on_platform(parsed, configs, *SELF_HOSTED)),
-    )
+    parsed = on_platform(parsed_polls(spark, data_dir, ["range_payloads"], span, wanted), configs, *SELF_HOSTED)
+    _collect(parsed, partial(system_rows, parsed, configs), warehouse.infrastructure, warehouse.quarantine)
 
 
-def landed_responses(spark: SparkSession, data_dir: str, sources: Sequence[str]) -> DataFrame:
-    """All responses of some sources, stacked."""
-    return stack_responses(partial(read_responses, spark, data_dir), sources)
+def landed_responses(
+    spark: SparkSession, data_dir: str, sources: Sequence[str], wanted: Selection = lambda responses: responses
+) -> DataFrame:
+    """The ``wanted`` responses of some sources, stacked and ready to be parsed on all cores."""
+    return spread_for_parsing(wanted(stack_responses(partial(read_table, spark, data_dir), sources)), data_dir, sources)
 
 
 def parsed_polls(
@@ -92,19 +111,19 @@ def parsed_polls(
     data_dir: str,
     sources: Sequence[str],
     span: TimeRange,
-    wanted: Callable[[DataFrame], DataFrame] = lambda responses: responses,
+    wanted: Selection = lambda responses: responses,
 ) -> DataFrame:
-    """The ``wanted`` responses of every poll that has one in the time range, however far from it the others lie.
+    """The ``wanted`` deliveries of every poll that has one in the time range, however far from it the others lie.
 
     Files are pruned by the least and the greatest id of those polls. The exact choice is a join, and follows the
     parse so that it shuffles no usable body.
     """
-    responses, formats = wanted(landed_responses(spark, data_dir, sources)), [USAGE_FORMATS[name] for name in sources]
+    responses, formats = landed_responses(spark, data_dir, sources, wanted), [USAGE_FORMATS[name] for name in sources]
     if span == ALL_TIME:
-        return parse_responses(responses, *formats)
+        return parse_deliveries(responses, *formats)
     in_range = response_headers(spark, data_dir, sources).where(span.holds("polled_at"))
     first, last = in_range.selectExpr("min(poll_id)", "max(poll_id)").first()
-    return of_same_polls(parse_responses(responses.where(F.col("poll_id").between(first, last)), *formats), in_range)
+    return of_same_polls(parse_deliveries(responses.where(F.col("poll_id").between(first, last)), *formats), in_range)
 
 
 def response_headers(spark: SparkSession, data_dir: str, sources: Sequence[str]) -> DataFrame:
@@ -113,13 +132,22 @@ def response_headers(spark: SparkSession, data_dir: str, sources: Sequence[str])
 
 
 def parse_for_usage(responses: DataFrame) -> DataFrame:
-    """Parse stacked responses once for both usage tables, all platforms and the quarantine. Runs a job."""
-    return cut_lineage(parse_responses(responses, *(USAGE_FORMATS[name] for name in USAGE_SOURCES)))
+    """Parse one batch of stacked responses for both usage tables, all platforms and the quarantine. Runs a job."""
+    return cut_lineage(parse_deliveries(responses, *(USAGE_FORMATS[name] for name in USAGE_SOURCES)))
+
+
+def _collect(parsed: DataFrame, assemble: Callable[[], DataFrame], table: UsageTable, quarantine: Quarantine) -> None:
+    """The two readers share a cache, which is by column and keeps its lineage in case an executor is lost."""
+    parsed.persist()
+    try:
+        run_together(parsed.sparkSession, lambda: quarantine.screen(parsed), lambda: _merge_polls(assemble(), table))
+    finally:
+        parsed.unpersist()
 
 
 def _merge_polls(rows: DataFrame, table: UsageTable) -> None:
     """Store one row per point, with the latest poll's value in each field."""
-    table.upsert(latest_values(rows, table.layout.key, "poll_id"))
+    table.upsert(latest_values(rows, table.layout.key, "poll_id"), merged=True)
 
 
 def _warn_about(unassigned: DataFrame) -> None:

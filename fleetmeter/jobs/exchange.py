@@ -1,27 +1,21 @@
-"""Exchange usage points with a time-series store as line protocol: export all, export what is new, and import.
+"""Exchange whole usage tables with a time-series store as line protocol. ``streaming.forwarding`` sends what is new.
 
 A table's name in the store is the ``measurement`` of its layout; ``UsageLayout.named`` changes it.
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmeter.folders import Folder
 from fleetmeter.functions.sql import assign
-from fleetmeter.functions.times import MICROSECOND, TimeRange, bucket_start, floor_time, to_micros
 from fleetmeter.operators.joins import union_all
-from fleetmeter.operators.merge import points_so_far
-from fleetmeter.operators.selection import time_extent
 from fleetmeter.schemas import UsageLayout
 from fleetmeter.session import cut_lineage, run_together
 from fleetmeter.sinks.line_protocol import encode_lines, write_lines
-from fleetmeter.sinks.tables import appending, read_parquet, replacing_partitions
+from fleetmeter.sinks.tables import appending, read_parquet
 from fleetmeter.sinks.usage_table import UsageTable
 from fleetmeter.sources.line_protocol import merged_points, parse_lines
-from fleetmeter.sources.responses import POLL_PERIOD_SECONDS
 
 _REJECTED_TYPES = {"line": "string", "reason": "string"}
 
@@ -37,55 +31,17 @@ def export_line_protocol(tables: Mapping[UsageLayout, DataFrame], folder: str, r
     return lines
 
 
-def export_cycles(
-    logs: Mapping[UsageLayout, DataFrame],
-    folder: str,
-    cycle_seconds: float = POLL_PERIOD_SECONDS,
-    until: datetime | None = None,
-) -> DataFrame:
-    """Add to an export the cycles of arrival that have ended by ``until``, by default now, and were not sent yet.
-
-    ``logs`` are agents' writes with their ``written_at``. A point gets a line in every cycle in which any of its rows
-    arrived, holding its whole merged state by the cycle's end. Returns the new lines with their ``cycle_start``.
-
-    A run adds ``measurement=<name>/through=<end of its last cycle>``, which appears only when complete and so is
-    also the record of progress. Applying folders, files and lines in the order of their names is cycle order.
-    """
-    ended = TimeRange(end=floor_time(until or datetime.now(UTC), cycle_seconds) - MICROSECOND)
-
-    def export(layout: UsageLayout, writes: DataFrame) -> DataFrame:
-        target = f"{folder}/measurement={layout.measurement}"
-        sent = max(Folder(writes.sparkSession, target).partitions("through"), default=None)
-        unsent = "true" if sent is None else f"written_at >= timestamp_micros({sent}L)"
-        arrived = assign(writes.where(ended.holds("written_at")), cycle_start=bucket_start("written_at", cycle_seconds))
-        touched = cut_lineage(arrived.where(unsent).select("cycle_start", *layout.key).distinct())
-
-        histories = arrived.where(time_extent(touched).holds("ts")).join(touched, list(layout.key), "left_semi")
-        states = points_so_far(histories, layout, "cycle_start").join(touched, touched.columns, "left_semi")
-        lines = cut_lineage(encode_lines(states, layout, carry=["cycle_start"]))
-        if not lines.isEmpty():
-            last_cycle = time_extent(touched.selectExpr("cycle_start AS ts")).end
-            through = f"'{to_micros(last_cycle + timedelta(seconds=cycle_seconds)):018d}'"
-            ordered = assign(lines.select("cycle_start", "line").repartitionByRange("cycle_start"), through=through)
-            texts = ordered.sortWithinPartitions("through", "cycle_start").drop("cycle_start")
-            replacing_partitions(texts, "through").text(target)
-        return lines
-
-    spark = next(iter(logs.values())).sparkSession
-    return union_all(run_together(spark, *(partial(export, layout, writes) for layout, writes in logs.items())))
-
-
 def import_line_protocol(lines: DataFrame, tables: Sequence[UsageTable], quarantine: str) -> None:
-    """Merge a dump, given as a frame of one text column, into the tables that its measurements name.
+    """Merge a dump, such as ``read_dump`` returns, into the tables that its measurements name.
 
-    The lines that cannot be used are added to the ``quarantine`` folder with their reason.
+    The lines that cannot be used, or only in part, are added to the ``quarantine`` folder with their reason.
     """
     parsed = parse_lines(lines.toDF("line"), [table.layout for table in tables])
     parsed = cut_lineage(assign(parsed, line="IF(reason IS NULL, NULL, line)"))
     rejected = parsed.where("reason IS NOT NULL").select(*_REJECTED_TYPES).distinct()
     run_together(
         lines.sparkSession,
-        *(partial(table.upsert, merged_points(parsed, table.layout)) for table in tables),
+        *(partial(table.upsert, merged_points(parsed, table.layout), merged=True) for table in tables),
         lambda: appending(rejected).parquet(quarantine),
     )
 

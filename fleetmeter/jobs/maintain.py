@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.functions.times import ALL_TIME, HOUR, TimeRange
+from fleetmeter.jobs.retention import ExpiredHours, merged_statistics
+from fleetmeter.operators.joins import union_all
 from fleetmeter.plans.dashboard import downsample
 from fleetmeter.schemas import FUNCTIONS, UsageLayout
 from fleetmeter.sinks.tables import DatedTable
@@ -20,8 +22,7 @@ _HOURLY_TYPES = {
 
 def store_writes(writes: DataFrame, table: UsageTable) -> None:
     """Apply a log of agents' writes to a new or existing table. An empty log leaves it untouched."""
-    if not writes.isEmpty():
-        table.append(writes.drop("written_at"))
+    table.append(writes.drop("written_at"))
 
 
 def publish_points(table: UsageTable, path: str, first_day: date | None = None, last_day: date | None = None) -> None:
@@ -41,3 +42,10 @@ def roll_up_hours(
 ) -> None:
     """Recompute the statistics of merged points for every hour that ``span`` touches, also one that is empty now."""
     table.replace(downsample(points.where(span.whole(HOUR).holds("ts")), layout, HOUR), span)
+
+
+def roll_up_table(usage: UsageTable, table: DatedTable, span: TimeRange = ALL_TIME) -> None:
+    """Like ``roll_up_hours`` for a stored table, whose expired points still count."""
+    hours = span.whole(HOUR)
+    statistics = union_all([downsample(usage.read(hours), usage.layout, HOUR), ExpiredHours(usage).read(hours)])
+    table.replace(merged_statistics(statistics, usage.layout), span)

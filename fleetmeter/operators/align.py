@@ -76,9 +76,13 @@ def align_zero_filled(
     measures: DataFrame, keys: Sequence[str], columns: Mapping[str, Rollup], scope: Sequence[str]
 ) -> DataFrame:
     """Like ``align_outer``, but gaps read zero. Only a column with no point in the whole scope stays null."""
-    rows = _with_collected(align_outer(measures, keys, columns, valueless="0D"), columns, scope)
-    filled = {name: f"coalesce({name}, IF(collected & {1 << i}L = 0, NULL, 0D))" for i, name in enumerate(columns)}
-    return rows.select(*keys, *named(**filled))
+    return fill_gaps_with_zero(align_outer(measures, keys, columns, valueless="0D"), keys, list(columns), scope)
+
+
+def fill_gaps_with_zero(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], scope: Sequence[str]) -> DataFrame:
+    """The keys and fields of wide rows, with zero for null in every field that any row of the scope has."""
+    filled = (f"coalesce({name}, IF(collected & {1 << i}L = 0, NULL, 0D)) AS {name}" for i, name in enumerate(fields))
+    return _with_collected(rows, fields, scope).selectExpr(*keys, *filled)
 
 
 def align_inner(

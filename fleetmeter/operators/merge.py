@@ -8,6 +8,9 @@ from fleetmeter.functions.numbers import is_finite
 from fleetmeter.functions.sql import named
 from fleetmeter.schemas import UsageLayout
 
+# What orders the writes of a point. Agents' writes have only the first, and null is lowest.
+WRITE_ORDER = ("write_seq", "run", "poll_id")
+
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the whole row that comes last in ``order``."""
@@ -31,21 +34,21 @@ def upsert_points(writes: DataFrame, layout: UsageLayout) -> DataFrame:
 
     A field takes its finite value with the greatest ``write_seq``, then the greatest place (null lowest), then
     the greatest value; a text takes its non-null value with the greatest ``write_seq``, then the greatest text.
-    If the writes name their ``run``, that comes before ``write_seq``. As each is a maximum, neither the order of the
-    writes nor repeating one can change the result.
+    The other columns of ``WRITE_ORDER``, if present, follow ``write_seq``. As each value is a maximum, neither the
+    order of the writes nor repeating one can change the result.
     """
     values = (f"{column}.value AS {column}" for column in (*layout.texts, *layout.fields))
     return _winners(writes, layout).selectExpr(*layout.key, *values)
 
 
-def points_so_far(writes: DataFrame, layout: UsageLayout, period: str) -> DataFrame:
-    """For each point and value of the column ``period`` in which it was written, its merged state by then.
+def points_so_far(writes: DataFrame, layout: UsageLayout, *period: str) -> DataFrame:
+    """For each point and value of the ``period`` columns in which it was written, its merged state by then.
 
     A window holds one row per period in which a point was written.
     """
-    until_now = f"OVER (PARTITION BY {', '.join(layout.key)} ORDER BY {period})"
+    until_now = f"OVER (PARTITION BY {', '.join(layout.key)} ORDER BY {', '.join(period)})"
     values = (f"(max({column}) {until_now}).value AS {column}" for column in (*layout.texts, *layout.fields))
-    return _winners(writes, layout, period).selectExpr(period, *layout.key, *values)
+    return _winners(writes, layout, *period).selectExpr(*period, *layout.key, *values)
 
 
 def surviving_writes(writes: DataFrame, layout: UsageLayout) -> DataFrame:
@@ -64,7 +67,7 @@ def surviving_writes(writes: DataFrame, layout: UsageLayout) -> DataFrame:
         f"IF({origin_of(column)} = origin, {column}.value, NULL) AS {column}"
         for column in ("measurement_category", *layout.fields)
     )
-    numbers = ", ".join(f"coalesce(origin.{part}, 0L) AS {part}" for part in order)
+    numbers = ", ".join(["coalesce(origin.write_seq, 0L) AS write_seq", *(f"origin.{n} AS {n}" for n in order[1:])])
     row = f"struct({numbers}, origin.place AS {layout.place}, {', '.join(values)})"
     # A point without any value has no origin, but keeps a row.
     rows = f"transform(coalesce(nullif({distinct}, array()), array(NULL)), origin -> {row})"
@@ -72,7 +75,7 @@ def surviving_writes(writes: DataFrame, layout: UsageLayout) -> DataFrame:
 
 
 def _write_order(writes: DataFrame) -> list[str]:
-    return ["run", "write_seq"] if "run" in writes.columns else ["write_seq"]
+    return [column for column in WRITE_ORDER if column in writes.columns]
 
 
 def _winners(writes: DataFrame, layout: UsageLayout, *also_by: str) -> DataFrame:

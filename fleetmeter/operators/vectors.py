@@ -22,12 +22,15 @@ class Combination:
         group: Text, computed from ``labels``, that is equal for the series of one group.
         complete: Aggregate that says whether the group has everything it needs to give a row.
         partners: Further metrics whose series belong in the group.
+        gathers_buckets: Whether ``value`` needs a list of the group's buckets. Such an aggregate cannot use Spark's
+            fast hash table, and would take it away from any other that is computed beside it.
     """
 
     value: str
     group: str = "''"
     complete: str = "true"
     partners: tuple[str, ...] = ()
+    gathers_buckets: bool = False
 
 
 MEAN_OF_SERIES = Combination("avg(value)")
@@ -54,7 +57,7 @@ def divided_by(metric: str, formula: str = "{ratio}") -> Combination:
 
 def quantile(share: float) -> Combination:
     """Interpolate a quantile from the bucket series that differ only in their label ``le``."""
-    return Combination(bucket_quantile(_BUCKETS, share), _HISTOGRAM_KEY, complete="count(bound) > 0")
+    return Combination(bucket_quantile(_BUCKETS, share), _HISTOGRAM_KEY, "count(bound) > 0", gathers_buckets=True)
 
 
 def chosen_by(column: str, combinations: Mapping[str, Combination]) -> Combination:
@@ -71,6 +74,27 @@ def with_groups(series: DataFrame, combination: Combination) -> DataFrame:
     return assign(series, series_key=combination.group, bound=BUCKET_BOUND).drop("labels")
 
 
+def combine_each(
+    vector: DataFrame, keys: Sequence[str], column: str, combinations: Mapping[str, Combination]
+) -> dict[tuple[str, ...], DataFrame]:
+    """Like ``combine_groups`` with the combination that ``column`` names. Returns frames by the names that they hold.
+
+    All series share one hash aggregate and its shuffle, in which a histogram keeps a row per bucket. Only those rows
+    go on to a second aggregate that gathers them.
+    """
+    histograms = {name: one for name, one in combinations.items() if one.gathers_buckets}
+    others = tuple(name for name in combinations if name not in histograms)
+    bounded = assign(vector, bound=f"IF({one_of(column, histograms)}, bound, NULL)")
+    first = chosen_by(column, {**combinations, **dict.fromkeys(histograms, SUM_OF_SERIES)})
+    # Behind a generator, readers that want different rows still share one evaluation and its small shuffle.
+    shared = combine_groups(bounded, [*keys, column, "bound"], first).selectExpr("inline(array(struct(*)))")
+    results = {others: shared.where(one_of(column, others))} if others else {}
+    if histograms:
+        buckets = shared.where(one_of(column, histograms))
+        results[tuple(histograms)] = combine_groups(buckets, [*keys, column], chosen_by(column, histograms))
+    return results
+
+
 def combine_groups(vector: DataFrame, keys: Sequence[str], combination: Combination) -> DataFrame:
     """One ``value`` per complete group, step and combination of ``keys``."""
     groups = vector.groupBy(*keys, "series_key", "ts")

@@ -9,12 +9,12 @@ from fleetmeter.functions.numbers import BYTES_PER_GIGABYTE, MILLIS_PER_SECOND,
 from fleetmeter.functions.sql import all_of, any_of, assign, named, one_of
 from fleetmeter.functions.times import ALL_TIME, HOUR, MINUTE, TimeRange, bucket_start, utc_date
 from fleetmeter.operators.align import align_outer, keep_complete, rollup_mean, rollup_sum
-from fleetmeter.operators.joins import join_summary, union_all
+from fleetmeter.operators.joins import join_summary
 from fleetmeter.operators.ordered import over, running_total
 from fleetmeter.operators.selection import select_periods
 from fleetmeter.plans.usage import WHOLE_HISTORY, finalize_usage
 from fleetmeter.sources.cloudwatch import REPORT_VALUES
-from fleetmeter.sources.responses import POLL, by_poll
+from fleetmeter.sources.responses import POLL
 
 OBSERVATION = ("invocation_id", "cluster_name", "function_name", "metric", "ts", "value")
 REPORT = ("cluster_name", "function_name", "ts", *REPORT_VALUES)
@@ -73,18 +73,15 @@ def enrich_with_logs(metrics: DataFrame, log_means: DataFrame, scope: Sequence[s
     return rows.where("billed_duration IS NOT NULL OR logged IS NULL").drop("logged")
 
 
-def polled_usage(points: DataFrame, reports: DataFrame) -> DataFrame:
-    """The function rows of each poll, from its decoded metric points and log reports.
+def polled_usage(points: DataFrame) -> DataFrame:
+    """The function rows of each poll, from the points of its ``lambda_series``.
 
-    The rule is that of ``enrich_with_logs``. A poll is small, so both sides are stacked and meet in one shuffle.
+    The rule is that of ``enrich_with_logs``. A poll is small, so metrics and logs meet without a join.
     """
     keys = [*POLL, "function_name", "ts"]
-    pairs = ", ".join(f"'{name}', {name}" for name in REPORT_VALUES)
-    timed = assign(reports, ts=bucket_start("ts", MINUTE))
-    logged = timed.selectExpr(*keys, f"stack({len(REPORT_VALUES)}, {pairs}) AS (field, value)")
-    measured = points.where(one_of("field", _METRICS)).select(*logged.columns)
+    timed = assign(points, ts=f"IF({one_of('field', REPORT_VALUES)}, {bucket_start('ts', MINUTE)}, ts)")
     columns = {**_FROM_POLLED, **{name: rollup_mean(name) for name in REPORT_VALUES}}
-    rows = align_outer(by_poll(union_all([measured, logged])), keys, columns, valueless=NAN)
+    rows = align_outer(timed, keys, columns, valueless=NAN)
 
     present = [f"{field} IS NOT NULL" for field in METRIC_FIELDS]
     complete = all_of(f"{has} OR NOT any({has}) {over(POLL)}" for has in present)

@@ -4,13 +4,13 @@ The input is measures of three fields, from raw samples or from polls. ``scope``
 they are matched: the cluster, or the poll.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from fleetmeter.functions.numbers import NAN
-from fleetmeter.functions.sql import all_of, assign, named, unique
-from fleetmeter.operators.align import align_outer, rollup_mean, rollup_sum
+from fleetmeter.functions.sql import all_of, assign, named, one_of, unique
+from fleetmeter.operators.align import Rollup, align_outer, rollup_mean, rollup_sum
 from fleetmeter.operators.ordered import over
 
 FUNCTION_CPU = "function_cpu_per_node"
@@ -20,6 +20,8 @@ _INPUTS = {
     "node_energy": rollup_mean("node_energy"),
 }
 ENERGY_FIELDS = tuple(column.source for column in _INPUTS.values())
+IS_ENERGY_INPUT = one_of("field", ENERGY_FIELDS)
+_OF_NODE = ("node_busy_cpu", "node_energy")
 
 
 def join_node_context(measures: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -27,14 +29,7 @@ def join_node_context(measures: DataFrame, scope: Sequence[str]) -> DataFrame:
 
     ``attributed_energy`` is the function's part of the charge, null if the node was not busy at all.
     """
-    node_step = unique(*scope, "node", "ts")
-    owned = assign(measures, raw_name=f"IF(field = '{FUNCTION_CPU}', raw_name, NULL)")
-    rows = align_outer(owned, [*node_step, "raw_name"], _INPUTS, valueless=NAN)
-    # A window holds the node's own row and one for each function on it, and the input is read only once.
-    beside = assign(rows, **{name: f"max({name}) {over(node_step)}" for name in ("node_busy_cpu", "node_energy")})
-    measured = beside.where(all_of(f"{name} IS NOT NULL" for name in _INPUTS))
-    charge = "nanvl(node_energy, NULL)"
-    return assign(measured, node_energy=charge, attributed_energy=f"try_divide(function_cpu, node_busy_cpu) * {charge}")
+    return _beside_nodes(measures, scope, {}).where("measured").drop("measured")
 
 
 def function_energy(measures: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -43,8 +38,27 @@ def function_energy(measures: DataFrame, scope: Sequence[str]) -> DataFrame:
     return functions.agg(*named(pods_power_usage_sum="coalesce(sum(attributed_energy), 0D)", nodes="count(*)"))
 
 
-def energy_measures(measures: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """The charge per function and node as measures of the field ``pods_power_usage_sum``."""
-    return join_node_context(measures, scope).selectExpr(
-        *unique(*scope, "raw_name", "node", "ts"), "'pods_power_usage_sum' AS field", "attributed_energy AS value"
+def align_with_energy(measures: DataFrame, scope: Sequence[str], columns: Mapping[str, Rollup]) -> DataFrame:
+    """One row per scope, function and time with ``columns`` and ``pods_power_usage_sum``, in one pass over the input.
+
+    A column is null without points, and zero if they have no value.
+    """
+    rows = _beside_nodes(assign(measures, node=f"IF({IS_ENERGY_INPUT}, node, NULL)"), scope, columns)
+    values = {name: f"max(nanvl({name}, 0D))" for name in columns}
+    values["pods_power_usage_sum"] = "sum(coalesce(attributed_energy, 0D)) FILTER (WHERE measured)"
+    return rows.where("measured OR node IS NULL").groupBy(*unique(*scope, "raw_name", "ts")).agg(*named(**values))
+
+
+def _beside_nodes(measures: DataFrame, scope: Sequence[str], columns: Mapping[str, Rollup]) -> DataFrame:
+    node_step = unique(*scope, "node", "ts")
+    owned = assign(measures, raw_name=f"IF({one_of('field', _OF_NODE)}, NULL, raw_name)")
+    rows = align_outer(owned, [*node_step, "raw_name"], {**_INPUTS, **columns}, valueless=NAN)
+    # A window holds the node's own row and one for each function on it, and the input is read only once.
+    beside = assign(rows, **{name: f"max({name}) {over(node_step)}" for name in _OF_NODE})
+    charge = "nanvl(node_energy, NULL)"
+    return assign(
+        beside,
+        node_energy=charge,
+        attributed_energy=f"try_divide(function_cpu, node_busy_cpu) * {charge}",
+        measured=all_of(f"{name} IS NOT NULL" for name in _INPUTS),
     )

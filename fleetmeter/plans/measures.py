@@ -1,4 +1,4 @@
-"""Run any number of recipes over raw samples in one scan and two shuffles.
+"""Run any number of recipes over raw samples in one scan and two shuffles, and a third for histogram buckets.
 
 Samples are gathered into blocks once, whichever recipes want them. Each block is then matched with its recipes,
 evaluated by their range functions and combined with related series, so labels are read per block and not per
@@ -6,7 +6,8 @@ sample. Streams gather their blocks in state and share the other stages.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 
@@ -14,9 +15,12 @@ from fleetmeter.functions.sql import all_of, any_of, assign, literal, one_of, sw
 from fleetmeter.functions.times import micros
 from fleetmeter.operators import range_functions, vectors
 from fleetmeter.operators.grid import MINUTES, Grid, assign_blocks, gather_blocks, with_labels
+from fleetmeter.operators.joins import union_all
 from fleetmeter.operators.range_functions import SAMPLE_COLUMNS, evaluate_blocks
 from fleetmeter.plans.recipes import Recipe
 
+_OWNER = ("cluster_name", "raw_name", "node")
+
 
 def measure(samples: DataFrame, recipes: Sequence[Recipe], grid: Grid = MINUTES) -> DataFrame:
     """The recipes' measures: ``cluster_name``, ``raw_name``, ``node``, ``ts``, ``field`` and ``value``.
@@ -26,39 +30,46 @@ def measure(samples: DataFrame, recipes: Sequence[Recipe], grid: Grid = MINUTES)
     return measure_blocks(gather_blocks(wanted_samples(samples, recipes, grid)), recipes, grid)
 
 
-def wanted_samples(samples: DataFrame, recipes: Sequence[Recipe], grid: Grid, carry: Sequence[str] = ()) -> DataFrame:
-    """The samples in the scope of any recipe, assigned to their blocks and keeping the ``carry`` columns."""
+def wanted_samples(
+    samples: DataFrame, recipes: Sequence[Recipe], grid: Grid, carry: Sequence[str] = (), platforms: Sequence[str] = ()
+) -> DataFrame:
+    """The samples in the scope of any recipe, assigned to their blocks and keeping the ``carry`` columns.
+
+    If the registry is joined only later, name the ``platforms`` that a cluster may then turn out to be on.
+    """
     readers = _by_metric(recipes)
     scopes = {metric: any_of(unique(*(all_of(r.scope) for r in reading))) for metric, reading in readers.items()}
     history = {metric: max(r.function(grid).history for r in reading) for metric, reading in readers.items()}
-    in_span = grid.span.widened(before=max(history.values())).holds("ts")
-    wanted = samples.where(all_of([one_of("metric", readers), in_span, switch("metric", scopes)]))
     context = [column for column in samples.columns if column in ("platform", "metered", *carry)]
+    in_scope = switch("metric", scopes)
+    for platform in platforms:
+        samples = assign(assign(samples, platform=literal(platform), metered="true"), **{f"on_{platform}": in_scope})
+    possible = any_of(f"on_{platform}" for platform in platforms) if platforms else in_scope
+    in_span = grid.span.widened(before=max(history.values())).holds("ts")
+    wanted = samples.where(all_of([one_of("metric", readers), in_span, possible]))
     reach = switch("metric", {metric: micros(seconds) for metric, seconds in history.items()})
-    return assign_blocks(wanted.select(*SAMPLE_COLUMNS, *context), grid, reach)
+    return assign_blocks(wanted.selectExpr(*SAMPLE_COLUMNS, *context), grid, reach)
 
 
 def measure_blocks(blocks: DataFrame, recipes: Sequence[Recipe], grid: Grid) -> DataFrame:
     """Turn the gathered blocks of ``wanted_samples`` into measures."""
-    if len({recipe.name for recipe in recipes}) != len(recipes):
+    by_name = {recipe.name: recipe for recipe in recipes}
+    if len(by_name) != len(recipes):
         raise ValueError("recipes that run together need distinct names")
 
-    def per_recipe(part: Callable[[Recipe], str]) -> str:
-        return switch("recipe", {recipe.name: part(recipe) for recipe in recipes})
+    def per_recipe(part: Callable[[Recipe], str], names: Iterable[str] = by_name) -> str:
+        return switch("recipe", {name: part(by_name[name]) for name in names})
+
+    def as_measures(names: Sequence[str], groups: DataFrame) -> DataFrame:
+        field = per_recipe(lambda recipe: literal(recipe.field), names)
+        return groups.selectExpr(*_OWNER, "ts", f"{field} AS field", "value")
 
     function = range_functions.chosen_by("recipe", {recipe.name: recipe.function(grid) for recipe in recipes})
-    combination = vectors.chosen_by("recipe", {recipe.name: recipe.combination for recipe in recipes})
+    combinations = {recipe.name: recipe.combination for recipe in recipes}
     matched = with_labels(blocks).selectExpr("*", f"explode({_matching_names(recipes)}) AS recipe")
-    owned = assign(
-        matched,
-        raw_name=per_recipe(lambda recipe: recipe.raw_name),
-        node=per_recipe(lambda recipe: recipe.node),
-        field=per_recipe(lambda recipe: literal(recipe.field)),
-    )
-    vector = evaluate_blocks(vectors.with_groups(owned, combination), grid, function)
-    groups = vectors.combine_groups(vector, ["cluster_name", "recipe", "field", "raw_name", "node"], combination)
-    # Behind a generator, readers that want different fields still share one evaluation and its small shuffle.
-    return groups.selectExpr("inline(array(struct(cluster_name, raw_name, node, ts, field, value)))")
+    owned = assign(matched, raw_name=per_recipe(lambda one: one.raw_name), node=per_recipe(lambda one: one.node))
+    vector = evaluate_blocks(vectors.with_groups(owned, vectors.chosen_by("recipe", combinations)), grid, function)
+    return union_all(starmap(as_measures, vectors.combine_each(vector, _OWNER, "recipe", combinations).items()))
 
 
 def _by_metric(recipes: Sequence[Recipe]) -> dict[str, list[Recipe]]:

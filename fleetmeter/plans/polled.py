@@ -1,7 +1,7 @@
 """Usage rows from landed responses, poll by poll.
 
 The monitoring services have evaluated each series already, so what is left is naming, roll-up and lining the
-fields up. Every poll is assembled on its own; polls overlap, and a later one revises an earlier one. Series are
+fields up. Every poll is assembled on its own; polls overlap, and a later one revises an earlier one. Responses are
 shuffled by poll while their points are still packed in arrays, and unfolded only where they are rolled up.
 All functions take responses as ``sources.responses.stack_responses`` returns them, parsed or not.
 """
@@ -26,17 +26,18 @@ from fleetmeter.functions.naming import (
 from fleetmeter.functions.numbers import NAN
 from fleetmeter.functions.sql import assign, literal, one_of
 from fleetmeter.operators.align import Rollup, align_outer, keep_complete, rollup
-from fleetmeter.operators.joins import union_all, union_common_columns
+from fleetmeter.operators.joins import union_all
 from fleetmeter.plans import aws, gcf
-from fleetmeter.plans.energy import ENERGY_FIELDS, FUNCTION_CPU, energy_measures, function_energy
+from fleetmeter.plans.energy import ENERGY_FIELDS, FUNCTION_CPU, IS_ENERGY_INPUT, function_energy
 from fleetmeter.plans.recipes import NODE_POWER, ON_OPENFAAS, POD_DISK_OPERATIONS
-from fleetmeter.plans.usage import SYSTEM_CATEGORY, rolled_up_usage, rollups
+from fleetmeter.plans.usage import SYSTEM_CATEGORY, rollups, self_hosted_usage
 from fleetmeter.schemas import INFRASTRUCTURE
-from fleetmeter.sources.cloud_monitoring import SERIES_BODY, scan_gcf_series
-from fleetmeter.sources.cloudwatch import scan_lambda_logs, scan_lambda_metrics
+from fleetmeter.sources.cloud_monitoring import scan_gcf_series
+from fleetmeter.sources.cloudwatch import lambda_series
 from fleetmeter.sources.clusters import on_platform
+from fleetmeter.sources.formats import USAGE_FORMATS
 from fleetmeter.sources.prometheus import NAMED_RANGE_BODY, RANGE_BODY, range_series, series_points
-from fleetmeter.sources.responses import POLL, by_poll, of_source, parse_responses
+from fleetmeter.sources.responses import POLL, by_poll, of_source, parse_deliveries
 
 PLATFORM_SOURCES = {
     OPENFAAS: ("range_payloads",),
@@ -45,7 +46,9 @@ PLATFORM_SOURCES = {
     GCF: ("gcf_payloads",),
 }
 
-_IS_ENERGY_INPUT = one_of("field", ENERGY_FIELDS)
+# Stacked responses that only the infrastructure table needs.
+IS_INFRASTRUCTURE = f"(category <=> '{SYSTEM_CATEGORY}' AND NOT {IS_ENERGY_INPUT})"
+
 _NEEDS_METER = one_of("field", [*ENERGY_FIELDS, *(recipe.field for recipe in POD_DISK_OPERATIONS)])
 _IS_POWER_FIELD = one_of("field", (recipe.field for recipe in NODE_POWER))
 _IS_BY_POD = f"{one_of('field', ['replicas', FUNCTION_CPU])} OR startswith(field, 'pods_')"
@@ -60,7 +63,7 @@ def function_rows(responses: DataFrame, configs: DataFrame, platforms: Sequence[
 def system_rows(responses: DataFrame, configs: DataFrame) -> DataFrame:
     """One row per poll and complete time. Fields are means, but total memory is that of the greatest node."""
     requests = _system_responses(responses, configs).where(f"{ON_OPENFAAS} OR NOT {_IS_POWER_FIELD}")
-    points = _points(assign(range_series(requests, NAMED_RANGE_BODY), node=EXPORTER_NODE))
+    points = series_points(assign(_range_series(requests), node=EXPORTER_NODE))
     greatest = rollup(_TOTAL_MEMORY, "max(struct(node, value))").aggregate
     columns = {**rollups(INFRASTRUCTURE.fields), _TOTAL_MEMORY: Rollup(_TOTAL_MEMORY, f"({greatest}).value")}
     rows = align_outer(points, [*POLL, "ts"], columns, valueless=NAN, node=f"({greatest}).node")
@@ -69,7 +72,8 @@ def system_rows(responses: DataFrame, configs: DataFrame) -> DataFrame:
 
 def polled_function_energy(responses: DataFrame, configs: DataFrame) -> DataFrame:
     """The charge attributed to each function per poll and time, on the OpenFaaS clusters that collect power."""
-    return function_energy(_points(_function_series(on_platform(responses, configs, OPENFAAS), OPENFAAS)), POLL)
+    requests = on_platform(responses.where(IS_ENERGY_INPUT), configs, OPENFAAS)
+    return function_energy(_function_points(requests, OPENFAAS), POLL)
 
 
 def stack_system_series(responses: DataFrame, configs: DataFrame) -> DataFrame:
@@ -91,33 +95,33 @@ def stack_system_series(responses: DataFrame, configs: DataFrame) -> DataFrame:
 
 def _platform_rows(responses: DataFrame, platform: str) -> DataFrame:
     if platform == AWS:
-        metrics, logs = (of_source(responses, source) for source in PLATFORM_SOURCES[AWS])
-        return aws.polled_usage(scan_lambda_metrics(metrics), scan_lambda_logs(logs))
+        return aws.polled_usage(series_points(lambda_series(_polls(responses, PLATFORM_SOURCES[AWS]))))
     if platform == GCF:
-        parsed = parse_responses(of_source(responses, SERIES_BODY.source), SERIES_BODY)
-        return gcf.polled_usage(scan_gcf_series(by_poll(parsed)))
-    series = _function_series(responses, platform)
-    if platform == OPENFAAS:
-        charges = assign(energy_measures(_points(series), POLL), times="array(ts)", numbers="array(value)")
-        series = union_common_columns([series, charges])
-    return rolled_up_usage(_points(series), platform, POLL)
+        return gcf.polled_usage(scan_gcf_series(_polls(responses, PLATFORM_SOURCES[GCF])))
+    return self_hosted_usage(_function_points(responses, platform), platform, POLL)
+
+
+def _polls(responses: DataFrame, sources: Sequence[str]) -> DataFrame:
+    return by_poll(parse_deliveries(responses.where(one_of("source", sources)), *map(USAGE_FORMATS.get, sources)))
 
 
-def _points(series: DataFrame) -> DataFrame:
-    return series_points(by_poll(series))
+def _range_series(responses: DataFrame) -> DataFrame:
+    return range_series(_polls(responses, [NAMED_RANGE_BODY.source]), NAMED_RANGE_BODY)
 
 
-def _function_series(responses: DataFrame, platform: str) -> DataFrame:
-    """Named series of one self-hosted platform. A later filter on ``field`` applies before any body is parsed."""
-    requests = of_source(responses, "range_payloads").where(f"category = 'function_usage' OR {_IS_ENERGY_INPUT}")
+def _function_points(responses: DataFrame, platform: str) -> DataFrame:
+    requests = responses.where(f"NOT {IS_INFRASTRUCTURE}")
     if platform == OPENFAAS:
         requests = requests.where(f"metered OR NOT {_NEEDS_METER}")
-    series = assign(
-        range_series(requests, NAMED_RANGE_BODY),
-        raw_name=f"IF({_IS_BY_POD}, {function_from_pod(platform)}, {function_from_labels(platform)})",
-        node=f"IF({_IS_BY_POD}, {POD_NODE}, {EXPORTER_NODE})",
+    series = _range_series(requests).selectExpr(
+        *POLL,
+        "field",
+        f"IF({_IS_BY_POD}, {function_from_pod(platform)}, {function_from_labels(platform)}) AS raw_name",
+        f"IF({_IS_BY_POD}, {POD_NODE}, {EXPORTER_NODE}) AS node",
+        "times",
+        "numbers",
     )
-    return series.select(*POLL, "field", "raw_name", "node", "times", "numbers")
+    return series_points(series)
 
 
 def _system_responses(responses: DataFrame, configs: DataFrame) -> DataFrame:

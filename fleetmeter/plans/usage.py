@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from fleetmeter.functions.naming import AWS, GCF, IS_ATTRIBUTED, OPENFAAS, OPENWHISK, normalize_function_name
 from fleetmeter.functions.numbers import BYTES_PER_MEBIBYTE
 from fleetmeter.functions.sql import assign, computed_once, literal, unique
-from fleetmeter.operators.align import Rollup, align_zero_filled, rollup_mean, rollup_sum
-from fleetmeter.operators.joins import union_common_columns
+from fleetmeter.operators.align import Rollup, align_outer, fill_gaps_with_zero, rollup_mean, rollup_sum
 from fleetmeter.operators.merge import keep_greatest
-from fleetmeter.plans.energy import energy_measures
+from fleetmeter.plans.energy import align_with_energy
 
 # Scopes within which a field counts as collected. Polled data uses ``sources.responses.POLL``.
 WHOLE_HISTORY = ("cluster_name",)
@@ -80,7 +79,6 @@ PLATFORM_FIELDS = {
 # Any other field is the mean of the measure of its own name, even if that name ends in "_sum".
 _SPECIAL_ROLLUPS = {
     "replicas": rollup_sum("replicas"),
-    "pods_power_usage_sum": rollup_sum("pods_power_usage_sum"),
     "pod_mem_limits": rollup_mean("pod_mem_limits").times(BYTES_PER_MEBIBYTE),
     "pods_fs_read_mega_bytes": rollup_mean("pods_fs_read_bytes").per(BYTES_PER_MEBIBYTE),
     "pods_fs_write_mega_bytes": rollup_mean("pods_fs_write_bytes").per(BYTES_PER_MEBIBYTE),
@@ -99,18 +97,24 @@ def platform_columns(platform: str) -> list[str]:
 
 
 def self_hosted_usage(measures: DataFrame, platform: str, scope: Sequence[str]) -> DataFrame:
-    """The ``rolled_up_usage`` of a self-hosted platform, after attributing its nodes' charge if it measures that."""
+    """The function rows of a self-hosted platform: one per scope, function and step, with gaps read as zero."""
+    return completed_usage(aligned_usage(measures, platform, scope), platform, scope)
+
+
+def aligned_usage(measures: DataFrame, platform: str, scope: Sequence[str]) -> DataFrame:
+    """A platform's fields per scope, raw name and step, after attributing its nodes' charge if it measures that."""
+    columns = rollups(field for field in PLATFORM_FIELDS[platform] if field != "pods_power_usage_sum")
     if platform == OPENFAAS:
-        measures = union_common_columns([measures, energy_measures(measures, scope)])
-    return rolled_up_usage(measures, platform, scope)
+        return align_with_energy(measures, scope, columns)
+    return align_outer(measures, unique(*scope, "raw_name", "ts"), columns, valueless="0D")
 
 
-def rolled_up_usage(measures: DataFrame, platform: str, scope: Sequence[str]) -> DataFrame:
-    """The function rows of a self-hosted platform: one per scope, function and step, with gaps read as zero.
+def completed_usage(aligned: DataFrame, platform: str, scope: Sequence[str]) -> DataFrame:
+    """Fill the gaps of ``aligned_usage`` and name its functions.
 
     Series that belong to no function give no row, but they do show that a field was collected.
     """
-    rows = align_zero_filled(measures, unique(*scope, "raw_name", "ts"), rollups(PLATFORM_FIELDS[platform]), scope)
+    rows = fill_gaps_with_zero(aligned, unique(*scope, "raw_name", "ts"), PLATFORM_FIELDS[platform], scope)
     return finalize_usage(drop_unattributed(rows), platform, scope)
 
 

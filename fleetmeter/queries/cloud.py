@@ -8,6 +8,7 @@ from fleetmeter.plans import aws, gcf
 from fleetmeter.plans.usage import PLATFORM_FIELDS, platform_columns
 from fleetmeter.schemas import FUNCTIONS
 from fleetmeter.session import cut_lineage, scratch_folder
+from fleetmeter.sinks.log_index import LogIndex
 from fleetmeter.sinks.usage_table import UsageTable
 from fleetmeter.sinks.warehouse import Warehouse
 from fleetmeter.sources.cloudwatch import scan_lambda_logs
@@ -24,6 +25,13 @@ def lambda_log_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return aws.resample_mean(aws.distinct_reports(_reports(spark, data_dir)))
 
 
+def lambda_log_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored least and greatest report time of every log response, by which jobs for a time range skip the rest."""
+    index = LogIndex(spark, scratch_folder(spark, "log-index"))
+    index.refresh(read_table(spark, data_dir, "lambda_log_payloads"))
+    return index.entries()
+
+
 def lambda_ranked_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's AWS functions ranked by every metric, with their minutes newest first."""
     return aws.ranked_series(read_table(spark, data_dir, "lambda_observations"))

@@ -124,3 +124,5 @@ WHERE NOT EXISTS (
     FROM polled_rows AS old WHERE old.cluster_name = new.cluster_name AND old.function_name = new.function_name
     AND old.ts >= new.ts AND old.ts < new.ts + INTERVAL 60 SECOND
 )"""
+
+LAMBDA_LOG_INDEX = f"SELECT response_id, min(ts) AS first_ts, max(ts) AS last_ts FROM ({LOG_REPORTS}) GROUP BY ALL"

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetmeter.folders import Folder
 from fleetmeter.functions.naming import AWS, GCF, OPENFAAS, OPENWHISK, POD_NODE
 from fleetmeter.jobs import collect
 from fleetmeter.jobs.collect import landed_responses, response_headers
@@ -16,7 +17,9 @@ from fleetmeter.sources.cloudwatch import REPORT_VALUES, scan_lambda_logs, scan_
 from fleetmeter.sources.formats import BODY_FORMATS
 from fleetmeter.sources.prometheus import scan_instant_payloads, scan_range_payloads
 from fleetmeter.sources.responses import USAGE_SOURCES, parse_responses
-from fleetmeter.sources.tables import read_table
+from fleetmeter.sources.tables import Landing, read_table
+from fleetmeter.streaming.forwarding import BY_POLL, Export, start_poll_forwarding
+from fleetmeter.streaming.runtime import StreamOptions
 
 _POINT_ORIGIN = ("response_id", "series_pos", "point_pos", "poll_id", "cluster_name")
 
@@ -60,6 +63,14 @@ def collect_all_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.functions.read()
 
 
+def forward_collected_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that leave when every poll of all platforms is sent on with its own rows."""
+    export = Export(spark, scratch_folder(spark, "export"), BY_POLL)
+    with Folder.temporary(spark, "checkpoint") as checkpoint:
+        start_poll_forwarding(Landing(spark, data_dir), export, StreamOptions(checkpoint, None)).awaitTermination()
+    return export.sent()
+
+
 def decode_range_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per point of each usable range response."""
     points = scan_range_payloads(_screened(spark, data_dir, "range_payloads"))

@@ -1,16 +1,19 @@
-"""Queries that load, audit, compact, downsample and export the agents' earlier writes."""
-
-from datetime import datetime
+"""Queries that load, audit, compact, downsample, expire and export the agents' earlier writes."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmeter.jobs import exchange, maintain
+from fleetmeter.folders import Folder
+from fleetmeter.functions.times import DAY
+from fleetmeter.jobs import exchange, maintain, retention
+from fleetmeter.operators.joins import union_all
 from fleetmeter.plans import quality
 from fleetmeter.schemas import FUNCTIONS, INFRASTRUCTURE, UsageLayout
 from fleetmeter.session import scratch_folder
 from fleetmeter.sinks.usage_table import UsageTable
-from fleetmeter.sources.tables import read_table
+from fleetmeter.sources.tables import Landing, read_table
 from fleetmeter.sources.writes import function_points, system_points
+from fleetmeter.streaming.forwarding import BY_CYCLE, Export, start_cycle_export
+from fleetmeter.streaming.runtime import StreamOptions
 
 
 def store_function_writes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +41,21 @@ def export_line_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that an export after every collection cycle sends for both usage tables."""
-    sources = {FUNCTIONS: "function_writes", INFRASTRUCTURE: "system_writes"}
-    logs = {layout: read_table(spark, data_dir, name) for layout, name in sources.items()}
-    return exchange.export_cycles(logs, scratch_folder(spark, "export"), until=datetime.max)
+    export = Export(spark, scratch_folder(spark, "export"), BY_CYCLE)
+    with Folder.temporary(spark, "checkpoint") as checkpoint:
+        start_cycle_export(Landing(spark, data_dir), export, StreamOptions(checkpoint, None)).awaitTermination()
+    return export.sent()
+
+
+def expire_usage_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What both usage tables hold after a retention period of one day: old hours' statistics and recent points."""
+    tables = {
+        "functions": _stored(spark, data_dir, "function_writes", FUNCTIONS),
+        "infrastructure": _stored(spark, data_dir, "system_writes", INFRASTRUCTURE),
+    }
+    retention.expire_points(list(tables.values()), DAY)
+    histories = {source: retention.stored_history(table) for source, table in tables.items()}
+    return union_all(history.selectExpr(f"'{source}' AS source", "*") for source, history in histories.items())
 
 
 def hourly_usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

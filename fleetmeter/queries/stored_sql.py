@@ -4,16 +4,27 @@ from fleetmeter.queries.shared_sql import bucket, each
 from fleetmeter.schemas import FUNCTIONS, INFRASTRUCTURE, UsageLayout
 
 
-def _merged(table: str, layout: UsageLayout) -> str:
+def _merged(table: str, layout: UsageLayout, *also_by: str) -> str:
     text = "first(@ ORDER BY write_seq DESC, @ DESC) FILTER (@ IS NOT NULL) AS @"
     field = f"first(@ ORDER BY write_seq DESC, {layout.place} DESC NULLS LAST, @ DESC) FILTER (isfinite(@)) AS @"
-    key = ", ".join(layout.key)
+    key = ", ".join([*also_by, *layout.key])
     return f"SELECT {key}, {each(text, layout.texts)}, {each(field, layout.fields)} FROM {table} GROUP BY {key}"
 
 
+def _by_cycle(table: str, layout: UsageLayout) -> str:
+    key = ", ".join(layout.key)
+    cycles = f"SELECT DISTINCT {key}, {bucket('written_at', 30)} AS cycle_start FROM {table}"
+    arrived = f"(FROM ({cycles}) JOIN {table} USING ({key}) WHERE written_at < cycle_start + INTERVAL 30 SECOND)"
+    return _merged(arrived, layout, "cycle_start")
+
+
 FUNCTION_POINTS = _merged("function_writes", FUNCTIONS)
 SYSTEM_POINTS = _merged("system_writes", INFRASTRUCTURE)
 
+# The values in the lines of an incremental export.
+FUNCTION_POINTS_BY_CYCLE = _by_cycle("function_writes", FUNCTIONS)
+SYSTEM_POINTS_BY_CYCLE = _by_cycle("system_writes", INFRASTRUCTURE)
+
 HOURLY_USAGE_ROLLUP = f"""
 SELECT cluster_name, function_name, {bucket("ts", 3600)} AS bucket, field, count(*) AS point_count,
        sum(value) AS total, min(value) AS minimum, max(value) AS maximum, avg(value) AS mean
@@ -33,3 +44,20 @@ WITH points AS (
 SELECT cluster_name, field, count(*) AS point_count, count(*) FILTER (versions > 1) AS revised_points,
        avg(wait) AS mean_settle_seconds, max(wait) AS max_settle_seconds
 FROM points GROUP BY ALL"""
+
+EXPIRE_USAGE_HISTORY = f"""
+WITH stored AS (
+    SELECT 'functions' AS source, cluster_name, function_name, field, ts, value FROM ({FUNCTION_POINTS}) {_AS_ROWS}
+    UNION ALL
+    SELECT 'infrastructure', cluster_name, NULL, field, ts, value
+    FROM ({SYSTEM_POINTS}) UNPIVOT (value FOR field IN ({", ".join(INFRASTRUCTURE.fields)}))
+),
+tiered AS (
+    SELECT *, ts < (SELECT {bucket("max(ts) - INTERVAL 86400 SECOND", 3600)}
+                    FROM (SELECT ts FROM function_writes UNION ALL SELECT ts FROM system_writes)) AS expired
+    FROM stored
+)
+SELECT source, cluster_name, function_name, field, if(expired, {bucket("ts", 3600)}, ts) AS ts,
+       if(expired, 'hour', 'point') AS tier, count(*) AS point_count, sum(value) AS total, min(value) AS minimum,
+       max(value) AS maximum
+FROM tiered GROUP BY ALL"""

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from fleetmeter.functions.labels import double_quoted
+from fleetmeter.functions.numbers import is_finite
 from fleetmeter.functions.sql import computed_once, literal
 from fleetmeter.schemas import UsageLayout
 from fleetmeter.sinks.tables import replacing_partitions
@@ -13,6 +14,15 @@ from fleetmeter.sinks.tables import replacing_partitions
 # Field keys that existing dashboards expect and that are not valid column names.
 _RENAMED_FIELDS = {"error_500_invocations": "500_error_invocations", "error_502_invocations": "502_error_invocations"}
 
+LINE_TYPES = {
+    "line_head": "string",
+    "ts": "timestamp",
+    "measurement": "string",
+    "epoch_ms": "bigint",
+    "field_keys": "string",
+    "line": "string",
+}
+
 
 def field_key(column: str) -> str:
     """The key under which a column is exported. Pod fields are spelled with hyphens."""
@@ -27,11 +37,11 @@ def escaped_measurement(layout: UsageLayout) -> str:
 def encode_lines(points: DataFrame, layout: UsageLayout, carry: Sequence[str] = ()) -> DataFrame:
     """One ``line`` per merged point with any field, beside its parts ``line_head``, ``field_keys`` and ``epoch_ms``.
 
-    The ``carry`` columns are kept in front.
+    The ``carry`` columns are kept in front. Null and non-finite values are left out.
     """
     tags = (f"concat('{tag}=', {_tag_value(tag)})" for tag in layout.tags)
     values = {field_key(text): _on_one_line(double_quoted(text)) for text in layout.texts}
-    values.update({field_key(field): field for field in layout.fields})
+    values.update({field_key(field): f"IF({is_finite(field)}, {field}, NULL)" for field in layout.fields})
     keys = sorted(values)
     pairs = ", ".join(f"concat('{key}=', string({values[key]}))" for key in keys)
     head = f"concat_ws(',', {literal(escaped_measurement(layout))}, {', '.join(tags)})"

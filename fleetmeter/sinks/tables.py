@@ -1,15 +1,16 @@
 """Parquet tables with a declared schema, partitioned by time or by the stream batch that wrote them."""
 
-import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date, datetime
+from itertools import groupby
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from fleetmeter.folders import Folder
-from fleetmeter.functions.sql import assign, literal
+from fleetmeter.folders import Folder, NumberedFolders, own_name
+from fleetmeter.functions.sql import assign, literal, named, unique
 from fleetmeter.functions.times import ALL_TIME, DAY, HOUR, TimeRange, micros, utc_date
 from fleetmeter.schemas import ddl
+from fleetmeter.sinks.upkeep import RetiredParts, Upkeep
 
 
 def replacing_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
@@ -22,7 +23,7 @@ def appending(rows: DataFrame, *columns: str, part: str | None = None) -> DataFr
 
     Plain appends to one path share a temporary folder and can destroy each other's files. These can run at once.
     """
-    return replacing_partitions(assign(rows, part=literal(part or f"p{uuid.uuid4().hex}")), *columns, "part")
+    return replacing_partitions(assign(rows, part=literal(part or own_name())), *columns, "part")
 
 
 def read_parquet(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
@@ -54,29 +55,45 @@ class DatedTable:
     ) -> None:
         self.spark, self.path, self.types, self.time, self.order = spark, path, dict(types), time, order
         self._hourly, self._levels = hourly, ("date", "hour") if hourly else ("date",)
+        self.retired = RetiredParts(spark, path)
+
+    def read(self, span: TimeRange = ALL_TIME) -> DataFrame:
+        """The rows in a time range. The files of other partitions are not even listed."""
+        if span == ALL_TIME and not self.retired.names():
+            return read_parquet(self.spark, self.path, self.types).selectExpr(*self.types)
+        return self.read_all([span]).where(span.holds(self.time))
+
+    def read_all(self, spans: Sequence[TimeRange]) -> DataFrame:
+        """All rows of the partitions that any of some separate time ranges touches."""
+        retired, touched = self.retired.names(), (folder for span in spans for folder in self._folders(span))
+        return self.read_folders([live for folder in unique(*touched) for live in self._avoiding(retired, folder)])
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """All rows of some parts or partitions, given by their paths inside the table."""
+        if not folders:
+            return no_rows(self.spark, self.types)
+        reader = self.spark.read.schema(ddl(self.types)).option("recursiveFileLookup", "true")
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def read(self, span: TimeRange = ALL_TIME, without: Collection[date] = ()) -> DataFrame:
-        """The rows in a time range, but for some dates. The files of other partitions are not even listed."""
-        if span == ALL_TIME and not without:
-            rows = read_parquet(self.spark, self.path, self.types)
-        elif folders := [f"{self.path}/{name}" for name in self._folders(span, without)]:
-            rows = self.spark.read.schema(ddl(self.types)).option("basePath", self.path).parquet(*folders)
-        else:
-            rows = no_rows(self.spark, self.types)
-        return rows.where(span.holds(self.time)).selectExpr(*self.types)
+    def spans_of(self, rows: DataFrame) -> list[TimeRange]:
+        """For each date that the rows would be filed under, the range of their times. Runs a job."""
+        ends = named(least=f"unix_micros(min({self.time}))", greatest=f"unix_micros(max({self.time}))")
+        days = rows.groupBy(*named(day=utc_date(self.time))).agg(*ends)
+        return [TimeRange.covering(least, greatest) for _, least, greatest in days.collect()]
 
     def dates(self, span: TimeRange = ALL_TIME) -> list[date]:
         """The stored dates that a time range touches, in ascending order."""
-        days = filter(None, map(_date_of, Folder(self.spark, self.path).below("date=*")))
+        days = filter(None, map(date_of, Folder(self.spark, self.path).below("date=*")))
         return [day for day in days if _midnight(day) in span.whole(DAY)]
 
     def newest_partition(self) -> TimeRange:
         """From the start of the last partition on."""
         return TimeRange(max((start for day in self.dates()[-1:] for start in self._partitions(day)), default=None))
 
-    def parts(self, day: date) -> list[str]:
-        """A name for everything that was appended to a date."""
-        return Folder(self.spark, f"{self.path}/date={day}").below("hour=*/part=*" if self._hourly else "part=*")
+    def parts(self, span: TimeRange) -> list[str]:
+        """The path, inside the table, of each part that is not retired in the partitions that a range may touch."""
+        retired = self.retired.names()
+        return [part for folder in self._folders(span) for part in self._parts_below(folder, retired)]
 
     def append(self, rows: DataFrame, part: str | None = None) -> None:
         """Add rows, in few files of even size. Without rows no data file is written.
@@ -102,12 +119,35 @@ class DatedTable:
             if Folder(self.spark, folder).below("part-*") == earlier:
                 no_rows(self.spark, self.types).write.mode("overwrite").parquet(folder)
 
-    def _folders(self, span: TimeRange, without: Collection[date]) -> Iterator[str]:
+    def pack(self, span: TimeRange, upkeep: Upkeep) -> None:
+        """Rewrite the small parts of each crowded partition in a range as one, and retire them.
+
+        A reader may find a row in both for a moment, so this is for tables in which a repeated row means nothing.
+        """
+        chosen = []
+        for parts in by_partition(self.parts(span)):
+            if len(parts) > upkeep.most_parts:
+                sizes = {part: Folder(self.spark, f"{self.path}/{part}").size() for part in parts}
+                chosen += upkeep.parts_to_pack(sizes)
+        if chosen:
+            self.append(self.read_folders(chosen).distinct())
+            self.retired.add(chosen)
+
+    def _avoiding(self, retired: set[str], folder: str) -> list[str]:
+        affected = any(part.startswith(f"{folder}/") for part in retired)
+        return self._parts_below(folder, retired) if affected else [folder]
+
+    def _parts_below(self, folder: str, retired: set[str]) -> list[str]:
+        pattern = "/".join(f"{level}=*" for level in (*self._levels, "part")[folder.count("=") :])
+        parts = (f"{folder}/{name}" for name in Folder(self.spark, f"{self.path}/{folder}").below(pattern))
+        return [part for part in parts if part not in retired]
+
+    def _folders(self, span: TimeRange) -> Iterator[str]:
         for name in Folder(self.spark, self.path).below("date=*"):
-            day = _date_of(name)
+            day = date_of(name)
             if day is None:
                 yield name
-            elif day not in without and _midnight(day) in span.whole(DAY):
+            elif _midnight(day) in span.whole(DAY):
                 if not self._hourly or (_midnight(day) in span and TimeRange.of_days(day, day).end in span):
                     yield name
                 else:
@@ -128,10 +168,15 @@ class DatedTable:
         return rows.sortWithinPartitions(*self._levels, *self.order)
 
 
-def _date_of(folder: str) -> date | None:
-    """None for a date beyond Python's, which a broken clock can produce."""
+def by_partition(parts: Sequence[str]) -> list[list[str]]:
+    """What ``DatedTable.parts`` lists, in one list per partition."""
+    return [list(members) for _, members in groupby(parts, lambda part: part.rpartition("/")[0])]
+
+
+def date_of(folder: str) -> date | None:
+    """The date of a part or partition. ``None`` for one beyond Python's, which a broken clock can produce."""
     try:
-        return date.fromisoformat(folder.removeprefix("date="))
+        return date.fromisoformat(folder.partition("/")[0].removeprefix("date="))
     except ValueError:
         return None
 
@@ -154,20 +199,25 @@ class BatchTable:
         numbered = assign(rows.select(*self.types), batch=f"{batch_id}L")
         replacing_partitions(numbered, "batch").parquet(self.path)
 
-    def write_snapshot(self, rows: DataFrame, batch_id: int) -> None:
-        """Store rows that ``latest`` returns from now on, even if there are none."""
-        self.write(rows, batch_id)
-        Folder(self.spark, f"{self.path}/batch={batch_id}").create()
-
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """The rows of all batches, or of one."""
+        if batch_id is not None:
+            return read_parquet(self.spark, f"{self.path}/batch={batch_id}", self.types)
         return read_parquet(self.spark, self.path, {**self.types, "batch": "bigint"}).drop("batch")
 
+
+class SnapshotTable:
+    """A small table that every stream batch writes anew. A run keeps only its last few snapshots."""
+
+    def __init__(self, spark: SparkSession, path: str, types: Mapping[str, str], kept: int = 16) -> None:
+        self.spark, self.types, self._snapshots, self._kept = spark, dict(types), NumberedFolders(spark, path), kept
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store rows that ``latest`` returns from now on, even if there are none."""
+        self._snapshots.write(rows.select(*self.types), batch_id)
+        self._snapshots.keep_last(self._kept)
+
     def latest(self, before: int | None = None) -> DataFrame:
-        """The rows of the last batch that wrote any, optionally among those before a given one."""
-        if before and Folder(self.spark, f"{self.path}/batch={before - 1}").exists():
-            return read_parquet(self.spark, f"{self.path}/batch={before - 1}", self.types)
-        batches = [n for n in Folder(self.spark, self.path).partitions("batch") if before is None or n < before]
-        if not batches:
-            return no_rows(self.spark, self.types)
-        return read_parquet(self.spark, f"{self.path}/batch={batches[-1]}", self.types)
+        """The rows of the last snapshot, optionally among the batches before a given one."""
+        paths = [path for (number,), path in self._snapshots.entries() if before is None or number < before]
+        return read_parquet(self.spark, paths[-1], self.types) if paths else no_rows(self.spark, self.types)

@@ -1,32 +1,39 @@
 """The stored usage tables.
 
 Polls overlap, so most points are written several times. Rewriting a day's files every 30 seconds would not
-scale, and a failure halfway would lose stored data. A table therefore only ever gains files, filed by the hour of
+scale, and a failure halfway would lose stored data. A write therefore only adds files, filed by the hour of
 their points, and reading merges the rows of a point field by field. The merge ignores order and repetition, so a job
 that stopped at any moment is simply run again.
 
-Rows are ordered by ``run`` and then by ``write_seq``. Agents' own logs are run 0, and every job takes a greater run
-than those before it, so its values win whatever numbers the others use.
+Agents and jobs share one order: ``write_seq``, then ``run``, then ``poll_id``. An agent's write has its own
+``write_seq``. A job borrows the greatest that the table has seen and adds a new ``run``. It thus wins over everything
+stored before it and loses to the agents' next write, however often any of them is applied again.
 """
 
 import hashlib
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmeter.folders import Folder
+from fleetmeter.folders import Folder, HighWaterMark, own_name
+from fleetmeter.functions.numbers import LEAST_BIGINT, is_finite
 from fleetmeter.functions.sql import assign, literal
-from fleetmeter.functions.times import ALL_TIME, DAY, HOUR, TimeRange, bucket_start
+from fleetmeter.functions.times import ALL_TIME, DAY, HOUR, TimeRange, bucket_start, floor_time
 from fleetmeter.operators.joins import union_all
-from fleetmeter.operators.merge import surviving_writes, upsert_points
+from fleetmeter.operators.merge import WRITE_ORDER, surviving_writes, upsert_points
 from fleetmeter.operators.selection import time_extent
-from fleetmeter.schemas import UsageLayout, ddl
-from fleetmeter.sinks.tables import DatedTable, replacing_partitions
+from fleetmeter.schemas import UsageLayout
+from fleetmeter.sinks.tables import DatedTable, by_partition, date_of, replacing_partitions
+from fleetmeter.sinks.upkeep import RetiredParts, Upkeep
 
+_COMPACTED = "_meta/compacted"
+# Starts the name of a part that has one row per point.
+_MERGED = "merged"
 _RESTATEMENT_TYPES = {
     "restated_cluster": "string",
-    "restated_seq": "bigint",
+    "restated_poll": "bigint",
     "restated_hour": "timestamp",
     "valid_revision": "bigint",
 }
@@ -36,61 +43,87 @@ class SchemaMismatch(ValueError):
     """Rows do not fit the table they were meant for."""
 
 
+class Rank(NamedTuple):
+    """Where a job's rows stand in a table's order."""
+
+    write_seq: int
+    run: int
+
+
 class UsageTable:
     """A usage table at ``path``. Any number of jobs may read it and write to it at the same time."""
 
     def __init__(self, spark: SparkSession, path: str, layout: UsageLayout) -> None:
         self.spark, self.path, self.layout = spark, path, layout
-        self._write_types = {"run": "bigint", "write_seq": "bigint", **layout.types}
+        self._write_types = {**dict.fromkeys(WRITE_ORDER, "bigint"), **layout.types}
         self._log = DatedTable(spark, path, {**self._write_types, "revision": "bigint"}, order=layout.key, hourly=True)
         self._restatements = DatedTable(
             spark, f"{path}/_meta/restatements", _RESTATEMENT_TYPES, time="restated_hour", hourly=True
         )
-        self._compacted = f"{path}/_meta/compacted"
+        self._compacted = f"{path}/{_COMPACTED}"
+        self._retired_copies = RetiredParts(spark, self._compacted)
+        self._last_write = HighWaterMark(spark, f"{path}/_meta/last_write", LEAST_BIGINT)
+        self._last_run = HighWaterMark(spark, f"{path}/_meta/last_run", 0)
 
     def read(self, span: TimeRange = ALL_TIME) -> DataFrame:
-        """One row per point. Filters on tags and unused fields are pushed below the merge; compacted dates skip it."""
+        """One row per point. Filters on tags and unused fields are pushed below the merge.
+
+        Compacted dates need no merge and no shuffle, nor do hours that hold nothing but one job's merged points.
+        """
         copies = self._current_copies(span)
-        merged = upsert_points(self._writes(span, without=list(copies)), self.layout)
-        if not copies:
-            return merged
-        compacted = self.spark.read.schema(ddl(self.layout.types)).parquet(*copies.values())
-        return union_all([compacted.where(span.holds("ts")), merged])
+        hours = by_partition([part for part in self._log.parts(span) if date_of(part) not in copies])
+        settled = {first for first, *others in hours if not others and _MERGED in first}
+        unsettled = [part for parts in hours for part in parts if part not in settled]
+        folders = [*sorted(settled), *(f"{_COMPACTED}/{copy}" for copy in copies.values())]
+        points = [upsert_points(self._writes(unsettled, span), self.layout)] if unsettled else []
+        if folders or not points:
+            points.append(self._log.read_folders(folders).where(span.holds("ts")).drop(*WRITE_ORDER, "revision"))
+        return union_all(points)
 
     def writes(self, span: TimeRange = ALL_TIME) -> DataFrame:
-        """The stored rows before merging, without those that a restatement has replaced."""
-        return self._writes(span, without=[])
+        """The stored rows before merging, without those that a restatement has replaced. Rows may repeat."""
+        return self._writes(self._log.parts(span), span)
 
-    def append(self, writes: DataFrame, revision: int | None = None) -> None:
-        """Add rows that carry their own ``write_seq``. They may lack any column but that and the key.
+    def append(self, writes: DataFrame) -> TimeRange | None:
+        """Add rows that carry their own ``write_seq``, and return the range of their times, or ``None`` without rows.
 
-        Only rows that are given a ``revision`` can be restated later.
+        They may lack any column but that and the key.
+        """
+        rows = self._conformed(writes)
+        last, *extent = rows.selectExpr("max(write_seq)", "unix_micros(min(ts))", "unix_micros(max(ts))").first()
+        if last is None:
+            return None
+        # Raised first, so that no job can find these rows and still rank below them.
+        self._last_write.raise_to(last)
+        self._log.append(rows)
+        return TimeRange.covering(*extent)
+
+    def upsert(self, rows: DataFrame, merged: bool = False) -> None:
+        """Add a job's rows: their finite values win over everything stored so far.
+
+        Say that they are ``merged`` if no point has two of them.
         """
-        ordered = writes if "run" in writes.columns else assign(writes, run="0L")
-        self._log.append(self._conformed(ordered).withColumn("revision", F.lit(revision).cast("bigint")))
+        run = self._last_run.value() + 2
+        self._last_run.raise_to(run)
+        ranked = self._conformed(rows, write_seq=f"{self._last_write.value()}L", run=f"{run}L")
+        self._log.append(ranked, _MERGED + own_name() if merged else None)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Add rows as a run of their own: their non-null values win over everything stored."""
-        self.append(assign(rows, run=f"{self.new_run()}L", write_seq="0L"))
+    def rank_for_polls(self) -> Rank:
+        """A rank above everything stored and below the next job's. It stays the same until somebody else writes."""
+        return Rank(self._last_write.value(), self._last_run.value() + 1)
 
-    def restate(self, writes: DataFrame, revision: int) -> None:
-        """Void what the given rows' writes (``cluster_name``, ``write_seq``) stored before ``revision``.
+    def append_polls(self, rows: DataFrame, revision: int) -> None:
+        """Add rows that carry a rank and their ``poll_id``. A greater ``revision`` can restate them."""
+        self._log.append(self._conformed(rows, revision=f"{revision}L"))
+
+    def restate(self, rows: DataFrame, revision: int) -> None:
+        """Void what the given rows' polls (``cluster_name``, ``poll_id``) stored before ``revision``.
 
         This holds in the hours of the rows' ``ts``, so readers of other hours need not look at it.
         """
-        listed = writes.selectExpr("cluster_name", "write_seq", bucket_start("ts", HOUR), f"{revision}L")
+        listed = rows.selectExpr("cluster_name", "poll_id", bucket_start("ts", HOUR), f"{revision}L")
         self._restatements.append(listed.toDF(*_RESTATEMENT_TYPES).distinct())
 
-    def latest_run(self) -> int:
-        """The greatest number that ``new_run`` has given out. The one after it is free for the collection loop."""
-        return max(Folder(self.spark, f"{self.path}/_meta/runs").partitions("run"), default=0)
-
-    def new_run(self, after: int = 0) -> int:
-        """A number above that of every run so far. No stored row is read."""
-        run = max(self.latest_run(), after) + 2
-        Folder(self.spark, f"{self.path}/_meta/runs/run={run}").create()
-        return run
-
     def newest_time(self) -> datetime:
         """The greatest ``ts``, found by reading the last hour only; the epoch if the table is empty."""
         return time_extent(self._log.read(self._log.newest_partition())).end
@@ -98,37 +131,86 @@ class UsageTable:
     def compact(self, span: TimeRange = ALL_TIME) -> None:
         """Store a merged copy of each date in the range, which readers use until that date is written to again."""
         current = self._current_copies(span)
-        for day in (day for day in self._log.dates(span) if day not in current):
-            state = literal(self._state_of(day))
+        for day in sorted(set(map(date_of, self._log.parts(span.whole(DAY)))) - {None, *current}):
+            state = literal(self._state_of(day) + own_name())
             points = upsert_points(self.writes(TimeRange.of_days(day, day)), self.layout)
             replacing_partitions(assign(points, state=state), "state").parquet(f"{self._compacted}/date={day}")
+        self._retire_stale_copies(span)
 
     def compact_into(self, target: "UsageTable", span: TimeRange = ALL_TIME) -> None:
         """Copy only the values that still count into another table, which then reads the same with fewer rows."""
-        target.new_run(after=self.latest_run())
-        target.append(surviving_writes(self.writes(span), self.layout))
-
-    def _writes(self, span: TimeRange, without: list[date]) -> DataFrame:
+        surviving = surviving_writes(self.writes(span), self.layout)
+        target._last_run.raise_to(self._last_run.value() + 2)
+        target._last_write.raise_to(self._last_write.value())
+        target._log.append(target._conformed(surviving))
+
+    def tidy(self, written: TimeRange, upkeep: Upkeep) -> None:
+        """What a stream does after a batch: pack the crowded hours that it wrote to, and merge the date before them."""
+        self._log.pack(written, upkeep)
+        self._restatements.pack(written, upkeep)
+        if written.start:
+            day = floor_time(written.start - timedelta(days=1, seconds=upkeep.settle_seconds), DAY).date()
+            finished = TimeRange.of_days(day, day)
+            copies = (Folder(self.spark, f"{self._compacted}/{copy}") for _, copy in self._copies(finished))
+            if all(copy.age_seconds() >= upkeep.settle_seconds for copy in copies):
+                self.compact(finished)
+        self.free(upkeep.grace_seconds)
+
+    def stored_parts(self, span: TimeRange) -> list[str]:
+        """The parts that hold the hours which a range touches, for ``retire``."""
+        return list(filter(date_of, self._log.parts(span)))
+
+    def retire(self, parts: list[str], span: TimeRange) -> None:
+        """Take what ``stored_parts`` listed for a range out of the table. Anything written since then stays."""
+        restatements = list(filter(date_of, self._restatements.parts(span)))
+        self._log.retired.add(parts)
+        if not self.stored_parts(span):
+            self._restatements.retired.add(restatements)
+        self._retire_stale_copies(span)
+
+    def free(self, grace_seconds: float) -> None:
+        """Remove the files that this run made and that no reader has been given for this long."""
+        for retired in self._all_retired():
+            retired.free(grace_seconds)
+
+    def leftovers(self) -> list[str]:
+        """The folders of other runs that no new reader uses, in an order in which they can be deleted."""
+        return [folder for retired in self._all_retired() for folder in retired.leftovers()]
+
+    def _all_retired(self) -> list[RetiredParts]:
+        return [self._log.retired, self._restatements.retired, self._retired_copies]
+
+    def _writes(self, parts: list[str], span: TimeRange) -> DataFrame:
+        rows = self._log.read_folders(parts).where(span.holds("ts"))
+        if not self._restatements.dates(span):
+            return rows.drop("revision")
         replaced = F.expr(
-            "cluster_name = restated_cluster AND write_seq = restated_seq AND revision < valid_revision "
+            "cluster_name = restated_cluster AND poll_id = restated_poll AND revision < valid_revision "
             f"AND {bucket_start('ts', HOUR)} = restated_hour"
         )
-        restatements = self._restatements.read(span.whole(HOUR), without)
-        return self._log.read(span, without).join(restatements, replaced, "left_anti").drop("revision")
+        return rows.join(self._restatements.read(span.whole(HOUR)), replaced, "left_anti").drop("revision")
 
     def _state_of(self, day: date) -> str:
-        """A digest of everything written to a date. It names the merged copy, so a stale copy is never found."""
-        return "s" + hashlib.sha256(repr([self._log.parts(day), self._restatements.parts(day)]).encode()).hexdigest()
+        """A digest of everything written to a date. It names the merged copy, so a stale copy is never used."""
+        parts = [table.parts(TimeRange.of_days(day, day)) for table in (self._log, self._restatements)]
+        return "s" + hashlib.sha256(repr(parts).encode()).hexdigest()
+
+    def _copies(self, span: TimeRange) -> list[tuple[date, str]]:
+        root = Folder(self.spark, self._compacted)
+        days = root.partitions("date", date.fromisoformat)
+        touched = [day for day in days if TimeRange.of_days(day, None).start in span.whole(DAY)]
+        retired = self._retired_copies.names() if touched else ()
+        return [(day, copy) for day in touched for copy in root.below(f"date={day}/state=*") if copy not in retired]
 
     def _current_copies(self, span: TimeRange) -> dict[date, str]:
-        days = Folder(self.spark, self._compacted).partitions("date", date.fromisoformat)
-        touched = (day for day in days if TimeRange.of_days(day, None).start in span.whole(DAY))
-        folders = {day: f"{self._compacted}/date={day}/state={self._state_of(day)}" for day in touched}
-        return {day: folder for day, folder in folders.items() if Folder(self.spark, folder).exists()}
+        return {day: copy for day, copy in self._copies(span) if self._state_of(day) in copy}
+
+    def _retire_stale_copies(self, span: TimeRange) -> None:
+        self._retired_copies.add(copy for day, copy in self._copies(span) if self._state_of(day) not in copy)
 
-    def _conformed(self, writes: DataFrame) -> DataFrame:
+    def _conformed(self, writes: DataFrame, **constants: str) -> DataFrame:
         given = dict(writes.dtypes)
-        required = ("write_seq", *self.layout.key)
+        required = [name for name in ("write_seq", *self.layout.key) if name not in constants]
         problems = [f"{name} is missing" for name in required if name not in given]
         for name, kind in given.items():
             if name not in self._write_types:
@@ -137,6 +219,8 @@ class UsageTable:
                 problems.append(f"{name} is {kind}, not {self._write_types[name]}")
         if problems:
             raise SchemaMismatch(f"rows do not fit {self.layout.measurement}: {'; '.join(problems)}")
-        absent = {name: f"CAST(NULL AS {kind})" for name, kind in self._write_types.items() if name not in given}
+        absent = {name: f"CAST(NULL AS {kind})" for name, kind in self._log.types.items() if name not in given}
         keyed = {name: f"coalesce({name}, raise_error({literal(f'{name} must not be null')}))" for name in required}
-        return assign(writes, **absent, **keyed)
+        finite = {name: f"IF({is_finite(name)}, {name}, NULL)" for name in self.layout.fields}
+        values = {**finite, **absent, **keyed, **constants}
+        return writes.selectExpr(*(f"{values.get(name, name)} AS {name}" for name in self._log.types))

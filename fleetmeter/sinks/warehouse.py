@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.functions.times import ALL_TIME, TimeRange
 from fleetmeter.schemas import FUNCTIONS, INFRASTRUCTURE
+from fleetmeter.sinks.log_index import LogIndex
 from fleetmeter.sinks.tables import DatedTable
+from fleetmeter.sinks.upkeep import Upkeep
 from fleetmeter.sinks.usage_table import UsageTable
 from fleetmeter.sources.responses import STACKED_TYPES, rejected_responses
 
 
 class Quarantine:
-    """Where failed and malformed responses are kept, whole and with their ``reason``, for inspection."""
+    """Where failed, malformed and expired responses are kept, whole and with their ``reason``, for inspection."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = DatedTable(spark, path, {**STACKED_TYPES, "reason": "string"}, time="polled_at")
@@ -29,20 +31,31 @@ class Quarantine:
         """Each quarantined response once, however many deliveries and runs came across it."""
         return self._table.read(span).distinct()
 
+    def tidy(self, polled: TimeRange, upkeep: Upkeep) -> None:
+        """Pack the crowded dates that a stream's batch may have added to."""
+        self._table.pack(polled, upkeep)
+        self._table.retired.free(upkeep.grace_seconds)
+
+    def leftovers(self) -> list[str]:
+        """The folders of other runs that no new reader uses."""
+        return self._table.retired.leftovers()
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The two usage tables and the quarantine, each at a location of its own."""
+    """The two usage tables, the quarantine and the index of log responses, each at a location of its own."""
 
     functions: UsageTable
     infrastructure: UsageTable
     quarantine: Quarantine
+    log_index: LogIndex
 
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> "Warehouse":
-        """All three as subfolders of ``root``."""
+        """All of them as subfolders of ``root``."""
         return cls(
             UsageTable(spark, f"{root}/functions", FUNCTIONS),
             UsageTable(spark, f"{root}/infrastructure", INFRASTRUCTURE),
             Quarantine(spark, f"{root}/quarantine"),
+            LogIndex(spark, f"{root}/log_index"),
         )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from fleetmeter.functions.numbers import parse_number
 from fleetmeter.functions.sql import bind
 from fleetmeter.functions.times import parse_instant
-from fleetmeter.sources.responses import BodyFormat, parse_responses
+from fleetmeter.sources.responses import POLL, BodyFormat, parse_responses
 
 # The log field behind each column of an invocation report.
 REPORT_FIELDS = {
@@ -15,6 +15,7 @@ REPORT_FIELDS = {
     "pods_mem_limits": "@memorySize",
 }
 REPORT_VALUES = ("billed_duration", "pods_mem_sum_bytes", "pods_mem_limits")
+IS_REPORT = "line.ts IS NOT NULL AND line.billed_duration != 0"
 
 
 def _typed_line() -> str:
@@ -73,4 +74,15 @@ def log_reports(parsed: DataFrame) -> DataFrame:
     """
     origin = ("response_id", "poll_id", "cluster_name", "function_name", "polled_at")
     lines = parsed.selectExpr(*origin, f"posexplode({LOGS_BODY.column}) AS (record_pos, line)")
-    return lines.select(*origin, "record_pos", "line.*").where("ts IS NOT NULL AND billed_duration != 0")
+    return lines.where(IS_REPORT).select(*origin, "record_pos", "line.*")
+
+
+def lambda_series(parsed: DataFrame) -> DataFrame:
+    """Parsed metric and log responses alike as series of a poll: ``function_name``, ``field``, ``times``, ``numbers``.
+
+    The reports of a log response give one series for each of ``REPORT_VALUES``.
+    """
+    measured = f"transform({METRICS_BODY.column}, s -> struct(s.function_name, field, s.times, s.numbers))"
+    each = (f"struct(function_name, '{name}' AS field, r.ts AS times, r.{name} AS numbers)" for name in REPORT_VALUES)
+    logged = bind("r", f"filter({LOGS_BODY.column}, line -> {IS_REPORT})", f"array({', '.join(each)})")
+    return parsed.selectExpr(*POLL, f"inline(coalesce({measured}, {logged}))").where("function_name IS NOT NULL")

@@ -18,24 +18,25 @@ _MOST_BROADCAST_FILES = 32
 
 
 def on_platform(rows: DataFrame, configs: DataFrame, *platforms: str, spread_by: Sequence[str] = ()) -> DataFrame:
-    """Keep the rows of clusters on the given platforms, adding ``platform`` and ``metered``.
+    """Keep the rows of clusters on the given platforms, adding ``platform`` and ``metered`` unless they have them.
 
     A registry that is not known to be small is joined with a salt from the ``spread_by`` columns, by default all
     that hold a single value. A plain join would leave the rows partitioned by cluster, and Spark would then run the
     whole job for the largest cluster in one task.
     """
-    clusters = configs.where(one_of("cluster_type", platforms)).selectExpr(
-        "cluster_name", "cluster_type AS platform", "power_collection <=> 'True' AS metered"
-    )
-    if _is_small(configs):
-        return rows.join(F.broadcast(clusters), "cluster_name")
-    single_values = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    return join_summary(rows, clusters, ["cluster_name"], spread_by or single_values)
+    if {"platform", "metered"} <= set(rows.columns):
+        return rows.where(one_of("platform", platforms))
+    return _joined(rows, configs, platforms, spread_by, "inner")
 
 
 def likely_on_platform(rows: DataFrame, configs: DataFrame, *platforms: str) -> DataFrame:
-    """Drop the rows of other platforms early, if that takes no shuffle. ``on_platform`` must still follow."""
-    return on_platform(rows, configs, *platforms).select(*rows.columns) if _is_small(configs) else rows
+    """Apply ``on_platform`` early, if that takes no shuffle. It must still follow."""
+    return on_platform(rows, configs, *platforms) if _is_small(configs) else rows
+
+
+def with_platform(rows: DataFrame, configs: DataFrame) -> DataFrame:
+    """Like ``on_platform`` for all platforms, but rows of other clusters stay, with nulls."""
+    return _joined(rows, configs, PLATFORMS, (), "left")
 
 
 def unassigned_clusters(responses: DataFrame, configs: DataFrame) -> DataFrame:
@@ -54,6 +55,16 @@ def unassigned_clusters(responses: DataFrame, configs: DataFrame) -> DataFrame:
     )
 
 
+def _joined(rows: DataFrame, configs: DataFrame, platforms: Sequence[str], salt: Sequence[str], how: str) -> DataFrame:
+    clusters = configs.where(one_of("cluster_type", platforms)).selectExpr(
+        "cluster_name", "cluster_type AS platform", "power_collection <=> 'True' AS metered"
+    )
+    if _is_small(configs):
+        return rows.join(F.broadcast(clusters), "cluster_name", how)
+    single_values = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    return join_summary(rows, clusters, ["cluster_name"], salt or single_values, how)
+
+
 def _is_small(configs: DataFrame) -> bool:
     files = configs.inputFiles()
     if not 0 < len(files) <= _MOST_BROADCAST_FILES:

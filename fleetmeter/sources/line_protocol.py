@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.functions.numbers import parse_number
 from fleetmeter.functions.sql import assign, bind, computed_once, literal, named, one_of, switch
@@ -15,13 +15,21 @@ _HEAD = rf"(?:[^ ,\\]++|\\[ ,]?+)++(?:,{_NAME}={_NAME})*+"
 _LINE = rf"(?s)^({_HEAD})(?: ((?:{_NAME}=(?:{_VALUE})(?:,|(?= |$)))++))?+(?: (-?\d++))?+ *+$"
 # The last millisecond of the year 9999.
 _LATEST_MILLIS = 253_402_300_799_999
+_PARTLY_USED = "extra_fields"
+
+
+def read_dump(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` of the text files at or below a path. A carriage return is text unless it ends its line."""
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    return lines.selectExpr(r"regexp_replace(value, r'\r\z', '') AS line")
 
 
 def parse_lines(lines: DataFrame, layouts: Sequence[UsageLayout]) -> DataFrame:
     """Split each ``line`` into ``measurement``, ``tags``, ``fields`` and ``ts``, or give the ``reason`` why not.
 
     A line is ``unreadable``, has ``no_fields``, ``no_time``, an ``unknown_measurement``, only ``unknown_fields`` or a
-    ``bad_value``. Blank lines and comments are skipped, and unknown tags and fields beside known ones are ignored.
+    ``bad_value``. One with ``extra_fields`` beside known ones has that reason, but its known fields count. Blank lines
+    and comments are skipped, and unknown tags are ignored.
     """
     given = lines.where(r"NOT line RLIKE r'^\s*(#|$)'")
     parts = {name: f"regexp_extract(line, r'{_LINE}', {n})" for n, name in enumerate(("head", "pairs", "millis"), 1)}
@@ -47,6 +55,7 @@ def parse_lines(lines: DataFrame, layouts: Sequence[UsageLayout]) -> DataFrame:
         "unknown_measurement": f"NOT {one_of('measurement', map(escaped_measurement, layouts))}",
         "unknown_fields": f"NOT {has_field('{} OR {}')}",
         "bad_value": has_field("{} AND f.number IS NULL OR {} AND f.text IS NULL"),
+        _PARTLY_USED: has_field("NOT ({} OR {})"),
     }
     reason = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in reasons.items())
     return assign(split, reason=f"CASE {reason} END").drop(*parts)
@@ -54,7 +63,8 @@ def parse_lines(lines: DataFrame, layouts: Sequence[UsageLayout]) -> DataFrame:
 
 def merged_points(parsed: DataFrame, layout: UsageLayout) -> DataFrame:
     """One row per point of a table's readable lines. A missing tag is empty, and of two values the greatest wins."""
-    own = parsed.where(f"reason IS NULL AND measurement = {literal(escaped_measurement(layout))}")
+    usable = parsed.where(f"reason IS NULL OR reason = '{_PARTLY_USED}'")
+    own = usable.where(f"measurement = {literal(escaped_measurement(layout))}")
     tags = (f"coalesce(array_max(filter(tags, t -> t.key = '{tag}').text), '') AS {tag}" for tag in layout.tags)
     kinds = {**dict.fromkeys(layout.texts, "text"), **dict.fromkeys(layout.fields, "number")}
     values = {name: f"max({kind}) FILTER (WHERE key = '{field_key(name)}')" for name, kind in kinds.items()}

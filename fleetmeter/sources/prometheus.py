@@ -44,7 +44,7 @@ def range_series(responses: DataFrame, body: BodyFormat = RANGE_BODY, **per_resp
 def series_points(series: DataFrame) -> DataFrame:
     """Unfold series into ``point_pos``, ``ts`` and ``value``. A point needs a time but may lack a value."""
     times = series.selectExpr("* EXCEPT (times)", "posexplode(times) AS (point_pos, ts)")
-    return times.where("ts IS NOT NULL").selectExpr("* EXCEPT (numbers)", "numbers[point_pos] AS value")
+    return times.where("ts IS NOT NULL").selectExpr("* EXCEPT (numbers)", "get(numbers, point_pos) AS value")
 
 
 def scan_range_payloads(responses: DataFrame) -> DataFrame:

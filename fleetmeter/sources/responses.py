@@ -30,6 +30,9 @@ STACKED_TYPES = {
     "body": "string",
 }
 
+IS_REJECTED = "outcome IN ('failed', 'malformed')"
+REJECTED_COLUMNS = (*(name for name in STACKED_TYPES if name != "body"), "rejected_body AS body", "outcome AS reason")
+
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 )
@@ -78,13 +81,13 @@ def of_same_polls(responses: DataFrame, others: DataFrame) -> DataFrame:
     return join_summary(responses, others.select(*POLL).distinct(), POLL, ["response_id"], "left_semi")
 
 
-def by_poll(rows: DataFrame) -> DataFrame:
-    """Bring the rows of each poll together, so that nothing which is grouped within a poll shuffles again.
+def by_poll(parsed: DataFrame) -> DataFrame:
+    """Bring the parsed, stacked responses of each poll together and drop their repeats there.
 
-    Copies must be gone by now. What is left of a poll is one agent's requests for five minutes of one cluster, which
-    does not grow with the table, and the polls of a dominant cluster spread over all tasks.
+    Nothing that is grouped within a poll then shuffles again. A poll is one agent's requests for five minutes of one
+    cluster, which does not grow with the table, and the polls of a dominant cluster spread over all tasks.
     """
-    return rows.repartition(*POLL)
+    return parsed.repartition(*POLL).dropDuplicates(["response_id", *POLL, "source"])
 
 
 def parse_deliveries(responses: DataFrame, *formats: BodyFormat) -> DataFrame:
@@ -92,8 +95,10 @@ def parse_deliveries(responses: DataFrame, *formats: BodyFormat) -> DataFrame:
 
     ``body`` is replaced by an ``outcome`` (``failed``, ``malformed``, ``empty`` or ``usable``) and by the typed column
     of each format. Only a failed or malformed response keeps its text, as ``rejected_body``. For several formats the
-    responses must be stacked.
+    responses must be stacked. Responses that are parsed already pass through.
     """
+    if "outcome" in responses.columns:
+        return responses
     own = {form: f"source = {literal(form.source)}" if len(formats) > 1 else "true" for form in formats}
     sealed = computed_once(responses, seal="xxhash64(body)")
     framed = computed_once(sealed, **{form.column: _framed(form, own[form]) for form in formats})
@@ -123,8 +128,7 @@ def parse_responses(responses: DataFrame, *formats: BodyFormat) -> DataFrame:
 
 def rejected_responses(parsed: DataFrame) -> DataFrame:
     """The parsed, stacked responses that failed or are malformed, as they landed and with their ``reason``."""
-    renamed = parsed.withColumnsRenamed({"rejected_body": "body", "outcome": "reason"})
-    return renamed.where("reason IN ('failed', 'malformed')").select(*STACKED_TYPES, "reason")
+    return parsed.where(IS_REJECTED).selectExpr(*REJECTED_COLUMNS)
 
 
 def _framed(form: BodyFormat, applies: str) -> str:

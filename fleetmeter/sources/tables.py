@@ -1,16 +1,20 @@
 """Read the input tables, which lie side by side in one folder as ``<name>.parquet``."""
 
+import time
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from datetime import UTC, datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from fleetmeter.folders import Folder
+from fleetmeter.folders import Folder, NumberedFolders
+from fleetmeter.functions.times import MICROSECOND, TimeRange, from_micros, to_micros
 from fleetmeter.schemas import INPUT_SCHEMAS
 
 _BYTES_PER_TASK = 128 * 1024 * 1024
 _LEAST_BYTES_PER_SHARE = 32 * 1024
-_MOST_SHARES = 8
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,18 +27,45 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_responses(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of responses, in enough tasks to parse it on all cores without a shuffle.
+def spread_for_parsing(responses: DataFrame, data_dir: str, tables: Sequence[str]) -> DataFrame:
+    """Deal the responses of some tables out if their files would leave most cores idle.
 
-    Bodies compress so well that one small file can hold a lot of work. Several tasks then read it and each keeps
-    its share. A table that fills the cores anyway is read once.
+    Bodies compress so well that one small file can hold a lot of work. Larger tables are parsed where they are read.
     """
-    table, size = read_table(spark, data_dir, name), Folder(spark, table_path(data_dir, name)).size()
-    tasks = max(1, len(table.inputFiles()), size // _BYTES_PER_TASK)
-    shares = min(_MOST_SHARES, spark.sparkContext.defaultParallelism // tasks, size // _LEAST_BYTES_PER_SHARE)
-    if shares < 2:
-        return table
-    return reduce(DataFrame.union, (table.where(f"pmod(hash(response_id), {shares}) = {n}") for n in range(shares)))
+    spark = responses.sparkSession
+    files, size = map(sum, zip(*(Folder(spark, table_path(data_dir, name)).files_and_size() for name in tables)))
+    shares = min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_SHARE)
+    tasks = max(1, files, size // _BYTES_PER_TASK)
+    return responses.repartition(shares, "response_id") if shares >= 2 * tasks else responses
+
+
+class Registry:
+    """The cluster registry of an input folder over time.
+
+    The table ``cluster_configs`` holds from the beginning. Each published version replaces it whole from its start on.
+    Every call looks at the folder anew, so a running stream notices changes.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self._first = spark, table_path(folder, "cluster_configs")
+        self._versions = NumberedFolders(spark, f"{folder}/cluster_config_versions")
+
+    def publish(self, configs: DataFrame, start: datetime) -> None:
+        """Add a version, which may be empty. Of two with the same start the one published later holds."""
+        conformed = configs.to(StructType.fromDDL(INPUT_SCHEMAS["cluster_configs"]))
+        self._versions.write(conformed.hint("rebalance"), to_micros(start), time.time_ns())
+
+    def during(self, span: TimeRange) -> list[tuple[TimeRange, DataFrame]]:
+        """Each version that is in force at some time of a range, after the whole range in which it is."""
+        paths = {None: self._first, **{from_micros(start): path for (start, _), path in self._versions.entries()}}
+        terms = (TimeRange(start, after and after - MICROSECOND) for start, after in pairwise([*paths, None]))
+        reader = self.spark.read.schema(INPUT_SCHEMAS["cluster_configs"])
+        return [(term, reader.parquet(paths[term.start])) for term in terms if term.overlaps(span)]
+
+    def current(self) -> DataFrame:
+        """The version that is in force now."""
+        now = datetime.now(UTC)
+        return self.during(TimeRange(now, now))[0][1]
 
 
 @dataclass(frozen=True)
@@ -53,11 +84,14 @@ class Landing:
 
     def stream(self, name: str) -> DataFrame:
         """The files that land anywhere below a table's folder, as a stream with the declared schema."""
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name]).option("recursiveFileLookup", "true")
+        # Without a base path of its own, Spark would refuse a table that is a single file.
+        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
+        reader = reader.options(recursiveFileLookup=True, basePath=self.folder)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(table_path(self.folder, name))
 
-    def configs(self) -> DataFrame:
-        """The cluster registry as it is now."""
-        return read_table(self.spark, self.config_dir or self.folder, "cluster_configs")
+    @property
+    def registry(self) -> Registry:
+        """The cluster registry."""
+        return Registry(self.spark, self.config_dir or self.folder)

@@ -1,90 +1,124 @@
-"""What the collection loop remembers between batches, in its checkpoint folder."""
+"""What a stream of polls remembers between batches, in its checkpoint folder."""
 
-from collections.abc import Iterator
+from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmeter.folders import Folder
+from fleetmeter.folders import Folder, HighWaterMark, NumberedFolders, is_own
+from fleetmeter.functions.numbers import LEAST_BIGINT, MICROS_PER_SECOND
 from fleetmeter.functions.sql import assign
+from fleetmeter.functions.times import to_micros
 from fleetmeter.session import cut_lineage
 from fleetmeter.sinks.usage_table import UsageTable
 from fleetmeter.sources.responses import of_same_polls
 
-# Shelves stand in nested racks, named by these high bits of their greatest poll id.
-_RACK_SHIFTS = (36, 24, 12)
-_LEAST_POLL = -(1 << 63)
+
+class PollExtent(NamedTuple):
+    """The greatest and least ``poll_id`` of a batch, and its least and greatest ``polled_at`` in epoch microseconds."""
+
+    last_poll: int
+    first_poll: int
+    polled_from: int
+    polled_until: int
+
+    @classmethod
+    def of(cls, responses: DataFrame) -> "PollExtent | None":
+        """``None`` without responses. Times are cut off at the present, so a clock that runs ahead ages nothing."""
+        polled = f"least(unix_micros(polled_at), {to_micros(datetime.now(UTC))}L)"
+        ends = responses.selectExpr("max(poll_id)", "min(poll_id)", f"min({polled})", f"max({polled})").first()
+        return None if ends[0] is None else cls(*ends)
 
 
 class ResponseArchive:
-    """The parsed responses of past batches, each batch on a shelf named by its least and greatest ``poll_id``.
+    """The parsed responses of recent batches, each batch on a shelf that is named by its ``PollExtent``.
 
-    Poll ids rise with time, so a lookup for current polls lists only the last racks. One for an old poll opens only
-    the shelves that can hold it.
+    A lookup opens only the shelves that can hold one of its polls.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark, self.path = spark, path
+        self.spark, self._shelves = spark, NumberedFolders(spark, f"{path}/shelves")
+        self._last_forgotten = HighWaterMark(spark, f"{path}/last_forgotten_poll", LEAST_BIGINT)
+        self._forgotten_before = HighWaterMark(spark, f"{path}/forgotten_before", LEAST_BIGINT)
 
-    def add(self, parsed: DataFrame, batch_id: int, first_poll: int, last_poll: int) -> None:
+    def add(self, parsed: DataFrame, batch_id: int, extent: PollExtent) -> None:
         """File one batch. Filing it twice is harmless, as repeated responses count once."""
-        racks = "/".join(f"rack={last_poll >> shift}" for shift in _RACK_SHIFTS)
-        filed = assign(parsed, rejected_body="string(NULL)", batch=f"{batch_id}L")
-        filed.write.mode("append").parquet(f"{self.path}/{racks}/polls={first_poll}_{last_poll}")
+        self._shelves.write(assign(parsed, rejected_body="string(NULL)", batch=f"{batch_id}L"), *extent)
 
     def earlier_parts(self, parsed: DataFrame, batch_id: int, first_poll: int) -> DataFrame | None:
         """What earlier batches hold of the polls in ``parsed``, or ``None`` if all of these are new."""
-        shelves = list(self._shelves(self.path, _RACK_SHIFTS, first_poll))
+        shelves = [(extent, path) for extent, path in self._listed() if extent.last_poll >= first_poll]
         if not shelves:
             return None
-        ranges = ", ".join(f"array({first}L, {last}L, {number}L)" for number, (last, first, _) in enumerate(shelves))
+        ranges = ", ".join(f"array({one.first_poll}L, {one.last_poll}L, {n}L)" for n, (one, _) in enumerate(shelves))
         holding = f"explode(filter(array({ranges}), shelf -> poll_id BETWEEN shelf[0] AND shelf[1])) AS shelf"
         wanted = parsed.select("poll_id").distinct().selectExpr(holding).distinct().collect()
         if not wanted:
             return None
         reader = self.spark.read.schema(assign(parsed, batch="0L").schema)
-        filed = reader.parquet(*(shelves[row.shelf[2]][2] for row in wanted))
+        filed = reader.parquet(*(shelves[row.shelf[2]][1] for row in wanted))
         candidates = filed.where(f"batch < {batch_id} AND poll_id >= {first_poll}L").drop("batch")
-        parts = cut_lineage(each_once(of_same_polls(candidates, parsed)))
+        parts = cut_lineage(of_same_polls(candidates, parsed))
         return None if parts.isEmpty() else parts
 
-    def last_poll(self) -> int | None:
+    def last_poll(self) -> int:
         """The greatest poll id filed so far."""
-        return next((last for last, _, _ in self._shelves(self.path, _RACK_SHIFTS, _LEAST_POLL)), None)
+        return max([self.last_forgotten_poll(), *(extent.last_poll for extent, _ in self._listed())])
+
+    def last_forgotten_poll(self) -> int:
+        """Every poll after this one is still whole in the archive."""
+        return self._last_forgotten.value()
+
+    def forget(self, now: PollExtent, retention_seconds: float) -> None:
+        """Give up the shelves that were polled more than the retention period before a batch."""
+        limit = now.polled_until - round(retention_seconds * MICROS_PER_SECOND)
+        if old := [(extent, path) for extent, path in self._listed() if extent.polled_until < limit]:
+            self._last_forgotten.raise_to(max(extent.last_poll for extent, _ in old))
+            self._forgotten_before.raise_to(limit)
+            for path in filter(is_own, (path for _, path in old)):
+                Folder(self.spark, path).remove_if_own()
+
+    def too_old(self, retention_seconds: float) -> str | None:
+        """A condition for the responses whose poll may have been forgotten, or ``None`` while none has been.
+
+        One that was polled in the later half of the retention period is taken for a new poll whatever its id, so
+        that a stray id or a restarted counter cannot stop collection.
+        """
+        if (last := self.last_forgotten_poll()) == LEAST_BIGINT:
+            return None
+        recent = self._forgotten_before.value() + round(retention_seconds * MICROS_PER_SECOND / 2)
+        return f"(poll_id <= {last}L AND unix_micros(polled_at) < {recent}L)"
+
+    def leftovers(self) -> list[str]:
+        """The shelves that other runs made and that are past the retention period."""
+        limit = self._forgotten_before.value()
+        return [path for extent, path in self._listed() if extent.polled_until < limit and not is_own(path)]
 
-    def _shelves(self, path: str, shifts: tuple[int, ...], from_poll: int) -> Iterator[tuple[int, int, str]]:
-        """The last poll, first poll and path of every shelf that reaches ``from_poll``, the latest first."""
-        if shifts:
-            for rack in reversed(Folder(self.spark, path).partitions("rack")):
-                if rack >= from_poll >> shifts[0]:
-                    yield from self._shelves(f"{path}/rack={rack}", shifts[1:], from_poll)
-            return
-        ends = Folder(self.spark, path).partitions("polls", lambda name: tuple(map(int, name.split("_")[::-1])))
-        yield from ((last, first, f"{path}/polls={first}_{last}") for last, first in ends[::-1] if last >= from_poll)
+    def _listed(self) -> list[tuple[PollExtent, str]]:
+        return [(PollExtent(*numbers), path) for numbers, path in self._shelves.entries()]
 
 
-class PollRuns:
-    """The run under which the loop stores each poll in a table.
+class PollRanks:
+    """The rank under which the loop stores each poll in a table.
 
-    Polls that come after another job has written to the table must win over that job, and earlier ones must not,
-    even if they are assembled again. So runs rise with the poll id, and the first poll of each is remembered.
+    Polls that come after somebody else has written to the table must win over that write, and earlier ones must not,
+    even if they are assembled again. So ranks rise with the poll id, and the last poll before each is remembered.
     """
 
-    def __init__(self, path: str, table: UsageTable, archive: ResponseArchive) -> None:
-        self.path, self.table, self.archive = path, table, archive
-
-    def from_poll(self, least_poll: int) -> str:
-        """The run as an expression of ``poll_id``, for polls from the given one on."""
-        spark, current = self.table.spark, self.table.latest_run() + 1
-        runs = Folder(spark, self.path).partitions("run", lambda name: tuple(map(int, name.split("_"))))
-        if not runs or runs[-1][0] < current:
-            last_poll = self.archive.last_poll()
-            runs.append((current, _LEAST_POLL if last_poll is None else last_poll + 1))
-            Folder(spark, f"{self.path}/run={current}_{runs[-1][1]}").create()
-        settled = max((run for run, first in runs if first <= least_poll), default=runs[0][0])
-        later = (f"IF(poll_id >= {first}L, {run}L, NULL)" for run, first in reversed(runs) if first > least_poll)
-        return f"coalesce({', '.join([*later, f'{settled}L'])})"
-
-
-def each_once(parsed: DataFrame) -> DataFrame:
-    """Parsed responses of several batches without their repeats."""
-    return parsed.dropDuplicates(["source", "response_id"])
+    def __init__(self, path: str, table: UsageTable) -> None:
+        self.table, self._steps = table, NumberedFolders(table.spark, path)
+
+    def ranked(self, rows: DataFrame, first_poll: int, last_known_poll: int) -> DataFrame:
+        """Add ``write_seq`` and ``run`` to rows of polls from ``first_poll`` on."""
+        steps, current = [numbers for numbers, _ in self._steps.entries()], self.table.rank_for_polls()
+        if not steps or steps[-1][1:] < current:
+            steps.append((last_known_poll, *current))
+            self._steps.add(*steps[-1])
+        needed = steps[max(0, sum(after < first_poll for after, *_ in steps) - 1) :]
+        listed = [f"struct({after}L AS after_poll, {seq}L AS write_seq, {run}L AS run)" for after, seq, run in needed]
+        reached = f"try_element_at(filter(array({', '.join(listed)}), step -> step.after_poll < poll_id), -1)"
+        return rows.selectExpr("*", f"inline(array(coalesce({reached}, {listed[0]})))").drop("after_poll")
+
+    def forget_through(self, poll_id: int) -> None:
+        """Give up the ranks that only polls up to this one have."""
+        self._steps.keep_last(1 + sum(after > poll_id for (after, *_), _ in self._steps.entries()))

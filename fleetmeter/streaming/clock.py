@@ -9,7 +9,6 @@ A *straggler* is a row whose file lands after the watermark has passed its arriv
 so it is kept in the checkpoint folder, where it shows which time range to backfill.
 """
 
-import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from fleetmeter.folders import Folder
+from fleetmeter.folders import Folder, NumberedFolders
 from fleetmeter.functions.numbers import MICROS_PER_SECOND
 from fleetmeter.functions.sql import assign, named
 from fleetmeter.functions.times import MINUTE, ceil_micros, floor_micros, micros, to_micros
@@ -36,10 +35,18 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Arrivals:
-    """The unfiltered stream of one input table."""
+    """The unfiltered stream of one input table, and that of the heartbeats which also move its clock."""
 
     table: str
     rows: DataFrame
+    ticks: DataFrame
+
+    @classmethod
+    def of(cls, table: str, rows: DataFrame, options: StreamOptions) -> "Arrivals":
+        """A table's rows with the heartbeats of ``advance_clock``."""
+        Folder(rows.sparkSession, _ticks_folder(options)).create()
+        ticks = rows.sparkSession.readStream.text(_ticks_folder(options))
+        return cls(table, rows, ticks.selectExpr("timestamp_micros(bigint(value)) AS arrived_at"))
 
     @property
     def time(self) -> str:
@@ -71,10 +78,8 @@ def aggregate_until_closed(
     must follow from the keys. Every row opens a session from its arrival to the group's deadline, so all
     sessions of a group merge into one that ends there.
     """
-    spark, arrival = rows.sparkSession, source.time
-    Folder(spark, _ticks_folder(options)).create()
-    ticks = spark.readStream.text(_ticks_folder(options)).selectExpr(f"timestamp_micros(bigint(value)) AS {arrival}")
-    ticks = ticks.union(source.rows.select(arrival))
+    arrival = source.time
+    ticks = source.rows.select(arrival).union(source.ticks)
     deadline = ceil_micros(f"{last_time} + {micros(options.horizon_seconds)}", MINUTE)
     signals = assign(rows, deadline=deadline).unionByName(ticks, allowMissingColumns=True)
     # A batch may have only rows or only ticks. Behind a generator the state's key has the same schema either way.
@@ -100,28 +105,36 @@ def for_each_closed_batch(
     closed: DataFrame, sources: Sequence[Arrivals], options: StreamOptions, handle: BatchHandler
 ) -> StreamingQuery:
     """Hand every non-empty batch of closed groups to ``handle``, and keep the stragglers of the sources aside."""
-    arrived = (
-        source.rows.selectExpr(f"{source.time} AS arrived_at", f"struct(*) AS {source.table}") for source in sources
-    )
+    tables = [source.table for source in sources]
+    watermark = _Watermark(closed.sparkSession, options, len(sources))
+
+    def arrived(source: Arrivals) -> DataFrame:
+        rows = source.rows.selectExpr(f"{source.time} AS arrived_at", f"struct(*) AS {source.table}")
+        return assign(rows.unionByName(source.ticks, allowMissingColumns=True), origin=f"'{source.table}'")
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        behind = f"arrived_at <= timestamp_millis({_watermark_before(spark, options, batch_id)}L)"
+        behind = f"unix_micros(arrived_at) <= {watermark.before(batch_id)}L"
+        missed = (f"IF({behind}, {table}, NULL) AS {table}" for table in tables)
         # Computing the batch in full, and only once, is what saves the stream's state.
-        kept = batch.where(f"closed IS NOT NULL OR {behind}").persist()
+        kept = batch.selectExpr("closed", "origin", "arrived_at", *missed).persist()
         try:
-            finished, *missed = kept.selectExpr("count(closed)", *(f"count({one.table})" for one in sources)).first()
-            for source, count in zip(sources, missed):
+            counts = ", ".join(f"count({table})" for table in tables)
+            times = ", ".join(f"max(IF(origin = '{table}', unix_micros(arrived_at), 0L))" for table in tables)
+            finished, counts, times = kept.selectExpr("count(closed)", f"array({counts})", f"array({times})").first()
+            watermark.note(batch_id, times)
+            for table, count in zip(tables, counts):
                 if count:
-                    log.warning("%d row(s) of %s landed out of order and were kept aside", count, source.table)
-                    rows = kept.where(f"{source.table} IS NOT NULL").select(f"{source.table}.*")
-                    stragglers(spark, options, source.table).write(rows, batch_id)
+                    log.warning("%d row(s) of %s landed out of order and were kept aside", count, table)
+                    rows = kept.where(f"{table} IS NOT NULL").select(f"{table}.*")
+                    stragglers(batch.sparkSession, options, table).write(rows, batch_id)
             if finished:
                 handle(kept.where("closed IS NOT NULL").select("closed.*"), batch_id)
         finally:
             kept.unpersist()
 
-    return launch(union_all([*arrived, closed.selectExpr("struct(*) AS closed")]), options, split)
+    signals = union_all([*map(arrived, sources), closed.selectExpr("struct(*) AS closed")])
+    watermark.query = launch(signals, options, split)
+    return watermark.query
 
 
 def stragglers(spark: SparkSession, options: StreamOptions, table: str) -> BatchTable:
@@ -130,12 +143,35 @@ def stragglers(spark: SparkSession, options: StreamOptions, table: str) -> Batch
     return BatchTable(spark, f"{options.checkpoint}/stragglers/{table}", types)
 
 
-def _watermark_before(spark: SparkSession, options: StreamOptions, batch_id: int) -> int:
-    """The epoch milliseconds up to which Spark drops a batch's rows: the watermark of the batch before it."""
-    if not batch_id:
-        return 0
-    _, metadata, *_ = Folder(spark, f"{options.checkpoint}/query/offsets").text(str(batch_id - 1)).splitlines()
-    return json.loads(metadata)["batchWatermarkMs"]
+class _Watermark:
+    """The arrival time up to which Spark may drop a batch's rows, which is the watermark of the batch before it.
+
+    The query's progress report names it. After a restart there is no report yet, so each batch also notes how far every
+    source has got, from which the same value follows.
+    """
+
+    def __init__(self, spark: SparkSession, options: StreamOptions, sources: int) -> None:
+        self.query: StreamingQuery | None = None
+        self._notes = NumberedFolders(spark, f"{options.checkpoint}/arrived")
+        self._disorder, self._sources = options.disorder_seconds * MICROS_PER_SECOND, sources
+
+    def before(self, batch_id: int) -> int:
+        """In epoch microseconds."""
+        progress = self.query and self.query.lastProgress
+        if progress is not None and "watermark" in progress.eventTime:
+            return to_micros(datetime.fromisoformat(progress.eventTime["watermark"]))
+        slowest = min(self._arrived_by(batch_id - 2)) - 1
+        return max(0, slowest - slowest % (MINUTE * MICROS_PER_SECOND) - self._disorder)
+
+    def note(self, batch_id: int, latest_arrivals: Sequence[int | None]) -> None:
+        """Record the latest arrival of each source in a batch."""
+        earlier = self._arrived_by(batch_id - 1)
+        self._notes.add(batch_id, *(max(before, latest or 0) for before, latest in zip(earlier, latest_arrivals)))
+        self._notes.keep_last(sum(number >= batch_id - 2 for (number, *_), _ in self._notes.entries()))
+
+    def _arrived_by(self, batch_id: int) -> list[int]:
+        noted = [arrivals for (number, *arrivals), _ in self._notes.entries() if number <= batch_id]
+        return noted[-1] if noted else [0] * self._sources
 
 
 def _ticks_folder(options: StreamOptions) -> str:

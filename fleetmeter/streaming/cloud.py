@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetmeter.functions.sql import assign
-from fleetmeter.functions.times import MINUTE
+from fleetmeter.functions.times import MINUTE, micros
 from fleetmeter.operators.joins import union_all
 from fleetmeter.plans import aws, gcf
 from fleetmeter.session import run_together
 from fleetmeter.sinks.tables import BatchTable
 from fleetmeter.sinks.warehouse import Quarantine
-from fleetmeter.sources.cloudwatch import LOGS_BODY, REPORT_VALUES, log_reports
-from fleetmeter.sources.responses import parse_deliveries, rejected_responses, stack_responses
+from fleetmeter.sources.cloudwatch import IS_REPORT, LOGS_BODY, REPORT_VALUES
+from fleetmeter.sources.responses import IS_REJECTED, REJECTED_COLUMNS, parse_deliveries, stack_responses
 from fleetmeter.streaming.clock import Arrivals, distinct_until_closed, for_each_closed_batch
 from fleetmeter.streaming.runtime import StreamOptions
 
@@ -51,7 +51,7 @@ def start_lambda_minutes(
     def store(closed: DataFrame, batch_id: int) -> None:
         table.write(aws.period_statistics(closed, period), batch_id)
 
-    source = Arrivals("lambda_observations", observations)
+    source = Arrivals.of("lambda_observations", observations, options)
     return for_each_closed_batch(_closed_observations(source, period, options), [source], options, store)
 
 
@@ -63,7 +63,7 @@ def start_gcf_minutes(
     def store(closed: DataFrame, batch_id: int) -> None:
         table.write(gcf.align_sum(closed, period), batch_id)
 
-    source = Arrivals("gcf_points", points)
+    source = Arrivals.of("gcf_points", points, options)
     closed_points = distinct_until_closed(gcf.usable_points(points), gcf.POINT, period, source, options)
     return for_each_closed_batch(closed_points, [source], options, store)
 
@@ -79,24 +79,26 @@ def start_lambda_log_join(
 
     Both streams share one watermark, that of the slower, so the two sides of a period close in the same batch
     and are joined there. Every log poll moves it, also one that failed or found nothing. After a restart it moves
-    on once each side has had a row or the clock is advanced. Unusable responses go straight to the quarantine.
+    on once each side has had a row or the clock is advanced.
+
+    A log body is parsed once: an unusable response passes through the state beside the reports, and reaches the
+    quarantine as soon as the watermark has passed its period.
     """
-    observed, polled = Arrivals("lambda_observations", observations), Arrivals(LOGS_BODY.source, log_responses)
-    parsed = parse_deliveries(stack_responses(lambda _: log_responses, [LOGS_BODY.source]), LOGS_BODY)
+    observed = Arrivals.of("lambda_observations", observations, options)
+    polled = Arrivals.of(LOGS_BODY.source, log_responses, options)
+    findings = _reports_and_rejections(log_responses, options)
     sides = {
         "observation": _closed_observations(observed, period, options),
-        "report": distinct_until_closed(log_reports(parsed), aws.REPORT, period, polled, options),
-        "rejected": rejected_responses(parsed),
+        "log": distinct_until_closed(findings, [*aws.REPORT, "rejected"], period, polled, options),
     }
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        part = {name: batch.where(f"side = '{name}'") for name in sides}
-        metrics = aws.period_statistics(part["observation"], period)
-        joined = metrics.join(aws.resample_mean(part["report"], period=period), list(aws.FUNCTION_PERIOD))
+        metrics = aws.period_statistics(batch.where("side = 'observation'"), period)
+        log_means = aws.resample_mean(batch.where("side = 'log' AND rejected IS NULL"), period=period)
         run_together(
             batch.sparkSession,
-            lambda: tables.minutes.write(joined, batch_id),
-            lambda: tables.quarantine.add(part["rejected"]),
+            lambda: tables.minutes.write(metrics.join(log_means, list(aws.FUNCTION_PERIOD)), batch_id),
+            lambda: tables.quarantine.add(batch.where("rejected IS NOT NULL").select("rejected.*")),
         )
 
     stacked = union_all(assign(rows, side=f"'{name}'") for name, rows in sides.items())
@@ -105,3 +107,14 @@ def start_lambda_log_join(
 
 def _closed_observations(source: Arrivals, period: float, options: StreamOptions) -> DataFrame:
     return distinct_until_closed(aws.usable_observations(source.rows), aws.OBSERVATION, period, source, options)
+
+
+def _reports_and_rejections(log_responses: DataFrame, options: StreamOptions) -> DataFrame:
+    """A row per report, and one per ``rejected`` response. That one is timed as early as is still on time."""
+    parsed = parse_deliveries(stack_responses(lambda _: log_responses, [LOGS_BODY.source]), LOGS_BODY)
+    rejected = f"IF({IS_REJECTED}, struct({', '.join(REJECTED_COLUMNS)}), NULL) AS rejected"
+    origin = ("cluster_name", "function_name", "polled_at")
+    lines = parsed.selectExpr(*origin, rejected, f"explode_outer({LOGS_BODY.column}) AS line")
+    found = lines.where(f"rejected IS NOT NULL OR {IS_REPORT}").select(*origin, "rejected", "line.*")
+    earliest = f"timestamp_micros(unix_micros(polled_at) - {micros(options.horizon_seconds)})"
+    return assign(found, ts=f"coalesce(ts, {earliest})")

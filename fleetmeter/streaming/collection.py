@@ -1,27 +1,58 @@
 """The endless collection loop: keep both usage tables current as poll responses land.
 
-A poll's rows depend on all of its responses, and those may land in different batches, any time apart. Each
-batch is therefore archived. When a later one adds to a poll, the poll is assembled again from the archive and
-its earlier rows are restated. Nothing is held in memory between batches and no response is ever too late.
+A poll's rows depend on all of its responses, and those may land in different batches, days apart. Each batch is
+therefore archived for a retention period. When a later one adds to a poll, the poll is assembled again from the archive
+and its earlier rows are restated. Nothing is held in memory between batches.
+
+A response that lands after its poll has left the archive is counted in the log and kept in the quarantine as
+``expired``. Collecting its time range as a batch job brings it in.
 """
 
+import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetmeter.functions.sql import assign
+from fleetmeter.functions.times import TimeRange
 from fleetmeter.jobs.collect import parse_for_usage
 from fleetmeter.operators.joins import union_all
 from fleetmeter.plans.polled import function_rows, system_rows
 from fleetmeter.session import cut_lineage, run_together
 from fleetmeter.sinks.usage_table import UsageTable
-from fleetmeter.sinks.warehouse import Warehouse
-from fleetmeter.sources.responses import stack_responses
+from fleetmeter.sinks.warehouse import Quarantine, Warehouse
+from fleetmeter.sources.responses import POLL_WINDOW_SECONDS, of_same_polls, stack_responses
 from fleetmeter.sources.tables import Landing
-from fleetmeter.streaming.archive import PollRuns, ResponseArchive, each_once
-from fleetmeter.streaming.runtime import StreamOptions, for_each_batch
+from fleetmeter.streaming.archive import PollExtent, PollRanks, ResponseArchive
+from fleetmeter.streaming.runtime import StreamOptions, launch
+
+log = logging.getLogger(__name__)
+
+type RowsOfPolls = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class PollBatch:
+    """The polls to which a batch has added a response.
+
+    Attributes:
+        number: The stream's number for the batch.
+        extent: The ids and times of the batch's own responses.
+        last_known_poll: The greatest poll id before this batch.
+        configs: The cluster registry as it is now.
+        polls: All parsed responses of those polls so far.
+        earlier: The part of them that earlier batches brought, if any.
+    """
+
+    number: int
+    extent: PollExtent
+    last_known_poll: int
+    configs: DataFrame
+    polls: DataFrame
+    earlier: DataFrame | None
 
 
 def start_collection(landing: Landing, warehouse: Warehouse, options: StreamOptions) -> StreamingQuery:
@@ -31,30 +62,73 @@ def start_collection(landing: Landing, warehouse: Warehouse, options: StreamOpti
     read anew for each batch. End the loop with the query's ``stop``, or from another process with
     ``streaming.runtime.request_stop``.
     """
-    spark = landing.spark
-    archive = ResponseArchive(spark, f"{options.checkpoint}/responses")
-    targets = {warehouse.functions: function_rows, warehouse.infrastructure: system_rows}
 
-    def collect(batch: DataFrame, batch_id: int) -> None:
-        configs, parsed = landing.configs(), parse_for_usage(batch)
-        first_poll, last_poll = parsed.selectExpr("min(poll_id)", "max(poll_id)").first()
-        earlier = archive.earlier_parts(parsed, batch_id, first_poll)
-        polls = parsed if earlier is None else cut_lineage(each_once(union_all([parsed, earlier])))
+    def store(batch: PollBatch, table: UsageTable, rows_of: RowsOfPolls) -> None:
+        ranks = PollRanks(f"{options.checkpoint}/ranks/{table.layout.measurement}", table)
+        rows = ranks.ranked(rows_of(batch.polls, batch.configs), batch.extent.first_poll, batch.last_known_poll)
+        table.append_polls(rows, batch.number)
+        if batch.earlier is not None:
+            table.restate(rows_of(batch.earlier, batch.configs), batch.number)
+        table.tidy(_polled(batch.extent).widened(before=POLL_WINDOW_SECONDS), options.upkeep)
+        ranks.forget_through(response_archive(landing.spark, options.checkpoint).last_forgotten_poll())
+
+    def collect(batch: PollBatch) -> None:
+        run_together(
+            landing.spark,
+            partial(store, batch, warehouse.functions, function_rows),
+            partial(store, batch, warehouse.infrastructure, system_rows),
+        )
+
+    return for_each_polls(landing, warehouse.quarantine, options, collect)
 
-        def store(table: UsageTable, rows_of: Callable[[DataFrame, DataFrame], DataFrame], run: str) -> None:
-            table.append(assign(rows_of(polls, configs), run=run).withColumnRenamed("poll_id", "write_seq"), batch_id)
-            if earlier is not None:
-                table.restate(rows_of(earlier, configs).withColumnRenamed("poll_id", "write_seq"), batch_id)
 
-        def run_in(table: UsageTable) -> str:
-            folder = f"{options.checkpoint}/runs/{table.layout.measurement}"
-            return PollRuns(folder, table, archive).from_poll(first_poll)
+def for_each_polls(
+    landing: Landing, quarantine: Quarantine, options: StreamOptions, handle: Callable[[PollBatch], None]
+) -> StreamingQuery:
+    """Hand the polls of every batch of landed responses to ``handle``, and set the unusable responses aside."""
+    archive, retention = response_archive(landing.spark, options.checkpoint), options.retention_seconds
 
+    def gather(responses: DataFrame, batch_id: int) -> None:
+        if retention is not None and (too_old := archive.too_old(retention)):
+            _set_aside(responses.where(too_old), quarantine)
+            responses = responses.where(f"NOT {too_old}")
+        parsed = parse_for_usage(responses)
+        if (extent := PollExtent.of(parsed)) is None:
+            return
+        polls, earlier = _completed(parsed, archive.earlier_parts(parsed, batch_id, extent.first_poll))
+        batch = PollBatch(batch_id, extent, archive.last_poll(), landing.registry.current(), polls, earlier)
         run_together(
-            spark,
-            *(partial(store, table, rows_of, run_in(table)) for table, rows_of in targets.items()),
-            lambda: warehouse.quarantine.screen(parsed),
-            lambda: archive.add(parsed, batch_id, first_poll, last_poll),
+            landing.spark,
+            lambda: handle(batch),
+            lambda: quarantine.screen(parsed),
+            lambda: archive.add(parsed, batch_id, extent),
         )
+        quarantine.tidy(_polled(extent), options.upkeep)
+        if retention is not None:
+            archive.forget(extent, retention)
+
+    return launch(stack_responses(landing.stream), options, gather)
+
+
+def response_archive(spark: SparkSession, checkpoint: str) -> ResponseArchive:
+    """The archive of the stream of polls that has this checkpoint."""
+    return ResponseArchive(spark, f"{checkpoint}/responses")
+
+
+def _completed(parsed: DataFrame, archived: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    """The whole and the earlier part of the polls that gained a response. Mere repeats gain nothing."""
+    if archived is None:
+        return parsed, None
+    fresh = parsed.join(archived, ["source", "response_id"], "left_anti")
+    both = cut_lineage(union_all([assign(fresh, known="false"), assign(of_same_polls(archived, fresh), known="true")]))
+    return both.drop("known"), both.where("known").drop("known")
+
+
+def _set_aside(expired: DataFrame, quarantine: Quarantine) -> None:
+    if count := expired.count():
+        log.warning("%d response(s) landed after the retention period and were set aside", count)
+        quarantine.add(assign(expired, reason="'expired'"))
+
 
-    return for_each_batch(stack_responses(landing.stream), options, collect)
+def _polled(extent: PollExtent) -> TimeRange:
+    return TimeRange.covering(extent.polled_from, extent.polled_until)

@@ -41,9 +41,9 @@ def _plain[Output](job: Callable, output: Callable[[SparkSession, str], Output],
     return Feed(sources, output, start)
 
 
-def _usage(job: Callable, output: Callable[[SparkSession, str], UsageTable]) -> Feed[UsageTable]:
-    def start(landing: Landing, table: UsageTable, options: StreamOptions) -> StreamingQuery:
-        return job(landing.stream("metric_samples"), landing.configs(), table=table, options=options)
+def _usage[Output](job: Callable, output: Callable[[SparkSession, str], Output]) -> Feed[Output]:
+    def start(landing: Landing, target: Output, options: StreamOptions) -> StreamingQuery:
+        return job(landing.stream("metric_samples"), landing.registry, target, options)
 
     return Feed(("metric_samples",), output, start)
 
@@ -61,6 +61,7 @@ def _infrastructure(spark: SparkSession, root: str) -> UsageTable:
 
 
 POLLS = Feed(USAGE_SOURCES, Warehouse.under, start_collection)
+FLEET_USAGE = _usage(samples.start_fleet_usage, Warehouse.under)
 OPENFAAS_USAGE = _usage(partial(samples.start_function_usage, platform=OPENFAAS), _functions)
 OPENWHISK_USAGE = _usage(partial(samples.start_function_usage, platform=OPENWHISK), _functions)
 SYSTEM_USAGE = _usage(samples.start_system_usage, _infrastructure)
@@ -85,6 +86,7 @@ DASHBOARD = replace(
 
 FEEDS = {
     "polls": POLLS,
+    "fleet-usage": FLEET_USAGE,
     "openfaas-usage": OPENFAAS_USAGE,
     "openwhisk-usage": OPENWHISK_USAGE,
     "system-usage": SYSTEM_USAGE,

@@ -1,12 +1,14 @@
 """Feed stored tables to a streaming job in their order of arrival, to rebuild its output or try new settings."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from fleetmeter.folders import Folder
 from fleetmeter.functions.sql import assign, literal
+from fleetmeter.functions.times import TimeRange, to_micros
 from fleetmeter.operators.joins import union_all
 from fleetmeter.schemas import ARRIVAL_COLUMNS
 from fleetmeter.sources.tables import Landing, read_table, table_path
@@ -18,23 +20,41 @@ from fleetmeter.streaming.runtime import StreamOptions
 _SLICE_BYTES_PER_CORE = 8 * 1024 * 1024
 _FEWEST_SLICES = 2
 
+type Event = tuple[datetime, Callable[[], None]]
+
 
 def replay[Output](
-    spark: SparkSession, data_dir: str, feed: Feed[Output], warehouse_dir: str, slices: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    feed: Feed[Output],
+    warehouse_dir: str,
+    slices: int | None = None,
+    config_dir: str | None = None,
+    events: Sequence[Event] = (),
 ) -> Output:
     """Run a feed over stored tables into a new warehouse folder, and return its output.
 
     The tables are range-partitioned by arrival into slices of equally many rows. One streaming query reads them,
     whatever their number: each batch lets the next slice land, and with the last one the stream is drained.
+
+    ``config_dir`` holds another cluster registry. Each of the ``events`` is a time and an action, such as a change of
+    that registry, which runs just before the first row that arrived at or after that time lands.
     """
     if Folder(spark, warehouse_dir).exists():
         raise FileExistsError(f"{warehouse_dir} exists, and a replay's batches must not mix with another stream's")
-    output = feed.output(spark, warehouse_dir)
+    output, events = feed.output(spark, warehouse_dir), sorted(events, key=lambda event: to_micros(event[0]))
+    slices = slices or max(_FEWEST_SLICES - len(events), _slices_for(spark, data_dir, feed.sources))
     with Folder.temporary(spark, "replay") as root:
-        staging, landing = f"{root}/staging", Landing(spark, f"{root}/landing", config_dir=data_dir)
-        _stage(spark, data_dir, feed.sources, staging, slices or _slices_for(spark, data_dir, feed.sources))
-        options = StreamOptions(f"{root}/checkpoint", 0, disorder_seconds=0, after_batch=lambda: next(landings, None))
-        landings = _land_slices(staging, landing, feed.sources, options)
+        staging, landing = f"{root}/staging", Landing(spark, f"{root}/landing", config_dir or data_dir)
+        _stage(spark, data_dir, feed.sources, staging, slices, events)
+        options = StreamOptions(
+            f"{root}/checkpoint",
+            period_seconds=0,
+            disorder_seconds=0,
+            retention_seconds=None,
+            after_batch=lambda: next(landings, None),
+        )
+        landings = _land_slices(staging, landing, feed.sources, options, events)
         next(landings, None)
         query = feed.start(landing, output, options)
         try:
@@ -44,13 +64,19 @@ def replay[Output](
     return output
 
 
-def _land_slices(staging: str, landing: Landing, tables: Sequence[str], options: StreamOptions) -> Iterator[None]:
+def _land_slices(
+    staging: str, landing: Landing, tables: Sequence[str], options: StreamOptions, events: Sequence[Event]
+) -> Iterator[None]:
     """Let one slice land per step. The one before it is taken away again, so the stream never lists many files."""
-    spark = landing.spark
+    spark, happened = landing.spark, 0
     for name in tables:
         Folder(spark, table_path(landing.folder, name)).create()
     numbers = Folder(spark, staging).partitions("slice")
     for number in numbers:
+        due = number % (len(events) + 1)
+        for _, action in events[happened:due]:
+            action()
+        happened = due
         moves = {
             f"{staging}/slice={number}/input={name}": f"{table_path(landing.folder, name)}/{number}"
             for name in Folder(spark, f"{staging}/slice={number}").partitions("input", str)
@@ -66,14 +92,18 @@ def _land_slices(staging: str, landing: Landing, tables: Sequence[str], options:
 
 def _slices_for(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> int:
     size = sum(Folder(spark, table_path(data_dir, name)).size() for name in tables)
-    return max(_FEWEST_SLICES, math.ceil(size / (_SLICE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)))
+    return max(1, math.ceil(size / (_SLICE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)))
 
 
-def _stage(spark: SparkSession, data_dir: str, tables: Sequence[str], staging: str, slices: int) -> None:
+def _stage(
+    spark: SparkSession, data_dir: str, tables: Sequence[str], staging: str, slices: int, events: Sequence[Event]
+) -> None:
+    """Events cut slices further. A slice's number, modulo one more than there are events, counts those before it."""
     files_per_slice = spark.sparkContext.defaultParallelism
     rows = union_all(
         assign(read_table(spark, data_dir, name), input=literal(name), arrival=ARRIVAL_COLUMNS[name]) for name in tables
     )
-    ordered = rows.repartitionByRange(slices * files_per_slice, "arrival").drop("arrival")
-    sliced = assign(ordered, slice=f"spark_partition_id() div {files_per_slice}")
-    sliced.write.partitionBy("slice", "input").parquet(staging)
+    due = "".join(f" + IF({TimeRange(moment).holds('arrival')}, 1, 0)" for moment, _ in events)
+    ordered = rows.repartitionByRange(slices * files_per_slice, "arrival")
+    sliced = assign(ordered, slice=f"(spark_partition_id() div {files_per_slice}) * {len(events) + 1}{due}")
+    sliced.drop("arrival").write.partitionBy("slice", "input").parquet(staging)

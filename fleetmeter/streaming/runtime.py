@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetmeter.folders import Folder
+from fleetmeter.functions.times import DAY
+from fleetmeter.sinks.upkeep import Upkeep
 from fleetmeter.sources.responses import POLL_PERIOD_SECONDS, POLL_WINDOW_SECONDS
 
 DISORDER_SECONDS = 60
+RETENTION_SECONDS = 7 * DAY
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -24,6 +27,9 @@ class StreamOptions:
         horizon_seconds: A row that arrives more than this long after its own time is too late.
         disorder_seconds: How far out of arrival order files may land. Results wait this much longer, and rows
             that land later still are kept aside as stragglers.
+        retention_seconds: How long a stream of polls can still add a response to its poll. One that lands later
+            is set aside. With ``None`` every poll is kept for good.
+        upkeep: When the stream compacts the tables that it writes.
         after_batch: Called when a batch has been handled, before the stream looks for more input.
     """
 
@@ -31,6 +37,8 @@ class StreamOptions:
     period_seconds: float | None = POLL_PERIOD_SECONDS
     horizon_seconds: float = POLL_WINDOW_SECONDS
     disorder_seconds: int = DISORDER_SECONDS
+    retention_seconds: float | None = RETENTION_SECONDS
+    upkeep: Upkeep = Upkeep()
     after_batch: Callable[[], None] | None = None
 
 

@@ -1,7 +1,12 @@
-"""Streams of raw samples. State holds only the minutes that are still open."""
+"""Streams of raw samples. State holds only the minutes that are still open.
+
+The usage streams gather the samples of every cluster, registered or not, and ask the registry only when a step is
+finished, for the version in force at that step. A change therefore needs no restart, samples from before a registration
+serve its first steps, and no change alters an earlier step. A version must land before its first step is finished.
+"""
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetmeter.functions.labels import series_key
 from fleetmeter.functions.naming import SELF_HOSTED
-from fleetmeter.functions.sql import assign, named
-from fleetmeter.functions.times import MINUTE, bucket_start, micros, seconds_between
+from fleetmeter.functions.sql import assign, named, one_of, unique
+from fleetmeter.functions.times import MINUTE, TimeRange, bucket_start, micros, seconds_between
 from fleetmeter.operators.grid import (
     GATHER_SAMPLES,
     MINUTES,
@@ -20,6 +25,7 @@ from fleetmeter.operators.grid import (
     block_keys,
     with_labels,
 )
+from fleetmeter.operators.joins import union_all
 from fleetmeter.plans.measures import measure_blocks, wanted_samples
 from fleetmeter.plans.recipes import FUNCTION_RECIPES, SYSTEM_RECIPES, Recipe
 from fleetmeter.plans.scraped import system_usage
@@ -28,7 +34,9 @@ from fleetmeter.schemas import RAW_SAMPLE_TYPES
 from fleetmeter.session import run_together
 from fleetmeter.sinks.tables import BatchTable, DatedTable
 from fleetmeter.sinks.usage_table import UsageTable
+from fleetmeter.sinks.warehouse import Warehouse
 from fleetmeter.sources.clusters import on_platform
+from fleetmeter.sources.tables import Registry
 from fleetmeter.streaming.clock import Arrivals, aggregate_until_closed, for_each_closed_batch, is_on_time
 from fleetmeter.streaming.runtime import BatchHandler, StreamOptions, for_each_batch
 
@@ -41,29 +49,42 @@ _TALLY_TYPES = {
 }
 
 
+@dataclass(frozen=True)
+class _UsageJob:
+    platforms: Sequence[str]
+    recipes: Sequence[Recipe]
+    to_rows: Callable[[DataFrame], DataFrame]
+    table: UsageTable
+
+
+def start_fleet_usage(
+    samples: DataFrame, registry: Registry, warehouse: Warehouse, options: StreamOptions, grid: Grid = MINUTES
+) -> StreamingQuery:
+    """Do the work of ``start_function_usage`` for both platforms and of ``start_system_usage`` with a single state."""
+    jobs = [*(_function_job(name, warehouse.functions) for name in SELF_HOSTED), _system_job(warehouse.infrastructure)]
+    return _start_usage(samples, registry, jobs, options, grid)
+
+
 def start_function_usage(
     samples: DataFrame,
-    configs: DataFrame,
-    platform: str,
+    registry: Registry,
     table: UsageTable,
     options: StreamOptions,
+    platform: str,
     grid: Grid = MINUTES,
 ) -> StreamingQuery:
     """Write a self-hosted platform's function rows for each finished step.
 
     The rows are those of a backfill, except that each step decides on its own which fields were collected.
     """
-    selected = on_platform(samples, configs, platform)
-    to_rows = partial(self_hosted_usage, platform=platform, scope=EACH_STEP)
-    return _start_usage(samples, selected, FUNCTION_RECIPES[platform], to_rows, table, options, grid)
+    return _start_usage(samples, registry, [_function_job(platform, table)], options, grid)
 
 
 def start_system_usage(
-    samples: DataFrame, configs: DataFrame, table: UsageTable, options: StreamOptions, grid: Grid = MINUTES
+    samples: DataFrame, registry: Registry, table: UsageTable, options: StreamOptions, grid: Grid = MINUTES
 ) -> StreamingQuery:
     """Write one infrastructure row per node for each finished step that has any field."""
-    selected = on_platform(samples, configs, *SELF_HOSTED)
-    return _start_usage(samples, selected, SYSTEM_RECIPES, partial(system_usage, scope=EACH_STEP), table, options, grid)
+    return _start_usage(samples, registry, [_system_job(table)], options, grid)
 
 
 def unique_sample_table(spark: SparkSession, path: str) -> DatedTable:
@@ -117,21 +138,38 @@ def start_lateness_ledger(samples: DataFrame, ledger: LatenessLedger, options: S
     return for_each_batch(samples, options, record)
 
 
+def _function_job(platform: str, table: UsageTable) -> _UsageJob:
+    to_rows = partial(self_hosted_usage, platform=platform, scope=EACH_STEP)
+    return _UsageJob([platform], FUNCTION_RECIPES[platform], to_rows, table)
+
+
+def _system_job(table: UsageTable) -> _UsageJob:
+    return _UsageJob(SELF_HOSTED, SYSTEM_RECIPES, partial(system_usage, scope=EACH_STEP), table)
+
+
 def _start_usage(
-    samples: DataFrame,
-    selected: DataFrame,
-    recipes: Sequence[Recipe],
-    to_rows: Callable[[DataFrame], DataFrame],
-    table: UsageTable,
-    options: StreamOptions,
-    grid: Grid,
+    samples: DataFrame, registry: Registry, jobs: Sequence[_UsageJob], options: StreamOptions, grid: Grid
 ) -> StreamingQuery:
     grid = replace(grid, steps_per_block=1)
-    assigned = wanted_samples(selected.where(is_on_time(options)), recipes, grid, carry=["received_at"])
-    run = table.new_run()
+    recipes = [recipe for job in jobs for recipe in job.recipes]
+    platforms = unique(*(platform for job in jobs for platform in job.platforms))
+    assigned = wanted_samples(samples.where(is_on_time(options)), recipes, grid, ["received_at"], platforms)
 
     def store(blocks: DataFrame, _batch_id: int) -> None:
-        table.append(assign(to_rows(measure_blocks(blocks, recipes, grid)), run=f"{run}L", write_seq="0L"))
+        steps = TimeRange.covering(*blocks.selectExpr("min(block)", "max(block)").first())
+        versions = registry.during(steps)
+
+        def run(job: _UsageJob) -> None:
+            needed = blocks.where(one_of("metric", (metric for recipe in job.recipes for metric in recipe.metrics)))
+            registered = union_all(
+                on_platform(needed.where(term.holds("timestamp_micros(block)")), configs, *job.platforms)
+                for term, configs in versions
+            )
+            job.table.upsert(job.to_rows(measure_blocks(registered, job.recipes, grid)))
+
+        run_together(blocks.sparkSession, *(partial(run, job) for job in jobs))
+        for table in dict.fromkeys(job.table for job in jobs):
+            table.tidy(steps, options.upkeep)
 
     return _for_each_closed_block(samples, assigned, options, store)
 
@@ -140,7 +178,7 @@ def _for_each_closed_block(
     samples: DataFrame, assigned: DataFrame, options: StreamOptions, handle: BatchHandler
 ) -> StreamingQuery:
     """Gather blocks of one step each; ``block`` is that step and so the latest time of any sample in it."""
-    source, keys = Arrivals("metric_samples", samples), block_keys(assigned.drop("received_at"))
+    source, keys = Arrivals.of("metric_samples", samples, options), block_keys(assigned.drop("received_at"))
     blocks = aggregate_until_closed(assigned, keys, "block", source, options, samples=GATHER_SAMPLES)
     return for_each_closed_batch(blocks, [source], options, handle)
 

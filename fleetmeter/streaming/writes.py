@@ -11,9 +11,9 @@ from fleetmeter.operators.merge import keep_greatest
 from fleetmeter.operators.selection import TagSelection
 from fleetmeter.plans.dashboard import CPU_RED_LINE, DEFAULT_RANGE_SECONDS, GAUGE_FIELD, View, cpu_gauge, refresh
 from fleetmeter.schemas import INFRASTRUCTURE
-from fleetmeter.sinks.tables import BatchTable
+from fleetmeter.sinks.tables import SnapshotTable
 from fleetmeter.sinks.usage_table import UsageTable
-from fleetmeter.streaming.runtime import StreamOptions, for_each_batch
+from fleetmeter.streaming.runtime import StreamOptions, for_each_batch, launch
 
 DASHBOARD_PERIOD_SECONDS = 10
 
@@ -29,16 +29,25 @@ _PANEL_TYPES = {**dict.fromkeys(("panel", "cluster_name", "field"), "string"), "
 
 
 def start_upsert(writes: DataFrame, table: UsageTable, options: StreamOptions) -> StreamingQuery:
-    """Apply every batch of writes to a usage table. A batch that is applied twice changes nothing."""
-    return for_each_batch(writes.drop("written_at"), options, lambda batch, _: table.append(batch))
+    """Apply every batch of writes to a usage table, and compact it as it grows.
+
+    A batch that is applied twice changes nothing. However many batches there were, an hour is read from at most
+    ``options.upkeep.most_parts`` folders, and a finished date from one.
+    """
+
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        if written := table.append(batch):
+            table.tidy(written, options.upkeep)
+
+    return launch(writes.drop("written_at"), options, apply)
 
 
 class GaugeBoard:
     """The stored CPU gauges, and the points of each cluster's latest bucket, which later writes may revise."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.points = BatchTable(spark, f"{root}/latest_points", _POINT_TYPES)
-        self.gauges = BatchTable(spark, f"{root}/gauges", _GAUGE_TYPES)
+        self.points = SnapshotTable(spark, f"{root}/latest_points", _POINT_TYPES)
+        self.gauges = SnapshotTable(spark, f"{root}/gauges", _GAUGE_TYPES)
 
     def current(self) -> DataFrame:
         """One gauge per cluster, as of the last finished batch."""
@@ -74,7 +83,7 @@ class LiveDashboard:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.points = UsageTable(spark, f"{root}/points", INFRASTRUCTURE)
-        self.panels = BatchTable(spark, f"{root}/panels", _PANEL_TYPES)
+        self.panels = SnapshotTable(spark, f"{root}/panels", _PANEL_TYPES)
 
     def current(self) -> DataFrame:
         """All panels as of the last finished batch."""
@@ -96,8 +105,8 @@ def start_dashboard(
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        board.points.append(batch)
+        board.points.tidy(board.points.append(batch), options.upkeep)
         span = TimeRange.trailing(board.points.newest_time(), range_seconds)
-        board.panels.write_snapshot(refresh(board.points.read(span), View(span, bucket_seconds, tags or {})), batch_id)
+        board.panels.write(refresh(board.points.read(span), View(span, bucket_seconds, tags or {})), batch_id)
 
     return for_each_batch(writes.drop("written_at"), options, update)

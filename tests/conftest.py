@@ -5,6 +5,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.rig import Rig
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -28,6 +30,12 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def rig(spark, tmp_path):
+    """Fresh folders for a stream."""
+    return Rig(spark, tmp_path)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     """The shared tables at a size where every kind of dirt occurs."""

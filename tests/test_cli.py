@@ -27,10 +27,12 @@ def test_load_compact_show_publish_roll_up_and_export(spark, tmp_path, run):
     run("dashboard --warehouse @archive --start 2024-01-01T00:00:00 --cluster fa.* --save @panels")
     for _ in range(2):
         run("publish --warehouse @live --output @plain --first-day 2024-01-01")
+    run("expire --warehouse @archive --keep-days 1")
+    run("leftovers --warehouse @archive --stream @progress")
     run("rollup --warehouse @archive --output @hourly")
     run("history --warehouse @archive --hourly @hourly --end 2024-01-02T00:00 --cluster faas --save @week")
     run("export --warehouse @archive --output @lines")
-    run("forward --input @in --output @cycles --functions-measurement usage")
+    run("forward --input @in --output @cycles --checkpoint @progress --once --functions-measurement usage")
     run("restore --dump @cycles --warehouse @restored --functions-measurement usage")
 
     panels = values(spark.read.parquet(str(tmp_path / "panels")), "panel", "cluster_name", "bucket", "value")
@@ -46,7 +48,9 @@ def test_load_compact_show_publish_roll_up_and_export(spark, tmp_path, run):
 
 def test_a_stream_runs_once_up_to_a_heartbeat_and_a_rebuild_spares_its_output(spark, tmp_path, run):
     memory = series("node_memory_MemTotal_bytes", {60: 8}, instance="n")
-    land(tmp_path / "in", cluster_configs=CLUSTERS, metric_samples=memory)
+    land(tmp_path / "in", cluster_configs=[], metric_samples=memory)
+    land(tmp_path / "new", cluster_configs=CLUSTERS)
+    run("register --input @in --configs @new/cluster_configs.parquet --start 2024-01-01T00:01")
     run("heartbeat --checkpoint @checkpoint --until 2024-01-01T00:07:10")
     run("start --feed system-usage --once --input @in --warehouse @live --checkpoint @checkpoint")
     with pytest.raises(FileExistsError):

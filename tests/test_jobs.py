@@ -59,7 +59,7 @@ def test_collection_merges_into_stored_tables_and_survives_a_stop_midway(spark,
     maintain.store_writes(frame(spark, "function_writes", stored), warehouse.functions)
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(warehouse.infrastructure, "upsert", lambda *_: 1 / 0)
+        patch.setattr(warehouse.infrastructure, "upsert", lambda *_, **__: 1 / 0)
         collect_all_clusters(spark, data_dir, warehouse)
     unassigned = collect_all_clusters(spark, data_dir, warehouse)
 

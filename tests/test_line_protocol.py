@@ -4,12 +4,13 @@ import re
 from pathlib import Path
 
 from fleetmeter.functions.times import to_micros
-from fleetmeter.jobs.exchange import export_cycles, export_line_protocol, import_line_protocol, rejected_lines
+from fleetmeter.jobs.exchange import export_line_protocol, import_line_protocol, rejected_lines
 from fleetmeter.operators.merge import upsert_points
 from fleetmeter.queries import stored, stored_sql
-from fleetmeter.schemas import FUNCTIONS, INFRASTRUCTURE
+from fleetmeter.schemas import FUNCTIONS, INFRASTRUCTURE, UsageLayout
 from fleetmeter.sinks.usage_table import UsageTable
-from tests.builders import NAN, at, frame, values, write
+from fleetmeter.sources.line_protocol import read_dump
+from tests.builders import NAN, frame, values, write
 from tests.compare import run_sql
 
 LINE = re.compile(r"(?P<head>(?P<measurement>\w+)(?P<tags>(?:\\.|[^ ])*)) (?P<fields>.+) (?P<millis>-?\d+)")
@@ -27,6 +28,13 @@ def parse(line: str) -> dict:
     return point
 
 
+def as_point(row: dict, layout: UsageLayout) -> dict:
+    """What ``parse`` should find in the line of a table's row."""
+    row = row | {"measurement": layout.measurement, "ts": to_micros(row["ts"]) // 1000}
+    row |= {tag: row[tag] or None for tag in layout.tags}
+    return {name: value for name, value in row.items() if value is not None}
+
+
 def exported(folder: Path) -> list[str]:
     lines = (line for file in folder.glob("part-*") for line in file.read_text("utf-8").splitlines())
     return sorted(line for line in lines if not line.startswith("#"))
@@ -35,10 +43,7 @@ def exported(folder: Path) -> list[str]:
 def test_every_stored_value_reads_back_exactly(spark, data_dir):
     expected = set()
     for layout, sql in ((FUNCTIONS, stored_sql.FUNCTION_POINTS), (INFRASTRUCTURE, stored_sql.SYSTEM_POINTS)):
-        for row in run_sql(data_dir, sql).to_pylist():
-            row |= {"measurement": layout.measurement, "ts": to_micros(row["ts"]) // 1000}
-            row |= {tag: row[tag] or None for tag in layout.tags}
-            expected.add(frozenset(item for item in row.items() if item[1] is not None))
+        expected |= {frozenset(as_point(row, layout).items()) for row in run_sql(data_dir, sql).to_pylist()}
     lines = stored.export_line_protocol(spark, data_dir).collect()
     assert len(lines) == len(expected)
     assert {frozenset(parse(row.line).items()) for row in lines} == expected
@@ -74,22 +79,13 @@ def test_each_points_last_cycle_is_its_line_in_the_whole_export(spark, data_dir)
     assert cycles.count() > len(last)
 
 
-def test_cycles_carry_the_merged_state_and_later_runs_only_add(spark, tmp_path):
-    arrivals = [(2, 29, {"replicas": 2}), (1, 30, {"replicas": 1, "wait_time": 5}), (3, 200, {"replicas": 3})]
-    rows = [write(seq, 0, written_at=time, measurement_category=None, **fields) for seq, time, fields in arrivals]
-    logs = {FUNCTIONS.named("my usage"): frame(spark, "function_writes", rows * 2)}
-
-    def files_after(until: int, cycles: list[int]) -> dict[Path, str]:
-        assert values(export_cycles(logs, str(tmp_path), until=at(until)), "cycle_start") == [(t,) for t in cycles]
-        return {file: file.read_text() for file in sorted(tmp_path.glob("measurement=my usage/*/part-*"))}
-
-    first = files_after(209, [0, 30])
-    assert files_after(209, []) == first
-    second = files_after(210, [180])
-    assert first.items() < second.items()
-    fields = ["replicas=2.0", "replicas=2.0,wait_time=5.0", "replicas=3.0,wait_time=5.0"]
-    head = r"my\ usage,cluster_name=faas,function_name=f"
-    assert "".join(second.values()).splitlines() == [f"{head} {pairs} 1704067200000" for pairs in fields]
+def test_carriage_returns_survive_an_export_and_import_unless_they_end_a_line(spark, tmp_path):
+    writes = frame(spark, "function_writes", [write(1, 0, function="a\rb", region="x\ry", replicas=1)])
+    export_line_protocol({FUNCTIONS: upsert_points(writes, FUNCTIONS)}, str(tmp_path / "dump"))
+    (tmp_path / "dump" / "more.txt").write_bytes(b"functions_usage_table,function_name=c replicas=2 1704067200000\r\n")
+    table = UsageTable(spark, str(tmp_path / "table"), FUNCTIONS)
+    import_line_protocol(read_dump(spark, str(tmp_path / "dump")), [table], str(tmp_path / "rejected"))
+    assert values(table.read(), "function_name", "region", "replicas") == [("a\rb", "x\ry", 1), ("c", None, 2)]
 
 
 def test_an_import_merges_the_readable_lines_and_sets_the_others_aside(spark, tmp_path):
@@ -125,4 +121,4 @@ def test_an_import_merges_the_readable_lines_and_sets_the_others_aside(spark, tm
         ("c", "", 0, None, None, 10, -1.5),
     ]
     assert values(system.read(), "cluster_name", "ts", "node", "avg_cpu_user") == [("c", 60, "n", 0.5)]
-    assert values(rejected_lines(spark, quarantine)) == sorted(broken.items())
+    assert values(rejected_lines(spark, quarantine)) == sorted([*broken.items(), (readable[1], "extra_fields")])

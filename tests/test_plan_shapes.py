@@ -18,7 +18,7 @@ from fleetmeter.sinks.usage_table import UsageTable
 from fleetmeter.sources.clusters import on_platform
 from fleetmeter.sources.responses import USAGE_SOURCES, rejected_responses
 from fleetmeter.sources.tables import read_table
-from tests.builders import at, frame, values, write
+from tests.builders import CLUSTERS, at, frame, land, range_response, values, write
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -55,6 +55,15 @@ def test_a_whole_usage_table_scans_the_samples_once(spark, tiny_data_dir):
     assert plan.count("Generate inline(transform(sequence") == 1
 
 
+def test_only_histogram_buckets_leave_the_hash_aggregate(spark, tiny_data_dir):
+    samples, configs = (read_table(spark, tiny_data_dir, name) for name in ("metric_samples", "cluster_configs"))
+    plan = executed_plan(measure(on_platform(samples, configs, OPENFAAS), FUNCTION_RECIPES[OPENFAAS]))
+    by_series = re.findall(r"(\w+Aggregate)\(keys?=\[.*series_key#.*functions=\[(.*)", plan)
+    kinds = {(kind, "collect_list" in functions) for kind, functions in by_series}
+    assert kinds == {("HashAggregate", False), ("ObjectHashAggregate", True)}
+    assert "ReusedExchange" in plan
+
+
 @pytest.mark.parametrize("partitioned_by_cluster", [False, True])
 def test_results_hold_without_any_broadcast_and_on_partitioned_input(spark, tiny_data_dir, partitioned_by_cluster):
     session = spark.newSession()
@@ -69,15 +78,26 @@ def test_results_hold_without_any_broadcast_and_on_partitioned_input(spark, tiny
     assert_same_rows(rows.toArrow(), run_sql(tiny_data_dir, metrics_sql.BACKFILL_OPENFAAS_USAGE))
 
 
-@pytest.mark.parametrize(("platform", "inputs"), [(OPENFAAS, 2), (OPENWHISK, 1), (AWS, 2), (GCF, 1)])
-def test_each_kind_of_response_is_parsed_once(spark, data_dir, platform, inputs):
+@pytest.mark.parametrize(("platform", "tables"), [(OPENFAAS, 1), (OPENWHISK, 1), (AWS, 2), (GCF, 1)])
+def test_each_table_of_responses_is_scanned_once_and_parsed_where_it_is_read(spark, tmp_path, platform, tables):
+    for poll in range(spark.sparkContext.defaultParallelism):
+        rows = [range_response(cluster["cluster_name"], poll, "replicas") for cluster in CLUSTERS]
+        land(tmp_path, **dict.fromkeys(USAGE_SOURCES, rows))
+    data_dir = land(tmp_path, cluster_configs=CLUSTERS)
     responses = landed_responses(spark, data_dir, USAGE_SOURCES)
-    rows = polled.function_rows(responses, read_table(spark, data_dir, "cluster_configs"), [platform])
-    plan = executed_plan(rows)
-    assert plan.count("from_json(") == inputs
+    plan = executed_plan(polled.function_rows(responses, read_table(spark, data_dir, "cluster_configs"), [platform]))
+    assert scans(plan, "body") == plan.count("from_json(") == tables
+    assert plan.count("Exchange hashpartitioning") == 1
     assert not re.search(r"(Exchange|Aggregate).*body#", plan)
 
 
+def test_a_single_small_file_is_scanned_once_and_parsed_in_several_tasks(spark, data_dir):
+    responses = landed_responses(spark, data_dir, ["range_payloads"])
+    tasks = responses.selectExpr("spark_partition_id() AS task", "length(body)")
+    assert scans(executed_plan(tasks), "body") == 1
+    assert len(set(values(tasks, "task"))) > 1
+
+
 def test_a_job_keeps_only_rejected_bodies_and_parses_nothing_again(spark, data_dir):
     parsed = parse_for_usage(landed_responses(spark, data_dir, USAGE_SOURCES))
     with_text = parsed.where("rejected_body IS NOT NULL").select("outcome").distinct()
@@ -86,13 +106,13 @@ def test_a_job_keeps_only_rejected_bodies_and_parses_nothing_again(spark, data_d
     assert "from_json(" not in executed_plan(rows) + executed_plan(rejected_responses(parsed))
 
 
-def test_polls_are_assembled_in_one_shuffle_and_their_energy_in_another(spark, tiny_data_dir):
+def test_polls_are_assembled_in_one_shuffle_with_their_energy(spark, tiny_data_dir):
     parsed = parse_for_usage(landed_responses(spark, tiny_data_dir, USAGE_SOURCES))
     configs = read_table(spark, tiny_data_dir, "cluster_configs")
     results = {name: polled.function_rows(parsed, configs, [name]) for name in (OPENFAAS, OPENWHISK, AWS, GCF)}
     results["system"] = polled.system_rows(parsed, configs)
     shuffles = {name: executed_plan(rows).count("Exchange hashpartitioning") for name, rows in results.items()}
-    assert shuffles == {OPENFAAS: 2, OPENWHISK: 1, AWS: 1, GCF: 1, "system": 1}
+    assert shuffles == {OPENFAAS: 1, OPENWHISK: 1, AWS: 1, GCF: 1, "system": 1}
 
 
 def test_choosing_the_polls_of_a_time_range_shuffles_no_usable_body(spark, tiny_data_dir):

@@ -15,6 +15,7 @@ NOT_FIXED = {
     "approx_series_cardinality",
     "estimate_unmetered_power",
     "export_line_protocol",
+    "forward_collected_polls",
     "incremental_export",
     "invocation_forecast",
     "usage_anomalies",

@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from fleetmeter.folders import Folder
+from fleetmeter.folders import Folder, HighWaterMark, own_name
 from fleetmeter.session import scratch_folder
 
 
@@ -36,3 +36,18 @@ def test_a_temporary_folder_goes_away_but_the_shared_one_stays(spark):
         assert Folder(spark, f"{path}/batch=7").partitions("batch") == [-1, 9, 10]
     assert not Folder(spark, path).exists()
     assert Folder(spark, str(Path(path).parent)).exists()
+
+
+def test_a_folder_that_this_run_did_not_make_is_never_removed(spark, tmp_path):
+    for folder in (tmp_path / "given", tmp_path / own_name() / "inside"):
+        folder.mkdir(parents=True)
+        Folder(spark, str(folder)).remove_if_own()
+        assert folder.exists()
+
+
+def test_a_mark_only_rises_and_keeps_few_folders(spark, tmp_path):
+    mark = HighWaterMark(spark, str(tmp_path), initial=-9)
+    assert mark.value() == -9
+    for number in (-3, *range(12), 2):
+        mark.raise_to(number)
+    assert mark.value() == 11 and len(list(tmp_path.iterdir())) < 5

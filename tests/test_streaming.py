@@ -12,9 +12,8 @@ from fleetmeter.jobs.collect import collect_system_usage
 from fleetmeter.jobs.maintain import store_writes
 from fleetmeter.sinks.warehouse import Warehouse
 from fleetmeter.sources.responses import USAGE_SOURCES
-from fleetmeter.sources.tables import Landing
 from fleetmeter.streaming import cloud, feeds, samples, writes
-from fleetmeter.streaming.archive import ResponseArchive
+from fleetmeter.streaming.archive import PollExtent, ResponseArchive
 from fleetmeter.streaming.clock import END_OF_TIME, advance_clock, stragglers
 from fleetmeter.streaming.collection import start_collection
 from fleetmeter.streaming.replay import replay
@@ -34,47 +33,13 @@ from tests.builders import (
     values,
     write,
 )
-
-
-class Rig:
-    """A landing folder and a checkpoint. Each ``run`` starts a job anew and lets it catch up."""
-
-    def __init__(self, spark, folder):
-        self.folder, self.output = folder / "landing", str(folder / "output")
-        self.landing = Landing(spark, str(self.folder))
-        self.options = StreamOptions(str(folder / "checkpoint"), period_seconds=None, disorder_seconds=0)
-        self.warehouse = Warehouse.under(spark, str(folder / "warehouse"))
-
-    def stream(self, table):
-        return self.landing.stream(table)
-
-    def run(self, start, **tables):
-        land(self.folder, **tables)
-        query = start()
-        query.awaitTermination()
-        return query
-
-
-@pytest.fixture
-def rig(spark, tmp_path):
-    return Rig(spark, tmp_path)
+from tests.rig import fail_after
 
 
 def state_rows(query) -> int:
     return sum(operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"])
 
 
-def fail_after(patch, target, method: str) -> None:
-    """Let the method do its work and then raise, as if the job had died before it could record its progress."""
-    work = getattr(target, method)
-
-    def work_then_fail(*args):
-        work(*args)
-        raise OSError("simulated failure")
-
-    patch.setattr(target, method, work_then_fail)
-
-
 def test_a_minute_closes_by_arrival_time_even_if_a_clock_runs_ahead(spark, rig):
     table = samples.unique_sample_table(spark, rig.output)
 
@@ -96,10 +61,11 @@ def test_a_minute_closes_by_arrival_time_even_if_a_clock_runs_ahead(spark, rig):
 
 
 def test_usage_minutes_are_written_as_they_finish_and_a_heartbeat_finishes_quiet_ones(spark, rig):
-    configs, table = frame(spark, "cluster_configs", CLUSTERS), rig.warehouse.functions
+    registry, table = rig.landing.registry, rig.warehouse.functions
+    land(rig.folder, cluster_configs=CLUSTERS)
 
     def start():
-        return samples.start_function_usage(rig.stream("metric_samples"), configs, OPENWHISK, table, rig.options)
+        return samples.start_function_usage(rig.stream("metric_samples"), registry, table, rig.options, OPENWHISK)
 
     def calls(points, delay=1):
         return series("openwhisk_action_activations_total", points, "whisk", delay, action="f")
@@ -140,7 +106,8 @@ def test_the_log_join_waits_for_the_slower_side_and_quarantines_bad_responses(sp
     rig.run(start, lambda_observations=calls, lambda_log_payloads=[])
     logs = [log_response(1, "f", log_line(5, 100)), log_response(2, "f", log_line(5, 100), log_line(50, 400))]
     logs += [response("aws", 3, "<html>", function_name="f"), log_response(20, "f", log_line(6, 9), log_line(599, 1))]
-    rig.run(start, lambda_log_payloads=logs, lambda_observations=[observation(3, "f", "Duration", 5001, 1)])
+    query = rig.run(start, lambda_log_payloads=logs, lambda_observations=[observation(3, "f", "Duration", 5001, 1)])
+    assert query._jsq.streamingQuery().analyzedPlan().toString().count("from_json(") == 1
     assert values(tables.minutes.read(), "ts", "average_execution_time", "billed_duration") == [(0, 0.5, 250)]
     assert values(tables.quarantine.read(), "poll_id", "reason") == [(3, "malformed")]
 
@@ -160,7 +127,9 @@ def test_log_polls_without_reports_keep_the_state_of_the_join_level(spark, rig):
             sizes.append(state_rows(query))
     finally:
         query.stop()
-    assert sizes == [sizes[0]] * 3 and sizes[0] < 10
+    # The failed response waits in the state until the next poll has moved the watermark.
+    assert sizes == [sizes[0], sizes[0] + 1, sizes[0]] and sizes[0] < 10
+    assert values(tables.quarantine.read(), "poll_id", "reason") == [(240, "failed")]
     assert values(tables.minutes.read(), "ts", "billed_duration") == [(0, 100)]
 
 
@@ -177,6 +146,37 @@ def test_a_row_that_misses_its_closed_minute_is_kept_aside(spark, rig):
     assert values(stragglers(spark, rig.options, "lambda_observations").read(), "invocation_id", "ts") == [(3, 30)]
 
 
+def test_a_running_stream_keeps_aside_exactly_the_rows_behind_its_watermark(spark, rig):
+    table, options = cloud.lambda_minutes_table(spark, rig.output), replace(rig.options, period_seconds=0)
+    land(rig.folder, lambda_observations=[observation(t, "f", "Invocations", t, 1) for t in (0, 900)])
+    query = cloud.start_lambda_minutes(rig.stream("lambda_observations"), table, replace(options, disorder_seconds=60))
+    try:
+        query.processAllAvailable()
+        land(rig.folder, lambda_observations=[observation(t, "f", "Invocations", t, 1) for t in (30, 839, 840)])
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(stragglers(spark, options, "lambda_observations").read(), "received_at") == [(31,), (840,)]
+
+
+def test_a_running_stream_applies_each_registry_version_to_the_minutes_from_its_start(spark, rig):
+    def register(start: int, *clusters: str):
+        configs = frame(spark, "cluster_configs", [(name, OPENWHISK, None, None) for name in clusters])
+        return at(start), lambda: rig.landing.registry.publish(configs, at(start))
+
+    def readings(cluster: str) -> list[dict]:
+        pods = series("kube_pod_info", {50: 1, 290: 1}, cluster, pod="w-guest-f")
+        return pods + series("node_memory_MemTotal_bytes", {50: 8}, cluster, instance="n")
+
+    data_dir = land(rig.folder, cluster_configs=CLUSTERS, metric_samples=readings("whisk") + readings("new"))
+    changes = [register(240), register(120, "nobody"), register(120, "new")]
+    warehouse = replay(spark, data_dir, feeds.FLEET_USAGE, rig.output, events=changes)
+    expected = [("new", 120), ("new", 180), ("whisk", 60)]
+    assert values(warehouse.functions.read().where("replicas = 1"), "cluster_name", "ts") == expected
+    assert values(warehouse.infrastructure.read(), "cluster_name", "ts") == expected
+
+
 def test_a_replay_is_one_query_over_even_slices_despite_a_stray_arrival_time(spark, rig):
     queries = []
 
@@ -255,6 +255,10 @@ def test_the_loop_and_batch_jobs_share_one_order_across_restarts(spark, rig):
     rig.run(start, range_payloads=[older, system_response("faas", 6, "avg_cpu_user", ({}, {120: 0.1}))])
     assert values(table.read(), "ts", "avg_cpu_user") == [(0, 0.2), (60, 0.15), (120, 0.1), (600, 0.9)]
 
+    store_writes(frame(spark, "system_writes", [write(10**15 + 1, t, avg_cpu_user=0.05) for t in (0, 120)]), table)
+    rig.run(start, range_payloads=[system_response("faas", 7, "avg_cpu_user", ({}, {120: 0.01}))])
+    assert values(table.read(), "ts", "avg_cpu_user") == [(0, 0.05), (60, 0.15), (120, 0.01), (600, 0.9)]
+
 
 def test_an_old_poll_opens_only_the_shelf_that_can_hold_it(spark, tmp_path):
     def polls(*ids):
@@ -263,8 +267,10 @@ def test_an_old_poll_opens_only_the_shelf_that_can_hold_it(spark, tmp_path):
 
     archive = ResponseArchive(spark, str(tmp_path))
     for batch, first in enumerate((10, 10**6, 10**12)):
-        archive.add(polls(first, first + 1), batch, first, first + 1)
-    for file in tmp_path.rglob("polls=1000000*/*.parquet"):
+        archive.add(polls(first, first + 1), batch, PollExtent(first + 1, first, 0, 0))
+    later = list(tmp_path.rglob("at=1000000*/*.parquet"))
+    assert later
+    for file in later:
         # Made-up damage, which fails the test if a later shelf is read.
         file.write_text("not Parquet")
     assert values(archive.earlier_parts(polls(11, 10**13), 3, 11), "poll_id") == [(11,)]

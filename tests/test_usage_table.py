@@ -11,8 +11,9 @@ from fleetmeter.functions.times import TimeRange
 from fleetmeter.jobs.maintain import store_writes
 from fleetmeter.schemas import FUNCTIONS
 from fleetmeter.session import run_together
+from fleetmeter.sinks.upkeep import Upkeep
 from fleetmeter.sinks.usage_table import SchemaMismatch, UsageTable
-from tests.builders import at, frame, values, write
+from tests.builders import INF, at, frame, values, write
 
 
 @pytest.fixture
@@ -24,6 +25,15 @@ def writes(spark, *rows):
     return frame(spark, "function_writes", list(rows)).drop("written_at")
 
 
+def polls(spark, *rows):
+    """Rows of the collection loop, whose poll ids are the given sequence numbers."""
+    return assign(writes(spark, *rows), poll_id="write_seq", write_seq="0L", run="1L")
+
+
+def job_rows(spark, seconds=0, **fields):
+    return writes(spark, write(0, seconds, **fields)).drop("write_seq")
+
+
 def test_writes_apply_in_any_order_and_any_number_of_times(spark, table):
     first, second = writes(spark, write(1, 0, replicas=1, wait_time=2)), writes(spark, write(2, 0, replicas=5))
     for batch in (second, first, first):
@@ -37,6 +47,35 @@ def test_upserted_rows_beat_everything_stored_but_erase_nothing(spark, table):
     assert values(table.read(), "replicas", "wait_time", "measurement_category") == [(1, 2, "usage")]
 
 
+@pytest.mark.parametrize("earlier", [[], [write(5, 0, replicas=9, wait_time=9)]])
+def test_an_agents_later_write_beats_a_job_and_repeating_a_load_changes_nothing(spark, table, earlier):
+    later = [write(999_999, 0, replicas=0.5)]
+    store_writes(writes(spark, *earlier), table)
+    table.upsert(job_rows(spark, replicas=1, wait_time=1))
+    for log in (later, earlier, later):
+        store_writes(writes(spark, *log), table)
+        assert values(table.read(), "replicas", "wait_time") == [(0.5, 1)]
+    table.upsert(job_rows(spark, replicas=0.25))
+    store_writes(writes(spark, *earlier, *later), table)
+    assert values(table.read(), "replicas", "wait_time") == [(0.25, 1)]
+
+
+def test_an_hour_that_one_job_filled_is_read_without_a_merge_until_it_is_written_to_again(spark, table):
+    for seconds in (0, 3600):
+        table.upsert(job_rows(spark, seconds, replicas=2, wait_time=INF), merged=True)
+    assert "Aggregate" not in table.read()._jdf.queryExecution().analyzed().toString()
+    assert table.read().columns == list(FUNCTIONS.types)
+    table.upsert(job_rows(spark, replicas=1), merged=True)
+    assert values(table.read(), "ts", "replicas", "wait_time") == [(0, 1, None), (3600, 2, None)]
+
+
+def test_a_time_beyond_the_calendar_stops_neither_writing_nor_upkeep(spark, table):
+    for seq in range(2):
+        rows = assign(writes(spark, write(seq, 0, replicas=seq)), ts="timestamp_seconds(4e11)")
+        table.tidy(table.append(rows), Upkeep(most_parts=1))
+    assert values(table.read(), "replicas") == [(1,)] and len(table.read().inputFiles()) == 1
+
+
 def test_jobs_can_write_at_the_same_time_and_files_are_sorted_by_key(spark, table, tmp_path):
     batches = [writes(spark, *(write(1, -t, function=str(job)) for t in range(1, 51))) for job in range(6)]
     run_together(spark, *(partial(table.append, batch) for batch in batches))
@@ -63,11 +102,12 @@ def test_rows_that_do_not_fit_are_refused(spark, table):
 
 
 def test_a_restated_write_uncovers_the_one_before_it(spark, table):
-    polls = write(1, 0, replicas=1), write(2, 0, replicas=2), write(2, 0, "other", replicas=7)
-    table.append(writes(spark, *polls), revision=0)
+    first = write(1, 0, replicas=1), write(2, 0, replicas=2), write(2, 0, "other", replicas=7)
+    table.append_polls(polls(spark, *first), revision=0)
     table.append(writes(spark, write(2, 120, replicas=4)))
-    table.append(writes(spark, write(2, 60, replicas=3)), revision=1)
-    table.restate(writes(spark, write(2, 0)), revision=1)
+    table.append_polls(polls(spark, write(2, 60, replicas=3)), revision=1)
+    table.tidy(TimeRange(at(0), at(0)), Upkeep(most_parts=1))
+    table.restate(polls(spark, write(2, 0)), revision=1)
     stored = values(table.read(), "cluster_name", "ts", "replicas")
     assert stored == [("faas", 0, 1), ("faas", 60, 3), ("faas", 120, 4), ("other", 0, 7)]
 
@@ -82,8 +122,8 @@ def test_compaction_copies_what_counts_in_its_range(spark, table, tmp_path):
 
 def test_an_hour_reads_the_same_files_however_many_older_batches_and_restatements_there_are(spark, table):
     def store(batch: int, seconds: int) -> None:
-        table.append(writes(spark, write(batch, seconds, replicas=batch)), revision=batch)
-        table.restate(writes(spark, write(batch, seconds)), revision=batch)
+        table.append_polls(polls(spark, write(batch, seconds, replicas=batch)), revision=batch)
+        table.restate(polls(spark, write(batch, seconds)), revision=batch)
 
     last_hour = TimeRange(at(7300), at(10_900))
     store(9, 9000)
@@ -96,24 +136,25 @@ def test_an_hour_reads_the_same_files_however_many_older_batches_and_restatement
 
 def test_readers_use_a_compacted_date_until_it_changes(spark, table):
     for seq in range(3):
-        table.append(writes(spark, write(seq, -60, replicas=seq), write(seq, 0, replicas=seq)), revision=0)
+        table.append_polls(polls(spark, write(seq, -60, replicas=seq), write(seq, 0, replicas=seq)), revision=0)
     before, yesterday = values(table.read()), TimeRange(end=at(-1))
     table.compact(yesterday)
     assert values(table.read()) == before
     assert ["/compacted/" in file for file in table.read(yesterday).inputFiles()] == [True]
-    table.restate(writes(spark, write(2, -60)), revision=1)
+    table.restate(polls(spark, write(2, -60)), revision=1)
     assert values(table.read(), "ts", "replicas") == [(-60, 1), (0, 2)]
 
 
-def test_a_later_job_also_wins_in_a_compacted_copy(spark, table, tmp_path):
-    def point(replicas):
-        return writes(spark, write(0, 0, replicas=replicas)).drop("write_seq")
-
+def test_a_compacted_copy_continues_the_order_of_writes_and_jobs(spark, table, tmp_path):
     target = UsageTable(spark, str(tmp_path / "compacted"), FUNCTIONS)
-    table.upsert(point(9))
-    table.upsert(point(5))
+    seen = writes(spark, write(10**15, 0, replicas=7))
+    table.append(seen)
+    table.upsert(job_rows(spark, replicas=9))
+    table.upsert(job_rows(spark, replicas=5))
     table.compact_into(target)
-    target.append(writes(spark, write(10**15, 0, replicas=7)))
+    target.append(seen)
     assert values(target.read(), "replicas") == [(5,)]
-    target.upsert(point(1))
+    target.upsert(job_rows(spark, replicas=1))
     assert values(target.read(), "replicas") == [(1,)]
+    target.append(writes(spark, write(10**15 + 1, 0, replicas=0)))
+    assert values(target.read(), "replicas") == [(0,)]
