@@ -59,7 +59,7 @@ def map_blocks(frame: DataFrame, function: Callable[[pa.RecordBatch], Sequence],
 
 def array_function(spark: SparkSession, function: Callable[..., Sequence], result_type: str) -> Callable[..., Column]:
     """A column function that hands Arrow arrays to ``function``, which returns one value per row."""
-    _reach_local_workers(spark)
+    reach_local_workers(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def apply(*columns: pa.Array) -> pa.Array:
@@ -86,11 +86,11 @@ def cells(column: pa.Array) -> list:
 
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
-    _reach_local_workers(spark)
+    reach_local_workers(spark)
     return to_arrow_schema(DataType.fromDDL(schema))
 
 
-def _reach_local_workers(spark: SparkSession) -> None:
+def reach_local_workers(spark: SparkSession) -> None:
     """Let the workers of a local session import the library from where it lies. Clusters get it by ``--py-files``."""
     context, root = spark.sparkContext, str(Path(__file__).resolve().parents[2])
     paths = context.environment.get("PYTHONPATH", "").split(os.pathsep)

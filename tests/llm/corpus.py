@@ -18,7 +18,7 @@ from tests.builders import frame
 # Names that the operators use for columns of their own.
 CLASHING = (
     "a b best cluster component_id copies data draw host kept key label length page path piece root row row_hash "
-    "row_id score size spans version vertex"
+    "row_id score size spans version vertex block content fault n original payload query rank repeated shard step term"
 ).split()
 
 
@@ -52,7 +52,7 @@ def shared_rows(data_dir: str, table: str) -> list[dict]:
 def corpus_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the corpus tables in a folder."""
     with duckdb.connect() as db:
-        for name in ("documents", "embeddings", "pages"):
+        for name in ("benchmark", "documents", "embeddings", "pages"):
             if Path(table_path(data_dir, name)).exists():
                 db.execute(f"CREATE VIEW {name} AS FROM read_parquet('{table_path(data_dir, name)}')")
         return pa.table(db.sql(sql))
