@@ -10,12 +10,15 @@ from fleetmeter.llm.near_duplicates import near_duplicate_groups
 from fleetmeter.llm.packing import pack_documents
 from fleetmeter.llm.quality import fit_quality_model, score_quality
 from fleetmeter.llm.repeats import remove_repeats
+from fleetmeter.llm.search import build_search_index, search
 from fleetmeter.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from fleetmeter.llm.staging import broadcast_if_small
 from fleetmeter.llm.tables import read_corpus_table
 from fleetmeter.llm.tokenizer import Tokenizer
 from fleetmeter.llm.toxicity import fit_toxicity_model, score_toxicity
 from fleetmeter.llm.url_filter import judge_urls
+from fleetmeter.llm.warc import archive_pages, archived_pages
+from fleetmeter.session import scratch_folder
 
 # Documents that a model does not learn from, so that its accuracy can be measured on them.
 LANGUAGE_HELD_OUT = "crc32(CAST(doc_id AS string)) % 4 = 2"
@@ -122,6 +125,18 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_duplicate_groups(read_corpus_table(spark, data_dir, "embeddings"))
 
 
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25."""
+    return search(build_search_index(_documents(spark, data_dir)), read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as it is read back from WARC archives in which repeated payloads of 1,000 bytes are revisits."""
+    folder = scratch_folder(spark, "archives")
+    archive_pages(read_corpus_table(spark, data_dir, "pages"), folder)
+    return archived_pages(spark, folder).drop("url")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 

@@ -60,3 +60,35 @@ SELECT page_id, host, path, arg_max(rule_host || rule_path, len(rule_host || rul
 FROM parsed LEFT JOIN rules ON suffix('.' || host, '.' || rule_host) AND prefix(path, rule_path)
 GROUP BY page_id, host, path
 """
+
+_TERMS = rf"unnest(regexp_extract_all(translate(text, {_LOWER}), '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+
+BENCHMARK_SEARCH = f"""
+WITH postings AS MATERIALIZED (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY ALL
+),
+lengths AS (SELECT doc_id, sum(tf) AS n FROM postings GROUP BY ALL),
+norms AS (SELECT doc_id, 25 + 75 * n * count(*) OVER () // sum(n) OVER () AS m FROM lengths),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings GROUP BY term
+),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM (SELECT item_id, {_TERMS} AS term FROM (SELECT DISTINCT item_id, text FROM benchmark))
+    JOIN postings USING (term) JOIN weights USING (term) JOIN norms USING (doc_id) GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+PAGE_ARCHIVE = """
+WITH payloads AS (
+    SELECT page_id, url, coalesce(html, '') AS payload,
+           if(strlen(payload) >= 1000, max(page_id) OVER (PARTITION BY coalesce(html, '')), page_id) AS original
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+       if(original = page_id, 'response', 'revisit') AS record_type, nullif(original, page_id) AS refers_to
+FROM payloads
+"""
