@@ -1,9 +1,9 @@
 """Repair the structure of conversations, so that user and assistant take turns after an optional system prompt.
 
 Turns are shuffled once, by conversation, and Spark sorts them, spilling as it needs to: first by content to mark
-repeats, then by turn. ``mapInPandas`` streams over the result and carries the dynamic program of ``turn_edits`` from one
-Arrow batch to the next. A giant conversation is never in memory. Its turns and backpointers go to shared storage page
-by page; the backpointers alone are read back to front, and then the pages leave in order with their edits.
+repeats, then by turn. ``mapInPandas`` streams over the result and carries the dynamic program of ``turn_edits`` from
+one Arrow batch to the next. A giant conversation is never in memory. Its turns and backpointers go to shared storage
+page by page; the backpointers alone are read back to front, and then the pages leave in order with their edits.
 """
 
 import hashlib
@@ -132,7 +132,8 @@ def _sorted_with_faults(turns: DataFrame) -> DataFrame:
 
 def _turns_of(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int | None, _Turn]]:
     for batch in batches:
-        for conv_id, no_id, number, no_number, role, fault, text in zip(*(cells.tolist() for _, cells in batch.items())):
+        columns = (cells.tolist() for _, cells in batch.items())
+        for conv_id, no_id, number, no_number, role, fault, text in zip(*columns):
             yield None if no_id else conv_id, _Turn(None if no_number else number, role, fault or None, text)
 
 

@@ -1,8 +1,8 @@
 """Compressed posting lists for one shard of documents.
 
-A list is cut into blocks. A block is stored as variable-length integers, for each posting the distance from the document
-before it and then its term frequency. Its last document and its greatest impact are stored in the clear, so a search can
-tell what a block may contribute without decompressing it.
+A list is cut into blocks. A block is stored as variable-length integers, for each posting the distance from the
+document before it and then its term frequency. Its last document and its greatest impact are stored in the clear, so a
+search can tell what a block may contribute without decompressing it.
 """
 
 from collections.abc import Callable
@@ -77,7 +77,8 @@ class PostingLists:
         blocks = lists["block_last"].value_lengths().to_numpy()
         self._score = impacts
         self._data = np.frombuffer(b"".join(lists["data"].to_pylist()), np.uint8)
-        self._first_byte, self._first_posting = _offsets(per_block("block_bytes")), _offsets(per_block("block_postings"))
+        self._first_byte = _offsets(per_block("block_bytes"))
+        self._first_posting = _offsets(per_block("block_postings"))
         self._first_block, self._block_max = _offsets(blocks), per_block("block_max")
         self._block_keys = np.repeat(np.arange(len(blocks)), blocks) << _DOC_BITS | per_block("block_last")
         self._keys = np.repeat(self._block_keys, np.diff(self._first_posting))

@@ -2,8 +2,8 @@
 
 The index is sharded by document where the texts are read, so no text is shuffled, and a term that every document holds
 is spread over all shards. A search picks the lists of the queries' terms and shuffles them, still compressed, by shard.
-Each task runs Block-Max MaxScore on one shard after the other and keeps its heaps in between, so that later shards start
-with a score to beat. The heaps of all tasks are then merged. Neither queries nor lists pass through the driver.
+Each task runs Block-Max MaxScore on one shard after the other and keeps its heaps in between, so that later shards
+start with a score to beat. The heaps of all tasks are then merged. Neither queries nor lists pass through the driver.
 """
 
 import math
@@ -134,7 +134,8 @@ def search(index: SearchIndex, queries: DataFrame, k: int = 10, block_terms: int
         grouped = work.repartition(tasks, "block", "shard").sortWithinPartitions("block", "shard", "weight")
         hits = grouped.mapInArrow(partial(_search_partition, scoring=index.scoring, k=k), _HIT_SCHEMA)
         ranked = assign(hits, rank="row_number() OVER (PARTITION BY query ORDER BY score DESC, doc_id)")
-        return keep(ranked.where(f"rank <= {k}").join(ids, "query").select("item_id", "rank", "doc_id", "score"), "hits")
+        best = ranked.where(f"rank <= {k}").join(ids, "query")
+        return keep(best.select("item_id", "rank", "doc_id", "score"), "hits")
 
 
 def _query_terms(queries: DataFrame, block_terms: int, save: Save) -> tuple[DataFrame, DataFrame, int]:

@@ -1,7 +1,7 @@
 """Store web pages in WARC archives, each repeated payload only once, and read archives back.
 
-Archives are opened by Python tasks, so their path must be one that Arrow can open on every machine: a shared mount, HDFS,
-S3 or Google Cloud Storage.
+Archives are opened by Python tasks, so their path must be one that Arrow can open on every machine: a shared mount,
+HDFS, S3 or Google Cloud Storage.
 """
 
 from datetime import UTC, datetime
@@ -86,11 +86,11 @@ def archived_pages(spark: SparkSession, path: str, with_payloads: bool = False)
     measured = "bigint(length(payload)) AS payload_bytes", "sha1(payload) AS payload_digest", *payload
     responses = read_warc(spark, path, "record_type = 'response'").selectExpr("record_id", *page, *measured)
     responses = keep(responses, "archived-responses")
-    revisits = read_warc(spark, path, "record_type = 'revisit'", payloads=False).selectExpr(*page, "refers_to AS target")
+    revisits = read_warc(spark, path, "record_type = 'revisit'", payloads=False)
+    revisits = keep(revisits.selectExpr(*page, "refers_to AS target"), "archived-revisits")
     originals = responses.selectExpr(
         "record_id AS target", "page_id AS refers_to", "payload_bytes", "payload_digest", *payload
     )
-    revisits = keep(revisits, "archived-revisits")
     needed = originals.join(revisits.select("target").distinct(), "target", "semi").dropDuplicates(["target"])
     both = union_all([responses, join_summary(revisits, needed, ["target"], ["page_id", "url"], "left")])
     return both.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", *payload)

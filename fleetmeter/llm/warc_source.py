@@ -1,8 +1,8 @@
 """The data source ``warc``, which reads and writes web archives. ``warc`` has the functions to use it through.
 
-Reading plans byte ranges of files as partitions, parses each record's header, tests the pushed-down predicates on it and
-decodes the block only of a record that passes. A file can be cut only where a record is known to start, since a payload
-may look like an archive itself. The writer notes such places beside each large file; other files are read whole.
+Reading plans byte ranges of files as partitions, parses each record's header, tests the pushed-down predicates on it
+and decodes the block only of a record that passes. A file can be cut only where a record is known to start, since a
+payload may look like an archive itself. The writer notes such places beside each large file; others are read whole.
 
 Options:
     path: A file, or a folder in which all ``.warc`` and ``.warc.gz`` files count unless their names start with _ or .

@@ -116,13 +116,15 @@ def test_header_predicates_are_pushed_down_with_the_meaning_that_they_have_in_sq
 def test_pages_read_back_whole_and_repeated_payloads_are_stored_once(spark, tmp_path):
     large, small, long_text = "é" * 500, "x" * 999, "<p>\r\n\r\nWARC/1.1\r\n" * 400_000
     rows = [(n, f"http://a.example/{n}", large if n < 60 else small) for n in range(63)]
-    rows += [rows[0], rows[59], (None, None, large), (70, "a b\r\nWARC-Type: x", None), (71, "", ""), (72, "", long_text)]
+    rows += [rows[0], rows[59], (None, None, large), (70, "a b\r\nWARC-Type: x", None)]
+    rows += [(71, "", ""), (72, "", long_text)]
     with nothing_broadcast(spark):
         archive_pages(pages_of(spark, rows), str(tmp_path), captured_at=at(0))
         pages = archived_pages(spark, str(tmp_path), with_payloads=True).collect()
 
     def expected(page_id: int | None, html: str | None) -> tuple:
-        payload, kind = (html or "").encode(), ("revisit", 59) if html == large and page_id != 59 else ("response", None)
+        payload = (html or "").encode()
+        kind = ("revisit", 59) if html == large and page_id != 59 else ("response", None)
         return page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind, payload
 
     found = [(*page[:5], bytes(page.payload)) for page in pages]
