@@ -47,7 +47,7 @@ def test_a_backfill_of_one_minute_finds_its_last_line_although_it_was_polled_two
         rig.folder,
         cluster_configs=CLUSTERS,
         lambda_observations=[observation(1, name, "Invocations", 5, 1) for name in "fg"],
-        lambda_log_payloads=[log_response(poll, name, log_line(t, billed)) for poll, (name, t, billed) in lines.items()],
+        lambda_log_payloads=[log_response(poll, name, log_line(*line)) for poll, (name, *line) in lines.items()],
         metric_samples=[],
         gcf_points=[],
     )

@@ -17,7 +17,7 @@ from fleetmeter.streaming.archive import PollExtent, ResponseArchive
 from fleetmeter.streaming.clock import END_OF_TIME, advance_clock, stragglers
 from fleetmeter.streaming.collection import start_collection
 from fleetmeter.streaming.replay import replay
-from fleetmeter.streaming.runtime import StreamOptions, request_stop, run_until_stopped
+from fleetmeter.streaming.runtime import request_stop, run_until_stopped
 from tests.builders import (
     CLUSTERS,
     NAN,
