@@ -1,10 +1,14 @@
-"""Lex assignments in source code and configuration, and find the literals that reach a sensitive name."""
+"""Lex assignments in source code and configuration, and find the literals that reach a sensitive name.
+
+Lexing and propagation both take time in proportion to the text.
+"""
 
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import NamedTuple
 
 # How surely a name that ends in these words holds a secret.
@@ -19,26 +23,51 @@ _STEMS = [ending for ending in _WEIGHTS if not any(other != ending and other in
 _TARGET = re.compile(
     r"""
     <(?P<tag>[A-Za-z_][\w.-]*+)>(?=[^<>\n]++</(?P=tag)>)
+    | ^[ \t]*+ \#[ \t]*+define[ \t]++ (?P<macro>[A-Za-z_]\w*+) [ \t]++
+    | ^[ \t]*+ (?P<names>[A-Za-z_][\w.]*+ (?:,[ \t]*+[A-Za-z_][\w.]*+)++) [ \t]++ :?=(?!=) [ \t]*+ \(?+
     | (?<![\w.-]) -{0,2} (?P<name>[A-Za-z_][\w.-]*+) ["']?\]?
       (?: [ \t]*+:[ \t]*+[A-Za-z_][\w.\[\]]*+ (?=[ \t]++=) )?
       [ \t]*+ (?: := | => | =(?!=) | :(?![:/]) ) [ \t]*+
     """,
-    re.VERBOSE | re.ASCII,
-)
-_OPERAND = re.compile(
-    r"""
-    [rbuf]{0,2} (?: (?P<fence>"{3}|'{3}) (?P<block>(?s:.*?)) (?P=fence)
-                  | (?P<quote>["'`]) (?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*+) (?P=quote) )
-    | (?P<bare> \$\{[\w.-]++\} | [^\s"'`,;&<>(){}\[\]=:]++ =*+ ) (?![(\[])
-    """,
-    re.VERBOSE,
+    re.VERBOSE | re.ASCII | re.MULTILINE,
 )
+
+
+def _operand(inner_marks: str) -> re.Pattern:
+    """A quoted or a bare value. The latter goes on past the given marks, unless another assignment follows them."""
+    plain = r"""[^\s"'`,;&<>(){}\[\]=:]"""
+    return re.compile(
+        rf"""
+        [rbuf]{{0,2}} (?: (?P<fence>"{{3}}|'{{3}}) (?P<block>(?s:.*?)) (?P=fence)
+                        | (?P<quote>["'`]) (?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*+) (?P=quote) )
+        | (?![\w.]++(?:[(\[]|://))
+          (?P<bare> \$\{{[\w.-]++\}} | {plain}++ (?: [{inner_marks}]++ (?![\w.-]++[=:(\[]) {plain}++ )*+ =*+ )
+        """,
+        re.VERBOSE,
+    )
+
+
+_OPERAND = _operand(r",;&=:(){}\[\]")
+# An assignment inside another's value, as in a connection string, ends before the next, so nothing is read often.
+_NESTED_OPERAND = _operand(r",;&(){}\[\]")
+_INDENTED_BLOCK = re.compile(r"[|>][+-]?[ \t\r]*+\n(?P<indent>[ \t]++)(?P<block>\S.*+(?:\n(?P=indent).*+)*+)")
+_OPENING = re.compile(r"\(\s*+")
 _PLUS = re.compile(r"[ \t]*+\+\s*+")
+_PLUS_OR_ADJACENT = re.compile(r"""\s*+(?:\+\s*+|(?=["']))""")
+_COMMA = re.compile(r"[ \t]*+,\s*+")
 _REFERENCE = re.compile(r"\$\{([\w.-]+)\}|\$([A-Za-z_]\w*)")
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-_WORD_OR_VARIABLE = re.compile(r"[^\W\d]++(?:[.-][^\W\d]++)*+[.!?]*")
-_PLACEHOLDER = re.compile(r"(?i)<.*>|\[.*\]|\{.*\}|%\(?\w+[)%]s?|change_?me|(?:your|example|dummy|placeholder).*")
-_FOLDED_CHARS = 256
+_WORD_OR_VARIABLE = re.compile(r"[^\W\d]++(?:[.,;:&-]++[^\W\d]++)*+[.!?]*")
+# Letters alone are a value all the same if there are many, they are no camel-cased name, and the line ends with them.
+_LETTERS_AS_VALUE = re.compile(r"(?![A-Z]?[a-z]{2,}+(?:[A-Z][a-z]{2,}+)++\b)[A-Za-z]{14,}+[ \t\r]*+(?:$|#)", re.M)
+_PLACEHOLDER = re.compile(
+    r"(?i)<.*>|\[.*\]|\{.*\}|%\(?\w+[)%]s?|change_?me|placeholder"
+    rf"|(?:your|example|dummy|placeholder)[a-z_ -]*(?:{'|'.join(_STEMS)}|word|phrase|here|value)"
+)
+_LONGEST_JOINED_PLACEHOLDER = 256
+# From this entropy on, the plausibility of a value and of anything that holds it is exactly 1.
+_SURE_BITS = 1000
+_GREATEST_COUNT = 1 << 48
 
 
 class Literal(NamedTuple):
@@ -50,13 +79,55 @@ class Literal(NamedTuple):
     score: float
 
 
+class _Operand(NamedTuple):
+    """A span, the name that it may refer to, and otherwise its text as a literal."""
+
+    span: tuple[int, int]
+    name: str | None
+    literal: str
+
+
+@dataclass(frozen=True)
+class _Value:
+    """What scoring needs of a whole value, in little space however often constants are joined.
+
+    ``counts`` of its characters are ``None`` once their entropy is sure. ``text`` is kept if it could be a placeholder.
+    """
+
+    counts: Counter | None
+    text: str | None
+
+    @classmethod
+    def of(cls, text: str) -> "_Value":
+        return cls(_unless_sure(Counter(text)), text)
+
+    @classmethod
+    def joined(cls, parts: Sequence["_Value"]) -> "_Value":
+        if len(parts) == 1:
+            return parts[0]
+        if any(part.counts is None for part in parts):
+            return cls(None, None)
+        counts, texts = Counter(), [part.text for part in parts]
+        for part in parts:
+            counts.update(part.counts)
+        short = None not in texts and sum(map(len, texts)) <= _LONGEST_JOINED_PLACEHOLDER
+        return cls(_unless_sure(counts), "".join(texts) if short else None)
+
+    @cached_property
+    def plausibility(self) -> float:
+        """0 for a placeholder, and otherwise rising with the value's entropy: a half at 14 bits, 0.9 at 47."""
+        if self.text is not None and (len(self.text) < 6 or _PLACEHOLDER.fullmatch(self.text)):
+            return 0.0
+        return 1.0 if self.counts is None else 1 - 0.5 ** (_entropy_bits(self.counts) / 14)
+
+
 @dataclass(eq=False)
 class _Assignment:
-    """``operands`` are concatenated. Each is its span, the name that it may refer to, and its text as a literal."""
+    """``operands`` are concatenated."""
 
     name: str
-    operands: list[tuple[tuple[int, int], str | None, str]]
-    value: str = ""
+    operands: list[_Operand]
+    value: _Value | None = None
     literals: list[tuple[int, int]] = field(default_factory=list)
     sources: list["_Assignment"] = field(default_factory=list)
 
@@ -64,15 +135,15 @@ class _Assignment:
 def sensitive_literals(text: str, min_score: float) -> Iterator[Literal]:
     """Every literal whose value reaches a sensitive name, directly or through constants and concatenation.
 
-    The score is the name's weight times the plausibility of the folded value. A literal that reaches several names
-    is reported for the one with the best score.
+    The score is the name's weight times the plausibility of the whole folded value. A literal that reaches several
+    names is reported for the one with the best score.
     """
     lowered = text.lower()
     if not any(stem in lowered for stem in _STEMS):
         return
     assignments = list(_lex(text))
     _propagate(assignments)
-    targets = [(weight * _plausibility(one.value), one) for one in assignments if (weight := _sensitivity(one.name))]
+    targets = [(weight * one.value.plausibility, one) for one in assignments if (weight := _sensitivity(one.name))]
     reported = set()
     for score, target in sorted(targets, key=lambda scored: -scored[0]):
         pending = [target] if score >= min_score else []
@@ -84,37 +155,62 @@ def sensitive_literals(text: str, min_score: float) -> Iterator[Literal]:
 
 
 def _lex(text: str) -> Iterator[_Assignment]:
+    consumed = 0
     for target in _TARGET.finditer(text):
-        operands, position = [], target.end()
-        while operand := _OPERAND.match(text, position):
-            kind, content = operand.lastgroup, operand[operand.lastgroup]
-            if reference := _REFERENCE.fullmatch(content):
-                operands.append((operand.span(kind), reference[1] or reference[2], ""))
-            elif kind == "bare":
-                operands.append((operand.span(kind), content, "" if _WORD_OR_VARIABLE.fullmatch(content) else content))
-            else:
-                operands.append((operand.span(kind), None, content))
-            if not (plus := _PLUS.match(text, operand.end())):
+        names, position = target[target.lastgroup].split(","), target.end()
+        if target.start() < consumed:
+            operand = _NESTED_OPERAND.match(text, position)
+            yield _Assignment(names[0], [_classified(operand)] if operand else [])
+            continue
+        for name in names:
+            operands, consumed = _expression(text, position)
+            comma = _COMMA.match(text, consumed)
+            yield _Assignment((name if comma else names[-1]).strip(), operands)
+            if not comma:
                 break
-            position = plus.end()
-        yield _Assignment(target["tag"] or target["name"], operands)
+            position = comma.end()
+
+
+def _expression(text: str, position: int) -> tuple[list[_Operand], int]:
+    """The concatenated operands from a position on, and where they end."""
+    if block := _INDENTED_BLOCK.match(text, position):
+        return [_classified(block)], block.end()
+    operands, end, joint = [], position, _PLUS
+    if opening := _OPENING.match(text, position):
+        position, joint = opening.end(), _PLUS_OR_ADJACENT
+    while operand := _OPERAND.match(text, position):
+        operands.append(_classified(operand))
+        if not (joined := joint.match(text, end := operand.end())):
+            break
+        position = joined.end()
+    return operands, end
+
+
+def _classified(operand: re.Match) -> _Operand:
+    span, content = operand.span(operand.lastgroup), operand[operand.lastgroup]
+    if reference := _REFERENCE.fullmatch(content):
+        return _Operand(span, reference[1] or reference[2], "")
+    if operand.lastgroup != "bare":
+        return _Operand(span, None, content)
+    is_name = _WORD_OR_VARIABLE.fullmatch(content) and not _LETTERS_AS_VALUE.match(operand.string, span[0])
+    return _Operand(span, content, "" if is_name else content)
 
 
 def _propagate(assignments: list[_Assignment]) -> None:
     """Fold each value. A name means its latest assignment so far or else, as in configuration files, its first."""
     bound = {assignment.name: assignment for assignment in reversed(assignments)}
     for assignment in assignments:
-        assignment.value = "".join(literal for _, name, literal in assignment.operands if name not in bound)
-    for assignment in assignments:
-        folded = []
+        parts = []
         for span, name, literal in assignment.operands:
             if (source := bound.get(name, assignment)) is not assignment:
+                if source.value is None:
+                    source.value = _Value.of("".join(one.literal for one in source.operands if one.name not in bound))
                 assignment.sources.append(source)
-                folded.append(source.value[:_FOLDED_CHARS])
+                parts.append(source.value)
             elif literal:
                 assignment.literals.append(span)
-                folded.append(literal)
-        assignment.value = "".join(folded)
+                parts.append(_Value.of(literal))
+        assignment.value = _Value.joined(parts)
         bound[assignment.name] = assignment
 
 
@@ -123,9 +219,11 @@ def _sensitivity(name: str) -> float:
     return max(_WEIGHTS.get("".join(parts[-count:]), 0.0) for count in (1, 2))
 
 
-def _plausibility(value: str) -> float:
-    """0 for a placeholder, and otherwise rising with the value's entropy: a half at 14 bits, 0.9 at 47."""
-    if len(value) < 6 or _PLACEHOLDER.fullmatch(value):
-        return 0.0
-    bits = sum(count * math.log2(len(value) / count) for count in Counter(value).values())
-    return 1 - 0.5 ** (bits / 14)
+def _entropy_bits(counts: Counter) -> float:
+    length = counts.total()
+    return sum(count * math.log2(length / count) for count in counts.values())
+
+
+def _unless_sure(counts: Counter) -> Counter | None:
+    bounded = Counter({character: min(count, _GREATEST_COUNT) for character, count in counts.items()})
+    return bounded if _entropy_bits(bounded) < _SURE_BITS else None

@@ -61,7 +61,7 @@ def find_secrets(text: str, min_score: float = MIN_SCORE) -> list[Finding]:
     found = [Finding("access", *match.span(), match.start()) for match in _ACCESS.finditer(text)]
     if b"0" * 32 in text.encode().translate(_HEX_AS_ZERO):
         found += (Finding("hex", *match.span(), match.start()) for match in _HEX.finditer(text))
-    if any(operator in text for operator in "=:>"):
+    if any(operator in text for operator in ("=", ":", ">", "define")):
         assigned = (match for match in _ASSIGN.finditer(text) if len(match[2]) >= _MIN_ASSIGNED)
         found += (Finding("assign", *match.span(), match.start(2), match[1]) for match in assigned)
         literals = sensitive_literals(text, min_score)

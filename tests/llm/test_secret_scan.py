@@ -40,6 +40,16 @@ def literals(text: str) -> list[tuple[str, str]]:
         ("password: ${BASE}\nBASE: made%up%10", [("password", "made%up%10")]),
         ('x = "harmless text"\nx = "made up 11"\ntoken = x\nx = "harmless again"', [("token", "made up 11")]),
         ('x = "made up"\nx = x + " 12"\ntoken = x', [("token", "made up"), ("token", " 12")]),
+        ("password=madeupxy&Zq9!x#77", [("password", "madeupxy&Zq9!x#77")]),
+        ('url = "db?user=me&password=m4de;up&13&page=2"', [("password", "m4de;up&13")]),
+        ("passphrase: madeupwordsruntogether", [("passphrase", "madeupwordsruntogether")]),
+        ("DB_PWD=MaDeUpQxZrTpLmWv\n", [("DB_PWD", "MaDeUpQxZrTpLmWv")]),
+        ('token = "yourMadeUp14"', [("token", "yourMadeUp14")]),
+        ("private_key: |\n  made up\n  15\nuser: someone", [("private_key", "made up\n  15")]),
+        ('secret = (\n    "made "\n    "up 16"\n)', [("secret", "made "), ("secret", "up 16")]),
+        ('user, password, port = "someone 1", "made up 17", "80808080"', [("password", "made up 17")]),
+        ('#define API_KEY "made up 18"', [("API_KEY", "made up 18")]),
+        (f'x = "{"-" * 999}made up 19"; y = x + x; secret = y', [("secret", f"{'-' * 999}made up 19")]),
     ],
 )
 def test_literals_that_reach_a_sensitive_name_are_found(text, expected):
@@ -52,6 +62,7 @@ def test_literals_that_reach_a_sensitive_name_are_found(text, expected):
         'greeting = "made up! #1"; max_tokens = 12345678; tokenizer = "byte-level-50k"; monkey = "banana split 1"',
         'if password == "something 1": token = read_token(); secret = os.environ["NAME"]; api_key = settings.key',
         'password = "<your password>"; token = "${FROM_OUTSIDE}"; secret = "xxxxxxxxxx"; pwd = ""; a = b; b = a',
+        'token = "your-token-here"; key: https://host.example/a1\npassword = passwordFromPrompt\nsecret = (a, b)',
         "The secret: patience. The key: practice.",
     ],
 )
@@ -64,6 +75,8 @@ def test_doubling_constants_and_endless_tokens_take_no_time():
     started = time.process_time()
     assert literals(doubling) == [("secret", "made up 1")]
     assert literals("key " + "z" * 200_000 + " " * 200_000 + "x=" * 50_000) == []
+    for repeated in ("a= +", "x!a=", "a, ", "a: |\n ", "a=(", "a=b,c!"):
+        assert literals("key " + repeated * 30_000) == []
     assert time.process_time() - started < 20
 
 
