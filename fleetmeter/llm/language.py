@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from fleetmeter.functions.sql import named
 from fleetmeter.llm.batches import map_groups, map_rows, text_function
+from fleetmeter.llm.staging import workspace
 from fleetmeter.llm.tables import TEXT, id_and_text
 from fleetmeter.llm.words import plain_words
+from fleetmeter.operators.ordered import over
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.005
 
-_EXCERPT_CHARS = 1024
 # A text soon predicts itself better than any dictionary does. It is therefore encoded in independent frames, each
 # of which holds a word only once.
 _FRAME_WORDS = 256
@@ -38,33 +39,43 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, excerpts: int = 1024, dictionary_bytes: int = 64 << 10, max_languages: int = 256
+    docs: DataFrame,
+    max_documents: int = 1024,
+    max_bytes: int = 8 << 20,
+    dictionary_bytes: int = 64 << 10,
+    max_languages: int = 256,
 ) -> LanguageModel:
     """Build a dictionary for each ``lang`` from the commonest words of its documents' ``text``.
 
-    The sample is bounded: per language, 1,024 characters from the middle of each of at most ``excerpts`` distinct
-    texts, drawn by hash. Rows without a language or without a letter teach nothing. More than ``max_languages``
-    languages raise ``ValueError``, which also bounds the model that the tasks receive.
+    The sample is bounded: per language at most ``max_documents`` distinct whole texts, drawn by hash, for as long as
+    they have fewer than ``max_bytes`` together. Rows without a language or without a letter teach nothing. More than
+    ``max_languages`` languages raise ``ValueError``, which also bounds the model that the tasks receive.
     """
 
-    def dictionary(key: tuple[str], drawn: list[tuple[str, int]]) -> list[tuple]:
-        counts = Counter(word for excerpt, _ in drawn for word in set(_words(excerpt)))
+    def dictionary(key: tuple[str], drawn: list[tuple[int, str]]) -> list[tuple]:
+        counts = Counter(word for _, text in drawn for word in set(_words(text)))
         # Matches near the end of a dictionary are the cheapest, so the commonest words go last.
         content = b" ".join([b"", *sorted(counts, key=lambda word: (counts[word], word)), b""])
-        return [(*key, content[-dictionary_bytes:], sum(documents for _, documents in drawn))]
+        return [(*key, content[-dictionary_bytes:], drawn[0][0])]
 
     known = docs.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'").selectExpr(
-        "CAST(lang AS string) AS lang",
-        "xxhash64(text) AS draw",
-        f"substring({TEXT}, greatest(1, (length(text) - {_EXCERPT_CHARS}) DIV 2), {_EXCERPT_CHARS}) AS excerpt",
+        "CAST(lang AS string) AS lang", "xxhash64(text) AS draw", "octet_length(text) AS size", f"{TEXT} AS text"
     )
-    slots = known.groupBy("lang", F.pmod("draw", F.lit(excerpts)).alias("slot"))
-    sample = slots.agg(*named(excerpt="min_by(excerpt, draw)", documents="count(*)")).drop("slot")
-    built = map_groups(sample, ["lang"], dictionary, "lang string, content binary, documents bigint")
-    languages = built.orderBy(F.desc("documents"), "lang").limit(max_languages + 1).collect()
-    if len(languages) > max_languages:
-        raise ValueError(f"the documents name more than {max_languages} languages")
-    return LanguageModel({row.lang: bytes(row.content) for row in languages})
+    slots = known.groupBy("lang", F.pmod("draw", F.lit(max_documents)).alias("slot"))
+    with workspace(docs.sparkSession, "languages") as save:
+        candidates = save(slots.agg(*named(draw="min(draw)", size="min_by(size, draw)", documents="count(*)")))
+        if candidates.select("lang").distinct().count() > max_languages:
+            raise ValueError(f"the documents name more than {max_languages} languages")
+        budgeted = candidates.selectExpr(
+            "lang",
+            "draw",
+            f"sum(documents) {over(['lang'])} AS documents",
+            f"sum(size) {over(['lang'], 'slot')} - size < {max_bytes} AS fits",
+        )
+        drawn = known.join(F.broadcast(budgeted.where("fits")), ["lang", "draw"])
+        sample = drawn.groupBy("lang", "draw", "documents").agg(*named(text="first(text)")).drop("draw")
+        built = map_groups(sample, ["lang"], dictionary, "lang string, content binary, documents bigint").collect()
+    return LanguageModel({row.lang: bytes(row.content) for row in sorted(built, key=lambda row: (-row[2], row.lang))})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float = MIN_MARGIN) -> DataFrame:
@@ -82,7 +93,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_margin: float = MIN_MARGIN) -> DataFrame:
-    """The rows that ``identify_languages`` does not reject, with all their columns and without a shuffle."""
+    """The rows that ``identify_languages`` does not reject, with all their columns and without a shuffle.
+
+    A model without any language would reject every row, and raises ``ValueError`` instead.
+    """
+    if not model.dictionaries:
+        raise ValueError("the model knows no language; fit it on documents that have a lang")
     judge = _Judge(model, min_margin)
     rejected = text_function(docs.sparkSession, lambda text: judge(text)[-1], "boolean")
     return docs.where(~rejected(F.expr(TEXT)))

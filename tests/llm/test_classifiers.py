@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from fleetmeter.llm import queries
-from fleetmeter.llm.language import drop_unidentified, fit_language_model, identify_languages
+from fleetmeter.llm.language import LanguageModel, drop_unidentified, fit_language_model, identify_languages
 from fleetmeter.llm.passages import FEATURES
 from fleetmeter.llm.quality import QualityModel, fit_quality_model, score_quality
 from fleetmeter.llm.staging import workspace
@@ -59,10 +59,18 @@ def test_broken_utf8_is_read_and_empty_tables_are_accepted(spark, languages):
     broken = spark.sql("SELECT 1L AS doc_id, CAST(X'61FF62' AS string) AS text")
     assert values(identify_languages(broken, fit_language_model(spoken(spark, []))), "lang_pred") == [("und",)]
     assert identify_languages(documents(spark, []), languages).isEmpty()
+    with pytest.raises(ValueError, match="knows no language"):
+        drop_unidentified(broken, LanguageModel({}))
     with pytest.raises(ValueError, match="more than 1 languages"):
         fit_language_model(spoken(spark, [("a", "aa"), ("b", "bb")]), max_languages=1)
 
 
+def test_a_dictionary_learns_from_whole_texts_within_its_byte_budget(spark):
+    texts = [f"start{letter} {'middle ' * 1000}end{letter}" for letter in "abcdefgh"]
+    words = fit_language_model(spoken(spark, [(text, "aa") for text in texts * 2]), max_bytes=20_000).dictionaries["aa"]
+    assert words.count(b"start") == words.count(b"end") == 3 and words.endswith(b" middle ")
+
+
 def test_held_out_documents_get_their_language(spark, data_dir):
     truth = {doc["doc_id"]: doc["lang"] for doc in shared_rows(data_dir, "documents")}
     rows = values(queries.document_languages(spark, data_dir), "doc_id", "held_out", "lang_pred", "score")
