@@ -1,31 +1,38 @@
 """Find test items in training documents, also where they were edited or paraphrased.
 
-1. Every n-gram of the benchmark is a seed, however many documents hold it, since a widely copied leak makes its own
-   n-grams common. N-grams with a gap in the middle are included, as they survive edits that leave no long run intact.
+1. The benchmark's rare n-grams are the seeds. Rarity is judged across items and not across documents, since a widely
+   copied leak makes its own n-grams common there. N-grams with a gap in the middle are included, as they survive edits
+   that leave no long run intact.
 2. A scan joins every document to the seeds. Seeds of one item on nearby diagonals mark a passage. It is passed over
-   if too few of the item's words are near it for any alignment to pass, which keeps stock phrases cheap.
+   if too few of the item's words are near it for any alignment to pass.
 3. Smith-Waterman alignment scores that passage against the item. If only a clause matches, the item's other
-   clauses are aligned around it in any order.
+   clauses are aligned around it in any order. A *stock phrase*, which many items share, adds to the score but never
+   makes a leak alone: enough of the item's own words must match too.
 
 The scan is a map-side hash join, so no text is shuffled. A benchmark too large for one broadcast is dealt into
 shards, which are searched one after the other. Words are compared without case and punctuation.
 """
 
+import logging
 import math
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_digest
 
 from fleetmeter.llm.alignment import MATCH, align_in_any_order, smith_waterman
 from fleetmeter.llm.batches import map_rows
-from fleetmeter.llm.staging import broadcast_if_small, keep
+from fleetmeter.llm.staging import Save, broadcast_if_small, keep, workspace
 from fleetmeter.llm.tables import DOC_ID, TEXT, row_key, same_row
 from fleetmeter.llm.words import HashSet, hash_gapped_ngrams, hash_ngrams, hash_words, plain_words
 
+log = logging.getLogger(__name__)
+
 _LEAK_SCHEMA = (
     "doc_id bigint, row_id bigint, row_hash bigint, item_id bigint, "
     "alignment_score int, similarity double, first_word int, end_word int, passage string"
@@ -38,6 +45,7 @@ class LeakSearch:
 
     Attributes:
         seed_words: The length of a seed. A gapped seed has one word less on each side of its gap.
+        max_items: An n-gram that more items than this hold, not counting copies of one, is too common to be a seed.
         min_seeds: How many seeds mark a passage.
         drift: How many inserted or deleted words may lie between two seeds of a passage.
         min_similarity: The share of an item's perfect score that makes a leak.
@@ -49,6 +57,7 @@ class LeakSearch:
     """
 
     seed_words: int = 3
+    max_items: int = 8
     min_seeds: int = 2
     drift: int = 12
     min_similarity: float = 0.4
@@ -81,18 +90,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
 
     A row has both ids, the document's ``row_key``, the ``alignment_score``, its share of the perfect score as
     ``similarity``, and the words ``[first_word, end_word)`` that form the ``passage``. Null and empty texts match
-    nothing, nor do items shorter than a seed. Ids may be null or repeat: every document row is searched whole and on
-    its own, and identical benchmark rows count once. Other columns are ignored. Empty tables give no rows.
+    nothing. Nor do items shorter than a seed, whose number is logged. Ids may be null or repeat: every document row is
+    searched whole and on its own, and identical benchmark rows count once. Other columns are ignored. Empty tables give
+    no rows.
     """
     texts = docs.select(F.expr(DOC_ID), *row_key(docs), F.expr(f"{TEXT} AS text"))
     items = benchmark.selectExpr("CAST(item_id AS bigint) AS item_id", f"{TEXT} AS text").distinct()
-    (size,) = items.selectExpr("coalesce(sum(octet_length(text) + 8), 0)").first()
-    shards = max(1, math.ceil(size / search.shard_bytes))
-    found = (
-        _search_shard(texts, items.where(f"pmod(xxhash64(item_id, text), {shards}) = {shard}"), search)
-        for shard in range(shards)
-    )
-    return reduce(DataFrame.unionByName, found)
+    with workspace(docs.sparkSession, "seeds") as save:
+        items, common = _with_ngrams(items, search, save)
+        size, short = items.selectExpr("coalesce(sum(octet_length(text) + 8), 0)", "count_if(too_short)").first()
+        if short:
+            log.warning("%d benchmark item(s) have fewer than %d words and cannot be found", short, search.seed_words)
+        shards = max(1, math.ceil(size / search.shard_bytes))
+        found = (
+            _search_shard(texts, items.where(f"pmod(xxhash64(item_id, text), {shards}) = {shard}"), common, search)
+            for shard in range(shards)
+        )
+        return reduce(DataFrame.unionByName, found)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -123,13 +137,15 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 
 
 class _ItemIndex:
-    """The items of one shard, and for each of their n-grams the items that hold it and where they first do."""
+    """The items of one shard, and for each of their seeds the items that hold it and where they first do."""
 
-    def __init__(self, items: list[tuple[int, str]], search: LeakSearch) -> None:
+    def __init__(self, items: list[tuple[int, str]], search: LeakSearch, common: Sequence[int] = ()) -> None:
         self.search = search
         self.item_ids = [item_id for item_id, _ in items]
         self.item_words = [hash_words(plain_words(text)) for _, text in items]
-        firsts = [_first_seeds(words, search) for words in self.item_words]
+        shared = HashSet(np.array(common, np.int64).view(np.uint64))
+        self.in_stock_phrase = [_in_stock_phrase(words, shared, search) for words in self.item_words]
+        firsts = [_first_seeds(words, shared, search) for words in self.item_words]
         hashes = np.concatenate([np.empty(0, np.uint64), *(ngrams for ngrams, _ in firsts)])
         self.ngrams = HashSet(hashes)
         self.ngram_counts = np.array([len(ngrams) for ngrams, _ in firsts], int)
@@ -153,8 +169,19 @@ class _ItemIndex:
             elif score >= MATCH * self.search.clause_words:
                 clauses.add((item, start + first, start + last))
         for item, score, first, last in sorted(aligned.union(self._reordered(hashes, clauses))):
-            similarity = score / (MATCH * len(self.item_words[item]))
-            yield self.item_ids[item], score, similarity, first, last, b" ".join(words[first:last]).decode()
+            if self._has_own_words(item, hashes[first:last]):
+                similarity = score / (MATCH * len(self.item_words[item]))
+                yield self.item_ids[item], score, similarity, first, last, b" ".join(words[first:last]).decode()
+
+    def _has_own_words(self, item: int, passage: np.ndarray) -> bool:
+        """Whether a passage holds enough of an item beyond its stock phrases. One that is all stock must be whole."""
+        words, in_stock = self.item_words[item], self.in_stock_phrase[item]
+        if not in_stock.any():
+            return True
+        held, stock, own = (Counter(part.tolist()) for part in (passage, words[in_stock], words[~in_stock]))
+        if not own:
+            return stock <= held
+        return MATCH * ((held - stock) & own).total() >= self.search.passing_score(own.total())
 
     def _could_pass(self, item: int, word_hashes: np.ndarray, start: int, end: int) -> bool:
         """Whether a stretch, or the reach of clauses moved around it, would pass if every shared word matched."""
@@ -202,8 +229,24 @@ class _ItemIndex:
                 yield item, max(0, chain[0] - drift), chain[-1] + len(self.item_words[item]) + drift
 
 
-def _search_shard(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    seeds = texts.sparkSession.sparkContext.broadcast(_ItemIndex(items.collect(), search))
+def _with_ngrams(items: DataFrame, search: LeakSearch, save: Save) -> tuple[DataFrame, DataFrame]:
+    """The items with their distinct ``ngrams``, and each ``ngram`` that is common in the whole benchmark."""
+
+    def describe(item_id: int, text: str) -> list[tuple]:
+        words = hash_words(plain_words(text))
+        ngrams = np.unique(search.seeds(words)).view(np.int64)
+        return [(item_id, text, xxh3_64_digest(words), ngrams, 0 < len(words) < search.seed_words)]
+
+    schema = "item_id bigint, text string, wording binary, ngrams array<bigint>, too_short boolean"
+    described = save(map_rows(items, describe, schema))
+    holders = described.selectExpr("wording", "explode(ngrams) AS ngram").distinct().groupBy("ngram").count()
+    return described, save(holders.where(f"count > {search.max_items}").select("ngram"))
+
+
+def _search_shard(texts: DataFrame, items: DataFrame, common: DataFrame, search: LeakSearch) -> DataFrame:
+    held = common.join(items.selectExpr("explode(ngrams) AS ngram").distinct(), "ngram", "semi")
+    index = _ItemIndex(items.select("item_id", "text").collect(), search, [ngram for (ngram,) in held.collect()])
+    seeds = texts.sparkSession.sparkContext.broadcast(index)
 
     def leaks(doc_id: int, row_id: int, row_hash: int, text: str) -> Iterator[tuple]:
         return ((doc_id, row_id, row_hash, *leak) for leak in seeds.value.leaks_in(text))
@@ -213,9 +256,22 @@ def _search_shard(texts: DataFrame, items: DataFrame, search: LeakSearch) -> Dat
     return found
 
 
-def _first_seeds(words: np.ndarray, search: LeakSearch) -> tuple[np.ndarray, np.ndarray]:
+def _first_seeds(words: np.ndarray, common: HashSet, search: LeakSearch) -> tuple[np.ndarray, np.ndarray]:
+    """An item's rare n-grams and their first words. One without any keeps a few others, to be found when whole."""
     distinct, firsts = np.unique(search.seeds(words), return_index=True)
-    return distinct, search.seed_starts(firsts, len(words))
+    rare = np.delete(np.arange(len(distinct)), common.find(distinct)[0])
+    chosen = rare if len(rare) else slice(search.min_seeds)
+    return distinct[chosen], search.seed_starts(firsts[chosen], len(words))
+
+
+def _in_stock_phrase(words: np.ndarray, common: HashSet, search: LeakSearch) -> np.ndarray:
+    """Which words of an item lie in a clause that is made of common n-grams only."""
+    starts, _ = common.find(hash_ngrams(words, search.seed_words))
+    marked = np.zeros(len(words), bool)
+    for run in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1):
+        if len(run) > max(0, search.clause_words - search.seed_words):
+            marked[run[0] : run[-1] + search.seed_words] = True
+    return marked
 
 
 def _counting_up(lengths: np.ndarray) -> np.ndarray:

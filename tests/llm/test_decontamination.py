@@ -1,5 +1,7 @@
 """Alignment against the textbook recurrence, and planted leaks."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -121,6 +123,31 @@ def test_a_phrase_that_many_items_share_is_aligned_only_where_a_leak_is_possible
     assert len(aligned) == 1
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 4000])
+def test_stock_phrases_flag_nothing_but_the_items_behind_them_are_found(spark, shard_bytes, caplog):
+    question, instruction = "which of the following is the most likely", prose(2, 16)
+    items = [f"{question} {prose(100 + n, 12)}" for n in range(12)]
+    items += [f"{instruction} {prose(200 + n, 100)}" for n in range(12)]
+    clean = [question, instruction, " ".join(items[0].split()[:10]), " ".join(items[12].split()[:20])]
+    texts = [f"{prose(3, 30)} {text} {prose(4, 30)}" for text in (*clean, items[5], edited(items[20], 0.2, 1))]
+    listed = benchmark(spark, enumerate([*items, "too short"]))
+    found = find_leaks(documents(spark, enumerate(texts)), listed, LeakSearch(shard_bytes=shard_bytes))
+    assert values(found, "doc_id", "item_id") == [(4, 5), (5, 20)]
+    assert "1 benchmark item(s) have fewer than 3 words" in caplog.text
+
+
+def test_seeds_lose_no_edited_leak_that_aligning_all_pairs_finds(spark):
+    items = [prose(n, 15 + 2 * n) for n in range(20)]
+    texts = [f"{prose(100 + n, 25)} {edited(items[n % 20], 0.1 * (n // 20), n)} {prose(n + 500, 9)}" for n in range(80)]
+    expected = [
+        (doc_id, item_id)
+        for (doc_id, text), (item_id, item) in product(enumerate(texts), enumerate(items))
+        if textbook_score(item.split(), text.split()) >= LeakSearch().passing_score(len(item.split()))
+    ]
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    assert sorted(set(values(found, "doc_id", "item_id"))) == expected and len(expected) > 70
+
+
 def test_only_leaking_rows_are_dropped_whatever_their_ids(spark):
     docs = documents(spark, [(1, ITEM), (1, "fine"), (None, ITEM), (None, None), (2, "twice"), (2, "twice")])
     with nothing_broadcast(spark):
