@@ -18,7 +18,11 @@ _LONG_RUN = re.compile(rf"\S{{{_LONGEST_RUN}}}|\s{{{_LONGEST_RUN}}}")
 
 
 class Tokenizer:
-    """Encodes texts by a rank file, which has on each line a token in Base64 and its id."""
+    """Encodes texts by a rank file, which has on each line a token in Base64 and its id.
+
+    A run of over 10,000 characters with no white space, or nothing else, is encoded in pieces of that length. No text
+    is lost, but each cut can cost a token or so more than an uncut encoding would.
+    """
 
     def __init__(self, rank_file: bytes) -> None:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
