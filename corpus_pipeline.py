@@ -1,14 +1,17 @@
 """From raw documents to packed training sequences.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``docs`` is what the stage before it kept and ``sf_dir`` is the
-folder of the corpus tables. All but the last return the columns of ``documents``.
+folder of the corpus tables. All but the last return the columns of ``documents``, and pass any further ones on
+untouched. Texts of any length are processed whole, and an empty table stays empty.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.llm.decontamination import drop_contaminated
-from fleetmeter.llm.language import drop_unidentified, fit_language_model
+from fleetmeter.llm.language import LanguageModel, drop_unidentified, fit_language_model
 from fleetmeter.llm.near_duplicates import drop_near_duplicates
 from fleetmeter.llm.packing import pack_documents
 from fleetmeter.llm.secret_scan import redact_secrets
@@ -16,29 +19,54 @@ from fleetmeter.llm.staging import keep
 from fleetmeter.llm.tables import read_corpus_table
 from fleetmeter.llm.tokenizer import Tokenizer
 
+log = logging.getLogger(__name__)
+
 
-def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that belong clearly to none of the corpus's languages."""
-    return drop_unidentified(docs, fit_language_model(docs))
+def identify_language(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Drop the documents that belong clearly to none of the ``model``'s languages, by default the corpus's own.
+
+    A null or empty text and one without a letter go, and so does one for which two languages tie. Each row is judged
+    alone by its text. If no row has a ``lang`` to learn from, a warning is logged and every text with a letter stays.
+    """
+    model = model or fit_language_model(docs)
+    if model.dictionaries:
+        return drop_unidentified(docs, model)
+    log.warning("no document names its language, so only texts without a letter are dropped")
+    return docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near copies, by shingles of five words and a similarity of 0.8."""
+    """Keep the least id of each group of near copies, by shingles of five words and a similarity of 0.8 or more.
+
+    Null and empty texts link with nothing and stay, as do rows without an id. Of rows that share an id one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, verbatim or edited."""
+    """Drop the documents that hold a benchmark item, verbatim or edited.
+
+    Each row is judged alone, whatever its id. Null and empty texts stay, and so does all if the benchmark is empty.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a marker, and count the characters anew."""
+    """Replace every secret by a marker, and count the characters anew.
+
+    Every row stays, repeated or not. Overlapping secrets become one marker, and a null text stays null with no count.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents in sequences of 2,048 tokens, no two of one source together."""
+    """Place the documents in sequences of 2,048 tokens, no two of one source together.
+
+    A long text is cut into pieces, and a null or empty one takes its end-of-text token. A null source conflicts with
+    nothing, repeated rows are placed once, and ties are broken by a hash.
+    """
     return pack_documents(docs, Tokenizer.load())
 
 
