@@ -48,6 +48,12 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert redacted.text.endswith('password = "<SECRET>"') and redacted.n_chars == len(redacted.text)
 
 
+def test_a_corpus_without_any_language_label_keeps_its_texts_and_says_so(spark, caplog):
+    docs = frame(spark, SCHEMA, [(n, text, None, None, None) for n, text in enumerate([prose(1, 50), None, "12"])])
+    assert values(corpus_pipeline.identify_language(spark, docs, ""), "doc_id") == [(0,)]
+    assert "no document names its language" in caplog.text
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     pq.write_table(frame(spark, SCHEMA, []).toArrow(), tmp_path / "documents.parquet")
     write_benchmark(spark, tmp_path, [])
