@@ -80,13 +80,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document lies in repeated strings of 400 bytes, and a digest of what remains."""
+    """How much of every document lies in repeated strings of 400 bytes, and what remains, with its digest."""
     return remove_repeats(_documents(spark, data_dir)).selectExpr(
         "doc_id",
         "n_bytes",
         "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "text",
     )
 
 

@@ -97,6 +97,7 @@ def test_the_query_equals_brute_force(spark, tiny_data_dir):
         for doc, (size, spans, kept) in zip(docs, brute_force([doc["text"] for doc in docs], 400))
     ]
     result = queries.repeated_passages(spark, tiny_data_dir)
-    assert [kind for _, kind in result.dtypes] == ["bigint"] * 4 + ["string"]
-    assert values(result) == sorted(expected)
+    assert [kind for _, kind in result.dtypes] == ["bigint"] * 4 + ["string"] * 2
+    assert values(result.drop("text")) == sorted(expected)
+    assert result.where("sha2(text, 256) != kept_sha256 AND NOT contains(text, '\ufffd')").isEmpty()
     assert any(removed for _, _, removed, *_ in expected)
