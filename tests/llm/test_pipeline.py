@@ -65,5 +65,5 @@ def test_the_readme_example_runs(spark, tiny_data_dir, tmp_path):
     readme = Path(corpus_pipeline.__file__).parent / "fleetmeter" / "llm" / "README.md"
     (example,) = re.findall(r"```python\n(.*?)```", readme.read_text(), re.DOTALL)
     output = str(tmp_path / "sequences")
-    exec(example.replace("/data/corpus", tiny_data_dir).replace("/data/sequences", output), {"spark": spark})
-    assert values(spark.read.parquet(output), "max(size(tokens))") == [(2048,)]
+    exec(example.replace("/data/corpus", tiny_data_dir).replace("/data/out", output), {"spark": spark})
+    assert values(spark.read.parquet(f"{output}/packed"), "max(size(tokens))") == [(2048,)]
