@@ -105,9 +105,10 @@ class TimeRange:
         return cls(end - timedelta(seconds=seconds), end)
 
     @classmethod
-    def covering(cls, least_micros: int, greatest_micros: int) -> "TimeRange":
-        """From one time to another. An end that a broken clock has put beyond the calendar stays open."""
-        return cls(*(from_micros(end) if end in _CALENDAR_MICROS else None for end in (least_micros, greatest_micros)))
+    def covering(cls, least: int | None, greatest: int | None) -> "TimeRange":
+        """Between two times in epoch microseconds. An end that is missing or beyond the calendar stays open."""
+        ends = least, greatest
+        return cls(*(from_micros(end) if end is not None and end in _CALENDAR_MICROS else None for end in ends))
 
     @classmethod
     def of_days(cls, first: date | None, last: date | None) -> "TimeRange":
