@@ -18,6 +18,7 @@ LIST_SCHEMA = (
 
 # Letters are lower-cased, digits and everything beyond ASCII stay, and the rest separates terms.
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
+_TEXTS_AT_ONCE = 256
 _DOC_BITS = 32
 _DOC_MASK = (1 << _DOC_BITS) - 1
 
@@ -29,26 +30,27 @@ def terms_of(text: bytes) -> list[bytes]:
     return text.translate(_FOLD).split()
 
 
-def split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def split_terms(texts: pa.Array) -> tuple[pa.ChunkedArray, np.ndarray]:
     """The ``terms_of`` many texts one after the other, and how many each text has."""
-    folded = pa.array([text.translate(_FOLD) for text in texts.cast(pa.large_binary()).to_pylist()], pa.large_binary())
-    pieces = pc.ascii_split_whitespace(folded.view(pa.large_string()))
-    real = pc.greater(pc.binary_length(pieces.flatten()), 0)
-    owners = pc.list_parent_indices(pieces).filter(real).to_numpy()
-    return pieces.flatten().filter(real), np.bincount(owners, minlength=len(texts))
-
-
-def build_lists(terms: pa.Array, lengths: np.ndarray, impacts: Impacts, block_size: int) -> list[pa.Array]:
+    terms, lengths = [], np.zeros(len(texts), np.int64)
+    for start in range(0, len(texts), _TEXTS_AT_ONCE):
+        folded = [text.translate(_FOLD) for text in texts[start : start + _TEXTS_AT_ONCE].cast(pa.binary()).to_pylist()]
+        pieces = pc.ascii_split_whitespace(pa.array(folded, pa.binary()).view(pa.string()))
+        real = pc.greater(pc.binary_length(pieces.flatten()), 0)
+        terms.append(pieces.flatten().filter(real))
+        owners = pc.list_parent_indices(pieces).filter(real).to_numpy()
+        lengths[start : start + len(folded)] = np.bincount(owners, minlength=len(folded))
+    return pa.chunked_array(terms, pa.string()), lengths
+
+
+def build_lists(terms: pa.ChunkedArray, lengths: np.ndarray, impacts: Impacts, block_size: int) -> list[pa.Array]:
     """The columns of ``LIST_SCHEMA`` for a shard, whose documents are numbered from 0 and have ``lengths`` terms."""
-    encoded = terms.dictionary_encode()
-    occurrences = encoded.indices.to_numpy().astype(np.int64) << _DOC_BITS | np.repeat(np.arange(len(lengths)), lengths)
-    keys, frequencies = np.unique(occurrences, return_counts=True)
-    docs, df = keys & _DOC_MASK, np.bincount(keys >> _DOC_BITS)
+    vocabulary, df, docs, frequencies = _invert(terms, lengths)
     (block_starts,) = np.nonzero(_counting_up(df) % block_size == 0)
     block_ends = np.append(block_starts[1:], len(docs))
-    gaps = np.diff(docs, prepend=0)
+    gaps = np.diff(docs, prepend=docs[0])
     gaps[block_starts] = 0
-    data, widths = _encode(np.stack([gaps, frequencies], axis=1, dtype=np.int32, casting="unsafe").ravel())
+    data, widths = _encode(np.stack([gaps, frequencies], axis=1).ravel())
     block_bytes = np.add.reduceat(widths, 2 * block_starts, dtype=np.int64)
     block_max = np.maximum.reduceat(impacts(docs, frequencies), block_starts)
 
@@ -56,7 +58,7 @@ def build_lists(terms: pa.Array, lengths: np.ndarray, impacts: Impacts, block_si
     first_bytes = _offsets(block_bytes)[first_blocks].astype(np.int32)
     per_block = block_ends - block_starts, block_bytes, docs[block_ends - 1], block_max
     return [
-        encoded.dictionary.cast(pa.string()),
+        vocabulary,
         pa.array(df, pa.int32()),
         pa.Array.from_buffers(pa.binary(), len(df), [None, pa.py_buffer(first_bytes), pa.py_buffer(data)]),
         *(pa.ListArray.from_arrays(first_blocks, pa.array(values, pa.int32())) for values in per_block),
@@ -125,6 +127,18 @@ class PostingLists:
         self.decompressed[blocks] = True
 
 
+def _invert(terms: pa.ChunkedArray, lengths: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct terms and how many postings each has, and the document and frequency of all postings in order."""
+    encoded = terms.dictionary_encode().chunks
+    keys = np.concatenate([chunk.indices.to_numpy() for chunk in encoded], dtype=np.int64)
+    keys <<= _DOC_BITS
+    keys |= np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+    keys.sort()
+    (firsts,) = np.nonzero(np.append(True, keys[1:] != keys[:-1]))
+    frequencies, keys = np.diff(firsts, append=len(keys)).astype(np.int32), keys[firsts]
+    return encoded[-1].dictionary, np.bincount(keys >> _DOC_BITS), (keys & _DOC_MASK).astype(np.int32), frequencies
+
+
 def _encode(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Seven bits per byte, the lowest first, with the top bit set on all but a number's last. Also returns widths."""
     widths = np.ones(len(numbers), np.uint8)

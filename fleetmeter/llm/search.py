@@ -59,7 +59,12 @@ class Bm25:
         distinct, places = np.unique(lengths, return_inverse=True)
         relative = [self.b_percent * length * self.documents // self.terms for length in distinct.tolist()]
         norms = self.k1_tenths * (100 - self.b_percent + np.array(relative, np.int64))[places]
-        return lambda docs, frequencies: 1_000_000_000 * frequencies // (1000 * frequencies + norms[docs])
+
+        def saturated(docs: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+            scaled = np.multiply(frequencies, 1000, dtype=np.int64)
+            return 1_000_000 * scaled // (scaled + norms[docs])
+
+        return saturated
 
 
 @dataclass(frozen=True)
