@@ -73,7 +73,12 @@ def pack_documents(
 def packed_sequences(
     docs: DataFrame, placements: DataFrame, tokenizer: Tokenizer, capacity: int = CAPACITY
 ) -> DataFrame:
-    """Fill the bins that ``pack_documents`` planned: ``bin_id``, ``tokens``, ``doc_ids`` and their ``offsets``."""
+    """Fill the bins that ``pack_documents`` planned: ``bin_id``, ``tokens``, ``doc_ids`` and their ``offsets``.
+
+    Give it the same documents, tokenizer and capacity. Texts of any length are encoded whole, and a null or empty one
+    is its end-of-text token. Ids may be null, and repeated rows fill their place once. Other columns are not read, and
+    empty tables give no rows.
+    """
 
     def cut(doc_id: int, text_hash: int, text: str) -> Iterator[tuple]:
         return ((doc_id, text_hash, *piece) for piece in enumerate(batched(tokenizer.encode(text), capacity)))

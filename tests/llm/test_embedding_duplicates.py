@@ -80,3 +80,9 @@ def test_the_query_equals_its_definition(spark, tmp_path):
     result = queries.near_duplicate_embeddings(spark, str(tmp_path)).toArrow()
     assert sum(result["kept"].to_pylist()) == 61
     assert_same_rows(result, corpus_sql(str(tmp_path), queries_sql.NEAR_DUPLICATE_EMBEDDINGS))
+
+
+def test_of_two_vectors_with_one_id_the_greater_counts(spark):
+    rows = [(1, [1, 0], 1), (1, [0, 1], 1), (2, [0, 1], 1), (3, [1, 0], 1)]
+    groups = embedding_duplicate_groups(frame(spark, SCHEMA, rows))
+    assert values(groups, "vec_id", "component_id") == [(1, 1), (2, 2), (3, 1)]

@@ -79,7 +79,9 @@ def test_given_clusters_are_kept_apart(spark, tokenizer):
 
 
 def test_an_empty_table_gives_no_rows(spark, tokenizer):
-    assert pack_documents(frame(spark, SCHEMA, []), tokenizer).isEmpty()
+    docs = frame(spark, SCHEMA, [])
+    placements = pack_documents(docs, tokenizer)
+    assert placements.isEmpty() and packed_sequences(docs, placements, tokenizer).isEmpty()
 
 
 def test_the_query_keeps_near_and_exact_copies_apart_whatever_their_ids(spark, tokenizer, tmp_path):
