@@ -42,6 +42,10 @@ class Outbox:
         texts = ordered.sortWithinPartitions("batch", *sequence).select("batch", "line")
         replacing_partitions(texts, "batch").text(self._texts)
 
+    def is_empty(self) -> bool:
+        """Whether no batch has been sent."""
+        return not Folder(self.spark, self._texts).partitions("batch")
+
     def sent(self) -> DataFrame:
         """Every line that was sent or is being sent, with its parts."""
         return self._ledger.read()

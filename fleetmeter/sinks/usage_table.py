@@ -138,7 +138,10 @@ class UsageTable:
         self._retire_stale_copies(span)
 
     def compact_into(self, target: "UsageTable", span: TimeRange = ALL_TIME) -> None:
-        """Copy only the values that still count into another table, which then reads the same with fewer rows."""
+        """Copy only the values that still count into another table, which then reads the same with fewer rows.
+
+        The statistics of expired points are not copied.
+        """
         surviving = surviving_writes(self.writes(span), self.layout)
         target._last_run.raise_to(self._last_run.value() + 2)
         target._last_write.raise_to(self._last_write.value())

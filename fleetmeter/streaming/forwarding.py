@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetmeter.folders import Folder
 from fleetmeter.functions.sql import assign
 from fleetmeter.functions.times import bucket_start
 from fleetmeter.operators.joins import union_all
@@ -34,8 +35,7 @@ BY_POLL = {"poll_id": "bigint"}
 class Export:
     """The outboxes of the functions and the infrastructure table in one folder, ordered ``BY_CYCLE`` or ``BY_POLL``.
 
-    ``layouts`` give the two their measurement names. Batches are numbered by a stream's checkpoint, so a stream with a
-    new checkpoint needs a new folder.
+    ``layouts`` give the two their measurement names.
     """
 
     def __init__(
@@ -48,6 +48,12 @@ class Export:
         self.functions, self.infrastructure = (Outbox(spark, folder, layout, order) for layout in layouts)
         self.quarantine = Quarantine(spark, f"{folder}/_rejected/responses")
 
+    def check_resumable(self, options: StreamOptions) -> None:
+        """Refuse a new checkpoint for a used folder. Its batches would count from 0 again and be taken as sent."""
+        is_used = not (self.functions.is_empty() and self.infrastructure.is_empty())
+        if is_used and not Folder(self.functions.spark, options.query_folder).exists():
+            raise FileExistsError(f"the export was not made with the checkpoint {options.checkpoint}")
+
     def sent(self) -> DataFrame:
         """The lines of both measurements with their parts."""
         return union_all([self.functions.sent(), self.infrastructure.sent()])
@@ -59,8 +65,9 @@ def start_cycle_export(
     """Send the ``unsent_states`` of both logs of agents' writes, by cycles of their ``written_at``.
 
     A receiver that applies the batches in order always holds the merged state of everything consumed so far. The
-    consumed rows are journalled by the hour of their points, and a batch reads only the hours that it touches.
+    consumed rows are journalled for good by the hour of their points, and a batch reads only the hours it touches.
     """
+    export.check_resumable(options)
     outboxes = {"function_writes": export.functions, "system_writes": export.infrastructure}
 
     def send(batch: DataFrame, batch_id: int, name: str, outbox: Outbox) -> None:
@@ -110,6 +117,7 @@ def start_poll_forwarding(landing: Landing, export: Export, options: StreamOptio
     Merging the lines in the order of the poll ids in their comments gives the tables of the collection loop. If a
     response joins a poll that has left already, the lines that it changes are sent again; none can be taken back.
     """
+    export.check_resumable(options)
 
     def send(batch: PollBatch, outbox: Outbox, rows_of: RowsOfPolls) -> None:
         def lines_of(responses: DataFrame) -> DataFrame:

@@ -41,6 +41,11 @@ class StreamOptions:
     upkeep: Upkeep = Upkeep()
     after_batch: Callable[[], None] | None = None
 
+    @property
+    def query_folder(self) -> str:
+        """The part of the checkpoint that belongs to Spark."""
+        return f"{self.checkpoint}/query"
+
 
 def launch(stream: DataFrame, options: StreamOptions, handle: BatchHandler) -> StreamingQuery:
     """Hand every batch to ``handle``, which may see one again after a failure."""
@@ -50,7 +55,7 @@ def launch(stream: DataFrame, options: StreamOptions, handle: BatchHandler) -> S
         if options.after_batch:
             options.after_batch()
 
-    writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", f"{options.checkpoint}/query")
+    writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", options.query_folder)
     if options.period_seconds is None:
         return writer.trigger(availableNow=True).start()
     return writer.trigger(processingTime=f"{options.period_seconds} seconds").start()

@@ -1,5 +1,6 @@
 """Sending agents' writes and collected polls on as line protocol, across late files, repeats and failures."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -62,7 +63,7 @@ def test_every_cycle_holds_the_state_of_its_points_by_its_end(spark, tiny_data_d
     assert {(start, frozenset(parse(line).items())) for start, line in sent} == expected
 
 
-def test_cycles_carry_the_merged_state_and_later_runs_only_add(by_cycle):
+def test_cycles_carry_the_merged_state_and_later_runs_only_add(by_cycle, rig):
     writes = arrival(2, 29, replicas=2), arrival(1, 30, replicas=1, wait_time=5)
     first = by_cycle(*writes, *writes)
     assert lines(first) == [
@@ -73,6 +74,9 @@ def test_cycles_carry_the_merged_state_and_later_runs_only_add(by_cycle):
     ]
     second = by_cycle(*writes, arrival(3, 200, replicas=2))
     assert lines(second, without=first) == [cycle(180), f"{HEAD}f replicas=2.0,wait_time=5.0 1704067200000"]
+    rig.options = replace(rig.options, checkpoint=f"{rig.options.checkpoint}-new")
+    with pytest.raises(FileExistsError, match="not made with the checkpoint"):
+        by_cycle()
 
 
 def test_a_file_that_lands_after_its_cycle_is_sent_once_and_undoes_nothing(by_cycle, monkeypatch):
