@@ -147,7 +147,8 @@ def _collect(parsed: DataFrame, assemble: Callable[[], DataFrame], table: UsageT
 
 def _merge_polls(rows: DataFrame, table: UsageTable) -> None:
     """Store one row per point, with the latest poll's value in each field."""
-    table.upsert(latest_values(rows, table.layout.key, "poll_id"), merged=True)
+    # A cluster has only one category. As a key it leaves just numbers to merge, which Spark does without sorting.
+    table.upsert(latest_values(rows, [*table.layout.key, "measurement_category"], "poll_id"), merged=True)
 
 
 def _warn_about(unassigned: DataFrame) -> None:

@@ -266,6 +266,24 @@ POLLED_FUNCTION_USAGE = functions_table(
     OPENFAAS_FUNCTION_USAGE, OPENWHISK_FUNCTION_USAGE, LAMBDA_FUNCTION_USAGE, GCF_FUNCTION_USAGE
 )
 
+
+def _poll_by_poll(table: str) -> str:
+    """A usage table with every poll taken as a cluster of its own."""
+    renamed = "SELECT * REPLACE (poll_id || ' ' || cluster_name AS cluster_name)"
+    polls = " UNION ".join(f"SELECT cluster_name, poll_id FROM {source}" for source in USAGE_SOURCES)
+    for source in USAGE_SOURCES:
+        table = table.replace(f"FROM {source}", f"FROM ({renamed} FROM {source})")
+    configs = f"FROM ({renamed} FROM cluster_configs JOIN ({polls}) USING (cluster_name))"
+    return f"""
+    SELECT split_part(cluster_name, ' ', 1)::BIGINT AS poll_id,
+           * REPLACE (cluster_name[strpos(cluster_name, ' ') + 1:] AS cluster_name)
+    FROM ({table.replace("FROM cluster_configs", configs)})"""
+
+
+# The values in the lines of forwarded polls.
+FUNCTION_ROWS_BY_POLL = _poll_by_poll(POLLED_FUNCTION_USAGE)
+SYSTEM_ROWS_BY_POLL = _poll_by_poll(CLUSTER_SYSTEM_USAGE)
+
 COLLECT_ALL_CLUSTERS = f"""
 SELECT cluster_name, function_name, ts, {each("coalesce(new.@, old.@) AS @", [*FUNCTIONS.texts, *FUNCTIONS.fields])}
 FROM ({FUNCTION_POINTS}) AS old FULL JOIN ({POLLED_FUNCTION_USAGE}) AS new USING (cluster_name, function_name, ts)"""

@@ -104,20 +104,25 @@ def test_one_cycle_spreads_over_tasks(spark, tmp_path):
     assert lines(texts)[0] == cycle(0) and len(set(lines(texts))) == 801
 
 
-def test_merging_the_forwarded_polls_in_order_gives_the_collected_tables(spark, tiny_data_dir):
+def test_each_poll_sends_its_own_rows_and_merging_them_in_order_gives_the_collected_tables(spark, tiny_data_dir):
     def key(point: dict) -> tuple:
-        return tuple(point.get(name) for name in ("measurement", *FUNCTIONS.key))
+        return tuple(point.get(name) for name in ("poll_id", "measurement", *FUNCTIONS.key))
+
+    def expected(*definitions: str) -> dict:
+        tables = zip((FUNCTIONS, INFRASTRUCTURE), definitions)
+        points = (as_point(row, layout) for layout, sql in tables for row in run_sql(tiny_data_dir, sql).to_pylist())
+        return {
+            key(point): {name: pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for name, v in point.items()}
+            for point in points
+        }
 
     sent, merged = values(polls.forward_collected_polls(spark, tiny_data_dir), "poll_id", "line"), {}
-    assert len({(poll, key(parse(line))) for poll, line in sent}) == len(sent)
+    by_poll = {key(point): point for point in (parse(line) | {"poll_id": poll} for poll, line in sent)}
+    assert len(by_poll) == len(sent)
+    assert by_poll == expected(polls_sql.FUNCTION_ROWS_BY_POLL, polls_sql.SYSTEM_ROWS_BY_POLL)
     for point in (parse(line) for _, line in sent):
         merged.setdefault(key(point), {}).update(point)
-    tables = {FUNCTIONS: polls_sql.POLLED_FUNCTION_USAGE, INFRASTRUCTURE: polls_sql.CLUSTER_SYSTEM_USAGE}
-    points = [as_point(row, table) for table, sql in tables.items() for row in run_sql(tiny_data_dir, sql).to_pylist()]
-    assert len(sent) > len(merged) == len(points)
-    for point in points:
-        numbers = {name: pytest.approx(value, rel=1e-9) for name, value in point.items() if isinstance(value, float)}
-        assert merged[key(point)] == point | numbers
+    assert merged == expected(polls_sql.POLLED_FUNCTION_USAGE, polls_sql.CLUSTER_SYSTEM_USAGE)
 
 
 def test_each_poll_leaves_once_however_late_and_a_late_response_adds_only_what_it_changes(spark, rig):
