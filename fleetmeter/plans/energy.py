@@ -29,7 +29,7 @@ def join_node_context(measures: DataFrame, scope: Sequence[str]) -> DataFrame:
 
     ``attributed_energy`` is the function's part of the charge, null if the node was not busy at all.
     """
-    return _beside_nodes(measures, scope, {}).where("measured").drop("measured")
+    return _beside_nodes(_per_node(measures, scope, {}), scope).where("measured").drop("measured")
 
 
 def function_energy(measures: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -43,16 +43,21 @@ def align_with_energy(measures: DataFrame, scope: Sequence[str], columns: Mappin
 
     A column is null without points, and zero if they have no value.
     """
-    rows = _beside_nodes(assign(measures, node=f"IF({IS_ENERGY_INPUT}, node, NULL)"), scope, columns)
+    rows = _per_node(assign(measures, node=f"IF({IS_ENERGY_INPUT}, node, NULL)"), scope, columns)
+    # Everything from here on stays within a step, so one shuffle serves it all. A poll is in one task already.
+    rows = _beside_nodes(rows if "poll_id" in scope else rows.repartition(*unique(*scope, "ts")), scope)
     values = {name: f"max(nanvl({name}, 0D))" for name in columns}
     values["pods_power_usage_sum"] = "sum(coalesce(attributed_energy, 0D)) FILTER (WHERE measured)"
     return rows.where("measured OR node IS NULL").groupBy(*unique(*scope, "raw_name", "ts")).agg(*named(**values))
 
 
-def _beside_nodes(measures: DataFrame, scope: Sequence[str], columns: Mapping[str, Rollup]) -> DataFrame:
-    node_step = unique(*scope, "node", "ts")
+def _per_node(measures: DataFrame, scope: Sequence[str], columns: Mapping[str, Rollup]) -> DataFrame:
     owned = assign(measures, raw_name=f"IF({one_of('field', _OF_NODE)}, NULL, raw_name)")
-    rows = align_outer(owned, [*node_step, "raw_name"], {**_INPUTS, **columns}, valueless=NAN)
+    return align_outer(owned, unique(*scope, "node", "ts", "raw_name"), {**_INPUTS, **columns}, valueless=NAN)
+
+
+def _beside_nodes(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
+    node_step = unique(*scope, "node", "ts")
     # A window holds the node's own row and one for each function on it, and the input is read only once.
     beside = assign(rows, **{name: f"max({name}) {over(node_step)}" for name in _OF_NODE})
     charge = "nanvl(node_energy, NULL)"

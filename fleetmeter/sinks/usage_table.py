@@ -70,19 +70,20 @@ class UsageTable:
 
         Compacted dates need no merge and no shuffle, nor do hours that hold nothing but one job's merged points.
         """
-        copies = self._current_copies(span)
+        restatements, copies = self._restatements_in(span), self._current_copies(span)
         hours = by_partition([part for part in self._log.parts(span) if date_of(part) not in copies])
         settled = {first for first, *others in hours if not others and _MERGED in first}
         unsettled = [part for parts in hours for part in parts if part not in settled]
         folders = [*sorted(settled), *(f"{_COMPACTED}/{copy}" for copy in copies.values())]
-        points = [upsert_points(self._writes(unsettled, span), self.layout)] if unsettled else []
+        points = [upsert_points(self._writes(unsettled, restatements, span), self.layout)] if unsettled else []
         if folders or not points:
             points.append(self._log.read_folders(folders).where(span.holds("ts")).drop(*WRITE_ORDER, "revision"))
         return union_all(points)
 
     def writes(self, span: TimeRange = ALL_TIME) -> DataFrame:
         """The stored rows before merging, without those that a restatement has replaced. Rows may repeat."""
-        return self._writes(self._log.parts(span), span)
+        restatements = self._restatements_in(span)
+        return self._writes(self._log.parts(span), restatements, span)
 
     def append(self, writes: DataFrame) -> TimeRange | None:
         """Add rows that carry their own ``write_seq``, and return the range of their times, or ``None`` without rows.
@@ -183,15 +184,19 @@ class UsageTable:
     def _all_retired(self) -> list[RetiredParts]:
         return [self._log.retired, self._restatements.retired, self._retired_copies]
 
-    def _writes(self, parts: list[str], span: TimeRange) -> DataFrame:
+    def _restatements_in(self, span: TimeRange) -> DataFrame | None:
+        """List these before the parts, or a poll that is restated meanwhile would be voided without its new rows."""
+        return self._restatements.read(span.whole(HOUR)) if self._restatements.dates(span) else None
+
+    def _writes(self, parts: list[str], restatements: DataFrame | None, span: TimeRange) -> DataFrame:
         rows = self._log.read_folders(parts).where(span.holds("ts"))
-        if not self._restatements.dates(span):
+        if restatements is None:
             return rows.drop("revision")
         replaced = F.expr(
             "cluster_name = restated_cluster AND poll_id = restated_poll AND revision < valid_revision "
             f"AND {bucket_start('ts', HOUR)} = restated_hour"
         )
-        return rows.join(self._restatements.read(span.whole(HOUR)), replaced, "left_anti").drop("revision")
+        return rows.join(restatements, replaced, "left_anti").drop("revision")
 
     def _state_of(self, day: date) -> str:
         """A digest of everything written to a date. It names the merged copy, so a stale copy is never used."""
