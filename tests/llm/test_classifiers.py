@@ -3,18 +3,21 @@
 The languages, the junk and the insults are made up for these tests.
 """
 
+import math
 import zlib
 
 import numpy as np
 import pytest
+import zstandard
 
 from fleetmeter.llm import queries
 from fleetmeter.llm.language import LanguageModel, drop_unidentified, fit_language_model, identify_languages
-from fleetmeter.llm.passages import FEATURES
+from fleetmeter.llm.passages import FEATURES, passage_features
 from fleetmeter.llm.quality import QualityModel, fit_quality_model, score_quality
 from fleetmeter.llm.staging import workspace
-from fleetmeter.llm.toxicity import fit_cumulative_link, fit_toxicity_model, score_toxicity
+from fleetmeter.llm.toxicity import ToxicityModel, fit_cumulative_link, fit_toxicity_model, score_toxicity
 from fleetmeter.llm.training import labelled_sample, sigmoid
+from fleetmeter.llm.words import HashSet, hash_words
 from tests.builders import frame, values
 from tests.llm.corpus import documents, prose, shared_rows, with_clashing_columns
 
@@ -41,6 +44,26 @@ def test_the_whole_text_decides_its_language(spark, languages):
     ]
 
 
+def test_languages_equal_compressing_each_text_in_one_process(spark, languages):
+    without_entropy_coding = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_FAST, target_length=1, window_log=18, hash_log=17, min_match=5
+    )
+
+    def size(text: str, lang: str) -> int:
+        content = zstandard.ZstdCompressionDict(languages.dictionaries[lang], zstandard.DICT_TYPE_RAWCONTENT)
+        content.precompute_compress(compression_params=without_entropy_coding)
+        padded = f" {' '.join(dict.fromkeys(text.split()))} ".encode() + bytes(64)
+        return len(zstandard.ZstdCompressor(3, content, without_entropy_coding).compress(padded))
+
+    def plain(text: str) -> tuple:
+        (least, lang), (second, _), _ = sorted((size(text, lang), lang) for lang in ALPHABETS)
+        return lang, pytest.approx(1 - least / second)
+
+    texts = [prose(seed, 120, letters) for letters in ALPHABETS.values() for seed in range(50, 60)]
+    found = identify_languages(documents(spark, enumerate(texts)).repartition(5), languages)
+    assert values(found, "doc_id", "lang_pred", "margin") == [(n, *plain(text)) for n, text in enumerate(texts)]
+
+
 def test_texts_without_letters_or_a_margin_are_rejected(spark, languages):
     clear = prose(99, 30, ALPHABETS["aa"])
     docs = documents(spark, [(1, None), (2, ""), (3, "12 + 34"), (4, "ωψ χφ"), (None, clear), (None, clear)])
@@ -107,6 +130,23 @@ def test_attention_gradients_equal_finite_differences():
         assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3)
 
 
+def test_quality_equals_attention_in_one_process_and_the_first_of_tied_passages_is_key(spark):
+    random = np.random.default_rng(3)
+    model = QualityModel(*(random.normal(0, 0.3, weights.shape) for weights in QualityModel.untrained(random)))
+
+    def plain(text: str) -> tuple:
+        encoded = [np.tanh(row @ model.encoder + model.encoder_bias) for rows in passage_features(text) for row in rows]
+        raised = [math.exp((np.tanh(h @ model.content) * sigmoid(h @ model.gate)) @ model.attention) for h in encoded]
+        logit = sum(share * h for share, h in zip(raised, encoded)) / sum(raised) @ model.scorer + model.scorer_bias[0]
+        return pytest.approx(1 / (1 + math.exp(-logit))), raised.index(max(raised))
+
+    texts = ["", *(prose(n, 40 * n) for n in range(1, 20))]
+    docs = documents(spark, enumerate(texts)).repartition(5)
+    expected = [(n, *plain(text)) for n, text in enumerate(texts)]
+    assert values(score_quality(docs, model), "doc_id", "score", "key_passage") == expected
+    assert set(values(score_quality(docs, model._replace(attention=0 * model.attention)), "key_passage")) == {(0,)}
+
+
 def test_attention_finds_the_one_bad_passage_from_document_labels(spark):
     def text(n: int, words: int = 300) -> str:
         junk = "BUY!!! $$$ 1234 " * 40 if n % 2 else ""
@@ -139,6 +179,22 @@ def test_ordinal_regression_recovers_weights_and_thresholds():
     assert np.concatenate(fitted) == pytest.approx([*weights, *thresholds], abs=0.15)
 
 
+def test_severity_equals_the_expected_grade_in_one_process_and_even_odds_are_harmless(spark):
+    weights, thresholds = {"grumble": 1.0, "snarl": 2.5, "please": -0.75}, [1.0, 2.0, 3.0]
+    hashes = hash_words([word.encode() for word in weights])
+    model = ToxicityModel(HashSet(hashes), np.array([*weights.values()])[hashes.argsort()], np.array(thresholds))
+
+    def plain(text: str) -> tuple:
+        total = sum(weights.get(word, 0) for word in set(text.split()))
+        at_most = [0, *(1 / (1 + math.exp(total - threshold)) for threshold in thresholds), 1]
+        severity = sum(grade * (at_most[grade + 1] - at_most[grade]) for grade in range(4))
+        return total > thresholds[0], pytest.approx(severity)
+
+    texts = ["", "grumble", "grumble grumble", "snarl please", "grumble and snarl", "please"]
+    scored = score_toxicity(documents(spark, enumerate(texts)), model)
+    assert values(scored, "doc_id", "toxic", "severity") == [(n, *plain(text)) for n, text in enumerate(texts)]
+
+
 @pytest.mark.parametrize("cue_steps", [(), (2, 3)])
 def test_expected_severity_rises_with_the_grade(spark, cue_steps):
     insults = ["", "grumble", "grumble snarl", "grumble snarl roar"]

@@ -23,17 +23,18 @@ def tokenizer():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(1, 12), GROUPS, GROUPS), min_size=1, max_size=40))
+@given(st.lists(st.tuples(st.integers(1, 12), GROUPS, GROUPS, GROUPS), min_size=1, max_size=40))
 def test_every_piece_takes_the_tightest_bin_without_a_conflict(pieces):
-    sizes, sources, clusters = zip(*pieces)
-    places = best_fit(sizes, sources, clusters, 12)
+    sizes, *groupings = zip(*pieces)
+    sources, clusters, copies = groupings
+    places = best_fit(sizes, sources, clusters, 12, copies)
     commonest = [source for source, count in Counter(sources).most_common() if source is not None and count > 1][:1]
     bins = defaultdict(list)
     for piece in sorted(range(len(pieces)), key=lambda n: (sources[n] not in commonest, -sizes[n])):
         fills = {
             number: sum(sizes[other] for other in held)
             for number, held in bins.items()
-            if not any(of[piece] is not None and of[piece] == of[other] for other in held for of in (sources, clusters))
+            if not any(of[piece] is not None and of[piece] == of[other] for other in held for of in groupings)
         }
         number, offset = places[piece]
         assert offset == max((fill for fill in fills.values() if fill + sizes[piece] <= 12), default=0)
