@@ -1,19 +1,29 @@
 """Sending agents' writes and collected polls on as line protocol, across late files, repeats and failures."""
 
+import random
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fleetmeter.functions.times import to_micros
+from fleetmeter.functions.sql import assign
+from fleetmeter.functions.times import bucket_start, to_micros
+from fleetmeter.operators.merge import upsert_points
 from fleetmeter.queries import polls, polls_sql, stored, stored_sql
 from fleetmeter.schemas import FUNCTIONS, INFRASTRUCTURE
 from fleetmeter.sinks.line_protocol import encode_lines
 from fleetmeter.sinks.outbox import Outbox
 from fleetmeter.sources.responses import USAGE_SOURCES
-from fleetmeter.streaming.forwarding import BY_CYCLE, BY_POLL, Export, start_cycle_export, start_poll_forwarding
-from tests.builders import CLUSTERS, at, frame, land, system_response, values, write
+from fleetmeter.streaming.forwarding import (
+    BY_CYCLE,
+    BY_POLL,
+    Export,
+    start_cycle_export,
+    start_poll_forwarding,
+    unsent_states,
+)
+from tests.builders import CLUSTERS, NAN, at, frame, land, system_response, values, write
 from tests.compare import run_sql
 from tests.rig import fail_after
 from tests.test_line_protocol import as_point, parse
@@ -93,6 +103,27 @@ def test_a_file_that_lands_after_its_cycle_is_sent_once_and_undoes_nothing(by_cy
     ]
 
 
+def test_a_receiver_holds_the_merged_state_after_every_batch_whatever_order_the_files_land_in(spark):
+    draw, held, consumed = random.Random(1), {}, []
+
+    def logged(rows: list[dict]):
+        return assign(frame(spark, "function_writes", rows), cycle_start=bucket_start("written_at", 30))
+
+    def any_write() -> dict:
+        fields = {name: draw.choice([None, NAN, 1, 2, 3]) for name in ("replicas", "wait_time")}
+        return arrival(draw.randrange(6), draw.randrange(150), str(draw.randrange(60)), **fields)
+
+    columns = "function_name", "replicas", "wait_time"
+    for _ in range(4):
+        landed = [any_write() for _ in range(100)] + consumed[:20]
+        sent = values(unsent_states(logged(landed), logged(consumed), FUNCTIONS), "cycle_start", *columns)
+        assert len({line[:2] for line in sent}) == len(sent)
+        held |= {name: (name, *fields) for _, name, *fields in sent}
+        consumed += landed
+        assert sorted(held.values()) == values(upsert_points(logged(consumed), FUNCTIONS), *columns)
+    assert unsent_states(logged(consumed), logged(consumed), FUNCTIONS).isEmpty()
+
+
 def test_one_cycle_spreads_over_tasks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
