@@ -4,7 +4,7 @@
 2. An LSH forest proposes neighbours. Each document is first compared, on the full sets, with its likeliest one and
    with the hub of its crowded regions. That connects nearly all of a group of copies, however large, in linear work.
 3. The other proposals are confirmed if their ends are still apart. In crowded regions the forest does not propose
-   every pair, so an exact prefix filter searches those documents for links between different groups.
+   every pair, so the groups that meet there are searched exactly for links between them (see ``families``).
 """
 
 from collections.abc import Callable
@@ -17,8 +17,10 @@ from xxhash import xxh3_128_digest
 from fleetmeter.functions.sql import named
 from fleetmeter.llm.batches import map_rows
 from fleetmeter.llm.clusters import link_groups
+from fleetmeter.llm.families import families, family_candidates
 from fleetmeter.llm.lsh_forest import Forest, hubs
-from fleetmeter.llm.prefix_filter import pairs_across_groups, parity_bitmap
+from fleetmeter.llm.prefix_filter import parity_bitmap
+from fleetmeter.llm.set_tiles import Tiling
 from fleetmeter.llm.staging import Save, broadcast_if_small, keep, workspace
 from fleetmeter.llm.tables import DOC_ID, TEXT_BYTES
 from fleetmeter.llm.words import hash_ngrams, hash_words, sorted_distinct
@@ -27,7 +29,9 @@ from fleetmeter.operators.joins import join_summary, union_all
 SHINGLE_WORDS = 5
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, forest: Forest = Forest()) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, forest: Forest = Forest(), tiling: Tiling = Tiling()
+) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``n_rows``.
 
     Words are runs without ASCII white space, with A-Z lower-cased. A text's set is its distinct runs of
@@ -52,7 +56,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, f
         by_set = sketches.where("n_shingles > 0").groupBy("digest", "n_shingles")
         sets = save(by_set.agg(*named(doc_id="min(doc_id)", signature="first(signature)", holders="count(*)")))
 
-        groups = _similar_groups(sets, texts, shingle_words, forest, save)
+        groups = _similar_groups(sets, texts, shingle_words, forest, tiling, save)
         copied = sets.where("holders > 1").selectExpr("digest", "doc_id AS original")
         members = join_summary(sketches.drop("signature"), copied, ["digest"], ["doc_id"], "left")
         rooted = members.withColumn("vertex", F.coalesce("original", "doc_id")).join(groups, "vertex", "left")
@@ -87,7 +91,9 @@ def _shingles(text: bytes, width: int) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[offset:] for offset in range(min(width, len(words))))))
 
 
-def _similar_groups(sets: DataFrame, texts: DataFrame, width: int, forest: Forest, save: Save) -> DataFrame:
+def _similar_groups(
+    sets: DataFrame, texts: DataFrame, width: int, forest: Forest, tiling: Tiling, save: Save
+) -> DataFrame:
     """The ``root`` of each distinct set's document, as ``vertex``, unless it is a root itself."""
 
     def surplus(one: bytes, other: bytes) -> float:
@@ -95,36 +101,42 @@ def _similar_groups(sets: DataFrame, texts: DataFrame, width: int, forest: Fores
         common = len(first & second)
         return 100 * common - forest.percent * (len(first) + len(second) - common)
 
-    def tokens(doc_id: int, root: int, text: bytes) -> list[tuple]:
+    def tokens(family: int, doc_id: int, root: int, text: bytes) -> list[tuple]:
         hashes = _shingle_hashes(text, width).view(np.int64)
-        return [(doc_id, root, hashes, parity_bitmap(hashes))]
+        return [(family, doc_id, root, hashes, parity_bitmap(hashes))]
 
     signatures = sets.select("doc_id", "signature")
     proposals = save(forest.neighbours(sets))
-    crowded = save(hubs(proposals))
     candidates = save(_passing(proposals.where("b IS NOT NULL"), signatures, forest.plausibility))
 
     ends = candidates.selectExpr("stack(2, a, b, b, a) AS (doc_id, partner)", "score")
     likeliest = ends.groupBy("doc_id").agg(F.max_by("partner", "score").alias("partner"))
-    partners = save(union_all([likeliest, crowded]))
+    partners = save(union_all([likeliest, hubs(proposals)]))
     versions = texts.join(broadcast_if_small(partners.select("doc_id")), "doc_id", "semi").groupBy("doc_id")
     fetched = save(versions.agg(F.max_by("text", "version").alias("text")))
 
     tried = partners.selectExpr("least(doc_id, partner) AS a", "greatest(doc_id, partner) AS b").where("a != b")
     groups = link_groups(save(_passing(tried.distinct(), fetched, surplus)))
 
-    rooted = fetched.join(crowded, "doc_id", "semi").join(groups, F.expr("doc_id = vertex"), "left")
-    members = rooted.selectExpr("doc_id", "coalesce(root, doc_id) AS root", "text")
-    schema = "doc_id bigint, root bigint, tokens array<bigint>, bitmap array<bigint>"
-    crowded_sets = save(map_rows(members, tokens, schema))
+    members = fetched.join(broadcast_if_small(_family_members(proposals, groups, save)), "doc_id")
+    schema = "family bigint, doc_id bigint, root bigint, tokens array<bigint>, bitmap array<bigint>"
+    crowded_sets = save(map_rows(members.select("family", "doc_id", "root", "text"), tokens, schema))
     apart = _with_both(candidates, groups, "left").where("coalesce(of_a, a) != coalesce(of_b, b)").select("a", "b")
-    remaining = union_all([apart, pairs_across_groups(crowded_sets, forest.percent, save)]).distinct()
+    remaining = union_all([apart, family_candidates(crowded_sets, forest.percent, tiling, save)]).distinct()
     untried = save(_passing(remaining.join(tried, ["a", "b"], "anti"), signatures, forest.plausibility))
     if untried.isEmpty():
         return groups
     return link_groups(union_all([groups.toDF("a", "b"), save(_passing(untried, fetched, surplus))]))
 
 
+def _family_members(proposals: DataFrame, groups: DataFrame, save: Save) -> DataFrame:
+    """The ``root`` and ``family`` of each ``doc_id`` in a crowded region whose group meets another in one."""
+    crowded = proposals.where("region IS NOT NULL").join(groups, F.expr("a = vertex"), "left")
+    rooted = crowded.selectExpr("region", "a AS doc_id", "coalesce(root, a) AS root")
+    of_roots = families(rooted.select("region", "root"), save).withColumnRenamed("member", "root")
+    return save(join_summary(rooted.drop("region").distinct(), of_roots, ["root"], ["doc_id"]))
+
+
 def _with_both(pairs: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``of_a`` and ``of_b`` from a table of ids and values."""
     return pairs.join(values.toDF("a", "of_a"), "a", how).join(values.toDF("b", "of_b"), "b", how)

@@ -10,7 +10,6 @@ Of the pairs that do share such a token, most are ruled out by the bitmap filter
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetmeter.functions.sql import named
 from fleetmeter.llm.staging import Save, broadcast_if_small
@@ -25,10 +24,11 @@ def parity_bitmap(tokens: np.ndarray) -> np.ndarray:
     return np.packbits(np.bincount(tokens % bits, minlength=bits) % 2).view(np.int64)
 
 
-def pairs_across_groups(sets: DataFrame, percent: int, save: Save) -> DataFrame:
-    """Pairs ``a`` < ``b`` of ``sets`` (``doc_id``, ``root``, distinct ``tokens``, ``bitmap``) with different roots.
+def prefix_lists(sets: DataFrame, percent: int, save: Save) -> DataFrame:
+    """A row for each leading ``token`` of ``sets`` (``doc_id``, ``root``, distinct ``tokens``, ``bitmap``).
 
-    They include, perhaps more than once, every such pair whose Jaccard similarity reaches ``percent``.
+    Two sets with different roots whose Jaccard similarity reaches ``percent`` stand together in some token's list. The
+    list's largest group is its ``leader``, and ``rivals`` counts its other sets.
     """
     tokens = sets.selectExpr("doc_id", "root", "bigint(size(tokens)) AS size", "explode(tokens) AS token")
     counts = tokens.groupBy("token").agg(*named(holders="count(*)", shared="min(root) != max(root)"))
@@ -38,18 +38,19 @@ def pairs_across_groups(sets: DataFrame, percent: int, save: Save) -> DataFrame:
     ranked = shared.selectExpr("token", "doc_id", "root", "size", f"bigint({rest}) AS rest")
     prefixes = save(ranked.where(f"100 * rest >= {percent} * size"))
 
-    # A token's largest group never meets itself: its sets probe lane 0, in which only the other groups stand.
-    by_group = prefixes.groupBy("token", "root").count()
-    leaders = by_group.groupBy("token").agg(F.expr("max((count, root)).root AS leader"))
+    by_group = prefixes.groupBy("token", "root").agg(*named(count="count(*)", probes=f"any({_probes(percent)})"))
+    summary = named(leader="max((count, root)).root", rivals="sum(count) - max(count)", probed="any(probes)")
+    leaders = by_group.groupBy("token").agg(*summary).where("probed AND rivals > 0").drop("probed")
     led = join_summary(prefixes, leaders, ["token"], ["doc_id"])
-    marked = save(led.join(sets.select("doc_id", "bitmap"), "doc_id"))
+    return save(led.join(sets.select("doc_id", "bitmap"), "doc_id"))
+
+
+def pairs_across_groups(lists: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a`` < ``b`` with different roots that ``prefix_lists`` cannot rule out, perhaps more than once."""
+    # A token's largest group never meets itself: its sets probe lane 0, in which only the other groups stand.
     side = "struct(doc_id, root, size, rest, bitmap)"
-    smaller = marked.where(f"{100 + percent} * rest >= {2 * percent} * size").selectExpr(
-        "token", "IF(root = leader, 0, 1) AS lane", f"{side} AS x"
-    )
-    larger = marked.selectExpr(
-        "token", "explode(IF(root = leader, array(1), array(0, 1))) AS lane", f"{side} AS y"
-    )
+    smaller = lists.where(_probes(percent)).selectExpr("token", "IF(root = leader, 0, 1) AS lane", f"{side} AS x")
+    larger = lists.selectExpr("token", "explode(IF(root = leader, array(1), array(0, 1))) AS lane", f"{side} AS y")
     differing = " + ".join(f"bit_count(x.bitmap[{word}] ^ y.bitmap[{word}])" for word in range(_BITMAP_WORDS))
     possible = smaller.join(larger, ["token", "lane"]).where(
         "x.root != y.root AND (x.size, x.doc_id) < (y.size, y.doc_id) "
@@ -57,3 +58,8 @@ def pairs_across_groups(sets: DataFrame, percent: int, save: Save) -> DataFrame:
         f"AND {100 + percent} * ({differing}) <= {100 - percent} * (x.size + y.size)"
     )
     return possible.selectExpr("least(x.doc_id, y.doc_id) AS a", "greatest(x.doc_id, y.doc_id) AS b")
+
+
+def _probes(percent: int) -> str:
+    """Whether a token can be the first that its set shares with a similar set that is no smaller."""
+    return f"{100 + percent} * rest >= {2 * percent} * size"

@@ -4,17 +4,22 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from fleetmeter.llm import queries, queries_sql
 from fleetmeter.llm.clusters import link_groups
+from fleetmeter.llm.families import families, family_candidates
 from fleetmeter.llm.lsh_forest import Forest, hubs
 from fleetmeter.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from fleetmeter.llm.prefix_filter import pairs_across_groups, parity_bitmap
+from fleetmeter.llm.prefix_filter import pairs_across_groups, parity_bitmap, prefix_lists
+from fleetmeter.llm.set_tiles import Tiling, overlaps, spanning_links
 from fleetmeter.llm.staging import workspace
 from tests.builders import frame, values
 from tests.compare import assert_same_rows
 from tests.llm.corpus import corpus_sql, documents, edited, least_linked, nothing_broadcast, prose
 
+SETS = "family bigint, doc_id bigint, root bigint, tokens array<bigint>, bitmap array<bigint>"
+
 
 def similar_pairs(sets: dict[int, set]) -> list[tuple[int, int]]:
     pairs = combinations(sorted(sets), 2)
@@ -79,11 +84,59 @@ def test_the_prefix_filter_misses_no_pair_and_pairs_no_group_with_itself(spark):
     rows = [(n, 0 if n < 60 else n, [*held], parity_bitmap(np.array([*held]))) for n, held in sets.items()]
     with workspace(spark, "test") as save:
         table = frame(spark, "doc_id bigint, root bigint, tokens array<bigint>, bitmap array<bigint>", rows)
-        found = set(values(pairs_across_groups(table, 80, save)))
+        found = set(values(pairs_across_groups(prefix_lists(table, 80, save), 80)))
     assert found >= {(a, b) for a, b in similar_pairs(sets) if b >= 60} != set()
     assert all(b >= 60 for _, b in found)
 
 
+@pytest.mark.parametrize("tiling", [Tiling(), Tiling(block_sets=40, block_tokens=9000, direct_blocks=0, short_list=9)])
+def test_families_around_the_threshold_equal_brute_force_however_they_are_cut(spark, tiling):
+    texts = [edited(prose(1, 300), 0.05, seed) for seed in range(200)]
+    texts += [edited(prose(2, 200), 0.01 if seed < 400 else 0.06, seed) for seed in range(300, 420)]
+    texts += [f"{prose(3, 150)} {edited(prose(10 + n // 6, 60), 0.2, 500 + n)}" for n in range(90)]
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)), 2, Forest(leaf_size=2), tiling)
+    expected = brute_force(texts, 2)
+    assert values(groups.drop("n_rows")) == expected
+    assert 50 < sum(kept for *_, kept in expected[:200]) < 190
+
+
+def test_overlaps_count_rare_and_common_tokens_alike():
+    draw = random.Random(5)
+    sets = [{*draw.sample(range(3000), draw.randint(0, 900)), *draw.sample(range(-9000, 0), 99)} for _ in range(130)]
+    expected = [[len(one & other) * (i < j) for j, other in enumerate(sets)] for i, one in enumerate(sets)]
+    assert overlaps([np.array([*held]) for held in sets]).tolist() == expected
+    assert overlaps([np.array([7])]).tolist() == [[0]]
+
+
+def test_a_tile_returns_one_link_for_each_merge_and_links_right_at_the_threshold():
+    sets = [np.arange(100)] * 50 + [np.arange(80), np.arange(21, 100)]
+    roots = [n // 10 * 10 for n in range(50)] + [50, 51]
+    assert list(spanning_links(range(52), roots, sets, 80)) == [(0, n) for n in range(10, 51, 10)]
+
+
+@pytest.mark.parametrize("tiling", [Tiling(), Tiling(direct_blocks=0)])
+def test_a_family_just_under_the_threshold_gives_no_pairs(spark, tiling):
+    own = np.random.default_rng(6).integers(1 << 62, size=(400, 1500))
+    sets = np.where(own % 100 < 9, own, np.arange(1500))
+    table = frame(spark, SETS, [(0, n, n, held.tolist(), parity_bitmap(held)) for n, held in enumerate(sets)])
+    with workspace(spark, "test") as save:
+        assert family_candidates(save(table), 80, tiling, save).isEmpty()
+
+
+def test_a_dominant_group_is_loaded_once_and_never_meets_itself(spark):
+    sets = spark.range(5003).selectExpr("0L AS family", "id AS doc_id", "least(id, 3) AS root", "array(id) AS tokens")
+    tiling = Tiling(block_sets=128)
+    tiles = tiling.tiles(sets, tiling.layout(sets))
+    assert tiles.where("root = 3").count() == 5000 and tiles.where("root = 3 AND low = high").isEmpty()
+    assert max(count for *_, count in values(tiles.groupBy("low", "high").count())) < 2 * 128
+
+
+def test_groups_that_meet_through_others_are_a_family_and_one_that_meets_none_has_none(spark):
+    meetings = frame(spark, "region bigint, root bigint", [(1, 5), (1, 6), (2, 6), (2, 4), (3, 9), (3, 9), (4, 9)])
+    with workspace(spark, "test") as save:
+        assert values(families(meetings, save)) == [(4, 4), (5, 4), (6, 4)]
+
+
 def test_groups_form_across_blocks_of_links(spark):
     ids = random.Random(4).sample(range(-50, 50), 40)
     links = [*zip(ids[:19], ids[1:20]), *((ids[20], other) for other in ids[21:])]
