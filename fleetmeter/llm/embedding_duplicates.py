@@ -6,9 +6,10 @@ vector, never the pairs themselves.
 
 A large group of near copies makes long lists. Its vectors within half the threshold angle of their mean direction
 all link with each other, so they form a *clique* whose links are counted without being compared. What else a long
-list holds is compared in tiles of bounded size.
+list holds is compared in tiles of bounded size, after a division by the second shared pivot where that saves work.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from functools import partial
@@ -21,10 +22,12 @@ from pyspark.sql import functions as F
 from fleetmeter.functions.sql import named
 from fleetmeter.llm.batches import cells, map_blocks, map_groups, map_rows
 from fleetmeter.llm.clusters import least_reachable, link_groups
-from fleetmeter.llm.pivot_index import PivotIndex, unit_vectors
+from fleetmeter.llm.pivot_index import WHOLE_LIST, PivotIndex, unit_vectors
 from fleetmeter.llm.staging import Save, broadcast_if_small, keep, workspace
 from fleetmeter.operators.joins import join_summary, union_all, with_group_totals
 
+log = logging.getLogger(__name__)
+
 MIN_COSINE = 0.93
 
 _USABLE = (
@@ -32,6 +35,7 @@ _USABLE = (
     "AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))"
 )
 _LIST = ["space", "pivot"]
+_PART = [*_LIST, "second"]
 _ROUNDING = 1e-9
 _DESCRIBED_AT_ONCE = 4096
 _POSTINGS_PER_TASK = 100_000
@@ -44,8 +48,8 @@ def embedding_duplicate_groups(
 
     Vectors of equal label and length link if the index retrieves them and their cosine, in double precision, is at
     least ``min_cosine``. Equal vectors always link. ``n_links`` counts direct links, ``component_id`` is the least id
-    reachable through links, and that vector is ``kept``. The default index is made for a cosine of 0.93 or more;
-    lower thresholds need more ``nearest`` pivots.
+    reachable through links, and that vector is ``kept``. The index is fitted on a sample within its bounds and tuned to
+    ``min_cosine``; a warning is logged if it falls short of its ``recall``. Every vector is indexed.
 
     A vector links with nothing if its label is null, or if it is null, empty, zero or holds a null or non-finite
     component. Rows that share an id are one vector, the greatest usable one. Rows without an id get no row. Other
@@ -73,25 +77,52 @@ def embedding_duplicate_groups(
 def _links(points: DataFrame, min_cosine: float, index: PivotIndex, save: Save) -> DataFrame:
     """For each clique or tile and each ``vertex`` linked in it: its ``links`` there and the least one ``reached``."""
     count = points.count()
+    pivot_count = index.pivot_count(count)
+    index, pivots = _fit(points, pivot_count, min_cosine, index)
+    fitted = points.sparkSession.sparkContext.broadcast(pivots)
 
     def describe(block: pa.RecordBatch) -> list:
-        return [*block.columns, list(index.permutations(cells(block["embedding"]), index.pivot_count(count)))]
+        return [*block.columns, list(index.permutations(cells(block["embedding"]), pivot_count, fitted.value))]
 
     space = "xxhash64(point.label, size(point.embedding)) AS space"
     plain = points.selectExpr(space, "vertex", "copies", "point.embedding")
     schema = ", ".join(f"{name} {kind}" for name, kind in [*plain.dtypes, ("permutation", "array<int>")])
     described = save(map_blocks(plain, describe, schema, _DESCRIBED_AT_ONCE))
 
-    cliques = _cliques(described, min_cosine, index.block_size, save)
+    sizes = described.selectExpr("space", "explode(permutation) AS pivot").groupBy(*_LIST).count()
+    long_lists = save(sizes.where(f"count > {min(index.crowd_size, index.block_size)}"))
+    cliques = _cliques(described, long_lists.where(f"count > {index.crowd_size}"), min_cosine, save)
     members = described.join(cliques.select("vertex", "clique"), "vertex", "left")
-    tiles, repeated = _tiles(members.withColumn("pivot", F.explode("permutation")), index.block_size, save)
-    tasks = (count * index.nearest + repeated) // _POSTINGS_PER_TASK
+    postings, added = _divided(members.withColumn("pivot", F.explode("permutation")), long_lists, index, save)
+    tiles, repeated = _tiles(postings, index.block_size, save)
+    tasks = (count * index.nearest + added + repeated) // _POSTINGS_PER_TASK
     schema = "vertex bigint, links bigint, reached bigint"
-    compared = map_groups(tiles, [*_LIST, "low", "high"], partial(_compare_tile, index, min_cosine), schema, tasks)
+    compared = map_groups(tiles, [*_PART, "low", "high"], partial(_compare_tile, index, min_cosine), schema, tasks)
     return union_all([compared, cliques.withColumnRenamed("clique", "reached")])
 
 
-def _cliques(described: DataFrame, min_cosine: float, block_size: int, save: Save) -> DataFrame:
+def _fit(
+    points: DataFrame, pivot_count: int, min_cosine: float, index: PivotIndex
+) -> tuple[PivotIndex, np.ndarray | None]:
+    """The tuned index and its pivots, from a sample of the points of the commonest length, drawn by a hash."""
+    lengths = points.groupBy(*named(length="size(point.embedding)")).count().where("length > 1")
+    (commonest,) = lengths.selectExpr("max((count, length))").first()
+    if commonest is None:
+        return index, None
+    count, length = commonest
+    size = index.sample_size(pivot_count, length)
+    drawn = points.selectExpr("point.embedding", f"xxhash64(vertex, {index.seed}) AS draw")
+    likely = drawn.where(f"size(embedding) = {length} AND pmod(draw, {count}L) < {2 * size}")
+    rows = likely.orderBy("draw").limit(size).toArrow()
+    sample = unit_vectors(cells(rows["embedding"].combine_chunks()))
+    pivots = index.choose_pivots(sample, pivot_count, min_cosine)
+    tuned, recall = index.tuned(sample, pivots, min_cosine)
+    if recall < index.recall:
+        log.warning("%d nearest pivots find only %.0f%% of the pairs at the threshold", tuned.nearest, 100 * recall)
+    return tuned, pivots
+
+
+def _cliques(described: DataFrame, long_lists: DataFrame, min_cosine: float, save: Save) -> DataFrame:
     """Each ``vertex`` close to the mean of those with the same longest list, its ``links`` and its ``clique``."""
 
     def with_direction(vertex: int, copies: int, space: int, pivot: int, vector: np.ndarray) -> list[tuple]:
@@ -101,7 +132,6 @@ def _cliques(described: DataFrame, min_cosine: float, block_size: int, save: Sav
         return f"aggregate(zip_with({one}, {other}, (x, y) -> x * y), 0D, (total, term) -> total + term)"
 
     postings = described.selectExpr("space", "vertex", "explode(permutation) AS pivot")
-    long_lists = save(postings.groupBy(*_LIST).count().where(f"count > {block_size}"))
     if long_lists.isEmpty():
         return described.selectExpr("vertex", "copies AS links", "vertex AS clique").limit(0)
     listed = postings.join(broadcast_if_small(long_lists), _LIST)
@@ -120,18 +150,39 @@ def _cliques(described: DataFrame, min_cosine: float, block_size: int, save: Sav
     return save(totals.selectExpr("vertex", "total - copies AS links", "clique"))
 
 
+def _divided(postings: DataFrame, long_lists: DataFrame, index: PivotIndex, save: Save) -> tuple[DataFrame, int]:
+    """Add the ``second`` pivot that names a posting's part of its list, and say about how many postings that adds.
+
+    Candidates share at least two pivots, so a list loses none if each vector goes to a part for each greater pivot.
+    """
+    very_long = long_lists.where(f"count > {index.block_size * index.nearest // 2}").withColumnRenamed("count", "size")
+    if index.min_shared < 2 or very_long.isEmpty():
+        return postings.withColumn("second", F.lit(WHOLE_LIST)), 0
+
+    def tiled(size: str) -> str:
+        return f"{size} * ceil({size} / {index.block_size})"
+
+    greater = "filter(permutation, other -> other > pivot)"
+    listed = postings.join(broadcast_if_small(very_long), _LIST).selectExpr("*", f"explode({greater}) AS second")
+    parts = listed.groupBy(*_PART, "size").count().groupBy(*_LIST, "size").agg(*named(work=f"sum({tiled('count')})"))
+    divided = save(parts.where(f"work < {tiled('size')}").drop("size"))
+    (added,) = divided.selectExpr("coalesce(sum(work), 0)").first()
+    seconds = f"explode(IF(work IS NULL, array({WHOLE_LIST}), {greater})) AS second"
+    return postings.join(broadcast_if_small(divided), _LIST, "left").selectExpr("* EXCEPT (work)", seconds), added
+
+
 def _tiles(postings: DataFrame, block_size: int, save: Save) -> tuple[DataFrame, int]:
     """Send each posting to the pairs of blocks of its list that it takes part in, and say about how many that adds.
 
     The ``inner`` blocks hold a list's largest clique and are paired only with the ``outer`` ones, which hold the rest.
     """
     largest = "max(IF(clique IS NULL, NULL, (count, clique)))"
-    sizes = postings.groupBy(*_LIST, "clique").count().groupBy(*_LIST)
+    sizes = postings.groupBy(*_PART, "clique").count().groupBy(*_PART)
     lists = sizes.agg(*named(size="sum(count)", inside=f"coalesce({largest}.count, 0)", leader=f"{largest}.clique"))
     blocks = f"ceil(inside / {block_size}) AS inner", f"ceil((size - inside) / {block_size}) AS outer"
-    long_lists = save(lists.where(f"size > {block_size}").selectExpr(*_LIST, "leader", *blocks))
+    long_lists = save(lists.where(f"size > {block_size}").selectExpr(*_PART, "leader", *blocks))
     (repeated,) = long_lists.selectExpr(f"coalesce(sum(outer * (outer + 2 * inner)), 0) * {block_size}").first()
-    placed = postings.join(broadcast_if_small(long_lists), _LIST, "left").fillna({"inner": 0, "outer": 1})
+    placed = postings.join(broadcast_if_small(long_lists), _PART, "left").fillna({"inner": 0, "outer": 1})
     blocked = placed.selectExpr(
         "*",
         "IF(clique = leader, outer + pmod(xxhash64(vertex), inner), pmod(xxhash64(vertex), outer)) AS block",
@@ -139,20 +190,20 @@ def _tiles(postings: DataFrame, block_size: int, save: Save) -> tuple[DataFrame,
     )
     ends = "least(block, partner) AS low", "greatest(block, partner) AS high"
     posting = "vertex", "copies", "embedding", "permutation", "coalesce(clique, vertex) AS clique", "block"
-    return blocked.selectExpr(*_LIST, *ends, *posting), repeated
+    return blocked.selectExpr(*_PART, *ends, *posting), repeated
 
 
 def _compare_tile(index: PivotIndex, min_cosine: float, key: tuple, rows: list[tuple]) -> Iterator[tuple]:
     """Verify the candidates within one block of a list, or between two. The lesser vertex of a pair is the query."""
     if len(rows) < 2:
         return
-    _, pivot, low, high = key
+    _, pivot, second, low, high = key
     vertices, copies, vectors, permutations, cliques, blocks = map(np.array, zip(*rows))
     units = unit_vectors(vectors)
     pairs = []
     for query_block, member_block in {(low, high), (high, low)}:
         (queries,), (members,) = (blocks == query_block).nonzero(), (blocks == member_block).nonzero()
-        retrieved = index.candidates(pivot, permutations[queries], permutations[members])
+        retrieved = index.candidates(pivot, second, permutations[queries], permutations[members])
         retrieved &= (vertices[queries, None] < vertices[members]) & (cliques[queries, None] != cliques[members])
         asking, asked = retrieved.any(axis=1), retrieved.any(axis=0)
         queries, members, retrieved = queries[asking], members[asked], retrieved[asking][:, asked]

@@ -3,19 +3,23 @@
 A vector is described by its nearest pivots, in order, and stands in the inverted list of each. Vectors that share
 enough pivots are candidates. See Tellez, Chavez and Navarro, "Succinct Nearest Neighbor Search" (2013).
 
-Pivots are random directions drawn from a seed. Every task can make them, a dense group of copies cannot crowd them,
-and the chance of finding a pair depends on its angle alone.
+Pivots are vectors of a bounded sample, so the lists stay even when all vectors share a direction. They keep their
+distance from each other, so a dense group of copies cannot crowd them. Random directions make up for any that the
+sample lacks. The sample also shows how many nearest pivots it takes to find the pairs right at the threshold.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
 
-_PIVOT_VALUES = 1 << 24
+WHOLE_LIST = -1
+
 _SCORES_AT_ONCE = 1 << 21
+_THINNED_AT_ONCE = 256
+_PROBES = 1000
 
 
 @dataclass(frozen=True)
@@ -23,27 +27,77 @@ class PivotIndex:
     """The shape of the index.
 
     Attributes:
-        nearest: How many pivots describe a vector.
+        nearest: How many pivots describe a vector, unless ``recall`` needs more.
         min_shared: How many of them two vectors must share to be compared.
-        block_size: Longer lists are cut into blocks of about this size, and compared a pair of blocks at a time.
-        seed: Chooses the pivots.
+        block_size: Longer lists are divided by a second pivot or cut into blocks of about this size, whichever is
+            less work. It changes no result.
+        crowd_size: Longer lists are searched for a clique, whose links are then found without retrieval.
+        recall: The share of the pairs right at the threshold that the index is tuned to find.
+        most_nearest: How far tuning may raise ``nearest``.
+        sample_rows: The most vectors that the index is fitted on, and so the most pivots.
+        sample_values: The most components that the sample, and the pivots, hold together.
+        seed: Chooses the sample and the random directions.
     """
 
     nearest: int = 12
     min_shared: int = 2
     block_size: int = 1024
+    crowd_size: int = 1024
+    recall: float = 0.97
+    most_nearest: int = 48
+    sample_rows: int = 1 << 15
+    sample_values: int = 1 << 23
     seed: int = 0
 
     def pivot_count(self, vectors: int) -> int:
         """As many pivots as balance describing the vectors against comparing them within lists."""
         return max(256, self.nearest * math.isqrt(vectors))
 
-    def permutations(self, vectors: Sequence[np.ndarray], pivot_count: int) -> np.ndarray:
-        """The numbers of each vector's nearest pivots, the nearest first."""
+    def sample_size(self, pivot_count: int, length: int) -> int:
+        """How many vectors of this length to fit on: the pivots, some to spare and the probes, within the bounds."""
+        return self._bounded(2 * pivot_count + _PROBES, length)
+
+    def choose_pivots(self, sample: np.ndarray, pivot_count: int, min_cosine: float) -> np.ndarray:
+        """The first of some unit vectors that lie clearly further apart than copies do."""
+        length, too_close = sample.shape[1], min_cosine**2
+        count = self._bounded(pivot_count, length)
+        chosen = np.empty((0, length), np.float32)
+        for start in range(0, len(sample), _THINNED_AT_ONCE):
+            if len(chosen) < count:
+                offered = sample[start : start + _THINNED_AT_ONCE].astype(np.float32)
+                offered = offered[(offered @ chosen.T < too_close).all(axis=1)]
+                repeats = np.tril(offered @ offered.T >= too_close, -1).any(axis=1)
+                chosen = np.concatenate([chosen, offered[~repeats]])[:count]
+        return np.concatenate([chosen, _directions(length, count - len(chosen), self.seed)])
+
+    def tuned(self, sample: np.ndarray, pivots: np.ndarray, min_cosine: float) -> tuple["PivotIndex", float]:
+        """The index with as many ``nearest`` pivots as its ``recall`` needs, and the recall measured with them.
+
+        The sample's last vectors are each paired with one at exactly ``min_cosine``, reached in a direction in which
+        the sample varies.
+        """
+        probes, widest = sample[-_PROBES:], replace(self, nearest=max(self.nearest, self.most_nearest))
+        partners = _turned(probes, sample, min_cosine, np.random.default_rng(self.seed))
+        one, other = (widest.permutations(side, len(pivots), pivots) for side in (probes, partners))
+        equal = one[:, :, None] == other[:, None, :]
+        for nearest in range(self.nearest, widest.nearest + 1):
+            found = float(np.mean(equal[:, :nearest, :nearest].sum(axis=(1, 2)) >= self.min_shared))
+            if found >= self.recall:
+                break
+        return replace(self, nearest=nearest), found
+
+    def permutations(
+        self, vectors: Sequence[np.ndarray], pivot_count: int, fitted: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The numbers of each vector's nearest pivots, the nearest first.
+
+        Vectors of another length than the ``fitted`` pivots are described by random directions.
+        """
         lengths = np.array([len(vector) for vector in vectors])
         result = np.empty((len(vectors), self.nearest), np.int32)
         for length in np.unique(lengths).tolist():
-            pivots = _pivots(length, max(self.nearest, min(pivot_count, _PIVOT_VALUES // length)), self.seed)
+            is_fitted = fitted is not None and fitted.shape[1] == length
+            pivots = fitted if is_fitted else _directions(length, self._bounded(pivot_count, length), self.seed)
             (alike,) = (lengths == length).nonzero()
             step = max(1, _SCORES_AT_ONCE // len(pivots))
             for rows in np.split(alike, range(step, len(alike), step)):
@@ -53,19 +107,22 @@ class PivotIndex:
                 result[rows] = np.take_along_axis(closest, order, axis=1)
         return result
 
-    def candidates(self, pivot: int, queries: np.ndarray, members: np.ndarray) -> np.ndarray:
+    def candidates(self, pivot: int, second: int, queries: np.ndarray, members: np.ndarray) -> np.ndarray:
         """For two sets of permutations from one pivot's list, which query retrieves which member here.
 
-        A query meets a member in the list of every pivot they share, and retrieves it in the one nearest to itself.
+        A query meets a member in the list of every pivot they share, and retrieves it in that of the least. If that
+        list is divided, it does so in the part for their ``second`` least pivot; otherwise that is ``WHOLE_LIST``.
         """
         pivots, numbers = np.unique(np.concatenate([queries, members]), return_inverse=True)
         listed = np.zeros((len(pivots), len(members)), bool)
         listed[numbers[len(queries) :], np.arange(len(members))[:, None]] = True
         meetings = listed[numbers[: len(queries)]]
-        own_rank = (queries == pivot).argmax(axis=1)
-        nearer = np.arange(self.nearest) < own_rank[:, None]
+        earlier = (queries < max(pivot, second)) & (queries != pivot)
         enough = meetings.sum(axis=1, dtype=np.int16) >= self.min_shared
-        return enough & ~(meetings & nearer[:, :, None]).any(axis=1)
+        return enough & ~(meetings & earlier[:, :, None]).any(axis=1)
+
+    def _bounded(self, vectors: int, length: int) -> int:
+        return max(self.nearest, self.most_nearest, min(vectors, self.sample_rows, self.sample_values // length))
 
 
 def unit_vectors(vectors: Sequence[np.ndarray]) -> np.ndarray:
@@ -75,7 +132,15 @@ def unit_vectors(vectors: Sequence[np.ndarray]) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _turned(probes: np.ndarray, sample: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
+    starts, ends = sample[random.integers(len(sample), size=(2, len(probes)))]
+    # The noise decides only where both ends are the same vector.
+    steps = ends - starts + 1e-6 * random.standard_normal(probes.shape)
+    across = unit_vectors(steps - probes * (steps * probes).sum(axis=1, keepdims=True))
+    return cosine * probes + math.sqrt(max(0, 1 - cosine**2)) * across
+
+
 @lru_cache(maxsize=1)
-def _pivots(length: int, count: int, seed: int) -> np.ndarray:
+def _directions(length: int, count: int, seed: int) -> np.ndarray:
     directions = np.random.default_rng([seed, length]).standard_normal((count, length), np.float32)
     return directions / np.linalg.norm(directions, axis=1, keepdims=True)

@@ -6,7 +6,7 @@ import pytest
 
 from fleetmeter.llm import queries, queries_sql
 from fleetmeter.llm.embedding_duplicates import embedding_duplicate_groups
-from fleetmeter.llm.pivot_index import PivotIndex, unit_vectors
+from fleetmeter.llm.pivot_index import WHOLE_LIST, PivotIndex, unit_vectors
 from tests.builders import INF, NAN, frame, values
 from tests.compare import assert_same_rows
 from tests.llm.corpus import corpus_sql, least_linked, nothing_broadcast, with_clashing_columns
@@ -21,6 +21,18 @@ def turned(vectors: np.ndarray, cosine: float, random: np.random.Generator) -> n
     return cosine * vectors + np.sqrt(1 - cosine**2) * across
 
 
+def leaning(count: int, mean_cosine: float, random: np.random.Generator, length: int = 64) -> np.ndarray:
+    """Unit vectors that share a direction, as those of an embedding model do."""
+    return turned(np.repeat(np.eye(1, length), count, axis=0), np.sqrt(mean_cosine), random)
+
+
+def fitted(vectors: np.ndarray, index: PivotIndex = PivotIndex()) -> tuple[PivotIndex, np.ndarray]:
+    pivot_count = index.pivot_count(len(vectors))
+    sample = vectors[: index.sample_size(pivot_count, vectors.shape[1])]
+    pivots = index.choose_pivots(sample, pivot_count, 0.93)
+    return index.tuned(sample, pivots, 0.93)[0], pivots
+
+
 @pytest.mark.parametrize("vectors", [1_000, 100_000, 10_000_000])
 def test_the_index_recalls_pairs_right_at_the_threshold(vectors):
     random, index = np.random.default_rng(1), PivotIndex()
@@ -30,6 +42,53 @@ def test_the_index_recalls_pairs_right_at_the_threshold(vectors):
     assert np.mean([len(set(one) & set(other)) >= index.min_shared for one, other in zip(*sides)]) > 0.97
 
 
+@pytest.mark.parametrize("mean_cosine", [0, 0.5, 0.75])
+def test_the_fitted_index_keeps_its_recall_when_vectors_share_a_direction(mean_cosine):
+    random = np.random.default_rng(5)
+    vectors = leaning(20_000, mean_cosine, random)
+    index, pivots = fitted(vectors)
+    sides = (index.permutations(side, 0, pivots) for side in (vectors[-1000:], turned(vectors[-1000:], 0.93, random)))
+    assert np.mean([len(set(one) & set(other)) >= index.min_shared for one, other in zip(*sides)]) > 0.95
+
+
+def test_the_share_of_pairs_in_lists_falls_as_vectors_with_a_common_direction_grow():
+    shares = []
+    for count in (10_000, 40_000):
+        vectors = leaning(count, 0.5, np.random.default_rng(6))
+        index, pivots = fitted(vectors)
+        shares.append((np.bincount(index.permutations(vectors, 0, pivots).ravel()) ** 2).sum() / count**2)
+    assert shares[1] < 0.7 * shares[0] and shares[1] < 0.2
+
+
+def test_a_group_of_copies_gets_one_pivot_and_the_sample_keeps_its_bounds():
+    random = np.random.default_rng(7)
+    vectors = random.permutation(np.concatenate([leaning(1000, 0.95, random), leaning(2000, 0, random)]))
+    _, pivots = fitted(vectors, PivotIndex(sample_values=64 * 500))
+    assert len(pivots) == 500 and (pivots[:, 0] > 0.9).sum() == 1
+
+
+def test_a_candidate_is_retrieved_once_whichever_lists_are_divided():
+    index = PivotIndex(nearest=5)
+    permutations = np.array([np.random.default_rng(seed).permutation(14)[:5] for seed in range(60)])
+    listed = (permutations[:, :, None] == np.arange(14)).any(axis=1)
+    retrievals = np.zeros((60, 60), int)
+    for pivot in range(14):
+        for second in range(pivot + 1, 14) if pivot % 2 else [WHOLE_LIST]:
+            rows = np.flatnonzero(listed[:, pivot] & listed[:, max(pivot, second)])
+            retrievals[np.ix_(rows, rows)] += index.candidates(pivot, second, permutations[rows], permutations[rows])
+    assert np.array_equal(retrievals, listed.astype(int) @ listed.T >= index.min_shared)
+
+
+def test_links_are_recalled_among_vectors_with_a_common_direction_whatever_the_block_size(spark):
+    random = np.random.default_rng(8)
+    originals = leaning(1200, 0.5, random)
+    vectors = np.concatenate([originals, turned(originals[:600], 0.931, random)])
+    rows = frame(spark, SCHEMA, [(n, vector.tolist(), 1) for n, vector in enumerate(vectors)])
+    whole, divided = (values(embedding_duplicate_groups(rows, index=PivotIndex(block_size=n))) for n in (1024, 6))
+    found, exact = np.array([links for _, links, *_ in whole]), (vectors @ vectors.T >= 0.93).sum(axis=1) - 1
+    assert whole == divided and (found <= exact).all() and found.sum() > 0.95 * exact.sum()
+
+
 def test_every_link_of_a_dominant_group_and_its_fringe_counts_once(spark):
     random = np.random.default_rng(2)
     spread = unit_vectors(random.normal(size=(200, 32)))
@@ -41,7 +100,7 @@ def test_every_link_of_a_dominant_group_and_its_fringe_counts_once(spark):
     roots = least_linked(range(len(vectors)), zip(*linked.nonzero()))
     rows = frame(spark, SCHEMA, [(n, vector.tolist(), 1) for n, vector in enumerate(vectors)])
     with nothing_broadcast(spark):
-        result = values(embedding_duplicate_groups(rows, index=PivotIndex(block_size=40)))
+        result = values(embedding_duplicate_groups(rows, index=PivotIndex(block_size=40, crowd_size=40)))
     assert result == [(n, linked[n].sum(), roots[n], n == roots[n]) for n in roots]
 
 
