@@ -16,7 +16,7 @@ from fleetmeter.operators.joins import union_all, with_group_totals
 
 
 def families(meetings: DataFrame, save: Save) -> DataFrame:
-    """For pairs of a place and a member, each ``member`` that meets another and the least it reaches, its ``family``."""
+    """From pairs of place and member, each ``member`` that meets another and the least it reaches, its ``family``."""
     met = with_group_totals(meetings.toDF("place", "a").distinct(), ["place"], ["a"], b="min(a)")
     reached = link_groups(save(met.where("a != b").select("a", "b").distinct()))
     return save(reached.selectExpr("explode(array(vertex, root)) AS member", "root AS family").distinct())
