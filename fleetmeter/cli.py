@@ -29,10 +29,17 @@ from fleetmeter.sinks.warehouse import Warehouse
 from fleetmeter.sources.line_protocol import read_dump
 from fleetmeter.sources.responses import POLL_PERIOD_SECONDS, POLL_WINDOW_SECONDS
 from fleetmeter.sources.tables import Landing, Registry, read_table
-from fleetmeter.streaming.clock import advance_clock
+from fleetmeter.streaming.clock import advance_clock, all_stragglers
 from fleetmeter.streaming.collection import response_archive
-from fleetmeter.streaming.feeds import FEEDS
-from fleetmeter.streaming.forwarding import BY_CYCLE, BY_POLL, Export, start_cycle_export, start_poll_forwarding
+from fleetmeter.streaming.feeds import FEEDS, SELF_PACKING
+from fleetmeter.streaming.forwarding import (
+    BY_CYCLE,
+    BY_POLL,
+    Export,
+    start_cycle_export,
+    start_poll_forwarding,
+    write_journals,
+)
 from fleetmeter.streaming.replay import replay
 from fleetmeter.streaming.runtime import (
     DISORDER_SECONDS,
@@ -117,8 +124,13 @@ def expire(spark: SparkSession, args: Namespace) -> None:
 def leftovers(spark: SparkSession, args: Namespace) -> None:
     """Print the folders of earlier runs that nothing reads any more, in an order in which they can be deleted."""
     warehouse = Warehouse.under(spark, args.warehouse)
-    archives = (response_archive(spark, checkpoint) for checkpoint in args.stream or ())
-    for store in (warehouse.functions, warehouse.infrastructure, warehouse.quarantine, *archives):
+    stores = [warehouse.functions, warehouse.infrastructure, warehouse.quarantine]
+    stores += [feed.output(spark, args.warehouse) for feed in SELF_PACKING]
+    stores += [Export(spark, folder, BY_CYCLE, _layouts(args)) for folder in args.export or ()]
+    for checkpoint in args.stream or ():
+        journals = (journal.retired for journal in write_journals(spark, checkpoint).values())
+        stores += [response_archive(spark, checkpoint), *journals, *all_stragglers(spark, checkpoint)]
+    for store in stores:
         for folder in store.leftovers():
             print(folder)
 
@@ -229,7 +241,8 @@ _ARGUMENTS = {
     "--polls": {"action": "store_true", "help": "send the rows of landed polls instead of the agents' writes"},
     "--keep-polls": {"type": float, "default": RETENTION_SECONDS / DAY, "help": "days that a response may be late"},
     "--keep-days": {"type": float, "required": True, "help": "days for which points stay"},
-    "--stream": {"action": "append", "help": "checkpoint of a stream of polls to look at too; may be repeated"},
+    "--stream": {"action": "append", "help": "checkpoint of a stream to look at too; may be repeated"},
+    "--export": {"action": "append", "help": "folder of a forwarded export to look at too; may be repeated"},
     "--configs": {"required": True, "help": "Parquet table of all clusters, with the columns of cluster_configs"},
     "--dump": {"required": True, "help": "line-protocol text files, with times in milliseconds"},
     "--hourly": {"required": True, "help": "folder that rollup wrote to"},
@@ -264,7 +277,7 @@ _COMMANDS = {
     ingest: ("--input", "--output", "--first-day", "--last-day"),
     compact: ("--warehouse", "--into", "--start", "--end"),
     expire: ("--warehouse", "--keep-days"),
-    leftovers: ("--warehouse", "--stream"),
+    leftovers: ("--warehouse", "--stream", "--export", *_MEASUREMENTS),
     publish: ("--warehouse", "--output", "--first-day", "--last-day"),
     rollup: ("--warehouse", "--output", "--start", "--end"),
     export: ("--warehouse", "--output", "--start", "--end", *_MEASUREMENTS),

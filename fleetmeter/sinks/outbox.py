@@ -9,6 +9,7 @@ from fleetmeter.functions.sql import assign, literal
 from fleetmeter.schemas import UsageLayout
 from fleetmeter.sinks.line_protocol import LINE_TYPES
 from fleetmeter.sinks.tables import BatchTable, replacing_partitions
+from fleetmeter.sinks.upkeep import Upkeep
 
 
 class Outbox:
@@ -26,12 +27,12 @@ class Outbox:
         self._texts = f"{folder}/measurement={layout.measurement}"
         self._ledger = BatchTable(spark, f"{folder}/_sent/{layout.measurement}", {**order, **LINE_TYPES})
 
-    def send(self, lines: DataFrame, batch_id: int) -> None:
+    def send(self, lines: DataFrame, batch_id: int, upkeep: Upkeep = Upkeep()) -> None:
         """Add a batch of ``encode_lines``, unless it has been sent. Without lines no folder appears."""
         name = f"{batch_id:012d}"
         if Folder(self.spark, f"{self._texts}/batch={name}").exists():
             return
-        self._ledger.write(lines, batch_id)
+        self._ledger.write(lines, batch_id, upkeep)
         recorded = self._ledger.read(batch_id).select(self._order, "line")
         comment = f"concat('# {self._order}=', {self._label})"
         comments = recorded.select(self._order).distinct().selectExpr("*", f"{comment} AS line", "false AS is_point")
@@ -49,3 +50,7 @@ class Outbox:
     def sent(self) -> DataFrame:
         """Every line that was sent or is being sent, with its parts."""
         return self._ledger.read()
+
+    def leftovers(self) -> list[str]:
+        """The folders of other runs that ``sent`` no longer reads."""
+        return self._ledger.leftovers()

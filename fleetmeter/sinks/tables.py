@@ -1,12 +1,13 @@
 """Parquet tables with a declared schema, partitioned by time or by the stream batch that wrote them."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
 from itertools import groupby
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from fleetmeter.folders import Folder, NumberedFolders, own_name
+from fleetmeter.folders import Folder, NumberedFolders, is_own, own_name
 from fleetmeter.functions.sql import assign, literal, named, unique
 from fleetmeter.functions.times import ALL_TIME, DAY, HOUR, TimeRange, micros, utc_date
 from fleetmeter.schemas import ddl
@@ -185,25 +186,78 @@ def _midnight(day: date) -> datetime:
     return TimeRange.of_days(day, None).start
 
 
+@dataclass(frozen=True)
+class _Batches:
+    """The folder with the rows of the batches ``first`` to ``last``, and the one that took its place, if any."""
+
+    first: int
+    last: int
+    path: str
+    successor: str | None
+
+
 class BatchTable:
-    """A table with one partition per stream batch, so that a batch which runs twice replaces its own rows.
+    """A table that holds each row of a stream exactly once, also while it is packed or after a batch has run twice.
 
+    A folder is named by the batches that it holds and appears only when it is complete. From that moment it hides the
+    earlier folders of those batches, so read the table with ``read``. Packed files are sorted by ``order``.
     Batches are numbered by their checkpoint, so a stream with a new checkpoint needs a new table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, types: Mapping[str, str]) -> None:
-        self.spark, self.path, self.types = spark, path, dict(types)
+    def __init__(self, spark: SparkSession, path: str, types: Mapping[str, str], order: Sequence[str] = ()) -> None:
+        self.spark, self.path, self.types, self.order = spark, path, dict(types), order
+        self._numbered = NumberedFolders(spark, path)
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch. The partition appears only once it is complete."""
-        numbered = assign(rows.select(*self.types), batch=f"{batch_id}L")
-        replacing_partitions(numbered, "batch").parquet(self.path)
+    def write(self, rows: DataFrame, batch_id: int, upkeep: Upkeep = Upkeep()) -> None:
+        """Store the rows of one batch, and pack the batches before it, which the stream will not run again."""
+        self._add(rows.select(*self.types), batch_id, batch_id)
+        self._pack([held for held in self._folders() if not held.successor and held.last < batch_id], upkeep)
+        self._free(upkeep.grace_seconds)
 
     def read(self, batch_id: int | None = None) -> DataFrame:
-        """The rows of all batches, or of one."""
-        if batch_id is not None:
-            return read_parquet(self.spark, f"{self.path}/batch={batch_id}", self.types)
-        return read_parquet(self.spark, self.path, {**self.types, "batch": "bigint"}).drop("batch")
+        """The rows of all batches, or of the latest one by its number."""
+        live = (held for held in self._folders() if not held.successor)
+        return self._rows([held for held in live if batch_id is None or held.first == held.last == batch_id])
+
+    def leftovers(self) -> list[str]:
+        """The folders of other runs that no new reader uses."""
+        return [held.path for held in self._folders() if held.successor and not is_own(held.path)]
+
+    def _add(self, rows: DataFrame, first: int, last: int) -> None:
+        serial = max((serial for (_, _, serial), _ in self._numbered.entries()), default=0) + 1
+        self._numbered.write(rows, first, last, serial)
+
+    def _pack(self, finished: Sequence[_Batches], upkeep: Upkeep) -> None:
+        count = upkeep.latest_to_pack(Folder(self.spark, held.path).size() for held in reversed(finished))
+        if count:
+            rows = self._rows(finished[-count:]).hint("rebalance")
+            ordered = rows.sortWithinPartitions(*self.order) if self.order else rows
+            self._add(ordered, finished[-count].first, finished[-1].last)
+
+    def _free(self, grace_seconds: float) -> None:
+        hidden = [held for held in self._folders() if held.successor and is_own(held.path)]
+        unread = [held for held in hidden if Folder(self.spark, held.successor).age_seconds() >= grace_seconds]
+        for held in unread:
+            Folder(self.spark, held.path).remove_if_own()
+
+    def _folders(self) -> Iterator[_Batches]:
+        """All folders by their first batch, each before those that it hides."""
+
+        def widest_and_newest_first(entry: tuple[tuple[int, ...], str]) -> tuple[int, int, int]:
+            (first, last, serial), _ = entry
+            return first, -last, -serial
+
+        around: list[_Batches] = []
+        for (first, last, _), path in sorted(self._numbered.entries(), key=widest_and_newest_first):
+            around = [held for held in around if held.last >= last]
+            around.append(_Batches(first, last, path, around[-1].path if around else None))
+            yield around[-1]
+
+    def _rows(self, folders: Sequence[_Batches]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.types)
+        reader = self.spark.read.schema(ddl(self.types)).option("recursiveFileLookup", "true")
+        return reader.parquet(*(held.path for held in folders))
 
 
 class SnapshotTable:

@@ -6,6 +6,7 @@ new readers skip it, while those that have listed it already can go on reading i
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import SparkSession
 
@@ -22,11 +23,13 @@ class Upkeep:
         settle_seconds: A date is finished once a whole batch lies this far beyond it. It is then merged, and merged
             again after late writes, but only once in this time.
         grace_seconds: How long retired files stay for readers that are still at work.
+        full_bytes: In a table without dates, a part of this size is not packed again, and nor is any before it.
     """
 
     most_parts: int = 8
     settle_seconds: float = HOUR
     grace_seconds: float = 30 * MINUTE
+    full_bytes: int = 1 << 30
 
     def parts_to_pack(self, sizes: Mapping[str, int]) -> list[str]:
         """Which parts of a crowded partition to pack.
@@ -38,6 +41,16 @@ class Upkeep:
             chosen.pop()
         return chosen
 
+    def latest_to_pack(self, sizes: Iterable[int]) -> int:
+        """How many of the latest parts to pack where only neighbours can be, given the sizes from the latest back."""
+        small = list(takewhile(lambda size: size < self.full_bytes, sizes))
+        if len(small) <= self.most_parts:
+            return 0
+        count = len(small)
+        while len(small) - count < self.most_parts // 2 and 2 * small[count - 1] > sum(small[:count]):
+            count -= 1
+        return count
+
 
 class RetiredParts:
     """The retired parts of the table at ``path``, by their paths inside it. Each is noted as an empty folder."""

@@ -27,6 +27,13 @@ class Quarantine:
         """Store responses that have their ``reason`` already."""
         self._table.append(rejected)
 
+    def add_batch(self, rejected: DataFrame, upkeep: Upkeep) -> None:
+        """Like ``add`` for a stream's cached batch, and pack the dates that it crowds."""
+        if spans := self._table.spans_of(rejected):
+            self.add(rejected)
+        for span in spans:
+            self.tidy(span, upkeep)
+
     def read(self, span: TimeRange = ALL_TIME) -> DataFrame:
         """Each quarantined response once, however many deliveries and runs came across it."""
         return self._table.read(span).distinct()

@@ -126,7 +126,7 @@ def for_each_closed_batch(
                 if count:
                     log.warning("%d row(s) of %s landed out of order and were kept aside", count, table)
                     rows = kept.where(f"{table} IS NOT NULL").select(f"{table}.*")
-                    stragglers(batch.sparkSession, options, table).write(rows, batch_id)
+                    stragglers(batch.sparkSession, options, table).write(rows, batch_id, options.upkeep)
             if finished:
                 handle(kept.where("closed IS NOT NULL").select("closed.*"), batch_id)
         finally:
@@ -143,6 +143,12 @@ def stragglers(spark: SparkSession, options: StreamOptions, table: str) -> Batch
     return BatchTable(spark, f"{options.checkpoint}/stragglers/{table}", types)
 
 
+def all_stragglers(spark: SparkSession, checkpoint: str) -> list[BatchTable]:
+    """The ``stragglers`` of every input table of which the stream with this checkpoint has kept some."""
+    tables = Folder(spark, f"{checkpoint}/stragglers").below("*")
+    return [stragglers(spark, StreamOptions(checkpoint), table) for table in tables if table in INPUT_SCHEMAS]
+
+
 class _Watermark:
     """The arrival time up to which Spark may drop a batch's rows, which is the watermark of the batch before it.
 

@@ -15,6 +15,7 @@ from fleetmeter.sources.responses import IS_REJECTED, REJECTED_COLUMNS, parse_de
 from fleetmeter.streaming.clock import Arrivals, distinct_until_closed, for_each_closed_batch
 from fleetmeter.streaming.runtime import StreamOptions
 
+_FILE_ORDER = ("ts", "cluster_name", "function_name")
 _LAMBDA_MINUTE_TYPES = {
     "cluster_name": "string",
     "function_name": "string",
@@ -28,19 +29,23 @@ class LogJoinTables:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         types = {**_LAMBDA_MINUTE_TYPES, **dict.fromkeys(REPORT_VALUES, "double")}
-        self.minutes = BatchTable(spark, f"{root}/minutes", types)
+        self.minutes = BatchTable(spark, f"{root}/minutes", types, _FILE_ORDER)
         self.quarantine = Quarantine(spark, f"{root}/quarantine")
 
+    def leftovers(self) -> list[str]:
+        """The folders of other runs that no new reader uses."""
+        return [*self.minutes.leftovers(), *self.quarantine.leftovers()]
+
 
 def lambda_minutes_table(spark: SparkSession, path: str) -> BatchTable:
     """The table that ``start_lambda_minutes`` fills."""
-    return BatchTable(spark, path, _LAMBDA_MINUTE_TYPES)
+    return BatchTable(spark, path, _LAMBDA_MINUTE_TYPES, _FILE_ORDER)
 
 
 def gcf_minutes_table(spark: SparkSession, path: str) -> BatchTable:
     """The table that ``start_gcf_minutes`` fills."""
     values = {"ts": "timestamp", "int_value": "bigint", "dist_count": "bigint", "dist_mean": "double"}
-    return BatchTable(spark, path, {**dict.fromkeys((*gcf.SERIES, "series_key"), "string"), **values})
+    return BatchTable(spark, path, {**dict.fromkeys((*gcf.SERIES, "series_key"), "string"), **values}, _FILE_ORDER)
 
 
 def start_lambda_minutes(
@@ -49,7 +54,7 @@ def start_lambda_minutes(
     """Write the invocations, concurrency and durations of every AWS function for each finished period."""
 
     def store(closed: DataFrame, batch_id: int) -> None:
-        table.write(aws.period_statistics(closed, period), batch_id)
+        table.write(aws.period_statistics(closed, period), batch_id, options.upkeep)
 
     source = Arrivals.of("lambda_observations", observations, options)
     return for_each_closed_batch(_closed_observations(source, period, options), [source], options, store)
@@ -61,7 +66,7 @@ def start_gcf_minutes(
     """Write the sums and merged distributions of every GCF series for each finished period."""
 
     def store(closed: DataFrame, batch_id: int) -> None:
-        table.write(gcf.align_sum(closed, period), batch_id)
+        table.write(gcf.align_sum(closed, period), batch_id, options.upkeep)
 
     source = Arrivals.of("gcf_points", points, options)
     closed_points = distinct_until_closed(gcf.usable_points(points), gcf.POINT, period, source, options)
@@ -95,10 +100,11 @@ def start_lambda_log_join(
     def store(batch: DataFrame, batch_id: int) -> None:
         metrics = aws.period_statistics(batch.where("side = 'observation'"), period)
         log_means = aws.resample_mean(batch.where("side = 'log' AND rejected IS NULL"), period=period)
+        rejected = batch.where("rejected IS NOT NULL").select("rejected.*")
         run_together(
             batch.sparkSession,
-            lambda: tables.minutes.write(metrics.join(log_means, list(aws.FUNCTION_PERIOD)), batch_id),
-            lambda: tables.quarantine.add(batch.where("rejected IS NOT NULL").select("rejected.*")),
+            lambda: tables.minutes.write(metrics.join(log_means, list(aws.FUNCTION_PERIOD)), batch_id, options.upkeep),
+            lambda: tables.quarantine.add_batch(rejected, options.upkeep),
         )
 
     stacked = union_all(assign(rows, side=f"'{name}'") for name, rows in sides.items())

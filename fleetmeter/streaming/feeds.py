@@ -84,6 +84,9 @@ DASHBOARD = replace(
     period_seconds=writes.DASHBOARD_PERIOD_SECONDS,
 )
 
+# The feeds with tables of their own that can have ``leftovers``.
+SELF_PACKING = (LATENESS, LAMBDA_MINUTES, LAMBDA_LOGS, GCF_MINUTES)
+
 FEEDS = {
     "polls": POLLS,
     "fleet-usage": FLEET_USAGE,

@@ -58,6 +58,21 @@ class Export:
         """The lines of both measurements with their parts."""
         return union_all([self.functions.sent(), self.infrastructure.sent()])
 
+    def leftovers(self) -> list[str]:
+        """The folders of other runs that no new reader uses. No batch of lines is ever among them."""
+        return [*self.functions.leftovers(), *self.infrastructure.leftovers(), *self.quarantine.leftovers()]
+
+
+def write_journals(spark: SparkSession, checkpoint: str) -> dict[str, DatedTable]:
+    """For each log of agents' writes, the rows that ``start_cycle_export`` has consumed."""
+
+    def journal(name: str, layout: UsageLayout) -> DatedTable:
+        types = {"batch": "bigint", **BY_CYCLE, "write_seq": "bigint", **layout.types}
+        return DatedTable(spark, f"{checkpoint}/journal/{name}", types, order=layout.key, hourly=True)
+
+    layouts = {"function_writes": FUNCTIONS, "system_writes": INFRASTRUCTURE}
+    return {name: journal(name, layout) for name, layout in layouts.items()}
+
 
 def start_cycle_export(
     landing: Landing, export: Export, options: StreamOptions, cycle_seconds: float = POLL_PERIOD_SECONDS
@@ -69,16 +84,17 @@ def start_cycle_export(
     """
     export.check_resumable(options)
     outboxes = {"function_writes": export.functions, "system_writes": export.infrastructure}
+    journals = write_journals(landing.spark, options.checkpoint)
 
     def send(batch: DataFrame, batch_id: int, name: str, outbox: Outbox) -> None:
         layout, arrived = outbox.layout, batch.where(f"{name} IS NOT NULL").select(f"{name}.*")
         rows = assign(arrived, cycle_start=bucket_start("written_at", cycle_seconds), batch=f"{batch_id}L")
-        types = {"batch": "bigint", **BY_CYCLE, "write_seq": "bigint", **layout.types}
-        journal = DatedTable(outbox.spark, f"{options.checkpoint}/journal/{name}", types, order=layout.key, hourly=True)
+        journal = journals[name]
         if not (spans := journal.spans_of(rows)):
             return
         consumed = journal.read_all(spans).where(f"batch < {batch_id}")
-        outbox.send(encode_lines(unsent_states(rows, consumed, layout), layout, carry=list(BY_CYCLE)), batch_id)
+        lines = encode_lines(unsent_states(rows, consumed, layout), layout, carry=list(BY_CYCLE))
+        outbox.send(lines, batch_id, options.upkeep)
         journal.append(rows)
         for span in spans:
             journal.pack(span, options.upkeep)
@@ -126,7 +142,7 @@ def start_poll_forwarding(landing: Landing, export: Export, options: StreamOptio
         lines = lines_of(batch.polls)
         if batch.earlier is not None:
             lines = lines.join(lines_of(batch.earlier), ["poll_id", "line"], "left_anti")
-        outbox.send(lines, batch.number)
+        outbox.send(lines, batch.number, options.upkeep)
 
     def send_both(batch: PollBatch) -> None:
         run_together(

@@ -109,13 +109,17 @@ class LatenessLedger:
     """The tables that ``start_lateness_ledger`` fills: tallies per batch, and the rows that came too late."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.tallies = BatchTable(spark, f"{root}/tallies", _TALLY_TYPES)
-        self.late_rows = BatchTable(spark, f"{root}/late_samples", RAW_SAMPLE_TYPES)
+        self.tallies = BatchTable(spark, f"{root}/tallies", _TALLY_TYPES, order=["ts"])
+        self.late_rows = BatchTable(spark, f"{root}/late_samples", RAW_SAMPLE_TYPES, order=["ts"])
 
     def totals(self) -> DataFrame:
         """Rows ``accepted`` and ``too_late``, and the greatest delay, per cluster and minute of their own time."""
         return _add_up(self.tallies.read())
 
+    def leftovers(self) -> list[str]:
+        """The folders of other runs that no new reader uses."""
+        return [*self.tallies.leftovers(), *self.late_rows.leftovers()]
+
 
 def start_lateness_ledger(samples: DataFrame, ledger: LatenessLedger, options: StreamOptions) -> StreamingQuery:
     """Count what the horizon accepts and turns away, and keep the latter for a backfill. Needs no state."""
@@ -131,8 +135,8 @@ def start_lateness_ledger(samples: DataFrame, ledger: LatenessLedger, options: S
         )
         run_together(
             batch.sparkSession,
-            lambda: ledger.tallies.write(_add_up(judged), batch_id),
-            lambda: ledger.late_rows.write(batch.where(f"NOT ({on_time})"), batch_id),
+            lambda: ledger.tallies.write(_add_up(judged), batch_id, options.upkeep),
+            lambda: ledger.late_rows.write(batch.where(f"NOT ({on_time})"), batch_id, options.upkeep),
         )
 
     return for_each_batch(samples, options, record)
