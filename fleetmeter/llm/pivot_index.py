@@ -58,8 +58,9 @@ class PivotIndex:
         return self._bounded(2 * pivot_count + _PROBES, length)
 
     def choose_pivots(self, sample: np.ndarray, pivot_count: int, min_cosine: float) -> np.ndarray:
-        """The first of some unit vectors that lie clearly further apart than copies do."""
-        length, too_close = sample.shape[1], min_cosine**2
+        """The first of some unit vectors that lie further apart than copies do, by a margin if there is room."""
+        length, typical = sample.shape[1], np.median((sample * np.roll(sample, 1, axis=0)).sum(axis=1))
+        too_close = max(min_cosine**2, min(min_cosine, (1 + typical) / 2))
         count = self._bounded(pivot_count, length)
         chosen = np.empty((0, length), np.float32)
         for start in range(0, len(sample), _THINNED_AT_ONCE):

@@ -42,13 +42,14 @@ def test_the_index_recalls_pairs_right_at_the_threshold(vectors):
     assert np.mean([len(set(one) & set(other)) >= index.min_shared for one, other in zip(*sides)]) > 0.97
 
 
-@pytest.mark.parametrize("mean_cosine", [0, 0.5, 0.75])
+@pytest.mark.parametrize("mean_cosine", [0, 0.5, 0.75, 0.85])
 def test_the_fitted_index_keeps_its_recall_when_vectors_share_a_direction(mean_cosine):
     random = np.random.default_rng(5)
     vectors = leaning(20_000, mean_cosine, random)
     index, pivots = fitted(vectors)
     sides = (index.permutations(side, 0, pivots) for side in (vectors[-1000:], turned(vectors[-1000:], 0.93, random)))
     assert np.mean([len(set(one) & set(other)) >= index.min_shared for one, other in zip(*sides)]) > 0.95
+    assert np.bincount(index.permutations(vectors[-5000:], 0, pivots).ravel()).max() < 250
 
 
 def test_the_share_of_pairs_in_lists_falls_as_vectors_with_a_common_direction_grow():
