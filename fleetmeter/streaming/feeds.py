@@ -85,7 +85,7 @@ DASHBOARD = replace(
 )
 
 # The feeds with tables of their own that can have ``leftovers``.
-SELF_PACKING = (LATENESS, LAMBDA_MINUTES, LAMBDA_LOGS, GCF_MINUTES)
+SELF_PACKING = (UNIQUE_SAMPLES, LATENESS, LAMBDA_MINUTES, LAMBDA_LOGS, GCF_MINUTES)
 
 FEEDS = {
     "polls": POLLS,

@@ -32,7 +32,7 @@ from fleetmeter.plans.scraped import system_usage
 from fleetmeter.plans.usage import EACH_STEP, self_hosted_usage
 from fleetmeter.schemas import RAW_SAMPLE_TYPES
 from fleetmeter.session import run_together
-from fleetmeter.sinks.tables import BatchTable, DatedTable
+from fleetmeter.sinks.tables import BatchTable
 from fleetmeter.sinks.usage_table import UsageTable
 from fleetmeter.sinks.warehouse import Warehouse
 from fleetmeter.sources.clusters import on_platform
@@ -87,20 +87,20 @@ def start_system_usage(
     return _start_usage(samples, registry, [_system_job(table)], options, grid)
 
 
-def unique_sample_table(spark: SparkSession, path: str) -> DatedTable:
+def unique_sample_table(spark: SparkSession, path: str) -> BatchTable:
     """The table that ``start_deduplication`` fills."""
     types = {name: kind for name, kind in RAW_SAMPLE_TYPES.items() if name != "received_at"}
-    return DatedTable(spark, path, {**types, "series_key": "string"})
+    return BatchTable(spark, path, {**types, "series_key": "string"}, order=["ts"])
 
 
-def start_deduplication(samples: DataFrame, table: DatedTable, options: StreamOptions) -> StreamingQuery:
+def start_deduplication(samples: DataFrame, table: BatchTable, options: StreamOptions) -> StreamingQuery:
     """Write each sample exactly once, with the greatest finite value among its on-time deliveries."""
     on_time = samples.where(is_on_time(options)).select(*RAW_SAMPLE_TYPES)
     minutes = assign_blocks(on_time, Grid(steps_per_block=1), micros(MINUTE))
 
     def store(blocks: DataFrame, batch_id: int) -> None:
         unique = assign(with_labels(blocks), series_key=series_key()).selectExpr("*", f"inline({ONE_SAMPLE_PER_TIME})")
-        table.append(assign(unique, ts="timestamp_micros(t)", value="v"), part=f"batch{batch_id}")
+        table.write(assign(unique, ts="timestamp_micros(t)", value="v"), batch_id, options.upkeep)
 
     return _for_each_closed_block(samples, minutes, options, store)
 

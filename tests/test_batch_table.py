@@ -1,4 +1,4 @@
-"""The tables of the cloud and lateness streams hold each row once, in a bounded number of folders."""
+"""The tables of the cloud, lateness and unique-sample streams hold each row once, in a bounded number of folders."""
 
 from dataclasses import replace
 from pathlib import Path
@@ -8,7 +8,7 @@ import pytest
 from fleetmeter.cli import parse_arguments
 from fleetmeter.sinks.tables import BatchTable
 from fleetmeter.sinks.upkeep import Upkeep
-from fleetmeter.streaming.feeds import LATENESS
+from fleetmeter.streaming.feeds import LATENESS, UNIQUE_SAMPLES
 from tests.builders import land, series, values
 from tests.rig import fail_after, restart_program
 
@@ -87,3 +87,13 @@ def test_a_stream_packs_its_tables_and_the_command_lists_what_an_earlier_run_lef
     args.run(spark, args)
     listed = capsys.readouterr().out.split()
     assert listed == ledger.leftovers() and len(listed) == 2 * 3
+
+
+def test_unique_samples_stay_unique_while_their_folders_level_off(spark, rig):
+    unique, landing = UNIQUE_SAMPLES.output(spark, rig.output), replace(rig.landing, files_per_batch=1)
+    seconds = [3600 * hour for hour in range(1, 7)]
+    for second in seconds:
+        land(rig.folder, metric_samples=series("m", {second: 1}) + series("m", {second: 2}))
+    rig.run(lambda: UNIQUE_SAMPLES.start(landing, unique, replace(rig.options, upkeep=EAGER)))
+    assert values(unique.read(), "ts", "value") == [(second, 2) for second in seconds[:-1]]
+    assert len(folders(unique)) <= EAGER.most_parts + 1
