@@ -57,6 +57,16 @@ def map_blocks(frame: DataFrame, function: Callable[[pa.RecordBatch], Sequence],
     return frame.mapInArrow(transform, schema)
 
 
+def map_slices(frame: DataFrame, function: Callable[..., Sequence], schema: str, size: int) -> DataFrame:
+    """The columns that ``function(*columns)`` returns for each slice of whole rows, of up to about ``size`` bytes."""
+    arrow_schema = _prepare(frame.sparkSession, schema)
+
+    def transform(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(list(function(*part.columns)), schema=arrow_schema) for part in _slices(batches, size))
+
+    return frame.mapInArrow(transform, schema)
+
+
 def array_function(spark: SparkSession, function: Callable[..., Sequence], result_type: str) -> Callable[..., Column]:
     """A column function that hands Arrow arrays to ``function``, which returns one value per row."""
     reach_local_workers(spark)
@@ -98,9 +108,9 @@ def reach_local_workers(spark: SparkSession) -> None:
         context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, root]))
 
 
-def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterable[pa.RecordBatch], size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        step = max(1, batch.num_rows * _SLICE_BYTES // max(1, batch.nbytes))
+        step = max(1, batch.num_rows * size // max(1, batch.nbytes))
         yield from (batch.slice(start, step) for start in range(0, batch.num_rows, step))
 
 

@@ -10,11 +10,12 @@ from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_hexdigest
 
-from fleetmeter.llm.batches import map_groups, map_rows
+from fleetmeter.llm.batches import cells, map_groups, map_rows, map_slices
 from fleetmeter.llm.staging import keep
 from fleetmeter.llm.tables import DOC_ID, TEXT
 from fleetmeter.llm.tokenizer import Tokenizer
@@ -22,6 +23,8 @@ from fleetmeter.llm.tokenizer import Tokenizer
 CAPACITY = 2048
 
 _DOCUMENT = "doc_id bigint, text_hash bigint, source string, cluster string"
+# The more text is counted together, the more of its words are repeats that need no encoding.
+_BYTES_COUNTED_AT_ONCE = 8 << 20
 
 
 def pack_documents(
@@ -45,11 +48,11 @@ def pack_documents(
     Other columns are ignored, and an empty table gives no rows.
     """
 
-    def measure(doc_id: int, text_hash: int, source: str, cluster: str, text: str) -> list[tuple]:
+    def measure(ids: pa.Array, hashes: pa.Array, sources: pa.Array, clusters: pa.Array, texts: pa.Array) -> tuple:
         if cluster_column is None:
-            cluster = _copy_digest(text)
-        copy = _copy_digest(text) if copies_apart else None
-        return [(copy, doc_id, text_hash, source, cluster, tokenizer.count(text))]
+            clusters = _copy_digests(texts)
+        copies = _copy_digests(texts) if copies_apart else pa.nulls(len(texts), pa.string())
+        return copies, ids, hashes, sources, clusters, tokenizer.count_all(texts)
 
     def pack(key: tuple[int], pieces: list[tuple]) -> Iterator[tuple]:
         pieces.sort(key=lambda piece: piece[0])
@@ -60,7 +63,7 @@ def pack_documents(
     cluster = F.lit(None) if cluster_column is None else docs[cluster_column]
     columns = F.expr(DOC_ID), F.xxhash64("text"), F.col("source").cast("string"), cluster.cast("string"), F.expr(TEXT)
     texts = docs.select(*columns).toDF("doc_id", "text_hash", "source", "cluster", "text")
-    lengths = map_rows(texts, measure, f"copy string, {_DOCUMENT}, length bigint").distinct()
+    lengths = map_slices(texts, measure, f"copy string, {_DOCUMENT}, length bigint", _BYTES_COUNTED_AT_ONCE).distinct()
     cut = lengths.selectExpr("*", f"explode(sequence(0, int((length - 1) DIV {capacity}))) AS piece")
     sized = cut.selectExpr("* EXCEPT (length)", f"int(least({capacity}, length - piece * {capacity}L)) AS n_tokens")
     pieces = keep(sized, "pieces")
@@ -158,8 +161,9 @@ def best_fit(
     return places
 
 
-def _copy_digest(text: str) -> str:
-    return xxh3_64_hexdigest(text.encode().lower().translate(None, b" \t\n\v\f\r"))
+def _copy_digests(texts: pa.Array) -> pa.Array:
+    folded = (text.lower().translate(None, b" \t\n\v\f\r") for text in cells(texts.cast(pa.large_binary())))
+    return pa.array(map(xxh3_64_hexdigest, folded), pa.string())
 
 
 def _bits(values: Sequence[Hashable]) -> list[int]:

@@ -7,6 +7,9 @@ from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -15,6 +18,10 @@ _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 # The encoder overflows its stack or takes quadratic time on an endless word or gap, so those are cut.
 _LONGEST_RUN = 10_000
 _LONG_RUN = re.compile(rf"\S{{{_LONGEST_RUN}}}|\s{{{_LONGEST_RUN}}}")
+# Stands between words that are encoded in one call. No word holds it, since a space after a letter starts the next.
+_BETWEEN_WORDS = "a b"
+# The last byte but one, in UTF-8, of every white space character beyond ASCII.
+_WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
 
 class Tokenizer:
@@ -26,8 +33,10 @@ class Tokenizer:
 
     def __init__(self, rank_file: bytes) -> None:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-        self._rank_file = rank_file
-        self._encoding = tiktoken.Encoding("corpus", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._rank_file, self._end_of_text = rank_file, max(ranks.values()) + 1
+        self._encoding = tiktoken.Encoding(
+            "corpus", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={_BETWEEN_WORDS: self._end_of_text}
+        )
 
     def __reduce__(self) -> tuple:
         return _shared_tokenizer, (self._rank_file,)
@@ -43,7 +52,7 @@ class Tokenizer:
 
     def encode(self, text: str) -> list[int]:
         """The text's token ids, then the end-of-text id, which is the first that the vocabulary leaves free."""
-        return [*self._ids(text), self._encoding.n_vocab]
+        return [*self._ids(text), self._end_of_text]
 
     def decode(self, tokens: list[int]) -> str:
         """The text that ``encode`` turned into these ids."""
@@ -53,6 +62,24 @@ class Tokenizer:
         """The length of ``encode(text)``."""
         return len(self._ids(text)) + 1
 
+    def count_all(self, texts: pa.Array) -> np.ndarray:
+        """The ``count`` of many texts, none of them null. A word is encoded once, however often they hold it."""
+        words, firsts = _words(texts)
+        overlong = pc.binary_length(words).to_numpy() >= _LONGEST_RUN
+        distinct = (pc.if_else(overlong, "", words) if overlong.any() else words).dictionary_encode()
+        totals = np.zeros(len(words) + 1, np.int64)
+        self._word_counts(distinct.dictionary).take(distinct.indices.to_numpy()).cumsum(out=totals[1:])
+        counts = np.diff(totals[firsts]) + 1
+        # Where a long run is cut depends on its place in the text.
+        for row in np.unique(firsts.searchsorted(np.flatnonzero(overlong), "right") - 1):
+            counts[row] = self.count(texts[row].as_py())
+        return counts
+
+    def _word_counts(self, words: pa.Array) -> np.ndarray:
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), pa.scalar(_BETWEEN_WORDS, words.type))
+        tokens = self._encoding.encode_to_numpy(joined[0].as_py() + _BETWEEN_WORDS, allowed_special="all")
+        return np.diff(np.flatnonzero(tokens == self._end_of_text), prepend=-1) - 1
+
     def _ids(self, text: str) -> list[int]:
         cuts = [cut for cut in range(_LONGEST_RUN, len(text), _LONGEST_RUN) if _LONG_RUN.match(text, cut)]
         tokens = []
@@ -61,6 +88,25 @@ class Tokenizer:
         return tokens
 
 
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before the spaces that surely follow no white space, and the bounds of each text among the words.
+
+    The split pattern always ends a match there, so the words give the same tokens alone as in their text.
+    """
+    texts = texts.cast(pa.large_string())
+    _, offsets, content = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data, bounds = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" "))
+    for byte in _WIDE_SPACE_BYTES:
+        cuts[2:-1] &= (data[:-2] != byte) | (data[1:-1] < 0x80)
+    cuts[bounds] = True
+    starts = np.flatnonzero(cuts)
+    words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+    return words, starts.searchsorted(bounds)
+
+
 @lru_cache(maxsize=1)
 def _shared_tokenizer(rank_file: bytes) -> Tokenizer:
     """One tokenizer per process, however many tasks bring the same vocabulary."""

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -48,6 +49,20 @@ def test_counting_tokens_equals_encoding(tokenizer, text):
     assert tokenizer.count(text) == len(tokenizer.encode(text))
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.one_of(st.text("abs'.1 \n\N{NO-BREAK SPACE}é", max_size=30), st.text(max_size=30)), max_size=6))
+def test_counting_texts_together_equals_encoding_each(tokenizer, texts):
+    sliced = pa.array(["before ", *texts, " after"])[1:-1]
+    assert tokenizer.count_all(sliced).tolist() == [len(tokenizer.encode(text)) for text in texts]
+
+
+def test_counting_texts_together_is_exact_around_any_white_space_and_endless_runs(tokenizer):
+    blanks = [chr(point) for point in range(0x3001) if chr(point).isspace()]
+    texts = [f"x{one}{one} {other}a b{other} " for one in blanks for other in blanks]
+    texts += ["a few words " + "ab" * 20_000 + " more", "", "x" + " " * 30_000 + "y", prose(1, 500)]
+    assert tokenizer.count_all(pa.array(texts)).tolist() == [len(tokenizer.encode(text)) for text in texts]
+
+
 def test_endless_words_and_gaps_are_encoded_whole(tokenizer):
     for text in ("ab" * 100_000, "x" + " " * 1_100_000 + "y"):
         assert tokenizer.decode(tokenizer.encode(text)) == text
