@@ -6,6 +6,7 @@ a prefix that most documents share.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,7 +20,6 @@ from fleetmeter.llm.words import ODD_MULTIPLIER
 from fleetmeter.operators.joins import with_group_totals
 
 _SYMBOL_BYTES = 2
-_HASHED_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -50,12 +50,18 @@ class Forest:
 
     def signature(self, shingles: np.ndarray) -> bytes:
         """Sixteen bits of the least value under each of ``trees * depth`` permutations of a set's hashes."""
+        return self.signatures([shingles])[0]
+
+    def signatures(self, sets: Sequence[np.ndarray]) -> list[bytes]:
+        """The ``signature`` of many sets, with one pass over all their hashes for each permutation."""
+        shingles, sizes = np.concatenate(sets), np.array([len(one) for one in sets])
         values = (shingles >> np.uint64(32) ^ shingles).astype(np.uint32)
-        least = np.full(len(self._multipliers), 0xFFFFFFFF, np.uint32)
-        for start in range(0, len(values), _HASHED_AT_ONCE):
-            permuted = values[start : start + _HASHED_AT_ONCE, None] * self._multipliers
-            np.minimum(least, permuted.min(axis=0), out=least)
-        return least.astype(np.uint16).tobytes()
+        filled, permuted = np.flatnonzero(sizes), np.empty_like(values)
+        starts = (sizes.cumsum() - sizes)[filled]
+        least = np.full((len(self._multipliers), len(sets)), 0xFFFFFFFF, np.uint32)
+        for row, multiplier in zip(least, self._multipliers):
+            row[filled] = np.minimum.reduceat(np.multiply(values, multiplier, out=permuted), starts)
+        return [signature.tobytes() for signature in least.T.astype(np.uint16, order="C")]
 
     def plausibility(self, one: bytes, other: bytes) -> float:
         """How many more values two signatures share than six standard deviations below the threshold."""

@@ -10,12 +10,13 @@
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from fleetmeter.functions.sql import named
-from fleetmeter.llm.batches import map_rows
+from fleetmeter.llm.batches import cells, map_rows, map_slices
 from fleetmeter.llm.clusters import link_groups
 from fleetmeter.llm.families import families, family_candidates
 from fleetmeter.llm.lsh_forest import Forest, hubs
@@ -23,11 +24,14 @@ from fleetmeter.llm.prefix_filter import parity_bitmap
 from fleetmeter.llm.set_tiles import Tiling
 from fleetmeter.llm.staging import Save, broadcast_if_small, keep, workspace
 from fleetmeter.llm.tables import DOC_ID, TEXT_BYTES
-from fleetmeter.llm.words import hash_ngrams, hash_words, sorted_distinct
+from fleetmeter.llm.words import hash_ngrams, hash_spaced_words, sorted_distinct
 from fleetmeter.operators.joins import join_summary, union_all
 
 SHINGLE_WORDS = 5
 
+# So little text that its hashes stay in the processor's cache through all permutations.
+_BYTES_HASHED_AT_ONCE = 1 << 19
+
 
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, forest: Forest = Forest(), tiling: Tiling = Tiling()
@@ -45,13 +49,14 @@ def near_duplicate_groups(
     """
     texts = docs.where("doc_id IS NOT NULL").selectExpr(DOC_ID, "xxhash64(text) AS version", f"{TEXT_BYTES} AS text")
 
-    def sketch(doc_id: int, version: int, text: bytes) -> list[tuple]:
-        shingles = _shingle_hashes(text, shingle_words)
-        return [(doc_id, (version, len(shingles), xxh3_128_digest(shingles), forest.signature(shingles)))]
+    def sketch(ids: pa.Array, versions: pa.Array, contents: pa.Array) -> tuple:
+        hashes = _shingle_hashes(contents, shingle_words)
+        return ids, [*zip(cells(versions), map(len, hashes), map(xxh3_128_digest, hashes), forest.signatures(hashes))]
 
     schema = "doc_id bigint, sketch struct<version bigint, n_shingles bigint, digest binary, signature binary>"
     with workspace(docs.sparkSession, "near-duplicates") as save:
-        by_id = map_rows(texts, sketch, schema).groupBy("doc_id").agg(*named(sketch="max(sketch)", n_rows="count(*)"))
+        sketched = map_slices(texts, sketch, schema, _BYTES_HASHED_AT_ONCE)
+        by_id = sketched.groupBy("doc_id").agg(*named(sketch="max(sketch)", n_rows="count(*)"))
         sketches = save(by_id.select("doc_id", "n_rows", "sketch.*"))
         by_set = sketches.where("n_shingles > 0").groupBy("digest", "n_shingles")
         sets = save(by_set.agg(*named(doc_id="min(doc_id)", signature="first(signature)", holders="count(*)")))
@@ -81,9 +86,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, fo
     return single.union(chosen.select("row.*"))
 
 
-def _shingle_hashes(text: bytes, width: int) -> np.ndarray:
-    words = hash_words(text.lower().split())
-    return sorted_distinct(hash_ngrams(words, max(1, min(width, len(words)))))
+def _shingle_hashes(texts: pa.Array, width: int) -> list[np.ndarray]:
+    of_texts = hash_spaced_words(cells(texts))
+    return [sorted_distinct(hash_ngrams(words, max(1, min(width, len(words))))) for words in of_texts]
 
 
 def _shingles(text: bytes, width: int) -> set[tuple[bytes, ...]]:
@@ -101,9 +106,9 @@ def _similar_groups(
         common = len(first & second)
         return 100 * common - forest.percent * (len(first) + len(second) - common)
 
-    def tokens(family: int, doc_id: int, root: int, text: bytes) -> list[tuple]:
-        hashes = _shingle_hashes(text, width).view(np.int64)
-        return [(family, doc_id, root, hashes, parity_bitmap(hashes))]
+    def tokens(family: pa.Array, ids: pa.Array, roots: pa.Array, contents: pa.Array) -> tuple:
+        hashes = [shingles.view(np.int64) for shingles in _shingle_hashes(contents, width)]
+        return family, ids, roots, hashes, list(map(parity_bitmap, hashes))
 
     signatures = sets.select("doc_id", "signature")
     proposals = save(forest.neighbours(sets))
@@ -120,7 +125,8 @@ def _similar_groups(
 
     members = fetched.join(broadcast_if_small(_family_members(proposals, groups, save)), "doc_id")
     schema = "family bigint, doc_id bigint, root bigint, tokens array<bigint>, bitmap array<bigint>"
-    crowded_sets = save(map_rows(members.select("family", "doc_id", "root", "text"), tokens, schema))
+    member_texts = members.select("family", "doc_id", "root", "text")
+    crowded_sets = save(map_slices(member_texts, tokens, schema, _BYTES_HASHED_AT_ONCE))
     apart = _with_both(candidates, groups, "left").where("coalesce(of_a, a) != coalesce(of_b, b)").select("a", "b")
     remaining = union_all([apart, family_candidates(crowded_sets, forest.percent, tiling, save)]).distinct()
     untried = save(_passing(remaining.join(tried, ["a", "b"], "anti"), signatures, forest.plausibility))

@@ -2,6 +2,8 @@
 
 import re
 import unicodedata
+from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import regex
@@ -10,6 +12,10 @@ from xxhash import xxh3_64_intdigest
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _MIN_FLAG_BITS = 20
+_LONGEST_MIXED_WORD = 32
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# The shifts and multipliers of the SplitMix64 finaliser.
+_MIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 _FOLD_ASCII = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 _BEYOND_LATIN_LETTERS = re.compile(r"[\x80-\xbf\xd7\xf7\U00000180-\U0010ffff]")
 _UNSPACED_LETTER_OR_MARK = regex.compile(r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])|[^\w\x00-\x7f]")
@@ -29,6 +35,26 @@ def hash_words(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def hash_spaced_words(texts: Sequence[bytes]) -> list[np.ndarray]:
+    """For each text, a 64-bit hash of every run without ASCII white space, with A-Z lower-cased.
+
+    The words of all texts are hashed together, eight bytes at a time. The values are not those of ``hash_words``.
+    """
+    joined = b" ".join([b"", *texts, b" " * 8]).lower()
+    data, eights = np.frombuffer(joined, np.uint8), np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+    blank = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    starts, ends = (np.flatnonzero(blank[1:] != blank[:-1]) + 1).reshape(-1, 2).T
+    sizes = ends - starts
+    hashes, unfinished = sizes.view(np.uint64) * ODD_MULTIPLIER, slice(None)
+    for done in range(0, _LONGEST_MIXED_WORD, 8):
+        part = eights[starts[unfinished] + done] & _FIRST_BYTES.take(sizes[unfinished] - done, mode="clip")
+        hashes[unfinished] = _mixed(hashes[unfinished] ^ part)
+        unfinished = np.flatnonzero(sizes > done + 8)
+    hashes[unfinished] = hash_words([joined[start:end] for start, end in zip(starts[unfinished], ends[unfinished])])
+    bounds = starts.searchsorted(np.cumsum([0, *(len(text) + 1 for text in texts)]))
+    return [hashes[first:end] for first, end in pairwise(bounds.tolist())]
+
+
 def hash_ngrams(word_hashes: np.ndarray, n: int) -> np.ndarray:
     """One hash for every run of ``n`` consecutive words; none if there are fewer words."""
     count = max(0, len(word_hashes) - n + 1)
@@ -72,3 +98,9 @@ class HashSet:
         places = self.hashes.searchsorted(likely)
         found = self.hashes.take(places, mode="clip") == likely
         return positions[found], places[found]
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    for shift, multiplier in _MIX_STEPS:
+        values = (values ^ values >> np.uint64(shift)) * np.uint64(multiplier)
+    return values
