@@ -29,6 +29,7 @@ from fleetmeter.sinks.warehouse import Warehouse
 from fleetmeter.sources.line_protocol import read_dump
 from fleetmeter.sources.responses import POLL_PERIOD_SECONDS, POLL_WINDOW_SECONDS
 from fleetmeter.sources.tables import Landing, Registry, read_table
+from fleetmeter.streaming.backlog import Backlog
 from fleetmeter.streaming.clock import advance_clock, all_stragglers
 from fleetmeter.streaming.collection import response_archive
 from fleetmeter.streaming.feeds import FEEDS, SELF_PACKING
@@ -130,6 +131,7 @@ def leftovers(spark: SparkSession, args: Namespace) -> None:
     for checkpoint in args.stream or ():
         journals = (journal.retired for journal in write_journals(spark, checkpoint).values())
         stores += [response_archive(spark, checkpoint), *journals, *all_stragglers(spark, checkpoint)]
+        stores.append(Backlog(spark, checkpoint))
     for store in stores:
         for folder in store.leftovers():
             print(folder)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from fleetmeter.functions.labels import LABEL_SET
 from fleetmeter.functions.numbers import is_finite
-from fleetmeter.functions.sql import assign, named
+from fleetmeter.functions.sql import assign, computed_once, named
 from fleetmeter.functions.times import ALL_TIME, TimeRange, ceil_micros, floor_micros, micros, to_micros
 
 SAMPLE = "named_struct('t', unix_micros(ts), 'v', value)"
@@ -21,6 +21,9 @@ GATHER_SAMPLES = "sort_array(collect_set(sample))"
 # Of the sorted deliveries for one time, the last has the greatest value.
 ONE_SAMPLE_PER_TIME = "filter(samples, (sample, i) -> NOT sample.t <=> get(samples, i + 1).t)"
 
+PACKED_LABEL_TYPES = {"label_text": "string", "label_set": "array<struct<key: string, value: string>>"}
+_SEPARATOR = r"'\u001F'"
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -69,15 +72,43 @@ class Grid:
 MINUTES = Grid()
 
 
+def pack_labels(rows: DataFrame) -> DataFrame:
+    """Replace ``labels`` by one ``label_text``, which is much smaller and faster to sort than a set of pairs.
+
+    The text lists the sorted names and then their values. Labels that could not be read back from it stay a
+    ``label_set``, which is otherwise null. Rows that are packed already pass through.
+    """
+    if "label_text" in rows.columns:
+        return rows
+    content = f"concat_ws(' ', map_keys(labels), array_join(map_values(labels), ' ', {_SEPARATOR}))"
+    text = f"concat_ws({_SEPARATOR}, label_set.key, label_set.value)"
+    is_plain = f"size(label_set) > 0 AND is_valid_utf8(content) AND NOT contains(content, {_SEPARATOR})"
+    ordered = rows.selectExpr("* EXCEPT (labels)", f"{LABEL_SET} AS label_set", f"{content} AS content")
+    return assign(ordered, is_plain=is_plain).selectExpr(
+        "* EXCEPT (label_set, content, is_plain)",
+        f"IF(is_plain, {text}, NULL) AS label_text",
+        "IF(is_plain, NULL, label_set) AS label_set",
+    )
+
+
+def unpack_labels(rows: DataFrame) -> DataFrame:
+    """Turn packed labels into a ``label_set``."""
+    count = "int(size(parts) div 2)"
+    pairs = f"arrays_zip(slice(parts, 1, {count}), slice(parts, {count} + 1, {count}))"
+    label_set = f"IF(parts IS NULL, label_set, CAST({pairs} AS {PACKED_LABEL_TYPES['label_set']}))"
+    split = assign(rows, parts=f"split(label_text, {_SEPARATOR})")
+    unpacked = computed_once(split, unpacked=label_set)
+    return unpacked.selectExpr("* EXCEPT (label_text, label_set, parts, unpacked)", "unpacked AS label_set")
+
+
 def assign_blocks(samples: DataFrame, grid: Grid, reach: str) -> DataFrame:
     """Send each finite sample to every block with a step that sees it, ``reach`` microseconds back.
 
-    ``labels``, ``ts`` and ``value`` become ``label_set``, ``block`` and ``sample``. All other columns are kept
+    ``labels`` are packed, and ``ts`` and ``value`` become ``block`` and ``sample``. All other columns are kept
     and count as part of the series' identity.
     """
-    seen = samples.where(is_finite("value")).selectExpr(
-        "* EXCEPT (labels, ts, value)",
-        f"{LABEL_SET} AS label_set",
+    seen = pack_labels(samples.where(is_finite("value"))).selectExpr(
+        "* EXCEPT (ts, value)",
         f"{SAMPLE} AS sample",
         f"{grid.first_step_from('unix_micros(ts)')} AS first_step",
         f"{grid.last_step_before(f'unix_micros(ts) + {reach}')} AS last_step",
@@ -95,12 +126,13 @@ def block_keys(assigned: DataFrame) -> list[str]:
 def gather_blocks(assigned: DataFrame, **extra: str) -> DataFrame:
     """One row per series and block, with the distinct deliveries in ``samples``, ordered by time and value.
 
-    Keywords add further aggregates.
+    Packed labels come back as ``label_set``. Keywords add further aggregates.
     """
     keys = block_keys(assigned)
     # Spark sorts by the grouping keys; with a hash in front it rarely has to compare whole label sets.
     hashed = assign(assigned, key_hash=f"xxhash64({', '.join(keys)})")
-    return hashed.groupBy("key_hash", *keys).agg(*named(samples=GATHER_SAMPLES, **extra)).drop("key_hash")
+    blocks = hashed.groupBy("key_hash", *keys).agg(*named(samples=GATHER_SAMPLES, **extra)).drop("key_hash")
+    return unpack_labels(blocks) if "label_text" in keys else blocks
 
 
 def with_labels(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Samples are gathered into blocks once, whichever recipes want them. Each block is then matched with its recipes,
 evaluated by their range functions and combined with related series, so labels are read per block and not per
-sample. Streams gather their blocks in state and share the other stages.
+sample. Streams set their samples aside until a step is finished, and then run the same stages.
 """
 
 from collections import defaultdict
@@ -30,25 +30,37 @@ def measure(samples: DataFrame, recipes: Sequence[Recipe], grid: Grid = MINUTES)
     return measure_blocks(gather_blocks(wanted_samples(samples, recipes, grid)), recipes, grid)
 
 
-def wanted_samples(
-    samples: DataFrame, recipes: Sequence[Recipe], grid: Grid, carry: Sequence[str] = (), platforms: Sequence[str] = ()
-) -> DataFrame:
-    """The samples in the scope of any recipe, assigned to their blocks and keeping the ``carry`` columns.
+def wanted_samples(samples: DataFrame, recipes: Sequence[Recipe], grid: Grid) -> DataFrame:
+    """The samples in the scope of any recipe, assigned to their blocks."""
+    context = [column for column in samples.columns if column in ("platform", "metered")]
+    in_span = grid.span.widened(before=longest_history(recipes, grid)).holds("ts")
+    wanted = samples.where(all_of([is_read_by(recipes), in_span, _in_scope(recipes)]))
+    return assign_blocks(wanted.selectExpr(*SAMPLE_COLUMNS, *context), grid, reach_of(recipes, grid))
 
-    If the registry is joined only later, name the ``platforms`` that a cluster may then turn out to be on.
-    """
-    readers = _by_metric(recipes)
-    scopes = {metric: any_of(unique(*(all_of(r.scope) for r in reading))) for metric, reading in readers.items()}
-    history = {metric: max(r.function(grid).history for r in reading) for metric, reading in readers.items()}
-    context = [column for column in samples.columns if column in ("platform", "metered", *carry)]
-    in_scope = switch("metric", scopes)
+
+def mark_wanted(samples: DataFrame, recipes: Sequence[Recipe], platforms: Sequence[str]) -> DataFrame:
+    """Add ``wanted``: whether a sample is in the scope of any recipe, should its cluster be on one of the platforms."""
+    marked = assign(samples, wanted="false", metered="true")
     for platform in platforms:
-        samples = assign(assign(samples, platform=literal(platform), metered="true"), **{f"on_{platform}": in_scope})
-    possible = any_of(f"on_{platform}" for platform in platforms) if platforms else in_scope
-    in_span = grid.span.widened(before=max(history.values())).holds("ts")
-    wanted = samples.where(all_of([one_of("metric", readers), in_span, possible]))
-    reach = switch("metric", {metric: micros(seconds) for metric, seconds in history.items()})
-    return assign_blocks(wanted.selectExpr(*SAMPLE_COLUMNS, *context), grid, reach)
+        on_it = assign(marked, platform=literal(platform))
+        marked = assign(on_it, wanted=f"wanted OR ({is_read_by(recipes)} AND {_in_scope(recipes)})")
+    return marked.drop("platform", "metered")
+
+
+def is_read_by(recipes: Sequence[Recipe]) -> str:
+    """True for a sample of any metric that the recipes read."""
+    return one_of("metric", _by_metric(recipes))
+
+
+def longest_history(recipes: Sequence[Recipe], grid: Grid) -> float:
+    """The most seconds that any of the recipes looks back."""
+    return max(recipe.function(grid).history for recipe in recipes)
+
+
+def reach_of(recipes: Sequence[Recipe], grid: Grid) -> str:
+    """The microseconds that the recipes look back for a sample's metric."""
+    readers = _by_metric(recipes)
+    return switch("metric", {metric: micros(longest_history(reading, grid)) for metric, reading in readers.items()})
 
 
 def measure_blocks(blocks: DataFrame, recipes: Sequence[Recipe], grid: Grid) -> DataFrame:
@@ -80,6 +92,11 @@ def _by_metric(recipes: Sequence[Recipe]) -> dict[str, list[Recipe]]:
     return readers
 
 
+def _in_scope(recipes: Sequence[Recipe]) -> str:
+    readers = _by_metric(recipes)
+    return switch("metric", {m: any_of(unique(*(all_of(r.scope) for r in reading))) for m, reading in readers.items()})
+
+
 def _matching_names(recipes: Sequence[Recipe]) -> str:
     def candidates(reading: list[Recipe]) -> str:
         names = (f"IF({all_of([*r.scope, *r.matchers])}, {literal(r.name)}, NULL)" for r in reading)

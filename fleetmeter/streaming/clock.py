@@ -10,7 +10,7 @@ so it is kept in the checkpoint folder, where it shows which time range to backf
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -102,9 +102,17 @@ def distinct_until_closed(
 
 
 def for_each_closed_batch(
-    closed: DataFrame, sources: Sequence[Arrivals], options: StreamOptions, handle: BatchHandler
+    closed: DataFrame,
+    sources: Sequence[Arrivals],
+    options: StreamOptions,
+    handle: BatchHandler,
+    shelve: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Hand every non-empty batch of closed groups to ``handle``, and keep the stragglers of the sources aside."""
+    """Hand every non-empty batch of closed groups to ``handle``, and keep the stragglers of the sources aside.
+
+    ``shelve`` is for a stream that stores the rows of its only source. It gets every batch with that source's columns
+    beside further ones, must compute it exactly once, and returns the further columns as stored.
+    """
     tables = [source.table for source in sources]
     watermark = _Watermark(closed.sparkSession, options, len(sources))
 
@@ -115,8 +123,9 @@ def for_each_closed_batch(
     def split(batch: DataFrame, batch_id: int) -> None:
         behind = f"unix_micros(arrived_at) <= {watermark.before(batch_id)}L"
         missed = (f"IF({behind}, {table}, NULL) AS {table}" for table in tables)
+        columns = ["closed", "origin", "arrived_at", *missed]
         # Computing the batch in full, and only once, is what saves the stream's state.
-        kept = batch.selectExpr("closed", "origin", "arrived_at", *missed).persist()
+        kept = shelve(batch.selectExpr(f"{tables[0]}.*", *columns)) if shelve else batch.selectExpr(*columns).persist()
         try:
             counts = ", ".join(f"count({table})" for table in tables)
             times = ", ".join(f"max(IF(origin = '{table}', unix_micros(arrived_at), 0L))" for table in tables)

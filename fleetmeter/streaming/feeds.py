@@ -16,6 +16,9 @@ from fleetmeter.streaming import cloud, samples, writes
 from fleetmeter.streaming.collection import start_collection
 from fleetmeter.streaming.runtime import StreamOptions
 
+# Streams of samples keep no rows in their state, so a batch can be larger and share its planning among more rows.
+_SAMPLE_FILES_PER_CORE = 4
+
 
 @dataclass(frozen=True)
 class Feed[Output]:
@@ -26,12 +29,14 @@ class Feed[Output]:
         output: Opens what it writes, given a session and the warehouse folder.
         start: Starts or resumes it.
         period_seconds: Its usual time between batches.
+        files_per_core: How many files per core a batch of a replay holds at most.
     """
 
     sources: tuple[str, ...]
     output: Callable[[SparkSession, str], Output]
     start: Callable[[Landing, Output, StreamOptions], StreamingQuery]
     period_seconds: float = POLL_PERIOD_SECONDS
+    files_per_core: int = 1
 
 
 def _plain[Output](job: Callable, output: Callable[[SparkSession, str], Output], *sources: str) -> Feed[Output]:
@@ -45,7 +50,7 @@ def _usage[Output](job: Callable, output: Callable[[SparkSession, str], Output])
     def start(landing: Landing, target: Output, options: StreamOptions) -> StreamingQuery:
         return job(landing.stream("metric_samples"), landing.registry, target, options)
 
-    return Feed(("metric_samples",), output, start)
+    return Feed(("metric_samples",), output, start, files_per_core=_SAMPLE_FILES_PER_CORE)
 
 
 def _below[Output](name: str, opener: Callable[[SparkSession, str], Output]) -> Callable[[SparkSession, str], Output]:

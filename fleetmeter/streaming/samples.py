@@ -1,6 +1,6 @@
-"""Streams of raw samples. State holds only the minutes that are still open.
+"""Streams of raw samples. State holds one row per open step, and the samples wait in a ``Backlog`` on disk.
 
-The usage streams gather the samples of every cluster, registered or not, and ask the registry only when a step is
+The usage streams keep the samples of every cluster, registered or not, and ask the registry only when a step is
 finished, for the version in force at that step. A change therefore needs no restart, samples from before a registration
 serve its first steps, and no change alters an earlier step. A version must land before its first step is finished.
 """
@@ -14,19 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetmeter.functions.labels import series_key
 from fleetmeter.functions.naming import SELF_HOSTED
-from fleetmeter.functions.sql import assign, named, one_of, unique
+from fleetmeter.functions.numbers import MICROS_PER_SECOND
+from fleetmeter.functions.sql import assign, named, unique
 from fleetmeter.functions.times import MINUTE, TimeRange, bucket_start, micros, seconds_between
-from fleetmeter.operators.grid import (
-    GATHER_SAMPLES,
-    MINUTES,
-    ONE_SAMPLE_PER_TIME,
-    Grid,
-    assign_blocks,
-    block_keys,
-    with_labels,
-)
-from fleetmeter.operators.joins import union_all
-from fleetmeter.plans.measures import measure_blocks, wanted_samples
+from fleetmeter.operators.grid import MINUTES, ONE_SAMPLE_PER_TIME, Grid, assign_blocks, gather_blocks, with_labels
+from fleetmeter.plans.measures import is_read_by, longest_history, mark_wanted, measure_blocks, reach_of
 from fleetmeter.plans.recipes import FUNCTION_RECIPES, SYSTEM_RECIPES, Recipe
 from fleetmeter.plans.scraped import system_usage
 from fleetmeter.plans.usage import EACH_STEP, self_hosted_usage
@@ -37,8 +29,9 @@ from fleetmeter.sinks.usage_table import UsageTable
 from fleetmeter.sinks.warehouse import Warehouse
 from fleetmeter.sources.clusters import on_platform
 from fleetmeter.sources.tables import Registry
+from fleetmeter.streaming.backlog import Backlog
 from fleetmeter.streaming.clock import Arrivals, aggregate_until_closed, for_each_closed_batch, is_on_time
-from fleetmeter.streaming.runtime import BatchHandler, StreamOptions, for_each_batch
+from fleetmeter.streaming.runtime import StreamOptions, for_each_batch
 
 _TALLY_TYPES = {
     "cluster_name": "string",
@@ -95,14 +88,15 @@ def unique_sample_table(spark: SparkSession, path: str) -> BatchTable:
 
 def start_deduplication(samples: DataFrame, table: BatchTable, options: StreamOptions) -> StreamingQuery:
     """Write each sample exactly once, with the greatest finite value among its on-time deliveries."""
-    on_time = samples.where(is_on_time(options)).select(*RAW_SAMPLE_TYPES)
-    minutes = assign_blocks(on_time, Grid(steps_per_block=1), micros(MINUTE))
+    reach = micros(MINUTE)
 
-    def store(blocks: DataFrame, batch_id: int) -> None:
-        unique = assign(with_labels(blocks), series_key=series_key()).selectExpr("*", f"inline({ONE_SAMPLE_PER_TIME})")
+    def store(waiting: DataFrame, steps: TimeRange, batch_id: int) -> None:
+        blocks = gather_blocks(assign_blocks(waiting, Grid(span=steps), reach))
+        keyed = with_labels(assign(blocks, series_key=series_key("label_set")))
+        unique = keyed.selectExpr("*", f"inline({ONE_SAMPLE_PER_TIME})")
         table.write(assign(unique, ts="timestamp_micros(t)", value="v"), batch_id, options.upkeep)
 
-    return _for_each_closed_block(samples, minutes, options, store)
+    return _for_each_finished_span(samples, partial(assign, wanted="true"), MINUTES, reach, MINUTE, options, store)
 
 
 class LatenessLedger:
@@ -154,37 +148,55 @@ def _system_job(table: UsageTable) -> _UsageJob:
 def _start_usage(
     samples: DataFrame, registry: Registry, jobs: Sequence[_UsageJob], options: StreamOptions, grid: Grid
 ) -> StreamingQuery:
-    grid = replace(grid, steps_per_block=1)
     recipes = [recipe for job in jobs for recipe in job.recipes]
     platforms = unique(*(platform for job in jobs for platform in job.platforms))
-    assigned = wanted_samples(samples.where(is_on_time(options)), recipes, grid, ["received_at"], platforms)
 
-    def store(blocks: DataFrame, _batch_id: int) -> None:
-        steps = TimeRange.covering(*blocks.selectExpr("min(block)", "max(block)").first())
-        versions = registry.during(steps)
+    def run(job: _UsageJob, waiting: DataFrame, steps: TimeRange) -> None:
+        for term, configs in registry.during(steps):
+            in_term = replace(grid, span=steps.within(term))
+            registered = on_platform(waiting.where(is_read_by(job.recipes)), configs, *job.platforms)
+            blocks = gather_blocks(assign_blocks(registered, in_term, reach_of(job.recipes, grid)))
+            job.table.upsert(job.to_rows(measure_blocks(blocks, job.recipes, in_term)))
 
-        def run(job: _UsageJob) -> None:
-            needed = blocks.where(one_of("metric", (metric for recipe in job.recipes for metric in recipe.metrics)))
-            registered = union_all(
-                on_platform(needed.where(term.holds("timestamp_micros(block)")), configs, *job.platforms)
-                for term, configs in versions
-            )
-            job.table.upsert(job.to_rows(measure_blocks(registered, job.recipes, grid)))
-
-        run_together(blocks.sparkSession, *(partial(run, job) for job in jobs))
+    def store(waiting: DataFrame, steps: TimeRange, _batch_id: int) -> None:
+        run_together(waiting.sparkSession, *(partial(run, job, waiting, steps) for job in jobs))
         for table in dict.fromkeys(job.table for job in jobs):
             table.tidy(steps, options.upkeep)
 
-    return _for_each_closed_block(samples, assigned, options, store)
+    mark = partial(mark_wanted, recipes=recipes, platforms=platforms)
+    reach = f"IF({is_read_by(recipes)}, {reach_of(recipes, grid)}, 0L)"
+    return _for_each_finished_span(samples, mark, grid, reach, longest_history(recipes, grid), options, store)
 
 
-def _for_each_closed_block(
-    samples: DataFrame, assigned: DataFrame, options: StreamOptions, handle: BatchHandler
+def _for_each_finished_span(
+    samples: DataFrame,
+    mark: Callable[[DataFrame], DataFrame],
+    grid: Grid,
+    reach: str,
+    history: float,
+    options: StreamOptions,
+    handle: Callable[[DataFrame, TimeRange, int], None],
 ) -> StreamingQuery:
-    """Gather blocks of one step each; ``block`` is that step and so the latest time of any sample in it."""
-    source, keys = Arrivals.of("metric_samples", samples, options), block_keys(assigned.drop("received_at"))
-    blocks = aggregate_until_closed(assigned, keys, "block", source, options, samples=GATHER_SAMPLES)
-    return for_each_closed_batch(blocks, [source], options, handle)
+    """Hand over the range of steps that a batch finishes, after the on-time samples that they can see.
+
+    ``mark`` says which samples are ``wanted``. Steps see one ``reach`` microseconds back, at most ``history`` seconds.
+    Steps finish in their order and only once, so the ranges never overlap.
+    """
+    source, backlog = Arrivals.of("metric_samples", samples, options), Backlog(samples.sparkSession, options.checkpoint)
+    on_time, in_span = is_on_time(options), grid.span.widened(before=history).holds("ts")
+    seen = assign_blocks(samples.where(on_time), replace(grid, steps_per_block=1), reach).select("block", "received_at")
+    finished = aggregate_until_closed(seen, ["block"], "block", source, options, samples="count(*)")
+
+    def shelve(batch: DataFrame) -> DataFrame:
+        return backlog.add(assign(mark(batch), wanted=f"{on_time} AND {in_span} AND wanted"))
+
+    def finish(steps: DataFrame, batch_id: int) -> None:
+        first, last = steps.selectExpr("min(block)", "max(block)").first()
+        out_of_reach = first - round(history * MICROS_PER_SECOND)
+        backlog.forget(out_of_reach)
+        handle(backlog.read(out_of_reach, last), TimeRange.covering(first, last), batch_id)
+
+    return for_each_closed_batch(finished, [source], options, finish, shelve)
 
 
 def _add_up(tallies: DataFrame) -> DataFrame:
