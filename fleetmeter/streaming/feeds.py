@@ -70,7 +70,10 @@ FLEET_USAGE = _usage(samples.start_fleet_usage, Warehouse.under)
 OPENFAAS_USAGE = _usage(partial(samples.start_function_usage, platform=OPENFAAS), _functions)
 OPENWHISK_USAGE = _usage(partial(samples.start_function_usage, platform=OPENWHISK), _functions)
 SYSTEM_USAGE = _usage(samples.start_system_usage, _infrastructure)
-UNIQUE_SAMPLES = _plain(samples.start_deduplication, _below("samples", samples.unique_sample_table), "metric_samples")
+UNIQUE_SAMPLES = replace(
+    _plain(samples.start_deduplication, _below("samples", samples.unique_sample_table), "metric_samples"),
+    files_per_core=_SAMPLE_FILES_PER_CORE,
+)
 LATENESS = _plain(samples.start_lateness_ledger, _below("lateness", samples.LatenessLedger), "metric_samples")
 LAMBDA_MINUTES = _plain(
     cloud.start_lambda_minutes, _below("lambda_minutes", cloud.lambda_minutes_table), "lambda_observations"

@@ -55,3 +55,11 @@ def test_finished_samples_leave_the_backlog_and_early_ones_outlast_a_failure_and
     assert values(backlog.read(0, to_micros(at(9000))), "ts") == [(2000,), (9000,)]
     assert {Path(path).name for path in backlog.leftovers()} == earlier
     assert not list(shelves.glob(f"at={to_micros(at(1001))}_*"))
+
+
+def test_deduplication_holds_one_state_row_per_open_minute(spark, rig):
+    repeats = [row for n in range(40) for value in (1, 2) for row in series("m", {50: value, 70: 3}, pod=str(n))]
+    waiting, table = drained(spark, rig, feeds.UNIQUE_SAMPLES, repeats)
+    assert waiting == 2
+    expected = sorted((f'pod="{n}"', str(n), ts, value) for n in range(40) for ts, value in ((50, 2), (70, 3)))
+    assert values(table.read(), "series_key", "labels.pod", "ts", "value") == expected
