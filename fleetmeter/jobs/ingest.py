@@ -5,14 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmeter.functions.labels import LABEL_SET, series_key
+from fleetmeter.functions.labels import series_key
 from fleetmeter.functions.numbers import is_finite
 from fleetmeter.functions.sql import assign, named
-from fleetmeter.functions.times import TimeRange, utc_date
+from fleetmeter.functions.times import TimeRange, floor_micros, utc_date
+from fleetmeter.operators.grid import MINUTES, pack_labels, unpack_labels, with_labels
 from fleetmeter.schemas import RAW_SAMPLE_TYPES
-from fleetmeter.session import run_together
+from fleetmeter.session import run_together, tasks_for
 from fleetmeter.sinks.tables import DatedTable
 
+_SCRAPES_PER_TASK = 250_000
+
 
 class SampleStore:
     """The table of clean ``samples``, which every sample operator can read, and the ``rejected`` rows.
@@ -28,12 +31,23 @@ class SampleStore:
 
 
 def clean_samples(scrapes: DataFrame) -> DataFrame:
-    """One row per series and time: its greatest finite value, earliest arrival and number of ``deliveries``."""
-    usable = assign(scrapes.where(is_finite("value")), label_set=LABEL_SET)
-    samples = usable.groupBy("cluster_name", "metric", "label_set", "ts").agg(
+    """One row per series and time: its greatest finite value, earliest arrival and number of ``deliveries``.
+
+    Runs a job to count the scrapes. Few of them are repeats, so they are shuffled before they are combined, and no task
+    holds a table of all that it has read. Labels and their key are spelled out once per block of a series.
+    """
+    block = ("cluster_name", "metric", "label_text", "label_set", "block")
+    usable = pack_labels(scrapes.where(is_finite("value")))
+    in_blocks = assign(usable, block=floor_micros("unix_micros(ts)", MINUTES.block_seconds))
+    spread = in_blocks.repartition(tasks_for(scrapes, _SCRAPES_PER_TASK), *block)
+    samples = spread.groupBy(*block, "ts").agg(
         *named(value="max(value)", received_at="min(received_at)", deliveries="count(*)")
     )
-    return assign(samples, labels="map_from_entries(label_set)", series_key=series_key("label_set")).drop("label_set")
+    blocks = samples.groupBy(*named(key_hash=f"xxhash64({', '.join(block)})"), *block).agg(
+        *named(samples="collect_list(struct(ts, value, received_at, deliveries))")
+    )
+    keyed = with_labels(assign(unpack_labels(blocks), series_key=series_key("label_set")))
+    return keyed.selectExpr("cluster_name", "metric", "inline(samples)", "labels", "series_key")
 
 
 def rejected_samples(scrapes: DataFrame) -> DataFrame:

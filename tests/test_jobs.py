@@ -8,7 +8,7 @@ from fleetmeter.functions.naming import OPENWHISK
 from fleetmeter.functions.times import ALL_TIME, DAY, TimeRange
 from fleetmeter.jobs import backfill, maintain
 from fleetmeter.jobs.collect import collect_all_clusters, collect_system_usage
-from fleetmeter.jobs.ingest import SampleStore, ingest_samples
+from fleetmeter.jobs.ingest import SampleStore, clean_samples, ingest_samples
 from fleetmeter.operators.grid import Grid
 from fleetmeter.operators.merge import upsert_points
 from fleetmeter.schemas import FUNCTIONS
@@ -178,3 +178,14 @@ def test_a_rollup_replaces_the_whole_hours_it_covers_and_no_others(spark, tmp_pa
     assert values(table.read(), "bucket", "point_count", "total") == [(0, 1, 1), (3600, 2, 10)]
     maintain.roll_up_hours(points(None), table, TimeRange(at(10), at(10)))
     assert values(table.read(), "bucket", "point_count", "total") == [(3600, 2, 10)]
+
+
+@pytest.mark.parametrize("pods", [1000, 4000])
+def test_the_scrapes_that_one_task_cleans_do_not_grow_with_the_input(spark, monkeypatch, pods):
+    monkeypatch.setattr("fleetmeter.jobs.ingest._SCRAPES_PER_TASK", 200)
+    scrapes = [row for n in range(pods) for value in (1, 2) for row in series("m", {5: value}, delay=value, pod=str(n))]
+    cleaned = clean_samples(frame(spark, "metric_samples", scrapes))
+    expected = sorted((f'pod="{n}"', str(n), 2, 6, 2) for n in range(pods))
+    assert values(cleaned, "series_key", "labels.pod", "value", "received_at", "deliveries") == expected
+    shares = cleaned.selectExpr("spark_partition_id() AS task", "deliveries").groupBy("task").sum("deliveries")
+    assert max(share for _, share in values(shares)) < 300
