@@ -63,3 +63,11 @@ def test_deduplication_holds_one_state_row_per_open_minute(spark, rig):
     assert waiting == 2
     expected = sorted((f'pod="{n}"', str(n), ts, value) for n in range(40) for ts, value in ((50, 2), (70, 3)))
     assert values(table.read(), "series_key", "labels.pod", "ts", "value") == expected
+
+
+def test_the_openfaas_stream_holds_one_state_row_per_open_minute(spark, rig):
+    metric, names = "gateway_function_invocation_total", [f"f{n:02}" for n in range(40)]
+    calls = [row for name in names for row in series(metric, {30: 100, 60: 130}, function_name=name, code="200")]
+    waiting, table = drained(spark, rig, feeds.OPENFAAS_USAGE, calls)
+    assert waiting == 1
+    assert values(table.read(), "function_name", "ts", "success_invocations") == [(name, 60, 60) for name in names]
