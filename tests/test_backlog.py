@@ -71,3 +71,11 @@ def test_the_openfaas_stream_holds_one_state_row_per_open_minute(spark, rig):
     waiting, table = drained(spark, rig, feeds.OPENFAAS_USAGE, calls)
     assert waiting == 1
     assert values(table.read(), "function_name", "ts", "success_invocations") == [(name, 60, 60) for name in names]
+
+
+def test_the_openwhisk_stream_holds_one_state_row_per_open_minute(spark, rig):
+    metric, names = "openwhisk_action_activations_total", [f"f{n:02}" for n in range(40)]
+    calls = [row for name in names for row in series(metric, {30: 100, 60: 130}, "whisk", action=name)]
+    waiting, table = drained(spark, rig, feeds.OPENWHISK_USAGE, calls)
+    assert waiting == 1
+    assert values(table.read(), "function_name", "ts", "success_invocations") == [(name, 60, 60) for name in names]
