@@ -23,7 +23,14 @@ from fleetmeter.sinks.usage_table import UsageTable
 from fleetmeter.sinks.warehouse import Quarantine, Warehouse
 from fleetmeter.sources.clusters import likely_on_platform, on_platform, unassigned_clusters, with_platform
 from fleetmeter.sources.formats import USAGE_FORMATS
-from fleetmeter.sources.responses import IS_REJECTED, USAGE_SOURCES, of_same_polls, parse_deliveries, stack_responses
+from fleetmeter.sources.responses import (
+    IS_REJECTED,
+    USAGE_SOURCES,
+    assembly_tasks,
+    of_same_polls,
+    parse_deliveries,
+    stack_responses,
+)
 from fleetmeter.sources.tables import Registry, read_table, spread_for_parsing
 
 log = logging.getLogger(__name__)
@@ -53,11 +60,14 @@ def collect_all_clusters(
         return unassigned
 
     def collect_functions(platform: str, parsed: DataFrame) -> None:
-        _merge_polls(function_rows(parsed, configs, [platform]), warehouse.functions)
+        _merge_polls(function_rows(parsed, configs, [platform], assembly_tasks(parsed)), warehouse.functions)
+
+    def collect_infrastructure(parsed: DataFrame) -> None:
+        _merge_polls(system_rows(parsed, configs, assembly_tasks(parsed)), warehouse.infrastructure)
 
     readers = {
         **{platform: partial(collect_functions, platform) for platform in PLATFORMS},
-        "infrastructure": lambda parsed: _merge_polls(system_rows(parsed, configs), warehouse.infrastructure),
+        "infrastructure": collect_infrastructure,
         "quarantine": warehouse.quarantine.screen,
     }
 
@@ -136,11 +146,14 @@ def parse_for_usage(responses: DataFrame) -> DataFrame:
     return cut_lineage(parse_deliveries(responses, *(USAGE_FORMATS[name] for name in USAGE_SOURCES)))
 
 
-def _collect(parsed: DataFrame, assemble: Callable[[], DataFrame], table: UsageTable, quarantine: Quarantine) -> None:
+def _collect(
+    parsed: DataFrame, assemble: Callable[[int], DataFrame], table: UsageTable, quarantine: Quarantine
+) -> None:
     """The two readers share a cache, which is by column and keeps its lineage in case an executor is lost."""
     parsed.persist()
     try:
-        run_together(parsed.sparkSession, lambda: quarantine.screen(parsed), lambda: _merge_polls(assemble(), table))
+        rows = assemble(assembly_tasks(parsed))
+        run_together(parsed.sparkSession, lambda: quarantine.screen(parsed), lambda: _merge_polls(rows, table))
     finally:
         parsed.unpersist()
 

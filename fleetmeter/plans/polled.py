@@ -4,6 +4,7 @@ The monitoring services have evaluated each series already, so what is left is n
 fields up. Every poll is assembled on its own; polls overlap, and a later one revises an earlier one. Responses are
 shuffled by poll while their points are still packed in arrays, and unfolded only where they are rolled up.
 All functions take responses as ``sources.responses.stack_responses`` returns them, parsed or not.
+``tasks`` is the number of partitions of that shuffle, as ``assembly_tasks`` gives it; by default the session decides.
 """
 
 from collections.abc import Sequence
@@ -55,15 +56,17 @@ _IS_BY_POD = f"{one_of('field', ['replicas', FUNCTION_CPU])} OR startswith(field
 _TOTAL_MEMORY = "total_avg_mem_per_node"
 
 
-def function_rows(responses: DataFrame, configs: DataFrame, platforms: Sequence[str] = PLATFORMS) -> DataFrame:
+def function_rows(
+    responses: DataFrame, configs: DataFrame, platforms: Sequence[str] = PLATFORMS, tasks: int | None = None
+) -> DataFrame:
     """One row per poll, function and time, each cluster's computed by the rules of its configured platform."""
-    return union_all(_platform_rows(on_platform(responses, configs, name), name) for name in platforms)
+    return union_all(_platform_rows(on_platform(responses, configs, name), name, tasks) for name in platforms)
 
 
-def system_rows(responses: DataFrame, configs: DataFrame) -> DataFrame:
+def system_rows(responses: DataFrame, configs: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per poll and complete time. Fields are means, but total memory is that of the greatest node."""
     requests = _system_responses(responses, configs).where(f"{ON_OPENFAAS} OR NOT {_IS_POWER_FIELD}")
-    points = series_points(assign(_range_series(requests), node=EXPORTER_NODE))
+    points = series_points(assign(_range_series(requests, tasks), node=EXPORTER_NODE))
     greatest = rollup(_TOTAL_MEMORY, "max(struct(node, value))").aggregate
     columns = {**rollups(INFRASTRUCTURE.fields), _TOTAL_MEMORY: Rollup(_TOTAL_MEMORY, f"({greatest}).value")}
     rows = align_outer(points, [*POLL, "ts"], columns, valueless=NAN, node=f"({greatest}).node")
@@ -93,27 +96,28 @@ def stack_system_series(responses: DataFrame, configs: DataFrame) -> DataFrame:
     )
 
 
-def _platform_rows(responses: DataFrame, platform: str) -> DataFrame:
+def _platform_rows(responses: DataFrame, platform: str, tasks: int | None) -> DataFrame:
     if platform == AWS:
-        return aws.polled_usage(series_points(lambda_series(_polls(responses, PLATFORM_SOURCES[AWS]))))
+        return aws.polled_usage(series_points(lambda_series(_polls(responses, PLATFORM_SOURCES[AWS], tasks))))
     if platform == GCF:
-        return gcf.polled_usage(scan_gcf_series(_polls(responses, PLATFORM_SOURCES[GCF])))
-    return self_hosted_usage(_function_points(responses, platform), platform, POLL)
+        return gcf.polled_usage(scan_gcf_series(_polls(responses, PLATFORM_SOURCES[GCF], tasks)))
+    return self_hosted_usage(_function_points(responses, platform, tasks), platform, POLL)
 
 
-def _polls(responses: DataFrame, sources: Sequence[str]) -> DataFrame:
-    return by_poll(parse_deliveries(responses.where(one_of("source", sources)), *map(USAGE_FORMATS.get, sources)))
+def _polls(responses: DataFrame, sources: Sequence[str], tasks: int | None) -> DataFrame:
+    parsed = parse_deliveries(responses.where(one_of("source", sources)), *map(USAGE_FORMATS.get, sources))
+    return by_poll(parsed, tasks)
 
 
-def _range_series(responses: DataFrame) -> DataFrame:
-    return range_series(_polls(responses, [NAMED_RANGE_BODY.source]), NAMED_RANGE_BODY)
+def _range_series(responses: DataFrame, tasks: int | None) -> DataFrame:
+    return range_series(_polls(responses, [NAMED_RANGE_BODY.source], tasks), NAMED_RANGE_BODY)
 
 
-def _function_points(responses: DataFrame, platform: str) -> DataFrame:
+def _function_points(responses: DataFrame, platform: str, tasks: int | None = None) -> DataFrame:
     requests = responses.where(f"NOT {IS_INFRASTRUCTURE}")
     if platform == OPENFAAS:
         requests = requests.where(f"metered OR NOT {_NEEDS_METER}")
-    series = _range_series(requests).selectExpr(
+    series = _range_series(requests, tasks).selectExpr(
         *POLL,
         "field",
         f"IF({_IS_BY_POD}, {function_from_pod(platform)}, {function_from_labels(platform)}) AS raw_name",

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetmeter.folders import Folder
 from fleetmeter.functions.sql import assign, literal
 from fleetmeter.schemas import UsageLayout
+from fleetmeter.session import tasks_for
 from fleetmeter.sinks.line_protocol import LINE_TYPES
 from fleetmeter.sinks.tables import BatchTable, replacing_partitions
 from fleetmeter.sinks.upkeep import Upkeep
 
+_LINES_PER_TASK = 200_000
+
 
 class Outbox:
     """One measurement of an export, as UTF-8 text files in ``<folder>/measurement=<name>/batch=<number>``.
@@ -38,7 +41,8 @@ class Outbox:
         comments = recorded.select(self._order).distinct().selectExpr("*", f"{comment} AS line", "false AS is_point")
         # The line is part of the range key, so even a single cycle or poll spreads over all tasks.
         sequence = self._order, "is_point", "line"
-        spread = assign(recorded, is_point="true").union(comments).repartitionByRange(*sequence)
+        tasks = max(self.spark.sparkContext.defaultParallelism, tasks_for(recorded, _LINES_PER_TASK))
+        spread = assign(recorded, is_point="true").union(comments).repartitionByRange(tasks, *sequence)
         ordered = assign(spread, batch=literal(name))
         texts = ordered.sortWithinPartitions("batch", *sequence).select("batch", "line")
         replacing_partitions(texts, "batch").text(self._texts)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from fleetmeter.functions.sql import bind, computed_once, literal, switch, unique
 from fleetmeter.operators.joins import join_summary
+from fleetmeter.session import tasks_for
 
 POLL = ("cluster_name", "poll_id")
 
@@ -37,6 +38,8 @@ _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 )
 
+_RESPONSES_PER_TASK = 20_000
+
 
 @dataclass(frozen=True)
 class BodyFormat:
@@ -81,13 +84,19 @@ def of_same_polls(responses: DataFrame, others: DataFrame) -> DataFrame:
     return join_summary(responses, others.select(*POLL).distinct(), POLL, ["response_id"], "left_semi")
 
 
-def by_poll(parsed: DataFrame) -> DataFrame:
+def assembly_tasks(responses: DataFrame) -> int:
+    """How many ``tasks`` keep the memory of each one level when ``by_poll`` deals these responses out. Runs a job."""
+    return tasks_for(responses, _RESPONSES_PER_TASK)
+
+
+def by_poll(parsed: DataFrame, tasks: int | None = None) -> DataFrame:
     """Bring the parsed, stacked responses of each poll together and drop their repeats there.
 
     Nothing that is grouped within a poll then shuffles again. A poll is one agent's requests for five minutes of one
     cluster, which does not grow with the table, and the polls of a dominant cluster spread over all tasks.
     """
-    return parsed.repartition(*POLL).dropDuplicates(["response_id", *POLL, "source"])
+    polls = parsed.repartition(tasks, *POLL) if tasks else parsed.repartition(*POLL)
+    return polls.dropDuplicates(["response_id", *POLL, "source"])
 
 
 def parse_deliveries(responses: DataFrame, *formats: BodyFormat) -> DataFrame:

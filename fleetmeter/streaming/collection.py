@@ -24,14 +24,14 @@ from fleetmeter.plans.polled import function_rows, system_rows
 from fleetmeter.session import cut_lineage, run_together
 from fleetmeter.sinks.usage_table import UsageTable
 from fleetmeter.sinks.warehouse import Quarantine, Warehouse
-from fleetmeter.sources.responses import POLL_WINDOW_SECONDS, of_same_polls, stack_responses
+from fleetmeter.sources.responses import POLL_WINDOW_SECONDS, assembly_tasks, of_same_polls, stack_responses
 from fleetmeter.sources.tables import Landing
 from fleetmeter.streaming.archive import PollExtent, PollRanks, ResponseArchive
 from fleetmeter.streaming.runtime import StreamOptions, launch
 
 log = logging.getLogger(__name__)
 
-type RowsOfPolls = Callable[[DataFrame, DataFrame], DataFrame]
+type RowsOfPolls = Callable[..., DataFrame]
 
 
 @dataclass(frozen=True)
@@ -45,6 +45,7 @@ class PollBatch:
         configs: The cluster registry as it is now.
         polls: All parsed responses of those polls so far.
         earlier: The part of them that earlier batches brought, if any.
+        tasks: Among how many tasks the polls are assembled.
     """
 
     number: int
@@ -53,6 +54,11 @@ class PollBatch:
     configs: DataFrame
     polls: DataFrame
     earlier: DataFrame | None
+    tasks: int
+
+    def assemble(self, rows_of: RowsOfPolls, responses: DataFrame) -> DataFrame:
+        """Apply ``function_rows`` or ``system_rows`` to ``polls`` or ``earlier``."""
+        return rows_of(responses, self.configs, tasks=self.tasks)
 
 
 def start_collection(landing: Landing, warehouse: Warehouse, options: StreamOptions) -> StreamingQuery:
@@ -65,10 +71,10 @@ def start_collection(landing: Landing, warehouse: Warehouse, options: StreamOpti
 
     def store(batch: PollBatch, table: UsageTable, rows_of: RowsOfPolls) -> None:
         ranks = PollRanks(f"{options.checkpoint}/ranks/{table.layout.measurement}", table)
-        rows = ranks.ranked(rows_of(batch.polls, batch.configs), batch.extent.first_poll, batch.last_known_poll)
+        rows = ranks.ranked(batch.assemble(rows_of, batch.polls), batch.extent.first_poll, batch.last_known_poll)
         table.append_polls(rows, batch.number)
         if batch.earlier is not None:
-            table.restate(rows_of(batch.earlier, batch.configs), batch.number)
+            table.restate(batch.assemble(rows_of, batch.earlier), batch.number)
         table.tidy(_polled(batch.extent).widened(before=POLL_WINDOW_SECONDS), options.upkeep)
         ranks.forget_through(response_archive(landing.spark, options.checkpoint).last_forgotten_poll())
 
@@ -96,7 +102,8 @@ def for_each_polls(
         if (extent := PollExtent.of(parsed)) is None:
             return
         polls, earlier = _completed(parsed, archive.earlier_parts(parsed, batch_id, extent.first_poll))
-        batch = PollBatch(batch_id, extent, archive.last_poll(), landing.registry.current(), polls, earlier)
+        configs = landing.registry.current()
+        batch = PollBatch(batch_id, extent, archive.last_poll(), configs, polls, earlier, assembly_tasks(polls))
         run_together(
             landing.spark,
             lambda: handle(batch),

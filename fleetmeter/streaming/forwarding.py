@@ -137,7 +137,7 @@ def start_poll_forwarding(landing: Landing, export: Export, options: StreamOptio
 
     def send(batch: PollBatch, outbox: Outbox, rows_of: RowsOfPolls) -> None:
         def lines_of(responses: DataFrame) -> DataFrame:
-            return encode_lines(rows_of(responses, batch.configs), outbox.layout, carry=list(BY_POLL))
+            return encode_lines(batch.assemble(rows_of, responses), outbox.layout, carry=list(BY_POLL))
 
         lines = lines_of(batch.polls)
         if batch.earlier is not None:

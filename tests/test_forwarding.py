@@ -177,3 +177,17 @@ def test_each_poll_leaves_once_however_late_and_a_late_response_adds_only_what_i
     completed = line("avg_cpu_idle=0.25,avg_cpu_user=0.5")
     assert lines(second, without=first) == ["# poll_id=7", line("avg_cpu_user=0.5"), "# poll_id=9", completed]
     assert values(export.quarantine.read(), "poll_id", "reason") == [(10, "failed")]
+
+
+def test_more_polls_are_assembled_and_sorted_in_more_tasks(spark, rig, monkeypatch):
+    monkeypatch.setattr("fleetmeter.sources.responses._RESPONSES_PER_TASK", 20)
+    monkeypatch.setattr("fleetmeter.sinks.outbox._LINES_PER_TASK", 20)
+    export = Export(spark, rig.output, BY_POLL)
+    land(rig.folder, cluster_configs=CLUSTERS, **dict.fromkeys(USAGE_SOURCES, []))
+    responses = [system_response("faas", poll, "avg_cpu_user", ({}, {0: 0.5})) for poll in range(600)]
+    rig.run(lambda: start_poll_forwarding(rig.landing, export, rig.options), range_payloads=responses)
+    assembled = export.infrastructure.sent().selectExpr("input_file_name() AS task").groupBy("task").count()
+    assert max(values(assembled, "count")) < (40,)
+    sent = files(rig.output, INFRASTRUCTURE.measurement)
+    assert len(sent) >= 30
+    assert lines(sent)[::2] == [f"# poll_id={poll}" for poll in range(600)]
