@@ -79,3 +79,11 @@ def test_the_openwhisk_stream_holds_one_state_row_per_open_minute(spark, rig):
     waiting, table = drained(spark, rig, feeds.OPENWHISK_USAGE, calls)
     assert waiting == 1
     assert values(table.read(), "function_name", "ts", "success_invocations") == [(name, 60, 60) for name in names]
+
+
+def test_the_system_stream_holds_one_state_row_per_open_minute(spark, rig):
+    metric = "node_cpu_seconds_total"
+    cores = [row for n in range(40) for row in series(metric, {30: 0, 60: 15}, mode="user", cpu=str(n))]
+    waiting, table = drained(spark, rig, feeds.SYSTEM_USAGE, cores)
+    assert waiting == 1
+    assert values(table.read(), "cluster_name", "ts", "avg_cpu_user") == [("faas", 60, 0.5)]
