@@ -9,7 +9,7 @@ import pytest
 
 from fleetmeter.functions.times import TimeRange
 from fleetmeter.operators import range_functions as ranges
-from fleetmeter.operators.grid import Grid
+from fleetmeter.operators.grid import Grid, assign_blocks, gather_blocks
 from fleetmeter.operators.vectors import aggregate_by_labels, vector_divide
 from tests.builders import INF, MIDNIGHT, NAN, at, frame, series, values
 
@@ -149,3 +149,15 @@ def test_operators_equal_plain_python_within_time_bounds(spark, operator, plain,
     vector = operator(rows, replace(grid, span=TimeRange(at(101), at(1299))))
     assert len(expected) > 20
     assert {(name, t): v for name, t, v in values(vector, "metric", "ts", "value")} == pytest.approx(expected, abs=1e-8)
+
+
+def test_labels_cross_the_shuffle_as_one_text_and_come_back_unchanged(spark):
+    plain = [{"b": "2", "a": "1"}, {"a": ""}, {"a": "", "b": ""}, {"a": 'ü,"\\='}]
+    # Made up for the test: labels that hold the separator, a null or nothing.
+    awkward = [{"a": "b\x1f1\x1f2"}, {"a\x1fb": "1\x1f2"}, {"a": None, "b": "1\x1f2"}, {"a": None}, {}]
+    rows = [row for n, labels in enumerate(plain + awkward) for row in series("m", {50: n}, **labels)]
+    assigned = assign_blocks(frame(spark, "metric_samples", rows), Grid(), "60000000L")
+    packed = assigned.where("label_text IS NOT NULL AND label_set IS NULL")
+    assert values(packed, "sample.v") == [(n,) for n in range(len(plain))]
+    blocks = {row.samples[0].v: list(map(tuple, row.label_set)) for row in gather_blocks(assigned).collect()}
+    assert blocks == {n: sorted(labels.items()) for n, labels in enumerate(plain + awkward)}
