@@ -30,6 +30,7 @@ class Feed[Output]:
         start: Starts or resumes it.
         period_seconds: Its usual time between batches.
         files_per_core: How many files per core a batch of a replay holds at most.
+        in_place: Whether a replay may read the files of its only source where they lie, in batches that overlap.
     """
 
     sources: tuple[str, ...]
@@ -37,6 +38,7 @@ class Feed[Output]:
     start: Callable[[Landing, Output, StreamOptions], StreamingQuery]
     period_seconds: float = POLL_PERIOD_SECONDS
     files_per_core: int = 1
+    in_place: bool = False
 
 
 def _plain[Output](job: Callable, output: Callable[[SparkSession, str], Output], *sources: str) -> Feed[Output]:
@@ -50,7 +52,7 @@ def _usage[Output](job: Callable, output: Callable[[SparkSession, str], Output])
     def start(landing: Landing, target: Output, options: StreamOptions) -> StreamingQuery:
         return job(landing.stream("metric_samples"), landing.registry, target, options)
 
-    return Feed(("metric_samples",), output, start, files_per_core=_SAMPLE_FILES_PER_CORE)
+    return Feed(("metric_samples",), output, start, files_per_core=_SAMPLE_FILES_PER_CORE, in_place=True)
 
 
 def _below[Output](name: str, opener: Callable[[SparkSession, str], Output]) -> Callable[[SparkSession, str], Output]:
@@ -73,6 +75,7 @@ SYSTEM_USAGE = _usage(samples.start_system_usage, _infrastructure)
 UNIQUE_SAMPLES = replace(
     _plain(samples.start_deduplication, _below("samples", samples.unique_sample_table), "metric_samples"),
     files_per_core=_SAMPLE_FILES_PER_CORE,
+    in_place=True,
 )
 LATENESS = _plain(samples.start_lateness_ledger, _below("lateness", samples.LatenessLedger), "metric_samples")
 LAMBDA_MINUTES = _plain(
