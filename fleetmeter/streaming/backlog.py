@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from fleetmeter.folders import Folder, HighWaterMark, NumberedFolders, is_own
 from fleetmeter.functions.numbers import LEAST_BIGINT
-from fleetmeter.functions.sql import assign
+from fleetmeter.functions.sql import any_of, assign, named
 from fleetmeter.operators.grid import PACKED_LABEL_TYPES, pack_labels
 from fleetmeter.operators.range_functions import SAMPLE_COLUMNS
-from fleetmeter.schemas import ddl
+from fleetmeter.schemas import RAW_SAMPLE_TYPES, ddl
 from fleetmeter.sinks.tables import no_rows
 
 # Times are epoch microseconds, by which Parquet skips pages whatever type the session gives its timestamps.
@@ -24,14 +24,18 @@ class Backlog:
         self._forgotten = HighWaterMark(spark, f"{checkpoint}/backlog/forgotten_until", LEAST_BIGINT)
 
     def add(self, batch: DataFrame) -> DataFrame:
-        """Shelve the samples that are marked as ``wanted``, in one pass, and return the batch's other columns."""
-        others = [column for column in batch.columns if column not in (*SAMPLE_COLUMNS, "wanted")]
-        wanted = batch.selectExpr(*others, *(f"IF(wanted, {name}, NULL) AS {name}" for name in SAMPLE_COLUMNS))
+        """Shelve the samples that are marked as ``wanted``, in one pass, and return the batch's other columns.
+
+        A row that is not wanted and has nothing in those columns is not stored.
+        """
+        others = [column for column in batch.columns if column not in (*RAW_SAMPLE_TYPES, "wanted")]
+        seen = batch.observe(arrivals := Observation(), *named(latest="unix_micros(max(received_at))"))
+        needed = seen.where(any_of(["wanted", *(f"{column} IS NOT NULL" for column in others)]))
+        wanted = needed.selectExpr(*others, *(f"IF(wanted, {name}, NULL) AS {name}" for name in SAMPLE_COLUMNS))
         rows = assign(pack_labels(wanted), ts="unix_micros(ts)")
-        reader, draft = self.spark.read.schema(rows.schema), self._shelves.draft(rows)
-        (latest,) = reader.parquet(f"{draft}/*.parquet").selectExpr("unix_micros(max(received_at))").first()
-        shelf = self._shelves.publish(draft, max(latest or LEAST_BIGINT, self._forgotten.value() + 1))
-        return reader.parquet(shelf).select(*others)
+        draft = self._shelves.draft(rows)
+        shelf = self._shelves.publish(draft, max(arrivals.get["latest"] or LEAST_BIGINT, self._forgotten.value() + 1))
+        return self.spark.read.schema(rows.schema).parquet(shelf).select(*others)
 
     def read(self, after: int, until: int) -> DataFrame:
         """The samples with a time in ``(after, until]``, in epoch microseconds, with packed labels."""

@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -115,6 +115,8 @@ def for_each_closed_batch(
     """
     tables = [source.table for source in sources]
     watermark = _Watermark(closed.sparkSession, options, len(sources))
+    latest = {f"latest_{table}": f"max(IF(origin = '{table}', unix_micros(arrived_at), 0L))" for table in tables}
+    aggregates = named(**latest, **{column: f"count({column})" for column in ("closed", *tables)})
 
     def arrived(source: Arrivals) -> DataFrame:
         rows = source.rows.selectExpr(f"{source.time} AS arrived_at", f"struct(*) AS {source.table}")
@@ -125,18 +127,20 @@ def for_each_closed_batch(
         missed = (f"IF({behind}, {table}, NULL) AS {table}" for table in tables)
         columns = ["closed", "origin", "arrived_at", *missed]
         # Computing the batch in full, and only once, is what saves the stream's state.
-        kept = shelve(batch.selectExpr(f"{tables[0]}.*", *columns)) if shelve else batch.selectExpr(*columns).persist()
+        if shelve:
+            observed = batch.selectExpr(f"{tables[0]}.*", *columns).observe(passing := Observation(), *aggregates)
+            kept = shelve(observed.drop("origin", "arrived_at"))
+        else:
+            kept = batch.selectExpr(*columns).persist()
         try:
-            counts = ", ".join(f"count({table})" for table in tables)
-            times = ", ".join(f"max(IF(origin = '{table}', unix_micros(arrived_at), 0L))" for table in tables)
-            finished, counts, times = kept.selectExpr("count(closed)", f"array({counts})", f"array({times})").first()
-            watermark.note(batch_id, times)
-            for table, count in zip(tables, counts):
-                if count:
+            totals = passing.get if shelve else kept.select(*aggregates).first()
+            watermark.note(batch_id, [totals[name] for name in latest])
+            for table in tables:
+                if count := totals[table]:
                     log.warning("%d row(s) of %s landed out of order and were kept aside", count, table)
                     rows = kept.where(f"{table} IS NOT NULL").select(f"{table}.*")
                     stragglers(batch.sparkSession, options, table).write(rows, batch_id, options.upkeep)
-            if finished:
+            if totals["closed"]:
                 handle(kept.where("closed IS NOT NULL").select("closed.*"), batch_id)
         finally:
             kept.unpersist()

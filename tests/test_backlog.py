@@ -87,3 +87,14 @@ def test_the_system_stream_holds_one_state_row_per_open_minute(spark, rig):
     waiting, table = drained(spark, rig, feeds.SYSTEM_USAGE, cores)
     assert waiting == 1
     assert values(table.read(), "cluster_name", "ts", "avg_cpu_user") == [("faas", 60, 0.5)]
+
+
+def test_samples_that_a_stream_has_no_use_for_move_its_clock_but_are_not_shelved(spark, rig):
+    land(rig.folder, cluster_configs=CLUSTERS)
+    table = feeds.OPENWHISK_USAGE.output(spark, rig.output)
+    calls = series("openwhisk_action_activations_total", {30: 100, 60: 130}, "whisk", action="f")
+    unused = series("node_load1", dict.fromkeys(range(500), 1), "whisk")
+    rig.run(lambda: feeds.OPENWHISK_USAGE.start(rig.landing, table, rig.options), metric_samples=calls + unused)
+    assert values(table.read(), "function_name", "ts", "success_invocations") == [("f", 60, 60)]
+    (shelf,) = Path(rig.options.checkpoint, "backlog", "shelves").glob(f"at={to_micros(at(500))}_*")
+    assert spark.read.parquet(str(shelf)).count() == len(calls)
