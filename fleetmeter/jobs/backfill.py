@@ -18,7 +18,7 @@ from fleetmeter.sinks.usage_table import UsageTable
 from fleetmeter.sinks.warehouse import Warehouse
 from fleetmeter.sources.cloudwatch import scan_lambda_logs
 from fleetmeter.sources.clusters import on_platform
-from fleetmeter.sources.tables import Registry, read_table
+from fleetmeter.sources.tables import Registry, read_samples, read_table
 
 
 def backfill_all_clusters(spark: SparkSession, data_dir: str, warehouse: Warehouse, grid: Grid = MINUTES) -> None:
@@ -91,8 +91,8 @@ class _Gaps(UsageTable):
 def _backfill(spark: SparkSession, data_dir: str, warehouse: Warehouse, grid: Grid) -> None:
     if grid.origin % grid.step:
         raise ValueError("the cloud platforms' periods are aligned to the epoch, and so must the steps be")
-    inputs = ("metric_samples", "lambda_observations", "lambda_log_payloads", "gcf_points")
-    samples, observations, logs, points = (read_table(spark, data_dir, name) for name in inputs)
+    samples, inputs = read_samples(spark, data_dir), ("lambda_observations", "lambda_log_payloads", "gcf_points")
+    observations, logs, points = (read_table(samples.sparkSession, data_dir, name) for name in inputs)
     configs, functions, system = Registry(spark, data_dir).current(), warehouse.functions, warehouse.infrastructure
 
     def backfill_lambda() -> None:

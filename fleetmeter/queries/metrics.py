@@ -12,7 +12,7 @@ from fleetmeter.schemas import FUNCTIONS, INFRASTRUCTURE
 from fleetmeter.session import scratch_folder
 from fleetmeter.sinks.usage_table import UsageTable
 from fleetmeter.sources.clusters import on_platform
-from fleetmeter.sources.tables import read_table
+from fleetmeter.sources.tables import read_samples, read_table
 
 
 def resolve_function_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def backfill_openwhisk_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_system_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-node infrastructure rows of the whole history, from which the infrastructure table is written."""
     table = UsageTable(spark, scratch_folder(spark, "infrastructure"), INFRASTRUCTURE)
-    return backfill.backfill_system_usage(*_inputs(spark, data_dir), table)
+    return backfill.backfill_system_usage(*_job_inputs(spark, data_dir), table)
 
 
 def colocation_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,11 +133,15 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "metric_samples"), read_table(spark, data_dir, "cluster_configs")
 
 
+def _job_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_samples(spark, data_dir), read_table(spark, data_dir, "cluster_configs")
+
+
 def _energy_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure(on_platform(*_inputs(spark, data_dir), OPENFAAS), recipes.ENERGY_INPUTS)
 
 
 def _backfilled(spark: SparkSession, data_dir: str, platform: str) -> DataFrame:
     table = UsageTable(spark, scratch_folder(spark, "functions"), FUNCTIONS)
-    backfill.backfill_function_usage(*_inputs(spark, data_dir), platform, table)
+    backfill.backfill_function_usage(*_job_inputs(spark, data_dir), platform, table)
     return table.read().select(*platform_columns(platform))
