@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from fleetmeter.functions.labels import LABEL_SET, series_key
 from fleetmeter.functions.numbers import MICROS_PER_SECOND, is_finite
-from fleetmeter.functions.sql import assign, named, switch
+from fleetmeter.functions.sql import assign, computed_once, named, switch
 from fleetmeter.functions.times import floor_micros, micros
 from fleetmeter.operators.grid import MINUTES, ONE_SAMPLE_PER_TIME, Grid, assign_blocks, gather_blocks, with_labels
 
@@ -101,11 +101,12 @@ def evaluate_blocks(blocks: DataFrame, grid: Grid, function: RangeFunction) -> D
     """Replace ``block`` and ``samples`` of gathered blocks by ``ts`` and ``value``, one row per step with a result."""
     first = grid.first_step_from("greatest(block, samples[0].t)")
     last = grid.last_step_before(f"block + {micros(grid.block_seconds)}")
-    visible = "filter(samples, sample -> sample.t <= step AND sample.t > step - reach)"
-    windows = f"transform(sequence({first}, {last}, {micros(grid.step)}), step -> struct(step, {visible}))"
-    steps = assign(blocks, samples=ONE_SAMPLE_PER_TIME, reach=function.reach).selectExpr(
-        "* EXCEPT (block, samples, reach)", f"inline({windows}) AS (step, points)"
-    )
+    edges = f"transform(sequence({first}, {last}, {micros(grid.step)}), step -> struct(step, step - reach))"
+    series = assign(assign(blocks, samples=ONE_SAMPLE_PER_TIME, reach=function.reach), times="array_compact(samples.t)")
+    windows = series.selectExpr("* EXCEPT (block, reach)", f"inline({edges}) AS (step, since)")
+    placed = computed_once(windows, passed=_count_until("since"), seen=_count_until("step"))
+    visible = computed_once(placed, points="slice(samples, passed + 1, seen - passed)")
+    steps = visible.drop("samples", "times", "since", "passed", "seen")
     summary = {
         "n": "size(points)",
         "oldest": "get(points, 0)",
@@ -157,3 +158,9 @@ def latest_samples(samples: DataFrame) -> DataFrame:
     series = assign(samples.where(is_finite("value")), label_set=LABEL_SET)
     newest = series.groupBy("cluster_name", "metric", "label_set").agg(*named(sample="max(struct(ts, value))"))
     return with_labels(newest).selectExpr("* EXCEPT (sample)", f"{series_key()} AS series_key", "sample.*")
+
+
+def _count_until(moment: str) -> str:
+    """How many ``times`` are not after a moment. Sorting numbers without nulls is faster than calling a lambda."""
+    after = f"coalesce({moment} + 1, 0L)"
+    return f"int(array_position(sort_array(concat(times, array({after}))), {after})) - 1"

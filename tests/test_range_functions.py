@@ -161,3 +161,12 @@ def test_labels_cross_the_shuffle_as_one_text_and_come_back_unchanged(spark):
     assert values(packed, "sample.v") == [(n,) for n in range(len(plain))]
     blocks = {row.samples[0].v: list(map(tuple, row.label_set)) for row in gather_blocks(assigned).collect()}
     assert blocks == {n: sorted(labels.items()) for n, labels in enumerate(plain + awkward)}
+
+
+def test_a_window_is_cut_from_its_block_without_testing_every_sample(spark):
+    counter = {0: 1, 60: 100, 60.000001: 200, 120: 230, 120.000001: 500, 400: 600, 420: 640}
+    slopes = ranges.instant_rate(samples(spark, series("m", counter)))
+    assert dict(values(slopes, "ts", "value")) == pytest.approx({120: 0.5, 420: 2})
+    plan = slopes._jdf.queryExecution().optimizedPlan().toString()
+    (per_step,) = (line for line in plan.splitlines() if "Generate inline(transform(sequence" in line)
+    assert "filter(" not in per_step
